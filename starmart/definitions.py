@@ -31,6 +31,11 @@ _SOURCE = re.compile(r"\b(FROM|JOIN) (\w+)")
 _REDIRECTION = re.compile(r"^-- read (\w+) from (\w+)$", re.MULTILINE)
 
 
+def statement_names() -> set[str]:
+    """The names of all statements, both whole queries and the steps that they share."""
+    return set(_statements())
+
+
 def definition(name: str, more: Mapping[str, str] | None = None) -> str:
     """The statement `name` as one self-contained query. `more` adds statements that are not in files."""
     statements = {**_statements(), **(more or {})}

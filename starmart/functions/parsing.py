@@ -34,19 +34,16 @@ class Kind:
         failure = f"raise_error(concat('Unreadable {self.name}: ', {text}))"
         return F.expr(f"CASE WHEN {text} IS NOT NULL THEN coalesce({self.sql(text)}, {failure}) END")
 
-    def failure(self, text: str) -> Column:
-        """Why the text is unreadable: `blank`, `out_of_range` or `malformed`. Null if it is not."""
-        return F.expr(
-            f"""CASE WHEN {self._well_formed(text)}
-                     THEN if({self._converted(text)} IS NULL, 'out_of_range', NULL)
-                     WHEN trim({text}) = '' THEN 'blank'
-                     WHEN {text} IS NOT NULL THEN 'malformed' END"""
-        )
-
     def sql(self, text: str) -> str:
         """`read` as SQL text, for use inside a larger expression."""
         return f"CASE WHEN {self._well_formed(text)} THEN {self._converted(text)} END"
 
+    def failure_sql(self, text: str) -> str:
+        """SQL for why the text is unreadable: `blank`, `out_of_range` or `malformed`. Null if it is not."""
+        return f"""CASE WHEN {self._well_formed(text)} THEN if({self._converted(text)} IS NULL, 'out_of_range', NULL)
+                        WHEN trim({text}) = '' THEN 'blank'
+                        WHEN {text} IS NOT NULL THEN 'malformed' END"""
+
     def _well_formed(self, text: str) -> str:
         return rf"{self.part.format(text=text)} RLIKE r'^ *{self.form} *\z'"
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.functions.text import sql_list
 
@@ -28,6 +29,12 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(counts)
 
 
+def summary_rows(rows: DataFrame, name: str, summaries: Iterable[Column]) -> DataFrame:
+    """One row for each struct of aggregates in `summaries`, all from a single scan, with `name` in `tabela`."""
+    aggregated = rows.agg(F.array(*summaries).alias("summaries"))
+    return aggregated.selectExpr(f"'{name}' AS tabela", "inline(summaries)")
+
+
 def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
     """The same rows, with filters on the computed `columns` kept from moving below this point.
 

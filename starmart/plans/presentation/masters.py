@@ -40,6 +40,13 @@ class Master:
         """The name of the table of current records."""
         return f"current_{self.feed.name}"
 
+    @property
+    def widths(self) -> dict[str, int]:
+        """The dimension's room for each raw text column that it stores."""
+        targets = {name: self.renamed.get(name, name) for name in self.feed.columns}
+        declared = self.dimension.widths
+        return {name: declared[target] for name, target in targets.items() if target in declared}
+
     def snapshot(self, raw: Tables) -> Screened:
         """The records of the raw table. Its rows have no order, so an id whose rows differ is refused."""
         return self.valid(raw[self.feed.name]).then(lambda rows: agreed_versions(rows, self.dimension.key))
@@ -54,12 +61,12 @@ class Master:
 
     def valid(self, rows: DataFrame) -> Screened:
         """The rows whose ids are readable and whose text fits the dimension. Refused rows stay all text."""
-        key, widths = self.dimension.key, self.dimension.widths
+        key = self.dimension.key
         read_key = key if self.dimension.types[key] == "string" else ID.sql(key)
         faults = missing(key) | {f"unreadable {key}": f"{key} IS NOT NULL AND _id IS NULL"}
         for name in self.optional_ids:
             faults[f"unreadable {name}"] = f"{name} IS NOT NULL AND {ID.sql(name)} IS NULL"
-        faults |= too_long({name: widths.get(self.renamed.get(name, name)) for name in self.feed.columns})
+        faults |= too_long(self.widths)
         screened = screen(computed_once(rows.selectExpr(f"{read_key} AS _id", "*"), "_id"), faults)
         columns = (f"_id AS {name}" if name == key else name for name in rows.columns)
         return Screened(screened.accepted.selectExpr(*columns), lambda: screened.quarantined().drop("_id"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.operators.constraints import Table
 from starmart.operators.rows import literal_rows, row_counts
 from starmart.plans.staging import typed
-from starmart.plans.warehouse import members, sales, tables
+from starmart.plans.warehouse import members, orders, sales, tables
 from starmart.plans.warehouse.build import WarehouseBuild
 from starmart.plans.warehouse.increment import add_transaction_files, update_customers
 from starmart.plans.warehouse.load import load
@@ -79,6 +79,13 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return PublishedStar(warehouse).fact_by_id()
 
 
+def order_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the fact with one row per order."""
+    warehouse = TableStore.temporary(spark, "warehouse")
+    warehouse.replace({orders.ORDER_FACT: orders.order_fact(open_folder(spark, data_dir))})
+    return warehouse[orders.ORDER_FACT]
+
+
 def warehouse_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load with binding constraints, and report each table's violations and whether the star was published."""
     return load_strictly(open_folder(spark, data_dir), TableStore.temporary(spark, "warehouse"))

@@ -9,10 +9,10 @@ largest feed, are shuffled by order just once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.amounts import discount_amount, freight_share, gross_amount
+from starmart.functions.amounts import discount_amount, freight_share, gross_amount, net_amount
 from starmart.operators.joins import left_join_many, lookup
 from starmart.operators.rows import keep_present
 from starmart.plans.staging import typed
@@ -33,14 +33,18 @@ SALES_LINE_COLUMNS = (
 )
 
 
+def line_amounts() -> dict[str, Column]:
+    """A typed order line's gross, discount and net, at the price on the line and not the list price."""
+    return {
+        "valor_bruto": gross_amount("quantidade", "preco_unitario"),
+        "valor_desconto": discount_amount("quantidade", "preco_unitario", "desconto"),
+        "valor_liquido": net_amount("quantidade", "preco_unitario", "desconto"),
+    }
+
+
 def priced_lines(rows: DataFrame) -> DataFrame:
-    """Typed order lines with gross, discount and net, at the price on the line."""
-    return typed.order_lines(rows).withColumns(
-        {
-            "valor_bruto": gross_amount("quantidade", "preco_unitario"),
-            "valor_desconto": discount_amount("quantidade", "preco_unitario", "desconto"),
-        }
-    )
+    """Typed order lines with their `line_amounts`."""
+    return typed.order_lines(rows).withColumns(line_amounts())
 
 
 def order_quantities(lines: DataFrame) -> DataFrame:
