@@ -5,13 +5,14 @@ Parquet enforces no keys, required values or widths, so a load checks them itsel
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.text import sql_list
 from starmart.operators.joins import lookup
 from starmart.operators.rows import union_all
 from starmart.operators.screening import missing, too_long
@@ -121,44 +122,50 @@ def enforce(stored: Mapping[str, DataFrame], tables: Sequence[Table]) -> None:
 
 
 def find_violations(stored: Mapping[str, DataFrame], tables: Sequence[Table]) -> list[Violation]:
-    """Check required values, widths, unique keys and foreign keys, reading each table once.
+    """Check required values, widths, unique keys and foreign keys in one job, without any join.
 
-    Every key value is listed with the column that defines it and whether this row defines or only uses it.
-    One aggregate then shows the values that are defined twice, or used and never defined. A row that is
-    faulty in itself counts as a use, under its first fault, of something that nothing defines. `tables` must
-    include the parents of their foreign keys.
+    Each check yields a value per row, or null if it has nothing to say. Counting equal values before the shuffle
+    leaves about one row per key. A unique key is broken where it yields a value twice, and any other check where
+    no unique key of its domain yields the same value. `tables` must include the parents of their foreign keys.
     """
-    checks: list[tuple[str, str]] = []
-    domains = [(table.name, a.name) for table in tables for a in table.attributes if a.unique]
-
-    def check(table: Table, fault: str) -> int:
-        checks.append((table.name, fault))
-        return len(checks) - 1
-
-    def mentions(table: Table) -> DataFrame:
-        faults = table.faults(table.columns).items()
-        first_fault = " ".join(f"WHEN {condition} THEN {check(table, fault)}" for fault, condition in faults)
-        entries = [f"CASE {first_fault} END, -1, false, 0L, ''"] if faults else []
-        for a in table.attributes:
-            if a.unique:
-                domain = domains.index((table.name, a.name))
-                entries.append(f"{check(table, f'repeated {a.name}')}, {domain}, true, {_comparable(a)}")
-            if a.parent:
-                domain = domains.index((a.parent.name, a.parent.key))
-                entries.append(f"{check(table, f'unknown {a.name}')}, {domain}, false, {_comparable(a)}")
-        stacked = f"stack({len(entries)}, {', '.join(entries)}) AS (test, domain, defines, number, label)"
-        return stored[table.name].selectExpr(stacked)
-
-    listed = union_all([mentions(table) for table in tables]).dropna()
-    values = listed.groupBy(*listed.columns).count()
-    judged = values.selectExpr("*", "max(defines) OVER (PARTITION BY domain, number, label) AS defined")
-    broken = judged.where("if(defines, count > 1, NOT defined)").groupBy("test").agg(F.sum("count"))
-    return sorted(Violation(*checks[test], rows) for test, rows in broken.collect())
-
-
-def _comparable(attribute: Attribute) -> str:
-    """SQL for a key value as a number and a label, so that keys of all types fit the same two columns."""
-    if attribute.type == "string":
-        return f"0L, {attribute.name}"
-    number = f"unix_date({attribute.name})" if attribute.type == "date" else attribute.name
-    return f"cast({number} AS bigint), ''"
+    checks: list[_Check] = []
+    yields: dict[str, list[DataFrame]] = {"bigint": [], "string": []}
+    for table in tables:
+        rows = stored[table.name]
+        for value_type, found in yields.items():
+            if alike := [check for check in _checks(table) if check.value_type == value_type]:
+                values = rows.selectExpr(f"posexplode(array({', '.join(check.value for check in alike)}))")
+                found.append(values.selectExpr(f"pos + {len(checks)} AS test", "col AS value"))
+                checks += alike
+    counted = union_all(
+        union_all(found).dropna().groupBy("test", "value").count().selectExpr("test", "string(value)", "count")
+        for found in yields.values()
+        if found
+    )
+    defines = f"array({sql_list(check.defines for check in checks)})[test]"
+    domain = f"array({sql_list(check.domain for check in checks)})[test]"
+    judged = counted.selectExpr("*", f"max({defines}) OVER (PARTITION BY value, {domain}) AS defined")
+    broken = judged.where(f"if({defines}, count > 1, NOT defined)").groupBy("test").sum("count")
+    return sorted(Violation(checks[test].table, checks[test].fault, rows) for test, rows in broken.collect())
+
+
+class _Check(NamedTuple):
+    table: str
+    fault: str
+    value: str
+    value_type: str
+    domain: str = ""
+    defines: bool = False
+
+
+def _checks(table: Table) -> Iterator[_Check]:
+    for fault, condition in table.faults(table.columns).items():
+        yield _Check(table.name, fault, f"if({condition}, 0L, NULL)", "bigint")
+    for attribute in table.attributes:
+        name, parent = attribute.name, attribute.parent
+        number = f"bigint(unix_date({name}))" if attribute.type == "date" else f"bigint({name})"
+        value = (name, "string") if attribute.type == "string" else (number, "bigint")
+        if attribute.unique:
+            yield _Check(table.name, f"repeated {name}", *value, f"{table.name}.{name}", defines=True)
+        if parent:
+            yield _Check(table.name, f"unknown {name}", *value, f"{parent.name}.{parent.key}")

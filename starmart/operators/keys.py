@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.operators.running import BLOCK, running_totals_by_block
 
 # An int key allows two billion members, which makes about half a million per block.
-_KEY_BLOCKS = 4096
+_KEY_BLOCK_BITS = 12
 # The offsets of this many files, with their names, take about a hundred megabytes.
 _MAX_BROADCAST_FILES = 1_000_000
 
@@ -19,7 +19,7 @@ def with_member_keys(members: DataFrame, natural_key: str, name: str, after: int
     A member's number depends only on which natural keys exist, not on row order or partitioning. A repeated
     load or a retried task therefore assigns the same keys.
     """
-    blocked = members.selectExpr("*", f"pmod(xxhash64({natural_key}), {_KEY_BLOCKS}) AS {BLOCK}")
+    blocked = members.selectExpr("*", f"shiftrightunsigned(xxhash64({natural_key}), {64 - _KEY_BLOCK_BITS}) AS {BLOCK}")
     numbered = running_totals_by_block(blocked, [natural_key], {name: "1"})
     return numbered.selectExpr(f"cast({name} + {after} AS int) AS {name}", *members.columns)
 

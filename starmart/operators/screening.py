@@ -40,14 +40,14 @@ class Screened:
 
 def screen(rows: DataFrame, faults: Faults) -> Screened:
     """Refuse the rows to which any of `faults` applies."""
-    faulty = " OR ".join(f"({condition}) IS TRUE" for condition in faults.values())
+    faulty = " OR ".join(f"({condition}) IS TRUE" for condition in faults.values()) or "false"
     return Screened(rows.where(f"NOT ({faulty})"), lambda: with_reasons(rows.where(faulty), faults))
 
 
 def with_reasons(rows: DataFrame, faults: Faults) -> DataFrame:
     """Add `reason`, which lists all faults of a row and is null if it has none."""
-    found = ", ".join(f"if({condition}, {sql_literal(fault)}, NULL)" for fault, condition in faults.items())
-    return rows.selectExpr("*", f"nullif(concat_ws('; ', {found}), '') AS {REASON}")
+    found = "".join(f", if({condition}, {sql_literal(fault)}, NULL)" for fault, condition in faults.items())
+    return rows.selectExpr("*", f"nullif(concat_ws('; '{found}), '') AS {REASON}")
 
 
 def missing(*columns: str) -> dict[str, str]:

@@ -21,8 +21,9 @@ def agreed_versions(rows: DataFrame, key: str) -> Screened:
     """One row for each key whose rows are all equal, nulls included. All rows of other keys are refused."""
     values = [name for name in rows.columns if name != key]
     agree = " AND ".join(f"min({name}) <=> max({name}) AND count({name}) IN (0, count(*))" for name in values)
+    # With the test first, readers of different columns still have the same partial aggregate and share its shuffle.
     keys = rows.groupBy(key).agg(
-        *(F.expr(f"min({name}) AS {name}") for name in values), F.expr(f"{agree} AS _agreed")
+        F.expr(f"{agree} AS _agreed"), *(F.expr(f"min({name}) AS {name}") for name in values)
     )
 
     def conflicting() -> DataFrame:

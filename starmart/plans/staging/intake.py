@@ -43,6 +43,13 @@ def take_in(draft: Draft, file_drops: DataFrame) -> dict[str, DataFrame]:
     return {feed.name: draft.added(received(feed)).drop(*drops.LINEAGE) for feed in TRANSACTION_FEEDS}
 
 
+def forget_received(draft: Draft) -> None:
+    """Empty the log and all that was taken in, for when the feeds have been cut anew and include it."""
+    for name in (LOAD_LOG, BAD_LINES, *map(received, TRANSACTION_FEEDS)):
+        if name in draft:
+            draft.empty(name)
+
+
 def read_drops(raw: Tables) -> Tables:
     """The good lines of the received files in `raw` by feed name, without storing anything."""
     feeds = {feed.name: feed for feed in TRANSACTION_FEEDS}

@@ -18,7 +18,7 @@ from starmart.functions.parsing import DATE
 from starmart.functions.text import sentence_case, upper_trimmed
 from starmart.operators.constraints import Table
 from starmart.operators.joins import lookup
-from starmart.operators.rows import keep_present, literal_rows
+from starmart.operators.rows import computed_once, keep_present, literal_rows
 from starmart.operators.screening import Screened, screen
 from starmart.operators.versions import agreed_versions, latest_versions
 from starmart.plans.staging import typed
@@ -89,8 +89,12 @@ def latest_customers(extracts: DataFrame, as_of: date) -> Screened:
 
 
 def named_carriers(deliveries: DataFrame) -> Screened:
-    """The distinct carrier names on any delivery, in upper case. The unknown member is not among them."""
-    names = deliveries.withColumn("nome_transportadora", upper_trimmed("transportadora"))
+    """The distinct carrier names on any delivery, in upper case. The unknown member is not among them.
+
+    A refused spelling is listed once, with its number of `deliveries`.
+    """
+    spellings = deliveries.groupBy("transportadora").agg(F.count("*").alias("deliveries"))
+    names = spellings.withColumn("nome_transportadora", upper_trimmed("transportadora"))
     named = names.where(f"nome_transportadora NOT IN ('', '{UNKNOWN_CARRIER}')")
     return _valid(named, tables.CARRIER).map(lambda rows: rows.select("nome_transportadora").distinct())
 
@@ -122,7 +126,7 @@ def calendar(days: DataFrame, after: int = 0) -> DataFrame:
 
 
 def _valid(candidates: DataFrame, dimension: Table) -> Screened:
-    return screen(candidates, dimension.faults(candidates.columns))
+    return screen(computed_once(candidates, *candidates.columns), dimension.faults(candidates.columns))
 
 
 def _members(candidates: DataFrame, dimension: Table) -> Screened:

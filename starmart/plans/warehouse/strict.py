@@ -75,6 +75,7 @@ def _as_violations(table: Table, refused: DataFrame) -> DataFrame:
         f"'{table.name}' AS tabela",
         f"cast({about} AS string) AS chave",
         REASON,
+        f"{'deliveries' if table is tables.CARRIER else '1L'} AS feed_rows",
         f"to_json(struct(* EXCEPT ({REASON}))) AS record",
     )
 
@@ -82,7 +83,7 @@ def _as_violations(table: Table, refused: DataFrame) -> DataFrame:
 def _summary(draft: Draft, violations: DataFrame) -> DataFrame:
     repeated = f"{REASON} IN ('{CONFLICT}', '{REPEATED_CUSTOMER}')"
     counts = violations.groupBy("tabela").agg(
-        F.expr(f"count_if(NOT {repeated}) AS bad_values"),
+        F.expr(f"sum(if({repeated}, 0, feed_rows)) AS bad_values"),
         F.expr(f"count(DISTINCT if({repeated}, chave, NULL)) AS repeated_ids"),
     )
     accepted = row_counts({table.name: draft[table.name] for table in _JUDGED}).toDF("tabela", "accepted")
