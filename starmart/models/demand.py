@@ -16,8 +16,9 @@ _YEAR = 365
 _SEASON_YEARS = 3
 # A year teaches seasons only if it has sales on at least this many days, which a stray date or a start does not.
 _TRADING_DAYS = 300
-# Each factor starts from this many units' worth of its fallback: a day from its month, anything else from 1.
+# A factor starts from this many units' worth of 1. A single day starts from ten times as many of its week's factor.
 _PRIOR_UNITS = 100
+_DAY_PRIOR_UNITS = 1000
 _GROWTH_LIMITS = (0.5, 2.0)
 
 
@@ -34,9 +35,9 @@ def forecast(daily_units: DataFrame, cutoff: date, days: int) -> DataFrame:
     rows = _with_calendar(history.groupBy("category").agg(F.expr(level)).select("*", ahead))
     chain = _chain_days(history, cutoff)
     weekdays = chain.groupBy("weekday").agg(F.first("weekday_factor").alias("weekday_factor"))
-    seasons = chain.groupBy("month", "day").agg(F.first("day_factor").alias("day_factor"))
+    seasons = chain.groupBy("day").agg(F.first("day_factor").alias("day_factor"))
     growth = chain.selectExpr("max(if(year = 0, usual, NULL)) / max(if(year = 1, usual, NULL))").scalar()
-    factored = rows.join(weekdays, "weekday", "left").join(seasons, ["month", "day"], "left")
+    factored = rows.join(weekdays, "weekday", "left").join(seasons, "day", "left")
     lowest, highest = _GROWTH_LIMITS
     return factored.withColumn("growth", growth).selectExpr(
         "category",
@@ -66,17 +67,19 @@ def _chain_days(history: DataFrame, cutoff: date) -> DataFrame:
         "*", "avg(units) OVER (PARTITION BY year) AS usual", "count_if(units > 0) OVER (PARTITION BY year) AS open"
     )
 
-    def factor(expected: str, fallback: str, alike: str) -> str:
-        over = f"OVER (PARTITION BY {alike})"
-        return f"(sum(units) {over} + {_PRIOR_UNITS} * {fallback}) / (sum({expected}) {over} + {_PRIOR_UNITS})"
+    def factor(expected: str, alike: str, fallback: str = "1", prior: int = _PRIOR_UNITS) -> str:
+        return f"(sum(units) OVER ({alike}) + {prior} * {fallback}) / (sum({expected}) OVER ({alike}) + {prior})"
 
+    expected, nearby = "usual * weekday_factor", "ORDER BY day RANGE BETWEEN 3 PRECEDING AND 3 FOLLOWING"
     return (
         years.where(f"open >= {_TRADING_DAYS}")
-        .selectExpr("*", f"{factor('usual', '1', 'weekday')} AS weekday_factor")
-        .selectExpr("*", f"{factor('usual * weekday_factor', '1', 'month')} AS month_factor")
-        .selectExpr("*", f"{factor('usual * weekday_factor', 'month_factor', 'month, day')} AS day_factor")
+        .selectExpr("*", f"{factor('usual', 'PARTITION BY weekday')} AS weekday_factor")
+        .selectExpr("*", f"{factor(expected, nearby)} AS week_factor")
+        .selectExpr("*", f"{factor(expected, 'PARTITION BY day', 'week_factor', _DAY_PRIOR_UNITS)} AS day_factor")
     )
 
 
 def _with_calendar(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", "dayofweek(data) AS weekday", "month(data) AS month", "day(data) AS day")
+    """Add the weekday, and the day's place in a leap year, which is the same for a date in every year."""
+    day = "dayofyear(make_date(2000, month(data), day(data))) AS day"
+    return rows.selectExpr("*", "dayofweek(data) AS weekday", day)

@@ -15,7 +15,8 @@ SEGMENTS = 5
 def fit(habits: DataFrame, path: str, segments: int = SEGMENTS, seed: int = 1) -> None:
     """Learn the scaling and the centers from at least one customer's buying habits, and save both at `path`."""
     scaling = StandardScaler(inputCol="logged", outputCol="features", withMean=True)
-    centers = KMeans(k=segments, seed=seed, predictionCol="segment", maxIter=60, tol=0.01)
+    # Spark's block solver fails when there are fewer distinct points than segments.
+    centers = KMeans(k=segments, seed=seed, predictionCol="segment", solver="row", maxIter=60, tol=0.01)
     Pipeline(stages=[scaling, centers]).fit(_logged(habits)).save(path)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -14,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starmart.definitions import definition
-from starmart.sources.feeds import SCHEMAS
+from starmart.sources.feeds import SCHEMAS, WAREHOUSE_FEEDS
 from starmart.sources.raw import LazyTables, Tables
 from starmart.sources.store import TableStore
 
@@ -41,9 +42,17 @@ def make_feeds(spark: SparkSession, **given: Iterable[str | Sequence]) -> Tables
     return LazyTables(SCHEMAS, lambda name: make_table(spark, SCHEMAS[name], feed_rows(given.get(name, []))))
 
 
-def at(day: int, hour: int = 0) -> datetime:
+def write_feed_files(folder: Path, given: Mapping[str, Sequence[str]]) -> str:
+    """All eight feed files; those that are not given have only a header."""
+    for feed in WAREHOUSE_FEEDS:
+        content = "\r\n".join([";".join(feed.columns), *given.get(feed.name, [])])
+        (folder / feed.file_name).write_bytes(content.encode("utf-8-sig"))
+    return str(folder)
+
+
+def at(day: int) -> datetime:
     """An instant in January 2025."""
-    return datetime(2025, 1, day, hour, tzinfo=UTC)
+    return datetime(2025, 1, day, tzinfo=UTC)
 
 
 def received_file(number: int, file_name: str, *lines: str) -> tuple:
@@ -66,6 +75,10 @@ def reopened(store: TableStore) -> TableStore:
     return TableStore(store.spark, store.folder.path)
 
 
+def copy_of(store: TableStore, target: Path) -> TableStore:
+    return TableStore(store.spark, str(shutil.copytree(store.folder.path, target)))
+
+
 def failing(table: DataFrame, column: str) -> DataFrame:
     """The table with a column that fails any job which reads it."""
     return table.selectExpr(
