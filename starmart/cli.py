@@ -71,6 +71,7 @@ def load_presentation(options: Namespace) -> None:
         TableStore(_session(), options.store),
         options.as_of,
         rebuild=not options.keep_members,
+        strict=options.strict,
         language=options.language,
         purge_raw=options.purge,
         run_id=options.run_id,
@@ -108,7 +109,7 @@ def _parser() -> ArgumentParser:
     origin.add_argument("--tables", help="read the input from a folder of <name>.parquet")
     origin.add_argument("--database", help="read the input from a catalog database")
     origin.add_argument("--staging", help="read the input from a staging store")
-    dated.add_argument("--as-of", type=date.fromisoformat, default=DEFAULT_AS_OF, help="the date for all ages")
+    dated.add_argument("--as-of", type=_day, default=DEFAULT_AS_OF, help="the date for all ages, or `today`")
     restartable.add_argument("--run-id", help="give the same id again to resume a stopped run")
     labelled.add_argument("--language", choices=MONTH_NAMES, default="en", help="the language of month names")
     output.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
@@ -123,13 +124,14 @@ def _parser() -> ArgumentParser:
 
     loading = command(load_warehouse, store, dated, restartable)
     loading.add_argument("--files", required=True, help="the folder of the feed files")
-    loading.add_argument("--strict", action="store_true", help="publish only if no row has to be quarantined")
     command(add_files, store, source)
     command(update_customers, store, source, dated)
     command(stage, store, source)
     presenting = command(load_presentation, store, source, dated, restartable, labelled)
     presenting.add_argument("--keep-members", action="store_true", help="upsert into the published dimensions")
     presenting.add_argument("--purge", action="store_true", help="empty the --staging tables after publishing")
+    for load in (loading, presenting):
+        load.add_argument("--strict", action="store_true", help="publish only if no row has to be quarantined")
     command(refresh_presentation, store, source, dated, restartable, labelled)
     named = command(query, output)
     named.add_argument("name", choices=all_queries(), metavar="name")
@@ -139,6 +141,10 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _day(text: str) -> date:
+    return date.today() if text == "today" else date.fromisoformat(text)
+
+
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 AMOUNT = "decimal(18,2)"
 TOTAL = "decimal(28,2)"
 
-# Spark rounds a freight quotient to eleven places. Below this divisor that cannot carry it over a half cent.
+# Spark keeps eleven places of a freight quotient. Below this divisor, rounding there never crosses a half cent.
 _SAFE_DIVISOR = 10**9
 # A price of at most this many characters fits decimal(27,13), whose product with an int Spark keeps whole.
 _SHORT_PRICE = 14

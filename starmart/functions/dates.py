@@ -14,6 +14,8 @@ MONTH_NAMES = {
 }
 DAY_NAMES = "Domingo Segunda-feira Terça-feira Quarta-feira Quinta-feira Sexta-feira Sábado".split()
 
+_MICROSECONDS_PER_DAY = 86_400_000_000
+
 
 def semester(day: str) -> Column:
     """1 from January through June, otherwise 2."""
@@ -43,3 +45,17 @@ def is_weekend(day: str) -> Column:
 def month_index(day: str) -> Column:
     """A number that rises by one with every calendar month."""
     return F.expr(f"year({day}) * 12 + month({day})")
+
+
+def utc_day(instant: str) -> Column:
+    """The UTC day that holds an instant, counted like `unix_date`. The session's time zone plays no part."""
+    return _whole_days(f"unix_micros({instant})")
+
+
+def next_utc_day(instant: str) -> Column:
+    """The first UTC day that starts at or after an instant, counted like `unix_date`."""
+    return _whole_days(f"(unix_micros({instant}) + {_MICROSECONDS_PER_DAY - 1})")
+
+
+def _whole_days(microseconds: str) -> Column:
+    return F.expr(f"int(({microseconds} - pmod({microseconds}, {_MICROSECONDS_PER_DAY})) DIV {_MICROSECONDS_PER_DAY})")

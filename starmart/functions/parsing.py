@@ -29,11 +29,6 @@ class Kind:
         """The value, or null if the text is null or unreadable."""
         return F.expr(self.sql(text))
 
-    def read_strictly(self, text: str) -> Column:
-        """The value, or null for null. Unreadable text fails the job and is named in the error."""
-        failure = f"raise_error(concat('Unreadable {self.name}: ', {text}))"
-        return F.expr(f"CASE WHEN {text} IS NOT NULL THEN coalesce({self.sql(text)}, {failure}) END")
-
     def sql(self, text: str) -> str:
         """`read` as SQL text, for use inside a larger expression."""
         return f"CASE WHEN {self._well_formed(text)} THEN {self._converted(text)} END"

@@ -7,15 +7,20 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# 2**14 registers: a standard error of 0.8%, in at most 16 kB.
+# The 2**14 lowest hashes: exact up to that many values, then a standard error of 0.8%, in at most 128 kB.
 _DISTINCT_BITS = 14
 # A rank error of about 0.1%, in about 50 kB.
 _QUANTILE_ITEMS = 2048
 
 
 def distinct_sketch(value: str) -> Column:
-    """A mergeable summary of a group's distinct whole numbers or texts."""
-    return F.expr(f"hll_sketch_agg({value}, {_DISTINCT_BITS})")
+    """A mergeable theta sketch of a group's distinct values. Its estimate does not depend on their order."""
+    return F.expr(f"theta_sketch_agg({value}, {_DISTINCT_BITS})")
+
+
+def merged_distinct_sketch(sketch: str) -> Column:
+    """The `distinct_sketch` of all the values behind a group's sketches."""
+    return F.expr(f"theta_union_agg({sketch}, {_DISTINCT_BITS})")
 
 
 def quantile_sketch(units: str) -> Column:

@@ -1,4 +1,4 @@
-"""Where each customer has lived, and what overwriting that does to sales by state."""
+"""What overwriting a customer's city does to sales by state."""
 
 from __future__ import annotations
 
@@ -6,30 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.amounts import total, total_or_zero
+from starmart.functions.dates import next_utc_day
 from starmart.functions.geography import NOT_STATED
-from starmart.operators.history import validity_periods
 from starmart.operators.joins import lookup
 from starmart.plans.staging import typed
 from starmart.plans.warehouse.star import Star
-from starmart.sources.feeds import CUSTOMERS
 from starmart.sources.raw import Tables
 
-CITY_HISTORY = "customer_city_history"
-
-_MICROSECONDS_PER_DAY = 86_400_000_000
-
-
-def city_history(first_versions: DataFrame, extracts: DataFrame) -> DataFrame:
-    """Each customer's home cities as consecutive periods. The city need not be a known one.
-
-    `first_versions` hold from the beginning of time. Of a customer's extracts at one instant, the one with the
-    highest serial number counts.
-    """
-    instants = typed.typed(extracts, CUSTOMERS, "id_cliente").groupBy("id_cliente", "extraido_em")
-    later = instants.agg(F.max_by("id_cidade", "id_recarga"))
-    first = first_versions.selectExpr("id_cliente", "cast(NULL AS timestamp) AS valid_from", "id_cidade")
-    return validity_periods(first.union(later), "id_cliente", "id_cidade")
-
 
 def sales_moved(feeds: Tables, star: Star, history: DataFrame) -> DataFrame:
     """Orders by the customer's state at 00:00 UTC on the order date and by their state now.
@@ -37,11 +20,11 @@ def sales_moved(feeds: Tables, star: Star, history: DataFrame) -> DataFrame:
     Orders and moves are merged into one timeline per customer instead of being joined by period. With orders
     totalled per day, and only the versions that see a midnight, a timeline has at most two rows per date.
     """
-    homes = lookup(history, star.cities, "id_cidade", "left").selectExpr(
+    homes = lookup(history, star.cities, "id_cidade", "left").select(
         "id_cliente",
-        f"{_first_midnight('valid_from')} AS day",
-        f"{_first_midnight('valid_to')} AS until",
-        f"coalesce(uf, '{NOT_STATED}') AS uf",
+        next_utc_day("valid_from").alias("day"),
+        next_utc_day("valid_to").alias("until"),
+        F.coalesce("uf", F.lit(NOT_STATED)).alias("uf"),
     )
     orders = typed.single_orders(feeds["pedidos"], "id_cliente", "data_pedido")
     order_days = orders.groupBy("id_cliente", F.unix_date("data_pedido").alias("day")).agg(
@@ -59,9 +42,3 @@ def sales_moved(feeds: Tables, star: Star, history: DataFrame) -> DataFrame:
         F.count_distinct("id_cliente").alias("customers"),
         total_or_zero("value").alias("order_value"),
     )
-
-
-def _first_midnight(instant: str) -> str:
-    """SQL for the number of the first UTC day that starts at or after `instant`."""
-    micros = f"unix_micros({instant})"
-    return f"({micros} + pmod(-{micros}, {_MICROSECONDS_PER_DAY})) DIV {_MICROSECONDS_PER_DAY}"

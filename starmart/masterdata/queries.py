@@ -4,27 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.masterdata import carriers, duplicates, moves
+from starmart.masterdata import carriers, duplicates, history, moves
 from starmart.plans.staging.intake import read_drops
 from starmart.plans.warehouse.star import DerivedStar
-from starmart.sources.feeds import CUSTOMER_EXTRACTS
 from starmart.sources.raw import open_folder
 from starmart.sources.store import TableStore
 
 
 def customer_city_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the periods in which each customer lived in each city."""
-    feeds = open_folder(spark, data_dir)
-    history = moves.city_history(DerivedStar(feeds).customers, feeds[CUSTOMER_EXTRACTS])
-    store = TableStore.temporary(spark, "history")
-    store.replace({moves.CITY_HISTORY: history})
-    return store[moves.CITY_HISTORY]
+    return _published(history.CITY_HISTORY, history.city_history(open_folder(spark, data_dir)))
+
+
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the periods in which each product had each list price."""
+    return _published(history.PRICE_HISTORY, history.price_history(open_folder(spark, data_dir)))
 
 
 def sales_moved_between_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order value by the customer's state at the time and their state now."""
     feeds = open_folder(spark, data_dir)
-    return moves.sales_moved(feeds, DerivedStar(feeds), customer_city_history(spark, data_dir))
+    return moves.sales_moved(feeds, DerivedStar(feeds), history.city_history(feeds))
 
 
 def customer_duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,3 +41,9 @@ def carrier_name_grouping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The carrier behind each spelling in the delivery feed and the received files."""
     feeds = open_folder(spark, data_dir)
     return carriers.group_spellings(feeds["entregas"].union(read_drops(feeds)["entregas"]))
+
+
+def _published(name: str, rows: DataFrame) -> DataFrame:
+    store = TableStore.temporary(rows.sparkSession, "history")
+    store.replace({name: rows})
+    return store[name]

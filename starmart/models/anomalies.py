@@ -31,7 +31,9 @@ class _Signal(NamedTuple):
 # Prices and quantities go wrong by factors, so they are compared as logarithms. Most products sell at one price,
 # so their spread is 0; the least spread says what counts as a small deviation all the same.
 _SIGNALS = {
-    "price": _Signal("sign(preco_unitario) * log1p(abs(preco_unitario))", "if(preco_lista > 0, log1p(preco_lista), NULL)", 0.05),
+    "price": _Signal(
+        "sign(preco_unitario) * log1p(abs(preco_unitario))", "if(preco_lista > 0, log1p(preco_lista), NULL)", 0.05
+    ),
     "quantity": _Signal("sign(quantidade) * log1p(abs(double(quantidade)))", "log1p(1)", 0.4),
     "discount": _Signal("double(coalesce(desconto, 0))", "0D", 0.1),
 }

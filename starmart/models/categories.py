@@ -39,8 +39,9 @@ def predict_categories(products: DataFrame) -> DataFrame:
     evidence = lookup(mentions, lookup(uses, sizes, "category"), "word").where(f"count > {own}")
     # Without a telling word the largest category wins. Which that is can depend on the label that is left out.
     largest = sizes.orderBy(F.desc("size"), "category").limit(2).agg(F.collect_list(F.struct("category", "size")))
+    best = "array_min(transform(largest, c -> struct(int(c.category <=> known_category) - c.size, c))).c"
     fallback = catalog.withColumn("largest", largest.scalar()).selectExpr(
-        "id_produto", "known_category", "inline(largest)", "0L AS count"
+        "id_produto", "known_category", f"inline(array({best}))", "0L AS count"
     )
     candidates = evidence.unionByName(fallback.where(f"size > {own}"), allowMissingColumns=True)
     score = f"ln(first({prior})) + sum(log1p(greatest(count - {own}, 0) / ({_SMOOTHING} * {prior}))) AS score"

@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.carriers import leading_number
+from starmart.models.training import training_set
 from starmart.operators.joins import lookup
 from starmart.operators.rows import literal_rows
 from starmart.plans.warehouse.star import Star
 from starmart.reports.logistics import seller_sites, timed_deliveries
 from starmart.sources.raw import Tables
-from starmart.sources.scratch import materialize
 
 FEATURES = ["carrier", "reach", "origin", "destination", "month", "weekday"]
 
@@ -50,7 +50,7 @@ def fit(training: DataFrame, path: str) -> None:
     cases = training.groupBy(*FEATURES, "actual_days").agg(F.count("*").cast("double").alias("weight"))
     # Two almost weightless examples, so that there is a model even before there is any history.
     prior = literal_rows(training.sparkSession, {"actual_days": "int", "weight": "double"}, [(0, 1e-3), (14, 1e-3)])
-    weighted = materialize(cases.unionByName(prior, allowMissingColumns=True), "lead-times")
+    weighted = training_set(cases.unionByName(prior, allowMissingColumns=True), *FEATURES, "actual_days")
     learner = LinearRegression(
         labelCol="actual_days", weightCol="weight", loss="huber", regParam=1e-4, maxIter=_ITERATIONS
     )

@@ -14,6 +14,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.models.training import training_set
 from starmart.operators.joins import lookup
 from starmart.operators.running import running_totals
 from starmart.reports.baskets import purchases
@@ -57,7 +58,7 @@ def recommend(bought: DataFrame, places: int = 10, seed: int = 1) -> DataFrame:
 def _taste_groups(bought: DataFrame, seed: int) -> DataFrame:
     """Each customer's `taste` group and their number of `products`."""
     slots = F.expr(f"collect_set(pmod(hash(id_produto), {_PROFILE_SLOTS})) AS slots")
-    lists = materialize(bought.groupBy("id_cliente").agg(slots, F.count("*").alias("products")), "profiles")
+    lists = training_set(bought.groupBy("id_cliente").agg(slots, F.count("*").alias("products")), "id_cliente")
     profiles = HashingTF(inputCol="slots", outputCol="features", numFeatures=_PROFILE_SLOTS).transform(lists)
     clustering = KMeans(
         k=TASTE_GROUPS, distanceMeasure="cosine", initMode="random", maxIter=12, seed=seed, predictionCol="taste"

@@ -14,8 +14,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.models.training import training_set
 from starmart.operators.rows import literal_rows
-from starmart.sources.scratch import materialize
 
 HORIZON_MONTHS = 6
 
@@ -49,7 +49,7 @@ def fit(orders: DataFrame, cutoff: date, path: str) -> None:
     # One featureless example of each outcome, so that there is a model even before both have been seen.
     prior = literal_rows(orders.sparkSession, {"label": "double"}, [[0], [1]])
     labeled = history.selectExpr(*_HABITS, "double(bought_again) AS label").unionByName(prior, True)
-    training = materialize(labeled.groupBy(*labeled.columns).count(), "repurchases")
+    training = training_set(labeled.groupBy(*labeled.columns).count(), *labeled.columns)
     LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4).fit(_with_features(training)).save(path)
 
 

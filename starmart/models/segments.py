@@ -9,6 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.models.training import training_set
+
 SEGMENTS = 5
 
 
@@ -17,7 +19,7 @@ def fit(habits: DataFrame, path: str, segments: int = SEGMENTS, seed: int = 1) -
     scaling = StandardScaler(inputCol="logged", outputCol="features", withMean=True)
     # Spark's block solver fails when there are fewer distinct points than segments.
     centers = KMeans(k=segments, seed=seed, predictionCol="segment", solver="row", maxIter=60, tol=0.01)
-    Pipeline(stages=[scaling, centers]).fit(_logged(habits)).save(path)
+    Pipeline(stages=[scaling, centers]).fit(_logged(training_set(habits, "id_cliente"))).save(path)
 
 
 def assign(habits: DataFrame, path: str) -> DataFrame:

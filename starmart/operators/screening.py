@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from starmart.functions.text import sql_literal
 
 REASON = "reason"
+_BETWEEN_FAULTS = "; "
 
 # Each reason for refusing a row, with the SQL condition under which it applies. A null condition passes.
 Faults = Mapping[str, str]
@@ -47,7 +49,12 @@ def screen(rows: DataFrame, faults: Faults) -> Screened:
 def with_reasons(rows: DataFrame, faults: Faults) -> DataFrame:
     """Add `reason`, which lists all faults of a row and is null if it has none."""
     found = "".join(f", if({condition}, {sql_literal(fault)}, NULL)" for fault, condition in faults.items())
-    return rows.selectExpr("*", f"nullif(concat_ws('; '{found}), '') AS {REASON}")
+    return rows.selectExpr("*", f"nullif(concat_ws('{_BETWEEN_FAULTS}'{found}), '') AS {REASON}")
+
+
+def each_reason() -> Column:
+    """A refused row's `reason` as an array of its faults."""
+    return F.split(REASON, _BETWEEN_FAULTS)
 
 
 def missing(*columns: str) -> dict[str, str]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
-from starmart.operators.rows import union_all
+from starmart.operators.rows import summary_rows, union_all
 
 
 def upsert(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
@@ -28,6 +28,21 @@ def with_action(merged: DataFrame, before: DataFrame, changes: DataFrame, key: s
     return marked.selectExpr(*merged.columns, f"{action} AS action")
 
 
+def overwritten_values(target: DataFrame, changes: DataFrame, key: str, name: str) -> DataFrame:
+    """Per column of the table `name`, the values that `upsert` would leave, change, fill in, or lose to a null."""
+    columns = [column for column in target.columns if column != key]
+    effects = (
+        F.expr(
+            f"""struct('{column}' AS coluna, count_if(old.{column} <=> new.{column}) AS unchanged,
+                       count_if(old.{column} != new.{column}) AS changed,
+                       count_if(old.{column} IS NULL AND new.{column} IS NOT NULL) AS filled,
+                       count_if(old.{column} IS NOT NULL AND new.{column} IS NULL) AS lost)"""
+        )
+        for column in columns
+    )
+    return summary_rows(target.alias("old").join(changes.alias("new"), key), name, effects)
+
+
 def overlay(layers: Sequence[DataFrame], replaced: Mapping[int, DataFrame]) -> DataFrame:
     """Stack `layers`. `replaced[i]` lists the keys for which layer `i` hides all earlier layers.
 

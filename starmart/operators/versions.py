@@ -33,9 +33,9 @@ def agreed_versions(rows: DataFrame, key: str) -> Screened:
     return Screened(keys.where("_agreed").drop("_agreed"), conflicting)
 
 
-def latest_versions(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's last row by the `order` columns."""
-    values = ", ".join(name for name in rows.columns if name not in key)
+def latest_versions(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Each key's last row by the `order` columns, in which null comes first."""
+    values = ", ".join(name for name in rows.columns if name != key)
     latest = F.expr(f"max_by(struct({values}), struct({', '.join(order)})) AS _latest")
-    columns = (name if name in key else f"_latest.{name}" for name in rows.columns)
-    return rows.groupBy(*key).agg(latest).selectExpr(*columns)
+    columns = (name if name == key else f"_latest.{name}" for name in rows.columns)
+    return rows.groupBy(key).agg(latest).selectExpr(*columns)

@@ -16,11 +16,12 @@ from starmart.functions.parsing import ID
 from starmart.operators.constraints import Table
 from starmart.operators.rows import computed_once
 from starmart.operators.screening import Screened, missing, screen, too_long
+from starmart.operators.upsert import overwritten_values
 from starmart.operators.versions import agreed_versions, latest_versions
 from starmart.plans.presentation import tables
 from starmart.sources import feeds
-from starmart.sources.feeds import CUSTOMER_EXTRACTS, EXTRACT_ORDER, MASTER_EXTRACTS, Feed
-from starmart.sources.raw import Tables
+from starmart.sources.feeds import EXTRACT_ORDER, Feed
+from starmart.sources.raw import Tables, extracts_of
 
 
 @dataclass(frozen=True)
@@ -53,11 +54,8 @@ class Master:
 
     def extracted(self, raw: Tables) -> Screened:
         """The latest valid record of each id in the later extracts."""
-        return self.latest(self._extracts(raw)).map(lambda rows: rows.drop(*EXTRACT_ORDER))
-
-    def latest(self, extracts: DataFrame) -> Screened:
-        """The latest valid row of each id, with the columns that date it."""
-        return self.valid(extracts).map(lambda rows: latest_versions(rows, [self.dimension.key], EXTRACT_ORDER))
+        extracts = self.valid(extracts_of(raw, self.feed))
+        return extracts.map(lambda rows: latest_versions(rows, self.dimension.key, EXTRACT_ORDER).drop(*EXTRACT_ORDER))
 
     def valid(self, rows: DataFrame) -> Screened:
         """The rows whose ids are readable and whose text fits the dimension. Refused rows stay all text."""
@@ -75,12 +73,10 @@ class Master:
         """Records under the dimension's column names."""
         return records.withColumnsRenamed(dict(self.renamed))
 
-    def _extracts(self, raw: Tables) -> DataFrame:
-        if self.feed is feeds.CUSTOMERS:
-            return raw[CUSTOMER_EXTRACTS]
-        key, name, *others = self.feed.columns
-        own = raw[MASTER_EXTRACTS].where(f"tabela = '{self.feed.name}'")
-        return own.selectExpr(*EXTRACT_ORDER, f"chave AS {key}", f"nome AS {name}", *others)
+    def preview(self, raw: Tables) -> DataFrame:
+        """What the later extracts would do to each column of the records that the raw table already has."""
+        before, later = self.snapshot(raw).accepted, self.extracted(raw).accepted
+        return overwritten_values(before, later, self.dimension.key, self.feed.name)
 
 
 CUSTOMERS = Master(feeds.CUSTOMERS, tables.CUSTOMER, {"id_cidade": "id_cidade_cli"})

@@ -7,13 +7,14 @@ result with the `action` that the upsert took on each row.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.ages import DEFAULT_AS_OF
 from starmart.operators.constraints import Table
-from starmart.operators.rows import literal_rows, row_counts
+from starmart.operators.rows import literal_rows, row_counts, union_all
 from starmart.operators.upsert import with_action
 from starmart.plans.presentation import fact, masters, tables
 from starmart.plans.presentation.build import Upserts, write_age_buckets
@@ -27,42 +28,42 @@ from starmart.sources.store import TableStore
 
 
 def merge_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers by id."""
+    """Upsert customers by id."""
     return _merged(spark, data_dir, tables.CUSTOMER, lambda upserts: upserts.master(masters.CUSTOMERS))
 
 
 def merge_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cities by their id as exact text, so that `012` is not `12`."""
+    """Upsert cities by their id as exact text, so that `012` is not `12`."""
     return _merged(spark, data_dir, tables.CITY, lambda upserts: upserts.master(masters.CITIES))
 
 
 def merge_managers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Managers by their code as exact text."""
+    """Upsert managers by their code as exact text."""
     return _merged(spark, data_dir, tables.MANAGER, lambda upserts: upserts.master(masters.MANAGERS))
 
 
 def merge_stores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stores by id."""
+    """Upsert stores by id."""
     return _merged(spark, data_dir, tables.STORE, lambda upserts: upserts.master(masters.STORES))
 
 
 def merge_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sellers by id, each with the manager that their store has after the same load."""
+    """Upsert sellers by id, each with the manager that their store has after the same load."""
     return _merged(spark, data_dir, tables.SELLER, Upserts.stores_and_sellers)
 
 
 def merge_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products by id."""
+    """Upsert products by id."""
     return _merged(spark, data_dir, tables.PRODUCT, lambda upserts: upserts.master(masters.PRODUCTS))
 
 
 def merge_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carriers by the number that opens their name."""
+    """Upsert carriers by the number that opens their name."""
     return _merged(spark, data_dir, tables.CARRIER, Upserts.carriers)
 
 
 def merge_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order and delivery dates that occur."""
+    """Upsert the order and delivery dates that occur."""
     return _merged(spark, data_dir, tables.CALENDAR, Upserts.calendar)
 
 
@@ -77,15 +78,15 @@ def seed_age_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     return star[tables.AGE_BUCKET.name].join(spread, "id_fx_etaria", "left").fillna(0)
 
 
-def fact_presentation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the whole star, and show its fact."""
-    return _loaded(spark, data_dir)[tables.FACT.name]
+def fact_presentation(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Publish the whole star, and show its fact, with ages in the year of `as_of`."""
+    return _loaded(spark, data_dir, as_of)[tables.FACT.name]
 
 
-def presentation_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def presentation_load(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Publish the whole star, and show its fact with the names that its keys stand for."""
     return tables.FACT.resolve(
-        _loaded(spark, data_dir),
+        _loaded(spark, data_dir, as_of),
         "dt_venda",
         "dt_venda.mes_nome",
         "id_cliente.nome AS nome_cliente",
@@ -136,14 +137,26 @@ def presentation_key_violations(spark: SparkSession, data_dir: str) -> DataFrame
     return fact.key_violations(fact.joined_sales(raw, derived_star(raw), DEFAULT_AS_OF))
 
 
+def presentation_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The faults that keep sales out of the fact, and what mending each would recover."""
+    raw = open_folder(spark, data_dir)
+    return fact.losses(fact.joined_sales(raw, derived_star(raw), DEFAULT_AS_OF))
+
+
+def upsert_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The master data values that the later extracts would change, fill in or erase."""
+    raw = open_folder(spark, data_dir)
+    return union_all(master.preview(raw) for master in masters.MASTERS)
+
+
 def presentation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of customers, products, stores, cities and sales that a first load gives."""
     return closing_counts(derived_star(open_folder(spark, data_dir)))
 
 
-def _loaded(spark: SparkSession, data_dir: str) -> TableStore:
+def _loaded(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> TableStore:
     star = TableStore.temporary(spark, "presentation")
-    load(open_folder(spark, data_dir), star)
+    load(open_folder(spark, data_dir), star, as_of)
     return star
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.rows import union_all
+from starmart.operators.screening import REASON
 from starmart.plans.staging import intake, typed
 from starmart.plans.staging.load import cleanse_in_place, stage_tables
 from starmart.sources import drops
@@ -25,7 +26,7 @@ def stage_file_drops(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for feed in TRANSACTION_FEEDS
     )
-    return good.unionByName(staging[intake.BAD_LINES], allowMissingColumns=True)
+    return good.unionByName(staging[intake.BAD_LINES].withColumnRenamed(REASON, "status"), allowMissingColumns=True)
 
 
 def cleanse_staging(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,20 +83,20 @@ def latest_customers(extracts: DataFrame, as_of: date) -> Screened:
     """Like `customers`, from extracts that may hold many versions of one: the latest valid version wins."""
 
     def latest(valid: DataFrame) -> DataFrame:
-        return _with_age(latest_versions(valid, ["id_cliente"], EXTRACT_ORDER).drop(*EXTRACT_ORDER), as_of)
+        return _with_age(latest_versions(valid, "id_cliente", EXTRACT_ORDER).drop(*EXTRACT_ORDER), as_of)
 
     return valid_customer_rows(extracts).map(latest)
 
 
 def named_carriers(deliveries: DataFrame) -> Screened:
-    """The distinct carrier names on any delivery, in upper case. The unknown member is not among them.
-
-    A refused spelling is listed once, with its number of `deliveries`.
-    """
-    spellings = deliveries.groupBy("transportadora").agg(F.count("*").alias("deliveries"))
+    """The distinct carrier names on any delivery, in upper case. The unknown member is not among them."""
+    spellings = deliveries.select("transportadora").distinct()
     names = spellings.withColumn("nome_transportadora", upper_trimmed("transportadora"))
-    named = names.where(f"nome_transportadora NOT IN ('', '{UNKNOWN_CARRIER}')")
-    return _valid(named, tables.CARRIER).map(lambda rows: rows.select("nome_transportadora").distinct())
+    screened = _valid(names.where(f"nome_transportadora NOT IN ('', '{UNKNOWN_CARRIER}')"), tables.CARRIER)
+    return Screened(
+        screened.accepted.select("nome_transportadora").distinct(),
+        lambda: lookup(deliveries, screened.quarantined(), "transportadora"),
+    )
 
 
 def observed_dates(orders: DataFrame, deliveries: DataFrame) -> DataFrame:

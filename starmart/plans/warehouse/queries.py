@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.functions.ages import DEFAULT_AS_OF
 from starmart.operators.constraints import Table
 from starmart.operators.rows import literal_rows, row_counts
+from starmart.plans.quarantine import quarantine_counts
 from starmart.plans.staging import typed
 from starmart.plans.warehouse import members, orders, sales, tables
 from starmart.plans.warehouse.build import WarehouseBuild
@@ -72,11 +76,9 @@ def sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.sales_lines(open_folder(spark, data_dir))
 
 
-def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_sales(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Publish the whole star, and show the fact with the natural value of each key."""
-    warehouse = TableStore.temporary(spark, "warehouse")
-    load(open_folder(spark, data_dir), warehouse)
-    return PublishedStar(warehouse).fact_by_id()
+    return PublishedStar(_loaded(spark, data_dir, as_of)).fact_by_id()
 
 
 def order_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +93,11 @@ def warehouse_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_strictly(open_folder(spark, data_dir), TableStore.temporary(spark, "warehouse"))
 
 
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the whole star, and count the rows that it set aside per table and reason."""
+    return quarantine_counts(_loaded(spark, data_dir))
+
+
 def warehouse_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a recovery: abandon a load after its dimensions, start it again, and total the fact by month."""
     feeds, run_id = open_folder(spark, data_dir), "rehearsal"
@@ -103,9 +110,7 @@ def warehouse_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the star, add the received transaction files, and show the fact rows of the restated orders."""
-    feeds = open_folder(spark, data_dir)
-    warehouse = TableStore.temporary(spark, "warehouse")
-    load(feeds, warehouse)
+    feeds, warehouse = open_folder(spark, data_dir), _loaded(spark, data_dir)
     restated = add_transaction_files(feeds, feeds[FILE_DROPS], warehouse)
     fact = PublishedStar(warehouse).fact_by_id().drop("sk_venda")
     return fact.join(restated, "numero_pedido", "left_semi")
@@ -144,6 +149,12 @@ def sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_indicators(DerivedStar(open_folder(spark, data_dir)).sales)
 
 
+def _loaded(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> TableStore:
+    warehouse = TableStore.temporary(spark, "warehouse")
+    load(open_folder(spark, data_dir), warehouse, as_of)
+    return warehouse
+
+
 def _published(spark: SparkSession, data_dir: str, *dimensions: Table) -> TableStore:
     warehouse = TableStore.temporary(spark, "warehouse")
     draft = warehouse.draft()

@@ -66,7 +66,7 @@ def _profile(units: str, places: int) -> Column:
         F.expr(f"count_if({units} < 0) AS negatives"),
         sketches.from_units(F.min(units), places, _PROFILED).alias("minimum"),
         sketches.from_units(F.max(units), places, _PROFILED).alias("maximum"),
-        F.hll_sketch_estimate(sketches.distinct_sketch(units)).alias("distinct_values"),
+        F.theta_sketch_estimate(sketches.distinct_sketch(units)).alias("distinct_values"),
         sketches.quantile(spread, 0.5, places, _PROFILED).alias("median"),
         sketches.quantile(spread, 0.99, places, _PROFILED).alias("p99"),
     )

@@ -12,7 +12,8 @@ from starmart.plans.presentation.star import derived_star
 from starmart.plans.warehouse.star import DerivedStar
 from starmart.quality import checks, profile, reconciliation
 from starmart.quality.sampling import sample_orders
-from starmart.sources.feeds import TRANSACTION_FEEDS
+from starmart.quality.timeliness import arrival_lag
+from starmart.sources.feeds import FILE_DROPS, TRANSACTION_FEEDS
 from starmart.sources.raw import open_folder
 from starmart.sources.store import TableStore
 
@@ -78,6 +79,11 @@ def age_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.compare_age_rules(DerivedStar(open_folder(spark, data_dir)), AGE_COMPARISON_DAYS)
 
 
+def file_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after their date the received headers and deliveries arrive."""
+    return arrival_lag(open_folder(spark, data_dir)[FILE_DROPS])
+
+
 def approx_dominant_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids on one percent or more of a transaction feed's rows."""
     return profile.dominant_keys(open_folder(spark, data_dir))

@@ -35,7 +35,7 @@ def distinct_buyers(summaries: DataFrame) -> DataFrame:
     levels = summaries.cube("id_loja", "month_start").agg(
         F.expr("elt(int(grouping_id()) + 1, 'store_month', 'store', 'month', 'total') AS level"),
         F.sum("headers").alias("headers"),
-        F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("buyers"),
+        F.theta_sketch_estimate(sketches.merged_distinct_sketch("buyers")).alias("buyers"),
     )
     return levels.selectExpr("level", "* EXCEPT (level)")
 

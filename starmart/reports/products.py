@@ -11,6 +11,7 @@ from starmart.operators.running import in_ordered_blocks, running_totals_by_bloc
 from starmart.plans.warehouse.star import Star
 
 NO_CATEGORY = "NÃO INFORMADO"
+_CATEGORY = f"coalesce(nullif(upper(categoria), ''), '{NO_CATEGORY}') AS category"
 
 # A product is in the first class whose share of net sales the better-selling products have not yet reached.
 ABC_SHARES = {"A": "0.80", "B": "0.95"}
@@ -65,8 +66,7 @@ def price_realization(star: Star) -> DataFrame:
 
 def category_days(star: Star) -> DataFrame:
     """Units and net per order date and upper-cased category."""
-    category = F.expr(f"coalesce(nullif(upper(categoria), ''), '{NO_CATEGORY}') AS category")
-    return star.sales.groupBy(category, "data_pedido").agg(
+    return star.sales.groupBy(F.expr(_CATEGORY), "data_pedido").agg(
         F.sum("quantidade").alias("units"), total("valor_liquido").alias("net")
     )
 
@@ -79,3 +79,16 @@ def category_trend(star: Star) -> DataFrame:
         return f"cast(sum(net) OVER ({frame}) AS {TOTAL}) AS net_{days}_days"
 
     return category_days(star).selectExpr("*", trailing(7), trailing(28))
+
+
+def category_returns(star: Star) -> DataFrame:
+    """Per category and quarter, the units sold and returned. A return is a line with a negative quantity."""
+    quarters = star.sales.groupBy(
+        F.expr(_CATEGORY), F.year("data_pedido").alias("ano"), F.quarter("data_pedido").alias("trimestre")
+    )
+    totals = quarters.agg(
+        F.expr("sum(greatest(quantidade, 0)) AS units_sold"),
+        F.expr("-sum(least(quantidade, 0)) AS units_returned"),
+        total_or_zero("if(quantidade < 0, -valor_liquido, NULL)").alias("refunded"),
+    )
+    return totals.selectExpr("*", "try_divide(units_returned, units_sold) AS return_rate")

@@ -63,6 +63,11 @@ def category_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.category_trend(_star(spark, data_dir))
 
 
+def category_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returned units and refunds per category and quarter."""
+    return products.category_returns(_star(spark, data_dir))
+
+
 def carrier_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each carrier's quarterly deliveries, freight and lead times."""
     return logistics.carrier_performance(open_folder(spark, data_dir))

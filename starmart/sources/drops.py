@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from starmart.functions.text import sql_list
+from starmart.operators.screening import REASON
 from starmart.sources.delimited import BAD_LINE, SEPARATOR
 from starmart.sources.feeds import POSITIONS, TRANSACTION_FEEDS, Feed
 
@@ -54,7 +55,7 @@ def good_lines(lines: DataFrame, feed: Feed) -> DataFrame:
 
 def bad_lines(lines: DataFrame) -> DataFrame:
     """The lines that cannot be staged, with where they came from and why."""
-    return lines.where(f"status != '{OK}'").selectExpr(*LINEAGE, "arquivo", "status", BAD_LINE)
+    return lines.where(f"status != '{OK}'").selectExpr(*LINEAGE, "arquivo", BAD_LINE, f"status AS {REASON}")
 
 
 def _exceeds_a_width(feed: Feed) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from starmart.session import prepare
-from starmart.sources.feeds import SCHEMAS, SELLERS
+from starmart.sources.feeds import CUSTOMER_EXTRACTS, CUSTOMERS, EXTRACT_ORDER, MASTER_EXTRACTS, SCHEMAS, SELLERS, Feed
 
 # What every job takes as input: DataFrames by table name. A dict or a `TableStore` will do as well.
 Tables = Mapping[str, DataFrame]
@@ -58,6 +58,15 @@ def open_database(spark: SparkSession, database: str) -> Tables:
     return LazyTables(SCHEMAS, open_table)
 
 
+def extracts_of(tables: Tables, feed: Feed) -> DataFrame:
+    """A master feed's later extracts under the feed's column names, after the columns that date them."""
+    if feed is CUSTOMERS:
+        return tables[CUSTOMER_EXTRACTS]
+    key, name, *others = feed.columns
+    own = tables[MASTER_EXTRACTS].where(f"tabela = '{feed.name}'")
+    return own.selectExpr(*EXTRACT_ORDER, f"chave AS {key}", f"nome AS {name}", *others)
+
+
 def _as_declared(field: StructField, found_type: str) -> str:
     value = field.name
     if isinstance(field.dataType, StringType):

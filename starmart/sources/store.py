@@ -17,7 +17,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,27 +31,41 @@ from starmart.session import prepare
 from starmart.sources.files import Folder
 from starmart.sources.scratch import scratch_path
 
-# Every patch makes reading a little dearer, so a table that has this many is written out whole instead.
-MAX_PATCHES = 32
+QUARANTINE_PREFIX = "quarantine_"
+
+# This many additions are folded into one folder, this many of those into one again, and so on. A table that a
+# stream adds to then has few folders, and no batch has to rewrite all of it.
+_FOLD_AT = 8
 
 
 def quarantine_of(table: str) -> str:
     """The name of the table that holds the rows kept out of `table`."""
-    return f"quarantine_{table}"
+    return QUARANTINE_PREFIX + table
 
 
 @dataclass(frozen=True)
-class Layout:
-    """Where a table's rows are.
+class Part:
+    """A folder of rows, made of so many `additions`.
 
-    `folders` are in the order written. A folder named in `patches` replaces the rows of the folders before it
-    for some values of `key`; `patches` maps it to the folder that lists those values.
+    If it `replaces` anything, that is the folder which lists the keys whose rows in earlier parts are outdated.
     """
 
+    folder: str
+    replaces: str | None = None
+    additions: int = 0
+
+
+@dataclass(frozen=True)
+class Layout:
+    """A table's column types, its parts in the order written, and the key by which it is patched."""
+
     types: dict[str, str]
-    folders: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
-    patches: dict[str, str] = field(default_factory=dict)
+    parts: tuple[Part, ...] = ()
+    key: tuple[str, ...] = ()
+
+    @classmethod
+    def from_dict(cls, saved: dict) -> Layout:
+        return cls(saved["types"], tuple(Part(**part) for part in saved["parts"]), tuple(saved["key"]))
 
 
 class _StoredTables(Mapping[str, DataFrame]):
@@ -73,15 +87,13 @@ class _StoredTables(Mapping[str, DataFrame]):
         return len(self.layouts)
 
     def _read(self, layout: Layout) -> DataFrame:
-        if not layout.patches:
-            return self._scan(layout.types, layout.folders)
-        key_types = {column: layout.types[column] for column in layout.key}
-        layers = [self._scan(layout.types, [folder]) for folder in layout.folders]
-        replaced = {
-            layout.folders.index(folder): self._scan(key_types, [keys])
-            for folder, keys in layout.patches.items()
-        }
-        return overlay(layers, replaced)
+        replaced = {i: self._keys(layout, [part]) for i, part in enumerate(layout.parts) if i and part.replaces}
+        if not replaced:
+            return self._scan(layout.types, [part.folder for part in layout.parts])
+        return overlay([self._scan(layout.types, [part.folder]) for part in layout.parts], replaced)
+
+    def _keys(self, layout: Layout, patches: Sequence[Part]) -> DataFrame:
+        return self._scan({name: layout.types[name] for name in layout.key}, [part.replaces for part in patches])
 
     def _scan(self, types: Mapping[str, str], folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -96,10 +108,10 @@ class TableStore(_StoredTables):
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(prepare(spark), Folder(spark, root), {})
         self.release = 0
-        for latest in self.folder.list("_releases")[-1:]:
-            tables = json.loads(self.folder.read_text(f"_releases/{latest}"))
-            self.layouts = {name: Layout(**layout) for name, layout in tables.items()}
-            self.release = int(latest.removesuffix(".json"))
+        if releases := self.folder.list("_releases"):
+            tables = json.loads(self.folder.read_text(f"_releases/{releases[-1]}"))
+            self.layouts = {name: Layout.from_dict(layout) for name, layout in tables.items()}
+            self.release = int(releases[-1].removesuffix(".json"))
 
     @classmethod
     def temporary(cls, spark: SparkSession, label: str) -> TableStore:
@@ -115,7 +127,7 @@ class TableStore(_StoredTables):
         return Draft(self, {} if rebuild else self.layouts, run_id)
 
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace or create `tables` in one release, keeping all others."""
+        """Replace or create `tables` in one release, keeping all others. They may be computed from themselves."""
         draft = self.draft()
         draft.replace_all(tables)
         draft.publish()
@@ -126,12 +138,10 @@ class TableStore(_StoredTables):
             rows.createOrReplaceTempView(prefix + name)
 
     def unused_folders(self) -> list[str]:
-        """The data folders that this release does not read: older versions, and unpublished output."""
-        used = {
-            "/".join(name.split("/")[:2])
-            for layout in self.layouts.values()
-            for name in (*layout.folders, *layout.patches.values())
-        }
+        """The tables' folders that this release does not read: older versions, and unpublished output."""
+        parts = [part for layout in self.layouts.values() for part in layout.parts]
+        read = (name for part in parts for name in (part.folder, part.replaces) if name)
+        used = {"/".join(name.split("/")[:2]) for name in read}
         written = (f"{table}/{name}" for table in self for name in self.folder.list(table))
         return [f"{self.folder.path}/{name}" for name in written if name not in used]
 
@@ -143,7 +153,6 @@ class Draft(_StoredTables):
         super().__init__(store.spark, store.folder, layouts)
         self._store = store
         self._release = store.release + 1
-        self._inherited = {name for layout in layouts.values() for name in layout.folders}
         self._journal = f"_drafts/{self._release:010d}-{run_id}" if run_id else None
         self._taken_over = self._read_journal()
         self._written: set[str] = set()
@@ -156,7 +165,7 @@ class Draft(_StoredTables):
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._change(name, lambda: self._written_whole(name, rows))
+        self._change(name, lambda: Layout(dict(rows.dtypes), (Part(self._write(name, rows)),)))
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """`replace` several tables side by side."""
@@ -167,55 +176,44 @@ class Draft(_StoredTables):
 
         Rows without a reason become the table, with `columns`. The others become its quarantine.
         """
-        if {name, quarantine_of(name)} <= self.finished:
+        if {name, quarantine_of(name)} <= self._taken_over.keys():
             return
         types = dict(rows.dtypes)
         folder = self._write(name, rows.withColumn("accepted", F.isnull(REASON)), "accepted")
 
         def half(subfolder: str, kept: Sequence[str]) -> Layout:
-            folders = [subfolder] if self.folder.exists(subfolder) else []
-            return Layout({column: types[column] for column in kept}, folders)
+            parts = (Part(subfolder),) if self.folder.exists(subfolder) else ()
+            return Layout({column: types[column] for column in kept}, parts)
 
         self._change(quarantine_of(name), lambda: half(f"{folder}/accepted=false", rows.columns))
         self._change(name, lambda: half(f"{folder}/accepted=true", columns))
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add `rows` to the table, creating it if need be."""
-
-        def appended() -> Layout:
-            layout = self._layout_for(name, rows)
-            return replace(layout, folders=[*layout.folders, self._write(name, rows)])
-
-        self._change(name, appended)
+        self._extend(name, rows, (), lambda: Part(self._write(name, rows), additions=1))
 
     def patch(self, name: str, rows: DataFrame, key: Sequence[str], keys: DataFrame | None = None) -> None:
         """Make `rows` the only rows for their values of `key`, without rewriting the rest of the table.
 
-        Where a key can also lose all its rows, `keys` lists every key that is restated.
+        Where a key can also lose all its rows, `keys` lists every key that is restated. Reading a patched table
+        costs a join with the restated keys until the table is next replaced.
         """
 
-        def patched() -> Layout:
-            layout = self._layout_for(name, rows)
-            if not layout.folders:
-                return self._written_whole(name, rows)
-            if layout.key not in ([], list(key)):
-                raise ValueError(f"{name} is patched by {layout.key}, not by {list(key)}")
-            parts = [rows] if keys is None else [rows, keys]
-            written = run_together(self.spark, [partial(self._write, name, part) for part in parts])
-            patches = {**layout.patches, written[0]: written[-1]}
-            layout = Layout(layout.types, [*layout.folders, written[0]], list(key), patches)
-            return layout if len(patches) < MAX_PATCHES else self._written_whole(name, self._read(layout))
+        def write() -> Part:
+            both = [rows] if keys is None else [rows, keys]
+            folders = run_together(self.spark, [partial(self._write, name, table) for table in both])
+            return Part(folders[0], replaces=folders[-1], additions=1)
 
-        self._change(name, patched)
+        self._extend(name, rows, tuple(key), write)
 
     def empty(self, name: str) -> None:
         """Leave the table with its columns and no rows."""
         self._change(name, lambda: Layout(self.layouts[name].types))
 
     def added(self, name: str) -> DataFrame:
-        """The rows that this draft appended to the table."""
+        """The rows that this draft wrote to the table."""
         layout = self.layouts[name]
-        return self._scan(layout.types, [name for name in layout.folders if name not in self._inherited])
+        return self._scan(layout.types, [part.folder for part in layout.parts[-1:] if name in self.finished])
 
     def publish(self) -> None:
         """Make all changes visible at once. Fails if another writer has published since the draft began."""
@@ -235,17 +233,29 @@ class Draft(_StoredTables):
 
     def _read_journal(self) -> dict[str, Layout]:
         names = self.folder.list(self._journal) if self._journal else []
-        return {name: Layout(**json.loads(self.folder.read_text(f"{self._journal}/{name}"))) for name in names}
-
-    def _layout_for(self, name: str, rows: DataFrame) -> Layout:
-        types = dict(rows.dtypes)
-        layout = self.layouts.get(name, Layout(types))
-        if layout.types != types:
-            raise ValueError(f"{name} has the columns {layout.types}, not {types}")
-        return layout
-
-    def _written_whole(self, name: str, rows: DataFrame) -> Layout:
-        return Layout(dict(rows.dtypes), [self._write(name, rows)])
+        entries = {name: self.folder.read_text(f"{self._journal}/{name}") for name in names}
+        return {name: Layout.from_dict(json.loads(entry)) for name, entry in entries.items()}
+
+    def _extend(self, name: str, rows: DataFrame, key: tuple[str, ...], write: Callable[[], Part]) -> None:
+        def extended() -> Layout:
+            types = dict(rows.dtypes)
+            layout = self.layouts.get(name, Layout(types))
+            if layout.types != types:
+                raise ValueError(f"{name} has the columns {layout.types}, not {types}")
+            if key and layout.key and key != layout.key:
+                raise ValueError(f"{name} is patched by {layout.key}, not by {key}")
+            return Layout(layout.types, (*self._folded(name, layout), write()), key or layout.key)
+
+        self._change(name, extended)
+
+    def _folded(self, name: str, layout: Layout) -> tuple[Part, ...]:
+        parts = layout.parts
+        while len(last := parts[-_FOLD_AT:]) == _FOLD_AT and len({part.additions for part in last}) == 1:
+            patches = [part for part in last if part.replaces]
+            replaces = self._write(name, self._keys(layout, patches).distinct()) if patches else None
+            folder = self._write(name, self._read(replace(layout, parts=last)))
+            parts = (*parts[:-_FOLD_AT], Part(folder, replaces, sum(part.additions for part in last)))
+        return parts
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
         folder = f"{name}/{uuid.uuid4().hex}"

@@ -63,7 +63,7 @@ def customer_upserts(extracts: DataFrame, store: TableStore) -> DataStreamWriter
         stored = draft[CUSTOMERS]
         offered = masters.CUSTOMERS.members(screened.accepted).select(*stored.columns)
         challenged = stored.join(offered.select(key).distinct(), key, "left_semi")
-        winners = latest_versions(challenged.union(offered), [key], EXTRACT_ORDER)
+        winners = latest_versions(challenged.union(offered), key, EXTRACT_ORDER)
         run_together(
             store.spark,
             [

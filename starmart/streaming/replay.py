@@ -56,6 +56,9 @@ class Replay:
     def _deal(self, name: str, rows: DataFrame) -> None:
         turn = f"pmod(monotonically_increasing_id(), {sum(self._sittings)}) AS batch"
         rows.selectExpr("*", turn).write.parquet(f"{self._folder.path}/pending/{name}", partitionBy="batch")
+        if not self._folder.list(f"pending/{name}"):
+            # An empty table still makes one batch, so that the job publishes its tables.
+            rows.write.parquet(f"{self._folder.path}/pending/{name}/batch=0")
 
     def _deliver(self, batch: int) -> None:
         for name in self.streams:

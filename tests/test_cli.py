@@ -26,7 +26,8 @@ def write_tables(folder, given) -> str:
 def test_load_add_files_and_ask_in_sql(store, tmp_path, capsys):
     target = ["--store", store.folder.path]
     tables = write_tables(tmp_path, {"remessas": [received_file(1, "entregas.csv", "1;7;03/01/2025;Veloz;4")]})
-    assert main(["load-warehouse", *target, "--files", write_feed_files(tmp_path, ONE_ORDER), "--as-of=2025-06-30"]) == 0
+    files = write_feed_files(tmp_path, ONE_ORDER)
+    assert main(["load-warehouse", *target, "--files", files, "--as-of", "2025-06-30"]) == 0
     assert main(["add-files", *target, "--tables", tables]) == 0
     question = "SELECT idade || '/' || valor_frete FROM fato_vendas JOIN dim_cliente USING (sk_cliente)"
     assert main(["sql", *target, question]) == 0

@@ -82,7 +82,7 @@ def test_profile_of_columns_without_values(feeds):
 
 
 def test_dominant_keys_among_more_ids_than_are_tracked(spark, feeds):
-    product = "CASE WHEN id % 3 = 0 THEN '007' WHEN id % 99 = 1 THEN '-8' WHEN id % 201 = 2 THEN '-9' ELSE id || '0' END"
+    product = "CASE WHEN id % 3 = 0 THEN '07' WHEN id % 99 = 1 THEN '-8' WHEN id % 201 = 2 THEN '-9' ELSE id || '0' END"
     order_lines = spark.range(300_000).selectExpr("'x' AS id_pedido", f"{product} AS id_produto")
     found = dominant_keys({**feeds(), "itens_pedidos": order_lines}).collect()
     assert {row[:2] + (row.total_rows,) for row in found} == {("itens_pedidos", "id_produto", 300_000)}

@@ -9,7 +9,6 @@ from decimal import Decimal
 from fractions import Fraction
 
 import pytest
-from pyspark.errors import PySparkException
 
 from starmart.functions import ages, amounts, carriers, dates, text
 from starmart.functions.geography import state_region
@@ -76,12 +75,6 @@ def test_carrier_number_is_in_the_first_three_characters(applied):
     assert applied(CARRIER_NUMBER.read("x"), expected) == expected
 
 
-def test_strict_reading_passes_null_and_names_bad_text(applied):
-    assert applied(COUNT.read_strictly("x"), ["2", None]) == {"2": 2, None: None}
-    with pytest.raises(PySparkException, match="Unreadable count: 2,0"):
-        applied(COUNT.read_strictly("x"), ["2", "2,0"])
-
-
 @pytest.mark.parametrize(
     ("function", "expected"),
     [

@@ -59,7 +59,8 @@ def test_groups_follow_chains_of_matches(crowd):
 
 
 def test_carrier_spellings_fall_to_the_most_used_one(table):
-    north, south, own, unknown = (101, "101 Norte Logística"), (202, "202 Sul"), (None, "frota"), (None, "NÃO INFORMADO")
+    north, south = (101, "101 Norte Logística"), (202, "202 Sul")
+    own, unknown = (None, "frota"), (None, "NÃO INFORMADO")
     expected = {
         "101 Norte Logística": north,
         " 101 NORTE LOGÍSTICA Ltda\t": north,

@@ -82,7 +82,7 @@ def test_segments_are_tight_and_all_used(spark, folder):
 
 
 def test_identical_customers_share_a_segment(table, tmp_path):
-    habits = table("recency_days int, frequency bigint, monetary bigint", [(3, 1, -5), (3, 1, 0)])
+    habits = table("id_cliente int, recency_days int, frequency int, monetary int", [(1, 3, 1, -5), (2, 3, 1, 0)])
     segments.fit(habits, str(tmp_path / "model"))
     assert lines(segments.assign(habits, str(tmp_path / "model")), "segment") == ["0", "0"]
 

@@ -54,7 +54,7 @@ def test_copies_count_once_and_a_null_against_a_value_is_a_conflict(table):
 
 def test_latest_version_wins_whole_even_with_nulls(table):
     given = table("t int, serial int, id int, name string", [(2, 1, 7, "b"), (2, 2, 7, None), (1, 9, 7, "a")])
-    assert rows(latest_versions(given, ["id"], ["t", "serial"])) == [(2, 2, 7, None)]
+    assert rows(latest_versions(given, "id", ["t", "serial"])) == [(2, 2, 7, None)]
 
 
 def test_upsert_overwrites_inserts_and_keeps(table):

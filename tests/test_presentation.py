@@ -7,8 +7,9 @@ from datetime import date
 import pytest
 from pyspark.errors import PySparkException
 
+from starmart.operators.constraints import ConstraintError
+from starmart.plans.presentation import fact, tables
 from starmart.plans.presentation import load as jobs
-from starmart.plans.presentation import tables
 from starmart.plans.presentation.star import derived_star
 from starmart.plans.staging.load import stage_tables
 from starmart.sources.feeds import ALL_FEEDS
@@ -67,6 +68,16 @@ def test_refused_rows_are_kept_with_their_reasons(star):
     assert lines(star[quarantine_of("DIM_TRANSPORTE")], "nome_transportadora") == ["101 Sul", "Veloz"]
 
 
+def test_only_rows_with_a_single_fault_are_recoverable(feeds):
+    raw = feeds(**CHAIN)
+    assert lines(fact.losses(fact.joined_sales(raw, derived_star(raw), date(2024, 1, 1)))) == [
+        "unknown id_cidade_cli;1;1;5.00",
+        "unknown id_gerente;1;0;0.00",
+        "unknown id_vendedor;1;0;0.00",
+        "unreadable quantidade;1;1;0.00",
+    ]
+
+
 def test_age_bucket_follows_the_year_asked_for(feeds):
     assert lines(derived_star(feeds(**CHAIN), date(2023, 1, 1))[FACT], "id_fx_etaria") == ["1", "1"]
 
@@ -97,6 +108,12 @@ def test_load_without_rebuild_keeps_members_and_purges_only_after_publishing(sta
     assert all(rows(purged[feed.name]) == [] and purged[feed.name].columns == feed.columns for feed in ALL_FEEDS)
 
 
+def test_strict_load_names_what_it_would_have_quarantined(star, feeds):
+    with pytest.raises(ConstraintError, match="DIM_TRANSPORTE: no carrier number.*FATO_VENDA: unreadable quantidade"):
+        jobs.load(feeds(**CHAIN), star, strict=True)
+    assert reopened(star).release == 1
+
+
 def test_tables_outside_a_store_are_never_purged(store, feeds):
     with pytest.raises(TypeError):
         jobs.load(feeds(**CHAIN), store, purge_raw=True)

@@ -62,7 +62,7 @@ def test_a_file_is_taken_in_only_once(store, feeds):
         assert lines(intake.take_in(draft, feeds(remessas=files)[FILE_DROPS])["pedidos"]) == new
         draft.publish()
     assert lines(store[intake.received(ORDERS)], "id_pedido") == ["1", "2"]
-    assert lines(store[intake.BAD_LINES]) == ["1;3;pedidos.csv;field_count;bad"]
+    assert lines(store[intake.BAD_LINES]) == ["1;3;pedidos.csv;bad;field_count"]
     assert lines(store[intake.LOAD_LOG], "id_remessa", "staged_lines", "rejected_lines") == ["1;1;1", "2;1;0", "3;0;0"]
 
 

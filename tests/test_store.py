@@ -56,15 +56,18 @@ def test_only_the_same_unpublished_run_takes_over_finished_tables(store, table):
 
 
 def test_patches_replace_all_rows_of_their_keys_and_are_folded_in_time(store, table, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PATCHES", 3)
+    monkeypatch.setattr(store_module, "_FOLD_AT", 2)
     schema = "k int, v string"
     store.replace({"t": table(schema, [(1, "a"), (1, "a"), (2, "a"), (3, "a"), (None, "a")])})
+    [first_part] = store.layouts["t"].parts
     patch(store, table(schema, [(1, "b"), (None, "b"), (4, "b")]), ["k"])
     patch(store, table(schema, [(1, "c"), (1, "c")]), ["k"], table("k int", [[1], [2]]))
     assert lines(reopened(store)["t"]) == [";b", "1;c", "1;c", "3;a", "4;b"]
-    patch(store, table(schema, [(2, "d")]), ["k"])
-    assert lines(reopened(store)["t"]) == [";b", "1;c", "1;c", "2;d", "3;a", "4;b"]
-    assert len(store.layouts["t"].folders) == 1
+    for value in "def":
+        patch(store, table(schema, [(4, value)]), ["k"])
+    assert lines(reopened(store)["t"]) == [";b", "1;c", "1;c", "3;a", "4;f"]
+    assert [part.additions for part in store.layouts["t"].parts] == [0, 4, 1]
+    assert store.layouts["t"].parts[0] == first_part
 
 
 def test_appended_rows_must_fit_and_can_be_read_on_their_own(store, table):
