@@ -53,5 +53,6 @@ def overlay(layers: Sequence[DataFrame], replaced: Mapping[int, DataFrame]) -> D
     renamed = [f"{name} AS _{name}" for name in key]
     mentions = union_all(keys.selectExpr(*renamed, f"{i} AS _newest") for i, keys in replaced.items())
     newest = mentions.groupBy(*(f"_{name}" for name in key)).agg(F.expr("max(_newest) AS _newest"))
-    hidden = " AND ".join([*(f"{name} <=> _{name}" for name in key), "_layer < _newest"])
-    return lookup(rows, newest, F.expr(hidden), "left_anti").drop("_layer")
+    same_key = F.expr(" AND ".join(f"{name} <=> _{name}" for name in key))
+    current = lookup(rows, newest, same_key, "left").where("(_layer < _newest) IS NOT TRUE")
+    return current.selectExpr(*layers[0].columns)

@@ -1,4 +1,4 @@
-"""Running aggregates, with their state in Spark's state store. Rows are combined per task before any shuffle."""
+"""Running aggregates, with their state in Spark's state store."""
 
 from __future__ import annotations
 
@@ -32,7 +32,7 @@ def product_totals(lines: DataFrame, products: DataFrame, store: TableStore) ->
 
 def store_daily_orders(orders: DataFrame, sellers: DataFrame, store: TableStore) -> DataStreamWriter:
     """Headers and their value per order date and store. Copies of a header count once, in whatever batch."""
-    headers = typed.orders(orders, "data_pedido").dropDuplicates()
+    headers = _first_copies(typed.orders(orders, "data_pedido"))
     key = ["data_pedido", "id_loja"]
     totals = headers.join(sellers, "id_vendedor", "left").groupBy(*key).agg(
         F.count("*").alias("headers"),
@@ -67,3 +67,13 @@ def delivery_status(orders: DataFrame, deliveries: DataFrame, store: TableStore)
                 ELSE 'delivered' END AS status""",
     )
     return keep_current(status, store, DELIVERY_STATUS, ["id_pedido"])
+
+
+def _first_copies(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once.
+
+    Unlike an aggregate, a stream's `dropDuplicates` sends every copy of a row to one task. Dropping the copies
+    from each input partition first leaves that task at most one per partition.
+    """
+    salted = stream.withColumn("_source", F.spark_partition_id())
+    return salted.dropDuplicates().drop("_source").dropDuplicates()
