@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 import logging
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -13,12 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.catalog import all_queries
 from starmart.functions.ages import DEFAULT_AS_OF
 from starmart.functions.dates import MONTH_NAMES
+from starmart.operators.constraints import ConstraintError
 from starmart.plans.presentation import load as presentation
+from starmart.plans.quarantine import require_empty_quarantines
 from starmart.plans.staging.load import stage_files, stage_tables
 from starmart.plans.warehouse import increment
-from starmart.plans.warehouse.load import load_from_files, staging_of
+from starmart.plans.warehouse.load import load_from_files
 from starmart.plans.warehouse.strict import load_strictly
 from starmart.session import build_session
+from starmart.sources import views
 from starmart.sources.feeds import ALL_FEEDS, CUSTOMER_EXTRACTS, FILE_DROPS
 from starmart.sources.raw import Tables, open_database, open_folder
 from starmart.sources.store import TableStore
@@ -31,7 +35,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("starmart").setLevel(logging.INFO)
-    return options.run(options) or 0
+    try:
+        return options.run(options) or 0
+    except ConstraintError as violations:
+        print(f"Nothing was published. {violations}", file=sys.stderr)
+        return 1
 
 
 def load_warehouse(options: Namespace) -> int:
@@ -40,9 +48,11 @@ def load_warehouse(options: Namespace) -> int:
     if not options.strict:
         load_from_files(options.files, warehouse, options.as_of, options.run_id)
         return 0
-    staging = staging_of(warehouse)
-    stage_files(options.files, staging, cleansed=True)
-    verdict = load_strictly(staging, warehouse, options.as_of)
+    # A refused load is repeated on mended files, so it must not resume from the tables of this one.
+    draft = warehouse.draft(rebuild=True)
+    stage_files(options.files, draft, cleansed=True)
+    require_empty_quarantines(draft)
+    verdict = load_strictly(feeds=draft, draft=draft, as_of=options.as_of)
     verdict.show()
     return 0 if verdict.first().published else 1
 
@@ -50,7 +60,7 @@ def load_warehouse(options: Namespace) -> int:
 def add_files(options: Namespace) -> None:
     """Add received transaction files to a warehouse that was loaded from feed files."""
     warehouse = TableStore(_session(), options.store)
-    increment.add_transaction_files(staging_of(warehouse), _input(options)[FILE_DROPS], warehouse)
+    increment.add_transaction_files(feeds=warehouse, file_drops=_input(options)[FILE_DROPS], warehouse=warehouse)
 
 
 def update_customers(options: Namespace) -> None:
@@ -96,6 +106,11 @@ def sql(options: Namespace) -> None:
     _deliver(store.spark.sql(options.statement), options.output)
 
 
+def register(options: Namespace) -> None:
+    """Show the published tables of a store as views in a catalog database."""
+    views.register(TableStore(_session(), options.store), options.database)
+
+
 def list_queries(options: Namespace) -> None:
     """List the named queries."""
     for name, function in all_queries().items():
@@ -137,6 +152,7 @@ def _parser() -> ArgumentParser:
     named.add_argument("name", choices=all_queries(), metavar="name")
     named.add_argument("--tables", required=True, help="the folder of <name>.parquet")
     command(sql, store, output).add_argument("statement")
+    command(register, store).add_argument("database")
     command(list_queries)
     return parser
 

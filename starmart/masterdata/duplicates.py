@@ -16,6 +16,8 @@ from starmart.operators.pairs import pairs_in_groups
 from starmart.plans.warehouse.star import Star
 from starmart.sources.scratch import materialize
 
+_SEGMENTS = 5
+
 
 def duplicate_pairs(star: Star) -> DataFrame:
     """Every matching pair, with `id_a` below `id_b` and the `rule` that it meets."""
@@ -57,27 +59,38 @@ def _one_edit_apart(people: DataFrame) -> DataFrame:
     """The namesakes `low` and `high` whose names are one edit apart, with each `city` in which both occur.
 
     A name is listed once per position with the character there taken out. Two such entries are equal exactly if
-    the names differ in that character. An entry equals another whole name exactly if that one lacks it. So the
-    join yields true matches only.
+    the names differ in that character. An entry equals another whole name exactly if that one lacks it. So a
+    join on the entries yields true matches only. It runs on their hashes, and each pair is then confirmed.
     """
-    names = _with_a_shared_half(people.select("namesake", "born", "city", "name").dropna().distinct())
-    entries = names.selectExpr("*", "explode(sequence(1, length(name) + 1)) AS position")
-    whole = entries.selectExpr("* EXCEPT (name)", "name AS rest")
-    shortened = entries.where("position <= length(name)").selectExpr(
-        "* EXCEPT (name)", "overlay(name, '', position, 1) AS rest"
-    )
-    others = shortened.union(whole).withColumnRenamed("namesake", "other")
-    matches = shortened.join(others, ["born", "city", "position", "rest"]).where("namesake != other")
-    return matches.selectExpr("least(namesake, other) AS low", "greatest(namesake, other) AS high", "city").distinct()
+    names = _with_a_similar_name(people.select("namesake", "born", "city", "name").dropna().distinct())
+    positions = names.selectExpr("*", "explode(sequence(1, length(name) + 1)) AS position")
 
+    def entries(rows: DataFrame, text: str) -> DataFrame:
+        return rows.selectExpr(f"xxhash64(born, city, position, {text}) AS entry", "namesake", "city")
+
+    shortened = entries(positions.where("position <= length(name)"), "overlay(name, '', position, 1)")
+    others = shortened.union(entries(positions, "name")).selectExpr("entry", "namesake AS other")
+    matches = shortened.join(others.hint("merge"), "entry").where("namesake != other")
+    pairs = matches.selectExpr("least(namesake, other) AS low", "greatest(namesake, other) AS high", "city").distinct()
+    for side in ("low", "high"):
+        spelled = names.selectExpr(f"namesake AS {side}", "city", f"born AS {side}_born", f"name AS {side}_name")
+        pairs = pairs.join(spelled, [side, "city"])
+    return pairs.where("low_born = high_born AND levenshtein(low_name, high_name) = 1").select("low", "high", "city")
 
-def _with_a_shared_half(names: DataFrame) -> DataFrame:
-    """Drop the names that cannot have a match: one edit leaves one half of the shorter name intact in both."""
+
+def _with_a_similar_name(names: DataFrame) -> DataFrame:
+    """Drop the names that cannot have a match, at the cost of a few hashes each.
+
+    Cut the shorter name of a match into segments. The edit falls in one of them, so both names have the same
+    text before that segment and the same text after it.
+    """
     spans = names.selectExpr("*", "explode(array(length(name), length(name) - 1)) AS span")
-    halves = spans.selectExpr(
-        *names.columns,
-        """explode(array(xxhash64(born, city, span, 'first', left(name, int(span DIV 2))),
-                         xxhash64(born, city, span, 'last', right(name, int(span - span DIV 2))))) AS half""",
+    around_each_segment = (
+        f"""xxhash64(born, city, span, {i}, left(name, int(span * {i} DIV {_SEGMENTS})),
+                     right(name, int(span - span * {i + 1} DIV {_SEGMENTS})))"""
+        for i in range(_SEGMENTS)
     )
-    shared = halves.groupBy("half").count().where("count > 1")
-    return materialize(lookup(halves, shared, "half", "left_semi").drop("half").distinct(), "names")
+    outlines = spans.selectExpr("namesake", "city", f"explode(array({', '.join(around_each_segment)})) AS outline")
+    shared = outlines.groupBy("outline").count().where("count > 1")
+    promising = lookup(outlines, shared, "outline", "left_semi")
+    return materialize(names.join(promising, ["namesake", "city"], "left_semi"), "names")

@@ -70,12 +70,16 @@ def _chain_days(history: DataFrame, cutoff: date) -> DataFrame:
     def factor(expected: str, alike: str, fallback: str = "1", prior: int = _PRIOR_UNITS) -> str:
         return f"(sum(units) OVER ({alike}) + {prior} * {fallback}) / (sum({expected}) OVER ({alike}) + {prior})"
 
-    expected, nearby = "usual * weekday_factor", "ORDER BY day RANGE BETWEEN 3 PRECEDING AND 3 FOLLOWING"
+    same_date, nearby = "PARTITION BY day", "ORDER BY day RANGE BETWEEN 3 PRECEDING AND 3 FOLLOWING"
+    # A date that never had a sale, although many were due, is a holiday. It says nothing about the days around it.
+    closed = f"sum(units) OVER ({same_date}) = 0 AND sum(usual) OVER ({same_date}) >= {_PRIOR_UNITS}"
+    expected = "if(closed, 0, usual * weekday_factor)"
+    day_factor = factor(expected, same_date, "week_factor", _DAY_PRIOR_UNITS)
     return (
         years.where(f"open >= {_TRADING_DAYS}")
-        .selectExpr("*", f"{factor('usual', 'PARTITION BY weekday')} AS weekday_factor")
+        .selectExpr("*", f"{factor('usual', 'PARTITION BY weekday')} AS weekday_factor", f"{closed} AS closed")
         .selectExpr("*", f"{factor(expected, nearby)} AS week_factor")
-        .selectExpr("*", f"{factor(expected, 'PARTITION BY day', 'week_factor', _DAY_PRIOR_UNITS)} AS day_factor")
+        .selectExpr("*", f"if(closed, 0, {day_factor}) AS day_factor")
     )
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,11 +59,16 @@ def _taste_groups(bought: DataFrame, seed: int) -> DataFrame:
     """Each customer's `taste` group and their number of `products`."""
     slots = F.expr(f"collect_set(pmod(hash(id_produto), {_PROFILE_SLOTS})) AS slots")
     lists = training_set(bought.groupBy("id_cliente").agg(slots, F.count("*").alias("products")), "id_cliente")
-    profiles = HashingTF(inputCol="slots", outputCol="features", numFeatures=_PROFILE_SLOTS).transform(lists)
+    hashing = HashingTF(inputCol="slots", outputCol="counts", numFeatures=_PROFILE_SLOTS)
+    # What nearly everyone buys says little about taste. One more customer who bought nothing keeps its weight above 0.
+    nobody = bought.sparkSession.sql("SELECT cast(array() AS array<int>)")
+    weighting = IDF(inputCol="counts", outputCol="features").fit(hashing.transform(lists.select("slots").union(nobody)))
+    profiles = weighting.transform(hashing.transform(lists))
     clustering = KMeans(
         k=TASTE_GROUPS, distanceMeasure="cosine", initMode="random", maxIter=12, seed=seed, predictionCol="taste"
     )
-    return materialize(clustering.fit(profiles).transform(profiles).drop("slots", "features"), "tastes")
+    tastes = clustering.fit(profiles).transform(profiles)
+    return materialize(tastes.select("id_cliente", "products", "taste"), "tastes")
 
 
 def _rankings(owned: DataFrame, customers: DataFrame) -> DataFrame:

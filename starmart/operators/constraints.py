@@ -5,7 +5,7 @@ Parquet enforces no keys, required values or widths, so a load checks them itsel
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -31,7 +31,7 @@ class Attribute:
     default: str | None = None
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Table:
     """A table's name and columns. Foreign keys to it point at its first column."""
 
@@ -58,7 +58,7 @@ class Table:
     def widths(self) -> dict[str, int]:
         return {attribute.name: attribute.width for attribute in self.attributes if attribute.width}
 
-    def faults(self, columns: Iterable[str]) -> dict[str, str]:
+    def faults(self, columns: Collection[str]) -> dict[str, str]:
         """The ways in which a single row can break the declaration in any of `columns`."""
         present = [attribute for attribute in self.attributes if attribute.name in columns]
         required = (attribute.name for attribute in present if attribute.required)
@@ -66,9 +66,10 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """`rows` with exactly the declared columns and types, and the defaults for those it lacks."""
-        given = rows.columns
-        values = ((a.name if a.name in given else a.default or a.name, a) for a in self.attributes)
-        return rows.selectExpr(*(f"cast({value} AS {a.type}) AS {a.name}" for value, a in values))
+        absent = (attribute for attribute in self.attributes if attribute.name not in rows.columns)
+        defaults = {attribute.name: attribute.default for attribute in absent if attribute.default}
+        casts = (f"cast({defaults.get(name, name)} AS {kind}) AS {name}" for name, kind in self.types.items())
+        return rows.selectExpr(*casts)
 
     def resolve(self, stored: Mapping[str, DataFrame], *columns: str) -> DataFrame:
         """Read the stored table through its foreign keys.

@@ -90,7 +90,7 @@ def order_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load with binding constraints, and report each table's violations and whether the star was published."""
-    return load_strictly(open_folder(spark, data_dir), TableStore.temporary(spark, "warehouse"))
+    return load_strictly(open_folder(spark, data_dir), TableStore.temporary(spark, "warehouse").draft(rebuild=True))
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:

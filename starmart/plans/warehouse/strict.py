@@ -32,15 +32,15 @@ _JUDGED = (
 )
 
 
-def load_strictly(feeds: Tables, warehouse: TableStore, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Build the star, and publish it only if the feeds break no constraint.
+def load_strictly(feeds: Tables, draft: Draft, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Build the star in a draft, and publish it only if the feeds break no constraint.
 
     Returns, per table, its `accepted` rows, the rows with `bad_values`, the `repeated_ids` and whether the
     star was `published`. The violating rows go to the warehouse's audit area either way, and an earlier star
     stays as it was unless this one is published.
     """
-    draft = build_star(feeds, warehouse, as_of)
-    audit = audit_of(warehouse)
+    build_star(feeds, draft, as_of)
+    audit = audit_of(draft)
     audit.replace({VIOLATIONS: _violating_rows(feeds, draft)})
     summary = _summary(draft, audit[VIOLATIONS])
     verdicts = {row.tabela: row for row in summary.collect()}
@@ -48,10 +48,10 @@ def load_strictly(feeds: Tables, warehouse: TableStore, as_of: date = DEFAULT_AS
     if clean:
         draft.publish()
     types = dict(summary.dtypes, published="boolean")
-    return literal_rows(warehouse.spark, types, [(*verdicts[table.name], clean) for table in _JUDGED])
+    return literal_rows(draft.spark, types, [(*verdicts[table.name], clean) for table in _JUDGED])
 
 
-def audit_of(warehouse: TableStore) -> TableStore:
+def audit_of(warehouse: TableStore | Draft) -> TableStore:
     """Where the last strict load of a warehouse left its `violations`."""
     return TableStore(warehouse.spark, f"{warehouse.folder.path}/audit")
 

@@ -19,11 +19,14 @@ RUNTIME_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "512k",
     # Accepted and quarantined rows are written side by side without being sorted apart first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Many jobs parse the same feeds. Without a stage number in its name, the compiled code for that is shared.
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Stream state is never evicted, so it belongs on disk and not on the heap.

@@ -1,0 +1,34 @@
+"""Making a store's tables available to SQL clients through the catalog."""
+
+from __future__ import annotations
+
+from starmart.functions.text import sql_literal
+from starmart.sources.store import Layout, TableStore
+
+
+def register(store: TableStore, database: str) -> None:
+    """Create `database` if it is absent, with a view of each published table, such as `dw.fato_vendas`.
+
+    The views show the release that is current now, so register again after publishing. They are replaced one by
+    one; a reader who needs all tables from one release should open the store instead.
+    """
+    location = sql_literal(f"{store.folder.path}/_catalog")
+    store.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
+    for name, layout in store.layouts.items():
+        store.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {_select(layout, store.folder.path)}")
+
+
+def _select(layout: Layout, root: str) -> str:
+    if not layout.parts:
+        return f"SELECT {', '.join(f'cast(NULL AS {kind}) AS {name}' for name, kind in layout.types.items())} LIMIT 0"
+    same_key = " AND ".join(f"restated.{name} <=> part.{name}" for name in layout.key)
+    selects = []
+    for position, part in enumerate(layout.parts, 1):
+        current = " AND ".join(
+            f"NOT EXISTS (SELECT 1 FROM parquet.`{root}/{later.replaces}` restated WHERE {same_key})"
+            for later in layout.parts[position:]
+            if later.replaces
+        )
+        columns = ", ".join(layout.types)
+        selects.append(f"SELECT {columns} FROM parquet.`{root}/{part.folder}` part WHERE {current or 'true'}")
+    return " UNION ALL ".join(selects)

@@ -19,7 +19,9 @@ def test_files_are_staged_by_position_and_bad_lines_are_quarantined(store, tmp_p
     folder = write_feed_files(tmp_path, {})
     content = '﻿any;header\r\n007; São "x\\ ;\r\n#2;"a;b"\n\n3;a\n4;a;b;c\n5; a;12345678901\nany;header;\n007;;'
     (tmp_path / "cidades.csv").write_bytes(content.encode())
-    stage_files(folder, store)
+    draft = store.draft()
+    stage_files(folder, draft)
+    draft.publish()
     assert lines(store["cidades"]) == ['#2;"a;b"', "007;;", '007; São "x\\ ;', "any;header;"]
     assert rows(store["quarantine_cidades"], "bad_line", "reason") == [
         ("3;a", "wrong field count"),

@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from starmart.session import prepare
 from starmart.sources import store as store_module
 from starmart.sources.scratch import scratch_path, shared_folder
+from starmart.sources.views import register
 from tests.support import failing, lines, reopened, settings
 
 
@@ -81,6 +82,20 @@ def test_appended_rows_must_fit_and_can_be_read_on_their_own(store, table):
         draft.append("t", table("n int", [[3]]))
 
 
+def test_catalog_views_show_what_the_store_does(spark, store, table):
+    store.replace({name: table("k int, v string", [(1, "a"), (2, "a"), (None, "a")]) for name in ("t", "purged")})
+    patch(store, table("k int, v string", [(1, "b"), (None, "b")]), ["k"])
+    draft = store.draft()
+    draft.empty("purged")
+    draft.replace_screened("screened", table("k int, reason string", [(1, None), (2, "bad")]), ["k"])
+    draft.publish()
+    for _ in range(2):
+        register(store, "published")
+    for name, rows in store.items():
+        view = spark.table(f"published.{name}")
+        assert (view.dtypes, lines(view)) == (rows.dtypes, lines(rows))
+
+
 def test_scratch_paths_are_new_and_in_the_shared_folder(spark):
     paths = {scratch_path(spark, "x") for _ in range(2)}
     assert len(paths) == 2 and all(path.startswith(shared_folder(spark)) for path in paths)
