@@ -90,13 +90,15 @@ def latest_customers(extracts: DataFrame, as_of: date) -> Screened:
 
 def named_carriers(deliveries: DataFrame) -> Screened:
     """The distinct carrier names on any delivery, in upper case. The unknown member is not among them."""
-    spellings = deliveries.select("transportadora").distinct()
-    names = spellings.withColumn("nome_transportadora", upper_trimmed("transportadora"))
-    screened = _valid(names.where(f"nome_transportadora NOT IN ('', '{UNKNOWN_CARRIER}')"), tables.CARRIER)
-    return Screened(
-        screened.accepted.select("nome_transportadora").distinct(),
-        lambda: lookup(deliveries, screened.quarantined(), "transportadora"),
-    )
+
+    def screened(rows: DataFrame) -> Screened:
+        names = rows.withColumn("nome_transportadora", upper_trimmed("transportadora"))
+        return _valid(names.where(f"nome_transportadora NOT IN ('', '{UNKNOWN_CARRIER}')"), tables.CARRIER)
+
+    # Upper-casing is slow, and at most triples a name. Only distinct or suspiciously long names go through it.
+    long_names = deliveries.where(f"length(transportadora) * 3 > {tables.CARRIER.widths['nome_transportadora']}")
+    accepted = screened(deliveries.select("transportadora").distinct()).accepted
+    return Screened(accepted.select("nome_transportadora").distinct(), lambda: screened(long_names).quarantined())
 
 
 def observed_dates(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
