@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.amounts import total, total_or_zero
@@ -14,13 +14,13 @@ from starmart.plans.warehouse.star import Star
 from starmart.sources.raw import Tables
 
 
-def sales_moved(feeds: Tables, star: Star, history: DataFrame) -> DataFrame:
+def sales_moved(feeds: Tables, star: Star, city_history: DataFrame) -> DataFrame:
     """Orders by the customer's state at 00:00 UTC on the order date and by their state now.
 
     Orders and moves are merged into one timeline per customer instead of being joined by period. With orders
     totalled per day, and only the versions that see a midnight, a timeline has at most two rows per date.
     """
-    homes = lookup(history, star.cities, "id_cidade", "left").select(
+    homes = lookup(city_history, star.cities, "id_cidade", "left").select(
         "id_cliente",
         next_utc_day("valid_from").alias("day"),
         next_utc_day("valid_to").alias("until"),
@@ -31,11 +31,13 @@ def sales_moved(feeds: Tables, star: Star, history: DataFrame) -> DataFrame:
         F.count("*").alias("orders"), total("valor_total").alias("value")
     )
     timeline = homes.where("(day = until) IS NOT TRUE").unionByName(order_days, allowMissingColumns=True)
-    state = "last(uf) IGNORE NULLS OVER (PARTITION BY id_cliente ORDER BY day, orders ROWS BETWEEN UNBOUNDED PRECEDING"
-    placed = timeline.selectExpr(
-        "*",
-        f"coalesce({state} AND CURRENT ROW), '{NOT_STATED}') AS uf_then",
-        f"{state} AND UNBOUNDED FOLLOWING) AS uf_now",
+    in_time = Window.partitionBy("id_cliente").orderBy(F.asc_nulls_first("day"), F.asc_nulls_first("orders"))
+    state = F.last("uf", ignorenulls=True)
+    placed = timeline.withColumns(
+        {
+            "uf_then": F.coalesce(state.over(in_time.rowsBetween(Window.unboundedPreceding, 0)), F.lit(NOT_STATED)),
+            "uf_now": state.over(in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        }
     )
     return placed.dropna(subset=["orders", "uf_now"]).groupBy("uf_then", "uf_now").agg(
         F.sum("orders").alias("order_count"),

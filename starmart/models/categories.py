@@ -15,39 +15,51 @@ from starmart.sources.scratch import materialize
 
 # A word's evidence is weighed against this many products of unknown category, so that rare words say little.
 _SMOOTHING = 4
+# The product's own part in the counts of a candidate category.
+_OWN = "int(category <=> known_category)"
 
 
 def predict_categories(products: DataFrame) -> DataFrame:
     """Each product's `known_category`, the `predicted_category` and the model's `confidence` in it."""
-    words = r"array_remove(split(upper(nome_produto), r'[^\p{L}\p{M}\p{N}]+'), '')"
-    catalog = materialize(
-        products.selectExpr(
-            "id_produto",
-            "nullif(upper(categoria), '') AS known_category",
-            f"array_compact(array_union({words}, array('brand:' || nullif(marca, '')))) AS words",
-        ),
-        "catalog",
-    )
+    catalog = materialize(_with_words(products), "catalog")
     labeled = catalog.where("known_category IS NOT NULL").withColumnRenamed("known_category", "category")
     sizes = labeled.groupBy("category").agg(F.count("*").alias("size"))
-    # A candidate's counts, less the product's own part in them.
-    own = "int(category <=> known_category)"
-    prior = f"((size - {own}) / ({labeled.count()} - int(known_category IS NOT NULL)))"
-
-    uses = labeled.selectExpr("category", "explode(words) AS word").groupBy("word", "category").count()
-    mentions = catalog.selectExpr("id_produto", "known_category", "explode(words) AS word")
-    evidence = lookup(mentions, lookup(uses, sizes, "category"), "word").where(f"count > {own}")
-    # Without a telling word the largest category wins. Which that is can depend on the label that is left out.
-    largest = sizes.orderBy(F.desc("size"), "category").limit(2).agg(F.collect_list(F.struct("category", "size")))
-    best = "array_min(transform(largest, c -> struct(int(c.category <=> known_category) - c.size, c))).c"
-    fallback = catalog.withColumn("largest", largest.scalar()).selectExpr(
-        "id_produto", "known_category", f"inline(array({best}))", "0L AS count"
-    )
-    candidates = evidence.unionByName(fallback.where(f"size > {own}"), allowMissingColumns=True)
-    score = f"ln(first({prior})) + sum(log1p(greatest(count - {own}, 0) / ({_SMOOTHING} * {prior}))) AS score"
+    candidates = _evidence(catalog, labeled, sizes).unionByName(_fallback(catalog, sizes))
+    prior = f"((size - {_OWN}) / ({labeled.count()} - int(known_category IS NOT NULL)))"
+    score = f"ln(first({prior})) + sum(log1p(others / ({_SMOOTHING} * {prior}))) AS score"
     scores = candidates.groupBy("id_produto", "category").agg(F.expr(score))
+    # Rounding makes equal scores equal, in whatever order their terms were added.
     odds = scores.selectExpr("*", "round(exp(score - max(score) OVER (PARTITION BY id_produto)), 9) AS odds")
     chosen = odds.groupBy("id_produto").agg(
         F.expr("min(if(odds = 1, category, NULL)) AS predicted_category"), F.expr("1 / sum(odds) AS confidence")
     )
     return catalog.drop("words").join(chosen, "id_produto", "left")
+
+
+def _with_words(products: DataFrame) -> DataFrame:
+    words = r"array_remove(split(upper(nome_produto), r'[^\p{L}\p{M}\p{N}]+'), '')"
+    return products.selectExpr(
+        "id_produto",
+        "nullif(upper(categoria), '') AS known_category",
+        f"array_compact(array_union({words}, array('brand:' || nullif(marca, '')))) AS words",
+    )
+
+
+def _evidence(catalog: DataFrame, labeled: DataFrame, sizes: DataFrame) -> DataFrame:
+    """For each word of each product, the categories in which `others` use that word."""
+    uses = labeled.selectExpr("category", "explode(words) AS word").groupBy("word", "category").count()
+    mentions = catalog.selectExpr("id_produto", "known_category", "explode(words) AS word")
+    found = lookup(mentions, lookup(uses, sizes, "category"), "word").selectExpr(
+        "id_produto", "known_category", "category", "size", f"count - {_OWN} AS others"
+    )
+    return found.where("others > 0")
+
+
+def _fallback(catalog: DataFrame, sizes: DataFrame) -> DataFrame:
+    """For each product, the largest category without its own label. That is one of the two largest with it."""
+    leaders = sizes.orderBy(F.desc("size"), "category").limit(2).agg(F.collect_list(F.struct("category", "size")))
+    largest = "array_min(transform(leaders, c -> struct(int(c.category <=> known_category) - c.size, c))).c"
+    offered = catalog.withColumn("leaders", leaders.scalar()).selectExpr(
+        "id_produto", "known_category", f"inline(array({largest}))", "0L AS others"
+    )
+    return offered.where(f"size > {_OWN}")

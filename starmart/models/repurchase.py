@@ -48,7 +48,8 @@ def fit(orders: DataFrame, cutoff: date, path: str) -> None:
     history = habits(orders.where(F.col("data_pedido") < cutoff), cutoff, _TRAINING_MONTHS_BACK)
     # One featureless example of each outcome, so that there is a model even before both have been seen.
     prior = literal_rows(orders.sparkSession, {"label": "double"}, [[0], [1]])
-    labeled = history.selectExpr(*_HABITS, "double(bought_again) AS label").unionByName(prior, True)
+    observed = history.selectExpr(*_HABITS, "double(bought_again) AS label")
+    labeled = observed.unionByName(prior, allowMissingColumns=True)
     training = training_set(labeled.groupBy(*labeled.columns).count(), *labeled.columns)
     LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4).fit(_with_features(training)).save(path)
 

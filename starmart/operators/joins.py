@@ -8,6 +8,7 @@ force no broadcast: Spark still chooses one for a side that it finds small enoug
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
@@ -25,7 +26,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str] | Column, how:
 def left_join_many(rows: DataFrame, matches: DataFrame, key: str) -> DataFrame:
     """A left join in which the hot key may be on either side.
 
-    It is an inner join, which can be split on both sides, plus the rows that have no match.
+    It is an inner join, which can be split on both sides, plus the rows that have no match. Both halves read the
+    same shuffle of `rows`. An anti join would spoil that, because Spark moves it below their last projection.
     """
-    unmatched = lookup(rows, matches.select(key).distinct(), key, "left_anti")
+    matched = matches.select(key).distinct().withColumn("_matched", F.lit(True))
+    unmatched = lookup(rows, matched, key, "left").where("_matched IS NULL").drop("_matched")
     return lookup(rows, matches, key).unionByName(unmatched, allowMissingColumns=True)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.amounts import TOTAL, total, total_or_zero
@@ -34,8 +34,10 @@ def carrier_performance(feeds: Tables) -> DataFrame:
         F.expr("if(lead_days >= 0, lead_days, NULL) AS days"),
     )
     histogram = counts.agg(F.count("*").alias("deliveries"), total("custo_frete").alias("freight"))
-    timed = f"sum(if(days IS NULL, 0, deliveries)) OVER (PARTITION BY {', '.join(group)}"
-    cumulated = histogram.selectExpr("*", f"{timed} ORDER BY days) AS this_fast", f"{timed}) AS timed")
+    timed, in_group = F.expr("sum(if(days IS NULL, 0, deliveries))"), Window.partitionBy(*group)
+    cumulated = histogram.withColumns(
+        {"this_fast": timed.over(in_group.orderBy("days")), "timed": timed.over(in_group)}
+    )
     return cumulated.groupBy(*group).agg(
         F.sum("deliveries").alias("deliveries"),
         F.expr("sum(if(days IS NULL, deliveries, 0)) AS before_order"),
@@ -90,23 +92,29 @@ def orders_in_transit(feeds: Tables, star: Star) -> DataFrame:
     Orders are not spread over their days. Each adds to its store's stock on its order date and leaves it on its
     last delivery date; a running sum gives the stock at every change, which then holds until the next one.
     """
-    delivered = typed.deliveries(feeds["entregas"]).groupBy("id_pedido").agg(F.max("data_entrega").alias("done"))
-    orders = typed.single_orders(feeds["pedidos"]).join(delivered, "id_pedido").where("done > data_pedido")
-    moves = lookup(orders, star.sellers, "id_vendedor").selectExpr(
-        "id_loja", "stack(2, data_pedido, 1, valor_total, done, -1, -valor_total) AS (data, orders, value)"
-    )
-    sums = (F.expr("coalesce(sum(orders), 0) AS orders"), total_or_zero("value").alias("value"))
     # The window sees one row per calendar date.
     days = star.dates.selectExpr("data", "row_number() OVER (ORDER BY data) AS day")
-    changes = moves.groupBy("id_loja", "data").agg(*sums).join(days, "data")
-    openings = star.stores.selectExpr("id_loja", "1 AS day")
-    timeline = changes.unionByName(openings, allowMissingColumns=True).groupBy("id_loja", "day").agg(*sums)
-    in_order = "OVER (PARTITION BY id_loja ORDER BY day)"
-    stock = timeline.withColumn("days", star.dates.agg(F.count("*")).scalar()).selectExpr(
+    changes = lookup(_transit_moves(feeds, star), days, "data")
+    openings = star.stores.selectExpr("id_loja", "1 AS day", "0 AS orders")
+    timeline = changes.unionByName(openings, allowMissingColumns=True).groupBy("id_loja", "day").agg(
+        F.sum("orders").alias("orders"), total_or_zero("value").alias("value")
+    )
+    in_order = Window.partitionBy("id_loja").orderBy("day")
+    last_day = star.dates.agg(F.count("*").cast("int")).scalar()
+    stock = timeline.select(
         "id_loja",
-        f"sequence(day, coalesce(lead(day) {in_order} - 1, int(days))) AS valid_on",
-        f"sum(orders) {in_order} AS open_orders",
-        f"cast(sum(value) {in_order} AS {TOTAL}) AS open_value",
+        F.sequence("day", F.coalesce(F.lead("day").over(in_order) - 1, last_day)).alias("valid_on"),
+        F.sum("orders").over(in_order).alias("open_orders"),
+        F.sum("value").over(in_order).cast(TOTAL).alias("open_value"),
     )
     daily = stock.withColumn("day", F.explode("valid_on")).join(days, "day")
     return daily.select("id_loja", "data", "open_orders", "open_value")
+
+
+def _transit_moves(feeds: Tables, star: Star) -> DataFrame:
+    """Two rows per order that takes at least a day: one that adds it to its store's stock, one that removes it."""
+    delivered = typed.deliveries(feeds["entregas"]).groupBy("id_pedido").agg(F.max("data_entrega").alias("done"))
+    orders = typed.single_orders(feeds["pedidos"]).join(delivered, "id_pedido").where("done > data_pedido")
+    return lookup(orders, star.sellers, "id_vendedor").selectExpr(
+        "id_loja", "stack(2, data_pedido, 1, valor_total, done, -1, -valor_total) AS (data, orders, value)"
+    )

@@ -54,24 +54,12 @@ def customer_cube(star: Star) -> DataFrame:
     first reduced to the set of finest cells that it touches: one for a buyer, and more than one only for an
     order whose headers name different buyers. Only those few sets are then spread over the subtotals.
     """
-    purchases = star.sales.groupBy("id_pedido", "id_cliente", "id_cidade", "sk_faixa_etaria", "sexo").agg(
-        F.sum("quantidade").alias("units"), total("valor_liquido").alias("net")
-    )
-    band = f"elt(sk_faixa_etaria, {sql_list(group.label for group in AGE_BANDS)})"
-    cell = ", ".join(f"coalesce({value}, '{NOT_STATED}')" for value in ("regiao", band, "sexo"))
-    counted = lookup(purchases, star.cities, "id_cidade", "left").selectExpr(
-        f"array({cell}) AS cell",
-        "stack(2, true, id_cliente, units, net, false, id_pedido, NULL, NULL) AS (is_buyer, id, units, net)",
-    )
-    sums = (F.sum("units").alias("units"), total("net").alias("net"))
-    touched = counted.groupBy("is_buyer", "id").agg(F.expr("sort_array(collect_set(cell)) AS cells"), *sums)
-    cell_sets = touched.groupBy("cells").agg(
-        F.expr("count_if(is_buyer) AS customers"), F.expr("count_if(NOT is_buyer) AS orders"), *sums
-    )
-    subtotals = f"""transform(sequence(0, {2 ** len(_CUSTOMER_ATTRIBUTES) - 1}), left_out ->
-        transform(cells, cell -> transform(cell, (value, i) -> if(getbit(left_out, i) = 1, '{EVERYONE}', value))))"""
-    spread = cell_sets.selectExpr("*", f"explode(array_distinct(flatten({subtotals}))) AS cell")
-    return spread.groupBy(*(F.expr(f"cell[{i}] AS {name}") for i, name in enumerate(_CUSTOMER_ATTRIBUTES))).agg(
+    cell_sets = _cell_sets(_purchases_by_cell(star))
+    generalized = f"transform(cell, (value, i) -> if(getbit(left_out, i) = 1, '{EVERYONE}', value))"
+    subsets = f"sequence(0, {2 ** len(_CUSTOMER_ATTRIBUTES) - 1})"
+    subtotals = f"flatten(transform({subsets}, left_out -> transform(cells, cell -> {generalized})))"
+    spread = cell_sets.selectExpr("*", f"explode(array_distinct({subtotals})) AS cell")
+    return spread.groupBy(*(F.col("cell")[i].alias(name) for i, name in enumerate(_CUSTOMER_ATTRIBUTES))).agg(
         F.sum("customers").alias("customers"),
         F.sum("orders").alias("order_count"),
         F.sum("units").alias("units"),
@@ -132,3 +120,25 @@ def manager_sales_by_age(presentation_star: Tables) -> DataFrame:
     )
     named = totals.join(presentation_star[presentation.MANAGER.name], "id_gerente", "left")
     return named.select("id_gerente", "ano", "trimestre", "nome_gerente", "stores", *buckets, "valor_total")
+
+
+def _purchases_by_cell(star: Star) -> DataFrame:
+    """Units and net per order and buyer, with the buyer's attributes as an array, the `cell`."""
+    purchases = star.sales.groupBy("id_pedido", "id_cliente", "id_cidade", "sk_faixa_etaria", "sexo").agg(
+        F.sum("quantidade").alias("units"), total("valor_liquido").alias("net")
+    )
+    band = f"elt(sk_faixa_etaria, {sql_list(group.label for group in AGE_BANDS)})"
+    cell = ", ".join(f"coalesce({value}, '{NOT_STATED}')" for value in ("regiao", band, "sexo"))
+    return lookup(purchases, star.cities, "id_cidade", "left").withColumn("cell", F.expr(f"array({cell})"))
+
+
+def _cell_sets(purchases: DataFrame) -> DataFrame:
+    """For each set of `cells`, the buyers and orders that touch exactly those. The sums go with the buyers."""
+    counted = purchases.selectExpr(
+        "cell", "stack(2, true, id_cliente, units, net, false, id_pedido, NULL, NULL) AS (is_buyer, id, units, net)"
+    )
+    sums = (F.sum("units").alias("units"), total("net").alias("net"))
+    touched = counted.groupBy("is_buyer", "id").agg(F.sort_array(F.collect_set("cell")).alias("cells"), *sums)
+    return touched.groupBy("cells").agg(
+        F.expr("count_if(is_buyer) AS customers"), F.expr("count_if(NOT is_buyer) AS orders"), *sums
+    )

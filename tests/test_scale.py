@@ -9,6 +9,7 @@ import pytest
 from starmart.operators.joins import left_join_many, lookup
 from starmart.plans.warehouse.sales import sales_lines
 from starmart.reports import queries as reports
+from starmart.sources.raw import open_folder
 from tests.support import final_plan, rows, settings
 
 AS_IF_LARGE = {
@@ -43,6 +44,12 @@ def test_left_join_splits_a_hot_key_on_its_optional_side(numbers):
     assert any(split_joins(left_join_many(numbers.selectExpr("id AS k"), matches, "k").selectExpr("max(payload)")))
 
 
+def test_order_headers_are_read_and_shuffled_once(spark, test_data):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(sales_lines(open_folder(spark, str(test_data / "sf0.001"))))
+    assert len(re.findall(r"FileScan parquet \[[^]]*data_pedido", plan)) == 1
+
+
 def test_an_order_with_a_third_of_all_lines_is_split_in_both_of_their_joins(numbers, feeds):
     order_lines = numbers.selectExpr(
         f"string({HOT}) AS id_pedido",
