@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starmart.functions.ages import DEFAULT_AS_OF
@@ -41,17 +41,12 @@ def rfm_scores(feeds: Tables, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     score: at most fifteen numbers, with which every customer is then compared.
     """
     habits = materialize(buying_habits(feeds, as_of), "habits")
-    ranked = ", ".join(f"'{score}', cast({value} AS {TOTAL})" for score, value in _RANKED.items())
-    values = habits.selectExpr(f"stack({len(_RANKED)}, {ranked}) AS (score, value)").groupBy("score", "value")
-    cumulated = running_totals(values.count(), ["score", "value"], {"so_far": "count"})
-    # Every score counts each customer once, so the running total starts over at each multiple of their number.
-    customers = max(habits.count(), 1)
-    step = F.expr(f"{SCORES} * ((so_far - count) % {customers}) DIV {customers} AS step")
-    thresholds = cumulated.groupBy("score", step).agg(F.min("value").alias("lowest")).collect()
+    thresholds = _thresholds(habits)
 
-    def scored(score: str) -> str:
-        reached = (f"int({_RANKED[score]} >= {row.lowest})" for row in thresholds if row.score == score)
-        return f"{' + '.join(reached) or 0} AS {score}"
+    def scored(name: str) -> str:
+        own = (row for row in thresholds if row.name == name)
+        reached = "".join(f", if({_RANKED[name]} >= {row.lowest}, {row.score}, 1)" for row in own)
+        return f"array_max(array(1{reached})) AS {name}"
 
     return habits.selectExpr("*", *map(scored, _RANKED))
 
@@ -73,3 +68,14 @@ def cohort_retention(feeds: Tables) -> DataFrame:
         "order_value",
         f"active_customers / {size} AS retention",
     )
+
+
+def _thresholds(habits: DataFrame) -> list[Row]:
+    """For each score's `name`, the `lowest` value that earns each `score`. Many ties can leave a score unused."""
+    ranked = ", ".join(f"'{name}', cast({value} AS {TOTAL})" for name, value in _RANKED.items())
+    values = habits.selectExpr(f"stack({len(_RANKED)}, {ranked}) AS (name, value)").groupBy("name", "value")
+    cumulated = running_totals(values.count(), ["name", "value"], {"so_far": "count"})
+    # Every score counts each customer once, so the running total starts over at each multiple of their number.
+    customers = max(habits.count(), 1)
+    score = F.expr(f"1 + {SCORES} * ((so_far - count) % {customers}) DIV {customers} AS score")
+    return cumulated.groupBy("name", score).agg(F.min("value").alias("lowest")).collect()

@@ -9,10 +9,11 @@ from pyspark.sql import SparkSession
 RUNTIME_DEFAULTS = {
     # Split a hot join key even where that costs a further shuffle; see `operators.joins`.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A partition three times the usual size is worth splitting long before it reaches Spark's 256 MB.
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    # Spark spots a hot partition by its compressed size, and the rows of one key compress very well. The two
+    # sizes are only floors: on a large input, a split partition's pieces are as large as the usual partition.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m",
     # Feeds take ten times their file size in memory. Going by file size, Spark would broadcast millions of rows.
     "spark.sql.sources.fileCompressionFactor": "10",
     # Reading text values costs far more than opening a file, so even small files are worth splitting.

@@ -11,7 +11,6 @@ from starmart.plans.staging.intake import LOAD_LOG
 from starmart.plans.warehouse.star import DerivedStar
 from starmart.sources.feeds import CUSTOMER_EXTRACTS, FILE_DROPS
 from starmart.sources.raw import open_folder
-from starmart.sources.scratch import materialize
 from starmart.sources.store import TableStore
 from starmart.streaming import loads, totals
 from starmart.streaming.replay import Replay
@@ -48,8 +47,7 @@ def stream_product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = open_folder(spark, data_dir)
     replay = Replay(spark, feeds, ["itens_pedidos"])
     store = TableStore.temporary(spark, "totals")
-    products = materialize(DerivedStar(feeds).products, "products")
-    replay.through(totals.product_totals(replay.streams["itens_pedidos"], products, store))
+    replay.through(totals.product_totals(replay.streams["itens_pedidos"], DerivedStar(feeds).products, store))
     return store[totals.PRODUCT_TOTALS]
 
 
@@ -58,8 +56,7 @@ def stream_store_daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = open_folder(spark, data_dir)
     replay = Replay(spark, feeds, ["pedidos"])
     store = TableStore.temporary(spark, "totals")
-    sellers = materialize(DerivedStar(feeds).sellers, "sellers")
-    replay.through(totals.store_daily_orders(replay.streams["pedidos"], sellers, store))
+    replay.through(totals.store_daily_orders(replay.streams["pedidos"], DerivedStar(feeds).sellers, store))
     return store[totals.STORE_DAILY_ORDERS]
 
 

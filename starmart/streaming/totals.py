@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from starmart.functions.amounts import total, total_or_zero
 from starmart.operators.rows import keep_present
 from starmart.plans.staging import typed
+from starmart.sources.scratch import materialize
 from starmart.sources.store import TableStore
 from starmart.streaming.sink import keep_current
 
@@ -26,7 +27,7 @@ def product_totals(lines: DataFrame, products: DataFrame, store: TableStore) ->
         F.expr("-sum(least(quantidade, 0)) AS units_returned"),
         total("valor_liquido").alias("net"),
     )
-    known = products.select("id_produto", "categoria").join(totals, "id_produto")
+    known = _fixed(products, "id_produto", "categoria").join(totals, "id_produto")
     return keep_current(known, store, PRODUCT_TOTALS, ["id_produto"])
 
 
@@ -34,7 +35,8 @@ def store_daily_orders(orders: DataFrame, sellers: DataFrame, store: TableStore)
     """Headers and their value per order date and store. Copies of a header count once, in whatever batch."""
     headers = _first_copies(typed.orders(orders, "data_pedido"))
     key = ["data_pedido", "id_loja"]
-    totals = headers.join(sellers, "id_vendedor", "left").groupBy(*key).agg(
+    placed = headers.join(_fixed(sellers, "id_vendedor", "id_loja"), "id_vendedor", "left")
+    totals = placed.groupBy(*key).agg(
         F.count("*").alias("headers"),
         total_or_zero("valor_total").alias("order_value"),
         F.max("valor_total").alias("largest_order"),
@@ -69,6 +71,11 @@ def delivery_status(orders: DataFrame, deliveries: DataFrame, store: TableStore)
     return keep_current(status, store, DELIVERY_STATUS, ["id_pedido"])
 
 
+def _fixed(dimension: DataFrame, *columns: str) -> DataFrame:
+    """A stored copy of a dimension. Batches do not compute it again, and Spark can tell whether to broadcast it."""
+    return materialize(dimension.select(*columns), "dimension")
+
+
 def _first_copies(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream once.
 
