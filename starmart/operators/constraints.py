@@ -1,103 +1,16 @@
-"""Declared tables, and the check that stored rows keep to the declaration.
-
-Parquet enforces no keys, required values or widths, so a load checks them itself before it publishes.
-"""
+"""Checking that stored rows keep to their declaration. Parquet enforces no keys, required values or widths."""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import sql_list
-from starmart.operators.joins import lookup
+from starmart.operators.declared import Table
 from starmart.operators.rows import union_all
-from starmart.operators.screening import missing, too_long
-
-
-@dataclass(frozen=True)
-class Attribute:
-    """A column of a declared table. `default` is SQL for rows that come without the column."""
-
-    name: str
-    type: str
-    required: bool = False
-    unique: bool = False
-    width: int | None = None
-    parent: Table | None = None
-    default: str | None = None
-
-
-@dataclass(frozen=True, eq=False)
-class Table:
-    """A table's name and columns. Foreign keys to it point at its first column."""
-
-    name: str
-    attributes: tuple[Attribute, ...]
-
-    @property
-    def columns(self) -> list[str]:
-        return [attribute.name for attribute in self.attributes]
-
-    @property
-    def key(self) -> str:
-        return self.attributes[0].name
-
-    @property
-    def types(self) -> dict[str, str]:
-        return {attribute.name: attribute.type for attribute in self.attributes}
-
-    @property
-    def parents(self) -> dict[str, Table]:
-        return {attribute.name: attribute.parent for attribute in self.attributes if attribute.parent}
-
-    @property
-    def widths(self) -> dict[str, int]:
-        return {attribute.name: attribute.width for attribute in self.attributes if attribute.width}
-
-    def faults(self, columns: Collection[str]) -> dict[str, str]:
-        """The ways in which a single row can break the declaration in any of `columns`."""
-        present = [attribute for attribute in self.attributes if attribute.name in columns]
-        required = (attribute.name for attribute in present if attribute.required)
-        return missing(*required) | too_long({attribute.name: attribute.width for attribute in present})
-
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """`rows` with exactly the declared columns and types, and the defaults for those it lacks."""
-        absent = (attribute for attribute in self.attributes if attribute.name not in rows.columns)
-        defaults = {attribute.name: attribute.default for attribute in absent if attribute.default}
-        casts = (f"cast({defaults.get(name, name)} AS {kind}) AS {name}" for name, kind in self.types.items())
-        return rows.selectExpr(*casts)
-
-    def resolve(self, stored: Mapping[str, DataFrame], *columns: str) -> DataFrame:
-        """Read the stored table through its foreign keys.
-
-        Each of `columns` is one of its own, or `<foreign key>.<column of that key's parent>`, and may end in
-        `AS <name>`. A null key gives null.
-        """
-        rows = stored[self.name].alias("own")
-        for through in dict.fromkeys(column.partition(".")[0] for column in columns if "." in column):
-            parent = self.parents[through]
-            matches = F.expr(f"own.{through} = {through}.{parent.key}")
-            rows = lookup(rows, stored[parent.name].alias(through), matches, "left")
-        return rows.selectExpr(*(column if "." in column else f"own.{column}" for column in columns))
-
-
-def key(name: str, data_type: str, width: int | None = None) -> Attribute:
-    """A column that identifies its row."""
-    return Attribute(name, data_type, required=True, unique=True, width=width)
-
-
-def text(name: str, width: int, required: bool = False) -> Attribute:
-    """A text column of at most `width` code points."""
-    return Attribute(name, "string", required=required, width=width)
-
-
-def link(name: str, parent: Table, required: bool = False) -> Attribute:
-    """A foreign key to `parent`."""
-    return Attribute(name, parent.attributes[0].type, required=required, parent=parent)
 
 
 class Violation(NamedTuple):
@@ -123,35 +36,25 @@ def enforce(stored: Mapping[str, DataFrame], tables: Sequence[Table]) -> None:
 
 
 def find_violations(stored: Mapping[str, DataFrame], tables: Sequence[Table]) -> list[Violation]:
-    """Check required values, widths, unique keys and foreign keys in one job, without any join.
+    """Check required values, widths, unique keys and foreign keys, without any join.
 
     Each check yields a value per row, or null if it has nothing to say. Counting equal values before the shuffle
     leaves about one row per key. A unique key is broken where it yields a value twice, and any other check where
     no unique key of its domain yields the same value. `tables` must include the parents of their foreign keys.
     """
-    checks: list[_Check] = []
-    yields: dict[str, list[DataFrame]] = {"bigint": [], "string": []}
-    for table in tables:
-        rows = stored[table.name]
-        for value_type, found in yields.items():
-            if alike := [check for check in _checks(table) if check.value_type == value_type]:
-                values = rows.selectExpr(f"posexplode(array({', '.join(check.value for check in alike)}))")
-                found.append(values.selectExpr(f"pos + {len(checks)} AS test", "col AS value"))
-                checks += alike
-    counted = union_all(
-        union_all(found).dropna().groupBy("test", "value").count().selectExpr("test", "string(value)", "count")
-        for found in yields.values()
-        if found
-    )
+    opened = {table: stored[table.name] for table in tables}
+    ranges = _gap_free_ranges(opened)
+    checks = [check for table in tables for check in _checks(table, ranges)]
+    counted = union_all(_counted(opened, checks, kind) for kind in sorted({check.value_type for check in checks}))
     defines = f"array({sql_list(check.defines for check in checks)})[test]"
     domain = f"array({sql_list(check.domain for check in checks)})[test]"
     judged = counted.selectExpr("*", f"max({defines}) OVER (PARTITION BY value, {domain}) AS defined")
     broken = judged.where(f"if({defines}, count > 1, NOT defined)").groupBy("test").sum("count")
-    return sorted(Violation(checks[test].table, checks[test].fault, rows) for test, rows in broken.collect())
+    return sorted(Violation(checks[test].table.name, checks[test].fault, rows) for test, rows in broken.collect())
 
 
 class _Check(NamedTuple):
-    table: str
+    table: Table
     fault: str
     value: str
     value_type: str
@@ -159,14 +62,43 @@ class _Check(NamedTuple):
     defines: bool = False
 
 
-def _checks(table: Table) -> Iterator[_Check]:
+def _gap_free_ranges(opened: Mapping[Table, DataFrame]) -> dict[str, tuple[int, int]]:
+    """The lowest and highest key of each table whose int keys leave no gap, as surrogate keys do."""
+    numbered = [
+        rows.selectExpr(f"'{table.name}' AS name", f"{table.key} AS key")
+        for table, rows in opened.items()
+        if table.attributes[0].unique and table.types[table.key] == "int"
+    ]
+    if not numbered:
+        return {}
+    extents = union_all(numbered).dropna().groupBy("name").agg(F.min("key"), F.max("key"), F.count("*")).collect()
+    return {name: (lowest, highest) for name, lowest, highest, keys in extents if highest - lowest + 1 == keys}
+
+
+def _checks(table: Table, ranges: Mapping[str, tuple[int, int]]) -> Iterator[_Check]:
     for fault, condition in table.faults(table.columns).items():
-        yield _Check(table.name, fault, f"if({condition}, 0L, NULL)", "bigint")
+        yield _Check(table, fault, f"if({condition}, 0L, NULL)", "bigint")
     for attribute in table.attributes:
         name, parent = attribute.name, attribute.parent
-        number = f"bigint(unix_date({name}))" if attribute.type == "date" else f"bigint({name})"
-        value = (name, "string") if attribute.type == "string" else (number, "bigint")
+        value = {"string": name, "date": f"bigint(unix_date({name}))"}.get(attribute.type, f"bigint({name})")
+        value_type = "string" if attribute.type == "string" else "bigint"
         if attribute.unique:
-            yield _Check(table.name, f"repeated {name}", *value, f"{table.name}.{name}", defines=True)
+            yield _Check(table, f"repeated {name}", value, value_type, f"{table.name}.{name}", defines=True)
         if parent:
-            yield _Check(table.name, f"unknown {name}", *value, f"{parent.name}.{parent.key}")
+            if parent.name in ranges:
+                # Every key in the range exists, so a sound fact on surrogate keys yields nothing to shuffle.
+                lowest, highest = ranges[parent.name]
+                value = f"if({name} BETWEEN {lowest} AND {highest}, NULL, {value})"
+            yield _Check(table, f"unknown {name}", value, value_type, f"{parent.name}.{parent.key}")
+
+
+def _counted(opened: Mapping[Table, DataFrame], checks: Sequence[_Check], value_type: str) -> DataFrame:
+    """How often each check of one value type yields each value. `test` is the check's place in `checks`."""
+    alike = {test: check for test, check in enumerate(checks) if check.value_type == value_type}
+    yielded = []
+    for table, rows in opened.items():
+        if own := {test: check.value for test, check in alike.items() if check.table is table}:
+            values = ", ".join(own.values())
+            listed = rows.where(f"coalesce({values}) IS NOT NULL").selectExpr(f"posexplode(array({values}))")
+            yielded.append(listed.selectExpr(f"array({sql_list(own)})[pos] AS test", "col AS value"))
+    return union_all(yielded).dropna().groupBy("test", "value").count().selectExpr("test", "string(value)", "count")

@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from starmart.operators.constraints import Table
+from starmart.operators.declared import Table
 from starmart.operators.screening import Screened
 from starmart.operators.upsert import upsert
 from starmart.parallel import run_together

@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from starmart.functions.parsing import ID
-from starmart.operators.constraints import Table
+from starmart.operators.declared import Table
 from starmart.operators.rows import computed_once
 from starmart.operators.screening import Screened, missing, screen, too_long
 from starmart.operators.upsert import overwritten_values

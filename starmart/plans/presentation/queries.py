@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.ages import DEFAULT_AS_OF
-from starmart.operators.constraints import Table
+from starmart.operators.declared import Table
 from starmart.operators.rows import literal_rows, row_counts, union_all
 from starmart.operators.upsert import with_action
 from starmart.plans.presentation import fact, masters, tables

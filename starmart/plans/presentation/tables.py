@@ -1,7 +1,7 @@
 """The presentation star's ten tables, with the columns, widths and keys that its readers rely on."""
 
 from starmart.functions.ages import UNKNOWN_AGE
-from starmart.operators.constraints import Attribute, Table, key, link, text
+from starmart.operators.declared import Attribute, Table, key, link, text
 
 AMOUNT = "decimal(14,2)"
 

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from starmart.functions.ages import DEFAULT_AS_OF
-from starmart.operators.constraints import Table
+from starmart.operators.declared import Table
 from starmart.operators.joins import lookup
 from starmart.operators.keys import with_member_keys
 from starmart.operators.rows import literal_rows

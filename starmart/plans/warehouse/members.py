@@ -16,7 +16,7 @@ from starmart.functions import ages, dates
 from starmart.functions.geography import state_region
 from starmart.functions.parsing import DATE
 from starmart.functions.text import sentence_case, upper_trimmed
-from starmart.operators.constraints import Table
+from starmart.operators.declared import Table
 from starmart.operators.joins import lookup
 from starmart.operators.rows import computed_once, keep_present, literal_rows
 from starmart.operators.screening import Screened, screen

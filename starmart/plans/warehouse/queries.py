@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.ages import DEFAULT_AS_OF
-from starmart.operators.constraints import Table
+from starmart.operators.declared import Table
 from starmart.operators.rows import literal_rows, row_counts
 from starmart.plans.quarantine import quarantine_counts
 from starmart.plans.staging import typed
@@ -113,7 +113,7 @@ def warehouse_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds, warehouse = open_folder(spark, data_dir), _loaded(spark, data_dir)
     restated = add_transaction_files(feeds, feeds[FILE_DROPS], warehouse)
     fact = PublishedStar(warehouse).fact_by_id().drop("sk_venda")
-    return fact.join(restated, "numero_pedido", "left_semi")
+    return fact.join(restated.toDF("numero_pedido"), "numero_pedido", "left_semi")
 
 
 def extend_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:

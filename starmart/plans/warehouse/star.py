@@ -9,7 +9,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 
 from starmart.functions.ages import DEFAULT_AS_OF
-from starmart.operators.constraints import Table
+from starmart.operators.declared import Table
 from starmart.plans.warehouse import members, tables
 from starmart.plans.warehouse.sales import REQUIRED_MEASURES, attributed_sales
 from starmart.sources.raw import Tables

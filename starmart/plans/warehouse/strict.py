@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.ages import DEFAULT_AS_OF
-from starmart.operators.constraints import Table
+from starmart.operators.declared import Table
 from starmart.operators.joins import lookup
 from starmart.operators.rows import literal_rows, row_counts, union_all
 from starmart.operators.screening import REASON

@@ -1,7 +1,7 @@
 """The warehouse's nine tables, with the columns, widths and keys that its readers rely on."""
 
 from starmart.functions.amounts import AMOUNT
-from starmart.operators.constraints import Attribute, Table, key, link, text
+from starmart.operators.declared import Attribute, Table, key, link, text
 
 AGE_BAND = Table(
     "dim_faixa_etaria",

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from functools import lru_cache
+from collections.abc import Mapping
+from functools import lru_cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.parallel import run_together
 from starmart.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -29,6 +31,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """`materialize` several tables side by side."""
+    spark = next(iter(tables.values())).sparkSession
+    return dict(zip(tables, run_together(spark, [partial(materialize, rows, name) for name, rows in tables.items()])))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a one-machine session can do without."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()

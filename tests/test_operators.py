@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators import graphs
-from starmart.operators.constraints import Attribute, ConstraintError, Table, enforce, find_violations, key, link, text
+from starmart.operators.constraints import ConstraintError, enforce, find_violations
+from starmart.operators.declared import Attribute, Table, key, link, text
 from starmart.operators.history import validity_periods
 from starmart.operators.itemsets import Baskets
 from starmart.operators.joins import left_join_many
@@ -187,3 +188,11 @@ def test_every_kind_of_violation_is_counted(table):
     ]
     with pytest.raises(ConstraintError, match="team: repeated code on 3 rows"):
         enforce(stored, [TEAM])
+
+
+@pytest.mark.parametrize(("parent_keys", "unknown"), [([1, 2, 3], 2), ([1, 3], 3), ([], 5)])
+def test_numbered_parents_with_and_without_gaps(table, parent_keys, unknown):
+    parent = Table("parent", (key("sk", "int"),))
+    child = Table("child", (link("sk", parent),))
+    stored = {"parent": table("sk int", zip(parent_keys)), "child": table("sk int", zip([None, 0, 1, 2, 3, 4]))}
+    assert find_violations(stored, [parent, child]) == [("child", "unknown sk", unknown)]
