@@ -76,6 +76,8 @@ def stage(options: Namespace) -> None:
 
 def load_presentation(options: Namespace) -> None:
     """Load the presentation star from the nine raw tables."""
+    if options.purge and not options.staging:
+        raise SystemExit("--purge needs the raw tables to come from --staging")
     presentation.load(
         _input(options),
         TableStore(_session(), options.store),

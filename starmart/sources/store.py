@@ -122,7 +122,8 @@ class TableStore(_StoredTables):
         """Begin the next release from the published tables or, to `rebuild`, from none.
 
         A draft with a `run_id` records each table as it is finished. If the run stops before publishing, a
-        new draft with the same id takes those tables over instead of writing them again.
+        new draft with the same id takes those tables over instead of writing them again. So a run on other input
+        needs another id.
         """
         return Draft(self, {} if rebuild else self.layouts, run_id)
 

@@ -1,4 +1,7 @@
-"""Every exact query against its SQL statement, on the smallest sample tables with awkward rows mixed in."""
+"""The queries on the smallest sample tables with awkward rows mixed in.
+
+An exact query must equal its SQL statement. Of the others, whatever part SQL can state is compared.
+"""
 
 from __future__ import annotations
 
@@ -11,9 +14,10 @@ import pytest
 from starmart.catalog import all_queries
 from starmart.definitions import definition, statement_names
 from tests.awkward import write_awkward_copy
-from tests.support import differences
+from tests.support import differences, sql_database
 
-QUERIES = {name: query for name, query in all_queries().items() if name in statement_names()}
+QUERIES = all_queries()
+EXACT = [name for name in QUERIES if name in statement_names()]
 NUMBERED = {
     "dim_city": "sk_cidade",
     "dim_carrier": "sk_transporte",
@@ -24,6 +28,54 @@ NUMBERED = {
     "fact_sales": "sk_venda",
     "extend_customer_keys": "sk_cliente",
 }
+# For each query, a statement that its result must agree with, and how to bring the two to the same form.
+PARTLY_STATED = {
+    "quarantine_summary": (
+        "warehouse_strict_load",
+        "SELECT tabela, bad_values FROM stated WHERE bad_values > 0",
+        "SELECT tabela, sum(row_count) FROM result WHERE reason NOT LIKE 'conflicting%' GROUP BY 1",
+    ),
+    "presentation_loss_report": (
+        "presentation_key_violations",
+        "SELECT 'unknown ' || coluna, sum(fact_rows) FROM stated GROUP BY 1",
+        "SELECT fault, fact_rows FROM result WHERE fault LIKE 'unknown%'",
+    ),
+    "approx_dominant_keys": (
+        "typed_orders",
+        "SELECT mode(id_vendedor) FROM stated",
+        "SELECT max_by(id, estimated_rows) FROM result WHERE coluna = 'id_vendedor'",
+    ),
+    "carrier_name_grouping": (
+        "enlarged_deliveries",
+        "SELECT transportadora, count(*) FROM stated WHERE transportadora IS NOT NULL GROUP BY 1",
+        "SELECT transportadora, deliveries FROM result WHERE nome_transportadora <> ''",
+    ),
+    "suspicious_line_scores": (
+        "typed_order_lines",
+        "SELECT id_pedido, id_produto, quantidade FROM stated",
+        "SELECT id_pedido, id_produto, quantidade FROM result WHERE isfinite(score)",
+    ),
+    "lead_time_model": (
+        "timed_deliveries",
+        "SELECT id_entrega, id_pedido, days FROM stated WHERE days >= 0 AND data_pedido >= '2024-07-01'",
+        "SELECT id_entrega, id_pedido, actual_days FROM result WHERE isfinite(predicted_days) AND predicted_days >= 0",
+    ),
+    "customer_segments": (
+        "customer_rfm",
+        "SELECT id_cliente, recency_days, frequency, monetary FROM stated",
+        "SELECT * EXCLUDE (segment) FROM result WHERE segment BETWEEN 0 AND 4",
+    ),
+    "category_demand_forecast": (
+        "category_daily_trend",
+        "SELECT DISTINCT category, 92 FROM stated WHERE data_pedido < '2024-10-01'",
+        "SELECT category, count(*) FROM result WHERE isfinite(forecast_units) AND forecast_units >= 0 GROUP BY 1",
+    ),
+    "product_category_fill": (
+        "dim_product",
+        "SELECT id_produto, nullif(upper(categoria), '') FROM stated",
+        "SELECT id_produto, known_category FROM result WHERE predicted_category <> '' AND confidence BETWEEN 0 AND 1",
+    ),
+}
 
 
 @pytest.fixture(scope="module")
@@ -43,13 +95,23 @@ def results(spark, folder: Path, request: pytest.FixtureRequest) -> Iterator[dic
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", EXACT)
 def test_query_returns_the_rows_of_its_statement(name, results, folder):
     result = results[name].result()
     assert result.num_rows > 0
     assert differences(result, definition(name), folder) == []
 
 
+@pytest.mark.parametrize("name", PARTLY_STATED)
+def test_query_agrees_with_what_sql_can_state_of_it(name, results, folder):
+    statement, *forms = PARTLY_STATED[name]
+    database = sql_database(folder)
+    database.execute(f"CREATE TABLE stated AS {definition(statement)}")
+    database.register("result", results[name].result())
+    expected, actual = (database.execute(f"{form} ORDER BY ALL").fetchall() for form in forms)
+    assert actual == expected != []
+
+
 @pytest.mark.parametrize("name", NUMBERED)
 def test_surrogate_keys_run_from_one_without_gaps(name, results):
     keys = results[name].result()[NUMBERED[name]].to_pylist()
