@@ -40,14 +40,14 @@ REQUIRED_COLUMNS = {
     DELIVERIES: ("id_pedido",),
 }
 
-# The feeds that each feed points at, through a column named like their key.
-PARENT_FEEDS = {
-    CUSTOMERS: (CITIES,),
-    STORES: (CITIES,),
-    SELLERS: (STORES,),
-    ORDERS: (CUSTOMERS, SELLERS),
-    ORDER_LINES: (ORDERS, PRODUCTS),
-    DELIVERIES: (ORDERS,),
+# The feeds that point at each feed, through a column named like its key.
+CHILD_FEEDS = {
+    CITIES: (CUSTOMERS, STORES),
+    STORES: (SELLERS,),
+    SELLERS: (ORDERS,),
+    CUSTOMERS: (ORDERS,),
+    PRODUCTS: (ORDER_LINES,),
+    ORDERS: (ORDER_LINES, DELIVERIES),
 }
 
 
@@ -93,19 +93,18 @@ def missing_values(feeds: Tables) -> DataFrame:
 def orphans(feeds: Tables) -> DataFrame:
     """The readable ids that name no row of the feed they point at, with the rows that hold each."""
 
-    def pointers(feed: Feed, parents: tuple[Feed, ...]) -> DataFrame:
-        ids = ", ".join(f"'{parent.key.name}', {parent.key.value}" for parent in parents)
-        stacked = f"stack({len(parents)}, {ids}) AS (coluna, missing_id)"
-        return feeds[feed.name].selectExpr(f"'{feed.name}' AS tabela", stacked)
-
-    def keys(feed: Feed) -> DataFrame:
-        return feeds[feed.name].selectExpr(f"'{feed.key.name}' AS coluna", f"{feed.key.value} AS missing_id")
+    def missing_from(parent: Feed, children: tuple[Feed, ...]) -> DataFrame:
+        holders = (parent, *children)
+        ids = union_all(
+            feeds[feed.name].selectExpr(f"{parent.key.value} AS missing_id", f"{number} AS holder")
+            for number, feed in enumerate(holders)
+        )
+        per_feed = (F.expr(f"count_if(holder = {number}) AS {feed.name}") for number, feed in enumerate(holders))
+        absent = keep_present(ids, "missing_id").groupBy("missing_id").agg(*per_feed).where(f"{parent.name} = 0")
+        listed = absent.unpivot("missing_id", [feed.name for feed in children], "tabela", "row_count")
+        return listed.selectExpr("tabela", f"'{parent.key.name}' AS coluna", "missing_id", "row_count")
 
-    used = union_all(pointers(feed, parents) for feed, parents in PARENT_FEEDS.items()).dropna()
-    counted = used.groupBy(*used.columns).agg(F.count("*").alias("row_count"))
-    targets = dict.fromkeys(parent for parents in PARENT_FEEDS.values() for parent in parents)
-    existing = keep_present(union_all(map(keys, targets)), "missing_id").distinct()
-    return counted.join(existing, existing.columns, "left_anti").select(*counted.columns)
+    return union_all(missing_from(*family) for family in CHILD_FEEDS.items()).where("row_count > 0")
 
 
 def over_long_values(feeds: Tables) -> DataFrame:
@@ -150,10 +149,12 @@ def unreadable_values(feeds: Tables) -> DataFrame:
     """Each distinct text that does not read as its column's kind, with the reason and its number of rows."""
 
     def judged(feed: Feed) -> DataFrame:
-        read = [field for field in feed.fields if field.kind]
-        entries = ", ".join(f"'{f.name}', {f.name}, {f.kind.failure_sql(f.name)}" for f in read)
-        stacked = f"stack({len(read)}, {entries}) AS (coluna, valor, reason)"
-        return feeds[feed.name].selectExpr(f"'{feed.name}' AS tabela", stacked)
+        reasons = {field.name: field.kind.failure_sql(field.name) for field in feed.fields if field.kind}
+        # Few rows have any failure, so only those are taken apart.
+        failing = feeds[feed.name].where(f"coalesce({', '.join(reasons.values())}) IS NOT NULL")
+        cells = ", ".join(f"'{name}', {name}, {reason}" for name, reason in reasons.items())
+        stacked = f"stack({len(reasons)}, {cells}) AS (coluna, valor, reason)"
+        return failing.selectExpr(f"'{feed.name}' AS tabela", stacked)
 
     failures = union_all(map(judged, WAREHOUSE_FEEDS)).where("reason IS NOT NULL")
     return failures.groupBy(*failures.columns).agg(F.count("*").alias("row_count"))

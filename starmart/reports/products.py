@@ -23,11 +23,12 @@ def top_by_state(star: Star, places: int = 10) -> DataFrame:
     Spark keeps only each task's leaders before it brings a state's products together.
     """
     sales = lookup(star.sales, star.cities, "id_cidade")
-    sold = sales.groupBy("uf", F.year("data_pedido").alias("ano"), "id_produto", "nome_produto").agg(
+    sold = sales.groupBy("uf", F.year("data_pedido").alias("ano"), "id_produto").agg(
         total("valor_liquido").alias("net"), F.sum("quantidade").alias("units")
     )
-    place = "row_number() OVER (PARTITION BY uf, ano ORDER BY net DESC, id_produto) AS place"
-    return sold.selectExpr("uf", "ano", place, "* EXCEPT (uf, ano)").where(F.col("place") <= places)
+    ranked = sold.selectExpr("*", "row_number() OVER (PARTITION BY uf, ano ORDER BY net DESC, id_produto) AS place")
+    named = ranked.where(F.col("place") <= places).join(star.products, "id_produto")
+    return named.select("uf", "ano", "place", "id_produto", "nome_produto", "net", "units")
 
 
 def abc_classes(star: Star) -> DataFrame:
