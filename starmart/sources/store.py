@@ -75,6 +75,8 @@ class _StoredTables(Mapping[str, DataFrame]):
         self.layouts = dict(layouts)
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self.layouts:
+            raise KeyError(f"{self.folder.path} has no table {name}")
         return self._read(self.layouts[name])
 
     def __contains__(self, name: object) -> bool:
@@ -133,6 +135,11 @@ class TableStore(_StoredTables):
         draft.replace_all(tables)
         draft.publish()
 
+    def require(self, name: str) -> None:
+        """Stop a job that updates the table `name` before it begins, if no load has published that table."""
+        if name not in self:
+            raise LookupError(f"{self.folder.path} has no {name} to update; run a load first")
+
     def create_views(self, prefix: str = "") -> None:
         """Make the tables available to `spark.sql` in this session."""
         for name, rows in self.items():

@@ -56,6 +56,7 @@ def customer_upserts(extracts: DataFrame, store: TableStore) -> DataStreamWriter
 
     Each row keeps the time and serial number of its extract, so an older one that comes later changes nothing.
     """
+    store.require(CUSTOMERS)
     key = tables.CUSTOMER.key
 
     def upsert(draft: Draft, batch: DataFrame) -> None:

@@ -114,6 +114,11 @@ def test_strict_load_names_what_it_would_have_quarantined(star, feeds):
     assert reopened(star).release == 1
 
 
+def test_there_is_no_refresh_before_a_load(store, feeds):
+    with pytest.raises(LookupError, match="run a load first"):
+        jobs.refresh(feeds(**CHAIN), store)
+
+
 def test_tables_outside_a_store_are_never_purged(store, feeds):
     with pytest.raises(TypeError):
         jobs.load(feeds(**CHAIN), store, purge_raw=True)
