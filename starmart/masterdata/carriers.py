@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.carriers import core_name, leading_number
 from starmart.operators.joins import lookup
 from starmart.operators.rows import computed_once
+from starmart.operators.versions import most_used
 from starmart.plans.warehouse.members import UNKNOWN_CARRIER
 
 _UNKNOWN_CORES = "'', 'nao informado'"
@@ -24,21 +25,17 @@ def group_spellings(deliveries: DataFrame) -> DataFrame:
     counted = deliveries.select("transportadora").dropna().groupBy("transportadora").count()
     parts = {"core": core_name("transportadora"), "number": leading_number("transportadora")}
     spellings = computed_once(counted.withColumns(parts), *parts)
-    usual = _most_used(spellings.where("number IS NOT NULL AND core != ''"), "core", "number", "usual_number")
+    usual = most_used(spellings.where("core != ''"), "core", "number", weight="count").toDF("core", "usual_number")
     numbered = lookup(spellings, usual, "core", "left").withColumn("number", F.coalesce("usual_number", "number"))
     assigned = numbered.selectExpr(
         "*",
         f"coalesce('#' || number, if(core IN ({_UNKNOWN_CORES}), '', core)) AS carrier",
         "trim(transportadora) AS spelling",
     )
-    return lookup(assigned, _most_used(assigned, "carrier", "spelling", "name"), "carrier").selectExpr(
+    names = most_used(assigned, "carrier", "spelling", weight="count").toDF("carrier", "name")
+    return lookup(assigned, names, "carrier").selectExpr(
         "transportadora",
         "count AS deliveries",
         "number AS id_transportadora",
         f"if(carrier = '', '{UNKNOWN_CARRIER}', name) AS nome_transportadora",
     )
-
-
-def _most_used(spellings: DataFrame, key: str, value: str, name: str) -> DataFrame:
-    uses = spellings.groupBy(key, value).agg(F.sum("count").alias("uses"))
-    return uses.groupBy(key).agg(F.expr(f"min(struct(-uses, {value})).{value} AS {name}"))

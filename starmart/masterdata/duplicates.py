@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starmart.operators.graphs import connected_components
 from starmart.operators.joins import lookup
 from starmart.operators.pairs import pairs_in_groups
+from starmart.operators.versions import most_used
 from starmart.plans.warehouse.star import Star
 from starmart.sources.scratch import materialize
 
@@ -45,11 +46,26 @@ def duplicate_groups(star: Star) -> DataFrame:
     return lookup(mastered, sizes, "master_id").select("id_cliente", "master_id", "group_size")
 
 
+def golden_records(star: Star) -> DataFrame:
+    """One record for each group of several ids: per attribute, the value that most of its members give."""
+    groups = duplicate_groups(star).where("group_size > 1")
+    members = materialize(groups.join(_located(star), "id_cliente"), "duplicates")
+    records = members.select("master_id", "group_size").distinct()
+    for attribute in ("nome_cliente", "sexo", "data_nascimento", "city"):
+        records = records.join(most_used(members, "master_id", attribute), "master_id", "left")
+    return records.withColumnRenamed("city", "id_cidade")
+
+
+def _located(star: Star) -> DataFrame:
+    """The customers with their `city`, which is null unless it is a known one."""
+    return lookup(star.customers, star.cities.selectExpr("id_cidade", "id_cidade AS city"), "id_cidade", "left")
+
+
 def _people(star: Star) -> DataFrame:
     """Every customer with their `namesake`: the lowest id of their name and birth date, or else their own."""
-    cities = star.cities.selectExpr("id_cidade", "id_cidade AS city")
-    located = lookup(star.customers, cities, "id_cidade", "left")
-    people = located.selectExpr("id_cliente", "data_nascimento AS born", "nullif(nome_cliente, '') AS name", "city")
+    people = _located(star).selectExpr(
+        "id_cliente", "data_nascimento AS born", "nullif(nome_cliente, '') AS name", "city"
+    )
     identities = people.groupBy("born", "name").agg(F.min("id_cliente").alias("lowest"), F.count("*").alias("ids"))
     named = lookup(people, identities.where("ids > 1"), ["born", "name"], "left")
     return materialize(named.selectExpr(*people.columns, "coalesce(lowest, id_cliente) AS namesake"), "people")

@@ -37,6 +37,11 @@ def customer_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.duplicate_groups(DerivedStar(open_folder(spark, data_dir)))
 
 
+def customer_golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one record that should replace each group of duplicate customers."""
+    return duplicates.golden_records(DerivedStar(open_folder(spark, data_dir)))
+
+
 def carrier_name_grouping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The carrier behind each spelling in the delivery feed and the received files."""
     feeds = open_folder(spark, data_dir)

@@ -1,13 +1,14 @@
 """Predicting the days from order to delivery.
 
-The effects of carrier, distance, region and season add up, so the model is linear. It is fitted with the Huber
-loss, because a mistyped year makes a lead time of thousands of days.
+The effects of carrier, distance, region and season add up, so the model is linear. A mistyped year makes a lead
+time of thousands of days, so it is fitted to the median of each kind of delivery and not to single ones.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +22,11 @@ from starmart.sources.raw import Tables
 
 FEATURES = ["carrier", "reach", "origin", "destination", "month", "weekday"]
 
-_HASHED_FEATURES = 2**14
-_ITERATIONS = 25
+_UNKNOWN = "unknown"
+# Carriers without a three-digit number share this many labels, which bounds the model's size.
+_NAME_SLOTS = 64
+# A kind of delivery that occurred once or twice can still have an absurd median.
+_LONGEST_DAYS = 90
 
 
 def examples(feeds: Tables, star: Star) -> DataFrame:
@@ -35,33 +39,36 @@ def examples(feeds: Tables, star: Star) -> DataFrame:
         "id_pedido",
         "data_pedido",
         "lead_days AS actual_days",
-        "coalesce(string(number), transportadora) AS carrier",
+        f"if(number < 1000, string(number), '#' || pmod(hash(transportadora), {_NAME_SLOTS})) AS carrier",
         """CASE WHEN id_cidade = id_cidade_loja THEN 'city' WHEN uf = uf_loja THEN 'state'
                 WHEN regiao = regiao_loja THEN 'region' WHEN regiao != regiao_loja THEN 'country' END AS reach""",
         "regiao_loja AS origin",
         "regiao AS destination",
         "string(month(data_pedido)) AS month",
         "string(dayofweek(data_pedido)) AS weekday",
-    ).fillna("unknown", FEATURES)
+    ).fillna(_UNKNOWN, FEATURES)
 
 
 def fit(training: DataFrame, path: str) -> None:
     """Fit the model to `examples` and save it at `path`, which must not exist yet."""
-    cases = training.groupBy(*FEATURES, "actual_days").agg(F.count("*").cast("double").alias("weight"))
-    # Two almost weightless examples, so that there is a model even before there is any history.
-    prior = literal_rows(training.sparkSession, {"actual_days": "int", "weight": "double"}, [(0, 1e-3), (14, 1e-3)])
-    weighted = training_set(cases.unionByName(prior, allowMissingColumns=True), *FEATURES, "actual_days")
-    learner = LinearRegression(
-        labelCol="actual_days", weightCol="weight", loss="huber", regParam=1e-4, maxIter=_ITERATIONS
+    cases = training.groupBy(*FEATURES).agg(
+        F.expr(f"least(percentile_approx(actual_days, 0.5, 100), {_LONGEST_DAYS}) AS label"),
+        F.count("*").cast("double").alias("weight"),
     )
-    learner.fit(_with_features(weighted)).save(path)
+    # Two almost weightless cases, so that there is a model even before there is any history.
+    prior = [(*[_UNKNOWN] * len(FEATURES), days, 1e-3) for days in (0, 14)]
+    cases = training_set(cases.union(literal_rows(cases.sparkSession, dict(cases.dtypes), prior)), *cases.columns)
+    indexed, encoded = ([f"{name}_{form}" for name in FEATURES] for form in ("index", "flags"))
+    stages = [
+        StringIndexer(inputCols=FEATURES, outputCols=indexed, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexed, outputCols=encoded),
+        VectorAssembler(inputCols=encoded, outputCol="features"),
+        LinearRegression(weightCol="weight", solver="normal", regParam=1e-3, standardization=False),
+    ]
+    Pipeline(stages=stages).fit(cases).save(path)
 
 
 def predict(deliveries: DataFrame, path: str) -> DataFrame:
     """Add `predicted_days` from the model saved at `path`. A value that it has never seen has no effect."""
-    scored = LinearRegressionModel.load(path).transform(_with_features(deliveries))
+    scored = PipelineModel.load(path).transform(deliveries)
     return scored.selectExpr(*deliveries.columns, "greatest(prediction, 0D) AS predicted_days")
-
-
-def _with_features(rows: DataFrame) -> DataFrame:
-    return FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=_HASHED_FEATURES).transform(rows)

@@ -1,6 +1,6 @@
 """Reducing the rows of one key to a single version.
 
-Both rules are aggregates and not windows: each task folds its own rows of a key before the shuffle, so a key
+All rules are aggregates and not windows: each task folds its own rows of a key before the shuffle, so a key
 with a billion copies arrives as one row per task.
 """
 
@@ -39,3 +39,9 @@ def latest_versions(rows: DataFrame, key: str, order: Sequence[str]) -> DataFram
     latest = F.expr(f"max_by(struct({values}), struct({', '.join(order)})) AS _latest")
     columns = (name if name == key else f"_latest.{name}" for name in rows.columns)
     return rows.groupBy(key).agg(latest).selectExpr(*columns)
+
+
+def most_used(rows: DataFrame, key: str, value: str, weight: str = "1") -> DataFrame:
+    """Each key with the non-null `value` that has the greatest total `weight`. Ties go to the lowest value."""
+    uses = rows.where(f"{value} IS NOT NULL").groupBy(key, value).agg(F.expr(f"sum({weight}) AS _uses"))
+    return uses.groupBy(key).agg(F.expr(f"min(struct(-_uses, {value})).{value} AS {value}"))

@@ -11,6 +11,7 @@ from starmart.functions.parsing import CARRIER_NUMBER, DATE, ID
 from starmart.operators.joins import lookup
 from starmart.operators.rows import computed_once, literal_rows
 from starmart.operators.screening import REASON, Screened, screen, too_long
+from starmart.operators.versions import most_used
 from starmart.plans.presentation import masters, tables
 from starmart.sources.raw import Tables
 
@@ -47,12 +48,12 @@ def carriers(feeds: Tables) -> Screened:
     numbered = computed_once(spellings.withColumn(number, CARRIER_NUMBER.read(name)), number)
     faults = {"no carrier number": f"{number} IS NULL"} | too_long(tables.CARRIER.widths)
 
-    def most_used(valid: DataFrame) -> Screened:
-        chosen = valid.groupBy(number).agg(F.expr(f"min(struct(-count, {name})).{name} AS {name}"))
+    def one_name_each(valid: DataFrame) -> Screened:
+        chosen = most_used(valid, number, name, weight="count")
         outvoted = F.lit("less used spelling of a carrier number")
         return Screened(chosen, lambda: valid.join(chosen, name, "left_anti").withColumn(REASON, outvoted))
 
-    return screen(numbered, faults).then(most_used)
+    return screen(numbered, faults).then(one_name_each)
 
 
 def calendar(feeds: Tables, language: str) -> Screened:

@@ -1,10 +1,8 @@
-"""Writing warehouse tables into a draft, each as soon as the tables that it points at are there."""
+"""Writing warehouse tables into a draft."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -12,7 +10,6 @@ from starmart.functions.ages import DEFAULT_AS_OF
 from starmart.operators.declared import Table
 from starmart.operators.joins import lookup
 from starmart.operators.keys import with_member_keys
-from starmart.operators.rows import literal_rows
 from starmart.operators.screening import Screened
 from starmart.parallel import run_together
 from starmart.plans.warehouse import members, tables
@@ -22,75 +19,76 @@ from starmart.sources.store import Draft, quarantine_of
 
 
 class WarehouseBuild:
-    """Builds warehouse tables from staged `feeds`. Tables that the draft has finished are left as they are."""
+    """Builds warehouse tables, each with its quarantine, from staged `feeds`.
+
+    Tables that the draft took over from a stopped run are left as they are.
+    """
 
     def __init__(self, feeds: Tables, draft: Draft, as_of: date = DEFAULT_AS_OF) -> None:
         self._feeds = feeds
         self._draft = draft
         self._as_of = as_of
 
-    def dimensions(self, wanted: Iterable[Table] = tables.DIMENSIONS) -> None:
-        """Write the `wanted` dimensions, which must include those that they look keys up in."""
-        wanted = set(wanted)
-        writers = {
-            tables.AGE_BAND: self._age_bands,
-            tables.CITY: self._cities,
-            tables.CARRIER: self._carriers,
-            tables.PRODUCT: self._products,
-            tables.STORE: self._stores,
-            tables.SELLER: self._sellers,
-            tables.CUSTOMER: self._customers,
-            tables.CALENDAR: self._calendar,
-        }
-        waits_for = {tables.STORE: tables.CITY, tables.CUSTOMER: tables.CITY, tables.SELLER: tables.STORE}
-
-        def write_with_followers(table: Table | None) -> None:
-            if table:
-                writers[table]()
-            followers = [other for other in wanted if waits_for.get(other) == table]
-            run_together(self._draft.spark, [partial(write_with_followers, other) for other in followers])
-
-        write_with_followers(None)
+    def dimensions(self) -> None:
+        """Write all eight dimensions. Those that do not point at each other are written side by side."""
 
-    def fact(self) -> None:
-        """Write the fact and its quarantine. All dimensions must be there."""
-        if not {tables.FACT.name, quarantine_of(tables.FACT.name)} <= self._draft.finished:
-            self._write(tables.FACT, fact_rows(self._feeds, self._draft))
+        def staff() -> None:
+            self.stores()
+            self.sellers()
+
+        def located() -> None:
+            self.cities()
+            run_together(self._draft.spark, [staff, self.customers])
+
+        run_together(self._draft.spark, [located, self.products, self.carriers, self.calendar, self.age_bands])
 
-    def _age_bands(self) -> None:
+    def age_bands(self) -> None:
+        """Write the age bands."""
         self._draft.replace(tables.AGE_BAND.name, members.age_bands(self._draft.spark))
 
-    def _cities(self) -> None:
+    def cities(self) -> None:
+        """Write the cities."""
         self._write_members(tables.CITY, members.cities(self._feeds["cidades"]))
 
-    def _products(self) -> None:
+    def products(self) -> None:
+        """Write the products."""
         self._write_members(tables.PRODUCT, members.products(self._feeds["produtos"]))
 
-    def _stores(self) -> None:
+    def stores(self) -> None:
+        """Write the stores, after the cities."""
         stores = members.stores(self._feeds["lojas"], self._draft[tables.CITY.name])
         self._write_members(tables.STORE, stores, parent=tables.CITY)
 
-    def _sellers(self) -> None:
+    def sellers(self) -> None:
+        """Write the sellers, after the stores."""
         sellers = members.sellers(self._feeds["vendedores"], self._draft[tables.STORE.name])
         self._write_members(tables.SELLER, sellers, parent=tables.STORE)
 
-    def _customers(self) -> None:
+    def customers(self) -> None:
+        """Write the customers, after the cities."""
         customers = members.customers(self._feeds["clientes"], self._as_of)
         self._write_members(tables.CUSTOMER, customers, parent=tables.CITY)
 
-    def _carriers(self) -> None:
+    def carriers(self) -> None:
+        """Write the carriers, with the unknown member first."""
+
         def keyed(names: DataFrame) -> DataFrame:
             surrogate, name = tables.CARRIER.columns
             named = with_member_keys(names, name, surrogate, after=members.UNKNOWN_CARRIER_KEY)
-            unknown = (members.UNKNOWN_CARRIER_KEY, members.UNKNOWN_CARRIER)
-            return literal_rows(self._draft.spark, dict(named.dtypes), [unknown]).union(named)
+            return members.unknown_carrier(self._draft.spark).union(named)
 
         self._write(tables.CARRIER, members.named_carriers(self._feeds["entregas"]).map(keyed))
 
-    def _calendar(self) -> None:
+    def calendar(self) -> None:
+        """Write the calendar."""
         days = members.observed_dates(self._feeds["pedidos"], self._feeds["entregas"])
         self._draft.replace(tables.CALENDAR.name, tables.CALENDAR.conform(members.calendar(days)))
 
+    def fact(self) -> None:
+        """Write the fact, after all dimensions."""
+        if not {tables.FACT.name, quarantine_of(tables.FACT.name)} <= self._draft.finished:
+            self._write(tables.FACT, fact_rows(self._feeds, self._draft))
+
     def _write_members(self, dimension: Table, screened: Screened, parent: Table | None = None) -> None:
         def keyed(accepted: DataFrame) -> DataFrame:
             rows = with_member_keys(accepted, tables.natural_key(dimension), dimension.key)

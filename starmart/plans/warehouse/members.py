@@ -88,6 +88,11 @@ def latest_customers(extracts: DataFrame, as_of: date) -> Screened:
     return valid_customer_rows(extracts).map(latest)
 
 
+def unknown_carrier(spark: SparkSession) -> DataFrame:
+    """The one row that the carrier dimension always has."""
+    return literal_rows(spark, tables.CARRIER.types, [(UNKNOWN_CARRIER_KEY, UNKNOWN_CARRIER)])
+
+
 def named_carriers(deliveries: DataFrame) -> Screened:
     """The distinct carrier names on any delivery, in upper case. The unknown member is not among them."""
 

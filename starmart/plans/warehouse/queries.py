@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.ages import DEFAULT_AS_OF
-from starmart.operators.declared import Table
-from starmart.operators.rows import literal_rows, row_counts
+from starmart.operators.rows import row_counts
 from starmart.plans.quarantine import quarantine_counts
 from starmart.plans.staging import typed
 from starmart.plans.warehouse import members, orders, sales, tables
@@ -25,7 +25,7 @@ from starmart.sources.store import TableStore
 
 def dim_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the age bands, and count the customers in each."""
-    bands = _published(spark, data_dir, tables.AGE_BAND)[tables.AGE_BAND.name]
+    bands = _published(spark, data_dir, WarehouseBuild.age_bands)[tables.AGE_BAND.name]
     spread = DerivedStar(open_folder(spark, data_dir)).customers.groupBy("sk_faixa_etaria").count()
     counted = bands.join(spread, "sk_faixa_etaria", "left")
     return counted.selectExpr(*bands.columns, "coalesce(count, 0) AS customers")
@@ -33,37 +33,38 @@ def dim_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the city dimension."""
-    return _published(spark, data_dir, tables.CITY)[tables.CITY.name]
+    return _published(spark, data_dir, WarehouseBuild.cities)[tables.CITY.name]
 
 
 def dim_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the carrier dimension."""
-    return _published(spark, data_dir, tables.CARRIER)[tables.CARRIER.name]
+    return _published(spark, data_dir, WarehouseBuild.carriers)[tables.CARRIER.name]
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the product dimension."""
-    return _published(spark, data_dir, tables.PRODUCT)[tables.PRODUCT.name]
+    return _published(spark, data_dir, WarehouseBuild.products)[tables.PRODUCT.name]
 
 
 def dim_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the store dimension, and show it with the id of each store's city."""
-    return PublishedStar(_published(spark, data_dir, tables.CITY, tables.STORE)).stores
+    return PublishedStar(_published(spark, data_dir, WarehouseBuild.cities, WarehouseBuild.stores)).stores
 
 
 def dim_seller(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the seller dimension, and show it with the id of each seller's store."""
-    return PublishedStar(_published(spark, data_dir, tables.CITY, tables.STORE, tables.SELLER)).sellers
+    steps = (WarehouseBuild.cities, WarehouseBuild.stores, WarehouseBuild.sellers)
+    return PublishedStar(_published(spark, data_dir, *steps)).sellers
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the customer dimension, and show it with the id of each customer's city."""
-    return PublishedStar(_published(spark, data_dir, tables.CITY, tables.CUSTOMER)).customers
+    return PublishedStar(_published(spark, data_dir, WarehouseBuild.cities, WarehouseBuild.customers)).customers
 
 
 def dim_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the calendar of the order and delivery dates that occur."""
-    return _published(spark, data_dir, tables.CALENDAR)[tables.CALENDAR.name]
+    return _published(spark, data_dir, WarehouseBuild.calendar)[tables.CALENDAR.name]
 
 
 def order_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +119,7 @@ def warehouse_increment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extend_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the customers, update them from later extracts, and show each one's key before and after."""
-    warehouse = _published(spark, data_dir, tables.CITY, tables.CUSTOMER)
+    warehouse = _published(spark, data_dir, WarehouseBuild.cities, WarehouseBuild.customers)
     before = warehouse[tables.CUSTOMER.name].selectExpr("id_cliente", "sk_cliente AS sk_before")
     update_customers(open_folder(spark, data_dir)[CUSTOMER_EXTRACTS], warehouse)
     keys = ("id_cliente", "sk_before", "sk_cliente")
@@ -137,7 +138,7 @@ def dimension_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.STORE: star.stores,
         tables.SELLER: star.sellers,
         tables.CITY: star.cities,
-        tables.CARRIER: named.union(literal_rows(spark, dict(named.dtypes), [[members.UNKNOWN_CARRIER]])),
+        tables.CARRIER: named.union(members.unknown_carrier(spark).select(*named.columns)),
         tables.AGE_BAND: members.age_bands(spark),
         tables.CALENDAR: star.dates,
     }
@@ -155,9 +156,11 @@ def _loaded(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) ->
     return warehouse
 
 
-def _published(spark: SparkSession, data_dir: str, *dimensions: Table) -> TableStore:
+def _published(spark: SparkSession, data_dir: str, *steps: Callable[[WarehouseBuild], None]) -> TableStore:
     warehouse = TableStore.temporary(spark, "warehouse")
     draft = warehouse.draft()
-    WarehouseBuild(open_folder(spark, data_dir), draft).dimensions(dimensions)
+    build = WarehouseBuild(open_folder(spark, data_dir), draft)
+    for step in steps:
+        step(build)
     draft.publish()
     return warehouse

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.amounts import TOTAL, total, total_or_zero
+from starmart.functions.amounts import AMOUNT, TOTAL, freight_share, total, total_or_zero
 from starmart.operators.joins import lookup
+from starmart.operators.running import running_totals
 from starmart.plans.staging import typed
 from starmart.plans.warehouse.members import UNKNOWN_CARRIER
 from starmart.plans.warehouse.star import Star
@@ -70,6 +71,23 @@ def shipping_lanes(star: Star) -> DataFrame:
     return lanes.selectExpr("* EXCEPT (mean_days)", share, "mean_days")
 
 
+def balanced_freight(feeds: Tables) -> DataFrame:
+    """Each order's freight spread over the products that it buys, by units, so that no cent is lost or added.
+
+    The fact's shares are each rounded on their own, so 10.00 over three lines becomes 9.99. Here it is the freight
+    up to each product that is rounded, and a share is the step from the product before. Returns carry no freight.
+    """
+    lines = typed.order_lines(feeds["itens_pedidos"], "quantidade").where("quantidade > 0")
+    bought = lines.groupBy("id_pedido", "id_produto").agg(F.sum("quantidade").alias("units"))
+    cumulated = running_totals(bought, ["id_pedido", "id_produto"], {"so_far": "units"})
+    spans = cumulated.groupBy("id_pedido").agg(F.expr("min(so_far - units) AS start"), F.sum("units").alias("whole"))
+    deliveries = typed.deliveries(feeds["entregas"]).distinct()
+    charges = deliveries.groupBy("id_pedido").agg(total_or_zero("custo_frete").try_cast(AMOUNT).alias("charged"))
+    through, before = (freight_share("charged", f"({end} - start)", "whole") for end in ("so_far", "so_far - units"))
+    shares = lookup(cumulated, spans.join(charges.dropna(), "id_pedido"), "id_pedido")
+    return shares.select(*bought.columns, (through - before).cast(AMOUNT).alias("freight"))
+
+
 def booked_and_delivered(star: Star) -> DataFrame:
     """Net sales by month of order and by month of delivery, and the running balance between the two."""
     flows = star.sales.groupBy(

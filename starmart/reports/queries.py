@@ -78,6 +78,11 @@ def shipping_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
     return logistics.shipping_lanes(_star(spark, data_dir))
 
 
+def balanced_freight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Freight per order and product, in shares that add up to exactly what was charged."""
+    return logistics.balanced_freight(open_folder(spark, data_dir))
+
+
 def booked_vs_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net sales by month of order and of delivery, with the undelivered balance."""
     return logistics.booked_and_delivered(_star(spark, data_dir))

@@ -40,6 +40,11 @@ PARTLY_STATED = {
         "SELECT 'unknown ' || coluna, sum(fact_rows) FROM stated GROUP BY 1",
         "SELECT fault, fact_rows FROM result WHERE fault LIKE 'unknown%'",
     ),
+    "balanced_freight": (
+        "charged_freight",
+        "SELECT id_pedido, charged FROM stated",
+        "SELECT id_pedido, sum(freight) FROM result GROUP BY 1",
+    ),
     "approx_dominant_keys": (
         "typed_orders",
         "SELECT mode(id_vendedor) FROM stated",

@@ -65,6 +65,13 @@ def test_an_order_is_in_transit_until_the_day_before_its_last_delivery(feeds):
     assert stock == ["1;1;1", "1;2;2", "1;5;1", "1;9;0", "2;1;0", "2;2;0", "2;5;0", "2;9;0"]
 
 
+def test_balanced_freight_loses_no_cent(feeds):
+    sold = ["1;1;1;;", "1;2;1;;", "1;3;1;;", "1;4;-1;;", "2;1;1;;", "2;1;2;;", "2;2;1;;", "3;1;1;;"]
+    given = feeds(itens_pedidos=sold, entregas=["1;1;;;10", "1;1;;;10", "2;2;;;1", "3;2;;;3"])
+    expected = ["1;1;1;3.33", "1;2;1;3.34", "1;3;1;3.33", "2;1;3;3.00", "2;2;1;1.00"]
+    assert lines(logistics.balanced_freight(given)) == expected
+
+
 def test_a_move_counts_from_the_first_midnight_that_it_sees(feeds):
     moves = [(at(2), "2"), (at(2) + timedelta(microseconds=1), "1"), (at(3) - timedelta(hours=1), "3")]
     given = feeds(
