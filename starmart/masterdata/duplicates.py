@@ -1,8 +1,8 @@
 """Customer ids that probably belong to one person.
 
 Two customers born on the same day match if their names are equal, or if they live in the same known city and
-their names are one edit apart. Names are never compared pair by pair, so a placeholder birth date that a third
-of all customers share costs no more than any other.
+their names are one edit apart. Names are never compared pair by pair, so the work stays linear even when a third
+of all customers share a placeholder birth date.
 """
 
 from __future__ import annotations

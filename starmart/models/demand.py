@@ -20,6 +20,8 @@ _TRADING_DAYS = 300
 _PRIOR_UNITS = 100
 _DAY_PRIOR_UNITS = 1000
 _GROWTH_LIMITS = (0.5, 2.0)
+# The loads check no ranges, so a day counts for at most this many of its category's median days.
+_MOST_TIMES_MEDIAN = 20
 
 
 def forecast(daily_units: DataFrame, cutoff: date, days: int) -> DataFrame:
@@ -27,8 +29,11 @@ def forecast(daily_units: DataFrame, cutoff: date, days: int) -> DataFrame:
 
     `daily_units` has `category`, `data_pedido` and `units`; a day without a row sold nothing.
     """
-    history = daily_units.where(F.col("data_pedido") < cutoff).withColumn(
-        "days_ago", F.datediff(F.lit(cutoff), "data_pedido")
+    limit = f"{_MOST_TIMES_MEDIAN} * median(abs(units)) OVER (PARTITION BY category)"
+    history = daily_units.where(F.col("data_pedido") < cutoff).select(
+        "category",
+        F.datediff(F.lit(cutoff), "data_pedido").alias("days_ago"),
+        F.expr(f"sign(units) * least(abs(units), {limit}) AS units"),
     )
     level = f"greatest(sum(if(days_ago <= {_YEAR}, units, 0)), 0) / least(max(days_ago), {_YEAR}) AS level"
     ahead = F.explode(F.sequence(F.lit(cutoff), F.lit(cutoff + timedelta(days - 1)))).alias("data")

@@ -1,4 +1,4 @@
-"""The streaming jobs, replayed over a folder of Parquet tables with one stop and restart on the way.
+"""The streaming jobs, replayed over a folder of Parquet tables and stopped and resumed between batches.
 
 Each returns the table that the job leaves in the scratch space.
 """

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,38 +23,26 @@ def read_stream(spark: SparkSession, table: str, folder: str) -> DataFrame:
 class Replay:
     """Stored tables as streams, for a backfill or to rehearse a job's recovery.
 
-    All rows are dealt, unchanged, into as many batches as `sittings` add up to. Neighboring rows go to different
-    batches, so a job sees them thoroughly out of order. It is stopped after each sitting's number of batches,
-    and started again for the next.
+    All rows are dealt, unchanged, into a number of `batches`. Neighboring rows go to different batches, so a job
+    sees them thoroughly out of order.
     """
 
-    def __init__(
-        self, spark: SparkSession, tables: Tables, names: Iterable[str], sittings: Sequence[int] = (2, 1)
-    ) -> None:
+    def __init__(self, spark: SparkSession, tables: Tables, names: Iterable[str], batches: int = 3) -> None:
         self._folder = Folder(spark, scratch_path(spark, "replay"))
-        self._sittings = sittings
+        self._batches = batches
         self.streams = {
             name: read_stream(spark, name, self._folder.create_folder(f"arrived/{name}")) for name in names
         }
         run_together(spark, [partial(self._deal, name, tables[name]) for name in self.streams])
 
     def through(self, job: DataStreamWriter) -> None:
-        """Run a job on `streams` until it has processed every batch."""
-        batch = 0
-        for length in self._sittings:
+        """Feed every batch to a job on `streams`. It stops after each one, and resumes from its saved progress."""
+        for batch in range(self._batches):
             self._deliver(batch)
-            query = job.start()
-            try:
-                query.processAllAvailable()
-                for later in range(batch + 1, batch + length):
-                    self._deliver(later)
-                    query.processAllAvailable()
-            finally:
-                query.stop()
-            batch += length
+            job.trigger(availableNow=True).start().awaitTermination()
 
     def _deal(self, name: str, rows: DataFrame) -> None:
-        turn = f"pmod(monotonically_increasing_id(), {sum(self._sittings)}) AS batch"
+        turn = f"pmod(monotonically_increasing_id(), {self._batches}) AS batch"
         rows.selectExpr("*", turn).write.parquet(f"{self._folder.path}/pending/{name}", partitionBy="batch")
         if not self._folder.list(f"pending/{name}"):
             # An empty table still makes one batch, so that the job publishes its tables.

@@ -138,6 +138,13 @@ def test_forecast_learns_a_yearly_closing_day_and_ignores_the_future(table):
     assert [units for *_, units in found] == pytest.approx([1000, 0, 0, 0], abs=60)
 
 
+def test_one_absurd_quantity_does_not_wreck_the_forecast(table):
+    sales = [("A", date(2022, 10, 1) + timedelta(n), 2**31 - 1 if n == 100 else 50) for n in range(731)]
+    daily = table("category string, data_pedido date, units bigint", sales)
+    found = rows(demand.forecast(daily, date(2024, 10, 1), 7), "forecast_units")
+    assert [units for (units,) in found] == pytest.approx([50] * 7, rel=0.2)
+
+
 def test_categories_are_predicted_from_other_products(spark, folder):
     result = queries.product_category_fill(spark, str(folder)).toPandas()
     labeled = result.dropna(subset="known_category")
