@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.amounts import discount_amount, freight_share, gross_amount, net_amount
-from starmart.operators.joins import left_join_many, lookup
+from starmart.operators.joins import join_large, left_join_many, lookup
 from starmart.operators.rows import keep_present
 from starmart.plans.staging import typed
 from starmart.sources.raw import Tables
@@ -85,7 +85,7 @@ def _shipments(orders: DataFrame, delivery_rows: DataFrame) -> DataFrame:
 
 def _sold(lines: DataFrame, shipments: DataFrame, quantities: DataFrame) -> DataFrame:
     # Every order has a quantity. As a left join, though, Spark drops it from plans that use no freight.
-    joined = lookup(lookup(lines, shipments, "id_pedido"), quantities, "id_pedido", "left")
+    joined = lookup(join_large(lines, shipments, "id_pedido"), quantities, "id_pedido", "left")
     return joined.withColumns(
         {
             "valor_frete": freight_share("custo_frete", "quantidade", "order_quantity"),

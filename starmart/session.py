@@ -16,6 +16,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m",
     # Feeds take ten times their file size in memory. Going by file size, Spark would broadcast millions of rows.
     "spark.sql.sources.fileCompressionFactor": "10",
+    # With sizes estimated that way, this lets a dimension of a few hundred thousand members spare a fact its shuffle.
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
     # Reading text values costs far more than opening a file, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
     # Accepted and quarantined rows are written side by side without being sorted apart first.
