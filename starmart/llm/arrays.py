@@ -32,6 +32,13 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
+def distinct_pairs(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different pairs of two columns of 31-bit numbers, in order, and how often each occurs."""
+    keys = np.sort(firsts.astype(np.int64) << 32 | seconds)
+    starts = run_starts(keys)
+    return keys[starts] >> 32, keys[starts] & (1 << 32) - 1, np.diff(starts, append=len(keys))
+
+
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose `sizes` add up to at most `limit`. An element beyond that is a slice of its own."""
     offsets = offsets_of(sizes)

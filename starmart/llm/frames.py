@@ -34,6 +34,11 @@ def row_key(id_col: str, text_col: str) -> dict[str, Column]:
     return dict(zip(ROW_KEY, [F.xxhash64(id_col), F.xxhash64(text_col)]))
 
 
+def draw(*columns: Column | str) -> Column:
+    """A number from 0 to 1 that looks random but depends only on `columns`, so that a sample can be taken again."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
+
+
 def free_name(rows: DataFrame, name: str) -> str:
     """`name`, lengthened until no column of `rows` has it."""
     taken = {column.lower() for column in rows.columns}
@@ -100,13 +105,27 @@ def map_batches(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]],
     schema = to_arrow_schema(StructType.fromDDL(fields))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in function(batches):
-            if columns:
-                yield pa.record_batch([pa.array(x, field.type) for x, field in zip(columns, schema)], schema=schema)
+        yield from (_as_batch(columns, schema) for columns in function(batches) if columns)
 
     return rows.mapInArrow(_named_as(apply, function), fields)
 
 
+def map_groups(function: Callable[..., list], fields: str, keys: list[str], *tables: DataFrame) -> DataFrame:
+    """`applyInArrow` over the groups of one table, or of two together. `function` returns a list of columns.
+
+    A group is few bytes and much work, so the partitions are fixed instead of being merged by size.
+    """
+    spark = tables[0].sparkSession
+    export_package(spark)
+    schema = to_arrow_schema(StructType.fromDDL(fields))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    first, *others = (table.repartition(partitions, *keys).groupBy(*keys) for table in tables)
+    if others:
+        both = _named_as(lambda one, other: pa.table(_as_batch(function(one, other), schema)), function)
+        return first.cogroup(*others).applyInArrow(both, fields)
+    return first.applyInArrow(_named_as(lambda one: pa.table(_as_batch(function(one), schema)), function), fields)
+
+
 def sliced(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches cut to about `size` bytes of `column`. A row is never cut."""
     for batch in batches:
@@ -123,6 +142,10 @@ def export_package(spark: SparkSession) -> None:
         context.environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
 
 
+def _as_batch(columns: list, schema: pa.Schema) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(column, field.type) for column, field in zip(columns, schema)], schema=schema)
+
+
 def _named_as(wrapper: Callable, function: Callable) -> Callable:
     """Plans show a Python step under its function's name."""
     wrapper.__name__ = getattr(function, "func", function).__name__

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.decontamination import find_leaks
+from starmart.llm.embeddings import near_duplicate_vectors
 from starmart.llm.frames import as_bytes
+from starmart.llm.language import identify_languages, train_language_model
 from starmart.llm.line_chunks import remove_repeated_chunks
 from starmart.llm.packing import pack_sequences, pieces_of
 from starmart.llm.sharding import Ring, assign_shards
 from starmart.llm.simhash import near_duplicates
 from starmart.llm.substrings import remove_repeated_substrings
+from starmart.llm.toxicity import score_toxicity, train_toxicity_model
 from starmart.llm.urls import ALLOW, BLOCK, judge_urls, page_links
 from starmart.operators.rows import literal_rows
 from starmart.session import prepare
@@ -34,11 +38,30 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return prepare(spark).read.parquet(f"{folder}/{name}.parquet")
 
 
+def read_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark's items are single texts, in which the answer follows the question."""
+    return read_table(spark, folder, "benchmark").selectExpr("item_id", "text AS question", "string(NULL) AS answer")
+
+
+def held_out_of_language_model() -> Column:
+    return _in_fold(2, of=4)
+
+
+def held_out_of_toxicity_model() -> Column:
+    return _in_fold(0, of=5)
+
+
 def line_chunk_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """The documents without their repeated blocks of lines, and how much each lost."""
     return remove_repeated_chunks(read_table(spark, folder, "documents"))
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document quotes the benchmark, and the evidence for each quoted item."""
+    searched = find_leaks(read_table(spark, folder, "documents"), read_benchmark(spark, folder))
+    return searched.selectExpr("doc_id", "contaminated", "size(leaks) AS n_leaks", "leaks")
+
+
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint, in hexadecimal, and its group of near duplicates."""
     grouped = near_duplicates(read_table(spark, folder, "documents"))
@@ -56,6 +79,22 @@ def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity. Labels give the confirmed texts and the prior; no text is taught as clean."""
+    docs, held_out = read_table(spark, folder, "documents"), held_out_of_toxicity_model()
+    labels = read_table(spark, folder, "labels").where(~held_out)
+    prior = labels.selectExpr("coalesce(avg(double(toxic = 1)), 0D)").first()[0]
+    confirmed = docs.join(labels.where("toxic = 1"), "doc_id", "left_semi")
+    scored = score_toxicity(docs, train_toxicity_model(confirmed, docs.where(~held_out), prior))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's number of near duplicates and its group, with the recall that the audit measured."""
+    grouped = near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+    return grouped.select("vec_id", "n_links", "component_id", "kept", "audited_recall")
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return packing_manifest(read_table(spark, folder, "documents"))
@@ -83,9 +122,21 @@ def ring_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, by a model learned from those that are not held out."""
+    docs, held_out = read_table(spark, folder, "documents"), held_out_of_language_model()
+    identified = identify_languages(docs, train_language_model(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page is allowed or blocked, by its own rule or by that of an alias."""
     pages = read_table(spark, folder, "pages")
     rules = literal_rows(spark, dict.fromkeys(("host", "path", "verdict"), "string"), URL_RULES)
     judged = judge_urls(pages, rules, page_links(pages))
     return judged.select("page_id", "host", "path", "rule", "verdict", "blocked_alias")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Null for a null id, which is thus neither held out nor learned from."""
+    return F.crc32(F.col("doc_id").cast("string")) % of == fold
