@@ -48,18 +48,20 @@ def freight_share(freight: str, quantity: str, order_quantity: str) -> Column:
 def written_price_total(price_text: str, quantity: str, result_type: str) -> Column:
     """Quantity times a readable price as it is written, without first rounding the price to cents.
 
-    A long price exceeds Spark's 38 digits. It is multiplied in two pieces: its whole thousandths, and the
-    next 27 places, of which only the thousandths that they carry over can reach the cents.
+    A long price exceeds Spark's 38 digits. Its whole thousandths are multiplied at once. All further places are
+    multiplied nine at a time from the right, and only the thousandths that they carry over can reach the cents.
     """
     price = f"replace(trim({price_text}), ',', '.')"
     units = f"abs(cast({quantity} AS decimal(10,0)))"
     head = f"try_cast('0' || regexp_extract({price}, '([0-9]*[.][0-9]{{0,3}}|[0-9]+)') AS decimal(20,3))"
-    tail = f"try_cast('0.' || regexp_extract({price}, '[.][0-9]{{3}}([0-9]{{1,27}})') AS decimal(27,27))"
+    groups = f"regexp_extract_all(regexp_extract({price}, '[.][0-9]{{3}}([0-9]+)'), '[0-9]{{1,9}}', 0)"
+    step = f"(carry, digits) -> (bigint(rpad(digits, 9, '0')) * abs(bigint({quantity})) + carry) DIV 1000000000"
+    carried = f"cast(aggregate(reverse({groups}), 0L, {step}) AS decimal(10,0))"
     sign = f"if(startswith({price}, '-') = ({quantity} < 0), 1, -1)"
     return F.expr(
         f"""if(length({price_text}) <= {_SHORT_PRICE},
                try_cast(try_cast({price} AS decimal(27,13)) * {quantity} AS {result_type}),
-               try_cast(({head} * {units} + floor({tail} * {units}) * 0.001) * {sign} AS {result_type}))"""
+               try_cast(({head} * {units} + {carried} * 0.001) * {sign} AS {result_type}))"""
     )
 
 

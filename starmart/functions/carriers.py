@@ -17,8 +17,7 @@ def leading_number(name: str) -> Column:
 
 
 def core_name(name: str) -> Column:
-    """A name without its number, case, accents, punctuation, company form and any note after a spaced dash."""
-    without_note = rf"substring_index(lower({name}), ' - ', 1)"
-    unaccented = rf"regexp_replace(translate({without_note}, '{_ACCENTED}', '{_PLAIN}'), r'\p{{M}}', '')"
+    """The words of a whole name, without its number, case, accents, punctuation and closing company form."""
+    unaccented = rf"regexp_replace(translate(lower({name}), '{_ACCENTED}', '{_PLAIN}'), r'\p{{M}}', '')"
     words = rf"trim(regexp_replace({unaccented}, r'[^\p{{L}}\p{{N}}]+', ' '))"
     return F.expr(f"regexp_replace({words}, '^[0-9]+ ?|( ({'|'.join(_COMPANY_FORMS)})){{1,3}}$', '')")

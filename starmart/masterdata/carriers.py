@@ -7,26 +7,32 @@ from pyspark.sql import functions as F
 
 from starmart.functions.carriers import core_name, leading_number
 from starmart.operators.joins import lookup
-from starmart.operators.rows import computed_once
 from starmart.operators.versions import most_used
 from starmart.plans.warehouse.members import UNKNOWN_CARRIER
+from starmart.sources.scratch import materialize
 
 _UNKNOWN_CORES = "'', 'nao informado'"
+# A number is taken for a slip where the same name is written more than this many times as often with another.
+_SLIP_RATIO = 3
 
 
 def group_spellings(deliveries: DataFrame) -> DataFrame:
     """Each distinct `transportadora` with its `deliveries`, and the number and name of the carrier it means.
 
-    Spellings with the same core name belong to the number that this name is most often written with. That
-    places those without a number, corrects a mistyped number, and keeps a renamed carrier together, while a
-    stray row can never fuse two carriers. A name that never has a number is a carrier of its own. Each carrier
-    is named by its most used spelling; blank names fall to the unknown member.
+    Spellings with the same core name belong to the number that this name is most often written with, unless they
+    are well attested with a number of their own. That places those without a number, corrects a mistyped number,
+    and keeps a renamed carrier together, while a stray row can never fuse two carriers. A name that never has a
+    number is a carrier of its own, unless it starts with a name that is used at least as much: then the rest is a
+    note. Each carrier is named by its most used spelling; blank names fall to the unknown member.
     """
     counted = deliveries.select("transportadora").dropna().groupBy("transportadora").count()
     parts = {"core": core_name("transportadora"), "number": leading_number("transportadora")}
-    spellings = computed_once(counted.withColumns(parts), *parts)
-    usual = most_used(spellings.where("core != ''"), "core", "number", weight="count").toDF("core", "usual_number")
-    numbered = lookup(spellings, usual, "core", "left").withColumn("number", F.coalesce("usual_number", "number"))
+    spellings = materialize(_without_notes(materialize(counted.withColumns(parts), "spellings")), "spellings")
+    uses = spellings.where("core != '' AND number IS NOT NULL").groupBy("core", "number").agg(F.sum("count").alias("uses"))
+    usual = uses.groupBy("core").agg(F.expr("min_by(struct(number, uses), struct(-uses, number)) AS usual"))
+    compared = lookup(lookup(spellings, usual, "core", "left"), uses, ["core", "number"], "left")
+    number = f"if(number IS NULL OR uses * {_SLIP_RATIO} < usual.uses, usual.number, number)"
+    numbered = compared.withColumn("number", F.expr(number))
     assigned = numbered.selectExpr(
         "*",
         f"coalesce('#' || number, if(core IN ({_UNKNOWN_CORES}), '', core)) AS carrier",
@@ -39,3 +45,16 @@ def group_spellings(deliveries: DataFrame) -> DataFrame:
         "number AS id_transportadora",
         f"if(carrier = '', '{UNKNOWN_CARRIER}', name) AS nome_transportadora",
     )
+
+
+def _without_notes(spellings: DataFrame) -> DataFrame:
+    """Shorten each core name that never has a number to the name that it starts with, if the data show one.
+
+    That is the longest such name with a number, or else the most used one.
+    """
+    cores = spellings.groupBy("core").agg(F.sum("count").alias("uses"), F.expr("count(number) > 0 AS numbered"))
+    lengths = cores.where("NOT numbered").withColumn("words", F.expr("explode(sequence(1, size(split(core, ' '))))"))
+    starts = lengths.selectExpr("core AS whole", "uses AS own_uses", "substring_index(core, ' ', words) AS core", "words")
+    best = F.expr("max_by(core, struct(if(numbered, words, 0), uses, -words)) AS name")
+    names = lookup(starts, cores, "core").where("uses >= own_uses").groupBy(F.col("whole").alias("core")).agg(best)
+    return lookup(spellings, names, "core", "left").withColumn("core", F.coalesce("name", "core")).drop("name")

@@ -14,8 +14,8 @@ from starmart.plans.warehouse.star import Star
 from starmart.sources.raw import Tables
 from starmart.sources.scratch import materialize
 
-# A product needs this many lines in a year to be its own standard.
-_MIN_LINES = 8
+# With this many other lines in a year, a product's own lines and the defaults each make half of its standard.
+_HALF_WEIGHT_LINES = 3
 # The distance from the first to the third quartile of a normal distribution, in standard deviations.
 _QUARTILE_SPAN = 1.349
 
@@ -43,9 +43,9 @@ def score_lines(feeds: Tables, star: Star) -> DataFrame:
     """Every typed order line with a score for its price, its quantity and its discount.
 
     A score is the distance from the median of the product's lines in the same year, in robust standard
-    deviations, so a few absurd lines cannot hide each other. A rarely sold product is held against its list
-    price, one unit and no discount. `score` is the highest of the three and `signal` names it; above 5 or so a
-    line deserves a look. An unreadable price or quantity has no score.
+    deviations, so a few absurd lines cannot hide each other. The fewer lines a product has, the more that standard
+    leans on its list price, one unit and no discount. `score` is the highest of the three and `signal` names it;
+    above 5 or so a line deserves a look. An unreadable price or quantity has no score.
     """
     years = typed.single_orders(feeds["pedidos"]).selectExpr("id_pedido", "year(data_pedido) AS ano")
     shown = ("id_pedido", "id_produto", "quantidade", "preco_unitario", "desconto")
@@ -66,12 +66,12 @@ def score_lines(feeds: Tables, star: Star) -> DataFrame:
 def _standards(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Per product and year, the usual value and the spread of each signal."""
     quartiles = (F.expr(f"percentile_approx({name}, array(0.25, 0.5, 0.75), 200) AS {name}") for name in _SIGNALS)
-    groups = lines.groupBy("id_produto", "ano").agg(F.expr(f"count(*) >= {_MIN_LINES} AS enough"), *quartiles)
+    weight = F.expr(f"1 - 1 / (1 + pow((count(*) - 1) / {_HALF_WEIGHT_LINES}, 2)) AS weight")
+    groups = lines.groupBy("id_produto", "ano").agg(weight, *quartiles)
     columns = []
     for name, signal in _SIGNALS.items():
-        spread = f"if(enough, ({name}[2] - {name}[0]) / {_QUARTILE_SPAN}D, NULL)"
         columns += [
-            f"if(enough, {name}[1], {signal.default}) AS usual_{name}",
-            f"greatest({spread}, {signal.least_spread}D) AS {name}_spread",
+            f"coalesce(weight * {name}[1] + (1 - weight) * {signal.default}, {name}[1]) AS usual_{name}",
+            f"greatest(weight * ({name}[2] - {name}[0]) / {_QUARTILE_SPAN}D, {signal.least_spread}D) AS {name}_spread",
         ]
     return groups.join(products, "id_produto", "left").selectExpr("id_produto", "ano", *columns)

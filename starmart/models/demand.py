@@ -1,8 +1,9 @@
 """Forecasting daily units per category.
 
-A forecast is the category's mean over the last year, times the chain's growth, times the chain's factors for
+A forecast is the category's share of the chain, times the chain's level and growth, times the chain's factors for
 the weekday and for the day of the year. The factors are learned from all categories together, where single days
-are far less noisy, and so pick up a yearly sale or a closed day without being told of it.
+are far less noisy, and so pick up a yearly sale or a closed day without being told of it. Every day of the history
+counts, by a weight that changes smoothly with its evidence and its age.
 """
 
 from __future__ import annotations
@@ -12,16 +13,21 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.sources.scratch import materialize
+
 _YEAR = 365
-_SEASON_YEARS = 3
-# A year teaches seasons only if it has sales on at least this many days, which a stray date or a start does not.
-_TRADING_DAYS = 300
+_SAME_WEEKDAY_A_YEAR_AGO = 364
+# For shares and growth, a year counts this much of the year after it.
+_RECENCY = "pow(0.25, year)"
 # A factor starts from this many units' worth of 1. A single day starts from ten times as many of its week's factor.
 _PRIOR_UNITS = 100
 _DAY_PRIOR_UNITS = 1000
-_GROWTH_LIMITS = (0.5, 2.0)
-# The loads check no ranges, so a day counts for at most this many of its category's median days.
-_MOST_TIMES_MEDIAN = 20
+# After this many days with sales within a year, it is half certain that the chain had opened and no date is stray.
+_OPENING_DAYS = 14
+# Growth measured over this many days counts half.
+_GROWTH_DAYS = 14
+# The loads check no ranges. A day of this many of its category's median days is as likely wrong as right.
+_DOUBTFUL_TIMES_MEDIAN = 25
 
 
 def forecast(daily_units: DataFrame, cutoff: date, days: int) -> DataFrame:
@@ -29,26 +35,15 @@ def forecast(daily_units: DataFrame, cutoff: date, days: int) -> DataFrame:
 
     `daily_units` has `category`, `data_pedido` and `units`; a day without a row sold nothing.
     """
-    limit = f"{_MOST_TIMES_MEDIAN} * median(abs(units)) OVER (PARTITION BY category)"
-    history = daily_units.where(F.col("data_pedido") < cutoff).select(
-        "category",
-        F.datediff(F.lit(cutoff), "data_pedido").alias("days_ago"),
-        F.expr(f"sign(units) * least(abs(units), {limit}) AS units"),
-    )
-    level = f"greatest(sum(if(days_ago <= {_YEAR}, units, 0)), 0) / least(max(days_ago), {_YEAR}) AS level"
+    history = _robust_history(daily_units, cutoff)
+    chain = materialize(_with_factors(_chain_days(history, cutoff)), "chain")
     ahead = F.explode(F.sequence(F.lit(cutoff), F.lit(cutoff + timedelta(days - 1)))).alias("data")
-    rows = _with_calendar(history.groupBy("category").agg(F.expr(level)).select("*", ahead))
-    chain = _chain_days(history, cutoff)
+    rows = _with_calendar(_shares(history, chain).select("*", ahead))
     weekdays = chain.groupBy("weekday").agg(F.first("weekday_factor").alias("weekday_factor"))
     seasons = chain.groupBy("day").agg(F.first("day_factor").alias("day_factor"))
-    growth = chain.selectExpr("max(if(year = 0, usual, NULL)) / max(if(year = 1, usual, NULL))").scalar()
     factored = rows.join(weekdays, "weekday", "left").join(seasons, "day", "left")
-    lowest, highest = _GROWTH_LIMITS
-    return factored.withColumn("growth", growth).selectExpr(
-        "category",
-        "data",
-        f"""level * least(greatest(coalesce(growth, 1), {lowest}D), {highest}D)
-                  * coalesce(weekday_factor, 1) * coalesce(day_factor, 1) AS forecast_units""",
+    return factored.withColumn("level", _next_level(chain).scalar()).selectExpr(
+        "category", "data", "share * level * coalesce(weekday_factor, 1) * coalesce(day_factor, 1) AS forecast_units"
     )
 
 
@@ -59,35 +54,78 @@ def backtest(daily_units: DataFrame, cutoff: date, days: int) -> DataFrame:
     return compared.selectExpr("category", "data", "coalesce(units, 0) AS actual_units", "forecast_units")
 
 
+def _robust_history(daily_units: DataFrame, cutoff: date) -> DataFrame:
+    """The days before `cutoff`, each drawn towards its category's median as far as it is unbelievable."""
+    before = daily_units.where(F.col("data_pedido") < cutoff).withColumns(
+        {
+            "days_ago": F.datediff(F.lit(cutoff), "data_pedido"),
+            "median": F.expr("median(abs(units)) OVER (PARTITION BY category)"),
+        }
+    )
+    doubt = _rising(f"pow(units / (median + 1) / {_DOUBTFUL_TIMES_MEDIAN}, 2)", 1)
+    return before.selectExpr(
+        "category",
+        "days_ago",
+        f"(days_ago - 1) DIV {_YEAR} AS year",
+        f"(1 - {doubt}) * units + {doubt} * median AS units",
+    )
+
+
 def _chain_days(history: DataFrame, cutoff: date) -> DataFrame:
-    """One row per day of the recent trading years, with that year's `usual` units and the day's factors."""
-    span = _SEASON_YEARS * _YEAR
-    every_day = history.sparkSession.range(1, span + 1, numPartitions=1).selectExpr("int(id)", "0L")
-    recent = history.where(f"days_ago <= {span}").select("days_ago", "units").union(every_day)
-    totals = recent.groupBy("days_ago").agg(F.expr("greatest(sum(units), 0) AS units"))
-    dated = totals.withColumns(
-        {"data": F.date_sub(F.lit(cutoff), "days_ago"), "year": F.expr(f"(days_ago - 1) DIV {_YEAR}")}
+    """One row per day of each year with sales: its `units`, its `weight` and that year's `usual` units."""
+    every_day = history.select("year").distinct().selectExpr(
+        "year", f"explode(sequence(int(year * {_YEAR} + 1), int((year + 1) * {_YEAR}))) AS days_ago", "0D AS units"
     )
-    years = _with_calendar(dated).selectExpr(
-        "*", "avg(units) OVER (PARTITION BY year) AS usual", "count_if(units > 0) OVER (PARTITION BY year) AS open"
+    sold = history.selectExpr("year", "days_ago", "greatest(units, 0)")
+    totals = every_day.union(sold).groupBy("year", "days_ago").agg(F.sum("units").alias("units"))
+    selling_days = f"count_if(units > 0) OVER (ORDER BY days_ago RANGE BETWEEN CURRENT ROW AND {_YEAR} FOLLOWING)"
+    weighted = totals.withColumns(
+        {"data": F.date_sub(F.lit(cutoff), "days_ago"), "weight": F.expr(_rising(selling_days, _OPENING_DAYS))}
     )
+    usual = "sum(weight * units) OVER (PARTITION BY year) / sum(weight) OVER (PARTITION BY year) AS usual"
+    return _with_calendar(weighted.where("weight > 0")).selectExpr("*", usual)
+
 
+def _with_factors(chain: DataFrame) -> DataFrame:
     def factor(expected: str, alike: str, fallback: str = "1", prior: int = _PRIOR_UNITS) -> str:
-        return f"(sum(units) OVER ({alike}) + {prior} * {fallback}) / (sum({expected}) OVER ({alike}) + {prior})"
+        sold, due = (f"sum(weight * {value}) OVER ({alike})" for value in ("units", expected))
+        return f"({sold} + {prior} * {fallback}) / ({due} + {prior})"
 
     same_date, nearby = "PARTITION BY day", "ORDER BY day RANGE BETWEEN 3 PRECEDING AND 3 FOLLOWING"
     # A date that never had a sale, although many were due, is a holiday. It says nothing about the days around it.
-    closed = f"sum(units) OVER ({same_date}) = 0 AND sum(usual) OVER ({same_date}) >= {_PRIOR_UNITS}"
-    expected = "if(closed, 0, usual * weekday_factor)"
-    day_factor = factor(expected, same_date, "week_factor", _DAY_PRIOR_UNITS)
+    many_due = _rising(f"sum(weight * usual * weekday_factor) OVER ({same_date})", _PRIOR_UNITS / 2)
+    expected = "open * usual * weekday_factor"
     return (
-        years.where(f"open >= {_TRADING_DAYS}")
-        .selectExpr("*", f"{factor('usual', 'PARTITION BY weekday')} AS weekday_factor", f"{closed} AS closed")
+        chain.selectExpr("*", f"{factor('usual', 'PARTITION BY weekday')} AS weekday_factor")
+        .selectExpr("*", f"if(sum(units) OVER ({same_date}) = 0, 1 - {many_due}, 1) AS open")
         .selectExpr("*", f"{factor(expected, nearby)} AS week_factor")
-        .selectExpr("*", f"if(closed, 0, {day_factor}) AS day_factor")
+        .selectExpr("*", f"open * {factor(expected, same_date, 'week_factor', _DAY_PRIOR_UNITS)} AS day_factor")
     )
 
 
+def _shares(history: DataFrame, chain: DataFrame) -> DataFrame:
+    """Each category's `share` of what the chain has sold since the category's first sale."""
+    first_sale = F.expr("max(if(units > 0, days_ago, NULL)) AS days_ago")
+    own = history.groupBy("category").agg(F.expr(f"sum({_RECENCY} * units) AS own"), first_sale)
+    since = chain.selectExpr("days_ago", f"sum({_RECENCY} * units) OVER (ORDER BY days_ago) AS whole")
+    return own.join(since, "days_ago", "left").selectExpr("category", "greatest(try_divide(own, whole), 0D) AS share")
+
+
+def _next_level(chain: DataFrame) -> DataFrame:
+    """Last year's usual units, times the growth from each day to the same weekday a year later."""
+    back = _SAME_WEEKDAY_A_YEAR_AGO
+    earlier = chain.selectExpr(f"days_ago - {back} AS days_ago", "units AS units_then", "weight AS weight_then")
+    pairs = chain.join(earlier, "days_ago", "left").selectExpr("*", f"weight * weight_then * {_RECENCY} AS paired")
+    ratio = f"(sum(paired * units) + {_PRIOR_UNITS}) / (sum(paired * units_then) + {_PRIOR_UNITS})"
+    growth = f"coalesce(pow({ratio}, {_rising('sum(paired)', _GROWTH_DAYS)}), 1)"
+    return pairs.selectExpr(f"coalesce(max(if(year = 0, usual, NULL)), 0) * {growth}")
+
+
+def _rising(evidence: str, half: float) -> str:
+    """SQL for a weight that rises smoothly from 0 to 1, and is one half where `evidence` equals `half`."""
+    return f"(1 - 1 / (1 + pow({evidence} / {half}D, 2)))"
+
+
 def _with_calendar(rows: DataFrame) -> DataFrame:
     """Add the weekday, and the day's place in a leap year, which is the same for a date in every year."""
     day = "dayofyear(make_date(2000, month(data), day(data))) AS day"

@@ -1,7 +1,8 @@
 """Predicting the days from order to delivery.
 
-The effects of carrier, distance, region and season add up, so the model is linear. A mistyped year makes a lead
-time of thousands of days, so it is fitted to the median of each kind of delivery and not to single ones.
+The effects of carrier, distance, region and season add up. Carriers are unbounded in number, so theirs are a table
+of medians; the others are a linear model. A mistyped year makes a lead time of thousands of days, so the two are
+fitted in turn to the median of each kind of delivery, and the linear model under Huber's loss.
 """
 
 from __future__ import annotations
@@ -12,21 +13,24 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.carriers import leading_number
+from starmart.functions.carriers import core_name, leading_number
 from starmart.models.training import training_set
 from starmart.operators.joins import lookup
 from starmart.operators.rows import literal_rows
 from starmart.plans.warehouse.star import Star
 from starmart.reports.logistics import seller_sites, timed_deliveries
 from starmart.sources.raw import Tables
+from starmart.sources.scratch import materialize
 
-FEATURES = ["carrier", "reach", "origin", "destination", "month", "weekday"]
+ROUTE_FEATURES = ["reach", "origin", "destination", "month", "weekday"]
+FEATURES = ["carrier", *ROUTE_FEATURES]
 
 _UNKNOWN = "unknown"
-# Carriers without a three-digit number share this many labels, which bounds the model's size.
-_NAME_SLOTS = 64
-# A kind of delivery that occurred once or twice can still have an absurd median.
-_LONGEST_DAYS = 90
+# An error of more days than this pulls no harder on the fit.
+_HUBER_DAYS = 3
+_PASSES = 3
+# With this many deliveries, a carrier's own median and that of all carriers count half each.
+_HALF_WEIGHT_DELIVERIES = 3
 
 
 def examples(feeds: Tables, star: Star) -> DataFrame:
@@ -34,12 +38,12 @@ def examples(feeds: Tables, star: Star) -> DataFrame:
     homes = lookup(star.customers, star.cities, "id_cidade").select("id_cliente", "id_cidade", "uf", "regiao")
     deliveries = timed_deliveries(feeds).where("lead_days >= 0")
     routed = lookup(lookup(deliveries, seller_sites(star), "id_vendedor", "left"), homes, "id_cliente", "left")
-    return routed.withColumn("number", leading_number("transportadora")).selectExpr(
+    return routed.withColumns({"number": leading_number("transportadora"), "name": core_name("transportadora")}).selectExpr(
         "id_entrega",
         "id_pedido",
         "data_pedido",
         "lead_days AS actual_days",
-        f"if(number < 1000, string(number), '#' || pmod(hash(transportadora), {_NAME_SLOTS})) AS carrier",
+        "coalesce('#' || number, name) AS carrier",
         """CASE WHEN id_cidade = id_cidade_loja THEN 'city' WHEN uf = uf_loja THEN 'state'
                 WHEN regiao = regiao_loja THEN 'region' WHEN regiao != regiao_loja THEN 'country' END AS reach""",
         "regiao_loja AS origin",
@@ -52,23 +56,51 @@ def examples(feeds: Tables, star: Star) -> DataFrame:
 def fit(training: DataFrame, path: str) -> None:
     """Fit the model to `examples` and save it at `path`, which must not exist yet."""
     cases = training.groupBy(*FEATURES).agg(
-        F.expr(f"least(percentile_approx(actual_days, 0.5, 100), {_LONGEST_DAYS}) AS label"),
-        F.count("*").cast("double").alias("weight"),
+        F.expr("percentile_approx(actual_days, 0.5, 100) AS days"), F.count("*").alias("deliveries")
     )
-    # Two almost weightless cases, so that there is a model even before there is any history.
-    prior = [(*[_UNKNOWN] * len(FEATURES), days, 1e-3) for days in (0, 14)]
-    cases = training_set(cases.union(literal_rows(cases.sparkSession, dict(cases.dtypes), prior)), *cases.columns)
-    indexed, encoded = ([f"{name}_{form}" for name in FEATURES] for form in ("index", "flags"))
-    stages = [
-        StringIndexer(inputCols=FEATURES, outputCols=indexed, handleInvalid="keep"),
-        OneHotEncoder(inputCols=indexed, outputCols=encoded),
-        VectorAssembler(inputCols=encoded, outputCol="features"),
-        LinearRegression(weightCol="weight", solver="normal", regParam=1e-3, standardization=False),
-    ]
-    Pipeline(stages=stages).fit(cases).save(path)
+    cases = materialize(cases, "cases")
+    routed = cases.withColumn("prediction", F.lit(0.0))
+    for _ in range(_PASSES):
+        carriers = materialize(_carrier_effects(routed), "carriers")
+        routes = _fit_routes(lookup(routed, carriers, "carrier"))
+        routed = routes.transform(cases).select(*routed.columns)
+    routes.save(f"{path}/routes")
+    carriers.write.parquet(f"{path}/carriers")
 
 
 def predict(deliveries: DataFrame, path: str) -> DataFrame:
     """Add `predicted_days` from the model saved at `path`. A value that it has never seen has no effect."""
-    scored = PipelineModel.load(path).transform(deliveries)
-    return scored.selectExpr(*deliveries.columns, "greatest(prediction, 0D) AS predicted_days")
+    carriers = deliveries.sparkSession.read.parquet(f"{path}/carriers")
+    any_carrier = carriers.where("carrier IS NULL").select("carrier_days").scalar()
+    scored = lookup(PipelineModel.load(f"{path}/routes").transform(deliveries), carriers, "carrier", "left")
+    days = F.coalesce("carrier_days", any_carrier) + F.col("prediction")
+    return scored.select(*deliveries.columns, F.greatest(days, F.lit(0.0)).alias("predicted_days"))
+
+
+def _carrier_effects(cases: DataFrame) -> DataFrame:
+    """The days that each carrier takes beyond its routes' `prediction`. A null carrier stands for all of them."""
+    medians = cases.rollup("carrier").agg(
+        F.expr("percentile(round(days - prediction, 1), 0.5, deliveries) AS own"),
+        F.expr(f"1 / (1 + pow(sum(deliveries) / {_HALF_WEIGHT_DELIVERIES}, 2)) AS doubt"),
+    )
+    overall = medians.where("carrier IS NULL").select("own").scalar()
+    return medians.select("carrier", (F.col("own") + F.col("doubt") * (overall - F.col("own"))).alias("carrier_days"))
+
+
+def _fit_routes(cases: DataFrame) -> PipelineModel:
+    """One step of reweighted least squares on what the carriers leave unexplained."""
+    weight = f"deliveries / greatest(abs(days - carrier_days - prediction) / {_HUBER_DAYS}, 1)"
+    routes = cases.groupBy(*ROUTE_FEATURES).agg(
+        F.expr(f"sum({weight} * (days - carrier_days)) / sum({weight}) AS label"), F.expr(f"sum({weight}) AS weight")
+    )
+    # Two almost weightless routes, so that there is a model even before there is any history.
+    prior = [(*[_UNKNOWN] * len(ROUTE_FEATURES), days, 1e-3) for days in (-1, 1)]
+    routes = training_set(routes.union(literal_rows(cases.sparkSession, dict(routes.dtypes), prior)), *routes.columns)
+    indexed, encoded = ([f"{name}_{form}" for name in ROUTE_FEATURES] for form in ("index", "flags"))
+    stages = [
+        StringIndexer(inputCols=ROUTE_FEATURES, outputCols=indexed, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexed, outputCols=encoded),
+        VectorAssembler(inputCols=encoded, outputCol="features"),
+        LinearRegression(weightCol="weight", solver="normal", regParam=1e-4, standardization=False),
+    ]
+    return Pipeline(stages=stages).fit(routes)

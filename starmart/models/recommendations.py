@@ -9,12 +9,9 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.models.training import training_set
 from starmart.operators.joins import lookup
 from starmart.operators.running import running_totals
 from starmart.reports.baskets import purchases
@@ -24,8 +21,9 @@ from starmart.sources.scratch import materialize
 
 TASTE_GROUPS = 16
 
-# A customer's purchases are hashed into this many slots, which bounds their profile and the groups' centers.
-_PROFILE_SLOTS = 2**13
+_GROUPING_PASSES = 5
+# The group of those who share no telling product with anyone.
+_NO_TASTE = -1
 # A group's ranking starts as if it had this many members who buy like the chain as a whole.
 _PRIOR_MEMBERS = 30
 _RANKS_PER_ROW = 4096
@@ -37,7 +35,7 @@ def history(feeds: Tables, cutoff: date) -> DataFrame:
     return lookup(purchases(feeds), orders, "id_pedido").select("id_cliente", "id_produto").distinct()
 
 
-def recommend(bought: DataFrame, places: int = 10, seed: int = 1) -> DataFrame:
+def recommend(bought: DataFrame, places: int = 10) -> DataFrame:
     """For each customer in a `history`, the best `places` products that others have bought and they have not.
 
     The `score` estimates the share of the customer's taste group that buys the product.
@@ -45,7 +43,7 @@ def recommend(bought: DataFrame, places: int = 10, seed: int = 1) -> DataFrame:
     bought = materialize(bought, "purchases")
     if bought.isEmpty():
         return bought.selectExpr("id_cliente", "0 AS place", "id_produto", "0D AS score")
-    customers = _taste_groups(bought, seed)
+    customers = _taste_groups(bought)
     owned = lookup(bought, customers, "id_cliente")
     rankings = _rankings(owned, customers)
     taken = lookup(owned, rankings, ["taste", "id_produto"]).select("id_cliente", "rank")
@@ -55,20 +53,40 @@ def recommend(bought: DataFrame, places: int = 10, seed: int = 1) -> DataFrame:
     return best.select("id_cliente", "place", "id_produto", "score")
 
 
-def _taste_groups(bought: DataFrame, seed: int) -> DataFrame:
-    """Each customer's `taste` group and their number of `products`."""
-    slots = F.expr(f"collect_set(pmod(hash(id_produto), {_PROFILE_SLOTS})) AS slots")
-    lists = training_set(bought.groupBy("id_cliente").agg(slots, F.count("*").alias("products")), "id_cliente")
-    hashing = HashingTF(inputCol="slots", outputCol="counts", numFeatures=_PROFILE_SLOTS)
-    # What nearly everyone buys says little about taste. One more customer who bought nothing keeps its weight above 0.
-    nobody = bought.sparkSession.sql("SELECT cast(array() AS array<int>)")
-    weighting = IDF(inputCol="counts", outputCol="features").fit(hashing.transform(lists.select("slots").union(nobody)))
-    profiles = weighting.transform(hashing.transform(lists))
-    clustering = KMeans(
-        k=TASTE_GROUPS, distanceMeasure="cosine", initMode="random", maxIter=12, seed=seed, predictionCol="taste"
+def _taste_groups(bought: DataFrame) -> DataFrame:
+    """Each customer's `taste` group and their number of `products`. A group starts as the buyers of one best seller."""
+    best_sellers = bought.groupBy("id_produto").count().orderBy(F.desc("count"), "id_produto").take(TASTE_GROUPS)
+    seeds = F.lit([row.id_produto for row in best_sellers]).cast("array<bigint>")
+    rarest_seed = (F.max(F.array_position(seeds, F.col("id_produto"))) - 1).cast("int").alias("taste")
+    customers = materialize(bought.groupBy("id_cliente").agg(F.count("*").alias("products"), rarest_seed), "tastes")
+    for _ in range(_GROUPING_PASSES):
+        customers = materialize(_regrouped(bought, customers), "tastes")
+    return customers
+
+
+def _regrouped(bought: DataFrame, customers: DataFrame) -> DataFrame:
+    """Move each customer to the group that is most over-represented among the other buyers of their products.
+
+    The groups' centers are a table with a row per product, so they are as fine as the catalog, whatever its size.
+    """
+    volumes = dict(customers.where(f"taste != {_NO_TASTE}").groupBy("taste").sum("products").collect())
+    if not volumes:
+        return customers
+    tastes = range(TASTE_GROUPS)
+    owned = lookup(bought, customers.drop("products"), "id_cliente")
+    buyers = F.expr(f"array({', '.join(f'count_if(taste = {taste})' for taste in tastes)}) AS buyers")
+    centers = owned.groupBy("id_produto").agg(buyers, F.expr(f"count_if(taste != {_NO_TASTE}) AS grouped"))
+    others = f"(grouped - int(taste != {_NO_TASTE}))"
+    shares = (volumes.get(taste, 0) / sum(volumes.values()) for taste in tastes)
+    # Rounding makes equal sums equal, in whatever order their terms were added.
+    lifts = ", ".join(
+        f"round(sum(ln((buyers[{taste}] - int(taste = {taste}) + 1) / ({others} * {share}D + 1))), 9)"
+        for taste, share in enumerate(shares)
+    )
+    by_customer = lookup(owned, centers, "id_produto").groupBy("id_cliente")
+    return by_customer.agg(F.count("*").alias("products"), F.expr(f"array(0D, {lifts}) AS lifts")).selectExpr(
+        "id_cliente", "products", f"int(array_position(lifts, array_max(lifts))) - 1 + {_NO_TASTE} AS taste"
     )
-    tastes = clustering.fit(profiles).transform(profiles)
-    return materialize(tastes.select("id_cliente", "products", "taste"), "tastes")
 
 
 def _rankings(owned: DataFrame, customers: DataFrame) -> DataFrame:

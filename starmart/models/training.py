@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from starmart.sources.scratch import materialize
 
 _ROWS_PER_PARTITION = 25_000
-_PARTITIONS_PER_CORE = 4
 
 
 def training_set(rows: DataFrame, *key: str) -> DataFrame:
@@ -17,6 +16,5 @@ def training_set(rows: DataFrame, *key: str) -> DataFrame:
     a model depends on its rows and its seed, and not on how the feeds happened to be split or what else they held.
     """
     stored = materialize(rows, "training")
-    most = _PARTITIONS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    partitions = min(stored.count() // _ROWS_PER_PARTITION + 1, most)
+    partitions = stored.count() // _ROWS_PER_PARTITION + 1
     return stored.repartition(partitions, *key).sortWithinPartitions(*key)

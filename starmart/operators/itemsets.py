@@ -26,17 +26,18 @@ class Baskets:
     def frequent_pairs(self, min_baskets: int, tile: int = TILE) -> DataFrame:
         """Each `low` and `high` item that share at least `min_baskets` baskets, with that number of `baskets`.
 
-        A basket of up to `tile` items lists its pairs. The pairs of a giant basket are far too many to list,
+        A basket of up to `tile` items lists the pairs of its frequent items. Those of a giant basket are too many,
         so each item's `min_baskets - 1` largest oversized baskets are spared. A frequent pair shares at least
         one basket beyond those and is found there. Its spared baskets are then looked up to complete the count.
         """
         oversized = self._sizes.where(f"size > {tile}")
         small = self._members if self._largest <= tile else lookup(self._members, oversized, "basket", "left_anti")
-        pairs = pairs_in_lists(_as_lists(small))
+        frequent = self.frequent_items(min_baskets)
+        pairs = pairs_in_lists(_as_lists(lookup(small, frequent, "item", "left_semi")))
         if self._largest <= tile:
             return _counted(pairs).where(f"baskets >= {min_baskets}")
         large = lookup(self._members, oversized, "basket")
-        large = materialize(lookup(large, self.frequent_items(min_baskets), "item", "left_semi"), "large-baskets")
+        large = materialize(lookup(large, frequent, "item", "left_semi"), "large-baskets")
         place = "row_number() OVER (PARTITION BY item ORDER BY size DESC, basket) AS place"
         spared = large.selectExpr("basket", "item", place).where(f"place < {min_baskets}")
         listed = pairs_in_groups(large.join(spared, ["basket", "item"], "left_anti"), "basket", "item", tile)

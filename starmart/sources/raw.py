@@ -73,6 +73,10 @@ def _as_declared(field: StructField, found_type: str) -> str:
         if found_type.startswith(("date", "timestamp")):
             value = f"date_format({value}, 'dd/MM/yyyy')"
         elif found_type.startswith(("float", "double", "decimal")):
-            # Plain digits without trailing zeros: neither 1.0E7 nor 2.0 would read as a count.
-            value = f"regexp_replace(string(try_cast(string({value}) AS decimal(38,18))), '[.]?0+$', '')"
+            # Plain digits without trailing zeros: neither 1.0E7 nor 2.0 would read as a count. A number that has no
+            # such form, like NaN, keeps its own text and is unreadable.
+            plain = f"string({value})"
+            if not found_type.startswith("decimal"):
+                plain = f"coalesce(string(try_cast({plain} AS decimal(38,18))), {plain})"
+            value = f"regexp_replace({plain}, '(?:[.]|([.][0-9]*[1-9]))0+$', '$1')"
     return f"cast({value} AS {field.dataType.simpleString()}) AS {field.name}"

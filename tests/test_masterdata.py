@@ -78,3 +78,20 @@ def test_carrier_spellings_fall_to_the_most_used_one(table):
     uses = [*expected, None] + ["101 Norte Logística", "202 Sul", "frota"] * 3
     grouped = group_spellings(table("transportadora string", [[name] for name in uses]))
     assert {spelling: (number, name) for spelling, _, number, name in grouped.collect()} == expected
+
+
+def test_whole_names_are_compared_and_a_well_attested_number_stands(table):
+    expected = {
+        "101 Expresso - Norte": (50, 101),
+        "202 Expresso - Sul": (40, 202),
+        "Expresso - Sul - portaria 2": (1, 202),
+        "303 - Veloz": (2, 303),
+        "Veloz": (1, 303),
+        "Veloz do Vale": (30, None),
+        "404 Correio": (50, 404),
+        "505 Correio": (40, 505),
+        "550 Correio": (1, 404),
+    }
+    uses = [[name] for name, (count, _) in expected.items() for _ in range(count)]
+    grouped = group_spellings(table("transportadora string", uses))
+    assert {spelling: (count, number) for spelling, count, number, _ in grouped.collect()} == expected

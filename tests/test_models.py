@@ -26,7 +26,7 @@ def folder(test_data):
 
 @pytest.fixture(scope="module")
 def exact(folder):
-    return sql_database(folder, "dedupe_orders", "timed_deliveries", "basket_members", "category_daily_trend")
+    return sql_database(folder, "dedupe_orders", "timed_deliveries", "basket_members")
 
 
 def test_lead_times_beat_the_training_median(spark, folder, exact):
@@ -45,6 +45,19 @@ def test_lead_time_is_predicted_without_any_history(feeds, tmp_path):
     assert 0 <= lead_time.predict(deliveries, str(tmp_path / "model")).first().predicted_days <= 14
 
 
+def test_a_slow_carrier_is_learned_and_a_mistyped_year_is_not(feeds, tmp_path):
+    days = {"101 Veloz": 3, "Barco Lento": 120, "Outro": 10}
+    ordered = [(n, date(2024, 1, 1) + timedelta(n), list(days)[n % 3]) for n in range(150)]
+    given = feeds(
+        pedidos=[f"{n};;;{day:%d/%m/%Y};" for n, day, _ in ordered],
+        entregas=[f";{n};{day + timedelta(days[name] if n else 36_500):%d/%m/%Y};{name};" for n, day, name in ordered],
+    )
+    deliveries = lead_time.examples(given, DerivedStar(given))
+    lead_time.fit(deliveries, str(tmp_path / "model"))
+    predicted = dict(rows(lead_time.predict(deliveries, str(tmp_path / "model")), "id_pedido", "predicted_days"))
+    assert predicted == pytest.approx({n: days[name] for n, _, name in ordered}, abs=1)
+
+
 def test_repurchase_chances_rank_and_are_calibrated(spark, folder, exact):
     expected = exact.execute(
         """SELECT id_cliente, count(*) FILTER (data_pedido < '2024-07-01') AS earlier,
@@ -112,14 +125,33 @@ def test_recommendations_beat_the_best_sellers(spark, folder, exact):
     assert hits >= 1.2 * baseline
 
 
+def test_tastes_are_found_in_a_large_catalog(table):
+    """Made-up customers, each of whom buys mostly from one of eight shelves of 15,000 products."""
+    rng = np.random.default_rng(1)
+    customers = np.repeat(np.arange(30_000), 12)
+
+    def purchases():
+        shelves = np.where(rng.random(len(customers)) < 0.8, customers % 8, rng.integers(0, 8, len(customers)))
+        return set(zip(customers.tolist(), (shelves + 8 * (15_000 ** rng.random(len(customers))).astype(int)).tolist()))
+
+    history, future = purchases() | {(product % 30_000, product) for product in range(120_000)}, purchases()
+    popular = [product for product, _ in Counter(product for _, product in history).most_common(30)]
+    fresh = (((customer, p) for p in popular if (customer, p) not in history) for customer in range(30_000))
+    baseline = sum(offer in future for offers in fresh for offer in islice(offers, 10))
+    offers = recommend(table("id_cliente bigint, id_produto bigint", history)).toArrow()
+    assert len(future.intersection(zip(offers["id_cliente"].to_pylist(), offers["id_produto"].to_pylist()))) >= 1.5 * baseline
+
+
 def test_a_customer_who_has_nearly_everything_gets_what_is_left(table):
     bought = [(1, product) for product in range(5000)] + [(2, product) for product in range(4998)]
     offers = recommend(table("id_cliente bigint, id_produto bigint", bought))
     assert lines(offers, "id_cliente", "place", "id_produto") == ["2;1;4998", "2;2;4999"]
 
 
-def test_forecast_beats_the_yearly_mean(spark, folder, exact):
-    means = exact.execute(
+@pytest.mark.parametrize(("scale", "bound"), [("sf0.01", 0.9), ("sf0.1", 0.6)])
+def test_forecast_beats_the_yearly_mean(spark, test_data, scale, bound):
+    folder = test_data / scale
+    means = sql_database(folder, "category_daily_trend").execute(
         """SELECT category, sum(units) / 365 FROM category_daily_trend
            WHERE DATE '2024-10-01' - data_pedido BETWEEN 1 AND 365 GROUP BY 1"""
     )
@@ -127,7 +159,7 @@ def test_forecast_beats_the_yearly_mean(spark, folder, exact):
     result = queries.category_demand_forecast(spark, str(folder)).toPandas()
     assert len(result) == 92 * len(baseline) and (result.forecast_units >= 0).all()
     error = (result.actual_units - result.forecast_units).abs().sum()
-    assert error <= 0.9 * (result.actual_units - result.category.map(baseline)).abs().sum()
+    assert error <= bound * (result.actual_units - result.category.map(baseline)).abs().sum()
 
 
 def test_forecast_learns_a_yearly_closing_day_and_ignores_the_future(table):
@@ -138,6 +170,23 @@ def test_forecast_learns_a_yearly_closing_day_and_ignores_the_future(table):
     assert [units for *_, units in found] == pytest.approx([1000, 0, 0, 0], abs=60)
 
 
+def week_ahead(table, days_of_history, units_on):
+    """The forecast from a Monday on."""
+    monday = date(2024, 9, 30)
+    days = (monday - timedelta(n + 1) for n in range(days_of_history))
+    daily = table("category string, data_pedido date, units bigint", [("A", d, units_on(d)) for d in days if units_on(d)])
+    return [units for _, units in rows(demand.forecast(daily, monday, 7), "data", "forecast_units")]
+
+
+def test_forecast_of_a_chain_that_closes_at_weekends(table):
+    assert week_ahead(table, 999, lambda day: 1000 * (day.weekday() < 5)) == pytest.approx([1000] * 5 + [0] * 2, abs=15)
+
+
+@pytest.mark.parametrize("days_of_history", [10, 299, 301, 400])
+def test_days_before_the_first_sale_are_not_taken_for_holidays(table, days_of_history):
+    assert week_ahead(table, days_of_history, lambda day: 359) == pytest.approx([359] * 7, rel=0.01)
+
+
 def test_one_absurd_quantity_does_not_wreck_the_forecast(table):
     sales = [("A", date(2022, 10, 1) + timedelta(n), 2**31 - 1 if n == 100 else 50) for n in range(731)]
     daily = table("category string, data_pedido date, units bigint", sales)
@@ -175,3 +224,10 @@ def test_planted_errors_get_the_highest_scores(feeds):
         "3;discount;20.00",
         "4;price;99.00",
     ]
+
+
+def test_a_product_becomes_its_own_standard_gradually(feeds):
+    given = feeds(itens_pedidos=[f"1;{count};100;5;" for count in range(1, 11) for _ in range(count)])
+    scores = dict(rows(score_lines(given, DerivedStar(given)), "id_produto", "score"))
+    assert list(scores.values()) == sorted(scores.values(), reverse=True)
+    assert scores[1] > 9 and scores[7] < 3 and scores[7] - scores[8] < 1
