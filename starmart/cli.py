@@ -7,22 +7,23 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.catalog import all_queries
+from starmart.catalog import all_queries, stored_queries
 from starmart.functions.ages import DEFAULT_AS_OF
 from starmart.functions.dates import MONTH_NAMES
 from starmart.operators.constraints import ConstraintError
 from starmart.plans.presentation import load as presentation
 from starmart.plans.quarantine import require_empty_quarantines
 from starmart.plans.staging.load import stage_files, stage_tables
-from starmart.plans.warehouse import increment
-from starmart.plans.warehouse.load import load_from_files
+from starmart.plans.warehouse import increment, updates
+from starmart.plans.warehouse.load import closing_report, load_from_files
+from starmart.plans.warehouse.star import PublishedStar
 from starmart.plans.warehouse.strict import load_strictly
-from starmart.session import build_session
-from starmart.sources import views
+from starmart.reports.mart import rebuild_weekly_mart
+from starmart.session import build_session, prepare, size_shuffles
 from starmart.sources.feeds import ALL_FEEDS, CUSTOMER_EXTRACTS, FILE_DROPS
 from starmart.sources.raw import Tables, open_database, open_folder
 from starmart.sources.store import TableStore
@@ -44,34 +45,48 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def load_warehouse(options: Namespace) -> int:
     """Load the warehouse from the eight feed files."""
-    warehouse = TableStore(_session(), options.store)
+    warehouse = _target(options)
     if not options.strict:
-        load_from_files(options.files, warehouse, options.as_of, options.run_id)
+        load_from_files(options.files, warehouse, options.as_of, options.run_id, options.loaded_at)
         return 0
     # A refused load is repeated on mended files, so it must not resume from the tables of this one.
     draft = warehouse.draft(rebuild=True)
     stage_files(options.files, draft, cleansed=True)
     require_empty_quarantines(draft)
-    verdict = load_strictly(feeds=draft, draft=draft, as_of=options.as_of)
+    verdict = load_strictly(feeds=draft, draft=draft, as_of=options.as_of, loaded_at=options.loaded_at)
     verdict.show()
     return 0 if verdict.first().published else 1
 
 
 def add_files(options: Namespace) -> None:
     """Add received transaction files to a warehouse that was loaded from feed files."""
-    warehouse = TableStore(_session(), options.store)
-    increment.add_transaction_files(feeds=warehouse, file_drops=_input(options)[FILE_DROPS], warehouse=warehouse)
+    warehouse = _target(options)
+    increment.add_transaction_files(warehouse, _input(options)[FILE_DROPS], warehouse, options.loaded_at)
+    closing_report(warehouse)
+
+
+def update_masters(options: Namespace) -> None:
+    """Apply later master extracts to a warehouse that was loaded from feed files, and restate the affected sales."""
+    warehouse = _target(options)
+    updates.update_masters(warehouse, _input(options), warehouse, options.as_of, options.loaded_at)
+    closing_report(warehouse)
 
 
 def update_customers(options: Namespace) -> None:
-    """Update the warehouse's customers from later extracts, keeping their keys."""
-    warehouse = TableStore(_session(), options.store)
-    increment.update_customers(_input(options)[CUSTOMER_EXTRACTS], warehouse, options.as_of)
+    """Update only the warehouse's customers from later extracts, keeping their keys."""
+    updates.update_customers(_input(options)[CUSTOMER_EXTRACTS], _target(options), options.as_of)
+
+
+def rebuild_mart(options: Namespace) -> None:
+    """Rebuild the weekly summary of a published warehouse, or one year of it."""
+    warehouse = _store(options)
+    star = PublishedStar(warehouse) if options.year is None else PublishedStar.of_year(warehouse, options.year)
+    rebuild_weekly_mart(star, TableStore(warehouse.spark, options.marts), options.year)
 
 
 def stage(options: Namespace) -> None:
     """Copy the nine raw tables into a staging store."""
-    stage_tables(_input(options), ALL_FEEDS, TableStore(_session(), options.store))
+    stage_tables(_input(options), ALL_FEEDS, _target(options))
 
 
 def load_presentation(options: Namespace) -> None:
@@ -80,7 +95,7 @@ def load_presentation(options: Namespace) -> None:
         raise SystemExit("--purge needs the raw tables to come from --staging")
     presentation.load(
         _input(options),
-        TableStore(_session(), options.store),
+        _target(options),
         options.as_of,
         rebuild=not options.keep_members,
         strict=options.strict,
@@ -92,25 +107,30 @@ def load_presentation(options: Namespace) -> None:
 
 def refresh_presentation(options: Namespace) -> None:
     """Apply later extracts and received files to the presentation star."""
-    star = TableStore(_session(), options.store)
+    star = _target(options)
     presentation.refresh(_input(options), star, options.as_of, language=options.language, run_id=options.run_id)
 
 
 def query(options: Namespace) -> None:
-    """Run a named query on a folder of Parquet tables."""
-    _deliver(all_queries()[options.name](_session(), options.tables), options.output)
+    """Run a named query on a folder of Parquet tables, or a report on a published star."""
+    if options.tables:
+        _deliver(all_queries()[options.name](_session(options), options.tables), options.output)
+    elif options.name in stored_queries():
+        _deliver(stored_queries()[options.name](_store(options)), options.output)
+    else:
+        raise SystemExit(f"{options.name} needs --tables. A store can answer: {', '.join(stored_queries())}")
 
 
 def sql(options: Namespace) -> None:
     """Run a SQL statement on the published tables of a store."""
-    store = TableStore(_session(), options.store)
+    store = _store(options)
     store.create_views()
     _deliver(store.spark.sql(options.statement), options.output)
 
 
 def register(options: Namespace) -> None:
-    """Show the published tables of a store as views in a catalog database."""
-    views.register(TableStore(_session(), options.store), options.database)
+    """Show the published tables of a store as views in a catalog database, now and after every later run."""
+    _store(options).register(options.database)
 
 
 def list_queries(options: Namespace) -> None:
@@ -120,8 +140,11 @@ def list_queries(options: Namespace) -> None:
 
 
 def _parser() -> ArgumentParser:
-    store, source, dated, restartable, labelled, output = (ArgumentParser(add_help=False) for _ in range(6))
+    store, source, dated, stamped, restartable, labelled, output = (ArgumentParser(add_help=False) for _ in range(7))
     store.add_argument("--store", required=True, help="the folder of the published tables")
+    target = ArgumentParser(add_help=False, parents=[store])
+    target.add_argument("--register", metavar="DATABASE", help="keep views of the tables in this catalog database")
+    stamped.add_argument("--loaded-at", type=datetime.fromisoformat, help="the load time in UTC, instead of the clock")
     origin = source.add_mutually_exclusive_group(required=True)
     origin.add_argument("--tables", help="read the input from a folder of <name>.parquet")
     origin.add_argument("--database", help="read the input from a catalog database")
@@ -139,20 +162,26 @@ def _parser() -> ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    loading = command(load_warehouse, store, dated, restartable)
+    loading = command(load_warehouse, target, dated, stamped, restartable)
     loading.add_argument("--files", required=True, help="the folder of the feed files")
-    command(add_files, store, source)
-    command(update_customers, store, source, dated)
-    command(stage, store, source)
-    presenting = command(load_presentation, store, source, dated, restartable, labelled)
+    command(add_files, target, source, stamped)
+    command(update_masters, target, source, dated, stamped)
+    command(update_customers, target, source, dated)
+    summarizing = command(rebuild_mart, store)
+    summarizing.add_argument("--marts", required=True, help="the folder of the summary tables")
+    summarizing.add_argument("--year", type=int, help="rebuild only this year")
+    command(stage, target, source)
+    presenting = command(load_presentation, target, source, dated, restartable, labelled)
     presenting.add_argument("--keep-members", action="store_true", help="upsert into the published dimensions")
     presenting.add_argument("--purge", action="store_true", help="empty the --staging tables after publishing")
     for load in (loading, presenting):
         load.add_argument("--strict", action="store_true", help="publish only if no row has to be quarantined")
-    command(refresh_presentation, store, source, dated, restartable, labelled)
+    command(refresh_presentation, target, source, dated, restartable, labelled)
     named = command(query, output)
     named.add_argument("name", choices=all_queries(), metavar="name")
-    named.add_argument("--tables", required=True, help="the folder of <name>.parquet")
+    subject = named.add_mutually_exclusive_group(required=True)
+    subject.add_argument("--tables", help="the folder of <name>.parquet")
+    subject.add_argument("--store", help="the folder of a published star")
     command(sql, store, output).add_argument("statement")
     command(register, store).add_argument("database")
     command(list_queries)
@@ -163,16 +192,32 @@ def _day(text: str) -> date:
     return date.today() if text == "today" else date.fromisoformat(text)
 
 
-def _session() -> SparkSession:
-    return SparkSession.getActiveSession() or build_session()
+def _session(options: Namespace) -> SparkSession:
+    """The session, with its shuffles sized for the folders that the command reads."""
+    spark = prepare(SparkSession.getActiveSession() or build_session())
+    folders = (vars(options).get(name) for name in ("files", "tables", "staging", "store"))
+    size_shuffles(spark, *filter(None, folders))
+    return spark
+
+
+def _store(options: Namespace) -> TableStore:
+    return TableStore(_session(options), options.store)
+
+
+def _target(options: Namespace) -> TableStore:
+    store = _store(options)
+    if options.register:
+        store.register(options.register)
+    return store
 
 
 def _input(options: Namespace) -> Tables:
+    spark = _session(options)
     if options.staging:
-        return TableStore(_session(), options.staging)
+        return TableStore(spark, options.staging)
     if options.database:
-        return open_database(_session(), options.database)
-    return open_folder(_session(), options.tables)
+        return open_database(spark, options.database)
+    return open_folder(spark, options.tables)
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:

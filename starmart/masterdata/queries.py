@@ -7,44 +7,44 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.masterdata import carriers, duplicates, history, moves
 from starmart.plans.staging.intake import read_drops
 from starmart.plans.warehouse.star import DerivedStar
-from starmart.sources.raw import open_folder
+from starmart.sources.raw import query_input
 from starmart.sources.store import TableStore
 
 
 def customer_city_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the periods in which each customer lived in each city."""
-    return _published(history.CITY_HISTORY, history.city_history(open_folder(spark, data_dir)))
+    return _published(history.CITY_HISTORY, history.city_history(query_input(spark, data_dir)))
 
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the periods in which each product had each list price."""
-    return _published(history.PRICE_HISTORY, history.price_history(open_folder(spark, data_dir)))
+    return _published(history.PRICE_HISTORY, history.price_history(query_input(spark, data_dir)))
 
 
 def sales_moved_between_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order value by the customer's state at the time and their state now."""
-    feeds = open_folder(spark, data_dir)
+    feeds = query_input(spark, data_dir)
     return moves.sales_moved(feeds, DerivedStar(feeds), history.city_history(feeds))
 
 
 def customer_duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of customer ids that probably belong to one person."""
-    return duplicates.duplicate_pairs(DerivedStar(open_folder(spark, data_dir)))
+    return duplicates.duplicate_pairs(DerivedStar(query_input(spark, data_dir)))
 
 
 def customer_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """One master id for every customer."""
-    return duplicates.duplicate_groups(DerivedStar(open_folder(spark, data_dir)))
+    return duplicates.duplicate_groups(DerivedStar(query_input(spark, data_dir)))
 
 
 def customer_golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one record that should replace each group of duplicate customers."""
-    return duplicates.golden_records(DerivedStar(open_folder(spark, data_dir)))
+    return duplicates.golden_records(DerivedStar(query_input(spark, data_dir)))
 
 
 def carrier_name_grouping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The carrier behind each spelling in the delivery feed and the received files."""
-    feeds = open_folder(spark, data_dir)
+    feeds = query_input(spark, data_dir)
     return carriers.group_spellings(feeds["entregas"].union(read_drops(feeds)["entregas"]))
 
 

@@ -14,7 +14,7 @@ from starmart.models import anomalies, categories, demand, lead_time, recommenda
 from starmart.plans.warehouse.star import DerivedStar
 from starmart.reports.customers import buying_habits, customer_orders
 from starmart.reports.products import category_days
-from starmart.sources.raw import open_folder
+from starmart.sources.raw import query_input
 from starmart.sources.scratch import materialize, scratch_path
 
 CUTOFF = date(2024, 7, 1)
@@ -24,7 +24,7 @@ FORECAST_DAYS = 92
 
 def lead_time_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Predicted and actual lead times of the deliveries ordered from `cutoff` on."""
-    feeds, path = open_folder(spark, data_dir), scratch_path(spark, "lead-time-model")
+    feeds, path = query_input(spark, data_dir), scratch_path(spark, "lead-time-model")
     examples = materialize(lead_time.examples(feeds, DerivedStar(feeds)), "deliveries")
     lead_time.fit(examples.where(F.col("data_pedido") < cutoff), path)
     scored = lead_time.predict(examples.where(F.col("data_pedido") >= cutoff), path)
@@ -34,7 +34,7 @@ def lead_time_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -
 def repurchase_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Each customer's chance of ordering in the half year from `cutoff`, and whether they did."""
     path = scratch_path(spark, "repurchase-model")
-    orders = materialize(customer_orders(open_folder(spark, data_dir)).select("id_cliente", "data_pedido"), "orders")
+    orders = materialize(customer_orders(query_input(spark, data_dir)).select("id_cliente", "data_pedido"), "orders")
     repurchase.fit(orders, cutoff, path)
     scored = repurchase.predict(repurchase.habits(orders, cutoff), path)
     return scored.select("id_cliente", "earlier_orders", "bought_again", "probability")
@@ -42,7 +42,7 @@ def repurchase_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF)
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buying customer's recency, frequency, spending and segment."""
-    habits = materialize(buying_habits(open_folder(spark, data_dir)), "habits")
+    habits = materialize(buying_habits(query_input(spark, data_dir)), "habits")
     if habits.isEmpty():
         return habits.withColumn("segment", F.lit(0))
     path = scratch_path(spark, "segments")
@@ -52,23 +52,23 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Ten new products for each customer, from the purchases before `cutoff`."""
-    return recommendations.recommend(recommendations.history(open_folder(spark, data_dir), cutoff))
+    return recommendations.recommend(recommendations.history(query_input(spark, data_dir), cutoff))
 
 
 def category_demand_forecast(
     spark: SparkSession, data_dir: str, cutoff: date = FORECAST_FROM, days: int = FORECAST_DAYS
 ) -> DataFrame:
     """Forecast and actual units per category for `days` dates from `cutoff` on."""
-    daily_units = category_days(DerivedStar(open_folder(spark, data_dir))).drop("net")
+    daily_units = category_days(DerivedStar(query_input(spark, data_dir))).drop("net")
     return demand.backtest(materialize(daily_units, "demand"), cutoff, days)
 
 
 def product_category_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's category as given and as predicted from all other products."""
-    return categories.predict_categories(DerivedStar(open_folder(spark, data_dir)).products)
+    return categories.predict_categories(DerivedStar(query_input(spark, data_dir)).products)
 
 
 def suspicious_line_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each order line's price, quantity and discount are for its product."""
-    feeds = open_folder(spark, data_dir)
+    feeds = query_input(spark, data_dir)
     return anomalies.score_lines(feeds, DerivedStar(feeds))

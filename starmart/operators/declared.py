@@ -58,12 +58,12 @@ class Table:
         required = (attribute.name for attribute in present if attribute.required)
         return missing(*required) | too_long({attribute.name: attribute.width for attribute in present})
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """`rows` with exactly the declared columns and types, and the defaults for those it lacks."""
+    def conform(self, rows: DataFrame, *also: str) -> DataFrame:
+        """`rows` with the declared columns and types, the defaults for those it lacks, and any SQL in `also`."""
         absent = (attribute for attribute in self.attributes if attribute.name not in rows.columns)
         defaults = {attribute.name: attribute.default for attribute in absent if attribute.default}
         casts = (f"cast({defaults.get(name, name)} AS {kind}) AS {name}" for name, kind in self.types.items())
-        return rows.selectExpr(*casts)
+        return rows.selectExpr(*casts, *also)
 
     def resolve(self, stored: Mapping[str, DataFrame], *columns: str) -> DataFrame:
         """Read the stored table through its foreign keys.

@@ -1,0 +1,34 @@
+"""Reading only the stretches of a stored table that can hold some keys.
+
+Parquet keeps the lowest and highest value of every page. Where files are sorted by a key, a filter on a few ranges
+of it skips all other pages.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_MAX_RANGES = 64
+_MAX_BLOCKS = 10_000
+_BLOCK_BITS = range(10, 64, 6)
+
+
+def covering_ranges(keys: DataFrame) -> list[tuple[int, int]]:
+    """A few ranges that together hold every value of a one-column table of numbers, and leave out its widest gaps."""
+    [key] = keys.columns
+    for bits in _BLOCK_BITS:
+        extents = keys.groupBy(F.shiftright(key, bits).alias("block")).agg(F.min(key), F.max(key)).drop("block")
+        blocks = extents.orderBy(extents[0]).take(_MAX_BLOCKS + 1)
+        if len(blocks) <= _MAX_BLOCKS:
+            break
+    by_gap = sorted(range(1, len(blocks)), key=lambda place: blocks[place - 1][1] - blocks[place][0])
+    cuts = sorted(by_gap[: _MAX_RANGES - 1])
+    return [(blocks[first][0], blocks[end - 1][1]) for first, end in zip([0, *cuts], [*cuts, len(blocks)]) if end]
+
+
+def in_ranges(key: str, ranges: Sequence[tuple[int, int]]) -> Column:
+    """Whether `key` lies in one of the `ranges`, in a form that reaches the Parquet reader."""
+    return F.expr(" OR ".join(f"({key} >= {low}L AND {key} <= {high}L)" for low, high in ranges) or "false")

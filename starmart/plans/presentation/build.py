@@ -14,15 +14,19 @@ from starmart.operators.upsert import upsert
 from starmart.parallel import run_together
 from starmart.plans.presentation import fact, masters, members, tables
 from starmart.plans.presentation.masters import Master
+from starmart.plans.staging import intake
 from starmart.sources.raw import Tables
 from starmart.sources.store import Draft, quarantine_of
 
+_LATER = "_later"
+
 
 class Upserts:
     """Upserts one input into the dimensions of a draft. A dimension that is not there yet is created.
 
     Every method returns the rows that it merged in. Refused rows replace the quarantine of the last input of
-    the same sort, so a table's first load and its later extracts each keep their own.
+    the same sort, so a table's first load and its later extracts each keep their own. A received file is seen only
+    once, so the carriers and dates that are refused in it are added to their quarantines instead.
     """
 
     def __init__(
@@ -41,7 +45,7 @@ class Upserts:
     @classmethod
     def of_later_input(cls, draft: Draft, raw: Tables, transactions: Tables) -> Upserts:
         """From the master extracts in `raw`, and from newly received `transactions`."""
-        return cls(draft, lambda master: master.extracted(raw), transactions, suffix="_later")
+        return cls(draft, lambda master: master.extracted(raw), transactions, suffix=_LATER)
 
     def all(self, language: str) -> None:
         """Upsert all eight dimensions, with month names in `language`."""
@@ -52,8 +56,17 @@ class Upserts:
     def master(self, master: Master) -> DataFrame:
         """Upsert a dimension that is a projection of its records."""
         records = self._records(master)
-        also = self._merged_records(master, records) if master in masters.WITH_RECORDS else {}
-        return self._upsert(master.dimension, records.map(master.members), also)
+        if master not in masters.WITH_RECORDS:
+            return self._upsert(master.dimension, records.map(master.members))
+
+        def records_then_dimension() -> None:
+            self._draft.replace_all(self._merged_records(master, records))
+            projected = master.dimension.conform(master.members(self._draft[master.records]))
+            self._draft.replace(master.dimension.name, projected)
+
+        refused = partial(self._draft.replace, self._quarantine(master.dimension.name), records.quarantined())
+        run_together(self._draft.spark, [records_then_dimension, refused])
+        return master.dimension.conform(master.members(records.accepted))
 
     def stores_and_sellers(self) -> DataFrame:
         """Upsert the stores, and then every current seller, since a store's change of manager is theirs too."""
@@ -64,21 +77,23 @@ class Upserts:
             self._draft.replace_all(self._merged_records(masters.SELLERS, records) | refused)
 
         run_together(self._draft.spark, [partial(self.master, masters.STORES), seller_records])
-        return self._upsert(tables.SELLER, members.sellers(self._draft), {})
+        return self._upsert(tables.SELLER, members.sellers(self._draft))
 
     def carriers(self) -> DataFrame:
         """Upsert the carriers named on the deliveries."""
-        return self._upsert(tables.CARRIER, members.carriers(self._transactions), {})
+        return self._upsert(tables.CARRIER, members.carriers(self._transactions), from_files=bool(self._suffix))
 
     def calendar(self, language: str = "en") -> DataFrame:
         """Upsert the dates of the orders and deliveries."""
-        return self._upsert(tables.CALENDAR, members.calendar(self._transactions, language), {})
+        days = members.calendar(self._transactions, language)
+        return self._upsert(tables.CALENDAR, days, from_files=bool(self._suffix))
 
-    def _upsert(self, dimension: Table, screened: Screened, also: dict[str, DataFrame]) -> DataFrame:
+    def _upsert(self, dimension: Table, screened: Screened, from_files: bool = False) -> DataFrame:
         changes = dimension.conform(screened.accepted)
         merged = self._merged(dimension.name, changes, dimension.key)
-        refused = screened.quarantined()
-        self._draft.replace_all({dimension.name: merged, self._quarantine(dimension.name): refused} | also)
+        keep = self._draft.append if from_files else self._draft.replace
+        refused = partial(keep, self._quarantine(dimension.name), screened.quarantined())
+        run_together(self._draft.spark, [partial(self._draft.replace, dimension.name, merged), refused])
         return changes
 
     def _merged_records(self, master: Master, records: Screened) -> dict[str, DataFrame]:
@@ -91,6 +106,14 @@ class Upserts:
         return quarantine_of(name) + self._suffix
 
 
+def forget_received(draft: Draft) -> None:
+    """Empty all that came from received files, for when the feeds have been cut anew and include it."""
+    intake.forget_received(draft)
+    for dimension in (tables.CARRIER, tables.CALENDAR):
+        if (refused := quarantine_of(dimension.name) + _LATER) in draft:
+            draft.empty(refused)
+
+
 def write_age_buckets(draft: Draft) -> None:
     """Fill the one dimension that no input changes."""
     draft.replace(tables.AGE_BUCKET.name, members.age_buckets(draft.spark))

@@ -23,7 +23,7 @@ from starmart.plans.presentation.star import derived_star
 from starmart.plans.staging import intake
 from starmart.plans.staging.load import stage_tables
 from starmart.sources.feeds import ALL_FEEDS
-from starmart.sources.raw import open_folder
+from starmart.sources.raw import query_input
 from starmart.sources.store import TableStore
 
 
@@ -73,7 +73,7 @@ def seed_age_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     draft = star.draft()
     write_age_buckets(draft)
     draft.publish()
-    buyers = fact.buyers(derived_star(open_folder(spark, data_dir)), DEFAULT_AS_OF)
+    buyers = fact.buyers(derived_star(query_input(spark, data_dir)), DEFAULT_AS_OF)
     spread = buyers.groupBy("id_fx_etaria").agg(F.count("*").alias("customers"))
     return star[tables.AGE_BUCKET.name].join(spread, "id_fx_etaria", "left").fillna(0)
 
@@ -105,7 +105,7 @@ def presentation_load(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_
 
 def presentation_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the star, abandon a refresh after its upserts, start it again, and show the new fact."""
-    raw, run_id = open_folder(spark, data_dir), "rehearsal"
+    raw, run_id = query_input(spark, data_dir), "rehearsal"
     stopped = _loaded(spark, data_dir)
     upsert_later_input(stopped.draft(run_id=run_id), raw)
     restarted = TableStore(spark, stopped.folder.path)
@@ -116,7 +116,7 @@ def presentation_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star from copies of the raw tables, purge the copies, and show what is left of each."""
     staging, star = TableStore.temporary(spark, "staging"), TableStore.temporary(spark, "presentation")
-    stage_tables(open_folder(spark, data_dir), ALL_FEEDS, staging)
+    stage_tables(query_input(spark, data_dir), ALL_FEEDS, staging)
     before = dict(row_counts(staging).collect())
     fact_rows = load(staging, star, purge_raw=True)["qt_vendas"]
     after = dict(row_counts(staging).collect())
@@ -133,37 +133,37 @@ def staging_purge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def presentation_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that keep sales out of the fact, with the rows that each one costs."""
-    raw = open_folder(spark, data_dir)
+    raw = query_input(spark, data_dir)
     return fact.key_violations(fact.joined_sales(raw, derived_star(raw), DEFAULT_AS_OF))
 
 
 def presentation_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The faults that keep sales out of the fact, and what mending each would recover."""
-    raw = open_folder(spark, data_dir)
+    raw = query_input(spark, data_dir)
     return fact.losses(fact.joined_sales(raw, derived_star(raw), DEFAULT_AS_OF))
 
 
 def upsert_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master data values that the later extracts would change, fill in or erase."""
-    raw = open_folder(spark, data_dir)
+    raw = query_input(spark, data_dir)
     return union_all(master.preview(raw) for master in masters.MASTERS)
 
 
 def presentation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of customers, products, stores, cities and sales that a first load gives."""
-    return closing_counts(derived_star(open_folder(spark, data_dir)))
+    return closing_counts(derived_star(query_input(spark, data_dir)))
 
 
 def _loaded(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> TableStore:
     star = TableStore.temporary(spark, "presentation")
-    load(open_folder(spark, data_dir), star, as_of)
+    load(query_input(spark, data_dir), star, as_of)
     return star
 
 
 def _merged(
     spark: SparkSession, data_dir: str, dimension: Table, step: Callable[[Upserts], DataFrame]
 ) -> DataFrame:
-    raw = open_folder(spark, data_dir)
+    raw = query_input(spark, data_dir)
     star = TableStore.temporary(spark, "presentation")
     first = star.draft()
     step(Upserts.of_snapshot(first, raw))

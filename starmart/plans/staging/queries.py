@@ -10,7 +10,7 @@ from starmart.plans.staging import intake, typed
 from starmart.plans.staging.load import cleanse_in_place, stage_tables
 from starmart.sources import drops
 from starmart.sources.feeds import FILE_DROPS, TRANSACTION_FEEDS, WAREHOUSE_FEEDS
-from starmart.sources.raw import open_folder
+from starmart.sources.raw import query_input
 from starmart.sources.store import TableStore, quarantine_of
 
 
@@ -18,7 +18,7 @@ def stage_file_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the received transaction files and list every stored line, good or quarantined."""
     staging = TableStore.temporary(spark, "staging")
     draft = staging.draft()
-    intake.take_in(draft, open_folder(spark, data_dir)[FILE_DROPS])
+    intake.take_in(draft, query_input(spark, data_dir)[FILE_DROPS])
     draft.publish()
     good = union_all(
         staging[intake.received(feed)].selectExpr(
@@ -32,7 +32,7 @@ def stage_file_drops(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleanse_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage copies of the eight feeds, cleanse them in place and list all their rows."""
     staging = TableStore.temporary(spark, "staging")
-    stage_tables(open_folder(spark, data_dir), WAREHOUSE_FEEDS, staging)
+    stage_tables(query_input(spark, data_dir), WAREHOUSE_FEEDS, staging)
     cleanse_in_place(staging)
     return union_all(
         staging[feed.name].selectExpr(f"'{feed.name}' AS tabela", *feed.by_position())
@@ -42,26 +42,26 @@ def cleanse_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer rows that have a readable id, typed and standardized."""
-    return typed.customers(open_folder(spark, data_dir)["clientes"])
+    return typed.customers(query_input(spark, data_dir)["clientes"])
 
 
 def typed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order headers that have a readable id, typed."""
-    return typed.orders(open_folder(spark, data_dir)["pedidos"])
+    return typed.orders(query_input(spark, data_dir)["pedidos"])
 
 
 def typed_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines that have readable order and product ids, typed and with their net amount."""
-    return typed.order_lines(open_folder(spark, data_dir)["itens_pedidos"])
+    return typed.order_lines(query_input(spark, data_dir)["itens_pedidos"])
 
 
 def typed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries that have a readable order id, typed."""
-    return typed.deliveries(open_folder(spark, data_dir)["entregas"])
+    return typed.deliveries(query_input(spark, data_dir)["entregas"])
 
 
 def dedupe_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """One header per order. The headers of orders that disagree are written to a quarantine instead."""
-    orders = typed.screened_orders(open_folder(spark, data_dir)["pedidos"])
+    orders = typed.screened_orders(query_input(spark, data_dir)["pedidos"])
     TableStore.temporary(spark, "staging").replace({quarantine_of("pedidos"): orders.quarantined()})
     return orders.accepted

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -84,10 +85,13 @@ class WarehouseBuild:
         days = members.observed_dates(self._feeds["pedidos"], self._feeds["entregas"])
         self._draft.replace(tables.CALENDAR.name, tables.CALENDAR.conform(members.calendar(days)))
 
-    def fact(self) -> None:
+    def fact(self, loaded_at: datetime | None = None) -> None:
         """Write the fact, after all dimensions."""
         if not {tables.FACT.name, quarantine_of(tables.FACT.name)} <= self._draft.finished:
-            self._write(tables.FACT, fact_rows(self._feeds, self._draft))
+            rows = fact_rows(self._feeds, self._draft, loaded_at=loaded_at)
+            accepted = partial(self._draft.replace, tables.FACT.name, rows.accepted, serial=tables.FACT.key)
+            refused = partial(self._draft.replace, quarantine_of(tables.FACT.name), rows.quarantined())
+            run_together(self._draft.spark, [accepted, refused])
 
     def _write_members(self, dimension: Table, screened: Screened, parent: Table | None = None) -> None:
         def keyed(accepted: DataFrame) -> DataFrame:

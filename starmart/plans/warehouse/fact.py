@@ -2,33 +2,40 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import lookup
 from starmart.operators.keys import with_row_keys
 from starmart.operators.screening import Screened, with_reasons
 from starmart.plans.warehouse import tables
 from starmart.plans.warehouse.members import UNKNOWN_CARRIER_KEY
 from starmart.plans.warehouse.sales import REQUIRED_MEASURES, attributed_sales
+from starmart.sources.delimited import BAD_LINE
 from starmart.sources.raw import Tables
-from starmart.sources.store import TableStore, quarantine_of
+from starmart.sources.store import YEAR, TableStore, quarantine_of
 
 _ASSIGNED_ON_LOAD = ("sk_venda", "criado_em")
 
 
-def fact_rows(feeds: Tables, dimensions: Tables, after: int = 0) -> Screened:
-    """The fact rows for `feeds`, keyed by the stored `dimensions` and numbered from `after + 1`.
+def fact_rows(feeds: Tables, dimensions: Tables, after: int = 0, loaded_at: datetime | None = None) -> Screened:
+    """The fact rows for `feeds`, keyed by the stored `dimensions`, numbered from `after + 1`, and with their `YEAR`.
+
+    They are stamped with `loaded_at` in whole seconds, or else with the clock. A time without a zone is UTC.
 
     The joins run once, here. Their result is split into loadable and unpriced rows as it is written to the
     scratch space, and the loadable ones are numbered by their place in those files.
     """
     columns = [name for name in tables.FACT.columns if name not in _ASSIGNED_ON_LOAD]
-    keyed = keyed_sales(feeds, dimensions).selectExpr(*columns)
+    keyed = keyed_sales(feeds, dimensions).selectExpr(*columns, "year(data_pedido) AS ano", BAD_LINE)
     scratch = TableStore.temporary(keyed.sparkSession, "fact").draft()
-    scratch.replace_screened("sales", with_reasons(keyed, tables.FACT.faults(REQUIRED_MEASURES)), columns)
-    numbered = with_row_keys(scratch["sales"], tables.FACT.key, after)
-    return Screened(tables.FACT.conform(numbered), lambda: scratch[quarantine_of("sales")])
+    scratch.replace_screened("sales", with_reasons(keyed, tables.FACT.faults(REQUIRED_MEASURES)), [*columns, "ano"])
+    stamp = loaded_at or datetime.now(UTC)
+    seconds = int(stamp.replace(tzinfo=stamp.tzinfo or UTC).timestamp())
+    stamped = with_row_keys(scratch["sales"], tables.FACT.key, after).withColumn("criado_em", F.timestamp_seconds(F.lit(seconds)))
+    accepted = tables.FACT.conform(stamped, f"ano AS {YEAR}")
+    return Screened(accepted, lambda: scratch[quarantine_of("sales")].drop("ano"))
 
 
 def keyed_sales(feeds: Tables, dimensions: Tables) -> DataFrame:
@@ -37,25 +44,35 @@ def keyed_sales(feeds: Tables, dimensions: Tables) -> DataFrame:
     An order reaches its store and the store's city only through its seller, so an unknown seller leaves all
     three null. A missing or unknown carrier takes the unknown member.
     """
-    customers = dimensions[tables.CUSTOMER.name].selectExpr(
-        "id_cliente", "sk_cliente", "sk_cidade AS sk_cidade_cliente", "sk_faixa_etaria"
-    )
-    products = dimensions[tables.PRODUCT.name].select("id_produto", "sk_produto")
-    store_cities = dimensions[tables.STORE.name].selectExpr("sk_loja", "sk_cidade AS sk_cidade_loja")
     calendar = dimensions[tables.CALENDAR.name]
     optional = (
-        dimensions[tables.SELLER.name].select("id_vendedor", "sk_vendedor", "sk_loja"),
-        store_cities,
+        seller_keys(dimensions),
         dimensions[tables.CARRIER.name].selectExpr("nome_transportadora AS transportadora", "sk_transporte"),
         calendar.selectExpr("data AS data_pedido", "sk_data AS sk_data_pedido"),
         calendar.selectExpr("data AS data_entrega", "sk_data AS sk_data_entrega"),
     )
-    sales = attributed_sales(feeds, customers, products, keep_unpriced=True)
-    for dimension in optional:
-        sales = lookup(sales, dimension, dimension.columns[0], "left")
+    customers, products = customer_keys(dimensions), product_keys(dimensions)
+    sales = attributed_sales(feeds, customers, products, keep_unpriced=True, per_shipment=optional)
     return sales.withColumns(
         {
             "numero_pedido": F.col("id_pedido"),
             "sk_transporte": F.expr(f"coalesce(sk_transporte, {UNKNOWN_CARRIER_KEY})"),
         }
     )
+
+
+def customer_keys(dimensions: Tables) -> DataFrame:
+    """Each customer's id, and the keys that it gives a sale."""
+    keys = ("sk_cliente", "sk_cidade AS sk_cidade_cliente", "sk_faixa_etaria")
+    return dimensions[tables.CUSTOMER.name].selectExpr("id_cliente", *keys)
+
+
+def product_keys(dimensions: Tables) -> DataFrame:
+    """Each product's id, and the key that it gives a sale."""
+    return dimensions[tables.PRODUCT.name].select("id_produto", "sk_produto")
+
+
+def seller_keys(dimensions: Tables) -> DataFrame:
+    """Each seller's id, and the keys that it gives a sale."""
+    keys = ("sk_vendedor", "sk_loja", "sk_loja.sk_cidade AS sk_cidade_loja")
+    return tables.SELLER.resolve(dimensions, "id_vendedor", *keys)

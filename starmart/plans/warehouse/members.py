@@ -2,7 +2,8 @@
 
 The master feeds share one rule. A row without a readable id, or without a parent that it needs, is dropped. A
 row with a missing or over-long value is quarantined. Of the rest, equal rows count once, and an id that still
-has several rows is quarantined whole, because nothing says which of them is right.
+has several rows is quarantined whole, because nothing says which of them is right. Later extracts are dated, so of
+their rows the latest valid one wins instead.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from starmart.operators.screening import Screened, screen
 from starmart.operators.versions import agreed_versions, latest_versions
 from starmart.plans.staging import typed
 from starmart.plans.warehouse import tables
-from starmart.sources.feeds import CITIES, EXTRACT_ORDER, PRODUCTS, SELLERS, STORES
+from starmart.sources.feeds import CITIES, EXTRACT_ORDER, ORDER_KEY, PRODUCTS, SELLERS, STORES
 
 # The member that stands for a missing or unusable carrier, and its fixed key.
 UNKNOWN_CARRIER = "NÃO INFORMADO"
@@ -50,6 +51,7 @@ def products(rows: DataFrame) -> Screened:
         "trim(categoria) AS categoria",
         "upper(trim(marca)) AS marca",
         "preco_unitario AS preco_lista",
+        *_dating(rows),
     )
     return _members(candidates, tables.PRODUCT)
 
@@ -57,7 +59,7 @@ def products(rows: DataFrame) -> Screened:
 def stores(rows: DataFrame, known_cities: DataFrame) -> Screened:
     """The stores that lie in a known city."""
     candidates = typed.typed(rows, STORES, "id_loja", "id_cidade").selectExpr(
-        "id_loja", "trim(nome) AS nome_loja", "id_cidade", "trim(gerente) AS gerente"
+        "id_loja", "trim(nome) AS nome_loja", "id_cidade", "trim(gerente) AS gerente", *_dating(rows)
     )
     return _members(lookup(candidates, known_cities, "id_cidade", "left_semi"), tables.STORE)
 
@@ -65,7 +67,7 @@ def stores(rows: DataFrame, known_cities: DataFrame) -> Screened:
 def sellers(rows: DataFrame, known_stores: DataFrame) -> Screened:
     """The sellers of known stores, with their name in sentence case."""
     readable = typed.typed(rows, SELLERS, "id_vendedor", "id_loja")
-    candidates = readable.select("id_vendedor", sentence_case("nome").alias("nome_vendedor"), "id_loja")
+    candidates = readable.select("id_vendedor", sentence_case("nome").alias("nome_vendedor"), "id_loja", *_dating(rows))
     return _members(lookup(candidates, known_stores, "id_loja", "left_semi"), tables.SELLER)
 
 
@@ -79,15 +81,6 @@ def customers(rows: DataFrame, as_of: date) -> Screened:
     return _members(typed.customers(rows), tables.CUSTOMER).map(lambda people: _with_age(people, as_of))
 
 
-def latest_customers(extracts: DataFrame, as_of: date) -> Screened:
-    """Like `customers`, from extracts that may hold many versions of one: the latest valid version wins."""
-
-    def latest(valid: DataFrame) -> DataFrame:
-        return _with_age(latest_versions(valid, "id_cliente", EXTRACT_ORDER).drop(*EXTRACT_ORDER), as_of)
-
-    return valid_customer_rows(extracts).map(latest)
-
-
 def unknown_carrier(spark: SparkSession) -> DataFrame:
     """The one row that the carrier dimension always has."""
     return literal_rows(spark, tables.CARRIER.types, [(UNKNOWN_CARRIER_KEY, UNKNOWN_CARRIER)])
@@ -97,7 +90,7 @@ def named_carriers(deliveries: DataFrame) -> Screened:
     """The distinct carrier names on any delivery, in upper case. The unknown member is not among them."""
 
     def screened(rows: DataFrame) -> Screened:
-        names = rows.withColumn("nome_transportadora", upper_trimmed("transportadora"))
+        names = rows.drop(ORDER_KEY).withColumn("nome_transportadora", upper_trimmed("transportadora"))
         return _valid(names.where(f"nome_transportadora NOT IN ('', '{UNKNOWN_CARRIER}')"), tables.CARRIER)
 
     # Upper-casing is slow, and at most triples a name. Only distinct or suspiciously long names go through it.
@@ -137,7 +130,15 @@ def _valid(candidates: DataFrame, dimension: Table) -> Screened:
 
 
 def _members(candidates: DataFrame, dimension: Table) -> Screened:
-    return _valid(candidates, dimension).then(lambda rows: agreed_versions(rows, tables.natural_key(dimension)))
+    valid, key = _valid(candidates, dimension), tables.natural_key(dimension)
+    if _dating(candidates):
+        return valid.map(lambda rows: latest_versions(rows, key, EXTRACT_ORDER).drop(*EXTRACT_ORDER))
+    return valid.then(lambda rows: agreed_versions(rows, key))
+
+
+def _dating(rows: DataFrame) -> list[str]:
+    """The columns that date later extracts. A feed has none."""
+    return [name for name in EXTRACT_ORDER if name in rows.columns]
 
 
 def _with_age(people: DataFrame, as_of: date) -> DataFrame:

@@ -3,30 +3,37 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.functions.ages import DEFAULT_AS_OF
-from starmart.operators.rows import row_counts
+from starmart.functions.amounts import TOTAL
+from starmart.operators.keys import highest_key
+from starmart.operators.rows import row_counts, union_all
 from starmart.plans.quarantine import quarantine_counts
 from starmart.plans.staging import typed
 from starmart.plans.warehouse import members, orders, sales, tables
 from starmart.plans.warehouse.build import WarehouseBuild
-from starmart.plans.warehouse.increment import add_transaction_files, update_customers
+from starmart.plans.warehouse.increment import add_transaction_files
 from starmart.plans.warehouse.load import load
 from starmart.plans.warehouse.star import DerivedStar, PublishedStar
 from starmart.plans.warehouse.strict import load_strictly
-from starmart.plans.warehouse.summary import sales_by_month, sales_indicators
+from starmart.plans.warehouse.summary import rows_by_load, sales_by_month, sales_indicators
+from starmart.plans.warehouse.updates import update_customers, update_masters
 from starmart.sources.feeds import CUSTOMER_EXTRACTS, FILE_DROPS
-from starmart.sources.raw import open_folder
+from starmart.sources.raw import query_input
 from starmart.sources.store import TableStore
 
+# When the ledger's load, its increment and the repeat of that increment run.
+LEDGER_TIMES = tuple(datetime(2025, month, day, 3, tzinfo=UTC) for month, day in ((1, 1), (2, 10), (2, 11)))
+
 
 def dim_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the age bands, and count the customers in each."""
     bands = _published(spark, data_dir, WarehouseBuild.age_bands)[tables.AGE_BAND.name]
-    spread = DerivedStar(open_folder(spark, data_dir)).customers.groupBy("sk_faixa_etaria").count()
+    spread = DerivedStar(query_input(spark, data_dir)).customers.groupBy("sk_faixa_etaria").count()
     counted = bands.join(spread, "sk_faixa_etaria", "left")
     return counted.selectExpr(*bands.columns, "coalesce(count, 0) AS customers")
 
@@ -69,12 +76,12 @@ def dim_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's total quantity, which is the base of its freight shares."""
-    return sales.order_quantities(typed.order_lines(open_folder(spark, data_dir)["itens_pedidos"]))
+    return sales.order_quantities(typed.order_lines(query_input(spark, data_dir)["itens_pedidos"]))
 
 
 def sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines with their header, delivery, amounts and share of freight."""
-    return sales.sales_lines(open_folder(spark, data_dir))
+    return sales.sales_lines(query_input(spark, data_dir))
 
 
 def fact_sales(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -85,13 +92,13 @@ def fact_sales(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF)
 def order_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the fact with one row per order."""
     warehouse = TableStore.temporary(spark, "warehouse")
-    warehouse.replace({orders.ORDER_FACT: orders.order_fact(open_folder(spark, data_dir))})
+    warehouse.replace({orders.ORDER_FACT: orders.order_fact(query_input(spark, data_dir))})
     return warehouse[orders.ORDER_FACT]
 
 
 def warehouse_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load with binding constraints, and report each table's violations and whether the star was published."""
-    return load_strictly(open_folder(spark, data_dir), TableStore.temporary(spark, "warehouse").draft(rebuild=True))
+    return load_strictly(query_input(spark, data_dir), TableStore.temporary(spark, "warehouse").draft(rebuild=True))
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +108,7 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a recovery: abandon a load after its dimensions, start it again, and total the fact by month."""
-    feeds, run_id = open_folder(spark, data_dir), "rehearsal"
+    feeds, run_id = query_input(spark, data_dir), "rehearsal"
     stopped = TableStore.temporary(spark, "warehouse")
     WarehouseBuild(feeds, stopped.draft(rebuild=True, run_id=run_id)).dimensions()
     restarted = TableStore(spark, stopped.folder.path)
@@ -111,17 +118,43 @@ def warehouse_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the star, add the received transaction files, and show the fact rows of the restated orders."""
-    feeds, warehouse = open_folder(spark, data_dir), _loaded(spark, data_dir)
-    restated = add_transaction_files(feeds, feeds[FILE_DROPS], warehouse)
+    feeds, warehouse = query_input(spark, data_dir), TableStore.temporary(spark, "warehouse")
+    load(feeds, warehouse, keep_transactions=True)
+    restated = add_transaction_files(warehouse, feeds[FILE_DROPS], warehouse)
     fact = PublishedStar(warehouse).fact_by_id().drop("sk_venda")
     return fact.join(restated.toDF("numero_pedido"), "numero_pedido", "left_semi")
 
 
+def warehouse_load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load, add the received files twice, and show per load time and month what was written and what still stands."""
+    feeds, warehouse = query_input(spark, data_dir), TableStore.temporary(spark, "warehouse")
+    first, *later = LEDGER_TIMES
+    load(feeds, warehouse, loaded_at=first, keep_transactions=True)
+    written = [rows_by_load(warehouse)]
+    for loaded_at in later:
+        add_transaction_files(warehouse, feeds[FILE_DROPS], warehouse, loaded_at)
+        written.append(rows_by_load(warehouse).where(F.col("criado_em") == loaded_at))
+    key = ["criado_em", "month_start"]
+    ledger = union_all(written).toDF(*key, "written_rows", "written_net").join(rows_by_load(warehouse), key, "left")
+    standing = ("coalesce(rows, 0) AS current_rows", f"cast(coalesce(net, 0) AS {TOTAL}) AS current_net")
+    return ledger.selectExpr("* EXCEPT (rows, net)", *standing)
+
+
+def warehouse_master_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the star, apply the later master extracts, and show the fact with the sales that they let in marked."""
+    feeds, warehouse = query_input(spark, data_dir), _loaded(spark, data_dir)
+    late = (f"{table.key} > {highest_key(warehouse[table.name], table.key)}" for table in (tables.CUSTOMER, tables.PRODUCT))
+    is_new = F.expr(" OR ".join(late))
+    update_masters(feeds, feeds, warehouse)
+    keys = (tables.CUSTOMER.key, tables.PRODUCT.key)
+    return PublishedStar(warehouse).fact_by_name(*keys).withColumn("is_new", is_new).drop(*keys)
+
+
 def extend_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the customers, update them from later extracts, and show each one's key before and after."""
     warehouse = _published(spark, data_dir, WarehouseBuild.cities, WarehouseBuild.customers)
     before = warehouse[tables.CUSTOMER.name].selectExpr("id_cliente", "sk_cliente AS sk_before")
-    update_customers(open_folder(spark, data_dir)[CUSTOMER_EXTRACTS], warehouse)
+    update_customers(query_input(spark, data_dir)[CUSTOMER_EXTRACTS], warehouse)
     keys = ("id_cliente", "sk_before", "sk_cliente")
     compared = PublishedStar(warehouse).customers.join(before, "id_cliente", "left")
     return compared.selectExpr(*keys, "sk_before IS NULL AS is_new", f"* EXCEPT ({', '.join(keys)})")
@@ -129,7 +162,7 @@ def extend_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dimension_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows that a load gives each dimension."""
-    feeds = open_folder(spark, data_dir)
+    feeds = query_input(spark, data_dir)
     star = DerivedStar(feeds)
     named = members.named_carriers(feeds["entregas"]).accepted
     dimensions = {
@@ -147,19 +180,19 @@ def dimension_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total gross, discount, net and freight, and the mean lead time, over the fact that a load gives."""
-    return sales_indicators(DerivedStar(open_folder(spark, data_dir)).sales)
+    return sales_indicators(DerivedStar(query_input(spark, data_dir)).sales)
 
 
 def _loaded(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> TableStore:
     warehouse = TableStore.temporary(spark, "warehouse")
-    load(open_folder(spark, data_dir), warehouse, as_of)
+    load(query_input(spark, data_dir), warehouse, as_of)
     return warehouse
 
 
 def _published(spark: SparkSession, data_dir: str, *steps: Callable[[WarehouseBuild], None]) -> TableStore:
     warehouse = TableStore.temporary(spark, "warehouse")
     draft = warehouse.draft()
-    build = WarehouseBuild(open_folder(spark, data_dir), draft)
+    build = WarehouseBuild(query_input(spark, data_dir), draft)
     for step in steps:
         step(build)
     draft.publish()

@@ -9,6 +9,8 @@ largest feed, are shuffled by order just once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from starmart.functions.amounts import discount_amount, freight_share, gross_amo
 from starmart.operators.joins import join_large, left_join_many, lookup
 from starmart.operators.rows import keep_present
 from starmart.plans.staging import typed
+from starmart.sources.delimited import BAD_LINE, written_line
+from starmart.sources.feeds import ORDER_LINES
 from starmart.sources.raw import Tables
 
 REQUIRED_MEASURES = ("quantidade", "valor_bruto", "valor_desconto", "valor_liquido")
@@ -60,22 +64,32 @@ def sales_lines(feeds: Tables) -> DataFrame:
 
 
 def attributed_sales(
-    feeds: Tables, customers: DataFrame, products: DataFrame, keep_unpriced: bool = False
+    feeds: Tables,
+    customers: DataFrame,
+    products: DataFrame,
+    keep_unpriced: bool = False,
+    per_shipment: Sequence[DataFrame] = (),
 ) -> DataFrame:
     """The sales lines that have an order date, one of `customers` and one of `products`.
 
-    They carry all columns of their customer and product, and their lead time. Lines without one of the
-    `REQUIRED_MEASURES` are left out, unless the caller wants to quarantine them. Freight is spread before any
+    They carry all columns of their customer and product, and their lead time. Each table of `per_shipment` is looked
+    up by its first column, once per header and delivery. Lines without one of the `REQUIRED_MEASURES` are left out,
+    unless the caller wants to quarantine them; then they have their text in `bad_line`. Freight is spread before any
     line is left out, so the share of a line that is dropped is not passed on to the others.
     """
     all_lines = priced_lines(feeds["itens_pedidos"])
-    lines = all_lines if keep_unpriced else keep_present(all_lines, *REQUIRED_MEASURES)
+    if keep_unpriced:
+        fields = {f"_{name}": F.col(name) for name in ORDER_LINES.columns}
+        unpriced = " OR ".join(f"{name} IS NULL" for name in REQUIRED_MEASURES)
+        text = F.expr(f"if({unpriced}, {written_line(fields)}, NULL)")
+        lines = priced_lines(feeds["itens_pedidos"].withColumns(fields)).withColumn(BAD_LINE, text).drop(*fields)
+    else:
+        lines = keep_present(all_lines, *REQUIRED_MEASURES)
     shipments = _shipments(typed.orders(feeds["pedidos"], "id_cliente", "data_pedido"), feeds["entregas"])
-    return _sold(
-        lookup(lines, products, "id_produto"),
-        lookup(shipments, customers, "id_cliente"),
-        order_quantities(all_lines),
-    )
+    shipments = lookup(shipments, customers, "id_cliente")
+    for table in per_shipment:
+        shipments = lookup(shipments, table, table.columns[0], "left")
+    return _sold(lookup(lines, products, "id_produto"), shipments, order_quantities(all_lines))
 
 
 def _shipments(orders: DataFrame, delivery_rows: DataFrame) -> DataFrame:

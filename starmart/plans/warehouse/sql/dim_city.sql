@@ -4,13 +4,7 @@ WITH valid AS (
            upper(trim(uf, ' ')) AS state
     FROM cidades c
     WHERE id IS NOT NULL AND length(name) <= 120 AND length(state) <= 2
-), regions(regiao, states) AS (
-    VALUES ('Norte', ['AC', 'AM', 'AP', 'PA', 'RO', 'RR', 'TO']),
-           ('Nordeste', ['AL', 'BA', 'CE', 'MA', 'PB', 'PE', 'PI', 'RN', 'SE']),
-           ('Centro-Oeste', ['DF', 'GO', 'MS', 'MT']),
-           ('Sudeste', ['ES', 'MG', 'RJ', 'SP']),
-           ('Sul', ['PR', 'RS', 'SC'])
 )
 SELECT id AS id_cidade, name AS nome_cidade, state AS uf, coalesce(regiao, 'Não informado') AS regiao
-FROM valid LEFT JOIN regions ON list_contains(states, state)
+FROM valid LEFT JOIN state_regions ON list_contains(states, state)
 QUALIFY count(*) OVER (PARTITION BY id) = 1

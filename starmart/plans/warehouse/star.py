@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from datetime import date
 from functools import cached_property
 from typing import Protocol
@@ -13,6 +14,7 @@ from starmart.operators.declared import Table
 from starmart.plans.warehouse import members, tables
 from starmart.plans.warehouse.sales import REQUIRED_MEASURES, attributed_sales
 from starmart.sources.raw import Tables
+from starmart.sources.store import TableStore
 
 _MEASURES = (*REQUIRED_MEASURES, "valor_frete", "prazo_entrega_dias")
 _OF_CUSTOMER = ("id_cliente", "sexo")
@@ -78,6 +80,11 @@ class PublishedStar:
     def __init__(self, stored: Tables) -> None:
         self._stored = stored
 
+    @classmethod
+    def of_year(cls, warehouse: TableStore, year: int) -> PublishedStar:
+        """The star with only the sales ordered in `year`. The fact's other files are never opened."""
+        return cls(ChainMap({tables.FACT.name: warehouse.of_year(tables.FACT.name, year)}, warehouse))
+
     @cached_property
     def cities(self) -> DataFrame:
         return self._stored[tables.CITY.name]
@@ -137,8 +144,8 @@ class PublishedStar:
             "valor_total_pedido",
         )
 
-    def fact_by_name(self) -> DataFrame:
-        """The fact with the names that a person would look for."""
+    def fact_by_name(self, *also: str) -> DataFrame:
+        """The fact with the names that a person would look for, and any of its own columns in `also`."""
         return tables.FACT.resolve(
             self._stored,
             "numero_pedido",
@@ -153,6 +160,7 @@ class PublishedStar:
             "sk_cidade_loja.regiao AS regiao_loja",
             "sk_transporte.nome_transportadora",
             *_MEASURES,
+            *also,
         )
 
     def _with_natural_parent(self, dimension: Table, parent: Table) -> DataFrame:

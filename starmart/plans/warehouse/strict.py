@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,14 +32,16 @@ _JUDGED = (
 )
 
 
-def load_strictly(feeds: Tables, draft: Draft, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def load_strictly(
+    feeds: Tables, draft: Draft, as_of: date = DEFAULT_AS_OF, loaded_at: datetime | None = None
+) -> DataFrame:
     """Build the star in a draft, and publish it only if the feeds break no constraint.
 
     Returns, per table, its `accepted` rows, the rows with `bad_values`, the `repeated_ids` and whether the
     star was `published`. The violating rows go to the warehouse's audit area either way, and an earlier star
     stays as it was unless this one is published.
     """
-    build_star(feeds, draft, as_of)
+    build_star(feeds, draft, as_of, loaded_at)
     audit = audit_of(draft)
     audit.replace({VIOLATIONS: _violating_rows(feeds, draft)})
     summary = _summary(draft, audit[VIOLATIONS])

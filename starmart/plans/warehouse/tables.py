@@ -109,7 +109,7 @@ FACT = Table(
         Attribute("valor_frete", AMOUNT),
         Attribute("prazo_entrega_dias", "int"),
         Attribute("valor_total_pedido", AMOUNT),
-        Attribute("criado_em", "timestamp", default="date_trunc('second', current_timestamp())"),
+        Attribute("criado_em", "timestamp"),
     ),
 )
 

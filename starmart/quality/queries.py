@@ -14,7 +14,7 @@ from starmart.quality import checks, profile, reconciliation
 from starmart.quality.sampling import sample_orders
 from starmart.quality.timeliness import arrival_lag
 from starmart.sources.feeds import FILE_DROPS, TRANSACTION_FEEDS
-from starmart.sources.raw import open_folder
+from starmart.sources.raw import query_input
 from starmart.sources.store import TableStore
 
 # The last day of a common February, and the middle of a year. On 31 December the two age rules always agree.
@@ -23,81 +23,81 @@ AGE_COMPARISON_DAYS = (date(2023, 2, 28), date(2024, 6, 30))
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Natural keys that occur more than once, as copies or in conflict."""
-    return checks.repeated_keys(open_folder(spark, data_dir))
+    return checks.repeated_keys(query_input(spark, data_dir))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null, blank and unreadable values in the columns that the warehouse needs."""
-    return checks.missing_values(open_folder(spark, data_dir))
+    return checks.missing_values(query_input(spark, data_dir))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that point at no row of another feed."""
-    return checks.orphans(open_folder(spark, data_dir))
+    return checks.orphans(query_input(spark, data_dir))
 
 
 def check_widths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text that is too long for its column in either star."""
-    return checks.over_long_values(open_folder(spark, data_dir))
+    return checks.over_long_values(query_input(spark, data_dir))
 
 
 def check_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values that do not read as an id, count, money, rate or date."""
-    return checks.unreadable_values(open_folder(spark, data_dir))
+    return checks.unreadable_values(query_input(spark, data_dir))
 
 
 def line_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many order lines reach the warehouse fact, and why the others do not."""
-    feeds = open_folder(spark, data_dir)
+    feeds = query_input(spark, data_dir)
     return reconciliation.line_fates(feeds, DerivedStar(feeds))
 
 
 def freight_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose freight in the warehouse fact differs from what was charged."""
-    feeds = open_folder(spark, data_dir)
+    feeds = query_input(spark, data_dir)
     return reconciliation.freight_differences(feeds, DerivedStar(feeds))
 
 
 def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose header total their lines do not confirm."""
-    return reconciliation.unconfirmed_totals(open_folder(spark, data_dir))
+    return reconciliation.unconfirmed_totals(query_input(spark, data_dir))
 
 
 def fanout_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue that counts more than once because an order has several headers or deliveries."""
-    return reconciliation.fanout_inflation(open_folder(spark, data_dir))
+    return reconciliation.fanout_inflation(query_input(spark, data_dir))
 
 
 def star_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse fact against the presentation fact, month by month."""
-    feeds = open_folder(spark, data_dir)
+    feeds = query_input(spark, data_dir)
     return reconciliation.compare_stars(DerivedStar(feeds), derived_star(feeds)[presentation.FACT.name])
 
 
 def age_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the two stars' age rules put the same customers."""
-    return reconciliation.compare_age_rules(DerivedStar(open_folder(spark, data_dir)), AGE_COMPARISON_DAYS)
+    return reconciliation.compare_age_rules(DerivedStar(query_input(spark, data_dir)), AGE_COMPARISON_DAYS)
 
 
 def file_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days after their date the received headers and deliveries arrive."""
-    return arrival_lag(open_folder(spark, data_dir)[FILE_DROPS])
+    return arrival_lag(query_input(spark, data_dir)[FILE_DROPS])
 
 
 def approx_dominant_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids on one percent or more of a transaction feed's rows."""
-    return profile.dominant_keys(open_folder(spark, data_dir))
+    return profile.dominant_keys(query_input(spark, data_dir))
 
 
 def approx_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Range, cardinality and quantiles of every numeric feed column."""
-    return profile.numeric_profile(open_folder(spark, data_dir))
+    return profile.numeric_profile(query_input(spark, data_dir))
 
 
 def order_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one percent of the orders as three small feeds, and list all their rows."""
     sample = TableStore.temporary(spark, "sample")
-    sample.replace(sample_orders(open_folder(spark, data_dir)))
+    sample.replace(sample_orders(query_input(spark, data_dir)))
     return union_all(
         sample[feed.name].selectExpr(
             f"'{feed.name}' AS tabela", f"{feed.field('id_pedido').value} AS id_pedido", *feed.by_position()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.amounts import AMOUNT, TOTAL, freight_share, total, total_or_zero
+from starmart.functions.amounts import AMOUNT, TOTAL, TOTAL, freight_share, total, total_or_zero
 from starmart.operators.joins import lookup
 from starmart.operators.running import running_totals
 from starmart.plans.staging import typed
@@ -76,16 +76,20 @@ def balanced_freight(feeds: Tables) -> DataFrame:
 
     The fact's shares are each rounded on their own, so 10.00 over three lines becomes 9.99. Here it is the freight
     up to each product that is rounded, and a share is the step from the product before. Returns carry no freight.
+    What cannot be spread, because the order buys nothing or the charge is too large, has a row with a null product.
     """
     lines = typed.order_lines(feeds["itens_pedidos"], "quantidade").where("quantidade > 0")
     bought = lines.groupBy("id_pedido", "id_produto").agg(F.sum("quantidade").alias("units"))
     cumulated = running_totals(bought, ["id_pedido", "id_produto"], {"so_far": "units"})
     spans = cumulated.groupBy("id_pedido").agg(F.expr("min(so_far - units) AS start"), F.sum("units").alias("whole"))
     deliveries = typed.deliveries(feeds["entregas"]).distinct()
-    charges = deliveries.groupBy("id_pedido").agg(total_or_zero("custo_frete").try_cast(AMOUNT).alias("charged"))
+    charges = deliveries.groupBy("id_pedido").agg(total_or_zero("custo_frete").alias("freight"))
+    charges = charges.withColumn("charged", F.col("freight").try_cast(AMOUNT)).join(spans, "id_pedido", "left")
+    spreadable = F.expr("charged IS NOT NULL AND whole IS NOT NULL")
     through, before = (freight_share("charged", f"({end} - start)", "whole") for end in ("so_far", "so_far - units"))
-    shares = lookup(cumulated, spans.join(charges.dropna(), "id_pedido"), "id_pedido")
-    return shares.select(*bought.columns, (through - before).cast(AMOUNT).alias("freight"))
+    shares = lookup(cumulated, charges.where(spreadable), "id_pedido")
+    spread = shares.select(*bought.columns, (through - before).cast(TOTAL).alias("freight"))
+    return spread.unionByName(charges.where(~spreadable).select("id_pedido", "freight"), allowMissingColumns=True)
 
 
 def booked_and_delivered(star: Star) -> DataFrame:

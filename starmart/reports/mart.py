@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from starmart.functions import dates
 from starmart.functions.amounts import total, total_or_zero
 from starmart.operators.joins import lookup
-from starmart.operators.rows import literal_rows
 from starmart.plans.warehouse.star import Star
-from starmart.sources.store import TableStore
+from starmart.sources.store import YEAR, TableStore
 
 WEEKLY_SALES = "weekly_store_sales"
 
@@ -18,14 +17,14 @@ WEEKLY_SALES = "weekly_store_sales"
 def rebuild_weekly_mart(star: Star, marts: TableStore, year: int | None = None) -> None:
     """Publish the summary for all years, or replace one `year` and leave the files of the others untouched.
 
-    Weeks are cut at New Year, so no row belongs to two years.
+    Weeks are cut at New Year, so no row belongs to two years. With `PublishedStar.of_year` as the `star`, only that
+    year's fact files are read.
     """
-    draft = marts.draft()
+    draft, summary = marts.draft(), weekly_sales(star).withColumn(YEAR, F.col("ano"))
     if year is None:
-        draft.replace(WEEKLY_SALES, weekly_sales(star))
+        draft.replace(WEEKLY_SALES, summary)
     else:
-        only_that_year = literal_rows(marts.spark, {"ano": "int"}, [[year]])
-        draft.patch(WEEKLY_SALES, weekly_sales(star).where(F.col("ano") == year), ["ano"], only_that_year)
+        draft.replace_year(WEEKLY_SALES, summary.where(F.col("ano") == year), year)
     draft.publish()
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.plans.presentation.star import derived_star
 from starmart.plans.warehouse.star import DerivedStar
 from starmart.reports import baskets, customers, estimates, logistics, mart, products, sales
-from starmart.sources.raw import open_folder
+from starmart.sources.raw import query_input
 from starmart.sources.store import TableStore
 
 
@@ -40,7 +40,7 @@ def seller_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def manager_sales_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each manager's quarterly sales in the presentation star, by customer age."""
-    return sales.manager_sales_by_age(derived_star(open_folder(spark, data_dir)))
+    return sales.manager_sales_by_age(derived_star(query_input(spark, data_dir)))
 
 
 def top_products_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def category_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def carrier_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each carrier's quarterly deliveries, freight and lead times."""
-    return logistics.carrier_performance(open_folder(spark, data_dir))
+    return logistics.carrier_performance(query_input(spark, data_dir))
 
 
 def shipping_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def shipping_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_freight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Freight per order and product, in shares that add up to exactly what was charged."""
-    return logistics.balanced_freight(open_folder(spark, data_dir))
+    return logistics.balanced_freight(query_input(spark, data_dir))
 
 
 def booked_vs_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,38 +90,38 @@ def booked_vs_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_in_transit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's open orders on each calendar date."""
-    feeds = open_folder(spark, data_dir)
+    feeds = query_input(spark, data_dir)
     return logistics.orders_in_transit(feeds, DerivedStar(feeds))
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buying customer's scores for recency, frequency and spending."""
-    return customers.rfm_scores(open_folder(spark, data_dir))
+    return customers.rfm_scores(query_input(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's new customers buy again in later months."""
-    return customers.cohort_retention(open_folder(spark, data_dir))
+    return customers.cohort_retention(query_input(spark, data_dir))
 
 
 def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products bought in the same order, with confidence and lift."""
-    return baskets.product_pairs(open_folder(spark, data_dir))
+    return baskets.product_pairs(query_input(spark, data_dir))
 
 
 def frequent_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product sets of any size that are often bought together."""
-    return baskets.product_bundles(open_folder(spark, data_dir))
+    return baskets.product_bundles(query_input(spark, data_dir))
 
 
 def product_copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each product is in the network of joint purchases."""
-    return baskets.product_centrality(open_folder(spark, data_dir))
+    return baskets.product_centrality(query_input(spark, data_dir))
 
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a summary of the buyers per store and month, and estimate all levels from it."""
-    feeds = open_folder(spark, data_dir)
+    feeds = query_input(spark, data_dir)
     marts = TableStore.temporary(spark, "marts")
     marts.replace({estimates.BUYER_SKETCHES: estimates.buyer_sketches(feeds, DerivedStar(feeds))})
     return estimates.distinct_buyers(marts[estimates.BUYER_SKETCHES])
@@ -129,9 +129,9 @@ def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median, 90th and 99th percentile of order value per store and year."""
-    feeds = open_folder(spark, data_dir)
+    feeds = query_input(spark, data_dir)
     return estimates.order_value_quantiles(feeds, DerivedStar(feeds))
 
 
 def _star(spark: SparkSession, data_dir: str) -> DerivedStar:
-    return DerivedStar(open_folder(spark, data_dir))
+    return DerivedStar(query_input(spark, data_dir))

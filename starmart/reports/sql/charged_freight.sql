@@ -1,5 +1,2 @@
--- The freight of each delivered order that buys anything. Its balanced shares must add up to this.
-SELECT id_pedido, try_cast(coalesce(sum(custo_frete), 0) AS DECIMAL(18, 2)) AS charged
-FROM (SELECT DISTINCT * FROM typed_deliveries) SEMI JOIN basket_members USING (id_pedido)
-GROUP BY ALL
-HAVING charged IS NOT NULL
+-- The freight of each delivered order. Its balanced shares must add up to this.
+SELECT id_pedido, coalesce(sum(custo_frete), 0) AS charged FROM (SELECT DISTINCT * FROM typed_deliveries) GROUP BY ALL

@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from starmart.sources.files import Folder
+
 RUNTIME_DEFAULTS = {
     # Split a hot join key even where that costs a further shuffle; see `operators.joins`.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -43,6 +45,9 @@ STARTUP_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_INPUT_BYTES_PER_PARTITION = 64 << 20
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs. Without `master`, the one given to `spark-submit` applies."""
@@ -58,3 +63,13 @@ def prepare(spark: SparkSession) -> SparkSession:
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
+
+
+def size_shuffles(spark: SparkSession, *folders: str) -> None:
+    """Start each shuffle with enough partitions for the input in `folders`. Spark merges those that stay small.
+
+    The number is only ever raised.
+    """
+    needed = sum(Folder(spark, folder).size() for folder in folders) // _INPUT_BYTES_PER_PARTITION
+    if needed > int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set(_INITIAL_PARTITIONS, needed)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.sources.feeds import Feed
@@ -18,11 +20,20 @@ def read_feed(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
     """Read a feed's file, or folder of files, by position and as text.
 
     A byte order mark and either line ending are accepted. A line with too few or too many fields is returned
-    whole in the extra column `bad_line`. Spark counts the fields only if all columns are read, so land the
-    result before selecting from it.
+    whole in the extra column `bad_line`; only an empty line gives no row. Spark counts the fields only if all
+    columns are read, so land the result before selecting from it.
     """
+    path = f"{folder}/{feed.file_name}"
     reader = spark.read.schema(f"{feed.schema}, {BAD_LINE} string")
-    return reader.options(**_FORMAT, columnNameOfCorruptRecord=BAD_LINE).csv(f"{folder}/{feed.file_name}")
+    parsed = reader.options(**_FORMAT, columnNameOfCorruptRecord=BAD_LINE).csv(path)
+    # The CSV reader skips lines of only spaces and control characters, and the text reader cannot skip a header.
+    blank = spark.read.text(path).where(r"value < '!' AND value RLIKE r'^[\x00-\x20]+\z'").toDF(BAD_LINE)
+    return parsed.unionByName(blank, allowMissingColumns=True)
+
+
+def written_line(fields: Iterable[str]) -> str:
+    """SQL for a row's fields as a line of a feed file."""
+    return f"array_join(array({', '.join(fields)}), '{SEPARATOR}', '')"
 
 
 def write_feed(rows: DataFrame, feed: Feed, folder: str) -> None:

@@ -135,6 +135,8 @@ FILE_DROPS = "remessas"
 CUSTOMER_EXTRACTS = "clientes_recarga"
 MASTER_EXTRACTS = "cadastros_recarga"
 EXTRACT_ORDER = ("extraido_em", "id_recarga")
+# Staged transactions may have their order id a second time, as a number by which their files are sorted.
+ORDER_KEY = "order_key"
 
 SCHEMAS = {
     **{feed.name: feed.schema for feed in ALL_FEEDS},

@@ -21,6 +21,10 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._file_system.exists(self._locate(name))
 
+    def size(self) -> int:
+        """The bytes in all files below the folder, or 0 if it does not exist."""
+        return self._file_system.getContentSummary(self._locate("")).getLength() if self.exists("") else 0
+
     def list(self, name: str) -> list[str]:
         """The names in a subfolder, sorted, without hidden ones. A missing subfolder has none."""
         if not self.exists(name):

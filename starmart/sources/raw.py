@@ -8,7 +8,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from starmart.session import prepare
+from starmart.session import prepare, size_shuffles
 from starmart.sources.feeds import CUSTOMER_EXTRACTS, CUSTOMERS, EXTRACT_ORDER, MASTER_EXTRACTS, SCHEMAS, SELLERS, Feed
 
 # What every job takes as input: DataFrames by table name. A dict or a `TableStore` will do as well.
@@ -38,15 +38,19 @@ class LazyTables(Mapping[str, DataFrame]):
 
 def open_folder(spark: SparkSession, folder: str) -> Tables:
     """The tables `<folder>/<name>.parquet`, each a file or a folder, read with their declared schemas."""
-    prepare(spark)
     return LazyTables(
         SCHEMAS, lambda name: spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
     )
 
 
+def query_input(spark: SparkSession, folder: str) -> Tables:
+    """`open_folder` for a named query. As an entry point, that also sets the session up for its input."""
+    size_shuffles(prepare(spark), folder)
+    return open_folder(spark, folder)
+
+
 def open_database(spark: SparkSession, database: str) -> Tables:
     """The tables of a catalog database. Columns that are typed there are written out as feed text."""
-    prepare(spark)
 
     def open_table(name: str) -> DataFrame:
         found = name if spark.catalog.tableExists(f"{database}.{name}") else _OTHER_NAMES.get(name, name)

@@ -5,7 +5,8 @@ write goes to a new folder, and a numbered release file says which folders make
 
     <root>/_releases/0000000002.json       the highest number is the published state
     <root>/_drafts/<release>-<run id>/     the tables that a restartable run has finished
-    <root>/<table>/<unique name>/          Parquet files
+    <root>/_databases/<name>               a catalog database whose views follow the releases
+    <root>/<table>/<unique name>/          Parquet files, for some tables in one subfolder per year
 
 Readers see one release or the next, never a mixture. Output of a failed run is named by no release and is
 never read. Nothing is deleted here, so a running report keeps its files; `unused_folders` lists what a
@@ -16,22 +17,25 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import asdict, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.rows import literal_rows
 from starmart.operators.screening import REASON
 from starmart.operators.upsert import overlay
 from starmart.parallel import run_together
-from starmart.session import prepare
+from starmart.sources import views
 from starmart.sources.files import Folder
+from starmart.sources.layouts import Layout, Part
 from starmart.sources.scratch import scratch_path
 
 QUARANTINE_PREFIX = "quarantine_"
+# Rows that are written with this column are partitioned by it. It does not become a column of the table.
+YEAR = "order_year"
 
 # This many additions are folded into one folder, this many of those into one again, and so on. A table that a
 # stream adds to then has few folders, and no batch has to rewrite all of it.
@@ -43,31 +47,6 @@ def quarantine_of(table: str) -> str:
     return QUARANTINE_PREFIX + table
 
 
-@dataclass(frozen=True)
-class Part:
-    """A folder of rows, made of so many `additions`.
-
-    If it `replaces` anything, that is the folder which lists the keys whose rows in earlier parts are outdated.
-    """
-
-    folder: str
-    replaces: str | None = None
-    additions: int = 0
-
-
-@dataclass(frozen=True)
-class Layout:
-    """A table's column types, its parts in the order written, and the key by which it is patched."""
-
-    types: dict[str, str]
-    parts: tuple[Part, ...] = ()
-    key: tuple[str, ...] = ()
-
-    @classmethod
-    def from_dict(cls, saved: dict) -> Layout:
-        return cls(saved["types"], tuple(Part(**part) for part in saved["parts"]), tuple(saved["key"]))
-
-
 class _StoredTables(Mapping[str, DataFrame]):
     def __init__(self, spark: SparkSession, folder: Folder, layouts: Mapping[str, Layout]) -> None:
         self.spark = spark
@@ -88,14 +67,28 @@ class _StoredTables(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self.layouts)
 
-    def _read(self, layout: Layout) -> DataFrame:
+    def of_year(self, name: str, year: int) -> DataFrame:
+        """One year of a table that is partitioned by `YEAR`. No file of another year is opened."""
+        layout = self.layouts[name]
+        return self._read(replace(layout, parts=tuple(_with_years(part, year.__eq__) for part in layout.parts)))
+
+    def last_serial(self, name: str) -> int:
+        """The highest number that the table's serial column has ever held, or 0. This reads no row."""
+        return self.layouts[name].last_serial
+
+    def _read(self, layout: Layout, dated: bool = False) -> DataFrame:
+        def scan(*parts: Part) -> DataFrame:
+            folders = [folder for part in parts for folder in part.folders]
+            year = f"regexp_extract(_metadata.file_path, '{YEAR}=([0-9]+)/[^/]*$')" if folders else "NULL"
+            rows = self._scan(layout.types, folders)
+            return rows.selectExpr("*", f"int({year}) AS {YEAR}") if dated else rows
+
         replaced = {i: self._keys(layout, [part]) for i, part in enumerate(layout.parts) if i and part.replaces}
-        if not replaced:
-            return self._scan(layout.types, [part.folder for part in layout.parts])
-        return overlay([self._scan(layout.types, [part.folder]) for part in layout.parts], replaced)
+        return overlay(list(map(scan, layout.parts)), replaced) if replaced else scan(*layout.parts)
 
     def _keys(self, layout: Layout, patches: Sequence[Part]) -> DataFrame:
-        return self._scan({name: layout.types[name] for name in layout.key}, [part.replaces for part in patches])
+        folders = [folder for part in patches for folder in part.replaces]
+        return self._scan({name: layout.types[name] for name in layout.key}, folders)
 
     def _scan(self, types: Mapping[str, str], folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -108,7 +101,7 @@ class TableStore(_StoredTables):
     """The published tables under `root`, by name, as of the release that was current when it was opened."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(prepare(spark), Folder(spark, root), {})
+        super().__init__(spark, Folder(spark, root), {})
         self.release = 0
         if releases := self.folder.list("_releases"):
             tables = json.loads(self.folder.read_text(f"_releases/{releases[-1]}"))
@@ -145,10 +138,19 @@ class TableStore(_StoredTables):
         for name, rows in self.items():
             rows.createOrReplaceTempView(prefix + name)
 
+    def register(self, database: str) -> None:
+        """Show the tables as views in a catalog `database`, such as `dw.fato_vendas`, now and after every release.
+
+        Views are replaced one by one; a reader who needs all tables from one release should open the store instead.
+        """
+        views.show(self.spark, database, self.folder.path, self.layouts)
+        if not self.folder.exists(f"_databases/{database}"):
+            self.folder.create_text(f"_databases/{database}", "")
+
     def unused_folders(self) -> list[str]:
         """The tables' folders that this release does not read: older versions, and unpublished output."""
         parts = [part for layout in self.layouts.values() for part in layout.parts]
-        read = (name for part in parts for name in (part.folder, part.replaces) if name)
+        read = (name for part in parts for name in (*part.folders, *part.replaces))
         used = {"/".join(name.split("/")[:2]) for name in read}
         written = (f"{table}/{name}" for table in self for name in self.folder.list(table))
         return [f"{self.folder.path}/{name}" for name in written if name not in used]
@@ -171,9 +173,16 @@ class Draft(_StoredTables):
         """The tables that this run has written, before or since a restart."""
         return {*self._taken_over, *self._written}
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Make `rows` the whole table."""
-        self._change(name, lambda: Layout(dict(rows.dtypes), (Part(self._write(name, rows)),)))
+    def replace(self, name: str, rows: DataFrame, serial: str | None = None) -> None:
+        """Make `rows` the whole table. The highest value of the column `serial` is recorded as its `last_serial`."""
+        rows, highest = _watched(rows, serial)
+        self._change(name, lambda: Layout(_types(rows), (Part(self._write(name, rows)),), last_serial=highest()))
+
+    def replace_year(self, name: str, rows: DataFrame, year: int) -> None:
+        """Swap the folder of one `year` for `rows`, which have that `YEAR`, and leave the others as they are."""
+        layout = self.layouts.get(name, Layout(_types(rows)))
+        others = [rest for part in layout.parts if (rest := _with_years(part, year.__ne__)).folders]
+        self._change(name, lambda: replace(layout, parts=(*others, Part(self._write(name, rows)))))
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """`replace` several tables side by side."""
@@ -186,33 +195,40 @@ class Draft(_StoredTables):
         """
         if {name, quarantine_of(name)} <= self._taken_over.keys():
             return
-        types = dict(rows.dtypes)
-        folder = self._write(name, rows.withColumn("accepted", F.isnull(REASON)), "accepted")
+        types = _types(rows)
+        folders = self._write(name, rows.withColumn("accepted", F.isnull(REASON)), "accepted")
 
-        def half(subfolder: str, kept: Sequence[str]) -> Layout:
-            parts = (Part(subfolder),) if self.folder.exists(subfolder) else ()
-            return Layout({column: types[column] for column in kept}, parts)
+        def half(subfolder: str, kept: Iterable[str]) -> Layout:
+            own = tuple(folder for folder in folders if subfolder in folder.split("/"))
+            return Layout({column: types[column] for column in kept}, (Part(own),))
 
-        self._change(quarantine_of(name), lambda: half(f"{folder}/accepted=false", rows.columns))
-        self._change(name, lambda: half(f"{folder}/accepted=true", columns))
+        self._change(quarantine_of(name), lambda: half("accepted=false", types))
+        self._change(name, lambda: half("accepted=true", columns))
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add `rows` to the table, creating it if need be."""
-        self._extend(name, rows, (), lambda: Part(self._write(name, rows), additions=1))
+        self._change(name, lambda: self._extended(name, rows, (), lambda: Part(self._write(name, rows), additions=1)))
 
-    def patch(self, name: str, rows: DataFrame, key: Sequence[str], keys: DataFrame | None = None) -> None:
+    def patch(
+        self, name: str, rows: DataFrame, key: Sequence[str], keys: DataFrame | None = None, serial: str | None = None
+    ) -> None:
         """Make `rows` the only rows for their values of `key`, without rewriting the rest of the table.
 
         Where a key can also lose all its rows, `keys` lists every key that is restated. Reading a patched table
         costs a join with the restated keys until the table is next replaced.
         """
+        rows, highest = _watched(rows, serial)
 
         def write() -> Part:
             both = [rows] if keys is None else [rows, keys]
             folders = run_together(self.spark, [partial(self._write, name, table) for table in both])
             return Part(folders[0], replaces=folders[-1], additions=1)
 
-        self._extend(name, rows, tuple(key), write)
+        def patched() -> Layout:
+            layout = self._extended(name, rows, tuple(key), write)
+            return replace(layout, last_serial=max(layout.last_serial, highest()))
+
+        self._change(name, patched)
 
     def empty(self, name: str) -> None:
         """Leave the table with its columns and no rows."""
@@ -221,13 +237,16 @@ class Draft(_StoredTables):
     def added(self, name: str) -> DataFrame:
         """The rows that this draft wrote to the table."""
         layout = self.layouts[name]
-        return self._scan(layout.types, [part.folder for part in layout.parts[-1:] if name in self.finished])
+        return self._scan(layout.types, layout.parts[-1].folders if layout.parts and name in self.finished else ())
 
     def publish(self) -> None:
         """Make all changes visible at once. Fails if another writer has published since the draft began."""
         tables = {name: asdict(layout) for name, layout in sorted(self.layouts.items())}
         self.folder.create_text(f"_releases/{self._release:010d}.json", json.dumps(tables, indent=1))
+        dropped = self._store.layouts.keys() - self.layouts.keys()
         self._store.layouts, self._store.release = dict(self.layouts), self._release
+        for database in self.folder.list("_databases"):
+            views.show(self.spark, database, self.folder.path, self.layouts, dropped)
 
     def _change(self, name: str, write: Callable[[], Layout]) -> None:
         if name in self._written:
@@ -244,28 +263,45 @@ class Draft(_StoredTables):
         entries = {name: self.folder.read_text(f"{self._journal}/{name}") for name in names}
         return {name: Layout.from_dict(json.loads(entry)) for name, entry in entries.items()}
 
-    def _extend(self, name: str, rows: DataFrame, key: tuple[str, ...], write: Callable[[], Part]) -> None:
-        def extended() -> Layout:
-            types = dict(rows.dtypes)
-            layout = self.layouts.get(name, Layout(types))
-            if layout.types != types:
-                raise ValueError(f"{name} has the columns {layout.types}, not {types}")
-            if key and layout.key and key != layout.key:
-                raise ValueError(f"{name} is patched by {layout.key}, not by {key}")
-            return Layout(layout.types, (*self._folded(name, layout), write()), key or layout.key)
-
-        self._change(name, extended)
+    def _extended(self, name: str, rows: DataFrame, key: tuple[str, ...], write: Callable[[], Part]) -> Layout:
+        types = _types(rows)
+        layout = self.layouts.get(name, Layout(types))
+        if layout.types != types:
+            raise ValueError(f"{name} has the columns {layout.types}, not {types}")
+        if key and layout.key and key != layout.key:
+            raise ValueError(f"{name} is patched by {layout.key}, not by {key}")
+        return replace(layout, parts=(*self._folded(name, layout, YEAR in rows.columns), write()), key=key or layout.key)
 
-    def _folded(self, name: str, layout: Layout) -> tuple[Part, ...]:
+    def _folded(self, name: str, layout: Layout, dated: bool) -> tuple[Part, ...]:
         parts = layout.parts
         while len(last := parts[-_FOLD_AT:]) == _FOLD_AT and len({part.additions for part in last}) == 1:
             patches = [part for part in last if part.replaces]
-            replaces = self._write(name, self._keys(layout, patches).distinct()) if patches else None
-            folder = self._write(name, self._read(replace(layout, parts=last)))
-            parts = (*parts[:-_FOLD_AT], Part(folder, replaces, sum(part.additions for part in last)))
+            replaces = self._write(name, self._keys(layout, patches).distinct()) if patches else ()
+            folders = self._write(name, self._read(replace(layout, parts=last), dated))
+            parts = (*parts[:-_FOLD_AT], Part(folders, replaces, sum(part.additions for part in last)))
         return parts
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
-        folder = f"{name}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.folder.path}/{folder}", partitionBy=partition_by)
-        return folder
+    def _write(self, name: str, rows: DataFrame, *partition_by: str) -> tuple[str, ...]:
+        """Write a new folder, and return the folders in it that hold the files."""
+        levels = [*partition_by, *({YEAR} & set(rows.columns))]
+        folders = [f"{name}/{uuid.uuid4().hex}"]
+        rows.write.parquet(f"{self.folder.path}/{folders[0]}", partitionBy=levels)
+        for _ in levels:
+            folders = [f"{parent}/{child}" for parent in folders for child in self.folder.list(parent)]
+        return tuple(folders)
+
+
+def _types(rows: DataFrame) -> dict[str, str]:
+    return {column: data_type for column, data_type in rows.dtypes if column != YEAR}
+
+
+def _with_years(part: Part, wanted: Callable[[int], bool]) -> Part:
+    return replace(part, folders=tuple(name for name in part.folders if wanted(int(name.rpartition(f"{YEAR}=")[2]))))
+
+
+def _watched(rows: DataFrame, serial: str | None) -> tuple[DataFrame, Callable[[], int]]:
+    """The same rows, and a way to ask for their highest `serial` once they are written."""
+    if serial is None:
+        return rows, lambda: 0
+    seen = Observation()
+    return rows.observe(seen, F.max(serial).alias("highest")), lambda: seen.get["highest"] or 0

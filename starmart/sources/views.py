@@ -2,33 +2,43 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+from functools import partial
+
+from pyspark.sql import SparkSession
+
 from starmart.functions.text import sql_literal
-from starmart.sources.store import Layout, TableStore
+from starmart.parallel import run_together
+from starmart.sources.layouts import Layout
+from starmart.sources.raw import LazyTables, Tables
+
 
+def show(
+    spark: SparkSession, database: str, root: str, layouts: Mapping[str, Layout], dropped: Iterable[str] = ()
+) -> None:
+    """Create `database` if it is absent, with a view of each table under `root`, and none of the `dropped` ones."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_literal(f'{root}/_catalog')}")
+    statements = [f"CREATE OR REPLACE VIEW {database}.{name} AS {_select(x, root)}" for name, x in layouts.items()]
+    statements += [f"DROP VIEW IF EXISTS {database}.{name}" for name in dropped]
+    run_together(spark, [partial(spark.sql, statement) for statement in statements])
 
-def register(store: TableStore, database: str) -> None:
-    """Create `database` if it is absent, with a view of each published table, such as `dw.fato_vendas`.
 
-    The views show the release that is current now, so register again after publishing. They are replaced one by
-    one; a reader who needs all tables from one release should open the store instead.
-    """
-    location = sql_literal(f"{store.folder.path}/_catalog")
-    store.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
-    for name, layout in store.layouts.items():
-        store.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {_select(layout, store.folder.path)}")
+def open_views(spark: SparkSession, database: str, names: Iterable[str]) -> Tables:
+    """Published tables by their catalog names alone, as a SQL client sees them."""
+    return LazyTables(names, lambda name: spark.table(f"{database}.{name}"))
 
 
 def _select(layout: Layout, root: str) -> str:
-    if not layout.parts:
-        return f"SELECT {', '.join(f'cast(NULL AS {kind}) AS {name}' for name, kind in layout.types.items())} LIMIT 0"
+    columns = ", ".join(layout.types)
     same_key = " AND ".join(f"restated.{name} <=> part.{name}" for name in layout.key)
     selects = []
     for position, part in enumerate(layout.parts, 1):
         current = " AND ".join(
-            f"NOT EXISTS (SELECT 1 FROM parquet.`{root}/{later.replaces}` restated WHERE {same_key})"
+            f"NOT EXISTS (SELECT 1 FROM parquet.`{root}/{keys}` restated WHERE {same_key})"
             for later in layout.parts[position:]
-            if later.replaces
+            for keys in later.replaces
         )
-        columns = ", ".join(layout.types)
-        selects.append(f"SELECT {columns} FROM parquet.`{root}/{part.folder}` part WHERE {current or 'true'}")
-    return " UNION ALL ".join(selects)
+        for folder in part.folders:
+            selects.append(f"SELECT {columns} FROM parquet.`{root}/{folder}` part WHERE {current or 'true'}")
+    nulls = ", ".join(f"cast(NULL AS {kind}) AS {name}" for name, kind in layout.types.items())
+    return " UNION ALL ".join(selects) or f"SELECT {nulls} LIMIT 0"

@@ -1,21 +1,22 @@
-"""Continuous forms of the batch loads. Their state is the stored tables themselves."""
+"""Continuous forms of the batch loads."""
 
 from __future__ import annotations
 
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starmart.operators.versions import latest_versions
 from starmart.parallel import run_together
 from starmart.plans.presentation import masters, tables
 from starmart.plans.staging import intake
 from starmart.plans.warehouse import sales
 from starmart.sources.feeds import EXTRACT_ORDER
 from starmart.sources.raw import Tables
+from starmart.sources.scratch import materialize, materialize_all
 from starmart.sources.store import Draft, TableStore, quarantine_of
-from starmart.streaming.sink import publish_each_batch
+from starmart.streaming.sink import publish_each_batch, stored_batch
 
 SALES_LINES = "sales_lines"
 CUSTOMERS = tables.CUSTOMER.name
@@ -31,12 +32,12 @@ def sales_lines(file_drops: DataFrame, store: TableStore) -> DataStreamWriter:
     """Keep priced sales lines current while the parts of an order arrive in separate files.
 
     Every received line stays staged, so it is there when its header comes. After each batch the orders that it
-    mentions are computed again from all their rows.
+    mentions are computed again from all their rows, for which only the pages near them are read.
     """
 
     def restate(draft: Draft, batch: DataFrame) -> None:
-        affected = intake.order_ids(intake.take_in(draft, batch))
-        restated = sales.sales_lines(intake.of_orders(intake.all_received(draft), affected))
+        affected = materialize(intake.order_ids(intake.take_in(draft, batch)), "orders")
+        restated = sales.sales_lines(materialize_all(intake.of_orders(intake.all_received(draft), affected)))
         # Rows are only ever added to the feeds, so an order that had sales lines still has some.
         draft.patch(SALES_LINES, restated, ["id_pedido"])
 
@@ -54,23 +55,25 @@ def seed_customers(raw: Tables, store: TableStore) -> None:
 def customer_upserts(extracts: DataFrame, store: TableStore) -> DataStreamWriter:
     """Upsert extracts into a seeded customer dimension.
 
-    Each row keeps the time and serial number of its extract, so an older one that comes later changes nothing.
+    The latest extract of each customer is kept in Spark's state store, so an older one that comes later changes
+    nothing, and a batch writes the customers that it mentions without reading the dimension.
     """
     store.require(CUSTOMERS)
     key = tables.CUSTOMER.key
+    screened = masters.CUSTOMERS.valid(extracts)
+    offered = masters.CUSTOMERS.members(screened.accepted).select(key, F.struct(*store[CUSTOMERS].columns).alias("member"))
+    # A refused extract passes through the same aggregate under its serial number, which also folds its copies.
+    refused = screened.quarantined().select("id_recarga", F.struct("*").alias("refused"))
+    latest = F.max_by("member", F.struct(*(f"member.{name}" for name in EXTRACT_ORDER))).alias("member")
+    both = offered.unionByName(refused, allowMissingColumns=True)
+    current = both.groupBy(key, "id_recarga").agg(latest, F.first("refused").alias("refused"))
 
     def upsert(draft: Draft, batch: DataFrame) -> None:
-        screened = masters.CUSTOMERS.valid(batch)
-        stored = draft[CUSTOMERS]
-        offered = masters.CUSTOMERS.members(screened.accepted).select(*stored.columns)
-        challenged = stored.join(offered.select(key).distinct(), key, "left_semi")
-        winners = latest_versions(challenged.union(offered), key, EXTRACT_ORDER)
+        changed = stored_batch(batch, store)
+        members, refusals = (changed.dropna(subset=name).select(f"{name}.*") for name in ("member", "refused"))
         run_together(
             store.spark,
-            [
-                partial(draft.patch, CUSTOMERS, winners, [key]),
-                partial(draft.patch, REFUSED_EXTRACTS, screened.quarantined().distinct(), ["id_recarga"]),
-            ],
+            [partial(draft.patch, CUSTOMERS, members, [key]), partial(draft.patch, REFUSED_EXTRACTS, refusals, ["id_recarga"])],
         )
 
-    return publish_each_batch(extracts, store, CUSTOMERS, upsert)
+    return publish_each_batch(current, store, CUSTOMERS, upsert)

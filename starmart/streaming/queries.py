@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.plans.staging.intake import LOAD_LOG
 from starmart.plans.warehouse.star import DerivedStar
 from starmart.sources.feeds import CUSTOMER_EXTRACTS, FILE_DROPS
-from starmart.sources.raw import open_folder
+from starmart.sources.raw import query_input
 from starmart.sources.store import TableStore
 from starmart.streaming import loads, totals
 from starmart.streaming.replay import Replay
@@ -18,7 +18,7 @@ from starmart.streaming.replay import Replay
 
 def stream_file_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load log after all received files have been staged."""
-    replay = Replay(spark, open_folder(spark, data_dir), [FILE_DROPS])
+    replay = Replay(spark, query_input(spark, data_dir), [FILE_DROPS])
     staging = TableStore.temporary(spark, "staging")
     replay.through(loads.file_intake(replay.streams[FILE_DROPS], staging))
     return staging[LOAD_LOG]
@@ -26,7 +26,7 @@ def stream_file_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales lines of the received files."""
-    replay = Replay(spark, open_folder(spark, data_dir), [FILE_DROPS])
+    replay = Replay(spark, query_input(spark, data_dir), [FILE_DROPS])
     store = TableStore.temporary(spark, "sales")
     replay.through(loads.sales_lines(replay.streams[FILE_DROPS], store))
     return store[loads.SALES_LINES]
@@ -34,7 +34,7 @@ def stream_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension after all extracts."""
-    raw = open_folder(spark, data_dir)
+    raw = query_input(spark, data_dir)
     replay = Replay(spark, raw, [CUSTOMER_EXTRACTS])
     store = TableStore.temporary(spark, "customers")
     loads.seed_customers(raw, store)
@@ -44,7 +44,7 @@ def stream_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units and net sales per product after all order lines."""
-    feeds = open_folder(spark, data_dir)
+    feeds = query_input(spark, data_dir)
     replay = Replay(spark, feeds, ["itens_pedidos"])
     store = TableStore.temporary(spark, "totals")
     replay.through(totals.product_totals(replay.streams["itens_pedidos"], DerivedStar(feeds).products, store))
@@ -53,7 +53,7 @@ def stream_product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_store_daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and their value per store and day after all headers."""
-    feeds = open_folder(spark, data_dir)
+    feeds = query_input(spark, data_dir)
     replay = Replay(spark, feeds, ["pedidos"])
     store = TableStore.temporary(spark, "totals")
     replay.through(totals.store_daily_orders(replay.streams["pedidos"], DerivedStar(feeds).sellers, store))
@@ -62,7 +62,7 @@ def stream_store_daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_order_delivery_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's delivery status after all headers and deliveries."""
-    replay = Replay(spark, open_folder(spark, data_dir), ["pedidos", "entregas"])
+    replay = Replay(spark, query_input(spark, data_dir), ["pedidos", "entregas"])
     store = TableStore.temporary(spark, "status")
     replay.through(totals.delivery_status(replay.streams["pedidos"], replay.streams["entregas"], store))
     return store[totals.DELIVERY_STATUS]

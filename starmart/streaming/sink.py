@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from starmart.operators.rows import literal_rows
+from starmart.sources.scratch import scratch_path
 from starmart.sources.store import Draft, TableStore
 
 
@@ -24,8 +26,25 @@ def publish_each_batch(
         apply(draft, batch)
         draft.publish()
 
-    progress = f"{store.folder.path}/_progress/{job}"
-    return stream.writeStream.outputMode("update").option("checkpointLocation", progress).foreachBatch(publish)
+    return _writer(stream, store, job, publish)
+
+
+def publish_each_batch_once(
+    stream: DataFrame, store: TableStore, job: str, apply: Callable[[Draft, DataFrame], object]
+) -> DataStreamWriter:
+    """`publish_each_batch` for an `apply` that must not be repeated. Each release records the number of its batch."""
+    marker = f"last_batch_{job}"
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        # Also a batch that comes again has to be computed, or Spark would not save its state.
+        rows = stored_batch(batch, store)
+        if marker not in store or store[marker].first().batch_id != batch_id:
+            draft = store.draft()
+            apply(draft, rows)
+            draft.replace(marker, literal_rows(store.spark, {"batch_id": "bigint"}, [[batch_id]]))
+            draft.publish()
+
+    return _writer(stream, store, job, publish)
 
 
 def keep_current(totals: DataFrame, store: TableStore, table: str, key: Sequence[str]) -> DataStreamWriter:
@@ -35,3 +54,18 @@ def keep_current(totals: DataFrame, store: TableStore, table: str, key: Sequence
     twice does no harm.
     """
     return publish_each_batch(totals, store, table, lambda draft, changed: draft.patch(table, changed, key))
+
+
+def stored_batch(batch: DataFrame, store: TableStore) -> DataFrame:
+    """Compute a batch once, and read it back in the store's session.
+
+    A stateful stream's own session has no adaptive execution, so joins in it could not split a hot key.
+    """
+    path = scratch_path(store.spark, "batch")
+    batch.write.parquet(path)
+    return store.spark.read.schema(batch.schema).parquet(path)
+
+
+def _writer(stream: DataFrame, store: TableStore, job: str, publish: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    progress = f"{store.folder.path}/_progress/{job}"
+    return stream.writeStream.outputMode("update").option("checkpointLocation", progress).foreachBatch(publish)

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starmart.functions.amounts import total, total_or_zero
+from starmart.operators.joins import lookup
+from starmart.operators.ranges import covering_ranges, in_ranges
 from starmart.operators.rows import keep_present
 from starmart.plans.staging import typed
 from starmart.sources.scratch import materialize
-from starmart.sources.store import TableStore
-from starmart.streaming.sink import keep_current
+from starmart.sources.store import Draft, TableStore
+from starmart.streaming.sink import keep_current, publish_each_batch, publish_each_batch_once, stored_batch
 
 PRODUCT_TOTALS = "product_totals"
 STORE_DAILY_ORDERS = "store_daily_orders"
@@ -19,7 +21,10 @@ DELIVERY_STATUS = "order_delivery_status"
 
 
 def product_totals(lines: DataFrame, products: DataFrame, store: TableStore) -> DataStreamWriter:
-    """Lines, units sold, units returned and net per known product. Lines have no key, so repeats all count."""
+    """Lines, units sold, units returned and net per known product. Lines have no key, so repeats all count.
+
+    A batch reads only the stretches of the catalog near the products that it changed.
+    """
     priced = keep_present(typed.order_lines(lines), "valor_liquido")
     totals = priced.groupBy("id_produto").agg(
         F.count("*").alias("line_count"),
@@ -27,21 +32,41 @@ def product_totals(lines: DataFrame, products: DataFrame, store: TableStore) ->
         F.expr("-sum(least(quantidade, 0)) AS units_returned"),
         total("valor_liquido").alias("net"),
     )
-    known = _fixed(products, "id_produto", "categoria").join(totals, "id_produto")
-    return keep_current(known, store, PRODUCT_TOTALS, ["id_produto"])
+    catalog = materialize(products.select("id_produto", "categoria").orderBy("id_produto"), "catalog")
+
+    def write_changes(draft: Draft, batch: DataFrame) -> None:
+        changed = stored_batch(batch, store)
+        near = catalog.where(in_ranges("id_produto", covering_ranges(changed.select("id_produto"))))
+        draft.patch(PRODUCT_TOTALS, near.join(changed, "id_produto"), ["id_produto"])
+
+    return publish_each_batch(totals, store, PRODUCT_TOTALS, write_changes)
 
 
 def store_daily_orders(orders: DataFrame, sellers: DataFrame, store: TableStore) -> DataStreamWriter:
-    """Headers and their value per order date and store. Copies of a header count once, in whatever batch."""
-    headers = _first_copies(typed.orders(orders, "data_pedido"))
+    """Headers and their value per order date and store. Copies of a header count once, in whatever batch.
+
+    The only state is the set of headers. New ones are summed per seller before they meet the sellers, so the web
+    shop is one row per day in that join, and are then added to the stored totals.
+    """
     key = ["data_pedido", "id_loja"]
-    placed = headers.join(_fixed(sellers, "id_vendedor", "id_loja"), "id_vendedor", "left")
-    totals = placed.groupBy(*key).agg(
-        F.count("*").alias("headers"),
-        total_or_zero("valor_total").alias("order_value"),
-        F.max("valor_total").alias("largest_order"),
-    )
-    return keep_current(totals, store, STORE_DAILY_ORDERS, key)
+    workplaces = materialize(sellers.select("id_vendedor", "id_loja"), "sellers")
+
+    def summed(parts: DataFrame, *by: str) -> DataFrame:
+        return parts.groupBy(*by).agg(
+            F.sum("headers").alias("headers"),
+            total_or_zero("order_value").alias("order_value"),
+            F.max("largest_order").alias("largest_order"),
+        )
+
+    def add(draft: Draft, new: DataFrame) -> None:
+        single = new.selectExpr("*", "1L AS headers", "valor_total AS order_value", "valor_total AS largest_order")
+        parts = lookup(summed(single, "data_pedido", "id_vendedor"), workplaces, "id_vendedor", "left").drop("id_vendedor")
+        if STORE_DAILY_ORDERS in draft:
+            days = new.select("data_pedido").distinct()
+            parts = parts.unionByName(draft[STORE_DAILY_ORDERS].join(days, "data_pedido", "left_semi"))
+        draft.patch(STORE_DAILY_ORDERS, summed(parts, *key), key)
+
+    return publish_each_batch_once(_first_copies(typed.orders(orders, "data_pedido")), store, STORE_DAILY_ORDERS, add)
 
 
 def delivery_status(orders: DataFrame, deliveries: DataFrame, store: TableStore) -> DataStreamWriter:
@@ -71,16 +96,12 @@ def delivery_status(orders: DataFrame, deliveries: DataFrame, store: TableStore)
     return keep_current(status, store, DELIVERY_STATUS, ["id_pedido"])
 
 
-def _fixed(dimension: DataFrame, *columns: str) -> DataFrame:
-    """A stored copy of a dimension. Batches do not compute it again, and Spark can tell whether to broadcast it."""
-    return materialize(dimension.select(*columns), "dimension")
-
-
 def _first_copies(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once.
+    """Each distinct row of a stream once, in the batch that first has it.
 
-    Unlike an aggregate, a stream's `dropDuplicates` sends every copy of a row to one task. Dropping the copies
-    from each input partition first leaves that task at most one per partition.
+    A stream's `dropDuplicates` sends every copy of a row to one task, while an aggregate folds them before the
+    shuffle. The current time is that of the batch, so a row is new while all its copies have the same one.
     """
-    salted = stream.withColumn("_source", F.spark_partition_id())
-    return salted.dropDuplicates().drop("_source").dropDuplicates()
+    timed = stream.withColumn("seen", F.current_timestamp())
+    seen = timed.groupBy(*stream.columns).agg(F.expr("min(seen) = max(seen) AS is_new"))
+    return seen.where("is_new").drop("is_new")

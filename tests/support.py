@@ -10,6 +10,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -42,6 +43,13 @@ def make_feeds(spark: SparkSession, **given: Iterable[str | Sequence]) -> Tables
     return LazyTables(SCHEMAS, lambda name: make_table(spark, SCHEMAS[name], feed_rows(given.get(name, []))))
 
 
+def write_tables(folder: Path, given: Mapping[str, Iterable[str | Sequence]]) -> str:
+    """All input tables as Parquet files; those that are not given are empty."""
+    for name, schema in SCHEMAS.items():
+        pq.write_table(arrow_table(schema, feed_rows(given.get(name, []))), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def write_feed_files(folder: Path, given: Mapping[str, Sequence[str]]) -> str:
     """All eight feed files; those that are not given have only a header."""
     for feed in WAREHOUSE_FEEDS:

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-import pyarrow.parquet as pq
-
 from starmart.catalog import all_queries
 from starmart.cli import main
-from starmart.sources.feeds import SCHEMAS
-from tests.support import arrow_table, feed_rows, lines, received_file, reopened, write_feed_files
+from tests.support import lines, received_file, reopened, write_feed_files, write_tables
 
 ONE_ORDER = {
     "clientes": ["1;Ana;01/07/2000;F;"],
@@ -17,18 +14,15 @@ ONE_ORDER = {
 }
 
 
-def write_tables(folder, given) -> str:
-    for name, schema in SCHEMAS.items():
-        pq.write_table(arrow_table(schema, feed_rows(given.get(name, []))), folder / f"{name}.parquet")
-    return str(folder)
-
-
-def test_load_add_files_and_ask_in_sql(store, tmp_path, capsys):
+def test_load_add_files_and_ask_in_sql(spark, store, tmp_path, capsys):
     target = ["--store", store.folder.path]
     tables = write_tables(tmp_path, {"remessas": [received_file(1, "entregas.csv", "1;7;03/01/2025;Veloz;4")]})
     files = write_feed_files(tmp_path, ONE_ORDER)
-    assert main(["load-warehouse", *target, "--files", files, "--as-of", "2025-06-30"]) == 0
-    assert main(["add-files", *target, "--tables", tables]) == 0
+    assert main(["load-warehouse", *target, "--files", files, "--as-of", "2025-06-30", "--register", "dw"]) == 0
+    assert main(["add-files", *target, "--tables", tables, "--loaded-at", "2025-01-04T00:00-03:00"]) == 0
+    assert lines(spark.table("dw.fato_vendas"), "valor_frete", "string(criado_em)") == ["4.00;2025-01-04 03:00:00"]
+    assert main(["query", "sales_kpis", *target, "--output", str(tmp_path / "report")]) == 0
+    assert lines(spark.read.parquet(str(tmp_path / "report"))) == ["21.00;0.00;21.00;4.00;2.0"]
     question = "SELECT idade || '/' || valor_frete FROM fato_vendas JOIN dim_cliente USING (sk_cliente)"
     assert main(["sql", *target, question]) == 0
     assert "|24/4.00 " in capsys.readouterr().out

@@ -160,6 +160,7 @@ def test_written_price_is_multiplied_before_it_is_rounded(table):
     draw = random.Random(1)
     prices = ["1,005", " -,335 ", "5,", "999999999999,995", "9999999999999999", "-0,004" + "9" * 40]
     prices += ["0.001" + "6" * 20 + last for last in "67"] + [f"{draw.uniform(-9, 9):.25f}" for _ in range(20)]
+    prices += ["0,001" + "6" * digits + last for digits in (27, 44) for last in "67"]
     cases = [(price, quantity) for price in prices for quantity in (0, 1, 3, -7, -(2**31))]
     result = table("p string, q int", cases).select("*", amounts.written_price_total("p", "q", "decimal(14,2)"))
     for price, quantity, total in result.collect():

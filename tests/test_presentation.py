@@ -33,7 +33,7 @@ LATER = {
         (2, at(1), "lojas", "1", "Centro", None, "1", "G2", *[None] * 4),
     ],
     "clientes_recarga": [(1, at(1), "1", "Ana", None, None, "01")],
-    "remessas": [received_file(1, "entregas.csv", "4;101;01/02/2025;101 Norte Novo;1")],
+    "remessas": [received_file(1, "entregas.csv", "4;101;01/02/2025;101 Norte Novo;1", "5;900;ontem;Moto;")],
 }
 FACT = tables.FACT.name
 SHOWN = "id_cliente id_fx_etaria id_cidade_cli id_cidade_loja id_gerente valor_total valor_desconto".split()
@@ -68,6 +68,15 @@ def test_refused_rows_are_kept_with_their_reasons(star):
     assert lines(star[quarantine_of("DIM_TRANSPORTE")], "nome_transportadora") == ["101 Sul", "Veloz"]
 
 
+def test_a_refused_sale_shows_the_text_that_could_not_be_read(star):
+    evidence = rows(star[quarantine_of(FACT)], "id_pedido", "bad_header", "bad_line", "bad_delivery")
+    assert evidence == [(100, None, "100;1;2,0;1;", None), (101, None, None, None), (102, None, None, None)]
+
+
+def test_the_fact_is_stored_by_year(star):
+    assert [lines(star.of_year(FACT, year), *SHOWN) for year in (2023, 2024)] == [[], FACT_LINES]
+
+
 def test_only_rows_with_a_single_fault_are_recoverable(feeds):
     raw = feeds(**CHAIN)
     assert lines(fact.losses(fact.joined_sales(raw, derived_star(raw), date(2024, 1, 1)))) == [
@@ -92,6 +101,8 @@ def test_refresh_survives_a_failure_and_is_repeatable(star, feeds):
         jobs.refresh(raw, reopened(star), run_id=run_id)
         assert lines(reopened(star)[FACT], *SHOWN) == ["1;0;01;1;G2;;", "1;0;01;1;G2;3.02;0.13", "2;0;7;;;5.00;"]
         assert lines(reopened(star)[tables.CARRIER.name]) == ["101;101 Norte Novo"]
+        assert lines(reopened(star)["quarantine_DIM_TRANSPORTE_later"], "nome_transportadora") == ["Moto"]
+        assert lines(reopened(star)["quarantine_DIM_TEMPO_later"], "text") == ["ontem"]
 
 
 def test_load_without_rebuild_keeps_members_and_purges_only_after_publishing(star, store, feeds, monkeypatch):

@@ -72,6 +72,13 @@ def test_balanced_freight_loses_no_cent(feeds):
     assert lines(logistics.balanced_freight(given)) == expected
 
 
+def test_freight_that_cannot_be_spread_stays_with_its_order(feeds):
+    most = "9" * 16
+    deliveries = ["1;1;;;7", "2;2;;;5", f"3;3;;;{most}", f"4;3;;;{most}"]
+    given = feeds(itens_pedidos=["1;1;-1;;", "3;1;1;;"], entregas=deliveries)
+    assert lines(logistics.balanced_freight(given)) == ["1;;;7.00", "2;;;5.00", "3;;;19999999999999998.00"]
+
+
 def test_a_move_counts_from_the_first_midnight_that_it_sees(feeds):
     moves = [(at(2), "2"), (at(2) + timedelta(microseconds=1), "1"), (at(3) - timedelta(hours=1), "3")]
     given = feeds(

@@ -33,6 +33,13 @@ def test_files_are_staged_by_position_and_bad_lines_are_quarantined(store, tmp_p
     assert {"cidades;id_cidade;4;3;0;3;11", "cidades;uf;4;3;3;1;2", "lojas;nome;0;0;0;0;0"} <= set(report)
 
 
+def test_lines_of_only_white_space_are_quarantined(store, tmp_path):
+    draft = store.draft()
+    stage_files(write_feed_files(tmp_path, {"cidades": ["  ", "1;A;SP", "\t", "", " ; ; "]}), draft)
+    assert lines(draft["cidades"]) == [" ; ; ", "1;A;SP"]
+    assert lines(draft["quarantine_cidades"], "bad_line", "reason") == ["\t;wrong field count", "  ;wrong field count"]
+
+
 def test_values_survive_a_round_trip_through_files(spark, feeds, tmp_path):
     kept = [("#1", ' "a" ', "\\"), ("\0a\0", "\t", '""'), (None, None, None), (" ", " 😀", "﻿")]
     write_feed(feeds(cidades=[*kept, ("a;b", "c\r\nd", "")])["cidades"], CITIES, str(tmp_path))
@@ -76,3 +83,11 @@ def test_typed_catalog_tables_read_as_feed_text(spark, table):
     raw = open_database(spark, "typed_raw")
     assert rows(raw["pedidos"]) == [("10", None, "20", "01/02/2024", "12000000.5")]
     assert rows(raw["vendedores"]) == [("2", "Ana", "1")]
+
+
+def test_catalog_numbers_without_plain_digits_stay_unreadable(spark, table):
+    spark.sql("CREATE DATABASE odd_raw")
+    columns = "id_pedido double, id_produto double, quantidade float, preco_unitario decimal(38,30), desconto double"
+    given = table(columns, [(float("nan"), 1e20, 100.0, Decimal("2e-25"), None)])
+    given.write.saveAsTable("odd_raw.itens_pedidos")
+    assert lines(open_database(spark, "odd_raw")["itens_pedidos"]) == [f"NaN;1.0E20;100;0.{'0' * 24}2;"]

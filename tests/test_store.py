@@ -8,10 +8,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from starmart.session import prepare
+from starmart.session import prepare, size_shuffles
 from starmart.sources import store as store_module
+from starmart.sources.raw import open_folder
 from starmart.sources.scratch import scratch_path, shared_folder
-from starmart.sources.views import register
+from starmart.sources.store import YEAR
 from tests.support import failing, lines, reopened, settings
 
 
@@ -90,12 +91,22 @@ def test_catalog_views_show_what_the_store_does(spark, store, table):
     draft.replace_screened("screened", table("k int, reason string", [(1, None), (2, "bad")]), ["k"])
     draft.publish()
     for _ in range(2):
-        register(store, "published")
-    for name, rows in store.items():
+        store.register("published")
+    patch(reopened(store), table("k int, v string", [(2, "c")]), ["k"])
+    for name, rows in reopened(store).items():
         view = spark.table(f"published.{name}")
         assert (view.dtypes, lines(view)) == (rows.dtypes, lines(rows))
 
 
+def test_years_and_the_last_serial_survive_patching_and_folding(store, table, monkeypatch):
+    monkeypatch.setattr(store_module, "_FOLD_AT", 2)
+    for given in ([(1, 1, 2023), (2, 9, 2024)], [(2, 3, 2023)], [], [(3, 4, 2024)]):
+        patch(store, table(f"k int, serial int, {YEAR} int", given), ["k"], None, "serial")
+    stored = reopened(store)
+    assert [lines(stored.of_year("t", year)) for year in (2022, 2023, 2024)] == [[], ["1;1", "2;3"], ["3;4"]]
+    assert stored.last_serial("t") == 9
+
+
 def test_scratch_paths_are_new_and_in_the_shared_folder(spark):
     paths = {scratch_path(spark, "x") for _ in range(2)}
     assert len(paths) == 2 and all(path.startswith(shared_folder(spark)) for path in paths)
@@ -111,3 +122,21 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_the_sessions_own_settings_are_left_alone(spark):
     with settings(spark, {"spark.sql.files.openCostInBytes": "1m"}):
         assert prepare(spark).conf.get("spark.sql.files.openCostInBytes") == "1m"
+
+
+def test_opening_tables_leaves_the_session_as_it_is(spark, tmp_path):
+    session = spark.newSession()
+    before = session.conf.getAll
+    open_folder(session, str(tmp_path))
+    store_module.TableStore(session, str(tmp_path))
+    assert session.conf.getAll == before
+
+
+def test_shuffles_start_with_partitions_for_the_size_of_the_input(spark, tmp_path):
+    session, setting = spark.newSession(), "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    size_shuffles(session, str(tmp_path), str(tmp_path / "absent"))
+    assert session.conf.get(setting, None) is None
+    with (tmp_path / "sparse").open("wb") as file:
+        file.truncate(1 << 30)
+    size_shuffles(session, str(tmp_path))
+    assert session.conf.get(setting) == "16"

@@ -74,9 +74,11 @@ def test_a_header_copied_in_a_later_batch_counts_once(run, stream, table):
         return totals.store_daily_orders(stream("pedidos"), sellers, store)
 
     run(job, "pedidos", ["1;;1;2/1/2024;10", "2;;9;2/1/2024;"])
-    stored = run(job, "pedidos", ["01;;1;02/01/2024;10,00", "2;;9;2/1/2024;3", "3;;1;1/1/2000;"])
+    stored = run(job, "pedidos", ["01;;1;02/01/2024;10,00", "2;;9;2/1/2024;3", "3;;1;1/1/2000;"], crash=True)
     expected = ["2000-01-01;5;1;0.00;", "2024-01-02;;2;3.00;3.00", "2024-01-02;5;1;10.00;10.00"]
     assert lines(stored[totals.STORE_DAILY_ORDERS]) == expected
+    assert lines(run(job, "pedidos", ["3;;1;1/1/2000;"])[totals.STORE_DAILY_ORDERS]) == expected
+    assert stored.folder.list(f"_progress/{totals.STORE_DAILY_ORDERS}/state") == ["0"]
 
 
 def test_a_delivery_waits_for_its_order(run, stream):
