@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import offsets_of
+from starmart.llm.arrays import offsets_of, ranges
 from starmart.llm.bm25 import Bm25Index
 from starmart.llm.frames import as_bytes, per_text, settle, with_fields
 from starmart.llm.words import Words
@@ -83,14 +83,14 @@ class _PassageIndex:
         self._stride, self._items = stride, items
         self._index = Bm25Index([item.words for item in items], idf, mean_length)
 
-    def leaks(self, words: Words, evidence: Evidence) -> Iterator[tuple[int, tuple]]:
-        """The number of each text that quotes an item, with the best such quote."""
-        stride = self._stride
-        rows = self._index.postings.rows(words.hash)
-        places = np.flatnonzero(rows >= 0)
-        texts, rows = words.text[places], rows[places]
-        steps = (places - words.offsets[texts]) // stride
-        first_passages = offsets_of(words.counts // stride + 1)
+    def leaks(self, words: list[np.ndarray], evidence: Evidence) -> Iterator[tuple[int, tuple]]:
+        """The number of each text, given as its `words`, that quotes an item, with the best such quote."""
+        stride, counts = self._stride, np.array([len(own) for own in words])
+        texts, places = ranges(np.zeros_like(counts), counts)
+        rows = self._index.postings.rows(np.concatenate(words))
+        indexed = np.flatnonzero(rows >= 0)
+        texts, steps, rows = texts[indexed], places[indexed] // stride, rows[indexed]
+        first_passages = offsets_of(counts // stride + 1)
         passages = first_passages[texts] + steps
         queries = np.concatenate([passages, passages[steps > 0] - 1]), np.concatenate([rows, rows[steps > 0]])
 
@@ -98,8 +98,7 @@ class _PassageIndex:
         for passage, number, score in self._index.search(*queries, evidence.min_score):
             text = int(np.searchsorted(first_passages, passage, "right")) - 1
             step = passage - first_passages[text]
-            own = words.hash[words.offsets[text] : words.offsets[text + 1]]
-            around = own[max(step - 1, 0) * stride : (step + 3) * stride].tolist()
+            around = words[text][max(step - 1, 0) * stride : (step + 3) * stride].tolist()
             if overlaps := _verified(self._items[number], around, evidence):
                 best[text, number] = max(best.get((text, number), ()), (round(score, 9), *overlaps))
         return ((text, (self._items[number].item_id, *quote)) for (text, number), quote in best.items())
@@ -149,7 +148,8 @@ def _item_words(questions: list[bytes], answers: list[bytes]) -> list[tuple]:
 
 
 def _search(indexes: Broadcast, evidence: Evidence, texts: list[bytes]) -> list[tuple]:
-    words = Words(texts, digits=True)
+    parts = (np.split(part.hash, part.offsets[1:-1]) for part in Words.in_parts(texts, digits=True))
+    words = [np.concatenate(own) for own in zip(*parts)]
     found: list[tuple] = [([],) for _ in texts]
     for index in indexes.value:
         for text, leak in index.leaks(words, evidence):

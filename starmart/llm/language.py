@@ -43,17 +43,20 @@ class LanguageModel:
         """The likeliest language of each text, and the confidence in it."""
         if not self.languages:
             return [(UNDETERMINED, 0.0)] * len(texts)
-        words = Words(texts)
-        numbers, places = words.distinct()
-        gains = self._word_gains(words, places)
-        totals = np.stack([np.bincount(words.text, column[numbers], len(texts)) for column in gains.T], axis=1)
-        scored = np.bincount(words.text, gains.any(axis=1)[numbers], len(texts))
-        counts = np.maximum(words.counts, 1)
+        totals, scored, counts = map(sum, zip(*map(self._evidence, Words.in_parts(texts))))
+        counts = np.maximum(counts, 1)
         # The words of a text are not independent evidence, so certainty grows only with the root of their number.
         odds = np.exp((totals - totals.max(axis=1, keepdims=True)) / np.sqrt(counts)[:, None])
         confidence = scored / counts / odds.sum(axis=1)
         return [(self.languages[best], score) for best, score in zip(totals.argmax(axis=1), confidence.tolist())]
 
+    def _evidence(self, words: Words) -> tuple[np.ndarray, ...]:
+        """Per text: its total gain in each language, its words that could be scored, and all its words."""
+        numbers, places = words.distinct()
+        gains, texts = self._word_gains(words, places), len(words.counts)
+        totals = np.stack([np.bincount(words.text, column[numbers], texts) for column in gains.T], axis=1)
+        return totals, np.bincount(words.text, gains.any(axis=1)[numbers], texts), words.counts
+
     def _word_gains(self, words: Words, places: np.ndarray) -> np.ndarray:
         width = len(self.languages)
         gains = np.zeros((len(places), width))
@@ -132,14 +135,14 @@ def has_letter(text_col: str) -> Column:
 def _count_features(longest_ngram: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     for batch in sliced(batches, "data"):
         for language in pc.unique(batch["language"]):
-            words = Words(batch["data"].filter(pc.equal(batch["language"], language)).to_pylist())
-            numbers, places = words.distinct()
-            occurrences = np.bincount(numbers)
-            for length in range(longest_ngram + 1):
-                owners, hashes = words.ngrams(places, length)
-                codes, features = pd.factorize(hashes)
-                totals = np.bincount(codes, occurrences[owners]).astype(np.int64)
-                yield [pa.repeat(language, len(features)), np.full(len(features), length), features, totals]
+            for words in Words.in_parts(batch["data"].filter(pc.equal(batch["language"], language)).to_pylist()):
+                numbers, places = words.distinct()
+                occurrences = np.bincount(numbers)
+                for length in range(longest_ngram + 1):
+                    owners, hashes = words.ngrams(places, length)
+                    codes, features = pd.factorize(hashes)
+                    totals = np.bincount(codes, occurrences[owners]).astype(np.int64)
+                    yield [pa.repeat(language, len(features)), np.full(len(features), length), features, totals]
 
 
 def _predict(model: Broadcast, texts: list[bytes], with_letters: list[bool | None]) -> list[tuple]:

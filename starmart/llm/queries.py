@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,17 @@ URL_RULES = (
     ("com", "/fr/", ALLOW),
     ("com", "/de/", BLOCK),
 )
+# Each page's host, path and rule stated a second time, in SQL that DuckDB can run.
+FITTING_URL_RULES_SQL = f"""
+    WITH parsed AS (
+        SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS parts,
+               translate(parts['host'], '{ascii_uppercase}', '{ascii_lowercase}') AS host, parts['path'] AS path
+        FROM pages
+    )
+    SELECT page_id, host, path, suffix || prefix AS rule, verdict
+    FROM parsed LEFT JOIN (VALUES {", ".join(map(repr, URL_RULES))}) rules(suffix, prefix, verdict)
+        ON ends_with('.' || host, '.' || suffix) AND starts_with(path, prefix)
+    QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1"""
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

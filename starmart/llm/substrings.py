@@ -27,6 +27,7 @@ from starmart.operators.joins import lookup
 
 # Arrays over this many bytes stay in the processor's cache.
 _BLOCK_BYTES = 1 << 16
+_WINDOWS_AT_ONCE = 1 << 17
 _MAX_MIN_BYTES = 100_000
 _KEY = "id_hash long, text_hash long"
 
@@ -95,27 +96,30 @@ def _repeated_single_windows(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _find_segments(window: int, anchor_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    for batch in sliced(batches, "data", 4 * _BLOCK_BYTES):
+    for batch in sliced(batches, "data", _WINDOWS_AT_ONCE):
         data, sizes = _joined(batch["data"])
-        if sizes.max() < window:
-            continue
         bounds = offsets_of(sizes)
-        hashes = SpanHasher(data)(slice(len(data) - anchor_length + 1), slice(anchor_length, None))
-        rows, starts = ranges(bounds[:-1], np.maximum(sizes - window + 1, 0))
-        lowest = _lowest_places(hashes, window - anchor_length + 1)[starts]
-        parts = run_starts(lowest)
-        # In periodic text one anchor recurs at every period. Such parts are joined, and count as a repeat.
-        joined = run_starts(hashes[lowest[parts]], rows[parts], (starts[parts] - bounds[rows[parts]]) // window)
-        firsts = parts[joined]
-        lasts = np.append(firsts[1:], len(starts)) - 1
-        owners = rows[firsts]
-        yield [
-            *(batch[name].take(owners) for name in ROW_KEY),
-            starts[firsts] - bounds[owners],
-            starts[lasts] + window - bounds[owners],
-            hashes[lowest[firsts]],
-            np.minimum(np.diff(joined, append=len(parts)), 2),
-        ]
+        for skipped in range(0, len(data), _WINDOWS_AT_ONCE):
+            stretch = data[skipped : skipped + _WINDOWS_AT_ONCE + window - 1]
+            inside = np.clip(bounds - skipped, 0, len(stretch))
+            if np.diff(inside).max() >= window:
+                rows, starts, ends, anchors, weights = _segments_of(stretch, inside, window, anchor_length)
+                shifts = skipped - bounds[rows]
+                yield [*(batch[name].take(rows) for name in ROW_KEY), starts + shifts, ends + shifts, anchors, weights]
+
+
+def _segments_of(data: np.ndarray, bounds: np.ndarray, window: int, anchor_length: int) -> tuple[np.ndarray, ...]:
+    """The text, start, end, anchor and weight of each segment of the texts between `bounds`."""
+    hashes = SpanHasher(data)(slice(len(data) - anchor_length + 1), slice(anchor_length, None))
+    rows, starts = ranges(bounds[:-1], np.maximum(np.diff(bounds) - window + 1, 0))
+    lowest = _lowest_places(hashes, window - anchor_length + 1)[starts]
+    parts = run_starts(lowest)
+    # In periodic text one anchor recurs at every period. Such parts are joined, and weigh as a repeat.
+    joined = run_starts(hashes[lowest[parts]], rows[parts], (starts[parts] - bounds[rows[parts]]) // window)
+    firsts = parts[joined]
+    lasts = np.append(firsts[1:], len(starts)) - 1
+    weights = np.minimum(np.diff(joined, append=len(parts)), 2)
+    return rows[firsts], starts[firsts], starts[lasts] + window, hashes[lowest[firsts]], weights
 
 
 def _lowest_places(hashes: np.ndarray, width: int) -> np.ndarray:

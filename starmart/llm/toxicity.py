@@ -145,28 +145,36 @@ def _telling_features(examples: DataFrame, confirmed: int, unlabelled: int, prio
 
 def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     for batch in sliced(batches, "data"):
-        words = Words(batch["data"].to_pylist(), digits=True)
-        features, rows, columns, _ = _feature_counts(words)
-        toxic = batch["toxic"].to_numpy(zero_copy_only=False)[rows]
-        yield [features, *(np.bincount(columns[side], minlength=len(features)) for side in (toxic, ~toxic))]
+        texts = batch["data"].to_pylist()
+        occurring = [pd.unique(_features_of(words)[2]) for words in Words.in_parts(texts, digits=True)]
+        features = pd.unique(np.concatenate(occurring))
+        held = _rates(features, texts)
+        toxic = batch["toxic"].to_numpy(zero_copy_only=False)[held.rows]
+        yield [features, *(np.bincount(held.columns[side], minlength=len(features)) for side in (toxic, ~toxic))]
 
 
-def _feature_counts(words: Words, features: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
-    """The `features`, or else all that occur; then the text, the feature's number and the count of each occurrence."""
+def _features_of(words: Words) -> tuple[np.ndarray, ...]:
+    """Each word's number among the different ones; then that number and the hash of each of their features."""
     numbers, places = words.distinct()
-    owners, hashes = map(np.concatenate, zip(*(words.ngrams(places, length) for length in _FEATURE_LENGTHS)))
-    columns, features = pd.factorize(hashes) if features is None else (pd.Index(features).get_indexer(hashes), features)
-    known = columns >= 0
-    of_word = Postings(owners[known], columns[known], np.ones(known.sum(), np.int8))
-    rows = of_word.rows(numbers)
-    entries, columns, _ = of_word.entries(rows[rows >= 0])
-    return features, *distinct_pairs(words.text[rows >= 0][entries], columns)
+    return numbers, *map(np.concatenate, zip(*(words.ngrams(places, length) for length in _FEATURE_LENGTHS)))
 
 
 def _rates(features: np.ndarray, texts: list[bytes]) -> Sparse:
-    words = Words(texts, digits=True)
-    _, rows, columns, counts = _feature_counts(words, features)
-    return Sparse(rows, columns, np.log1p(counts * _TYPICAL_WORDS / (words.counts[rows] + _ADDED_WORDS)), len(texts))
+    """A row for each text and a column for each of `features`."""
+    index, found, lengths = pd.Index(features), [], 0
+    for words in Words.in_parts(texts, digits=True):
+        numbers, owners, hashes = _features_of(words)
+        columns = index.get_indexer(hashes)
+        known = np.flatnonzero(columns >= 0)
+        of_word = Postings(owners[known], columns[known], np.ones(len(known), np.int8))
+        rows = of_word.rows(numbers)
+        entries, columns, _ = of_word.entries(rows[rows >= 0])
+        found.append(distinct_pairs(words.text[rows >= 0][entries], columns))
+        lengths += words.counts
+    rows, columns, counts = map(np.concatenate, zip(*found))
+    cells, firsts, places = np.unique(rows << 32 | columns, return_index=True, return_inverse=True)
+    scaled = np.bincount(places, counts, len(cells)) * _TYPICAL_WORDS / (lengths[rows[firsts]] + _ADDED_WORDS)
+    return Sparse(rows[firsts], columns[firsts], np.log1p(scaled), len(texts))
 
 
 def _encode(features: np.ndarray, texts: list[bytes]) -> list[tuple]:

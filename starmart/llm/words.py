@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import re
 import sys
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cache
+from itertools import zip_longest
 
 import numpy as np
 import pandas as pd
 
 from starmart.llm.arrays import SpanHasher, offsets_of, ranges
 
+_PART_BYTES = 1 << 20
+_SPACE = re.compile(rb"\s")
+
 
 class Words:
     """The words of some UTF-8 texts, in order: each has a `hash` and the number of its `text`.
@@ -32,6 +37,11 @@ class Words:
         self.counts = np.diff(self.offsets)
         self.text = np.repeat(np.arange(len(texts)), self.counts)
 
+    @classmethod
+    def in_parts(cls, texts: Sequence[bytes], digits: bool = False) -> Iterator[Words]:
+        """The words of the first megabyte of each text, then of the second, and so on. No word is cut."""
+        return (cls(parts, digits) for parts in zip_longest(*map(_parts, texts), fillvalue=b""))
+
     def distinct(self) -> tuple[np.ndarray, np.ndarray]:
         """Number the different words. Returns each word's number, and one place at which each number occurs."""
         numbers, hashes = pd.factorize(self.hash)
@@ -53,6 +63,14 @@ class Words:
         return owners, self._hasher(starts, starts + length) + length
 
 
+def _parts(text: bytes) -> Iterator[bytes]:
+    start = 0
+    while space := _SPACE.search(text, start + _PART_BYTES):
+        yield text[start : space.start()]
+        start = space.start()
+    yield text[start:]
+
+
 @cache
 def _word_characters(digits: bool) -> np.ndarray:
     kinds = "LMN" if digits else "LM"

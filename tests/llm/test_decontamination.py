@@ -48,7 +48,7 @@ def test_quotes_are_caught_anywhere_and_lookalikes_are_not(table):
         (" ".join(edited), [2]),
         (" ".join(whole.split()[:21]), [2]),
         (" ".join(reversed(whole.split())), []),
-        (f"{long} {prose(rng, 200_000)} {whole}", [2, 3]),
+        (f"{long} {prose(rng, 400_000)} {whole}", [2, 3]),
         *((f"{prose(rng, before)} {whole} {prose(rng, 70)}", [2]) for before in range(0, 140, 3)),
         (None, []),
         ("", []),
