@@ -28,7 +28,11 @@ from starmart.llm.words import Words
 _FEATURE_LENGTHS = (0, 5, 7)
 # A feature's count is scaled to a text of this many words. Short texts are taken as a little longer than they are.
 _TYPICAL_WORDS, _ADDED_WORDS = 400, 100
-_STEPS, _STEP_SIZE, _WEIGHT_DECAY = 600, 0.05, 1e-4
+# The log likelihood ratio from which a feature's excess in the confirmed texts is taken seriously.
+_MIN_SURPRISE = 3
+# The penalty on large weights is this over the number of confirmed texts, so it fades as the evidence grows.
+_PENALTY = 0.1
+_STEPS, _STEP_SIZE = 600, 0.05
 
 
 class Sparse(NamedTuple):
@@ -108,6 +112,7 @@ def fit_non_negative_risk(examples: Sparse, width: int, positive: np.ndarray, pr
     as_positive = prior * positive / positive.sum()
     as_negative = ~positive / (~positive).sum() - as_positive
     parameters = np.append(np.zeros(width), _logit(prior))
+    decay = _PENALTY / positive.sum()
     mean, spread = np.zeros(width + 1), np.zeros(width + 1)
     for step in range(1, _STEPS + 1):
         margins = examples.times(parameters) + parameters[-1]
@@ -117,7 +122,7 @@ def fit_non_negative_risk(examples: Sparse, width: int, positive: np.ndarray, pr
         else:
             slopes = -as_negative * scores
         by_feature = np.bincount(examples.columns, examples.values * slopes[examples.rows], width)
-        gradient = np.append(by_feature + _WEIGHT_DECAY * parameters[:-1], slopes.sum())
+        gradient = np.append(by_feature + decay * parameters[:-1], slopes.sum())
         mean += 0.1 * (gradient - mean)
         spread += 0.01 * (gradient**2 - spread)
         direction = mean / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-12)
@@ -139,7 +144,7 @@ def _telling_features(examples: DataFrame, confirmed: int, unlabelled: int, prio
     expected = F.greatest(F.col("elsewhere") * (confirmed / unlabelled), F.col("found") * prior)
     rated = totals.withColumn("expected", expected).where("found > expected")
     rated = rated.selectExpr("feature", "found * ln(found / expected) - found + expected AS surprise")
-    best = rated.where("surprise > 4").orderBy(F.desc("surprise"), "feature").limit(limit)
+    best = rated.where(F.col("surprise") > _MIN_SURPRISE).orderBy(F.desc("surprise"), "feature").limit(limit)
     return np.array([row.feature for row in best.collect()], np.int64)
 
 
