@@ -28,7 +28,8 @@ def group_spellings(deliveries: DataFrame) -> DataFrame:
     counted = deliveries.select("transportadora").dropna().groupBy("transportadora").count()
     parts = {"core": core_name("transportadora"), "number": leading_number("transportadora")}
     spellings = materialize(_without_notes(materialize(counted.withColumns(parts), "spellings")), "spellings")
-    uses = spellings.where("core != '' AND number IS NOT NULL").groupBy("core", "number").agg(F.sum("count").alias("uses"))
+    attested = spellings.where("core != '' AND number IS NOT NULL")
+    uses = attested.groupBy("core", "number").agg(F.sum("count").alias("uses"))
     usual = uses.groupBy("core").agg(F.expr("min_by(struct(number, uses), struct(-uses, number)) AS usual"))
     compared = lookup(lookup(spellings, usual, "core", "left"), uses, ["core", "number"], "left")
     number = f"if(number IS NULL OR uses * {_SLIP_RATIO} < usual.uses, usual.number, number)"
@@ -54,7 +55,8 @@ def _without_notes(spellings: DataFrame) -> DataFrame:
     """
     cores = spellings.groupBy("core").agg(F.sum("count").alias("uses"), F.expr("count(number) > 0 AS numbered"))
     lengths = cores.where("NOT numbered").withColumn("words", F.expr("explode(sequence(1, size(split(core, ' '))))"))
-    starts = lengths.selectExpr("core AS whole", "uses AS own_uses", "substring_index(core, ' ', words) AS core", "words")
+    start = "substring_index(core, ' ', words) AS core"
+    starts = lengths.selectExpr("core AS whole", "uses AS own_uses", start, "words")
     best = F.expr("max_by(core, struct(if(numbered, words, 0), uses, -words)) AS name")
     names = lookup(starts, cores, "core").where("uses >= own_uses").groupBy(F.col("whole").alias("core")).agg(best)
     return lookup(spellings, names, "core", "left").withColumn("core", F.coalesce("name", "core")).drop("name")

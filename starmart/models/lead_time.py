@@ -38,7 +38,8 @@ def examples(feeds: Tables, star: Star) -> DataFrame:
     homes = lookup(star.customers, star.cities, "id_cidade").select("id_cliente", "id_cidade", "uf", "regiao")
     deliveries = timed_deliveries(feeds).where("lead_days >= 0")
     routed = lookup(lookup(deliveries, seller_sites(star), "id_vendedor", "left"), homes, "id_cliente", "left")
-    return routed.withColumns({"number": leading_number("transportadora"), "name": core_name("transportadora")}).selectExpr(
+    parts = {"number": leading_number("transportadora"), "name": core_name("transportadora")}
+    return routed.withColumns(parts).selectExpr(
         "id_entrega",
         "id_pedido",
         "data_pedido",

@@ -33,7 +33,8 @@ def fact_rows(feeds: Tables, dimensions: Tables, after: int = 0, loaded_at: date
     scratch.replace_screened("sales", with_reasons(keyed, tables.FACT.faults(REQUIRED_MEASURES)), [*columns, "ano"])
     stamp = loaded_at or datetime.now(UTC)
     seconds = int(stamp.replace(tzinfo=stamp.tzinfo or UTC).timestamp())
-    stamped = with_row_keys(scratch["sales"], tables.FACT.key, after).withColumn("criado_em", F.timestamp_seconds(F.lit(seconds)))
+    numbered = with_row_keys(scratch["sales"], tables.FACT.key, after)
+    stamped = numbered.withColumn("criado_em", F.timestamp_seconds(F.lit(seconds)))
     accepted = tables.FACT.conform(stamped, f"ano AS {YEAR}")
     return Screened(accepted, lambda: scratch[quarantine_of("sales")].drop("ano"))
 

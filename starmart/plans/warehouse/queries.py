@@ -143,11 +143,10 @@ def warehouse_load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_master_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the star, apply the later master extracts, and show the fact with the sales that they let in marked."""
     feeds, warehouse = query_input(spark, data_dir), _loaded(spark, data_dir)
-    late = (f"{table.key} > {highest_key(warehouse[table.name], table.key)}" for table in (tables.CUSTOMER, tables.PRODUCT))
-    is_new = F.expr(" OR ".join(late))
+    last = {table.key: highest_key(warehouse[table.name], table.key) for table in (tables.CUSTOMER, tables.PRODUCT)}
     update_masters(feeds, feeds, warehouse)
-    keys = (tables.CUSTOMER.key, tables.PRODUCT.key)
-    return PublishedStar(warehouse).fact_by_name(*keys).withColumn("is_new", is_new).drop(*keys)
+    is_new = F.expr(" OR ".join(f"{key} > {highest}" for key, highest in last.items()))
+    return PublishedStar(warehouse).fact_by_name(*last).withColumn("is_new", is_new).drop(*last)
 
 
 def extend_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -270,7 +270,8 @@ class Draft(_StoredTables):
             raise ValueError(f"{name} has the columns {layout.types}, not {types}")
         if key and layout.key and key != layout.key:
             raise ValueError(f"{name} is patched by {layout.key}, not by {key}")
-        return replace(layout, parts=(*self._folded(name, layout, YEAR in rows.columns), write()), key=key or layout.key)
+        earlier = self._folded(name, layout, dated=YEAR in rows.columns)
+        return replace(layout, parts=(*earlier, write()), key=key or layout.key)
 
     def _folded(self, name: str, layout: Layout, dated: bool) -> tuple[Part, ...]:
         parts = layout.parts

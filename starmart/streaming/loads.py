@@ -61,7 +61,8 @@ def customer_upserts(extracts: DataFrame, store: TableStore) -> DataStreamWriter
     store.require(CUSTOMERS)
     key = tables.CUSTOMER.key
     screened = masters.CUSTOMERS.valid(extracts)
-    offered = masters.CUSTOMERS.members(screened.accepted).select(key, F.struct(*store[CUSTOMERS].columns).alias("member"))
+    member = F.struct(*store[CUSTOMERS].columns).alias("member")
+    offered = masters.CUSTOMERS.members(screened.accepted).select(key, member)
     # A refused extract passes through the same aggregate under its serial number, which also folds its copies.
     refused = screened.quarantined().select("id_recarga", F.struct("*").alias("refused"))
     latest = F.max_by("member", F.struct(*(f"member.{name}" for name in EXTRACT_ORDER))).alias("member")
@@ -73,7 +74,10 @@ def customer_upserts(extracts: DataFrame, store: TableStore) -> DataStreamWriter
         members, refusals = (changed.dropna(subset=name).select(f"{name}.*") for name in ("member", "refused"))
         run_together(
             store.spark,
-            [partial(draft.patch, CUSTOMERS, members, [key]), partial(draft.patch, REFUSED_EXTRACTS, refusals, ["id_recarga"])],
+            [
+                partial(draft.patch, CUSTOMERS, members, [key]),
+                partial(draft.patch, REFUSED_EXTRACTS, refusals, ["id_recarga"]),
+            ],
         )
 
     return publish_each_batch(current, store, CUSTOMERS, upsert)

@@ -66,6 +66,8 @@ def stored_batch(batch: DataFrame, store: TableStore) -> DataFrame:
     return store.spark.read.schema(batch.schema).parquet(path)
 
 
-def _writer(stream: DataFrame, store: TableStore, job: str, publish: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+def _writer(
+    stream: DataFrame, store: TableStore, job: str, publish: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
     progress = f"{store.folder.path}/_progress/{job}"
     return stream.writeStream.outputMode("update").option("checkpointLocation", progress).foreachBatch(publish)

@@ -60,7 +60,8 @@ def store_daily_orders(orders: DataFrame, sellers: DataFrame, store: TableStore)
 
     def add(draft: Draft, new: DataFrame) -> None:
         single = new.selectExpr("*", "1L AS headers", "valor_total AS order_value", "valor_total AS largest_order")
-        parts = lookup(summed(single, "data_pedido", "id_vendedor"), workplaces, "id_vendedor", "left").drop("id_vendedor")
+        by_seller = summed(single, "data_pedido", "id_vendedor")
+        parts = lookup(by_seller, workplaces, "id_vendedor", "left").drop("id_vendedor")
         if STORE_DAILY_ORDERS in draft:
             days = new.select("data_pedido").distinct()
             parts = parts.unionByName(draft[STORE_DAILY_ORDERS].join(days, "data_pedido", "left_semi"))

@@ -139,7 +139,8 @@ def test_tastes_are_found_in_a_large_catalog(table):
     fresh = (((customer, p) for p in popular if (customer, p) not in history) for customer in range(30_000))
     baseline = sum(offer in future for offers in fresh for offer in islice(offers, 10))
     offers = recommend(table("id_cliente bigint, id_produto bigint", history)).toArrow()
-    assert len(future.intersection(zip(offers["id_cliente"].to_pylist(), offers["id_produto"].to_pylist()))) >= 1.5 * baseline
+    hits = future.intersection(zip(offers["id_cliente"].to_pylist(), offers["id_produto"].to_pylist()))
+    assert len(hits) >= 1.5 * baseline
 
 
 def test_a_customer_who_has_nearly_everything_gets_what_is_left(table):
@@ -174,7 +175,8 @@ def week_ahead(table, days_of_history, units_on):
     """The forecast from a Monday on."""
     monday = date(2024, 9, 30)
     days = (monday - timedelta(n + 1) for n in range(days_of_history))
-    daily = table("category string, data_pedido date, units bigint", [("A", d, units_on(d)) for d in days if units_on(d)])
+    sales = [("A", day, units_on(day)) for day in days if units_on(day)]
+    daily = table("category string, data_pedido date, units bigint", sales)
     return [units for _, units in rows(demand.forecast(daily, monday, 7), "data", "forecast_units")]
 
 

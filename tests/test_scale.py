@@ -74,8 +74,8 @@ def test_an_order_with_a_third_of_all_lines_is_split_in_both_of_their_joins(orde
 
 
 def test_both_facts_split_a_hot_product_and_a_hot_order(order_lines, feeds, store):
-    masters = feeds(clientes=["1;Ana;;;"], produtos=["1;Sacola;;;"], pedidos=["0;1;;1/1/2024;"])
-    given = {**masters, "itens_pedidos": order_lines.selectExpr("* EXCEPT (id_produto)", "if(preco_unitario = '', '', '1') AS id_produto")}
+    masters = feeds(clientes=["1;Ana;;;"], produtos=["0;Sacola;;;"], pedidos=["0;1;;1/1/2024;"])
+    given = {**masters, "itens_pedidos": order_lines.withColumn("id_produto", order_lines.id_pedido)}
     dimensions = store.draft()
     WarehouseBuild(given, dimensions).dimensions()
     for fact, joins in ((keyed_sales(given, dimensions), 3), (derived_star(given)["FATO_VENDA"], 2)):
@@ -95,7 +95,8 @@ def test_one_order_is_found_without_reading_the_pages_of_the_others(spark, feeds
 
 def test_covering_ranges_hold_every_key_and_leave_out_the_widest_gaps(spark, table):
     assert covering_ranges(table("k bigint", [])) == []
-    assert covering_ranges(table("k bigint", [[5], [-(2**63)], [9], [2**40]])) == [(-(2**63),) * 2, (5, 9), (2**40,) * 2]
+    low, high = -(2**63), 2**40
+    assert covering_ranges(table("k bigint", [[5], [low], [9], [high]])) == [(low, low), (5, 9), (high, high)]
     keys = spark.range(20_000).selectExpr("xxhash64(id) AS k")
     ranges = covering_ranges(keys)
     assert len(ranges) == 64 and all(any(low <= key <= high for low, high in ranges) for key, in keys.collect())
