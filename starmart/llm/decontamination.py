@@ -121,7 +121,7 @@ def _covered_words(part: list[int], passage: list[int], ngram: int) -> int:
 
 def _index_shards(benchmark: DataFrame, evidence: Evidence, words_per_index: int) -> Iterator[list[_PassageIndex]]:
     split = per_text(benchmark.sparkSession, _item_words, "words array<long>, question_words int")
-    items = with_fields(benchmark.select("item_id", "question", "answer"), split(as_bytes("question"), as_bytes("answer")))
+    items = with_fields(benchmark, split(as_bytes("question"), as_bytes("answer")))
     items = settle(items.select(*Item._fields).distinct(), "items")
     items = items.where(F.size("words") >= max(evidence.min_item_words, 1))
     count, total = items.selectExpr("count(*)", "coalesce(sum(size(words)), 0)").first()

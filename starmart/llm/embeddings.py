@@ -115,7 +115,8 @@ def _find_links(nodes: DataFrame, min_cosine: float, index: GraphIndex) -> DataF
     searches = searches.withColumn("other", F.expr("explode(sequence(0, parts - 1))"))
     searches = searches.selectExpr("*", "least(part, other) AS host", "greatest(part, other) AS guest")
     search = partial(_search_shard, min_cosine, index)
-    return settle(map_groups(search, "node long, links long, joined long", ["cell", "host", "guest"], searches), "links")
+    found = map_groups(search, "node long, links long, joined long", ["cell", "host", "guest"], searches)
+    return settle(found, "links")
 
 
 def _build_graph(index: GraphIndex, shard: pa.Table) -> list:
@@ -133,7 +134,8 @@ def _search_shard(min_cosine: float, index: GraphIndex, rows: pa.Table) -> list:
     exact = unit_vectors(rows["vector"])
     points = exact.astype(np.float32)
     graph = _adjacency(rows[:hosts])
-    guests, hits = flat_graph.range_search(points[:hosts], graph, points[first_guest:], min_cosine - _SEARCH_MARGIN, index.beam)
+    reach = min_cosine - _SEARCH_MARGIN
+    guests, hits = flat_graph.range_search(points[:hosts], graph, points[first_guest:], reach, index.beam)
     ones, others, _ = distinct_pairs(np.minimum(guests + first_guest, hits), np.maximum(guests + first_guest, hits))
     new = (ones != others) & ~_met_before(rows, ones, others, index.overlap)
     ones, others = ones[new], others[new]
@@ -177,11 +179,12 @@ def _audit(nodes: DataFrame, links: DataFrame, min_cosine: float, size: int) ->
     sample = nodes.orderBy("hash", "family").limit(size).select(*compared.columns).toArrow()
     counts = map_batches(compared, partial(_count_exactly, sample, min_cosine), "node long, expected long")
     expected = counts.groupBy("node").agg(F.sum("expected").alias("expected"))
-    return expected.join(links, "node", "left").selectExpr("coalesce(avg(coalesce(links, 0) / expected), 1D)").first()[0]
+    audited = expected.join(links, "node", "left")
+    return audited.selectExpr("coalesce(avg(coalesce(links, 0) / expected), 1D)").first()[0]
 
 
 def _count_exactly(sample: pa.Table, min_cosine: float, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    families = {family: sample.filter(pc.equal(sample["family"], family)) for family in set(sample["family"].to_pylist())}
+    families = {name: sample.filter(pc.field("family") == name) for name in set(sample["family"].to_pylist())}
     for batch in batches:
         for rows in pa.table(batch).to_batches(_AUDITED_ROWS_AT_ONCE):
             for family in families.keys() & rows["family"].to_pylist():

@@ -36,7 +36,9 @@ def build(points: np.ndarray, degree: int, beam: int, alpha: float) -> np.ndarra
     return neighbors
 
 
-def robust_prune(points: np.ndarray, owners: np.ndarray, candidates: np.ndarray, degree: int, alpha: float) -> np.ndarray:
+def robust_prune(
+    points: np.ndarray, owners: np.ndarray, candidates: np.ndarray, degree: int, alpha: float
+) -> np.ndarray:
     """Choose each owner's neighbors, nearest first, leaving out any that a chosen one is `alpha` times nearer to.
 
     Those to which no chosen one is nearer at all come first, so that the links point in different directions.

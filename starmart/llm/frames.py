@@ -52,7 +52,8 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add each field of the struct `record` as a column."""
     name = free_name(rows, "record")
     extended = rows.withColumn(name, record)
-    return extended.withColumns({field: F.col(name)[field] for field in extended.schema[name].dataType.names}).drop(name)
+    fields = extended.schema[name].dataType.names
+    return extended.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
 def with_match(

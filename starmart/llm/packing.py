@@ -108,7 +108,8 @@ def pack_sequences(
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     data = F.coalesce(F.make_valid_utf8(text_col), F.lit("")).cast("binary")
     texts = docs.select(id_col, data).toDF("id", "data").sortWithinPartitions("id", "data")
-    piece = f"doc_id {texts.schema['id'].dataType.simpleString()}, start long, length long, doc_tokens long, offset long"
+    id_type = texts.schema["id"].dataType.simpleString()
+    piece = f"doc_id {id_type}, start long, length long, doc_tokens long, offset long"
     fields = f"sequence_id long, size_class int, n_tokens long, token_ids binary, pieces array<struct<{piece}>>"
     return map_batches(texts, partial(_pack, definition, end_id, pad_id, harmonic), fields)
 

@@ -116,7 +116,14 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     """Pack `docs` and list the pieces with a checksum of their ids. The folder defaults to `TOKENIZER_DIR`."""
     vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
     return pieces_of(pack_sequences(docs, vocabulary, END_OF_DOCUMENT)).selectExpr(
-        "doc_id", "start", "length", "crc32(token_ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "size_class"
+        "doc_id",
+        "start",
+        "length",
+        "crc32(token_ids) AS ids_crc32",
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        "size_class",
     )
 
 

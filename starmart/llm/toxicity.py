@@ -185,7 +185,8 @@ def _rates(features: np.ndarray, texts: list[bytes]) -> Sparse:
 def _encode(features: np.ndarray, texts: list[bytes]) -> list[tuple]:
     rates = _rates(features, texts)
     bounds = np.searchsorted(rates.rows, np.arange(1, len(texts)))
-    return list(zip(np.split(rates.columns.astype(np.int32), bounds), np.split(rates.values.astype(np.float32), bounds)))
+    columns, values = rates.columns.astype(np.int32), rates.values.astype(np.float32)
+    return list(zip(np.split(columns, bounds), np.split(values, bounds)))
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:

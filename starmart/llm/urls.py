@@ -85,7 +85,8 @@ def _best_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     address = F.col("address")
     parsed = addresses.select(address, _host(address).alias("host"), _part(address, 2).alias("path"))
     suffixes = F.array_distinct(F.array(*(F.substring_index("host", ".", -labels) for labels in range(1, depth + 1))))
-    fitting = lookup(parsed.withColumn("suffix", F.explode(suffixes)), rules, "suffix").where("startswith(path, prefix)")
+    of_host = lookup(parsed.withColumn("suffix", F.explode(suffixes)), rules, "suffix")
+    fitting = of_host.where("startswith(path, prefix)")
     rank = f"struct(length(suffix || prefix), verdict = '{ALLOW}', suffix || prefix AS rule, verdict)"
     return fitting.groupBy("address").agg(F.expr(f"max({rank}) AS best")).select("address", "best.rule", "best.verdict")
 

@@ -39,7 +39,8 @@ def overlapping_shards(nodes: DataFrame, overlap: int, shard_size: int, fanout:
         ranked = offers.selectExpr("*", "row_number() OVER (PARTITION BY node ORDER BY closeness DESC, cell) AS rank")
         members = settle(ranked.where(f"rank <= {overlap}").drop("rank"), "cells")
     parts = members.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {shard_size})) AS parts"))
-    return lookup(members, parts, "cell").selectExpr("node", "cell", "int(pmod(xxhash64(node), parts)) AS part", "parts")
+    part = "int(pmod(xxhash64(node), parts)) AS part"
+    return lookup(members, parts, "cell").selectExpr("node", "cell", part, "parts")
 
 
 def unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -63,7 +64,8 @@ def _split(members: DataFrame, overlap: int) -> DataFrame:
 
 def _fit_centers(sample: pa.Table) -> list:
     centers = centroids(unit_vectors(sample.sort_by("draw")["vector"]), sample["centers"][0].as_py())
-    return [*(sample[name].to_numpy()[: len(centers)] for name in ("cell", "blocks")), range(len(centers)), list(centers)]
+    keys = (sample[name].to_numpy()[: len(centers)] for name in ("cell", "blocks"))
+    return [*keys, range(len(centers)), list(centers)]
 
 
 def _route(overlap: int, members: pa.Table, children: pa.Table) -> list:

@@ -23,8 +23,9 @@ def test_the_index_finds_what_scoring_every_item_finds(threshold):
     idf = pd.Series(rng.uniform(0.1, 5, 500))
     expected = {}
     for number, item in enumerate(items):
-        weights = {word: idf[word] * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * len(item) / 15)) for word, n in Counter(item).items()}
-        scores = (sum(weights[word] for word in weights.keys() & set(words)) / sum(weights.values()) for words in queries)
+        saturation = 1.2 * (0.25 + 0.75 * len(item) / 15)
+        weights = {word: idf[word] * n * 2.2 / (n + saturation) for word, n in Counter(item).items()}
+        scores = (sum(weights.get(word, 0) for word in set(words)) / sum(weights.values()) for words in queries)
         expected |= {(query, number): score for query, score in enumerate(scores) if score >= threshold}
 
     index = Bm25Index(items, idf, 15)
@@ -37,7 +38,7 @@ def test_the_index_finds_what_scoring_every_item_finds(threshold):
 def test_quotes_are_caught_anywhere_and_lookalikes_are_not(table):
     rng = random.Random(2)
     question, whole, long = prose(rng, 11), f"Straße {prose(rng, 30)}", prose(rng, 700)
-    items = [(1, question, "forty two"), (2, whole, None), (2, whole, None), (3, long, ""), (4, "ka", None), (5, None, None)]
+    items = [(1, question, "forty two"), *[(2, whole, None)] * 2, (3, long, ""), (4, "ka", None), (5, None, None)]
     edited = whole.split()
     edited[15] = "other"
     cases = [

@@ -58,7 +58,7 @@ def test_links_agree_with_comparing_all_across_many_shards(table):
 def test_odd_vectors(table):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [inf, 1.0]] * 2
-    given = [(1, [1.0, 0.0], 0), (1, [1.0, 0.0], 0), (2, [3e38, 1e38], 0), (3, [3e-30, 2e-30], 0), (None, [2.0, 0.0], 0)]
+    given = [*[(1, [1.0, 0.0], 0)] * 2, (2, [3e38, 1e38], 0), (3, [3e-30, 2e-30], 0), (None, [2.0, 0.0], 0)]
     given += [(4, [1.0, 0.0], 1), (5, [1.0, 0.0, 0.0], 0), (6, [1.0, 0.0], None), (7, [1.0, 0.0], None)]
     given += [(n, vector, 0) for n, vector in enumerate(unusable, 8)]
     result = near_duplicate_vectors(with_extras(table(VECTORS, given), "kept"))

@@ -13,7 +13,8 @@ from tests.support import rows
 
 LABELLED = "lang string, text string"
 # Made-up languages that share half of their syllables.
-LANGUAGES = {name: ["ka", "lo", "mi", *own.split()] for name, own in {"aa": "nu pe ra", "bb": "si tö vu", "cc": "да не бо"}.items()}
+OWN_SYLLABLES = {"aa": "nu pe ra", "bb": "si tö vu", "cc": "да не бо"}
+LANGUAGES = {name: ["ka", "lo", "mi", *own.split()] for name, own in OWN_SYLLABLES.items()}
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +38,8 @@ def test_unseen_texts_are_identified_by_a_bounded_model(table, model):
     rng = random.Random(2)
     unseen = [(name, prose(rng, 10, syllables)) for name, syllables in LANGUAGES.items() for _ in range(50)]
     assert model.languages == list(LANGUAGES) and len(model.gains.weights) <= 3000
-    assert set(rows(identify_languages(table(LABELLED, unseen), model), "lang = lang_pred", "score > 0.5")) == {(True, True)}
+    identified = identify_languages(table(LABELLED, unseen), model)
+    assert set(rows(identified, "lang = lang_pred", "score > 0.5")) == {(True, True)}
 
 
 def test_odd_texts(table, model):

@@ -53,11 +53,13 @@ def test_each_class_fills_its_sequences_with_a_fixed_count():
 
 def test_sequences_give_every_document_back_with_little_padding(table):
     rng = random.Random(1)
-    texts = [None, "", " ", "a <|endoftext|> 🙂", prose(rng, 30_000), *(prose(rng, rng.randint(1, 700)) for _ in range(400))]
+    texts = [None, "", " ", "a <|endoftext|> 🙂", prose(rng, 30_000)]
+    texts += [prose(rng, rng.randint(1, 700)) for _ in range(400)]
     docs = with_extras(table(DOCUMENTS, enumerate(texts)).repartition(3), "pieces", "length")
     sequences = pack_sequences(docs, vocabulary(), end_id=1)
     restored = defaultdict(list)
-    for doc_id, start, length, total, ids in rows(pieces_of(sequences), "doc_id", "start", "length", "doc_tokens", "token_ids"):
+    pieces = rows(pieces_of(sequences), "doc_id", "start", "length", "doc_tokens", "token_ids")
+    for doc_id, start, length, total, ids in pieces:
         assert start == len(restored[doc_id, total]) and len(ids) == 4 * length > 0
         restored[doc_id, total] += np.frombuffer(ids, TOKEN).tolist()
     expected = [[*tokenizers()[0].encode(text or "", add_special_tokens=False).ids, 1] for text in texts]

@@ -25,7 +25,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, table, folder)
     rng = random.Random(1)
     block, line = "\n".join(prose(rng, 8) for _ in range(20)), prose(rng, 3000)
     texts = {n: prose(rng, 80) for n in range(10)} | {10: block, 11: line, 12: f"{prose(rng, 200)}\n{block}"}
-    texts |= {20: None, 21: "", 22: "1 2 3", 23: "中文", 30: block, 40: line, 41: f"{line} ka", 50: f"{prose(rng, 99)} {ITEM}"}
+    texts |= {20: None, 21: "", 22: "1 2 3", 23: "中文", 30: block, 40: line, 41: f"{line} ka"}
+    texts |= {50: f"{prose(rng, 99)} {ITEM}"}
     documents = [(n, text, None if n in (3, 23) else "aa", None, text and len(text) or 0) for n, text in texts.items()]
     docs = given = with_extras(table(COLUMNS, documents + documents[:1]), "score", "row", "leaks", "n_lines")
 

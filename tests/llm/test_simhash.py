@@ -50,7 +50,8 @@ def test_components_are_those_of_comparing_all(table):
     for one, other in combinations(range(len(documents)), 2):
         if distance(prints[one], prints[other]) <= 2:
             groups = [groups[one] if group == groups[other] else group for group in groups]
-    ids = [[row[0] for row, other in zip(documents, groups) if other == group and row[0] is not None] for group in groups]
+    named = [(doc_id, group) for (doc_id, _), group in zip(documents, groups) if doc_id is not None]
+    ids = [[doc_id for doc_id, other in named if other == group] for group in groups]
     expected = [(row[0], value, min(group, default=None)) for row, value, group in zip(documents, prints, ids)]
     assert len({value for _, value, component in expected if component == 8}) > 2
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 
 import numpy as np
-import pytest
 
 from starmart.llm.toxicity import Sparse, fit_non_negative_risk, score_toxicity, train_toxicity_model
 from tests.llm.corpus import DOCUMENTS, keeps_extras, prose, with_extras

@@ -31,7 +31,8 @@ def test_the_longest_rule_decides(table):
         ("", "", "", None, "allow"),
         (None, "", "", None, "allow"),
     ]
-    rules = [*URL_RULES, ("Tie.net", "/", "allow"), ("tie.net", "/", "block"), (None, "", "block"), ("org", None, "block")]
+    rules = [*URL_RULES, ("Tie.net", "/", "allow"), ("tie.net", "/", "block")]
+    rules += [(None, "", "block"), ("org", None, "block")]
     pages = with_extras(table("url string", [row[:1] for row in expected]), "host", "verdict")
     judged = judge_urls(pages, table(RULES, rules), table(LINKS, []))
     assert rows(judged, "url", "host", "path", "rule", "verdict") == in_order(expected)
@@ -42,7 +43,7 @@ def test_a_block_reaches_every_alias_that_is_not_explicitly_allowed(table):
     links = [(f"http://hop.net/{n}", f"https://HOP.net/{n + 1}#top") for n in range(6)]
     links += [("http://hop.net/6", "http://a.com/fr/"), ("http://a.com/fr/", "http://uncrawled.com/de/")]
     links += [("http://b.com/de/", "http://target.net/"), ("http://x.net/", "http://y.net/"), ("http://x.net/",) * 2]
-    links += [("http://b.com/de/", None), ("http://x.net/", None), ("http://b.com/de/", "junk"), ("http://x.net/", "junk")]
+    links += [(source, target) for source in ("http://b.com/de/", "http://x.net/") for target in (None, "junk")]
     expected = [
         ("http://a.com/fr/", "allow", None),
         ("http://b.com/de/", "block", None),
@@ -52,7 +53,8 @@ def test_a_block_reaches_every_alias_that_is_not_explicitly_allowed(table):
         ("http://x.net/", "allow", None),
         ("junk", "allow", None),
     ]
-    judged = judge_urls(table("url string", [row[:1] for row in expected]), table(RULES, URL_RULES), table(LINKS, links))
+    pages = table("url string", [row[:1] for row in expected])
+    judged = judge_urls(pages, table(RULES, URL_RULES), table(LINKS, links))
     assert rows(judged, "url", "verdict", "blocked_alias") == expected
     assert not re.search("Python|Arrow|Pandas|NestedLoop|Cartesian", final_plan(judged))
 
@@ -63,14 +65,14 @@ def test_links_come_from_canonical_and_refresh_tags_only(table):
         <link rel=canonical data-href="/no" href=/two><link rel="canonical" href=""><a rel=canonical href=/anchor>
         <meta content="0; URL='/three'" http-equiv="Refresh"><meta http-equiv="refresh" content="30">"""
     long = "<p>text</p>" * 100_000 + "<link rel=canonical href=/end><!--" + "x" * 100_000
-    pages = table("url string, html string", [("http://a.net/", html), ("http://b.net/", long), ("http://c.net/", None)])
+    pages = table("url string, html string", zip((f"http://{name}.net/" for name in "abc"), (html, long, None)))
     targets = ["http://a.net/one?a=1&b=2", "http://a.net/three", "http://a.net/two", "http://b.net/end"]
     assert [target for target, in rows(page_links(pages), "target")] == targets
 
 
 def test_relative_targets_resolve_as_in_a_browser(table):
     bases = ["http://a.net", "http://a.net/b/c/d?q=/x#f", "https://a.net/b/"]
-    targets = ["g", "./g", "g/", "/g", "//o.net/g", "?y", "#s", "../g", "../../../g", "..", "g/./h/../i?a/../b", "ftp://z/"]
+    targets = "g ./g g/ /g //o.net/g ?y #s ../g ../../../g .. g/./h/../i?a/../b ftp://z/".split()
     cases = [(base, target) for base in bases for target in targets]
     pages = table("url string, html string", [(base, f'<link rel="canonical" href="{x}">') for base, x in cases])
     assert rows(page_links(pages)) == sorted((base, urljoin(base, target)) for base, target in cases)
