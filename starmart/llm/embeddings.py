@@ -64,7 +64,8 @@ def near_duplicate_vectors(
     Repeated rows link with each other. A row is `kept` if its id is its component's; null ids name a component only
     where it has no other. An empty table gives an empty result.
 
-    Counting the links of `n` different vectors that are all alike takes `n * n` steps, spread over many tasks.
+    The links within the tight core of a very large group are counted without being searched for. Only for the
+    members around that core does the work grow with the square of their number, spread over many tasks.
     """
     vector = F.col(vector_col)
     finite = F.forall(vector, lambda number: F.abs(number) < float("inf"))
@@ -104,19 +105,28 @@ def near_duplicate_vectors(
 
 def _find_links(nodes: DataFrame, min_cosine: float, index: GraphIndex) -> DataFrame:
     """Per search task and linked `node`: the rows that it `links` to there, and a node that it is `joined` with."""
-    members = settle(overlapping_shards(nodes, index.overlap, index.shard_size, index.fanout), "shards")
+    members = settle(overlapping_shards(nodes, min_cosine, index.overlap, index.shard_size, index.fanout), "shards")
     points = nodes.select("node", "hash", "copies", "vector")
     build = partial(_build_graph, index)
     lists = map_groups(build, "node long, neighbors array<long>", ["cell", "part"], members.join(points, "node"))
     united = lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("neighbors"))).alias("neighbors"))
     cells = members.groupBy("node").agg(F.collect_list("cell").alias("cells"))
-    # Each part of a cell is searched for its own nodes and for those of every later part.
+    # Each part of a cell is searched for its own nodes and for those of every later part, except within a clique.
     searches = members.join(points, "node").join(united, "node").join(cells, "node")
-    searches = searches.withColumn("other", F.expr("explode(sequence(0, parts - 1))"))
+    earlier = "if(first_part > 0, sequence(0, first_part - 1), array())"
+    later = "if(last_part + 1 < parts, sequence(last_part + 1, parts - 1), array())"
+    others = f"explode(if(clique IS NULL, sequence(0, parts - 1), concat({earlier}, {later})))"
+    searches = searches.withColumn("other", F.expr(others))
     searches = searches.selectExpr("*", "least(part, other) AS host", "greatest(part, other) AS guest")
     search = partial(_search_shard, min_cosine, index)
     found = map_groups(search, "node long, links long, joined long", ["cell", "host", "guest"], searches)
-    return settle(found, "links")
+    return settle(found.union(_clique_links(members, nodes)), "links")
+
+
+def _clique_links(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    inside = members.where("cell = clique").join(nodes, "node")
+    totals = inside.groupBy("clique").agg(F.sum("copies").alias("total"), F.min("node").alias("joined"))
+    return lookup(inside, totals, "clique").selectExpr("node", "total - copies", "joined")
 
 
 def _build_graph(index: GraphIndex, shard: pa.Table) -> list:

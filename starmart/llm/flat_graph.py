@@ -109,10 +109,10 @@ def range_search(
     return np.nonzero(np.vstack(hits))
 
 
-def centroids(points: np.ndarray, count: int) -> np.ndarray:
-    """At most `count` unit centers by spherical k-means, started from points that lie far apart."""
+def centroids(points: np.ndarray, count: int, max_cosine: float = 1.0) -> np.ndarray:
+    """At most `count` unit centers by spherical k-means, started from points that are not within `max_cosine`."""
     seeds, closeness = [0], points @ points[0]
-    while len(seeds) < min(count, len(points)):
+    while len(seeds) < min(count, len(points)) and closeness.min() < max_cosine:
         seeds.append(int(closeness.argmin()))
         closeness = np.maximum(closeness, points @ points[seeds[-1]])
     centers = points[seeds]

@@ -18,15 +18,17 @@ from starmart.operators.joins import lookup
 # A cell's centers are fitted on about this many of its vectors each. All of its vectors are then assigned.
 _SAMPLE_PER_CENTER = 128
 _ROWS_PER_BLOCK = 8192
+_ROUNDING = 1e-9
 
 
-def overlapping_shards(nodes: DataFrame, overlap: int, shard_size: int, fanout: int) -> DataFrame:
-    """Put each `node` in its `overlap` nearest cells, all within its `family`: `node`, `cell`, `part` and `parts`.
+def overlapping_shards(nodes: DataFrame, min_cosine: float, overlap: int, shard_size: int, fanout: int) -> DataFrame:
+    """Put each `node` in its `overlap` nearest cells, all within its `family`, and each cell's nodes in parts.
 
-    A family that fits into a shard is one cell. Larger ones are split into `fanout` cells at most, level by level.
-    A cell that stays above `shard_size`, as a dense clump does, is cut by hash into `parts`, each of which is a shard.
+    A family that fits into a shard is one `cell`. Larger ones are split into `fanout` cells at most, level by level,
+    but never between centers that would link. A dense clump therefore stays whole, and its cell is cut by hash into
+    `parts`, each `part` being a shard. A clump's core is a `clique`, in the parts from `first_part` to `last_part`.
     """
-    members = nodes.selectExpr("node", "family AS cell", "1D AS closeness")
+    members = nodes.selectExpr("node", "family AS cell", "-1D AS closeness")
     largest = members.groupBy("cell").count().agg(F.max("count")).first()[0] or 0
     # Clusters come out uneven, so they are aimed at well below the limit.
     aim = 0.6 * shard_size
@@ -35,12 +37,22 @@ def overlapping_shards(nodes: DataFrame, overlap: int, shard_size: int, fanout:
         centers = f"int(least(ceil(count * {1 if level else overlap} / {aim}), {fanout})) AS centers"
         sized = lookup(members, members.groupBy("cell").count().selectExpr("*", centers), "cell")
         staying = sized.where(f"count <= {shard_size}").select(*members.columns)
-        offers = staying.union(_split(sized.where(f"count > {shard_size}").join(nodes, "node"), overlap))
+        offers = staying.union(_split(sized.where(f"count > {shard_size}").join(nodes, "node"), min_cosine, overlap))
         ranked = offers.selectExpr("*", "row_number() OVER (PARTITION BY node ORDER BY closeness DESC, cell) AS rank")
         members = settle(ranked.where(f"rank <= {overlap}").drop("rank"), "cells")
-    parts = members.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {shard_size})) AS parts"))
-    part = "int(pmod(xxhash64(node), parts)) AS part"
-    return lookup(members, parts, "cell").selectExpr("node", "cell", part, "parts")
+    members = members.join(_cliques(members, min_cosine, shard_size // 2), "node", "left")
+    groups = members.groupBy("cell", "clique").agg(F.expr(f"int(ceil(count(*) / {shard_size})) AS own_parts"))
+    numbered = groups.selectExpr(
+        "struct(cell, clique) AS group",
+        "own_parts",
+        "int(sum(own_parts) OVER (PARTITION BY cell ORDER BY clique)) - own_parts AS first_part",
+        "int(sum(own_parts) OVER (PARTITION BY cell)) AS parts",
+    )
+    return lookup(members.withColumn("group", F.struct("cell", "clique")), numbered, "group").selectExpr(
+        *("node", "cell", "clique", "parts", "first_part"),
+        "first_part + own_parts - 1 AS last_part",
+        "first_part + int(pmod(xxhash64(node), own_parts)) AS part",
+    )
 
 
 def unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -50,11 +62,19 @@ def unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _split(members: DataFrame, overlap: int) -> DataFrame:
+def _cliques(members: DataFrame, min_cosine: float, min_size: int) -> DataFrame:
+    """Large sets of nodes within half the linking angle of one center. By the triangle inequality they all link."""
+    core = members.where(F.col("closeness") >= math.sqrt((1 + min_cosine) / 2) + _ROUNDING)
+    nearest = core.groupBy("node").agg(F.expr("max(struct(closeness, cell)).cell AS clique"))
+    return lookup(nearest, nearest.groupBy("clique").count().where(F.col("count") > min_size), "clique", "left_semi")
+
+
+def _split(members: DataFrame, min_cosine: float, overlap: int) -> DataFrame:
     members = members.withColumn("blocks", F.expr(f"ceil(count / {_ROWS_PER_BLOCK})"))
     sample = members.withColumn("draw", draw("vector")).where(f"draw * count < centers * {_SAMPLE_PER_CENTER}")
     sample = sample.select("cell", "centers", "blocks", "draw", "vector")
-    fitted = map_groups(_fit_centers, "cell long, blocks long, child int, center array<double>", ["cell"], sample)
+    fit = partial(_fit_centers, min_cosine)
+    fitted = map_groups(fit, "cell long, blocks long, child int, center array<double>", ["cell"], sample)
     offered = fitted.selectExpr("cell", "explode(sequence(0, blocks - 1)) AS block", "child", "center")
     blocked = members.selectExpr("cell", "pmod(xxhash64(node), blocks) AS block", "node", "vector")
     fields = "node long, cell long, child int, closeness double"
@@ -62,8 +82,8 @@ def _split(members: DataFrame, overlap: int) -> DataFrame:
     return routed.selectExpr("node", "xxhash64(cell, child) AS cell", "closeness")
 
 
-def _fit_centers(sample: pa.Table) -> list:
-    centers = centroids(unit_vectors(sample.sort_by("draw")["vector"]), sample["centers"][0].as_py())
+def _fit_centers(min_cosine: float, sample: pa.Table) -> list:
+    centers = centroids(unit_vectors(sample.sort_by("draw")["vector"]), sample["centers"][0].as_py(), min_cosine)
     keys = (sample[name].to_numpy()[: len(centers)] for name in ("cell", "blocks"))
     return [*keys, range(len(centers)), list(centers)]
 

@@ -55,6 +55,17 @@ def test_links_agree_with_comparing_all_across_many_shards(table):
     assert (kept == (components == np.arange(1200))).all()
 
 
+def test_a_tight_clump_of_many_shards_has_all_its_links_at_the_first_attempt(table):
+    rng = np.random.default_rng(3)
+    points = 1 + rng.normal(size=(3000, 24)) * np.where(np.arange(3000) < 20, 0.3, 0.03)[:, None]
+    exact = unit(points.astype(np.float32).astype(float))
+    vectors = table(VECTORS, [(n, point.tolist(), 0) for n, point in enumerate(points)])
+    result = near_duplicate_vectors(vectors, index=GraphIndex(shard_size=200, attempts=1))
+    expected = (exact @ exact.T >= 0.93).sum(axis=1) - 1
+    links = np.array([count for _, count in rows(result, "vec_id", "n_links")])
+    assert (links <= expected).all() and links[20:].min() >= 2979
+
+
 def test_odd_vectors(table):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [inf, 1.0]] * 2
