@@ -79,14 +79,19 @@ def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
 
 
 def _best_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each `address` that a rule fits, with that `rule` and its `verdict`. Hosts are joined by their suffixes."""
+    """Each `address` that a rule fits, with that `rule` and its `verdict`.
+
+    An address tries each suffix of its host, and for that only the lengths of path that have a rule, so a host with
+    many rules and many pages never has them paired off.
+    """
     rules = rules.select(_lower(F.col("host")), "path", "verdict").toDF("suffix", "prefix", "verdict").dropna()
     depth = rules.agg(F.max(F.size(F.split("suffix", r"\.")))).first()[0] or 1
     address = F.col("address")
     parsed = addresses.select(address, _host(address).alias("host"), _part(address, 2).alias("path"))
     suffixes = F.array_distinct(F.array(*(F.substring_index("host", ".", -labels) for labels in range(1, depth + 1))))
-    of_host = lookup(parsed.withColumn("suffix", F.explode(suffixes)), rules, "suffix")
-    fitting = of_host.where("startswith(path, prefix)")
+    lengths = rules.select("suffix", F.length("prefix").alias("length")).distinct()
+    tries = lookup(parsed.withColumn("suffix", F.explode(suffixes)), lengths, "suffix")
+    fitting = lookup(tries.withColumn("prefix", F.left("path", "length")), rules, ["suffix", "prefix"])
     rank = f"struct(length(suffix || prefix), verdict = '{ALLOW}', suffix || prefix AS rule, verdict)"
     return fitting.groupBy("address").agg(F.expr(f"max({rank}) AS best")).select("address", "best.rule", "best.verdict")
 
