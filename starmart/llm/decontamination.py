@@ -1,7 +1,7 @@
 """Finding the training documents that quote items of a benchmark.
 
 Every passage of every document is a query against a BM25 index of the items. All items above the threshold are then
-verified by the word order of their question and their answer. The corpus is only scanned, never shuffled.
+verified by the word order of their question and their answer.
 """
 
 from __future__ import annotations
@@ -16,13 +16,14 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import offsets_of, ranges
 from starmart.llm.bm25 import Bm25Index
-from starmart.llm.frames import as_bytes, per_text, settle, with_fields
+from starmart.llm.frames import as_bytes, per_text, settle, with_fields, with_match
 from starmart.llm.words import Words
+from starmart.operators.rows import union_all
 
 _MIN_STRIDE = 64
 
@@ -59,21 +60,28 @@ def find_leaks(
     """Add `contaminated`, and `leaks`: each quoted `item_id` with its `score`, `question_overlap` and `answer_overlap`.
 
     `benchmark` has `item_id`, `question` and `answer`. Where the answer is null or has no word, the last third of the
-    question serves as the answer. Case, punctuation and spacing are ignored. A benchmark is split into indexes of
-    about `words_per_index` words, which bounds each broadcast and changes no score.
+    question serves as the answer. Case, punctuation and spacing are ignored. An index holds about `words_per_index`
+    words, which bounds the broadcast. A larger benchmark takes one pass over `docs` per index, and a join.
 
     Null and empty texts are clean, and texts of any length are searched whole. Rows are judged one by one, so repeats
     get equal results. A repeated item counts once. Either table may be empty.
     """
-    spark = docs.sparkSession
+    spark, data = docs.sparkSession, as_bytes(text_col)
     id_type = benchmark.schema["item_id"].dataType.simpleString()
     leaks = f"array<struct<item_id {id_type}, score double, question_overlap double, answer_overlap double>>"
-    searches = (
-        per_text(spark, partial(_search, spark.sparkContext.broadcast(indexes), evidence), f"leaks {leaks}")
-        for indexes in _index_shards(benchmark, evidence, words_per_index)
-    )
-    found = F.concat(F.array().cast(leaks), *(search(as_bytes(text_col))["leaks"] for search in searches))
-    return docs.withColumn("leaks", F.sort_array(found)).withColumn("contaminated", F.size("leaks") > 0)
+    none = F.array().cast(leaks)
+    shards = map(spark.sparkContext.broadcast, _index_shards(benchmark, evidence, words_per_index))
+    searches = [per_text(spark, partial(_search, shard, evidence), f"leaks {leaks}")(data)["leaks"] for shard in shards]
+
+    def verdict(found: Column) -> Column:
+        return F.struct(F.sort_array(found).alias("leaks"), (F.size(found) > 0).alias("contaminated"))
+
+    if len(searches) <= 1:
+        return with_fields(docs, verdict(searches[0] if searches else none))
+    digest = F.sha2(data, 256)
+    passes = [settle(docs.select(digest.alias("digest"), F.explode(found)), "leaks") for found in searches]
+    by_text = union_all(passes).groupBy("digest").agg(F.collect_set("col").alias("leaks"))
+    return with_match(docs, {"digest": digest}, by_text, lambda match: verdict(F.coalesce(match["leaks"], none)))
 
 
 class _PassageIndex:
