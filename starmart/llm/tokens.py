@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import json
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from starmart.llm.arrays import offsets_of
 
 TOKEN = np.dtype("<u4")
 
-_WORDS_AT_ONCE = 2048
+_WORDS_AT_ONCE = 256
 # Bytes that may start white space in UTF-8: ASCII up to the space, and the lead bytes of U+0085 to U+3000.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -28,40 +31,60 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _splits_before_words(json.loads(definition))
+        parts = json.loads(definition)
+        self._token_bytes = _token_bytes(parts) if _is_plain_byte_level(parts) else None
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The ids of each UTF-8 text."""
-        if not self._by_word:
-            encodings = (self._tokenizer.encode(text.decode(), add_special_tokens=False) for text in texts)
-            return [np.array(encoding.ids, TOKEN) for encoding in encodings]
+        if self._token_bytes is None:
+            return [self._ids(text) for text in texts]
         data = np.frombuffer(b"".join(texts), np.uint8)
         bounds = offsets_of([len(text) for text in texts])
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == ord(" ")) & ~_MAY_START_SPACE[data[1:]]
+        is_cut = _before_words(data)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         words = words.dictionary_encode()
         ids = self._encode_words(words.dictionary).take(words.indices)
         return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds[1:])])[:-1]
 
     def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
-        ids, counts = [np.empty(0, TOKEN)], [np.empty(0, np.int64)]
-        for start in range(0, len(words), _WORDS_AT_ONCE):
-            some = words[start : start + _WORDS_AT_ONCE].to_pylist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, TOKEN))
-            counts.append(np.bincount(encoding.word_ids, minlength=len(some)))
-        return pa.LargeListArray.from_arrays(offsets_of(np.concatenate(counts)), np.concatenate(ids))
+        """Words are strung together wherever the tokenizer will part them again, and told apart by their bytes."""
+        data, bounds = b"".join(words.to_pylist()), offsets_of(pc.binary_length(words).to_numpy())
+        opens = ~_before_words(np.frombuffer(data, np.uint8))[bounds]
+        opens[::_WORDS_AT_ONCE] = True
+        strings = (data[start:end] for start, end in pairwise(bounds[opens].tolist()))
+        ids = np.concatenate([np.empty(0, TOKEN), *map(self._ids, strings)])
+        return pa.LargeListArray.from_arrays(np.searchsorted(offsets_of(self._token_bytes[ids]), bounds), ids)
 
+    def _ids(self, text: bytes) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids, TOKEN)
 
-def _splits_before_words(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
+
+def _before_words(data: np.ndarray) -> np.ndarray:
+    """For each byte, and for the end, whether it is a space that no white space follows."""
+    found = np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    found[spaces] = ~_MAY_START_SPACE[data[spaces + 1]]
+    return found
+
+
+def _is_plain_byte_level(parts: dict) -> bool:
+    splitter, model = parts["pre_tokenizer"] or {}, parts["model"]
     return (
-        definition["normalizer"] is None
+        parts["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(" " in added["content"] or added["lstrip"] or added["rstrip"] for added in definition["added_tokens"])
+        and model.get("type") == "BPE"
+        and not any(model.get(option) for option in ("continuing_subword_prefix", "end_of_word_suffix", "dropout"))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
+        and not any(" " in added["content"] or added["lstrip"] or added["rstrip"] for added in parts["added_tokens"])
     )
+
+
+def _token_bytes(parts: dict) -> np.ndarray:
+    """The length of each token in the text. A byte-level vocabulary writes one character for each byte."""
+    lengths = {number: len(token) for token, number in parts["model"]["vocab"].items()}
+    lengths |= {added["id"]: len(added["content"].encode()) for added in parts["added_tokens"]}
+    return np.array([lengths.get(number, 0) for number in range(max(lengths) + 1)])
