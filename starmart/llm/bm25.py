@@ -1,14 +1,12 @@
 """A BM25 inverted index that returns every item above a threshold, by block-max WAND (Ding and Suel, 2011).
 
-Blocks are ranges of item numbers, the same in every posting list. That lets the block bounds of many queries be
-added up at once, so the cursors of a query move only if some block can reach the threshold.
+Blocks are ranges of item numbers, the same in every posting list. The threshold is fixed, so each block of each
+query is a search of its own, and the cursors of many such searches move in step.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -17,7 +15,7 @@ from starmart.llm.arrays import Postings, bounded_slices, distinct_pairs, run_st
 
 K1, B = 1.2, 0.75
 _BLOCK_ITEMS = 8
-_BOUNDS_AT_ONCE = 1 << 17
+_CURSORS_AT_ONCE = 1 << 16
 # Bounds and scores are summed in different orders, so a bound may fall short of a score by rounding.
 _ROUNDING = 1e-9
 
@@ -32,52 +30,51 @@ class Bm25Index:
         lengths = np.array([len(item) for item in items])
         terms = idf.index.get_indexer(np.concatenate(items))
         terms, owners, counts = distinct_pairs(terms, np.repeat(np.arange(len(items)), lengths))
-        weights = idf.to_numpy()[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[owners] / mean_length))
+        saturation = K1 * (1 - B + B * lengths[owners] / mean_length)
+        weights = idf.to_numpy()[terms] * counts * (K1 + 1) / (counts + saturation)
         weights /= np.bincount(owners, weights)[owners]
-        hashes, blocks = idf.index.to_numpy()[terms], owners // _BLOCK_ITEMS
+        blocks, slots = np.divmod(owners, _BLOCK_ITEMS)
         heads = run_starts(terms, blocks)
-        # Both have the same keys, so a word has the same row in each.
-        self.postings = Postings(hashes, owners, weights)
-        self._block_maxima = Postings(hashes[heads], blocks[heads], np.maximum.reduceat(weights, heads))
-        self._maxima = np.maximum.reduceat(self.postings.weights, self.postings.starts)
-        self._blocks = int(blocks.max()) + 1
+        self._block_count = int(blocks.max()) + 1
+        self._weights = weights
+        # Per word and block: the block's number, its first posting, and a bit for each of its items that has the word.
+        self._blocks, self._firsts, self._holders = blocks[heads], heads, np.add.reduceat(1 << slots, heads)
+        maxima = np.maximum.reduceat(weights, heads)
+        self.postings = Postings(idf.index.to_numpy()[terms[heads]], np.arange(len(heads)), maxima)
 
     def search(self, queries: np.ndarray, rows: np.ndarray, threshold: float) -> Iterator[tuple[int, int, float]]:
-        """Each query, item and score of at least `threshold`. Query `queries[i]` has the word of posting row `rows[i]`."""
+        """Each query, item and score of `threshold` or more. Query `queries[i]` has the word in row `rows[i]`."""
         queries, rows, _ = distinct_pairs(queries, rows)
         starts = run_starts(queries)
         offsets = np.append(starts, len(rows))
-        work = np.add.reduceat(self._block_maxima.sizes[rows], starts) + self._blocks
-        for part in bounded_slices(work, _BOUNDS_AT_ONCE):
+        work = np.add.reduceat(self.postings.sizes[rows], starts) + self._block_count
+        for part in bounded_slices(work, _CURSORS_AT_ONCE):
             edges = offsets[part.start : part.stop + 1]
-            live = self._block_bounds(rows[edges[0] : edges[-1]], np.diff(edges)) >= threshold - _ROUNDING
-            for place in np.flatnonzero(live.any(axis=1)):
-                own = rows[edges[place] : edges[place + 1]]
-                for item, score in self._wand(own, np.flatnonzero(live[place]).tolist(), threshold):
-                    yield int(queries[edges[place]]), item, score
+            words, lists, maxima = self.postings.entries(rows[edges[0] : edges[-1]])
+            firsts = np.repeat(np.arange(len(edges) - 1) * self._block_count, np.diff(edges))
+            for searches, slots, scores in self._wand(firsts[words] + self._blocks[lists], lists, maxima, threshold):
+                asking, blocks = np.divmod(searches, self._block_count)
+                found = queries[edges[asking]], blocks * _BLOCK_ITEMS + slots, scores
+                yield from zip(*(column.tolist() for column in found))
 
-    def _block_bounds(self, rows: np.ndarray, words_per_query: np.ndarray) -> np.ndarray:
-        firsts = np.repeat(np.arange(len(words_per_query)) * self._blocks, words_per_query)
-        entries, blocks, maxima = self._block_maxima.entries(rows)
-        return np.bincount(firsts[entries] + blocks, maxima, len(words_per_query) * self._blocks).reshape(-1, self._blocks)
-
-    def _wand(self, rows: np.ndarray, live_blocks: list[int], threshold: float) -> Iterator[tuple[int, float]]:
-        items, weights = memoryview(self.postings.targets), memoryview(self.postings.weights)
-        starts = self.postings.starts[rows]
-        lists = zip(starts.tolist(), (starts + self.postings.sizes[rows]).tolist(), self._maxima[rows].tolist())
-        cursors, target = [(0, *posting_list) for posting_list in lists], 0
-        while (block := bisect_left(live_blocks, target // _BLOCK_ITEMS)) < len(live_blocks):
-            target = max(target, live_blocks[block] * _BLOCK_ITEMS)
-            moved = ((bisect_left(items, target, place, end), end, most) for _, place, end, most in cursors)
-            cursors = sorted((items[place], place, end, most) for place, end, most in moved if place < end)
-            # The pivot is the first item that the lists up to its own could lift to the threshold.
-            pivot = bisect_left(list(accumulate(cursor[3] for cursor in cursors)), threshold - _ROUNDING)
-            if pivot == len(cursors):
-                return
-            if cursors[pivot][0] > target:
-                target = cursors[pivot][0]
-                continue
-            score = sum(weights[place] for item, place, _, _ in cursors if item == target)
-            if score >= threshold - _ROUNDING:
-                yield target, score
-            target += 1
+    def _wand(self, owners: np.ndarray, lists: np.ndarray, maxima: np.ndarray, threshold: float) -> Iterator[tuple]:
+        """Cursor `i` belongs to search `owners[i]` and walks the block `lists[i]`, whose best weight is `maxima[i]`."""
+        threshold = max(threshold - _ROUNDING, _ROUNDING)
+        searches, ahead = np.arange(owners.max() + 1), self._holders[lists]
+        while (live := np.bincount(owners, maxima, len(searches)) >= threshold).any():
+            going = np.flatnonzero(live[owners] & (ahead > 0))
+            searches, owners = searches[live], (np.cumsum(live) - 1)[owners[going]]
+            lists, maxima, ahead = lists[going], maxima[going], ahead[going]
+            # The pivot is the first item that the cursors standing at or before it could lift to the threshold.
+            standing = np.bitwise_count((ahead & -ahead) - 1)
+            bounds = np.bincount(owners * _BLOCK_ITEMS + standing, maxima, len(searches) * _BLOCK_ITEMS)
+            short = bounds.reshape(-1, _BLOCK_ITEMS).cumsum(axis=1) < threshold
+            pivots = short[:, :-1].sum(axis=1)
+            pivot_bits = (1 << pivots)[owners]
+            holding = np.flatnonzero(ahead & pivot_bits)
+            skipped = np.bitwise_count(self._holders[lists[holding]] & pivot_bits[holding] - 1)
+            scores = np.bincount(owners[holding], self._weights[self._firsts[lists[holding]] + skipped], len(searches))
+            hits = scores >= threshold
+            yield searches[hits], pivots[hits], scores[hits]
+            ahead &= -2 * pivot_bits
+            maxima *= ahead > 0
