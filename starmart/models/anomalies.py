@@ -11,6 +11,7 @@ from starmart.functions.amounts import AMOUNT
 from starmart.operators.joins import lookup
 from starmart.plans.staging import typed
 from starmart.plans.warehouse.star import Star
+from starmart.sources.feeds import KEYED_LINES
 from starmart.sources.raw import Tables
 from starmart.sources.scratch import materialize
 
@@ -47,9 +48,25 @@ def score_lines(feeds: Tables, star: Star) -> DataFrame:
     leans on its list price, one unit and no discount. `score` is the highest of the three and `signal` names it;
     above 5 or so a line deserves a look. An unreadable price or quantity has no score.
     """
+    return _scored(feeds["itens_pedidos"], feeds, star)
+
+
+def score_keyed_lines(feeds: Tables, star: Star) -> DataFrame:
+    """`score_lines` for the lines keyed in by hand, each once, held against those and the booked lines together.
+
+    A line whose order or product cannot be read has no score, and the `signal` `id`.
+    """
+    keyed = feeds[KEYED_LINES].distinct()
+    scored = _scored(keyed.unionByName(feeds["itens_pedidos"], allowMissingColumns=True), feeds, star)
+    everyone = keyed.select("id_digitacao").join(scored, "id_digitacao", "left")
+    return everyone.withColumn("signal", F.expr("if(id_produto IS NULL, 'id', signal)"))
+
+
+def _scored(rows: DataFrame, feeds: Tables, star: Star) -> DataFrame:
     years = typed.single_orders(feeds["pedidos"]).selectExpr("id_pedido", "year(data_pedido) AS ano")
-    shown = ("id_pedido", "id_produto", "quantidade", "preco_unitario", "desconto")
-    measured = lookup(typed.order_lines(feeds["itens_pedidos"]), years, "id_pedido", "left").selectExpr(
+    readable = typed.order_lines(rows).drop("valor_liquido")
+    shown = readable.columns
+    measured = lookup(readable, years, "id_pedido", "left").selectExpr(
         *shown, "coalesce(ano, 0) AS ano", *(f"{signal.value} AS {name}" for name, signal in _SIGNALS.items())
     )
     lines = materialize(measured, "lines")

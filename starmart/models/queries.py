@@ -72,3 +72,9 @@ def suspicious_line_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each order line's price, quantity and discount are for its product."""
     feeds = query_input(spark, data_dir)
     return anomalies.score_lines(feeds, DerivedStar(feeds))
+
+
+def keyed_line_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each line keyed in by hand holds a slip, so that the worst are reviewed first."""
+    feeds = query_input(spark, data_dir)
+    return anomalies.score_keyed_lines(feeds, DerivedStar(feeds))

@@ -135,6 +135,8 @@ FILE_DROPS = "remessas"
 CUSTOMER_EXTRACTS = "clientes_recarga"
 MASTER_EXTRACTS = "cadastros_recarga"
 EXTRACT_ORDER = ("extraido_em", "id_recarga")
+# Order lines that were keyed in by hand and wait for review. No load reads them.
+KEYED_LINES = "itens_digitados"
 # Staged transactions may have their order id a second time, as a number by which their files are sorted.
 ORDER_KEY = "order_key"
 
@@ -147,4 +149,5 @@ SCHEMAS = {
         " id_cidade string, gerente string, id_loja string, categoria string, marca string,"
         " preco_unitario string"
     ),
+    KEYED_LINES: f"id_digitacao bigint, {ORDER_LINES.schema}",
 }

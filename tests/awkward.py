@@ -64,6 +64,7 @@ class AwkwardRows:
         made[feeds.FILE_DROPS] = [self._file(number) for number in range(9000, 9040)]
         made[feeds.CUSTOMER_EXTRACTS] = [(n, self._instant(), *self._row(feeds.CUSTOMERS)) for n in range(9000, 9200)]
         made[feeds.MASTER_EXTRACTS] = [self._master_extract(number) for number in range(9000, 9060)]
+        made[feeds.KEYED_LINES] = [(n, *line) for n, line in enumerate(made[feeds.ORDER_LINES.name][:100], 10**6)]
         return {name: made[name] + self._random.sample(made[name], 3) for name in SCHEMAS}
 
     def _value(self, field: Field, number: int | None = None) -> str | None:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from starmart.models import demand, lead_time, queries, repurchase, segments
-from starmart.models.anomalies import score_lines
+from starmart.models.anomalies import score_keyed_lines, score_lines
 from starmart.models.categories import predict_categories
 from starmart.models.recommendations import recommend
 from starmart.plans.warehouse.star import DerivedStar
@@ -233,3 +233,11 @@ def test_a_product_becomes_its_own_standard_gradually(feeds):
     scores = dict(rows(score_lines(given, DerivedStar(given)), "id_produto", "score"))
     assert list(scores.values()) == sorted(scores.values(), reverse=True)
     assert scores[1] > 9 and scores[7] < 3 and scores[7] - scores[8] < 1
+
+
+def test_keyed_lines_are_held_against_the_booked_ones(feeds):
+    keyed = ["1;2;20;0,05", "1;2;200;0,05", "1;222;20;", "1;2;20;0,95", "x;2;20;"]
+    numbered = [(n, "7", *(field or None for field in line.split(";"))) for n, line in enumerate(keyed)]
+    given = feeds(itens_pedidos=["1;1;2;20;0,05"] * 30, itens_digitados=numbered * 2)
+    flagged = lines(score_keyed_lines(given, DerivedStar(given)), "id_digitacao", "if(score < 5, NULL, signal)")
+    assert flagged == ["0;", "1;price", "2;quantity", "3;discount", "4;id"]

@@ -60,6 +60,11 @@ PARTLY_STATED = {
         "SELECT id_pedido, id_produto, quantidade FROM stated",
         "SELECT id_pedido, id_produto, quantidade FROM result WHERE isfinite(score)",
     ),
+    "keyed_line_scores": (
+        "typed_order_lines",
+        "SELECT DISTINCT id_digitacao FROM itens_digitados",
+        "SELECT id_digitacao FROM result WHERE isfinite(score) OR signal = 'id'",
+    ),
     "lead_time_model": (
         "timed_deliveries",
         "SELECT id_entrega, id_pedido, days FROM stated WHERE days >= 0 AND data_pedido >= '2024-07-01'",
