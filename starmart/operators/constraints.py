@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import sql_list
@@ -53,6 +53,19 @@ def find_violations(stored: Mapping[str, DataFrame], tables: Sequence[Table]) ->
     return sorted(Violation(checks[test].table.name, checks[test].fault, rows) for test, rows in broken.collect())
 
 
+def plainly_sound(stored: Mapping[str, DataFrame], table: Table) -> Column:
+    """A test that needs no join, and that only rows which keep to the required values, widths and foreign keys pass.
+
+    It relies on the parents' keys being unique, and passes a key only where those leave no gap.
+    """
+    ranges = _gap_free_ranges({parent: stored[parent.name] for parent in set(table.parents.values())})
+    tests = [f"({condition}) IS NOT TRUE" for condition in table.faults(table.columns).values()]
+    for name, parent in table.parents.items():
+        lowest, highest = ranges.get(parent.name, (1, 0))
+        tests.append(f"({name} IS NULL OR {name} >= {lowest} AND {name} <= {highest})")
+    return F.expr(" AND ".join(tests))
+
+
 class _Check(NamedTuple):
     table: Table
     fault: str

@@ -30,7 +30,7 @@ def with_row_keys(stored: DataFrame, name: str, after: int = 0) -> DataFrame:
     A row's number is its place in its file plus the rows in the files before it. That needs no shuffle or
     sort of the rows, tells identical rows apart, and is the same when a task is retried.
     """
-    files = len(stored.inputFiles())
+    files = len(stored._jdf.inputFiles())
     if not files:
         return stored.selectExpr(f"cast(NULL AS bigint) AS {name}", "*")
     placed = stored.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _place")

@@ -5,9 +5,11 @@ from __future__ import annotations
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from starmart.functions.ages import DEFAULT_AS_OF
+from starmart.operators.constraints import enforce, plainly_sound
 from starmart.operators.declared import Table
 from starmart.operators.joins import lookup
 from starmart.operators.keys import with_member_keys
@@ -86,12 +88,20 @@ class WarehouseBuild:
         self._draft.replace(tables.CALENDAR.name, tables.CALENDAR.conform(members.calendar(days)))
 
     def fact(self, loaded_at: datetime | None = None) -> None:
-        """Write the fact, after all dimensions."""
-        if not {tables.FACT.name, quarantine_of(tables.FACT.name)} <= self._draft.finished:
-            rows = fact_rows(self._feeds, self._draft, loaded_at=loaded_at)
-            accepted = partial(self._draft.replace, tables.FACT.name, rows.accepted, serial=tables.FACT.key)
-            refused = partial(self._draft.replace, quarantine_of(tables.FACT.name), rows.quarantined())
-            run_together(self._draft.spark, [accepted, refused])
+        """Write the fact, after all dimensions, and validate it.
+
+        Rows are tested as they are written. The fact is read again only if one fails, or if it was taken over.
+        """
+        draft, fact = self._draft, tables.FACT
+        taken_over, seen = fact.name in draft.finished, Observation()
+        if not (taken_over and quarantine_of(fact.name) in draft.finished):
+            joined = partial(fact_rows, self._feeds, draft, loaded_at=loaded_at)
+            rows, sound = run_together(draft.spark, [joined, partial(plainly_sound, draft, fact)])
+            tested = rows.accepted.withColumn("doubtful", ~sound).observe(seen, F.count_if("doubtful").alias("rows"))
+            accepted = partial(draft.replace, fact.name, tested.drop("doubtful"), serial=fact.key)
+            run_together(draft.spark, [accepted, partial(draft.replace, quarantine_of(fact.name), rows.quarantined())])
+        if taken_over or seen.get["rows"]:
+            enforce(draft, tables.STAR)
 
     def _write_members(self, dimension: Table, screened: Screened, parent: Table | None = None) -> None:
         def keyed(accepted: DataFrame) -> DataFrame:
