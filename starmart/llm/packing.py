@@ -24,8 +24,7 @@ from pyspark.sql import functions as F
 from starmart.llm.frames import map_batches, sliced
 from starmart.llm.tokens import TOKEN, Encoder
 
-# The more text is encoded at once, the more of its words are repeats.
-_TEXT_BYTES_AT_ONCE = 1 << 24
+_TEXT_BYTES_AT_ONCE = 1 << 23
 _SEQUENCES_PER_BATCH = 256
 _SEQUENCE_BITS = 32
 
@@ -105,13 +104,13 @@ def pack_sequences(
     table gives no sequence. Sequence ids are unique but have gaps; a task that is run again repeats them exactly.
     """
     # A vocabulary's size is fixed by its file, which therefore has to exist only where the job is submitted.
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(Path(tokenizer_file).read_text(encoding="utf-8")))
     data = F.coalesce(F.make_valid_utf8(text_col), F.lit("")).cast("binary")
     texts = docs.select(id_col, data).toDF("id", "data").sortWithinPartitions("id", "data")
     id_type = texts.schema["id"].dataType.simpleString()
     piece = f"doc_id {id_type}, start long, length long, doc_tokens long, offset long"
     fields = f"sequence_id long, size_class int, n_tokens long, token_ids binary, pieces array<struct<{piece}>>"
-    return map_batches(texts, partial(_pack, definition, end_id, pad_id, harmonic), fields)
+    return map_batches(texts, partial(_pack, encoder, end_id, pad_id, harmonic), fields)
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
@@ -122,9 +121,9 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
 
 
 def _pack(
-    definition: Broadcast, end_id: int, pad_id: int, harmonic: Harmonic, batches: Iterator[pa.RecordBatch]
+    encoder: Broadcast, end_id: int, pad_id: int, harmonic: Harmonic, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[list]:
-    filled = harmonic.fill(_pieces(Encoder(definition.value), end_id, harmonic, batches))
+    filled = harmonic.fill(_pieces(encoder.value, end_id, harmonic, batches))
     padding = np.full(harmonic.capacity, pad_id, TOKEN)
     rows = (
         (sequence_id, size_class, *_laid_out(pieces, padding))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from itertools import pairwise
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +17,17 @@ from starmart.llm.arrays import offsets_of
 TOKEN = np.dtype("<u4")
 
 _WORDS_AT_ONCE = 256
+_REMEMBERED_WORDS = 1 << 19
 # Bytes that may start white space in UTF-8: ASCII up to the space, and the lead bytes of U+0085 to U+3000.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
 
 
 class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`.
 
-    A plain byte-level tokenizer always starts a new token at a space before a word. Texts are cut there, and each
-    different word of a batch is encoded only once. Other tokenizers get whole texts.
+    A plain byte-level tokenizer always starts a new token at a space before a word, and at a full stop or comma after
+    one. Texts are cut there, and the ids of a bounded number of words are remembered. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -33,6 +36,8 @@ class Encoder:
         self._tokenizer.no_padding()
         parts = json.loads(definition)
         self._token_bytes = _token_bytes(parts) if _is_plain_byte_level(parts) else None
+        self._known_words = pa.array([], pa.large_binary())
+        self._known_ids = pa.array([], pa.large_list(pa.uint32()))
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The ids of each UTF-8 text."""
@@ -41,13 +46,21 @@ class Encoder:
         data = np.frombuffer(b"".join(texts), np.uint8)
         bounds = offsets_of([len(text) for text in texts])
         is_cut = _before_words(data)
+        stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+        is_cut[stops + 1] = _IS_LETTER[data[stops]]
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-        words = words.dictionary_encode()
-        ids = self._encode_words(words.dictionary).take(words.indices)
+        ids = self._looked_up(words)
         return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds[1:])])[:-1]
 
+    def _looked_up(self, words: pa.Array) -> pa.LargeListArray:
+        known = len(self._known_words)
+        numbered = pa.concat_arrays([self._known_words, words]).dictionary_encode()
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(numbered.dictionary[known:])])
+        self._known_words, self._known_ids = numbered.dictionary[:_REMEMBERED_WORDS], ids[:_REMEMBERED_WORDS]
+        return ids.take(numbered.indices[known:])
+
     def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
         """Words are strung together wherever the tokenizer will part them again, and told apart by their bytes."""
         data, bounds = b"".join(words.to_pylist()), offsets_of(pc.binary_length(words).to_numpy())
@@ -79,7 +92,7 @@ def _is_plain_byte_level(parts: dict) -> bool:
         and model.get("type") == "BPE"
         and not any(model.get(option) for option in ("continuing_subword_prefix", "end_of_word_suffix", "dropout"))
         and model["vocab"].keys() >= set(ByteLevel.alphabet())
-        and not any(" " in added["content"] or added["lstrip"] or added["rstrip"] for added in parts["added_tokens"])
+        and not any(set(" .,") & set(x["content"]) or x["lstrip"] or x["rstrip"] for x in parts["added_tokens"])
     )
 
 

@@ -18,7 +18,7 @@ from starmart.llm.tokens import TOKEN, Encoder
 from tests.llm.corpus import DOCUMENTS, prose, with_extras
 from tests.support import rows
 
-FRAGMENTS = [*" \t\n\x1c\x85\xa0  　'.7é©中🙂", " ", "  ", "the", "s", "ll", "<|endoftext|>"]
+FRAGMENTS = [*" \t\n\x1c\x85\xa0  　'.,7é©中🙂", " ", "  ", "the", "s", "ll", "<|endoftext|>"]
 
 
 def vocabulary(name="byte_bpe_50k.json"):
