@@ -26,6 +26,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Many jobs parse the same feeds. Without a stage number in its name, the compiled code for that is shared.
     "spark.sql.codegen.useIdInClassName": "false",
+    # A batch for a Python worker is held several times over, outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 STARTUP_DEFAULTS = {
