@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from starmart.llm.decontamination import find_leaks
 from starmart.llm.embeddings import near_duplicate_vectors
-from starmart.llm.frames import as_bytes
+from starmart.llm.frames import as_bytes, draw
 from starmart.llm.language import identify_languages, train_language_model
 from starmart.llm.line_chunks import remove_repeated_chunks
 from starmart.llm.packing import pack_sequences, pieces_of
 from starmart.llm.sharding import Ring, assign_shards
 from starmart.llm.simhash import near_duplicates
 from starmart.llm.substrings import remove_repeated_substrings
-from starmart.llm.toxicity import score_toxicity, train_toxicity_model
+from starmart.llm.toxicity import MAX_CONFIRMED, score_toxicity, train_toxicity_model
 from starmart.llm.urls import ALLOW, BLOCK, judge_urls, page_links
 from starmart.operators.rows import literal_rows
 from starmart.session import prepare
@@ -96,7 +96,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = read_table(spark, folder, "documents"), held_out_of_toxicity_model()
     labels = read_table(spark, folder, "labels").where(~held_out)
     prior = labels.selectExpr("coalesce(avg(double(toxic = 1)), 0D)").first()[0]
-    confirmed = docs.join(labels.where("toxic = 1"), "doc_id", "left_semi")
+    # The model takes no more confirmed texts than this. Drawing their ids first spares the corpus a shuffle.
+    toxic_ids = labels.where("toxic = 1").select("doc_id").distinct().orderBy(draw("doc_id")).limit(MAX_CONFIRMED)
+    confirmed = docs.join(F.broadcast(toxic_ids), "doc_id", "left_semi")
     scored = score_toxicity(docs, train_toxicity_model(confirmed, docs.where(~held_out), prior))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 

@@ -24,6 +24,8 @@ from starmart.llm.arrays import Postings, distinct_pairs
 from starmart.llm.frames import as_bytes, draw, map_batches, per_text, settle, sliced, with_fields
 from starmart.llm.words import Words
 
+MAX_CONFIRMED = 4000
+
 # Whole words, and character n-grams that carry over to other forms of a word.
 _FEATURE_LENGTHS = (0, 5, 7)
 # A feature's count is scaled to a text of this many words. Short texts are taken as a little longer than they are.
@@ -64,12 +66,12 @@ def train_toxicity_model(
     confirmed: DataFrame,
     unlabelled: DataFrame,
     prior: float,
-    max_confirmed: int = 4000,
+    max_confirmed: int = MAX_CONFIRMED,
     max_unlabelled: int = 12_000,
     max_features: int = 2000,
     text_col: str = "text",
 ) -> ToxicityModel:
-    """Fit on a repeatable sample of about `max_confirmed` and `max_unlabelled` different texts.
+    """Fit on a repeatable sample of up to about `max_confirmed` and `max_unlabelled` different texts.
 
     `prior` is the share of toxic texts among the unlabelled. Spark picks the `max_features` words and n-grams that
     stand out most in the confirmed texts, and only the sample's rates of those are gathered for the fit. Null texts
@@ -131,9 +133,7 @@ def fit_non_negative_risk(examples: Sparse, width: int, positive: np.ndarray, pr
 
 
 def _sample(rows: DataFrame, text_col: str, size: int) -> DataFrame:
-    texts = rows.select(as_bytes(text_col).alias("data"))
-    different = texts.agg(F.approx_count_distinct("data", 0.02)).first()[0]
-    return texts.where(draw("data") * different < size).distinct()
+    return rows.select(as_bytes(text_col).alias("data")).where(draw("data") * rows.count() < size).distinct()
 
 
 def _telling_features(examples: DataFrame, confirmed: int, unlabelled: int, prior: float, limit: int) -> np.ndarray:
@@ -142,7 +142,8 @@ def _telling_features(examples: DataFrame, confirmed: int, unlabelled: int, prio
     totals = counts.groupBy("feature").sum("found", "elsewhere").toDF(*counts.columns)
     # Even a feature of toxic texts alone is in a share `prior` as many unlabelled texts. Fewer is luck.
     expected = F.greatest(F.col("elsewhere") * (confirmed / unlabelled), F.col("found") * prior)
-    rated = totals.withColumn("expected", expected).where("found > expected")
+    doubles_the_odds = F.col("found") * (1 + prior) > 2 * F.col("expected")
+    rated = totals.withColumn("expected", expected).where(doubles_the_odds)
     rated = rated.selectExpr("feature", "found * ln(found / expected) - found + expected AS surprise")
     best = rated.where(F.col("surprise") > _MIN_SURPRISE).orderBy(F.desc("surprise"), "feature").limit(limit)
     return np.array([row.feature for row in best.collect()], np.int64)
