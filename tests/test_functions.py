@@ -87,7 +87,8 @@ def test_carrier_number_is_in_the_first_three_characters(applied):
             carriers.core_name,
             {
                 " 112 Expedição  RÁPIDA Ltda.\t": "expedicao rapida",
-                "Expedição Rápida S/A - obs: ligar": "expedicao rapida",
+                "Expedição Rápida S/A": "expedicao rapida",
+                "303 - Expresso - Sul": "expresso sul",
                 "112": "",
                 "Rota 66": "rota 66",
             },
