@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences: the operators of `starmart.llm`, one after another.
 
-Each stage takes a session, the documents that the stage before it kept, and the folder of tables. All but the last
-return the columns that they were given. No stage fails on nulls, repeated rows or an empty table.
+Each stage takes a session, the documents that the stage before it kept, and the folder of tables, and can be run on
+its own. All but the last return the columns that they were given. None fails on nulls, repeated rows or an empty table.
 """
 
 from __future__ import annotations
@@ -17,42 +17,47 @@ from starmart.llm.language import has_letter, identify_languages, train_language
 from starmart.llm.line_chunks import remove_repeated_chunks
 from starmart.llm.queries import held_out_of_language_model, packing_manifest, read_benchmark, read_table
 from starmart.llm.simhash import drop_near_duplicates
+from starmart.operators.rows import computed_once
+from starmart.session import prepare
 
 MIN_LANGUAGE_SCORE = 0.35
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without a letter or a clear language. If none is labelled, only the former can be told."""
+    prepare(spark)
     model = train_language_model(docs.where(~held_out_of_language_model()))
     if not model.languages:
         return docs.where(has_letter("text"))
-    return _unwrapped(identify_languages(_wrapped(docs), model).where(F.col("score") >= MIN_LANGUAGE_SCORE))
+    return _unmasked(identify_languages(_masked(docs), model).where(F.col("score") >= MIN_LANGUAGE_SCORE), docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut repeated blocks of lines, count `n_chars` anew where that happened, and drop documents cut to nothing."""
-    cleaned = remove_repeated_chunks(_wrapped(docs))
-    edited = F.col("row").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        edited = edited.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    prepare(spark)
+    cleaned = remove_repeated_chunks(_masked(docs))
     cut = F.col("n_lines_removed") > 0
-    # A filter would be pushed below the projection, and so have the texts cut a second time.
-    left = F.when(~cut, F.array("row")).when(F.col("text").rlike(r"\S"), F.array(edited))
-    return cleaned.select(F.inline(left))
+    if "n_chars" in docs.columns:
+        counted = F.length("text").cast(docs.schema["n_chars"].dataType)
+        cleaned = cleaned.withColumn("n_chars", F.when(cut, counted).otherwise(F.col("n_chars")))
+    judged = computed_once(cleaned.withColumn("stays", ~cut | F.col("text").rlike(r"\S")), "stays")
+    return _unmasked(judged.where("stays"), docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the lowest id of each SimHash group."""
+    prepare(spark)
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote an item of the benchmark."""
-    return _unwrapped(find_leaks(_wrapped(docs), read_benchmark(spark, sf_dir)).where("NOT contaminated"))
+    return _unmasked(find_leaks(_masked(docs), read_benchmark(spark, sf_dir)).where("NOT contaminated"), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents into sequences, and list where each piece lies."""
+    prepare(spark)
     return packing_manifest(docs)
 
 
@@ -73,10 +78,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _wrapped(docs: DataFrame) -> DataFrame:
-    """Keep each row in a struct, where the columns that an operator adds cannot replace any of its own."""
-    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+def _masked(docs: DataFrame) -> DataFrame:
+    """Number the columns that no stage reads, so that those which an operator adds cannot replace any."""
+    read = ("doc_id", "text", "n_chars")
+    return docs.toDF(*(name if name in read else f"column_{place}" for place, name in enumerate(docs.columns)))
 
 
-def _unwrapped(docs: DataFrame) -> DataFrame:
-    return docs.select("row.*")
+def _unmasked(result: DataFrame, docs: DataFrame) -> DataFrame:
+    return result.select(*_masked(docs).columns).toDF(*docs.columns)

@@ -53,7 +53,7 @@ class SpanHasher:
     """Polynomial hashes of any spans of a sequence, each in constant time. Equal spans have equal hashes."""
 
     def __init__(self, symbols: np.ndarray) -> None:
-        powers, self._inverses = _powers(max(len(symbols), 1 << 20).bit_length())
+        powers, self._inverses = _powers(max(len(symbols), 1 << 19).bit_length())
         self._sums = np.zeros(len(symbols) + 1, np.uint64)
         np.multiply(symbols, powers[: len(symbols)], out=self._sums[1:])
         np.cumsum(self._sums, out=self._sums)

@@ -19,7 +19,7 @@ from starmart.sources.scratch import materialize
 
 ROW_KEY = ["id_hash", "text_hash"]
 # Working arrays take some dozens of bytes per byte of text, so text is taken in slices of about this size.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -107,6 +107,8 @@ def map_batches(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]],
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (_as_batch(columns, schema) for columns in function(batches) if columns)
+        # The worker lives on for other tasks, and Arrow would keep all that this one has freed.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(_named_as(apply, function), fields)
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from starmart.llm.frames import map_batches, sliced
 from starmart.llm.tokens import TOKEN, Encoder
 
-_TEXT_BYTES_AT_ONCE = 1 << 23
+_TEXT_BYTES_AT_ONCE = 1 << 22
 _SEQUENCES_PER_BATCH = 256
 _SEQUENCE_BITS = 32
 

@@ -14,7 +14,7 @@ import pandas as pd
 
 from starmart.llm.arrays import SpanHasher, offsets_of, ranges
 
-_PART_BYTES = 1 << 20
+_PART_BYTES = 1 << 19
 _SPACE = re.compile(rb"\s")
 
 
@@ -39,7 +39,7 @@ class Words:
 
     @classmethod
     def in_parts(cls, texts: Sequence[bytes], digits: bool = False) -> Iterator[Words]:
-        """The words of the first megabyte of each text, then of the second, and so on. No word is cut."""
+        """The words of the first half megabyte of each text, then of the second, and so on. No word is cut."""
         return (cls(parts, digits) for parts in zip_longest(*map(_parts, texts), fillvalue=b""))
 
     def distinct(self) -> tuple[np.ndarray, np.ndarray]:
