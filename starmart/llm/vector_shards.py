@@ -17,7 +17,8 @@ from starmart.operators.joins import lookup
 
 # A cell's centers are fitted on about this many of its vectors each. All of its vectors are then assigned.
 _SAMPLE_PER_CENTER = 128
-_ROWS_PER_BLOCK = 8192
+# A cell is routed in blocks, spread over all partitions. Each block gets a copy of the cell's centers.
+_MIN_BLOCK_ROWS, _MAX_BLOCK_ROWS = 64, 8192
 _ROUNDING = 1e-9
 
 
@@ -70,7 +71,9 @@ def _cliques(members: DataFrame, min_cosine: float, min_size: int) -> DataFrame:
 
 
 def _split(members: DataFrame, min_cosine: float, overlap: int) -> DataFrame:
-    members = members.withColumn("blocks", F.expr(f"ceil(count / {_ROWS_PER_BLOCK})"))
+    partitions = members.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    rows_per_block = f"least(greatest(count / {partitions}, {_MIN_BLOCK_ROWS}), {_MAX_BLOCK_ROWS})"
+    members = members.withColumn("blocks", F.expr(f"ceil(count / {rows_per_block})"))
     sample = members.withColumn("draw", draw("vector")).where(f"draw * count < centers * {_SAMPLE_PER_CENTER}")
     sample = sample.select("cell", "centers", "blocks", "draw", "vector")
     fit = partial(_fit_centers, min_cosine)
