@@ -40,6 +40,8 @@ YEAR = "order_year"
 # This many additions are folded into one folder, this many of those into one again, and so on. A table that a
 # stream adds to then has few folders, and no batch has to rewrite all of it.
 _FOLD_AT = 8
+# It is the release that says a folder is complete, so a marker file in it would only cost another write.
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 def quarantine_of(table: str) -> str:
@@ -286,7 +288,7 @@ class Draft(_StoredTables):
         """Write a new folder, and return the folders in it that hold the files."""
         levels = [*partition_by, *({YEAR} & set(rows.columns))]
         folders = [f"{name}/{uuid.uuid4().hex}"]
-        rows.write.parquet(f"{self.folder.path}/{folders[0]}", partitionBy=levels)
+        rows.write.options(**_WRITE_OPTIONS).parquet(f"{self.folder.path}/{folders[0]}", partitionBy=levels)
         for _ in levels:
             folders = [f"{parent}/{child}" for parent in folders for child in self.folder.list(parent)]
         return tuple(folders)
