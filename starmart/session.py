@@ -75,5 +75,10 @@ def size_shuffles(spark: SparkSession, *folders: str) -> None:
     The number is only ever raised.
     """
     needed = sum(Folder(spark, folder).size() for folder in folders) // _INPUT_BYTES_PER_PARTITION
-    if needed > int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions")):
+    if needed > shuffle_partitions(spark):
         spark.conf.set(_INITIAL_PARTITIONS, needed)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions with which a shuffle starts."""
+    return int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
