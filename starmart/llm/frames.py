@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from starmart.llm.arrays import bounded_slices
 from starmart.operators.joins import lookup
+from starmart.session import prepare, shuffle_partitions, size_shuffles
 from starmart.sources.scratch import materialize
 
 ROW_KEY = ["id_hash", "text_hash"]
@@ -24,6 +25,12 @@ SLICE_BYTES = 1 << 19
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def read_corpus(spark: SparkSession, path: str) -> DataFrame:
+    """Open a Parquet table for a job, and give the session enough shuffle partitions for its size."""
+    size_shuffles(prepare(spark), path)
+    return spark.read.parquet(path)
+
+
 def as_bytes(text: str) -> Column:
     """A text column as UTF-8 bytes, with null as empty."""
     return F.coalesce(F.col(text).cast("binary"), F.lit(b""))
@@ -121,8 +128,7 @@ def map_groups(function: Callable[..., list], fields: str, keys: list[str], *tab
     spark = tables[0].sparkSession
     export_package(spark)
     schema = to_arrow_schema(StructType.fromDDL(fields))
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    first, *others = (table.repartition(partitions, *keys).groupBy(*keys) for table in tables)
+    first, *others = (table.repartition(shuffle_partitions(spark), *keys).groupBy(*keys) for table in tables)
     if others:
         both = _named_as(lambda one, other: pa.table(_as_batch(function(one, other), schema)), function)
         return first.cogroup(*others).applyInArrow(both, fields)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.decontamination import find_leaks
 from starmart.llm.embeddings import near_duplicate_vectors
-from starmart.llm.frames import as_bytes, draw
+from starmart.llm.frames import as_bytes, draw, read_corpus
 from starmart.llm.language import identify_languages, train_language_model
 from starmart.llm.line_chunks import remove_repeated_chunks
 from starmart.llm.packing import pack_sequences, pieces_of
@@ -20,7 +20,6 @@ from starmart.llm.substrings import remove_repeated_substrings
 from starmart.llm.toxicity import MAX_CONFIRMED, score_toxicity, train_toxicity_model
 from starmart.llm.urls import ALLOW, BLOCK, judge_urls, page_links
 from starmart.operators.rows import literal_rows
-from starmart.session import prepare
 
 END_OF_DOCUMENT = 1
 SHARDS = 24
@@ -47,7 +46,7 @@ FITTING_URL_RULES_SQL = f"""
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return prepare(spark).read.parquet(f"{folder}/{name}.parquet")
+    return read_corpus(spark, f"{folder}/{name}.parquet")
 
 
 def read_benchmark(spark: SparkSession, folder: str) -> DataFrame:

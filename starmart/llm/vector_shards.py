@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starmart.llm.flat_graph import centroids
 from starmart.llm.frames import draw, map_groups, settle
 from starmart.operators.joins import lookup
+from starmart.session import shuffle_partitions
 
 # A cell's centers are fitted on about this many of its vectors each. All of its vectors are then assigned.
 _SAMPLE_PER_CENTER = 128
@@ -71,7 +72,7 @@ def _cliques(members: DataFrame, min_cosine: float, min_size: int) -> DataFrame:
 
 
 def _split(members: DataFrame, min_cosine: float, overlap: int) -> DataFrame:
-    partitions = members.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    partitions = shuffle_partitions(members.sparkSession)
     rows_per_block = f"least(greatest(count / {partitions}, {_MIN_BLOCK_ROWS}), {_MAX_BLOCK_ROWS})"
     members = members.withColumn("blocks", F.expr(f"ceil(count / {rows_per_block})"))
     sample = members.withColumn("draw", draw("vector")).where(f"draw * count < centers * {_SAMPLE_PER_CENTER}")
