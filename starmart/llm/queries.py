@@ -18,7 +18,7 @@ from starmart.llm.sharding import Ring, assign_shards
 from starmart.llm.simhash import near_duplicates
 from starmart.llm.substrings import remove_repeated_substrings
 from starmart.llm.toxicity import MAX_CONFIRMED, score_toxicity, train_toxicity_model
-from starmart.llm.urls import ALLOW, BLOCK, judge_urls, page_links
+from starmart.llm.urls import ALLOW, BLOCK, alias_links, judge_urls
 from starmart.operators.rows import literal_rows
 
 END_OF_DOCUMENT = 1
@@ -153,7 +153,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page is allowed or blocked, by its own rule or by that of an alias."""
     pages = read_table(spark, folder, "pages")
     rules = literal_rows(spark, dict.fromkeys(("host", "path", "verdict"), "string"), URL_RULES)
-    judged = judge_urls(pages, rules, page_links(pages))
+    judged = judge_urls(pages, rules, alias_links(pages))
     return judged.select("page_id", "host", "path", "rule", "verdict", "blocked_alias")
 
 

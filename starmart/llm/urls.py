@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starmart.llm.frames import settle, with_match
 from starmart.operators.graphs import connected_components
 from starmart.operators.joins import lookup
+from starmart.operators.rows import computed_once
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -19,6 +20,10 @@ _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 # Comments and scripts are matched too, so that a tag inside one is passed over.
 _TAGS = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:link|meta)\s[^<>]*))"
 _REFRESH_TARGET = r"""(?is)^\s*[0-9.]+\s*[;,]\s*(?:url\s*=\s*)?['"]?([^'"]*)"""
+# Query parameters that only tell a site where its visitor came from.
+_TRACKING = r"(?i)^(utm_\w+|fbclid|gclid|msclkid)(=|$)"
+# A percent sign that does not stand for a letter, a digit or one of `-._~`.
+_NEEDED_ESCAPE = r"(?i)%(?!2[DE]|3\d|[46][1-9A-F]|[57][0-9A]|5F|7E)"
 
 
 def judge_urls(
@@ -28,7 +33,7 @@ def judge_urls(
 
     `rules` has `host`, `path` and `verdict`. A rule fits its host and all subdomains where the path starts with
     its own. The longest wins, and of equally long ones an allow rule. `links` has `source` and `target` URLs, from
-    `page_links` or a crawler's redirect log. Linked URLs are aliases, over any number of steps in either direction,
+    `alias_links` or a crawler's redirect log. Linked URLs are aliases, over any number of steps in either direction,
     as are URLs that differ only in scheme, fragment or the case of the host.
 
     A page's own rule always decides, so an explicit allow outranks a blocked alias. A page without a rule is blocked
@@ -61,6 +66,32 @@ def judge_urls(
     return with_match(pages, {"address": _address(url)}, decisions, judged)
 
 
+def alias_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
+    """The `page_links` of the pages, and the `implied_redirects` of their URLs and of those links' targets."""
+    declared = settle(page_links(pages, url_col, html_col), "declared")
+    urls = declared.select("target").union(pages.select(url_col))
+    return declared.union(settle(implied_redirects(urls, "target"), "implied"))
+
+
+def implied_redirects(urls: DataFrame, url_col: str = "url") -> DataFrame:
+    """A link from each URL, as `source`, to its plain spelling, so that respelling an address escapes no block.
+
+    The `target` has no user name, default port, final dot in the host, needless percent escapes, dot segments or
+    tracking parameters, and an empty path is `/`. A URL that is plain already, null or without `://` gives no link.
+    """
+    source = F.col("source")
+    origin = F.concat(_lower(F.substring_index(source, "://", 1)), F.lit("://"), _server(source))
+    origin = F.regexp_replace(origin, r"^(http://.*):80$|^(https://.*):443$", "$1$2")
+    escaped = F.regexp_replace(F.regexp_replace(_part(source, 2), _NEEDED_ESCAPE, "%25"), r"\+", "%2B")
+    path = F.coalesce(F.nullif(F.url_decode(escaped), F.lit("")), F.lit("/"))
+    parameters = F.filter(F.split(F.substr(_part(source, 3), F.lit(2)), "&"), lambda one: ~one.rlike(_TRACKING))
+    query = F.regexp_replace(F.array_join(parameters, "&"), "(?s)^(?=.)", "?")
+    sources = urls.select(url_col).toDF("source").where(source.contains("://"))
+    plain = computed_once(sources.withColumn("target", F.concat(origin, path, query)), "target")
+    plain = plain.withColumn("target", _without_dot_segments(F.col("target")))
+    return plain.where(F.substring_index(source, "#", 1) != F.col("target")).select("source", "target")
+
+
 def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """The `source` and `target` of each canonical link and meta refresh in the pages' whole HTML.
 
@@ -108,6 +139,10 @@ def _host(url: Column) -> Column:
     return _lower(_part(url, 1))
 
 
+def _server(url: Column) -> Column:
+    return F.regexp_replace(F.substring_index(_host(url), "@", -1), r"\.(?=(:\d+)?$)", "")
+
+
 def _address(url: Column) -> Column:
     """What identifies a URL: all from `://` up to the fragment. Null where there is no `://`."""
     return F.when(url.contains("://"), F.concat(F.lit("://"), _host(url), _part(url, 2), _part(url, 3)))

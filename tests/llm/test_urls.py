@@ -6,7 +6,7 @@ import re
 from urllib.parse import urljoin
 
 from starmart.llm.queries import URL_RULES
-from starmart.llm.urls import judge_urls, page_links
+from starmart.llm.urls import alias_links, implied_redirects, judge_urls, page_links
 from tests.llm.corpus import in_order, keeps_extras, with_extras
 from tests.support import final_plan, rows
 
@@ -78,6 +78,36 @@ def test_relative_targets_resolve_as_in_a_browser(table):
     assert rows(page_links(pages)) == sorted((base, urljoin(base, target)) for base, target in cases)
 
 
+def test_urls_redirect_to_their_plain_spelling(table):
+    respelled = [
+        ("HTTP://me:x@A.net.:80", "http://a.net/"),
+        ("https://a.net:443/b/../c/./d#top", "https://a.net/c/d"),
+        ("http://a.net/%64%7e%2F%zz+é%/%2e%2E/x%2564", "http://a.net/x%2564"),
+        ("http://a.net/%64%7e%2F%zz+é%", "http://a.net/d~%2F%zz+é%"),
+        ("http://a.net/?utm_source=x&page=2&gclid=1", "http://a.net/?page=2"),
+        *[("http://a.net/?UTM_medium", "http://a.net/")] * 2,
+    ]
+    plain = ["http://a.net:443/", "https://a.net:80/b.#c", "http://a.net/?gclids=1&u=/../", "a.net:80", "", None]
+    urls = table("url string", [(url,) for url in [*plain, *(source for source, _ in respelled)]])
+    assert rows(implied_redirects(with_extras(urls, "source", "target"))) == sorted(respelled)
+
+
+def test_respelling_escapes_no_block(table):
+    expected = [
+        ("http://a.com./de/", "block", "a.com/de/"),
+        ("http://a.com:80/fr/", "allow", None),
+        ("http://a.com:8080/de/", "allow", None),
+        ("http://b.com/x/../%64e/", "block", "b.com/de/"),
+        ("http://mirror.net/", "block", "c.com/de/"),
+        ("http://mirror.net/?utm_source=feed", "block", "c.com/de/"),
+    ]
+    html = {"http://mirror.net/": "<link rel=canonical href=https://c.com:443/de/>"}
+    pages = table("url string, html string", [(url, html.get(url)) for url, *_ in expected])
+    judged = judge_urls(pages, table(RULES, URL_RULES), alias_links(pages))
+    assert rows(judged, "url", "verdict", "blocked_alias") == expected
+
+
 def test_empty_tables(table):
     pages = table("url string, html string", [])
     assert rows(judge_urls(pages, table(RULES, []), page_links(pages))) == []
+    assert rows(alias_links(pages)) == []
