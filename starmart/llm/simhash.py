@@ -53,12 +53,13 @@ def drop_near_duplicates(
     It has the lowest id, nulls last. The text's hash breaks a tie of ids, and the other columns a tie of both.
     """
     groups = _groups(docs, shingle_words, max_distance, crowd, id_col, text_col)
-    leaders = groups.where("id <=> leader.id AND text_hash = leader.text_hash")
-    leaders = settle(leaders.select(*ROW_KEY, "copies"), "leaders")
+    # Only rows that go or must be folded are listed, so the joined table grows with the duplicates, not the corpus.
+    leading = "if(id <=> leader.id AND text_hash = leader.text_hash, copies, 0) AS copies"
+    listed = settle(groups.selectExpr(*ROW_KEY, leading).where("copies != 1"), "duplicates")
     key, copies = row_key(id_col, text_col), free_name(docs, "copies")
-    counted = with_match(docs, key, leaders, lambda match: F.struct(match["copies"].alias(copies)))
+    counted = with_match(docs, key, listed, lambda match: F.struct(F.nvl(match["copies"], F.lit(1)).alias(copies)))
     kept = counted.where(F.col(copies) == 1).drop(copies)
-    if leaders.where("copies > 1").isEmpty():
+    if listed.where("copies > 1").isEmpty():
         return kept
     repeated = counted.where(F.col(copies) > 1).drop(copies).select(*key.values(), F.struct("*")).toDF(*ROW_KEY, "row")
     return kept.union(repeated.groupBy(*ROW_KEY).agg(F.expr("min_by(row, to_json(row)) AS row")).select("row.*"))
