@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import compress, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -56,11 +56,15 @@ class Chunking:
 def remove_repeated_chunks(
     docs: DataFrame, chunking: Chunking = Chunking(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Take every repeated chunk of lines out of the texts, except at its first occurrence.
+    """Take every repeated block of lines out of the texts, except at its first occurrence.
 
-    Adds `n_lines`, `n_lines_removed` and `n_chunks_removed`. Lines end at line feeds. Only chunks with two or more
+    Adds `n_lines`, `n_lines_removed` and `n_chunks_removed`. Lines end at line feeds. Only blocks with two or more
     lines that are not blank count, and only if their bytes are equal; hashes merely pick the candidates. The first
     occurrence is the one with the lowest id, nulls last, and then the earliest. The text's hash breaks a tie of ids.
+    An occurrence that overlaps the first is no repeat.
+
+    A repeated chunk goes whole. Other chunks are cut again where repeated pairs of lines begin and end, so a block
+    goes however short it is and wherever the cuts fall. Each piece so removed counts as a chunk.
 
     Null and empty texts stay as they are, with no lines. Rows that are equal in id and text are one document, and
     each gets its result. A text of any length is read whole, and an empty table gives an empty result.
@@ -74,11 +78,14 @@ def remove_repeated_chunks(
     repeated = hashed.groupBy("hash").count().where("count > 1")
     wanted = _spans_by_document(lookup(hashed, repeated, "hash"))
     candidates = map_batches(lookup(texts, wanted, ROW_KEY), _read_chunks, f"{place}, chunk binary")
-    ranked = settle(candidates, "candidates").withColumn("rank", F.expr("struct(id IS NULL, id, text_hash, first)"))
-    firsts = ranked.groupBy("chunk").agg(F.min("rank").alias("lowest"))
-    removals = settle(_spans_by_document(lookup(ranked, firsts, "chunk").where("rank != lowest")), "removals")
+    candidates = settle(candidates, "candidates")
+    start, end = (F.expr(f"struct(id IS NULL, id, text_hash, {edge} AS line)") for edge in ("first", "end"))
+    firsts = candidates.groupBy("chunk").agg(F.min(end).alias("first_end"))
+    repeats = lookup(candidates, firsts, "chunk").where(start >= F.col("first_end"))
+    removals = settle(_spans_by_document(repeats), "removals")
 
-    remove = per_text(docs.sparkSession, _remove_lines, "data binary, lines long, removed long, chunks long")
+    fields = "data binary, lines long, removed long, chunks long"
+    remove = per_text(docs.sparkSession, partial(_remove_lines, chunking), fields)
 
     def cleaned(match):
         result = remove(as_bytes(text_col), match["spans"])
@@ -96,14 +103,20 @@ def _spans_by_document(chunks: DataFrame) -> DataFrame:
     return chunks.groupBy(*ROW_KEY).agg(F.collect_set(F.array("first", "end")).alias("spans"))
 
 
+def _compared_spans(chunking: Chunking, lines: list[bytes]) -> set[tuple[int, int]]:
+    """The chunks, and each line that is not blank up to the next such. These pairs cover any repeated block."""
+    filled = [bool(line.strip()) for line in lines]
+    pairs = {(first, last + 1) for first, last in pairwise(compress(range(len(lines)), filled))}
+    return pairs | {(first, end) for first, end in chunking.chunks(lines) if sum(filled[first:end]) > 1}
+
+
 def _hash_chunks(chunking: Chunking, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     for batch in sliced(batches, "data"):
         found = []
         for *document, data in zip(*batch.to_pydict().values()):
             lines = data.split(b"\n")
-            for first, end in chunking.chunks(lines):
-                if sum(bool(line.strip()) for line in lines[first:end]) > 1:
-                    found.append((*document, first, end, xxh3_64_intdigest(b"\n".join(lines[first:end])) >> 1))
+            for first, end in _compared_spans(chunking, lines):
+                found.append((*document, first, end, xxh3_64_intdigest(b"\n".join(lines[first:end])) >> 1))
         yield list(zip(*found))
 
 
@@ -116,11 +129,16 @@ def _read_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         yield list(zip(*found))
 
 
-def _remove_lines(texts: list[bytes], removals: list[list | None]) -> list[tuple]:
+def _remove_lines(chunking: Chunking, texts: list[bytes], removals: list[list | None]) -> list[tuple]:
     """Untouched texts are not sent back."""
     results = []
     for data, spans in zip(texts, removals):
         removed = {line for first, end in spans or () for line in range(first, end)}
-        kept = b"\n".join(x for line, x in enumerate(data.split(b"\n")) if line not in removed) if spans else None
-        results.append((kept, data.count(b"\n") + bool(data), len(removed), len(spans or ())))
+        kept, pieces = None, 0
+        if removed:
+            lines = data.split(b"\n")
+            kept = b"\n".join(x for line, x in enumerate(lines) if line not in removed)
+            cuts = {first for first, _ in chunking.chunks(lines)}
+            pieces = sum(line in cuts or line - 1 not in removed for line in removed)
+        results.append((kept, data.count(b"\n") + bool(data), len(removed), pieces))
     return results

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations, groupby, pairwise
 
 from starmart.llm.line_chunks import Chunking, remove_repeated_chunks
 from tests.llm.corpus import DOCUMENTS, in_order, keeps_extras, prose, with_extras
@@ -14,18 +15,20 @@ def some_lines(rng, count):
 
 
 def one_by_one(documents):
-    """Go through the documents in order and remember every chunk."""
+    """Go through the documents in order and remember every chunk and every pair of lines."""
     seen, results = set(), {}
     for doc_id, text in sorted(set(documents), key=lambda row: (row[0] is None, row[0] or 0)):
         lines = text.encode().split(b"\n") if text else []
-        kept, chunks = [], 0
-        for first, end in Chunking().chunks(lines):
+        cut, filled = list(Chunking().chunks(lines)), [n for n, line in enumerate(lines) if line.strip()]
+        gone, ends = [False] * len(lines), {}
+        for first, end in sorted(cut + [(one, other + 1) for one, other in pairwise(filled)]):
             chunk = tuple(lines[first:end])
-            if chunk in seen and sum(bool(line.strip()) for line in chunk) > 1:
-                chunks += 1
-            else:
-                kept += chunk
-            seen.add(chunk)
+            repeated = ends.setdefault(chunk, end) <= first or chunk in seen
+            if repeated and sum(bool(line.strip()) for line in chunk) > 1:
+                gone[first:end] = [True] * len(chunk)
+        seen.update(ends)
+        kept = [line for line, out in zip(lines, gone) if not out]
+        chunks = sum(out for first, end in cut for out, _ in groupby(gone[first:end]))
         results[doc_id, text] = (doc_id, text and b"\n".join(kept).decode(), len(lines), len(lines) - len(kept), chunks)
     return in_order(results[document] for document in documents)
 
@@ -51,6 +54,28 @@ def test_repeats_go_as_if_documents_were_read_one_by_one(table):
     assert rows(result, *RESULT) == one_by_one(documents)
 
 
+def test_short_blocks_go_wherever_they_stand_as_by_searching_all_earlier_text(table):
+    rng = random.Random(4)
+    blocks = [some_lines(rng, size) for size in (2, 3, 4, 5) for _ in range(3)] + [["ka", "", " ", "lo"]]
+    texts = [
+        some_lines(rng, before) + block[skipped:] + some_lines(rng, after)
+        for block in blocks
+        for before, skipped, after in ((0, 0, 1), (1, 0, 0), (0, 0, 4), (4, 0, 0), (3, 0, 3), (2, 1, 2), (0, 0, 0))
+    ]
+    rng.shuffle(texts)
+    texts += [list("abxab"), list("ccc"), list("ddddd"), list("efefef")]
+    expected, earlier = [], "\n"
+    for doc_id, lines in enumerate(texts):
+        gone = set()
+        for first, last in combinations([n for n, line in enumerate(lines) if line.strip()], 2):
+            if "\n".join(["", *lines[first : last + 1], ""]) in earlier + "\n".join([*lines[:first], ""]):
+                gone.update(range(first, last + 1))
+        expected.append((doc_id, "\n".join(line for n, line in enumerate(lines) if n not in gone), len(gone)))
+        earlier += "\n".join([*lines, "<end>", ""])
+    result = remove_repeated_chunks(table(DOCUMENTS, [(n, "\n".join(lines)) for n, lines in enumerate(texts)]))
+    assert rows(result, "doc_id", "text", "n_lines_removed") == expected
+
+
 def test_a_copy_is_emptied_but_single_repeated_lines_stay(table):
     documents = [(2, "a\nb\nc\nd\ne"), (1, "a\nb\nc\nd\ne"), (3, "a\nx\nc\ny\ne"), (4, "a"), (5, "a"), (6, "A\nb ")]
     result = remove_repeated_chunks(with_extras(table(DOCUMENTS, documents), "n_lines"))
