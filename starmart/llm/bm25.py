@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 
-from starmart.llm.arrays import Postings, bounded_slices, distinct_pairs, run_starts
+from starmart.llm.arrays import Postings, bounded_slices, distinct_pairs, offsets_of, run_starts
 
 K1, B = 1.2, 0.75
 _BLOCK_ITEMS = 8
@@ -20,19 +20,32 @@ _CURSORS_AT_ONCE = 1 << 16
 _ROUNDING = 1e-9
 
 
+def score_shares(items: list[np.ndarray], idf: pd.Series, mean_length: float) -> list[np.ndarray]:
+    """Per item, the share of its own score at each place. A word's weight is split evenly among its occurrences."""
+    lengths = np.array([len(item) for item in items])
+    terms, owners = idf.index.get_indexer(np.concatenate(items)), np.repeat(np.arange(len(items)), lengths)
+    _, pairs, counts = np.unique(terms << 32 | owners, return_inverse=True, return_counts=True)
+    saturation = K1 * (1 - B + B * lengths[owners] / mean_length)
+    shares = idf.to_numpy()[terms] * (K1 + 1) / (counts[pairs] + saturation)
+    return np.split(shares / np.bincount(owners, shares)[owners], offsets_of(lengths)[1:-1])
+
+
 class Bm25Index:
     """An index of `items`, which are arrays of word hashes, given the collection's `idf` by hash and mean length.
 
-    Scores are divided by the item's score for its own words, so they run from 0 to 1 and one threshold fits all.
+    Scores are divided by the item's score for its own words, so they run from 0 to 1. If `units` are given, each
+    item's score is counted in its own unit, so that a search for 1 holds each item to a threshold of its own.
     """
 
-    def __init__(self, items: list[np.ndarray], idf: pd.Series, mean_length: float) -> None:
-        lengths = np.array([len(item) for item in items])
-        terms = idf.index.get_indexer(np.concatenate(items))
-        terms, owners, counts = distinct_pairs(terms, np.repeat(np.arange(len(items)), lengths))
-        saturation = K1 * (1 - B + B * lengths[owners] / mean_length)
-        weights = idf.to_numpy()[terms] * counts * (K1 + 1) / (counts + saturation)
-        weights /= np.bincount(owners, weights)[owners]
+    def __init__(
+        self, items: list[np.ndarray], idf: pd.Series, mean_length: float, units: np.ndarray | None = None
+    ) -> None:
+        owners = np.repeat(np.arange(len(items)), [len(item) for item in items])
+        pairs, places = np.unique(idf.index.get_indexer(np.concatenate(items)) << 32 | owners, return_inverse=True)
+        terms, owners = np.divmod(pairs, 1 << 32)
+        weights = np.bincount(places, np.concatenate(score_shares(items, idf, mean_length)))
+        if units is not None:
+            weights /= units[owners]
         blocks, slots = np.divmod(owners, _BLOCK_ITEMS)
         heads = run_starts(terms, blocks)
         self._block_count = int(blocks.max()) + 1

@@ -1,7 +1,7 @@
 """Finding the training documents that quote items of a benchmark.
 
-Every passage of every document is a query against a BM25 index of the items. All items above the threshold are then
-verified by the word order of their question and their answer.
+Every passage of every document is a query against a BM25 index of the items. An item's threshold is no higher than
+the least score that a quote of it can have. All items that reach theirs are then verified by word order.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import offsets_of, ranges
-from starmart.llm.bm25 import Bm25Index
+from starmart.llm.arrays import HASH_BASE, offsets_of, ranges
+from starmart.llm.bm25 import Bm25Index, score_shares
 from starmart.llm.frames import as_bytes, per_text, settle, with_fields, with_match
 from starmart.llm.words import Words
 from starmart.operators.rows import union_all
@@ -30,11 +30,13 @@ _MIN_STRIDE = 64
 
 @dataclass(frozen=True)
 class Evidence:
-    """What makes a leak: a relative BM25 score of `min_score`, confirmed by overlap.
+    """What makes a leak: any `words_alone` consecutive words of an item, or enough overlap with its parts.
 
     The overlap of a question or an answer is the share of its words that lie in runs of `ngram` words which the
     passage has too. Both must reach `min_overlap`, or one alone if that makes `words_alone` words. An item of fewer
     than `min_item_words` words cannot be told from chance, and never leaks.
+
+    An item is verified from a relative BM25 score of `min_score` on, or from less if a leak of it can score less.
     """
 
     min_score: float = 0.45
@@ -85,39 +87,87 @@ def find_leaks(
 
 
 class _PassageIndex:
-    """Items of at most `stride` words. A passage is two strides long, so one of them holds any quote whole."""
+    """Items of at most `stride` words. A passage is two strides long, so one of them holds any quote whole.
+
+    Only words in a run that some item has too can be evidence, so a passage asks for those alone. That keeps chance
+    words from reaching the low thresholds. The score that is reported is that of the whole passage.
+    """
 
-    def __init__(self, stride: int, items: list[Item], idf: pd.Series, mean_length: float) -> None:
+    def __init__(self, stride: int, items: list[Item], idf: pd.Series, mean_length: float, evidence: Evidence) -> None:
         self._stride, self._items = stride, items
-        self._index = Bm25Index([item.words for item in items], idf, mean_length)
+        words = [item.words for item in items]
+        self._shares = score_shares(words, idf, mean_length)
+        thresholds = [_threshold(shares, item.question_words, evidence) for shares, item in zip(self._shares, items)]
+        self._index = Bm25Index(words, idf, mean_length, np.array(thresholds))
+        runs = defaultdict(list)
+        for item in items:
+            for part in (item.words, *np.split(item.words, [item.question_words])):
+                if length := min(evidence.ngram, evidence.words_alone, len(part)):
+                    runs[length].append(_run_hashes(part, length))
+        self._runs = {length: pd.Index(np.unique(np.concatenate(hashes))) for length, hashes in runs.items()}
 
     def leaks(self, words: list[np.ndarray], evidence: Evidence) -> Iterator[tuple[int, tuple]]:
         """The number of each text, given as its `words`, that quotes an item, with the best such quote."""
         stride, counts = self._stride, np.array([len(own) for own in words])
         texts, places = ranges(np.zeros_like(counts), counts)
-        rows = self._index.postings.rows(np.concatenate(words))
-        indexed = np.flatnonzero(rows >= 0)
-        texts, steps, rows = texts[indexed], places[indexed] // stride, rows[indexed]
+        flat = np.concatenate(words)
+        shared = self._in_shared_runs(flat)
+        rows = self._index.postings.rows(flat[shared])
+        indexed = shared[rows >= 0]
+        texts, steps, rows = texts[indexed], places[indexed] // stride, rows[rows >= 0]
         first_passages = offsets_of(counts // stride + 1)
         passages = first_passages[texts] + steps
         queries = np.concatenate([passages, passages[steps > 0] - 1]), np.concatenate([rows, rows[steps > 0]])
 
         best: dict[tuple[int, int], tuple] = {}
-        for passage, number, score in self._index.search(*queries, evidence.min_score):
+        for passage, number, _ in self._index.search(*queries, 1.0):
             text = int(np.searchsorted(first_passages, passage, "right")) - 1
             step = passage - first_passages[text]
             around = words[text][max(step - 1, 0) * stride : (step + 3) * stride].tolist()
             if overlaps := _verified(self._items[number], around, evidence):
+                held = np.isin(self._items[number].words, words[text][step * stride : (step + 2) * stride])
+                score = float(self._shares[number][held].sum())
                 best[text, number] = max(best.get((text, number), ()), (round(score, 9), *overlaps))
         return ((text, (self._items[number].item_id, *quote)) for (text, number), quote in best.items())
 
+    def _in_shared_runs(self, words: np.ndarray) -> np.ndarray:
+        shared = np.zeros(len(words), bool)
+        for length, known in self._runs.items():
+            starts = np.flatnonzero(known.get_indexer(_run_hashes(words, length)) >= 0)
+            shared[starts[:, None] + np.arange(length)] = True
+        return np.flatnonzero(shared)
+
+
+def _run_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    hashes = np.zeros(max(len(words) - length + 1, 0), np.uint64)
+    for shift in range(length):
+        hashes = hashes * np.uint64(HASH_BASE) + words[shift : shift + len(hashes)].view(np.uint64)
+    return hashes.view(np.int64)
+
+
+def _threshold(shares: np.ndarray, question_words: int, evidence: Evidence) -> float:
+    """A score that every quote which `_verified` accepts has at least, given the `shares` of the item's places."""
+    bounds, together = [evidence.min_score], []
+    if len(shares) >= evidence.words_alone:
+        bounds.append(np.convolve(shares, np.ones(evidence.words_alone), "valid").min())
+    for part in filter(len, np.split(shares, [question_words])):
+        counts, lightest = np.arange(1, len(part) + 1), np.sort(part).cumsum()
+        enough = counts / len(part) >= evidence.min_overlap
+        together.extend(lightest[enough][:1])
+        bounds.extend(lightest[enough & (counts >= evidence.words_alone)][:1])
+    # Other text may stand between question and answer, so one of them has to find the item without the other.
+    return min(*bounds, max(together, default=1.0))
+
 
 def _verified(item: Item, passage: list[int], evidence: Evidence) -> list[float] | None:
     parts = np.split(item.words, [item.question_words])
     covered = [_covered_words(part.tolist(), passage, evidence.ngram) for part in parts]
     overlaps = [count / len(part) if len(part) else 1.0 for count, part in zip(covered, parts)]
     quoted = [count for count, overlap in zip(covered, overlaps) if overlap >= evidence.min_overlap]
-    return overlaps if len(quoted) == len(parts) or sum(quoted) >= evidence.words_alone else None
+    if len(quoted) == len(parts) or sum(quoted) >= evidence.words_alone:
+        return overlaps
+    verbatim = _covered_words(item.words.tolist(), passage, evidence.words_alone)
+    return overlaps if verbatim >= evidence.words_alone else None
 
 
 def _covered_words(part: list[int], passage: list[int], ngram: int) -> int:
@@ -145,7 +195,7 @@ def _index_shards(benchmark: DataFrame, evidence: Evidence, words_per_index: int
         for item_id, words, question_words, _ in items.where(F.col("shard") == shard).collect():
             stride = max(_MIN_STRIDE, 1 << (len(words) - 1).bit_length())
             by_stride[stride].append(Item(item_id, np.array(words), question_words))
-        yield [_PassageIndex(stride, alike, by_word, total / count) for stride, alike in by_stride.items()]
+        yield [_PassageIndex(stride, alike, by_word, total / count, evidence) for stride, alike in by_stride.items()]
 
 
 def _item_words(questions: list[bytes], answers: list[bytes]) -> list[tuple]:

@@ -67,6 +67,25 @@ def test_quotes_are_caught_anywhere_and_lookalikes_are_not(table):
     assert rows(in_shards, "doc_id", "leaks") == rows(result, "doc_id", "leaks")
 
 
+def test_thirteen_words_from_anywhere_in_an_item_leak_and_twelve_do_not(table):
+    rng = random.Random(3)
+    short, long = prose(rng, 59).split(), prose(rng, 900).split()
+    items = [(1, " ".join(short[:40]), " ".join(short[40:])), (2, " ".join(long), None)]
+    edited_answer = [*short[40:49], "other", *short[50:]]
+    quotes = [(short[40:], [1]), (edited_answer, [1]), (short[17:51], [1]), (long[200:500], [2])]
+    for item_id, words, step in ((1, short, 1), (2, long, 11)):
+        for start in range(0, len(words) - 12, step):
+            quotes += [(words[start : start + 13], [item_id]), (words[start : start + 12], [])]
+    texts = [f"{prose(rng, n % 140)} quote {' '.join(words)} unquote" for n, (words, _) in enumerate(quotes)]
+    result = find_leaks(table(DOCUMENTS, list(enumerate(texts))), table(BENCHMARK, items))
+    assert rows(result, "doc_id", "leaks.item_id") == [(n, leaks) for n, (_, leaks) in enumerate(quotes)]
+
+
+def test_texts_that_share_no_run_with_any_item_are_clean(table):
+    docs = table(DOCUMENTS, [(1, None), (2, "a"), (3, "f e d c b a")]).repartition(3)
+    assert rows(find_leaks(docs, table(BENCHMARK, [(1, "a b c d e f", None)])), "contaminated") == [(False,)] * 3
+
+
 def test_empty_tables(table):
     assert rows(find_leaks(table(DOCUMENTS, []), table(BENCHMARK, [(1, "a b c d e f", None)]))) == []
     assert rows(find_leaks(table(DOCUMENTS, [(1, "a")]), table(BENCHMARK, []))) == [(1, "a", [], False)]
