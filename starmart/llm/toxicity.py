@@ -17,7 +17,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import Postings, distinct_pairs
@@ -58,7 +59,7 @@ class ToxicityModel:
     bias: float
 
     def predict(self, texts: list[bytes]) -> list[tuple[float, int]]:
-        scores = _sigmoid(_rates(self.features, texts).times(self.weights) + self.bias)
+        scores = _sigmoid(_rates(pd.Index(self.features), texts).times(self.weights) + self.bias)
         return [(score, int(score >= 0.5)) for score in scores.tolist()]
 
 
@@ -74,8 +75,9 @@ def train_toxicity_model(
     """Fit on a repeatable sample of up to about `max_confirmed` and `max_unlabelled` different texts.
 
     `prior` is the share of toxic texts among the unlabelled. Spark picks the `max_features` words and n-grams that
-    stand out most in the confirmed texts, and only the sample's rates of those are gathered for the fit. Null texts
-    count as empty. Without texts of either kind, or with a prior of 0 or 1, every text scores the prior.
+    stand out most in the confirmed texts against all different unlabelled ones, and only the sample's rates of those
+    are gathered for the fit. Null texts count as empty. Without texts of either kind, or with a prior of 0 or 1, every
+    text scores the prior.
     """
     if not 0 <= prior <= 1:
         raise ValueError("The prior is a share, from 0 to 1")
@@ -85,7 +87,8 @@ def train_toxicity_model(
     if not all(sizes) or prior in (0, 1):
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), _logit(prior))
 
-    features = _telling_features(examples, *sizes, prior, max_features)
+    corpus = unlabelled.select(as_bytes(text_col).alias("data")).distinct()
+    features = _telling_features(examples.where("toxic").select("data"), corpus, prior, max_features)
     encode = per_text(examples.sparkSession, partial(_encode, features), "columns array<int>, values array<float>")
     encoded = with_fields(examples, encode("data")).withColumn("data", F.xxhash64("data")).toArrow()
     encoded = encoded.sort_by([("toxic", "ascending"), ("data", "ascending")])
@@ -136,27 +139,48 @@ def _sample(rows: DataFrame, text_col: str, size: int) -> DataFrame:
     return rows.select(as_bytes(text_col).alias("data")).where(draw("data") * rows.count() < size).distinct()
 
 
-def _telling_features(examples: DataFrame, confirmed: int, unlabelled: int, prior: float, limit: int) -> np.ndarray:
+def _telling_features(confirmed: DataFrame, unlabelled: DataFrame, prior: float, limit: int) -> np.ndarray:
     """The features that more confirmed texts hold than chance explains, given how many unlabelled ones do."""
-    counts = map_batches(examples, _count_holders, "feature long, found long, elsewhere long")
-    totals = counts.groupBy("feature").sum("found", "elsewhere").toDF(*counts.columns)
+    held = map_batches(confirmed, _count_holders, "feature long, found long")
     # Even a feature of toxic texts alone is in a share `prior` as many unlabelled texts. Fewer is luck.
-    expected = F.greatest(F.col("elsewhere") * (confirmed / unlabelled), F.col("found") * prior)
-    doubles_the_odds = F.col("found") * (1 + prior) > 2 * F.col("expected")
-    rated = totals.withColumn("expected", expected).where(doubles_the_odds)
-    rated = rated.selectExpr("feature", "found * ln(found / expected) - found + expected AS surprise")
+    fewest = F.col("found") * prior
+    candidates = held.groupBy("feature").agg(F.sum("found").alias("found")).where(_surprise(fewest) > _MIN_SURPRISE)
+    candidates = settle(candidates, "candidates")
+    hashes = pd.Index(candidates.select("feature").toArrow()["feature"].to_numpy())
+    count = partial(_count_candidates, confirmed.sparkSession.sparkContext.broadcast(hashes))
+    counts = map_batches(unlabelled, count, "feature long, elsewhere long")
+    totals = settle(counts.groupBy("feature").agg(F.sum("elsewhere").alias("elsewhere")), "holders")
+    scale = confirmed.count() / totals.where("feature IS NULL").first().elsewhere
+    expected = F.greatest(F.col("elsewhere") * scale, fewest)
+    doubles_the_odds = F.col("found") * (1 + prior) > 2 * expected
+    rated = candidates.join(totals, "feature", "left").where(doubles_the_odds)
+    rated = rated.select("feature", _surprise(expected).alias("surprise"))
     best = rated.where(F.col("surprise") > _MIN_SURPRISE).orderBy(F.desc("surprise"), "feature").limit(limit)
     return np.array([row.feature for row in best.collect()], np.int64)
 
 
+def _surprise(expected: Column) -> Column:
+    found = F.col("found")
+    return found * F.ln(found / expected) - found + expected
+
+
 def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     for batch in sliced(batches, "data"):
         texts = batch["data"].to_pylist()
         occurring = [pd.unique(_features_of(words)[2]) for words in Words.in_parts(texts, digits=True)]
         features = pd.unique(np.concatenate(occurring))
-        held = _rates(features, texts)
-        toxic = batch["toxic"].to_numpy(zero_copy_only=False)[held.rows]
-        yield [features, *(np.bincount(held.columns[side], minlength=len(features)) for side in (toxic, ~toxic))]
+        yield [features, np.bincount(_rates(pd.Index(features), texts).columns, minlength=len(features))]
+
+
+def _count_candidates(candidates: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """How many texts hold each of the `candidates`. The null feature gets the number of all texts."""
+    features = candidates.value
+    holders, texts = np.zeros(len(features), np.int64), 0
+    for batch in sliced(batches, "data"):
+        np.add.at(holders, _rates(features, batch["data"].to_pylist()).columns, 1)
+        texts += len(batch)
+    yield [features.to_numpy()[holders > 0], holders[holders > 0]]
+    yield [[None], [texts]]
 
 
 def _features_of(words: Words) -> tuple[np.ndarray, ...]:
@@ -165,12 +189,12 @@ def _features_of(words: Words) -> tuple[np.ndarray, ...]:
     return numbers, *map(np.concatenate, zip(*(words.ngrams(places, length) for length in _FEATURE_LENGTHS)))
 
 
-def _rates(features: np.ndarray, texts: list[bytes]) -> Sparse:
+def _rates(features: pd.Index, texts: list[bytes]) -> Sparse:
     """A row for each text and a column for each of `features`."""
-    index, found, lengths = pd.Index(features), [], 0
+    found, lengths = [], 0
     for words in Words.in_parts(texts, digits=True):
         numbers, owners, hashes = _features_of(words)
-        columns = index.get_indexer(hashes)
+        columns = features.get_indexer(hashes)
         known = np.flatnonzero(columns >= 0)
         of_word = Postings(owners[known], columns[known], np.ones(len(known), np.int8))
         rows = of_word.rows(numbers)
@@ -184,7 +208,7 @@ def _rates(features: np.ndarray, texts: list[bytes]) -> Sparse:
 
 
 def _encode(features: np.ndarray, texts: list[bytes]) -> list[tuple]:
-    rates = _rates(features, texts)
+    rates = _rates(pd.Index(features), texts)
     bounds = np.searchsorted(rates.rows, np.arange(1, len(texts)))
     columns, values = rates.columns.astype(np.int32), rates.values.astype(np.float32)
     return list(zip(np.split(columns, bounds), np.split(values, bounds)))

@@ -34,6 +34,22 @@ def test_toxic_texts_hidden_among_the_unlabelled_are_not_learned_as_clean(table)
     assert rows(score_toxicity(table(DOCUMENTS, []), model)) == []
 
 
+def test_features_are_chosen_on_all_different_unlabelled_texts_whatever_the_sample(table):
+    rng = random.Random(2)
+    confirmed = table(DOCUMENTS, [(1, some_text(rng, True)) for _ in range(60)])
+    unlabelled = [(n, some_text(rng, n % 10 == 0)) for n in range(600)]
+    whole = train_toxicity_model(confirmed, table(DOCUMENTS, unlabelled), prior=0.1)
+    with_copies = table(DOCUMENTS, unlabelled + unlabelled[:1] * 600)
+    sampled = train_toxicity_model(confirmed, with_copies, prior=0.1, max_unlabelled=40)
+    assert len(whole.features) and sampled.features.tolist() == whole.features.tolist()
+
+
+def test_without_any_telling_feature_every_text_scores_the_prior(table):
+    docs = table(DOCUMENTS, [(1, "ka lo"), (2, None)])
+    scored = score_toxicity(docs, train_toxicity_model(docs, docs, 0.25))
+    assert rows(scored, "round(score, 2)", "predicted") == [(0.25, 0)] * 2
+
+
 def test_the_risk_on_negatives_stays_non_negative_where_examples_can_be_learned_by_heart():
     positive, each = np.arange(200) < 50, np.arange(200)
     weights, bias = fit_non_negative_risk(Sparse(each, each, np.full(200, 5.0), 200), 200, positive, 0.4)
