@@ -28,14 +28,18 @@ from starmart.operators.joins import lookup
 # The search goes a little beyond the threshold: it runs in single precision, and near misses lead on to hits.
 _SEARCH_MARGIN = 0.02
 _AUDITED_ROWS_AT_ONCE = 2048
+# Every task holds the nodes that are audited in one pass over the table. A larger audit takes more passes.
+_AUDITED_PER_PASS = 16_384
 
 
 @dataclass(frozen=True)
 class GraphIndex:
     """The shards, their graphs, and the audit.
 
-    The audit compares `audit_size` nodes with all others by brute force. While they have found less than `min_recall`
-    of their links on average, the index is built again with more overlap and a wider beam, `attempts` times in all.
+    The audit compares nodes with all others by brute force: `audit_size` of those whose links are counted in bulk,
+    and as many of the rest. Each sample grows until `min_linked` of its nodes truly have links, or none is left. While
+    either has found less than `min_recall` of its links on average, the index is built again with more overlap and a
+    wider beam, `attempts` times in all. The rarer links are, the nearer the audit comes to comparing all pairs.
     """
 
     shard_size: int = 1024
@@ -47,6 +51,7 @@ class GraphIndex:
     audit_size: int = 1000
     min_recall: float = 0.95
     attempts: int = 4
+    min_linked: int = 200
 
 
 def near_duplicate_vectors(
@@ -62,7 +67,8 @@ def near_duplicate_vectors(
     Rows link if they have the same label and length and are found to have a cosine of `min_cosine` or more. A row
     links with nothing if its label is null or its vector is null, empty, zero, or holds a null or non-finite number.
     Repeated rows link with each other. A row is `kept` if its id is its component's; null ids name a component only
-    where it has no other. An empty table gives an empty result.
+    where it has no other. An empty table gives an empty result. `audited_recall` is the lower of the audit's two
+    recalls, and null if no two different vectors link.
 
     The links within the tight core of a very large group are counted without being searched for. Only for the
     members around that core does the work grow with the square of their number, spread over many tasks.
@@ -77,10 +83,11 @@ def near_duplicate_vectors(
     nodes = settle(folded.withColumn("node", F.monotonically_increasing_id()), "vectors")
 
     for _ in range(index.attempts):
-        found = _find_links(nodes, min_cosine, index)
+        members = settle(overlapping_shards(nodes, min_cosine, index.overlap, index.shard_size, index.fanout), "shards")
+        found = _find_links(nodes, members, min_cosine, index)
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
-        recall = _audit(nodes, links, min_cosine, index.audit_size)
-        if recall >= index.min_recall:
+        recall = _audit(nodes, members, links, min_cosine, index)
+        if recall is None or recall >= index.min_recall:
             break
         index = replace(index, overlap=2 * index.overlap, beam=2 * index.beam)
     else:
@@ -103,9 +110,8 @@ def near_duplicate_vectors(
     return with_match(vectors, key, results, described)
 
 
-def _find_links(nodes: DataFrame, min_cosine: float, index: GraphIndex) -> DataFrame:
+def _find_links(nodes: DataFrame, members: DataFrame, min_cosine: float, index: GraphIndex) -> DataFrame:
     """Per search task and linked `node`: the rows that it `links` to there, and a node that it is `joined` with."""
-    members = settle(overlapping_shards(nodes, min_cosine, index.overlap, index.shard_size, index.fanout), "shards")
     points = nodes.select("node", "hash", "copies", "vector")
     build = partial(_build_graph, index)
     lists = map_groups(build, "node long, neighbors array<long>", ["cell", "part"], members.join(points, "node"))
@@ -183,14 +189,32 @@ def _lowest_reachable(count: int, sources: np.ndarray, targets: np.ndarray) -> n
     return lowest
 
 
-def _audit(nodes: DataFrame, links: DataFrame, min_cosine: float, size: int) -> float:
-    """The mean share of their true links that a fixed number of nodes found. 1 if they have none."""
-    compared = nodes.select("node", "family", "copies", "vector")
-    sample = nodes.orderBy("hash", "family").limit(size).select(*compared.columns).toArrow()
-    counts = map_batches(compared, partial(_count_exactly, sample, min_cosine), "node long, expected long")
-    expected = counts.groupBy("node").agg(F.sum("expected").alias("expected"))
-    audited = expected.join(links, "node", "left")
-    return audited.selectExpr("coalesce(avg(coalesce(links, 0) / expected), 1D)").first()[0]
+def _audit(
+    nodes: DataFrame, members: DataFrame, links: DataFrame, min_cosine: float, index: GraphIndex
+) -> float | None:
+    """The mean share of their true links that audited nodes found, in cliques or outside them, whichever is lower."""
+    compared, in_cliques = nodes.select("node", "family", "copies", "vector"), members.where("clique IS NOT NULL")
+    recalls = []
+    for side in ("left_semi", "left_anti"):
+        if counts := _true_links(nodes.join(in_cliques, "node", side), compared, min_cosine, index):
+            audited = nodes.sparkSession.createDataFrame(pa.concat_tables(counts)).join(links, "node", "left")
+            recalls.append(audited.selectExpr("avg(coalesce(links, 0) / expected)").first()[0])
+    return min(recalls, default=None)
+
+
+def _true_links(eligible: DataFrame, compared: DataFrame, min_cosine: float, index: GraphIndex) -> list[pa.Table]:
+    """Go through `eligible` by hash until enough nodes have links. Lists each such `node` with its `expected` links."""
+    order = ["hash", "family", "node"]
+    left, size, counts = eligible.select("hash", *compared.columns), index.audit_size, []
+    while len(sample := left.orderBy(*order).limit(size).toArrow()):
+        parts = map_batches(compared, partial(_count_exactly, sample, min_cosine), "node long, expected long")
+        if len(linked := parts.groupBy("node").agg(F.sum("expected").alias("expected")).toArrow()):
+            counts.append(linked)
+        if len(sample) < size or sum(map(len, counts)) >= index.min_linked:
+            break
+        last = F.struct(*(F.lit(sample[name][-1].as_py()).cast("long").alias(name) for name in order))
+        left, size = eligible.select(*left.columns).where(F.struct(*order) > last), min(4 * size, _AUDITED_PER_PASS)
+    return counts
 
 
 def _count_exactly(sample: pa.Table, min_cosine: float, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -198,8 +222,10 @@ def _count_exactly(sample: pa.Table, min_cosine: float, batches: Iterator[pa.Rec
     for batch in batches:
         for rows in pa.table(batch).to_batches(_AUDITED_ROWS_AT_ONCE):
             for family in families.keys() & rows["family"].to_pylist():
-                audited, others = families[family], rows.filter(pc.equal(rows["family"], family))
-                nodes = audited["node"].to_numpy()
-                close = unit_vectors(audited["vector"]) @ unit_vectors(others["vector"]).T >= min_cosine
-                counts = (close & (nodes[:, None] != others["node"].to_numpy())) @ others["copies"].to_numpy()
-                yield [nodes[counts > 0], counts[counts > 0]]
+                others = rows.filter(pc.equal(rows["family"], family))
+                points = unit_vectors(others["vector"])
+                for audited in families[family].to_batches(_AUDITED_ROWS_AT_ONCE):
+                    nodes = audited["node"].to_numpy()
+                    close = unit_vectors(audited["vector"]) @ points.T >= min_cosine
+                    counts = (close & (nodes[:, None] != others["node"].to_numpy())) @ others["copies"].to_numpy()
+                    yield [nodes[counts > 0], counts[counts > 0]]

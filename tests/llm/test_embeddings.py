@@ -66,6 +66,26 @@ def test_a_tight_clump_of_many_shards_has_all_its_links_at_the_first_attempt(tab
     assert (links <= expected).all() and links[20:].min() >= 2979
 
 
+def test_the_audit_grows_until_it_meets_rare_links_and_is_null_without_any(table):
+    points = np.random.default_rng(4).normal(size=(200, 24))
+    lone = [(n, point.tolist(), 0) for n, point in enumerate(points)]
+    for given, recall in ((lone, None), ([*lone, (200, (points[0] + 0.01).tolist(), 0)], 1.0)):
+        result = near_duplicate_vectors(table(VECTORS, given), index=GraphIndex(audit_size=5))
+        assert set(rows(result, "audited_recall")) == {(recall,)}
+
+
+def test_a_clump_does_not_hide_pairs_that_are_lost_at_cell_borders(table):
+    rng = np.random.default_rng(5)
+    points = unit(rng.normal(size=(2400, 24)))
+    points[:40] = points[40:80] + 0.33 * points[:40]
+    points[1200:] = points[1200] + 0.03 * points[1200:]
+    vectors = table(VECTORS, [(n, point.tolist(), 0) for n, point in enumerate(points)])
+    with pytest.warns(UserWarning, match="audited links"):
+        result = near_duplicate_vectors(vectors, index=GraphIndex(shard_size=100, overlap=1, fanout=3, attempts=1))
+    [(found, audited)] = rows(result.where("vec_id < 80"), "avg(n_links)", "max(audited_recall)")
+    assert found < 0.9 and audited == pytest.approx(found)
+
+
 def test_odd_vectors(table):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [inf, 1.0]] * 2
