@@ -6,6 +6,7 @@ import os
 from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starmart.llm.arrays import bounded_slices
+from starmart.operators.bloom import KeyFilter
 from starmart.operators.joins import lookup
 from starmart.session import prepare, shuffle_partitions, size_shuffles
 from starmart.sources.scratch import materialize
@@ -76,6 +78,21 @@ def with_match(
     return with_fields(joined, derive(F.col(match))).drop(match)
 
 
+def with_rare_match(
+    rows: DataFrame, keys: Mapping[str, Column], table: DataFrame, derive: Callable[[Column], Column]
+) -> DataFrame:
+    """`with_match` for a stored `table` that most rows are not in. Those are read again instead of being shuffled."""
+    listed = KeyFilter(table.select(*keys))
+    no_match = F.lit(None).cast(table.drop(*keys).schema)
+    others = with_fields(listed.ruled_out(rows, *keys.values()), derive(no_match))
+    return with_match(listed.possible(rows, *keys.values()), keys, table, derive).union(others)
+
+
+def texts_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The `texts` joined with a stored table by `ROW_KEY`. Hardly any text that it does not list is shuffled."""
+    return lookup(KeyFilter(wanted.select(*ROW_KEY)).possible(texts, *ROW_KEY), wanted, ROW_KEY)
+
+
 def settle(rows: DataFrame, label: str) -> DataFrame:
     """`materialize`, after which Spark frees the shuffle files that went into the table."""
     conf = rows.sparkSession.conf
@@ -142,6 +159,14 @@ def sliced(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYT
             yield batch[part]
 
 
+def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """Lists of at most `width` numbers as the rows of a matrix, padded with zeros. A null list is all zeros."""
+    numbers = pc.list_flatten(vectors).to_numpy(zero_copy_only=False)
+    matrix = np.zeros((len(vectors), width), numbers.dtype)
+    matrix[np.arange(width) < pc.list_value_length(vectors).fill_null(0).to_numpy()[:, None]] = numbers
+    return matrix
+
+
 def export_package(spark: SparkSession) -> None:
     """Let the Python workers of a one-machine session import this package. A cluster gets it by `--py-files`."""
     context = spark.sparkContext

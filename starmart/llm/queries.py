@@ -16,6 +16,7 @@ from starmart.llm.line_chunks import remove_repeated_chunks
 from starmart.llm.packing import pack_sequences, pieces_of
 from starmart.llm.sharding import Ring, assign_shards
 from starmart.llm.simhash import near_duplicates
+from starmart.llm.spans import remove_repeated_spans
 from starmart.llm.substrings import remove_repeated_substrings
 from starmart.llm.toxicity import MAX_CONFIRMED, score_toxicity, train_toxicity_model
 from starmart.llm.urls import ALLOW, BLOCK, alias_links, judge_urls
@@ -90,6 +91,14 @@ def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in spans of twenty that came before, and a digest of the others."""
+    spaced = F.trim(F.regexp_replace(F.nvl("text", F.lit("")), r"[\t-\r]\s*| \s+", " "))
+    return remove_repeated_spans(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", F.col("n_words_removed").alias("n_removed"), F.sha2(spaced, 256).alias("kept_sha256")
+    )
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity. Labels give the confirmed texts and the prior; no text is taught as clean."""
     docs, held_out = read_table(spark, folder, "documents"), held_out_of_toxicity_model()

@@ -15,6 +15,7 @@ from starmart.llm import queries
 from starmart.llm.tokens import TOKEN
 from tests.llm.test_packing import tokenizers
 from tests.llm.test_simhash import plain_fingerprint
+from tests.llm.test_spans import by_remembering_windows
 from tests.llm.test_substrings import by_counting_windows
 from tests.support import rows
 
@@ -46,6 +47,15 @@ def test_repeated_substrings_are_digested(spark, folder, texts):
     assert rows(queries.repeated_substrings(spark, str(folder))) == expected
 
 
+def test_repeated_spans_are_digested(spark, folder, texts):
+    expected = [
+        (doc_id, words, words - len(kept), hashlib.sha256(b" ".join(kept)).hexdigest())
+        for doc_id, words, _, kept in by_remembering_windows(list(texts.items()), 20)
+    ]
+    assert any(removed for _, _, removed, _ in expected)
+    assert rows(queries.repeated_spans(spark, str(folder))) == expected
+
+
 def test_exactly_the_documents_that_hold_an_item_are_contaminated(spark, folder, texts):
     items = pd.read_parquet(folder / "benchmark.parquet").text.str.casefold()
     expected = [(doc_id, any(item in text.casefold() for item in items)) for doc_id, text in texts.items()]
