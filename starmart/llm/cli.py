@@ -6,11 +6,14 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmart.llm import decontamination, embeddings, language, line_chunks, simhash, substrings, toxicity, urls
+from starmart.llm import decontamination, embeddings, language, line_chunks, simhash, spans, substrings, toxicity, urls
 from starmart.llm.frames import read_corpus
+from starmart.llm.hard_negatives import Mining, mine_hard_negatives
 from starmart.llm.packing import Harmonic, pack_sequences
 from starmart.llm.sharding import Ring, assign_shards, write_shards
+from starmart.llm.whitening import fit_whitening, whiten
 from starmart.session import build_session
 
 
@@ -45,6 +48,21 @@ def dedup_substrings(docs: DataFrame, options: Namespace) -> DataFrame:
     return substrings.remove_repeated_substrings(docs)
 
 
+def dedup_spans(docs: DataFrame, options: Namespace) -> DataFrame:
+    """Cut long repeated spans of words, except where they first occur."""
+    return spans.remove_repeated_spans(docs, options.min_words)
+
+
+def whiten_vectors(vectors: DataFrame, options: Namespace) -> DataFrame:
+    """Add each embedding's principal components, scaled to unit variance."""
+    return whiten(vectors, fit_whitening(_read(options.fit_on) if options.fit_on else vectors, options.components))
+
+
+def mine_negatives(vectors: DataFrame, options: Namespace) -> DataFrame:
+    """List training triples of an anchor, a positive and a hard negative."""
+    return mine_hard_negatives(vectors, F.expr(options.anchors), Mining(options.positives, options.negatives))
+
+
 def dedup_vectors(vectors: DataFrame, options: Namespace) -> DataFrame:
     """Keep one embedding of each group of near duplicates."""
     return embeddings.near_duplicate_vectors(vectors).where("kept")
@@ -98,7 +116,16 @@ def _parser() -> ArgumentParser:
     command(dedup_lines)
     command(dedup_documents)
     command(dedup_substrings)
+    option = command(dedup_spans)
+    option("--min-words", type=int, default=20, help="the shortest span that is cut")
     command(dedup_vectors, "vec_id, embedding, label")
+    option = command(whiten_vectors, "embedding")
+    option("--components", type=int, help="the number of components (default: all)")
+    option("--fit-on", help="a table with embedding to learn from (default: the input)")
+    option = command(mine_negatives, "vec_id, embedding, label")
+    option("--anchors", required=True, help="a SQL condition that picks the anchors")
+    option("--positives", type=int, default=Mining.positives, help="positives per anchor")
+    option("--negatives", type=int, default=Mining.negatives, help="negatives per positive")
     option = command(find_leaks, "text")
     option("--benchmark", required=True, help="a table with item_id, question, answer")
     option = command(score_toxicity, "text")

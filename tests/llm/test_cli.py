@@ -19,6 +19,7 @@ TABLES = {
     "docs": ("doc_id long, text string, lang string", [(1, FIRST, "aa"), (2, FIRST, None), (3, SECOND, "aa")]),
     "items": ("item_id long, question string, answer string", [(1, SECOND, None)]),
     "vectors": ("vec_id long, embedding array<float>, label int", [(1, [1, 0], 0), (2, [2, 0], 0), (3, [0, 1], 0)]),
+    "classes": ("vec_id long, embedding array<float>, label int", [(1, [1], 0), (2, [4], 0), (3, [3], 1)]),
     "pages": ("url string, html string", [("http://a.net/", None), ("http://b.net/", "")]),
     "rules": ("host string, path string, verdict string", [("bad.net", "/", "block")]),
     "log": ("source string, target string", [("http://a.net/", "http://bad.net/")]),
@@ -46,6 +47,9 @@ def run(spark, tmp_path):
         ("dedup-lines docs out", "text", sorted(["", FIRST, SECOND])),
         ("dedup-documents docs out", "doc_id", [1, 3]),
         ("dedup-substrings docs out", "string(kept)", ["", "", SECOND]),
+        ("dedup-spans docs out", "n_words_removed", [0, 0, 69]),
+        ("whiten-vectors vectors out --components 1", "size(whitened)", [1] * 3),
+        ("mine-negatives classes out --anchors vec_id=1", "negative_id", [3]),
         ("dedup-vectors vectors out", "vec_id", [1, 3]),
         ("find-leaks docs out --benchmark items", "contaminated", [False, False, True]),
         ("score-toxicity docs out --confirmed docs --prior 1", "predicted", [1] * 3),
