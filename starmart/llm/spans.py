@@ -6,7 +6,7 @@ The corpus is its own reference. Streaming all of it past every shard would be q
    anchors. A segment is a stretch of windows with the same anchor, and only those of a repeated anchor go on.
 2. Segments that could match get the same home, named after the place where the earliest of them stands. Neighbors
    with one home join up to passages again, so a copied page travels in one piece.
-3. Homes are dealt to reference shards of bounded size, and each shard's automaton is built once, in a task.
+3. Homes are dealt to reference shards of bounded size, and tasks build each shard's automaton.
 4. Passages are streamed through the automaton of their home. Its matching statistics alone decide what is removed.
 """
 
@@ -45,7 +45,6 @@ from starmart.llm.frames import (
 from starmart.llm.suffix_automaton import SuffixAutomaton
 from starmart.operators.joins import lookup
 
-_INDEXED, _STREAMED = 1, 2
 _HOME_WORDS = 1024
 _PLACE = "id IS NULL AS unnamed, id, text_hash, first"
 _IS_SPACE = np.array([bytes([code]).isspace() for code in range(256)])
@@ -55,13 +54,14 @@ _IS_SPACE = np.array([bytes([code]).isspace() for code in range(256)])
 class ReferenceShards:
     """How the work is divided. None of this changes the result.
 
-    A shard indexes about `shard_bytes` of text. The automata are broadcast if together they take at most
-    `broadcast_bytes`. Otherwise each is sent only to the tasks that stream its passages, `lane_bytes` of them per task.
+    A shard indexes about `shard_bytes` of text. An automaton has at most two states and three moves per word, so all
+    are broadcast if together they index at most `broadcast_bytes`. Beyond that a shard is sent only to the tasks that
+    stream its passages, `lane_bytes` of them each, and as its text, which is several times smaller than its automaton.
     An anchor that stands in more than `crowd` different segments has its windows dealt out one by one.
     """
 
     shard_bytes: int = 1 << 19
-    broadcast_bytes: int = 8 << 20
+    broadcast_bytes: int = 4 << 20
     lane_bytes: int = 4 << 20
     crowd: int = 16
 
@@ -92,9 +92,9 @@ def remove_repeated_spans(
 
     fields = f"{document}, first int, end int, anchor long, content long"
     segments = settle(map_batches(texts.drop("id_hash"), partial(_cut_segments, min_words), fields), "segments")
-    routes = settle(_by_document(_routed(segments, shards.crowd), "crowded", "home", "role", "first", "end"), "routes")
-    fields = f"{document}, first int, home long, role int, words binary"
-    passages = settle(map_batches(texts_of(texts, routes), partial(_cut_passages, min_words), fields), "passages")
+    routes = _by_document(_routed(segments, shards.crowd), "crowded", "home", "streamed", "first", "end")
+    routed, fields = texts_of(texts, settle(routes, "routes")), "first int, home long, streamed int, words binary"
+    passages = settle(map_batches(routed, partial(_cut_passages, min_words), f"{document}, {fields}"), "passages")
     matches = _matches(passages, min_words, shards, f"{document}, start long, end long")
     removals = settle(_by_document(matches, "start", "end"), "removals")
 
@@ -116,7 +116,7 @@ def _by_document(rows: DataFrame, *numbers: str) -> DataFrame:
 
 
 def _routed(segments: DataFrame, crowd: int) -> DataFrame:
-    """The `home` and `role` of each segment that could take part in a match.
+    """Each segment that could take part in a match, with a `home` where it is `streamed` (1) or indexed (0).
 
     A segment with the content of an earlier one need only meet that. The first of each content meets those of all other
     contents under its anchor. So a home indexes no more for there being more copies.
@@ -132,33 +132,33 @@ def _routed(segments: DataFrame, crowd: int) -> DataFrame:
     contents = settle(contents, "contents")
     anchors = contents.groupBy("anchor").agg(F.min("own").alias("origin"), F.count("*").alias("variants"))
     copies = lookup(shared, contents.where("n > 1"), ["anchor", "content"]).selectExpr(
-        "place.*", "0 AS crowded", home("own"), f"if(place = own, {_INDEXED}, {_STREAMED}) AS role"
+        "place.*", "0 AS crowded", home("own"), "int(place != own) AS streamed"
     )
     variants = lookup(contents, anchors.where("variants > 1"), "anchor").selectExpr(
-        "own.*", f"int(variants > {crowd})", home("origin"), f"if(own = origin, {_INDEXED}, {_INDEXED | _STREAMED})"
+        "own.*", f"int(variants > {crowd})", home("origin"), "explode(sequence(0, int(own != origin)))"
     )
     return copies.union(variants)
 
 
 def _matches(passages: DataFrame, min_words: int, shards: ReferenceShards, fields: str) -> DataFrame:
     """Build the automata of the indexed passages, and list the long matches of the streamed ones."""
-    indexed = passages.where(f"role & {_INDEXED} > 0").groupBy("home", "words")
+    indexed = passages.where("streamed = 0").groupBy("home", "words")
     reference = settle(indexed.agg(F.expr(f"min(struct({_PLACE})) AS at")).select("home", "at.*", "words"), "reference")
     size = reference.selectExpr("coalesce(sum(length(words)), 1)").first()[0]
     shard = F.pmod("home", math.ceil(size / shards.shard_bytes))
-    sharded = reference.withColumn("shard", shard)
-    built = map_groups(_build_automaton, "shard long, automaton binary", ["shard"], sharded)
-    automata = settle(built.withColumn("size", F.length("automaton")), "automata")
-    streamed = passages.where(f"role & {_STREAMED} > 0").withColumn("shard", shard).drop("home", "role")
+    reference = reference.withColumn("shard", shard).drop("home")
+    streamed = passages.where("streamed = 1").withColumn("shard", shard).drop("home", "streamed")
 
-    if automata.selectExpr("coalesce(sum(size), 0)").first()[0] <= shards.broadcast_bytes:
-        shared = passages.sparkSession.sparkContext.broadcast(dict(automata.select("shard", "automaton").collect()))
+    if size <= shards.broadcast_bytes:
+        automata = map_groups(_build_automaton, "shard long, automaton binary", ["shard"], reference)
+        shared = passages.sparkSession.sparkContext.broadcast(dict(automata.collect()))
         return map_batches(streamed.sortWithinPartitions("shard"), partial(_stream_in_place, shared, min_words), fields)
     needed = F.ceil(F.sum(F.length("words")) / shards.lane_bytes).alias("lanes")
     lanes = settle(streamed.groupBy("shard").agg(needed), "lanes")
-    dealt = lookup(streamed, lanes, "shard").withColumn("lane", F.expr("pmod(xxhash64(id, text_hash, first), lanes)"))
-    offered = automata.join(lanes, "shard").selectExpr("shard", "explode(sequence(0, lanes - 1)) AS lane", "automaton")
-    return map_groups(partial(_stream_lane, min_words), fields, ["shard", "lane"], dealt.distinct(), offered)
+    placed = streamed.withColumn("lane", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+    dealt = lookup(placed, lanes, "shard").withColumn("lane", F.pmod("lane", "lanes"))
+    offered = reference.join(lanes, "shard").selectExpr(*reference.columns, "explode(sequence(0, lanes - 1)) AS lane")
+    return map_groups(partial(_stream_lane, min_words), fields, ["shard", "lane"], dealt, offered)
 
 
 class _Reference:
@@ -207,8 +207,8 @@ def _stream_in_place(automata: Broadcast, min_words: int, batches: Iterator[pa.R
             yield reference(batch["shard"][start].as_py()).matches(batch[start:end], min_words)
 
 
-def _stream_lane(min_words: int, passages: pa.Table, automata: pa.Table) -> list:
-    return _Reference.unpacked(automata["automaton"][0].as_py()).matches(passages, min_words)
+def _stream_lane(min_words: int, streamed: pa.Table, indexed: pa.Table) -> list:
+    return _Reference(indexed).matches(streamed, min_words)
 
 
 def _cut_segments(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -244,15 +244,17 @@ def _cut_passages(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator
         routes = batch["listed"].flatten().flatten().to_numpy().reshape(-1, 5)
         routes = np.column_stack([pc.list_parent_indices(batch["listed"]), routes])
         *course, firsts, ends = routes[np.lexsort(routes.T[::-1])].T
-        heads = run_starts(*course, np.cumsum(firsts != np.roll(ends, 1)))
+        # Segments whose words overlap are shorter as one passage, except where every window goes its own way.
+        apart = firsts > np.roll(ends, 1) + np.where(course[1], 0, min_words)
+        heads = run_starts(*course, np.cumsum(apart))
         joined = np.column_stack([*(column[heads] for column in (*course, firsts)), np.maximum.reduceat(ends, heads)])
         names, hashes, data = (batch[name].to_pylist() for name in ("id", "text_hash", "data"))
         words, found = [text.split() for text in data], []
-        for text, crowded, home, role, first, end in joined.tolist():
+        for text, crowded, home, streamed, first, end in joined.tolist():
             for start, stop in pairwise(range(first, end + 1)) if crowded else [(first, end)]:
                 passage = b" ".join(words[text][start : stop + min_words - 1])
                 target = xxh3_64_intdigest(passage) >> 1 if crowded else home
-                found.append((names[text], hashes[text], start, target, role, passage))
+                found.append((names[text], hashes[text], start, target, streamed, passage))
         yield list(zip(*found))
 
 
