@@ -17,8 +17,11 @@ from starmart.sources.scratch import materialize
 
 # With this many other lines in a year, a product's own lines and the defaults each make half of its standard.
 _HALF_WEIGHT_LINES = 3
-# The distance from the first to the third quartile of a normal distribution, in standard deviations.
-_QUARTILE_SPAN = 1.349
+# The median absolute deviation of a normal distribution, in standard deviations.
+_NORMAL_DEVIATION = 0.6745
+# So many evenly spaced quantiles stand for a product's lines. They give both medians in one pass over the lines.
+_QUANTILES = 21
+_GROUP = ["id_produto", "ano"]
 
 
 class _Signal(NamedTuple):
@@ -43,35 +46,39 @@ _SIGNALS = {
 def score_lines(feeds: Tables, star: Star) -> DataFrame:
     """Every typed order line with a score for its price, its quantity and its discount.
 
-    A score is the distance from the median of the product's lines in the same year, in robust standard
-    deviations, so a few absurd lines cannot hide each other. The fewer lines a product has, the more that standard
-    leans on its list price, one unit and no discount. `score` is the highest of the three and `signal` names it;
-    above 5 or so a line deserves a look. An unreadable price or quantity has no score.
+    A score is the distance from the median of the product's lines in the same year, in standard deviations as
+    told by the median absolute deviation, so absurd lines cannot hide each other while they are a minority. The fewer
+    lines a product has, the more that standard leans on its list price, one unit, no discount and the spread that is
+    usual among all products. `score` is the highest of the three and `signal` names it; above 5 or so a line deserves
+    a look. An unreadable price or quantity has no score.
     """
-    return _scored(feeds["itens_pedidos"], feeds, star)
+    lines = materialize(_measured(feeds["itens_pedidos"], feeds), "lines")
+    return _scored(lines, _standards(_summaries(lines), star.products))
 
 
 def score_keyed_lines(feeds: Tables, star: Star) -> DataFrame:
-    """`score_lines` for the lines keyed in by hand, each once, held against those and the booked lines together.
+    """`score_lines` for the lines keyed in by hand, each once, held against the booked lines alone.
 
-    A line whose order or product cannot be read has no score, and the `signal` `id`.
+    So no unreviewed line changes the score of another. A line whose order or product cannot be read has no score, and
+    the `signal` `id`.
     """
     keyed = feeds[KEYED_LINES].distinct()
-    scored = _scored(keyed.unionByName(feeds["itens_pedidos"], allowMissingColumns=True), feeds, star)
+    lines, booked = materialize(_measured(keyed, feeds), "lines"), _summaries(_measured(feeds["itens_pedidos"], feeds))
+    scored = _scored(lines, _standards(booked, star.products, wanted=lines.select(*_GROUP).distinct()))
     everyone = keyed.select("id_digitacao").join(scored, "id_digitacao", "left")
     return everyone.withColumn("signal", F.expr("if(id_produto IS NULL, 'id', signal)"))
 
 
-def _scored(rows: DataFrame, feeds: Tables, star: Star) -> DataFrame:
+def _measured(rows: DataFrame, feeds: Tables) -> DataFrame:
     years = typed.single_orders(feeds["pedidos"]).selectExpr("id_pedido", "year(data_pedido) AS ano")
     readable = typed.order_lines(rows).drop("valor_liquido")
-    shown = readable.columns
-    measured = lookup(readable, years, "id_pedido", "left").selectExpr(
-        *shown, "coalesce(ano, 0) AS ano", *(f"{signal.value} AS {name}" for name, signal in _SIGNALS.items())
-    )
-    lines = materialize(measured, "lines")
-    scored = lookup(lines, _standards(lines, star.products), ["id_produto", "ano"]).selectExpr(
-        *shown,
+    values = (f"{signal.value} AS {name}" for name, signal in _SIGNALS.items())
+    return lookup(readable, years, "id_pedido", "left").selectExpr(*readable.columns, "nvl(ano, 0) AS ano", *values)
+
+
+def _scored(lines: DataFrame, standards: DataFrame) -> DataFrame:
+    scored = lookup(lines, standards, _GROUP).selectExpr(
+        *lines.drop("ano", *_SIGNALS).columns,
         f"try_cast(sign(usual_price) * expm1(abs(usual_price)) AS {AMOUNT}) AS expected_price",
         *(f"abs({name} - usual_{name}) / {name}_spread AS {name}_score" for name in _SIGNALS),
     )
@@ -80,15 +87,29 @@ def _scored(rows: DataFrame, feeds: Tables, star: Star) -> DataFrame:
     return scored.selectExpr("*", f"{highest} AS score", f"CASE {highest} WHEN 0 THEN NULL {which} END AS signal")
 
 
-def _standards(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Per product and year, the usual value and the spread of each signal."""
-    quartiles = (F.expr(f"percentile_approx({name}, array(0.25, 0.5, 0.75), 200) AS {name}") for name in _SIGNALS)
+def _summaries(lines: DataFrame) -> DataFrame:
+    """Per product and year, the `weight` of its own lines, and their median and robust spread of each signal."""
+    shares, middle = ", ".join(f"{(step + 0.5) / _QUANTILES}D" for step in range(_QUANTILES)), _QUANTILES // 2
+    quantiles = (F.expr(f"percentile_approx({name}, array({shares}), 200) AS {name}") for name in _SIGNALS)
     weight = F.expr(f"1 - 1 / (1 + pow((count(*) - 1) / {_HALF_WEIGHT_LINES}, 2)) AS weight")
-    groups = lines.groupBy("id_produto", "ano").agg(weight, *quartiles)
     columns = []
-    for name, signal in _SIGNALS.items():
+    for name in _SIGNALS:
+        deviation = f"sort_array(transform({name}, value -> abs(value - {name}[{middle}])))[{middle}]"
+        columns += [f"{name}[{middle}] AS {name}", f"{deviation} / {_NORMAL_DEVIATION}D AS {name}_spread"]
+    summaries = lines.groupBy(*_GROUP).agg(weight, *quantiles).selectExpr(*_GROUP, "weight", *columns)
+    return materialize(summaries, "summaries")
+
+
+def _standards(summaries: DataFrame, products: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """The usual value and the spread of each signal, for the `wanted` products and years or those summarized."""
+    medians = (f"coalesce(percentile_approx({name}_spread, 0.5), 0)" for name in _SIGNALS)
+    pooled = summaries.where("weight > 0.5").selectExpr(*medians).first()
+    columns = []
+    for (name, signal), usual_spread in zip(_SIGNALS.items(), pooled):
+        spread = f"coalesce(weight * {name}_spread + (1 - weight) * {usual_spread}D, {usual_spread}D)"
         columns += [
-            f"coalesce(weight * {name}[1] + (1 - weight) * {signal.default}, {name}[1]) AS usual_{name}",
-            f"greatest(weight * ({name}[2] - {name}[0]) / {_QUARTILE_SPAN}D, {signal.least_spread}D) AS {name}_spread",
+            f"coalesce(weight * {name} + (1 - weight) * {signal.default}, {name}, {signal.default}) AS usual_{name}",
+            f"greatest({spread}, {signal.least_spread}D) AS {name}_spread",
         ]
-    return groups.join(products, "id_produto", "left").selectExpr("id_produto", "ano", *columns)
+    groups = summaries if wanted is None else wanted.join(summaries, _GROUP, "left")
+    return groups.join(products, "id_produto", "left").selectExpr(*_GROUP, *columns)

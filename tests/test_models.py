@@ -241,3 +241,17 @@ def test_keyed_lines_are_held_against_the_booked_ones(feeds):
     given = feeds(itens_pedidos=["1;1;2;20;0,05"] * 30, itens_digitados=numbered * 2)
     flagged = lines(score_keyed_lines(given, DerivedStar(given)), "id_digitacao", "if(score < 5, NULL, signal)")
     assert flagged == ["0;", "1;price", "2;quantity", "3;discount", "4;id"]
+
+
+def test_two_absurd_lines_of_six_do_not_hide_each_other(feeds):
+    given = feeds(itens_pedidos=["1;1;1;10;"] * 4 + ["2;1;1;1000;"] * 2, produtos=["1;Copo;;;10"])
+    assert lines(score_lines(given, DerivedStar(given)).where("score > 5"), "id_pedido") == ["2", "2"]
+
+
+def test_a_keyed_line_scores_the_same_whatever_else_was_keyed(feeds):
+    scores = set()
+    for count in (1, 2, 5):
+        keyed = [(n, "7", "1", "1", "1000", None) for n in range(count)] + [(9, "7", "2", "1", "1000", None)]
+        given = feeds(itens_pedidos=["1;1;1;10;"] * 4, itens_digitados=keyed, produtos=["1;Copo;;;10", "2;Novo;;;10"])
+        scores |= {round(score, 6) for score, in rows(score_keyed_lines(given, DerivedStar(given)), "score")}
+    assert len(scores) == 1 and min(scores) > 5
