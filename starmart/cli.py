@@ -18,17 +18,19 @@ from starmart.operators.constraints import ConstraintError
 from starmart.plans.presentation import load as presentation
 from starmart.plans.quarantine import require_empty_quarantines
 from starmart.plans.staging.load import stage_files, stage_tables
-from starmart.plans.warehouse import increment, updates
-from starmart.plans.warehouse.load import closing_report, load_from_files
-from starmart.plans.warehouse.star import PublishedStar
+from starmart.plans.warehouse import fact, increment, rebanding, updates
+from starmart.plans.warehouse.load import closing_report, load_from_files, register_layers
+from starmart.plans.warehouse.star import PublishedStar, of_period
 from starmart.plans.warehouse.strict import load_strictly
 from starmart.reports.mart import rebuild_weekly_mart
 from starmart.session import build_session, prepare, size_shuffles
+from starmart.sources import metastore
 from starmart.sources.feeds import ALL_FEEDS, CUSTOMER_EXTRACTS, FILE_DROPS
 from starmart.sources.raw import Tables, open_database, open_folder
 from starmart.sources.store import TableStore
 
 _SHOWN_ROWS = 50
+_FACT_PARTITIONS = {"year": fact.BY_YEAR, "day": fact.BY_DAY}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -45,15 +47,18 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def load_warehouse(options: Namespace) -> int:
     """Load the warehouse from the eight feed files."""
-    warehouse = _target(options)
+    if options.register_staging:
+        register_layers(_store(options), options.register or "dw", options.register_staging)
+    warehouse, arrangement = _target(options), _FACT_PARTITIONS.get(options.fact_by)
+    star = {"as_of": options.as_of, "loaded_at": options.loaded_at, "arrangement": arrangement}
     if not options.strict:
-        load_from_files(options.files, warehouse, options.as_of, options.run_id, options.loaded_at)
+        load_from_files(options.files, warehouse, run_id=options.run_id, encoding=options.encoding, **star)
         return 0
     # A refused load is repeated on mended files, so it must not resume from the tables of this one.
     draft = warehouse.draft(rebuild=True)
-    stage_files(options.files, draft, cleansed=True)
+    stage_files(options.files, draft, cleansed=True, encoding=options.encoding)
     require_empty_quarantines(draft)
-    verdict = load_strictly(feeds=draft, draft=draft, as_of=options.as_of, loaded_at=options.loaded_at)
+    verdict = load_strictly(feeds=draft, draft=draft, **star)
     verdict.show()
     return 0 if verdict.first().published else 1
 
@@ -77,6 +82,12 @@ def update_customers(options: Namespace) -> None:
     updates.update_customers(_input(options)[CUSTOMER_EXTRACTS], _target(options), options.as_of)
 
 
+def reband(options: Namespace) -> None:
+    """Give a published warehouse other age bands, and move its customers and sales to them."""
+    warehouse = _target(options)
+    rebanding.reband(warehouse.spark.read.csv(options.bands, sep=";", header=True), warehouse)
+
+
 def rebuild_mart(options: Namespace) -> None:
     """Rebuild the weekly summary of a published warehouse, or one year of it."""
     warehouse = _store(options)
@@ -113,10 +124,13 @@ def refresh_presentation(options: Namespace) -> None:
 
 def query(options: Namespace) -> None:
     """Run a named query on a folder of Parquet tables, or a report on a published star."""
+    if options.tables and options.period:
+        raise SystemExit("--period needs --store")
     if options.tables:
         _deliver(all_queries()[options.name](_session(options), options.tables), options.output)
     elif options.name in stored_queries():
-        _deliver(stored_queries()[options.name](_store(options)), options.output)
+        stored = of_period(_store(options), options.period) if options.period else _store(options)
+        _deliver(stored_queries()[options.name](stored), options.output)
     else:
         raise SystemExit(f"{options.name} needs --tables. A store can answer: {', '.join(stored_queries())}")
 
@@ -129,10 +143,20 @@ def sql(options: Namespace) -> None:
 
 
 def register(options: Namespace) -> None:
-    """Show the published tables of a store as views in a catalog database, now and after every later run."""
+    """Enter the published tables of a store in a catalog database, now and after every later run."""
     _store(options).register(options.database)
 
 
+def dictionary(options: Namespace) -> None:
+    """Register a store, bring the catalog's statistics up to date, and list every column with its counts."""
+    store = _store(options)
+    store.register(options.database)
+    names = list(metastore.open_tables(store.spark, options.database))
+    metastore.analyze(store.spark, options.database, names)
+    listed = metastore.data_dictionary(store.spark, options.database, names)
+    _deliver(listed, options.output, shown=listed.count())
+
+
 def list_queries(options: Namespace) -> None:
     """List the named queries."""
     for name, function in all_queries().items():
@@ -143,7 +167,7 @@ def _parser() -> ArgumentParser:
     store, source, dated, stamped, restartable, labelled, output = (ArgumentParser(add_help=False) for _ in range(7))
     store.add_argument("--store", required=True, help="the folder of the published tables")
     target = ArgumentParser(add_help=False, parents=[store])
-    target.add_argument("--register", metavar="DATABASE", help="keep views of the tables in this catalog database")
+    target.add_argument("--register", metavar="DATABASE", help="keep the tables in this catalog database")
     stamped.add_argument("--loaded-at", type=datetime.fromisoformat, help="the load time in UTC, instead of the clock")
     origin = source.add_mutually_exclusive_group(required=True)
     origin.add_argument("--tables", help="read the input from a folder of <name>.parquet")
@@ -164,9 +188,14 @@ def _parser() -> ArgumentParser:
 
     loading = command(load_warehouse, target, dated, stamped, restartable)
     loading.add_argument("--files", required=True, help="the folder of the feed files")
+    loading.add_argument("--encoding", default="utf-8", help="that of the files, such as windows-1252")
+    loading.add_argument("--fact-by", choices=_FACT_PARTITIONS, help="partition the fact so, whatever its size")
+    loading.add_argument("--register-staging", metavar="DATABASE", help="keep the staged feeds in a database apart")
     command(add_files, target, source, stamped)
     command(update_masters, target, source, dated, stamped)
     command(update_customers, target, source, dated)
+    banding = command(reband, target)
+    banding.add_argument("--bands", required=True, help="a file headed sk_faixa_etaria;descricao;idade_min;idade_max")
     summarizing = command(rebuild_mart, store)
     summarizing.add_argument("--marts", required=True, help="the folder of the summary tables")
     summarizing.add_argument("--year", type=int, help="rebuild only this year")
@@ -182,8 +211,10 @@ def _parser() -> ArgumentParser:
     subject = named.add_mutually_exclusive_group(required=True)
     subject.add_argument("--tables", help="the folder of <name>.parquet")
     subject.add_argument("--store", help="the folder of a published star")
+    named.add_argument("--period", help="a condition on a warehouse's calendar, such as `ano = 2024 AND mes > 6`")
     command(sql, store, output).add_argument("statement")
     command(register, store).add_argument("database")
+    command(dictionary, store, output).add_argument("database")
     command(list_queries)
     return parser
 
@@ -220,8 +251,8 @@ def _input(options: Namespace) -> Tables:
     return open_folder(spark, options.tables)
 
 
-def _deliver(result: DataFrame, output: str | None) -> None:
+def _deliver(result: DataFrame, output: str | None, shown: int = _SHOWN_ROWS) -> None:
     if output:
         result.write.parquet(output)
     else:
-        result.show(_SHOWN_ROWS, truncate=False)
+        result.show(shown, truncate=False)

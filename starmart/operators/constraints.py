@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from starmart.functions.text import sql_list
 from starmart.operators.declared import Table
+from starmart.operators.joins import lookup
 from starmart.operators.rows import union_all
+from starmart.operators.screening import REASON, with_reasons
 
 
 class Violation(NamedTuple):
@@ -40,11 +42,15 @@ def find_violations(stored: Mapping[str, DataFrame], tables: Sequence[Table]) ->
 
     Each check yields a value per row, or null if it has nothing to say. Counting equal values before the shuffle
     leaves about one row per key. A unique key is broken where it yields a value twice, and any other check where
-    no unique key of its domain yields the same value. `tables` must include the parents of their foreign keys.
+    no unique key of its domain yields the same value. Of a parent that is not among `tables` only the keys are read,
+    and if they leave no gap, none of them is shuffled.
     """
     opened = {table: stored[table.name] for table in tables}
-    ranges = _gap_free_ranges(opened)
-    checks = [check for table in tables for check in _checks(table, ranges)]
+    others = dict.fromkeys(parent for table in tables for parent in table.parents.values() if parent not in opened)
+    keys = {Table(parent.name, parent.attributes[:1]): stored[parent.name] for parent in others}
+    ranges = _gap_free_ranges(opened | keys)
+    opened |= {parent: rows for parent, rows in keys.items() if parent.name not in ranges}
+    checks = [check for table in opened for check in _checks(table, ranges)]
     counted = union_all(_counted(opened, checks, kind) for kind in sorted({check.value_type for check in checks}))
     defines = f"array({sql_list(check.defines for check in checks)})[test]"
     domain = f"array({sql_list(check.domain for check in checks)})[test]"
@@ -53,6 +59,23 @@ def find_violations(stored: Mapping[str, DataFrame], tables: Sequence[Table]) ->
     return sorted(Violation(checks[test].table.name, checks[test].fault, rows) for test, rows in broken.collect())
 
 
+def violating_rows(stored: Mapping[str, DataFrame], table: Table, violations: Sequence[Violation]) -> DataFrame:
+    """The rows of `table` behind its `violations`, each with its `reason`. Only broken keys take a join."""
+    broken = {violation.fault for violation in violations if violation.table == table.name}
+    rows = marked = stored[table.name]
+    faults = table.faults(table.columns)
+    for name in table.columns:
+        if f"repeated {name}" in broken:
+            counts = rows.groupBy(name).agg(F.count("*").alias(f"_rows_{name}")).where(f"_rows_{name} > 1")
+            marked, faults[f"repeated {name}"] = lookup(marked, counts, name, "left"), f"_rows_{name} > 1"
+        if f"unknown {name}" in broken:
+            parent = table.parents[name]
+            known = stored[parent.name].selectExpr(f"{parent.key} AS {name}", f"true AS _known_{name}").distinct()
+            marked = lookup(marked, known, name, "left")
+            faults[f"unknown {name}"] = f"{name} IS NOT NULL AND _known_{name} IS NULL"
+    return with_reasons(marked, faults).dropna(subset=REASON).select(*rows.columns, REASON)
+
+
 def plainly_sound(stored: Mapping[str, DataFrame], table: Table) -> Column:
     """A test that needs no join, and that only rows which keep to the required values, widths and foreign keys pass.
 

@@ -9,8 +9,6 @@ from starmart.operators.running import BLOCK, running_totals_by_block
 
 # An int key allows two billion members, which makes about half a million per block.
 _KEY_BLOCK_BITS = 12
-# The offsets of this many files, with their names, take about a hundred megabytes.
-_MAX_BROADCAST_FILES = 1_000_000
 
 
 def with_member_keys(members: DataFrame, natural_key: str, name: str, after: int = 0) -> DataFrame:
@@ -24,22 +22,22 @@ def with_member_keys(members: DataFrame, natural_key: str, name: str, after: int
     return numbered.selectExpr(f"cast({name} + {after} AS int) AS {name}", *members.columns)
 
 
-def with_row_keys(stored: DataFrame, name: str, after: int = 0) -> DataFrame:
-    """Number the rows of one Parquet folder from `after + 1`, as the bigint column `name`.
+def with_row_keys(rows: DataFrame, name: str, after: int = 0, counted: str = "true") -> DataFrame:
+    """Number the rows for which `counted` holds from `after + 1`, as the bigint column `name`. Others get null.
 
-    A row's number is its place in its file plus the rows in the files before it. That needs no shuffle or
-    sort of the rows, tells identical rows apart, and is the same when a task is retried.
+    One pass counts the rows of each partition, and the partition then takes that many numbers after those before it.
+    Both passes read the same shuffle, so whatever comes before that runs once, here. No sort is needed, and identical
+    rows may lie in different partitions. A retried task takes the same range of numbers, though perhaps in another
+    order, so write the result without shuffling it again.
     """
-    files = len(stored._jdf.inputFiles())
-    if not files:
-        return stored.selectExpr(f"cast(NULL AS bigint) AS {name}", "*")
-    placed = stored.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _place")
-    sizes = placed.groupBy("_file").count()
-    offsets = sizes.selectExpr("_file", "sum(count) OVER (ORDER BY _file) - count AS _offset")
-    if files <= _MAX_BROADCAST_FILES:
-        offsets = F.broadcast(offsets)
-    key = f"_offset + _place + {after + 1} AS {name}"
-    return placed.join(offsets, "_file").selectExpr(key, *stored.columns)
+    placed = _with_fixed_partitions(rows).withColumn("_task", F.spark_partition_id())
+    sizes = placed.groupBy("_task").agg(F.expr(f"count_if({counted}) AS size"))
+    offsets = sizes.selectExpr("_task", "sum(size) OVER (ORDER BY _task) - size AS _offset")
+    # The id only advances where it is evaluated, so it counts just the rows that get a number.
+    ranked = placed.selectExpr("*", f"if({counted}, monotonically_increasing_id() & {(1 << 33) - 1}, NULL) AS _place")
+    # The offsets have one row per task, however many rows the table has.
+    numbered = ranked.join(F.broadcast(offsets), "_task")
+    return numbered.selectExpr(f"_offset + _place + {after + 1} AS {name}", *rows.columns)
 
 
 def highest_key(table: DataFrame, name: str) -> int:
@@ -51,3 +49,12 @@ def new_members(stored: DataFrame, members: DataFrame, natural_key: str, name: s
     """Those `members` that a stored dimension lacks, numbered on from its highest key."""
     unseen = members.join(stored.select(natural_key), natural_key, "left_anti")
     return with_member_keys(unseen, natural_key, name, after=highest_key(stored, name))
+
+
+def _with_fixed_partitions(rows: DataFrame) -> DataFrame:
+    """The rows on one physical plan. Two queries on a DataFrame would each run, and adapt, its shuffles anew.
+
+    The lineage is kept, so the output of a lost executor is computed again, into the same partitions.
+    """
+    spark, planned = rows.sparkSession, rows._jdf.queryExecution().toRdd()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(planned, rows._jdf.schema(), False), spark)

@@ -18,6 +18,11 @@ def literal_rows(spark: SparkSession, types: Mapping[str, str], rows: Sequence[S
     return spark.sql(f"SELECT {', '.join(columns)} FROM VALUES {values} WHERE {bool(rows)}")
 
 
+def among(column: str, values: Iterable[str | int]) -> str:
+    """SQL for whether `column` has one of the `values`, of which there may be none."""
+    return f"{column} IN ({listed})" if (listed := sql_list(values)) else "false"
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, with columns matched by name."""
     return reduce(lambda stacked, table: stacked.unionByName(table), tables)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.bloom import KeyFilter
 from starmart.operators.joins import lookup
-from starmart.operators.rows import summary_rows, union_all
+from starmart.operators.rows import among, summary_rows
 
 
 def upsert(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
@@ -43,16 +44,15 @@ def overwritten_values(target: DataFrame, changes: DataFrame, key: str, name: st
     return summary_rows(target.alias("old").join(changes.alias("new"), key), name, effects)
 
 
-def overlay(layers: Sequence[DataFrame], replaced: Mapping[int, DataFrame]) -> DataFrame:
-    """Stack `layers`. `replaced[i]` lists the keys for which layer `i` hides all earlier layers.
+def restated_partitions(target: DataFrame, changes: DataFrame, key: str, partition_by: Sequence[str]) -> DataFrame:
+    """The whole new content of those partitions of `target` in which the stored `changes` fall.
 
-    A key may have any number of rows, and null is a key like any other.
+    There, `changes` replace all rows of their keys, of which each may have any number. No other partition is read, and
+    hardly any row that stays is shuffled.
     """
-    key = next(iter(replaced.values())).columns
-    rows = union_all(layer.selectExpr("*", f"{i} AS _layer") for i, layer in enumerate(layers))
-    renamed = [f"{name} AS _{name}" for name in key]
-    mentions = union_all(keys.selectExpr(*renamed, f"{i} AS _newest") for i, keys in replaced.items())
-    newest = mentions.groupBy(*(f"_{name}" for name in key)).agg(F.expr("max(_newest) AS _newest"))
-    same_key = F.expr(" AND ".join(f"{name} <=> _{name}" for name in key))
-    current = lookup(rows, newest, same_key, "left").where("(_layer < _newest) IS NOT TRUE")
-    return current.selectExpr(*layers[0].columns)
+    touched = changes.agg(*map(F.collect_set, partition_by)).first()
+    stored = target.where(" AND ".join(map(among, partition_by, touched)))
+    keys = changes.select(key)
+    listed = KeyFilter(keys)
+    spared = lookup(listed.possible(stored, key), keys.distinct(), key, "left_anti")
+    return listed.ruled_out(stored, key).unionByName(changes.unionByName(spared).hint("rebalance", *partition_by))

@@ -2,27 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators.declared import Table
 from starmart.operators.rows import union_all
 from starmart.parallel import run_together
 from starmart.plans.closing import presentation_figures, warehouse_figures
 from starmart.plans.presentation import load as presentation
-from starmart.plans.presentation.tables import STAR as PRESENTATION_STAR
 from starmart.plans.warehouse.increment import add_transaction_files
 from starmart.plans.warehouse.load import load
-from starmart.plans.warehouse.tables import STAR as WAREHOUSE_STAR
 from starmart.sources.feeds import FILE_DROPS
+from starmart.sources.metastore import open_tables
 from starmart.sources.raw import Tables, query_input
 from starmart.sources.scratch import materialize
 from starmart.sources.store import TableStore
-from starmart.sources.views import open_views
 
-# Not `dw` and `presentation`, whose views a trial run must not point at the scratch space.
+# Not `dw` and `presentation`, whose tables a trial run must not point at the scratch space.
 WAREHOUSE_DATABASE, PRESENTATION_DATABASE = "dw_rehearsal", "presentation_rehearsal"
 
 
@@ -35,14 +32,14 @@ def published_star_reports(spark: SparkSession, data_dir: str) -> DataFrame:
             "fact_sales": partial(load, raw, keep_transactions=True),
             "warehouse_increment": lambda store: add_transaction_files(store, raw[FILE_DROPS], store),
         }
-        return _figures_by_run(spark, WAREHOUSE_DATABASE, WAREHOUSE_STAR, runs, warehouse_figures)
+        return _figures_by_run(spark, WAREHOUSE_DATABASE, runs, warehouse_figures)
 
     def presentation_runs() -> DataFrame:
         runs = {
             "presentation_load": partial(presentation.load, raw),
             "presentation_refresh": partial(presentation.refresh, raw),
         }
-        return _figures_by_run(spark, PRESENTATION_DATABASE, PRESENTATION_STAR, runs, presentation_figures)
+        return _figures_by_run(spark, PRESENTATION_DATABASE, runs, presentation_figures)
 
     return union_all(run_together(spark, [warehouse_runs, presentation_runs]))
 
@@ -50,7 +47,6 @@ def published_star_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def _figures_by_run(
     spark: SparkSession,
     database: str,
-    star: Sequence[Table],
     runs: Mapping[str, Callable[[TableStore], object]],
     report: Callable[[Tables], DataFrame],
 ) -> DataFrame:
@@ -59,6 +55,6 @@ def _figures_by_run(
     figures = []
     for name, run in runs.items():
         run(store)
-        current = report(open_views(spark, database, (table.name for table in star)))
+        current = report(open_tables(spark, database))
         figures.append(materialize(current.selectExpr(f"'{name}' AS run", "*"), "figures"))
     return union_all(figures)

@@ -8,29 +8,22 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.parsing import ID
-from starmart.operators.joins import lookup
-from starmart.operators.ranges import covering_ranges, in_ranges
-from starmart.operators.rows import computed_once, union_all
+from starmart.operators.rows import union_all
 from starmart.parallel import run_together
 from starmart.plans.staging.typed import typed
 from starmart.sources import drops
-from starmart.sources.feeds import FILE_DROPS, ORDER_KEY, TRANSACTION_FEEDS, Feed
+from starmart.sources.feeds import FILE_DROPS, TRANSACTION_FEEDS, Feed
 from starmart.sources.raw import LazyTables, Tables
 from starmart.sources.store import Draft, quarantine_of
 
 LOAD_LOG = "load_log"
-BAD_LINES = quarantine_of("received")
+RECEIVED = "received"
+BAD_LINES = quarantine_of(RECEIVED)
 
 
 def received(feed: Feed) -> str:
     """The name of the staging table for a feed's received lines."""
-    return f"received_{feed.name}"
-
-
-def by_order(rows: DataFrame) -> DataFrame:
-    """Transaction rows with their order id as a number, sorted by it within each file, for `of_orders` to skip on."""
-    return _with_order_key(rows).sortWithinPartitions(ORDER_KEY)
+    return f"{RECEIVED}_{feed.name}"
 
 
 def take_in(draft: Draft, file_drops: DataFrame) -> dict[str, DataFrame]:
@@ -43,7 +36,7 @@ def take_in(draft: Draft, file_drops: DataFrame) -> dict[str, DataFrame]:
     if LOAD_LOG in draft:
         files = files.join(draft[LOAD_LOG].select("id_remessa"), "id_remessa", "left_anti")
     lines = drops.split_lines(files)
-    parts = {received(feed): by_order(drops.good_lines(lines, feed)) for feed in TRANSACTION_FEEDS}
+    parts = {received(feed): drops.good_lines(lines, feed) for feed in TRANSACTION_FEEDS}
     parts[BAD_LINES] = drops.bad_lines(lines)
     run_together(draft.spark, [partial(draft.append, name, rows) for name, rows in parts.items()])
     draft.append(LOAD_LOG, _log_entries(draft, files))
@@ -76,7 +69,7 @@ def all_received(stored: Tables) -> dict[str, DataFrame]:
 
 def enlarged(feeds: Tables, stored: Tables) -> Tables:
     """`feeds` with the lines taken in so far added to the three transaction feeds."""
-    added = {name: _with_order_key(feeds[name]).unionByName(rows) for name, rows in all_received(stored).items()}
+    added = {name: feeds[name].select(*rows.columns).union(rows) for name, rows in all_received(stored).items()}
     return ChainMap(added, feeds)
 
 
@@ -86,26 +79,6 @@ def order_ids(feeds: Tables) -> DataFrame:
     return union_all(ids).distinct()
 
 
-def of_orders(feeds: Tables, orders: DataFrame) -> dict[str, DataFrame]:
-    """The rows of the three transaction feeds that belong to one of the `orders`, still as text.
-
-    Of feeds that were stored `by_order`, only the pages near those orders are read.
-    """
-    near, wanted = in_ranges(ORDER_KEY, covering_ranges(orders)), orders.toDF(ORDER_KEY)
-
-    def rows(feed: Feed) -> DataFrame:
-        candidates = _with_order_key(feeds[feed.name]).where(near)
-        return lookup(candidates, wanted, ORDER_KEY, "left_semi").select(*feed.columns)
-
-    return {feed.name: rows(feed) for feed in TRANSACTION_FEEDS}
-
-
-def _with_order_key(rows: DataFrame) -> DataFrame:
-    if ORDER_KEY in rows.columns:
-        return rows
-    return computed_once(rows.withColumn(ORDER_KEY, ID.read("id_pedido")), ORDER_KEY)
-
-
 def _log_entries(draft: Draft, files: DataFrame) -> DataFrame:
     good = [draft.added(received(feed)).selectExpr("id_remessa", "true AS good") for feed in TRANSACTION_FEEDS]
     lines = union_all([*good, draft.added(BAD_LINES).selectExpr("id_remessa", "false AS good")])

@@ -13,15 +13,18 @@ from starmart.functions.text import code_or_null, upper_trimmed
 from starmart.operators.rows import keep_present
 from starmart.operators.screening import Screened
 from starmart.operators.versions import agreed_versions
-from starmart.sources.feeds import CUSTOMERS, DELIVERIES, ORDER_KEY, ORDER_LINES, ORDERS, Feed
+from starmart.sources.feeds import CUSTOMERS, DELIVERIES, ORDER_BLOCK, ORDER_KEY, ORDER_LINES, ORDERS, Feed
 
 
 def typed(rows: DataFrame, feed: Feed, *required: str) -> DataFrame:
     """Read each of the feed's fields as its kind, and keep the rows whose `required` fields are readable."""
     read = {field.name: f"{field.value} AS {field.name}" for field in feed.fields if field.kind}
     if ORDER_KEY in rows.columns:
+        # The stored number is only renamed, so Spark still knows that the rows are bucketed by it.
         read["id_pedido"] = f"{ORDER_KEY} AS id_pedido"
-    values = rows.selectExpr(*(read.get(name, name) for name in rows.columns if name != ORDER_KEY))
+        rows = rows.where(f"{ORDER_KEY} IS NOT NULL") if "id_pedido" in required else rows
+        required = tuple(name for name in required if name != "id_pedido")
+    values = rows.selectExpr(*(read.get(name, name) for name in rows.columns if name not in (ORDER_KEY, ORDER_BLOCK)))
     return keep_present(values, *required) if required else values
 
 

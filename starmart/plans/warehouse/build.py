@@ -13,10 +13,11 @@ from starmart.operators.constraints import enforce, plainly_sound
 from starmart.operators.declared import Table
 from starmart.operators.joins import lookup
 from starmart.operators.keys import with_member_keys
-from starmart.operators.screening import Screened
+from starmart.operators.screening import REASON, Screened
 from starmart.parallel import run_together
 from starmart.plans.warehouse import members, tables
-from starmart.plans.warehouse.fact import fact_rows
+from starmart.plans.warehouse.fact import arrangement_for, fact_rows
+from starmart.sources.layouts import Arrangement
 from starmart.sources.raw import Tables
 from starmart.sources.store import Draft, quarantine_of
 
@@ -40,14 +41,16 @@ class WarehouseBuild:
             self.sellers()
 
         def located() -> None:
-            self.cities()
+            run_together(self._draft.spark, [self.cities, self.age_bands])
             run_together(self._draft.spark, [staff, self.customers])
 
-        run_together(self._draft.spark, [located, self.products, self.carriers, self.calendar, self.age_bands])
+        run_together(self._draft.spark, [located, self.products, self.carriers, self.calendar])
 
     def age_bands(self) -> None:
-        """Write the age bands."""
-        self._draft.replace(tables.AGE_BAND.name, members.age_bands(self._draft.spark))
+        """Write the age bands: those that the store has published, or else the seven usual ones."""
+        stored = self._draft.published.get(tables.AGE_BAND.name)
+        bands = members.age_bands(self._draft.spark) if stored is None else members.checked_bands(stored)
+        self._draft.replace(tables.AGE_BAND.name, bands)
 
     def cities(self) -> None:
         """Write the cities."""
@@ -68,8 +71,10 @@ class WarehouseBuild:
         self._write_members(tables.SELLER, sellers, parent=tables.STORE)
 
     def customers(self) -> None:
-        """Write the customers, after the cities."""
-        customers = members.customers(self._feeds["clientes"], self._as_of)
+        """Write the customers, after the cities, and before them the age bands if there are none yet."""
+        if tables.AGE_BAND.name not in self._draft:
+            self.age_bands()
+        customers = members.customers(self._feeds["clientes"], self._as_of, self._draft[tables.AGE_BAND.name])
         self._write_members(tables.CUSTOMER, customers, parent=tables.CITY)
 
     def carriers(self) -> None:
@@ -87,19 +92,20 @@ class WarehouseBuild:
         days = members.observed_dates(self._feeds["pedidos"], self._feeds["entregas"])
         self._draft.replace(tables.CALENDAR.name, tables.CALENDAR.conform(members.calendar(days)))
 
-    def fact(self, loaded_at: datetime | None = None) -> None:
-        """Write the fact, after all dimensions, and validate it.
+    def fact(self, loaded_at: datetime | None = None, arrangement: Arrangement | None = None) -> None:
+        """Write the fact, after all dimensions, partitioned by `arrangement` or as suits its size, and validate it.
 
         Rows are tested as they are written. The fact is read again only if one fails, or if it was taken over.
         """
         draft, fact = self._draft, tables.FACT
         taken_over, seen = fact.name in draft.finished, Observation()
         if not (taken_over and quarantine_of(fact.name) in draft.finished):
-            joined = partial(fact_rows, self._feeds, draft, loaded_at=loaded_at)
+            arrangement = arrangement or arrangement_for(self._feeds)
+            joined = partial(fact_rows, self._feeds, draft, arrangement, loaded_at=loaded_at)
             rows, sound = run_together(draft.spark, [joined, partial(plainly_sound, draft, fact)])
-            tested = rows.accepted.withColumn("doubtful", ~sound).observe(seen, F.count_if("doubtful").alias("rows"))
-            accepted = partial(draft.replace, fact.name, tested.drop("doubtful"), serial=fact.key)
-            run_together(draft.spark, [accepted, partial(draft.replace, quarantine_of(fact.name), rows.quarantined())])
+            tested = rows.withColumn("doubtful", F.isnull(REASON) & ~sound)
+            watched = tested.observe(seen, F.count_if("doubtful").alias("rows")).drop("doubtful")
+            draft.replace_screened(fact.name, watched, fact.columns, arrangement, serial=fact.key)
         if taken_over or seen.get["rows"]:
             enforce(draft, tables.STAR)
 

@@ -2,41 +2,68 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.bloom import KeyFilter
+from starmart.operators.declared import Table
 from starmart.operators.keys import with_row_keys
-from starmart.operators.screening import Screened, with_reasons
+from starmart.operators.screening import REASON, with_reasons
+from starmart.plans.staging import typed
 from starmart.plans.warehouse import tables
 from starmart.plans.warehouse.members import UNKNOWN_CARRIER_KEY
 from starmart.plans.warehouse.sales import REQUIRED_MEASURES, attributed_sales
 from starmart.sources.delimited import BAD_LINE
+from starmart.sources.feeds import ORDER_LINES, ORDERS, Feed
+from starmart.sources.layouts import Arrangement
 from starmart.sources.raw import Tables
-from starmart.sources.store import YEAR, TableStore, quarantine_of
+from starmart.sources.store import YEAR
 
+# By day, any join with a filtered calendar prunes the fact, and an increment rewrites only the days that it touches.
+BY_YEAR, BY_DAY = Arrangement((YEAR,)), Arrangement((YEAR, "sk_data_pedido"))
+
+# With fewer order lines than this, a day's file would take longer to open than to read.
+_LINES_FOR_DAYS = 20_000_000
 _ASSIGNED_ON_LOAD = ("sk_venda", "criado_em")
 
 
-def fact_rows(feeds: Tables, dimensions: Tables, after: int = 0, loaded_at: datetime | None = None) -> Screened:
-    """The fact rows for `feeds`, keyed by the stored `dimensions`, numbered from `after + 1`, and with their `YEAR`.
+def arrangement_for(feeds: Tables) -> Arrangement:
+    """The partitioning that suits the fact of `feeds`."""
+    return BY_DAY if feeds[ORDER_LINES.name].count() >= _LINES_FOR_DAYS else BY_YEAR
+
 
-    They are stamped with `loaded_at` in whole seconds, or else with the clock. A time without a zone is UTC.
+def fact_rows(
+    feeds: Tables, dimensions: Tables, arrangement: Arrangement, after: int = 0, loaded_at: datetime | None = None
+) -> DataFrame:
+    """The fact rows for `feeds`, keyed by the stored `dimensions`, with their `YEAR`, and gathered by partition.
 
-    The joins run once, here. Their result is split into loadable and unpriced rows as it is written to the
-    scratch space, and the loadable ones are numbered by their place in those files.
+    Unpriced rows have a `reason` and their text in `bad_line`. The others are numbered from `after + 1`. All are
+    stamped with `loaded_at` in whole seconds, or else with the clock. A time without a zone is UTC.
+
+    The joins run once, here. Write the result as it is; see `with_row_keys`.
     """
     columns = [name for name in tables.FACT.columns if name not in _ASSIGNED_ON_LOAD]
-    keyed = keyed_sales(feeds, dimensions).selectExpr(*columns, "year(data_pedido) AS ano", BAD_LINE)
-    scratch = TableStore.temporary(keyed.sparkSession, "fact").draft()
-    scratch.replace_screened("sales", with_reasons(keyed, tables.FACT.faults(REQUIRED_MEASURES)), [*columns, "ano"])
+    keyed = keyed_sales(feeds, dimensions).selectExpr(*columns, f"year(data_pedido) AS {YEAR}", BAD_LINE)
+    gathered = keyed.hint("rebalance", *arrangement.partition_by)
+    numbered = with_row_keys(gathered, tables.FACT.key, after, counted=f"{BAD_LINE} IS NULL")
     stamp = loaded_at or datetime.now(UTC)
     seconds = int(stamp.replace(tzinfo=stamp.tzinfo or UTC).timestamp())
-    numbered = with_row_keys(scratch["sales"], tables.FACT.key, after)
     stamped = numbered.withColumn("criado_em", F.timestamp_seconds(F.lit(seconds)))
-    accepted = tables.FACT.conform(stamped, f"ano AS {YEAR}")
-    return Screened(accepted, lambda: scratch[quarantine_of("sales")].drop("ano"))
+    return tables.FACT.conform(with_reasons(stamped, tables.FACT.faults(REQUIRED_MEASURES)), YEAR, BAD_LINE, REASON)
+
+
+def named_members(feeds: Tables, dimensions: Tables) -> Tables:
+    """The dimensions less nearly all customers and products that `feeds` do not name, so those are not shuffled."""
+
+    def narrowed(dimension: Table, feed: Feed) -> DataFrame:
+        key = tables.natural_key(dimension)
+        return KeyFilter(typed.typed(feeds[feed.name].select(key), feed)).possible(dimensions[dimension.name], key)
+
+    large = {tables.CUSTOMER: ORDERS, tables.PRODUCT: ORDER_LINES}
+    return ChainMap({dimension.name: narrowed(dimension, feed) for dimension, feed in large.items()}, dimensions)
 
 
 def keyed_sales(feeds: Tables, dimensions: Tables) -> DataFrame:

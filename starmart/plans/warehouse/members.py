@@ -17,6 +17,8 @@ from starmart.functions import ages, dates
 from starmart.functions.geography import state_region
 from starmart.functions.parsing import DATE
 from starmart.functions.text import sentence_case, upper_trimmed
+from starmart.operators.bands import band_faults, lookup_band
+from starmart.operators.constraints import ConstraintError, Violation
 from starmart.operators.declared import Table
 from starmart.operators.joins import lookup
 from starmart.operators.rows import computed_once, keep_present, literal_rows
@@ -24,18 +26,35 @@ from starmart.operators.screening import Screened, screen
 from starmart.operators.versions import agreed_versions, latest_versions
 from starmart.plans.staging import typed
 from starmart.plans.warehouse import tables
-from starmart.sources.feeds import CITIES, EXTRACT_ORDER, ORDER_KEY, PRODUCTS, SELLERS, STORES
+from starmart.sources.feeds import CITIES, EXTRACT_ORDER, ORDER_BLOCK, ORDER_KEY, PRODUCTS, SELLERS, STORES
 
 # The member that stands for a missing or unusable carrier, and its fixed key.
 UNKNOWN_CARRIER = "NÃO INFORMADO"
 UNKNOWN_CARRIER_KEY = 1
 
+# A negative age has no band, and no two dates lie further apart than this.
+_BANDED_AGES = range(10_000)
+_BAND_BOUNDS = (tables.AGE_BAND.key, "idade_min", "idade_max")
+
 
 def age_bands(spark: SparkSession) -> DataFrame:
     """The seven bands, with their fixed keys."""
     return literal_rows(spark, tables.AGE_BAND.types, ages.AGE_BANDS)
 
 
+def checked_bands(bands: DataFrame) -> DataFrame:
+    """Any table of age bands in the declared types. Raises `ConstraintError` if an age could fall in two of them."""
+    conformed = tables.AGE_BAND.conform(bands)
+    if faults := band_faults(conformed.select(*_BAND_BOUNDS)):
+        raise ConstraintError([Violation(tables.AGE_BAND.name, *fault) for fault in faults.items()])
+    return conformed
+
+
+def with_age_band(people: DataFrame, bands: DataFrame) -> DataFrame:
+    """Give each row the key of the band that holds its `idade`, or null."""
+    return lookup_band(people, "idade", bands.select(*_BAND_BOUNDS), _BANDED_AGES)
+
+
 def cities(rows: DataFrame) -> Screened:
     """Cities in upper case, each with the region of its state."""
     standardized = {name: upper_trimmed(name) for name in ("nome_cidade", "uf")}
@@ -76,9 +95,9 @@ def valid_customer_rows(rows: DataFrame) -> Screened:
     return _valid(typed.customers(rows), tables.CUSTOMER)
 
 
-def customers(rows: DataFrame, as_of: date) -> Screened:
-    """Customers with their age and age band on `as_of`. Their `id_cidade` need not name a known city."""
-    return _members(typed.customers(rows), tables.CUSTOMER).map(lambda people: _with_age(people, as_of))
+def customers(rows: DataFrame, as_of: date, bands: DataFrame | None = None) -> Screened:
+    """Customers with their age on `as_of`, and its band in `bands` or the seven usual ones. Cities may be unknown."""
+    return _members(typed.customers(rows), tables.CUSTOMER).map(lambda people: _with_age(people, as_of, bands))
 
 
 def unknown_carrier(spark: SparkSession) -> DataFrame:
@@ -90,7 +109,7 @@ def named_carriers(deliveries: DataFrame) -> Screened:
     """The distinct carrier names on any delivery, in upper case. The unknown member is not among them."""
 
     def screened(rows: DataFrame) -> Screened:
-        names = rows.drop(ORDER_KEY).withColumn("nome_transportadora", upper_trimmed("transportadora"))
+        names = rows.drop(ORDER_KEY, ORDER_BLOCK).withColumn("nome_transportadora", upper_trimmed("transportadora"))
         return _valid(names.where(f"nome_transportadora NOT IN ('', '{UNKNOWN_CARRIER}')"), tables.CARRIER)
 
     # Upper-casing is slow, and at most triples a name. Only distinct or suspiciously long names go through it.
@@ -141,6 +160,6 @@ def _dating(rows: DataFrame) -> list[str]:
     return [name for name in EXTRACT_ORDER if name in rows.columns]
 
 
-def _with_age(people: DataFrame, as_of: date) -> DataFrame:
+def _with_age(people: DataFrame, as_of: date, bands: DataFrame | None) -> DataFrame:
     aged = people.withColumn("idade", ages.completed_age("data_nascimento", as_of))
-    return aged.withColumn("sk_faixa_etaria", ages.age_band("idade"))
+    return aged.withColumn("sk_faixa_etaria", ages.age_band("idade")) if bands is None else with_age_band(aged, bands)

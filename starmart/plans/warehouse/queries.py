@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import suppress
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.ages import DEFAULT_AS_OF
+from starmart.functions.ages import DEFAULT_AS_OF, AgeGroup
 from starmart.functions.amounts import TOTAL
+from starmart.operators.constraints import ConstraintError
 from starmart.operators.keys import highest_key
-from starmart.operators.rows import row_counts, union_all
+from starmart.operators.rows import literal_rows, row_counts, union_all
 from starmart.plans.quarantine import quarantine_counts
 from starmart.plans.staging import typed
 from starmart.plans.warehouse import members, orders, sales, tables
 from starmart.plans.warehouse.build import WarehouseBuild
 from starmart.plans.warehouse.increment import add_transaction_files
 from starmart.plans.warehouse.load import load
+from starmart.plans.warehouse.rebanding import band_moves, reband
 from starmart.plans.warehouse.star import DerivedStar, PublishedStar
 from starmart.plans.warehouse.strict import load_strictly
 from starmart.plans.warehouse.summary import rows_by_load, sales_by_month, sales_indicators
@@ -28,6 +31,14 @@ from starmart.sources.store import TableStore
 
 # When the ledger's load, its increment and the repeat of that increment run.
 LEDGER_TIMES = tuple(datetime(2025, month, day, 3, tzinfo=UTC) for month, day in ((1, 1), (2, 10), (2, 11)))
+# The bands of the re-banding rehearsal, which leave a gap, and one more that overlaps the last of them.
+WIDER_BANDS = (
+    AgeGroup(1, "até 18 anos", 0, 18),
+    AgeGroup(2, "de 19 a 30 anos", 19, 30),
+    AgeGroup(3, "de 31 a 50 anos", 31, 50),
+    AgeGroup(4, "65 anos ou mais", 65, None),
+)
+OVERLAPPING_BAND = AgeGroup(5, "acima de 50 anos", 51, None)
 
 
 def dim_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,6 +160,16 @@ def warehouse_master_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return PublishedStar(warehouse).fact_by_name(*last).withColumn("is_new", is_new).drop(*last)
 
 
+def warehouse_reband(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the star, give it wider age bands, have overlapping ones refused, and show who moved between bands."""
+    warehouse = _loaded(spark, data_dir)
+    first = TableStore(spark, warehouse.folder.path)
+    reband(literal_rows(spark, tables.AGE_BAND.types, WIDER_BANDS), warehouse)
+    with suppress(ConstraintError):
+        reband(literal_rows(spark, tables.AGE_BAND.types, [*WIDER_BANDS, OVERLAPPING_BAND]), warehouse)
+    return band_moves(first, warehouse)
+
+
 def extend_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the customers, update them from later extracts, and show each one's key before and after."""
     warehouse = _published(spark, data_dir, WarehouseBuild.cities, WarehouseBuild.customers)

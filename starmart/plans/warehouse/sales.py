@@ -4,20 +4,21 @@ Repeated headers and several deliveries multiply an order's lines, and with them
 fact's definition; `quality.reconciliation.fanout_inflation` shows what it adds.
 
 Everything that depends only on the order is joined at the order's grain first, so the lines, which are the
-largest feed, are shuffled by order just once.
+largest feed, are shuffled by order just once. Feeds that are staged by order are joined bucket by bucket instead, and
+only their crowded orders are shuffled, so that those can be split.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.amounts import discount_amount, freight_share, gross_amount, net_amount
 from starmart.operators.joins import join_large, left_join_many, lookup
-from starmart.operators.rows import keep_present
-from starmart.plans.staging import typed
+from starmart.operators.rows import keep_present, union_all
+from starmart.plans.staging import by_order, typed
 from starmart.sources.delimited import BAD_LINE, written_line
 from starmart.sources.feeds import ORDER_LINES
 from starmart.sources.raw import Tables
@@ -58,9 +59,13 @@ def order_quantities(lines: DataFrame) -> DataFrame:
 
 def sales_lines(feeds: Tables) -> DataFrame:
     """Every priced line that has a header, with its share of freight. No master data is consulted."""
-    lines = priced_lines(feeds["itens_pedidos"])
-    shipments = _shipments(typed.orders(feeds["pedidos"]), feeds["entregas"])
-    return _sold(lines, shipments, order_quantities(lines)).selectExpr(*SALES_LINE_COLUMNS)
+
+    def join(part: Tables, in_buckets: bool) -> DataFrame:
+        lines = priced_lines(part["itens_pedidos"])
+        shipments = _shipments(typed.orders(part["pedidos"]), part["entregas"], in_buckets)
+        return _sold_in_buckets(lines, shipments) if in_buckets else _sold(lines, shipments, order_quantities(lines))
+
+    return _joined(feeds, join).selectExpr(*SALES_LINE_COLUMNS)
 
 
 def attributed_sales(
@@ -77,32 +82,54 @@ def attributed_sales(
     unless the caller wants to quarantine them; then they have their text in `bad_line`. Freight is spread before any
     line is left out, so the share of a line that is dropped is not passed on to the others.
     """
-    all_lines = priced_lines(feeds["itens_pedidos"])
-    if keep_unpriced:
-        fields = {f"_{name}": F.col(name) for name in ORDER_LINES.columns}
-        unpriced = " OR ".join(f"{name} IS NULL" for name in REQUIRED_MEASURES)
-        text = F.expr(f"if({unpriced}, {written_line(fields)}, NULL)")
-        lines = priced_lines(feeds["itens_pedidos"].withColumns(fields)).withColumn(BAD_LINE, text).drop(*fields)
-    else:
-        lines = keep_present(all_lines, *REQUIRED_MEASURES)
-    shipments = _shipments(typed.orders(feeds["pedidos"], "id_cliente", "data_pedido"), feeds["entregas"])
-    shipments = lookup(shipments, customers, "id_cliente")
-    for table in per_shipment:
-        shipments = lookup(shipments, table, table.columns[0], "left")
-    return _sold(lookup(lines, products, "id_produto"), shipments, order_quantities(all_lines))
-
-
-def _shipments(orders: DataFrame, delivery_rows: DataFrame) -> DataFrame:
-    headers = orders.withColumnRenamed("valor_total", "valor_total_pedido")
-    return left_join_many(headers, typed.deliveries(delivery_rows), "id_pedido")
 
+    def priced(lines: DataFrame) -> DataFrame:
+        return lines if keep_unpriced else keep_present(lines, *REQUIRED_MEASURES)
 
-def _sold(lines: DataFrame, shipments: DataFrame, quantities: DataFrame) -> DataFrame:
-    # Every order has a quantity. As a left join, though, Spark drops it from plans that use no freight.
-    joined = lookup(join_large(lines, shipments, "id_pedido"), quantities, "id_pedido", "left")
-    return joined.withColumns(
+    def join(part: Tables, in_buckets: bool) -> DataFrame:
+        lines = (_with_unpriced_text if keep_unpriced else priced_lines)(part["itens_pedidos"])
+        shipments = _shipments(typed.orders(part["pedidos"], "id_cliente", "data_pedido"), part["entregas"], in_buckets)
+        shipments = lookup(shipments, customers, "id_cliente")
+        for table in per_shipment:
+            shipments = lookup(shipments, table, table.columns[0], "left")
+        if in_buckets:
+            return lookup(priced(_sold_in_buckets(lines, shipments)), products, "id_produto")
+        return _sold(lookup(priced(lines), products, "id_produto"), shipments, order_quantities(lines))
+
+    return _joined(feeds, join)
+
+
+def _with_unpriced_text(rows: DataFrame) -> DataFrame:
+    fields = {f"_{name}": F.col(name) for name in ORDER_LINES.columns}
+    unpriced = " OR ".join(f"{name} IS NULL" for name in REQUIRED_MEASURES)
+    text = F.expr(f"if({unpriced}, {written_line(fields)}, NULL)")
+    return priced_lines(rows.withColumns(fields)).withColumn(BAD_LINE, text).drop(*fields)
+
+
+def _joined(feeds: Tables, join: Callable[[Tables, bool], DataFrame]) -> DataFrame:
+    parts = by_order.without_crowds(feeds) if by_order.is_staged(feeds) else (None, feeds)
+    sales = union_all(join(part, in_buckets) for part, in_buckets in zip(parts, (True, False)) if part is not None)
+    return sales.withColumns(
         {
             "valor_frete": freight_share("custo_frete", "quantidade", "order_quantity"),
             "prazo_entrega_dias": F.datediff("data_entrega", "data_pedido"),
         }
     )
+
+
+def _shipments(orders: DataFrame, delivery_rows: DataFrame, in_buckets: bool) -> DataFrame:
+    headers, deliveries = orders.withColumnRenamed("valor_total", "valor_total_pedido"), typed.deliveries(delivery_rows)
+    if in_buckets:
+        return headers.join(deliveries.hint("merge"), "id_pedido", "left")
+    return left_join_many(headers, deliveries, "id_pedido")
+
+
+def _sold(lines: DataFrame, shipments: DataFrame, quantities: DataFrame) -> DataFrame:
+    # Every order has a quantity. As a left join, though, Spark drops it from plans that use no freight.
+    return lookup(join_large(lines, shipments, "id_pedido"), quantities, "id_pedido", "left")
+
+
+def _sold_in_buckets(lines: DataFrame, shipments: DataFrame) -> DataFrame:
+    """No order is crowded here, so its quantity can be a window, which shares the scan and the sort of the join."""
+    totalled = lines.selectExpr("*", "sum(quantidade) OVER (PARTITION BY id_pedido) AS order_quantity")
+    return totalled.join(shipments.hint("merge"), "id_pedido")

@@ -8,13 +8,14 @@ from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmart.functions.ages import DEFAULT_AS_OF
 from starmart.operators.declared import Table
 from starmart.plans.warehouse import members, tables
 from starmart.plans.warehouse.sales import REQUIRED_MEASURES, attributed_sales
 from starmart.sources.raw import Tables
-from starmart.sources.store import TableStore
+from starmart.sources.store import YEAR, TableStore
 
 _MEASURES = (*REQUIRED_MEASURES, "valor_frete", "prazo_entrega_dias")
 _OF_CUSTOMER = ("id_cliente", "sexo")
@@ -29,6 +30,7 @@ class Star(Protocol):
     something only where they join to `cities` and `sellers`.
     """
 
+    age_bands: DataFrame
     cities: DataFrame
     stores: DataFrame
     sellers: DataFrame
@@ -45,6 +47,10 @@ class DerivedStar:
         self._feeds = feeds
         self._as_of = as_of
 
+    @cached_property
+    def age_bands(self) -> DataFrame:
+        return members.age_bands(self._feeds["clientes"].sparkSession)
+
     @cached_property
     def cities(self) -> DataFrame:
         return members.cities(self._feeds["cidades"]).accepted
@@ -74,6 +80,17 @@ class DerivedStar:
         return attributed_sales(self._feeds, self.customers, self.products)
 
 
+def of_period(warehouse: TableStore, period: str) -> Tables:
+    """The warehouse with only the sales ordered on the days for which `period`, a SQL condition on the calendar, holds.
+
+    Spark prunes the fact's partitions by those days while the query runs, so no other partition's file is opened.
+    """
+    days = warehouse[tables.CALENDAR.name].where(period).selectExpr(f"ano AS {YEAR}", "sk_data AS sk_data_pedido")
+    # Ten thousand years hold fewer than four million days.
+    sales = warehouse.table(tables.FACT.name).join(F.broadcast(days), days.columns, "left_semi")
+    return ChainMap({tables.FACT.name: sales.select(*tables.FACT.columns)}, warehouse)
+
+
 class PublishedStar:
     """A stored star, read back through its surrogate keys."""
 
@@ -83,7 +100,11 @@ class PublishedStar:
     @classmethod
     def of_year(cls, warehouse: TableStore, year: int) -> PublishedStar:
         """The star with only the sales ordered in `year`. The fact's other files are never opened."""
-        return cls(ChainMap({tables.FACT.name: warehouse.of_year(tables.FACT.name, year)}, warehouse))
+        return cls(of_period(warehouse, f"ano = {year}"))
+
+    @cached_property
+    def age_bands(self) -> DataFrame:
+        return self._stored[tables.AGE_BAND.name]
 
     @cached_property
     def cities(self) -> DataFrame:

@@ -8,17 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.ages import DEFAULT_AS_OF
-from starmart.operators.declared import Table
 from starmart.operators.joins import lookup
 from starmart.operators.rows import literal_rows, row_counts, union_all
 from starmart.operators.screening import REASON
 from starmart.operators.versions import CONFLICT
 from starmart.plans.warehouse import members, tables
+from starmart.plans.warehouse.audit import VIOLATIONS, as_violations, audit_of
 from starmart.plans.warehouse.load import build_star
+from starmart.sources.layouts import Arrangement
 from starmart.sources.raw import Tables
-from starmart.sources.store import Draft, TableStore, quarantine_of
+from starmart.sources.store import Draft, quarantine_of
 
-VIOLATIONS = "violations"
 REPEATED_CUSTOMER = "repeated customer row"
 
 _JUDGED = (
@@ -33,7 +33,11 @@ _JUDGED = (
 
 
 def load_strictly(
-    feeds: Tables, draft: Draft, as_of: date = DEFAULT_AS_OF, loaded_at: datetime | None = None
+    feeds: Tables,
+    draft: Draft,
+    as_of: date = DEFAULT_AS_OF,
+    loaded_at: datetime | None = None,
+    arrangement: Arrangement | None = None,
 ) -> DataFrame:
     """Build the star in a draft, and publish it only if the feeds break no constraint.
 
@@ -41,7 +45,7 @@ def load_strictly(
     star was `published`. The violating rows go to the warehouse's audit area either way, and an earlier star
     stays as it was unless this one is published.
     """
-    build_star(feeds, draft, as_of, loaded_at)
+    build_star(feeds, draft, as_of, loaded_at, arrangement)
     audit = audit_of(draft)
     audit.replace({VIOLATIONS: _violating_rows(feeds, draft)})
     summary = _summary(draft, audit[VIOLATIONS])
@@ -53,14 +57,9 @@ def load_strictly(
     return literal_rows(draft.spark, types, [(*verdicts[table.name], clean) for table in _JUDGED])
 
 
-def audit_of(warehouse: TableStore | Draft) -> TableStore:
-    """Where the last strict load of a warehouse left its `violations`."""
-    return TableStore(warehouse.spark, f"{warehouse.folder.path}/audit")
-
-
 def _violating_rows(feeds: Tables, draft: Draft) -> DataFrame:
-    quarantines = [_as_violations(table, draft[quarantine_of(table.name)]) for table in _JUDGED]
-    return union_all([*quarantines, _as_violations(tables.CUSTOMER, _copied_customers(feeds, draft))])
+    quarantines = [as_violations(table, draft[quarantine_of(table.name)]) for table in _JUDGED]
+    return union_all([*quarantines, as_violations(tables.CUSTOMER, _copied_customers(feeds, draft))])
 
 
 def _copied_customers(feeds: Tables, draft: Draft) -> DataFrame:
@@ -71,16 +70,6 @@ def _copied_customers(feeds: Tables, draft: Draft) -> DataFrame:
     return lookup(valid, merged, "id_cliente", "left_semi").withColumn(REASON, F.lit(REPEATED_CUSTOMER))
 
 
-def _as_violations(table: Table, refused: DataFrame) -> DataFrame:
-    about = "numero_pedido" if table is tables.FACT else tables.natural_key(table)
-    return refused.selectExpr(
-        f"'{table.name}' AS tabela",
-        f"cast({about} AS string) AS chave",
-        REASON,
-        f"to_json(struct(* EXCEPT ({REASON}))) AS record",
-    )
-
-
 def _summary(draft: Draft, violations: DataFrame) -> DataFrame:
     repeated = f"{REASON} IN ('{CONFLICT}', '{REPEATED_CUSTOMER}')"
     counts = violations.groupBy("tabela").agg(

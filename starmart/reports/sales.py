@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import dates
-from starmart.functions.ages import AGE_BANDS, AGE_BUCKETS, UNKNOWN_AGE
+from starmart.functions.ages import AGE_BUCKETS, UNKNOWN_AGE
 from starmart.functions.amounts import TOTAL, total, total_or_zero
 from starmart.functions.geography import NOT_STATED
 from starmart.functions.text import sql_list
@@ -127,9 +127,9 @@ def _purchases_by_cell(star: Star) -> DataFrame:
     purchases = star.sales.groupBy("id_pedido", "id_cliente", "id_cidade", "sk_faixa_etaria", "sexo").agg(
         F.sum("quantidade").alias("units"), total("valor_liquido").alias("net")
     )
-    band = f"elt(sk_faixa_etaria, {sql_list(group.label for group in AGE_BANDS)})"
-    cell = ", ".join(f"coalesce({value}, '{NOT_STATED}')" for value in ("regiao", band, "sexo"))
-    return lookup(purchases, star.cities, "id_cidade", "left").withColumn("cell", F.expr(f"array({cell})"))
+    banded = lookup(purchases, star.age_bands, "sk_faixa_etaria", "left")
+    cell = ", ".join(f"coalesce({value}, '{NOT_STATED}')" for value in ("regiao", "descricao", "sexo"))
+    return lookup(banded, star.cities, "id_cidade", "left").withColumn("cell", F.expr(f"array({cell})"))
 
 
 def _cell_sets(purchases: DataFrame) -> DataFrame:

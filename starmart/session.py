@@ -51,6 +51,8 @@ STARTUP_DEFAULTS = {
 
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _INPUT_BYTES_PER_PARTITION = 64 << 20
+_PIECE_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_PARTITIONS_OF_A_LARGE_INPUT = 64
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -72,11 +74,14 @@ def prepare(spark: SparkSession) -> SparkSession:
 def size_shuffles(spark: SparkSession, *folders: str) -> None:
     """Start each shuffle with enough partitions for the input in `folders`. Spark merges those that stay small.
 
-    The number is only ever raised.
+    The number is only ever raised. For a large input so is the default size of a split partition's pieces, since it is
+    also the size of the files that partitioned tables are written in.
     """
     needed = sum(Folder(spark, folder).size() for folder in folders) // _INPUT_BYTES_PER_PARTITION
     if needed > shuffle_partitions(spark):
         spark.conf.set(_INITIAL_PARTITIONS, needed)
+    if needed >= _PARTITIONS_OF_A_LARGE_INPUT and spark.conf.get(_PIECE_SIZE, None) == RUNTIME_DEFAULTS[_PIECE_SIZE]:
+        spark.conf.set(_PIECE_SIZE, "128m")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

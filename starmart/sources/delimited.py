@@ -1,12 +1,18 @@
-"""The feed file format: UTF-8, one header line, fields separated by `;`, no quoting, empty for null."""
+"""The feed file format: one header line, fields separated by `;`, no quoting, empty for null."""
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Iterable
+from functools import lru_cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starmart.operators.rows import literal_rows
+from starmart.operators.screening import REASON
 from starmart.sources.feeds import Feed
+from starmart.sources.files import Folder
 
 SEPARATOR = ";"
 BAD_LINE = "bad_line"
@@ -14,21 +20,30 @@ BAD_LINE = "bad_line"
 # Spark cannot switch quoting off: an empty `quote` only makes NUL the quote character. No line can hold a line
 # feed, so naming that one leaves every character of the data without a special meaning.
 _FORMAT = {"sep": SEPARATOR, "header": True, "quote": "\n", "escape": "\n", "comment": "\n"}
+_SPLIT_BITS = range(21, 28)
 
 
-def read_feed(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
-    """Read a feed's file, or folder of files, by position and as text.
+def read_feed(spark: SparkSession, feed: Feed, folder: str, encoding: str = "utf-8") -> DataFrame:
+    """Read a feed's file, or folder of files, once, by position and as text.
 
-    A byte order mark and either line ending are accepted. A line with too few or too many fields is returned
-    whole in the extra column `bad_line`; only an empty line gives no row. Spark counts the fields only if all
-    columns are read, so land the result before selecting from it.
+    `encoding` is UTF-8 or an extension of ASCII with one byte per character, such as `windows-1252`. A byte order mark
+    and either line ending are accepted. Only the first line of each file and empty lines give no row. A line with too
+    few or too many fields, or with bytes that the encoding does not have, is returned whole in `bad_line`, with a
+    `reason`. The latter is shown as Latin-1, so encoding it that way gives back its bytes.
     """
-    path = f"{folder}/{feed.file_name}"
-    reader = spark.read.schema(f"{feed.schema}, {BAD_LINE} string")
-    parsed = reader.options(**_FORMAT, columnNameOfCorruptRecord=BAD_LINE).csv(path)
-    # The CSV reader skips lines of only spaces and control characters, and the text reader cannot skip a header.
-    blank = spark.read.text(path).where(r"value < '!' AND value RLIKE r'^[\x00-\x20]+\z'").toDF(BAD_LINE)
-    return parsed.unionByName(blank, allowMissingColumns=True)
+    lines = _data_lines(spark, f"{folder}/{feed.file_name}")
+    decoded = lines.select("value", _decoded(F.col("value"), encoding).alias("line"))
+    cut = decoded.selectExpr("*", f"split(line, '{SEPARATOR}') AS fields")
+    judged = cut.selectExpr(
+        "*",
+        f"""CASE WHEN line IS NULL THEN 'not {codecs.lookup(encoding).name}'
+                 WHEN size(fields) != {len(feed.columns)} THEN 'wrong field count' END AS {REASON}""",
+    )
+    return judged.selectExpr(
+        *(f"if({REASON} IS NULL AND fields[{i}] != '', fields[{i}], NULL) AS {x}" for i, x in enumerate(feed.columns)),
+        f"if({REASON} IS NULL, NULL, coalesce(line, decode(binary(value), 'ISO-8859-1'))) AS {BAD_LINE}",
+        REASON,
+    )
 
 
 def written_line(fields: Iterable[str]) -> str:
@@ -41,3 +56,39 @@ def write_feed(rows: DataFrame, feed: Feed, folder: str) -> None:
     fields = (rf"regexp_replace({name}, '[{SEPARATOR}\r\n]', ' ') AS {name}" for name in feed.columns)
     verbatim = {"emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     rows.selectExpr(*fields).write.options(**_FORMAT, **verbatim).csv(f"{folder}/{feed.file_name}")
+
+
+def _data_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines after each file's first, undecoded. Spark's CSV reader would replace bad bytes and skip blank lines."""
+    per_core = Folder(spark, path).size() // spark.sparkContext.defaultParallelism
+    reader = _reading_session(spark, 1 << min(max(per_core.bit_length(), _SPLIT_BITS[0]), _SPLIT_BITS[-1])).read
+    first_of_task = "monotonically_increasing_id() = shiftleft(bigint(spark_partition_id()), 33)"
+    marked = reader.text(path).selectExpr("value", f"{first_of_task} AND _metadata.file_block_start = 0 AS header")
+    lines = marked.where("NOT header AND value != ''").select("value")
+    # A union belongs to the session of its first table, while a scan stays split as its own session says.
+    return literal_rows(spark, {"value": "string"}, []).union(lines)
+
+
+@lru_cache(maxsize=32)
+def _reading_session(spark: SparkSession, split_bytes: int) -> SparkSession:
+    """A session in which no task reads more than one split, so that a file's first line is a task's first row."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if not name.startswith("spark."):
+            session.conf.set(name, value)
+    for name in ("maxPartitionBytes", "openCostInBytes"):
+        session.conf.set(f"spark.sql.files.{name}", split_bytes)
+    session.conf.set("spark.sql.files.maxPartitionNum", 2**31 - 1)
+    return session
+
+
+def _decoded(line: Column, encoding: str) -> Column:
+    """The text that a line's bytes stand for, or null."""
+    if codecs.lookup(encoding).name in ("utf-8", "utf-8-sig"):
+        return F.try_validate_utf8(line)
+    latin = bytes(range(256)).decode("latin-1")
+    meant = "".join(bytes([code]).decode(encoding, "replace") for code in range(256))
+    if meant[:128] != latin[:128] or meant != bytes(range(256)).decode(encoding, "replace"):
+        raise ValueError(f"{encoding} is neither UTF-8 nor an extension of ASCII with one byte per character")
+    text = F.translate(F.decode(line.cast("binary"), "ISO-8859-1"), latin[128:], meant[128:])
+    return F.when(~text.contains("\N{REPLACEMENT CHARACTER}"), text)

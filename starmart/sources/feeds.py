@@ -137,8 +137,8 @@ MASTER_EXTRACTS = "cadastros_recarga"
 EXTRACT_ORDER = ("extraido_em", "id_recarga")
 # Order lines that were keyed in by hand and wait for review. No load reads them.
 KEYED_LINES = "itens_digitados"
-# Staged transactions may have their order id a second time, as a number by which their files are sorted.
-ORDER_KEY = "order_key"
+# Transactions that are staged by order have their order id a second time, as a number, and the block that holds them.
+ORDER_KEY, ORDER_BLOCK = "order_key", "order_block"
 
 SCHEMAS = {
     **{feed.name: feed.schema for feed in ALL_FEEDS},

@@ -17,6 +17,11 @@ class Folder:
         self.path = path.rstrip("/")
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._file_system = self._path_class(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._qualified = self._file_system.makeQualified(self._path_class(path)).toString().rstrip("/")
+
+    def address(self, name: str) -> str:
+        """The full path of a file or subfolder, which means the same from any working directory."""
+        return f"{self._qualified}/{name}"
 
     def exists(self, name: str) -> bool:
         return self._file_system.exists(self._locate(name))

@@ -1,4 +1,4 @@
-"""What a release says about a table: its columns, and the folders that hold its rows."""
+"""What a release says about a table: its columns, how its files are arranged, and where each partition lies."""
 
 from __future__ import annotations
 
@@ -6,27 +6,28 @@ from dataclasses import dataclass
 
 
 @dataclass(frozen=True)
-class Part:
-    """The folders of one write, made of so many `additions`.
+class Arrangement:
+    """A folder for each value of the whole numbers `partition_by`, and in it so many `buckets` by `bucket_by`."""
 
-    If it `replaces` anything, those are the folders which list the keys whose rows in earlier parts are outdated.
-    """
-
-    folders: tuple[str, ...]
-    replaces: tuple[str, ...] = ()
-    additions: int = 0
+    partition_by: tuple[str, ...] = ()
+    bucket_by: str | None = None
+    buckets: int = 0
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's column types, its parts in the order written, its patch key, and its last serial number."""
+    """`folders` has the folder of each partition, such as `order_year=2024`, or of `""` if the table has none."""
 
     types: dict[str, str]
-    parts: tuple[Part, ...] = ()
-    key: tuple[str, ...] = ()
+    arrangement: Arrangement
+    folders: dict[str, str]
     last_serial: int = 0
 
+    @property
+    def schema(self) -> str:
+        return ", ".join(f"`{column}` {data_type}" for column, data_type in self.types.items())
+
     @classmethod
     def from_dict(cls, saved: dict) -> Layout:
-        parts = (Part(tuple(part["folders"]), tuple(part["replaces"]), part["additions"]) for part in saved["parts"])
-        return cls(saved["types"], tuple(parts), tuple(saved["key"]), saved["last_serial"])
+        arrangement = saved["arrangement"] | {"partition_by": tuple(saved["arrangement"]["partition_by"])}
+        return cls(**saved | {"arrangement": Arrangement(**arrangement)})

@@ -44,9 +44,14 @@ def open_folder(spark: SparkSession, folder: str) -> Tables:
 
 
 def query_input(spark: SparkSession, folder: str) -> Tables:
-    """`open_folder` for a named query. As an entry point, that also sets the session up for its input."""
-    size_shuffles(prepare(spark), folder)
-    return open_folder(spark, folder)
+    """`open_folder` for a named query. As an entry point, that also sets the session up for each table read."""
+    tables = open_folder(prepare(spark), folder)
+
+    def open_table(name: str) -> DataFrame:
+        size_shuffles(spark, f"{folder}/{name}.parquet")
+        return tables[name]
+
+    return LazyTables(SCHEMAS, open_table)
 
 
 def open_database(spark: SparkSession, database: str) -> Tables:
@@ -78,9 +83,10 @@ def _as_declared(field: StructField, found_type: str) -> str:
             value = f"date_format({value}, 'dd/MM/yyyy')"
         elif found_type.startswith(("float", "double", "decimal")):
             # Plain digits without trailing zeros: neither 1.0E7 nor 2.0 would read as a count. A number that has no
-            # such form, like NaN, keeps its own text and is unreadable.
+            # such form, like NaN or 1e-19, keeps its own text and is unreadable.
             plain = f"string({value})"
             if not found_type.startswith("decimal"):
-                plain = f"coalesce(string(try_cast({plain} AS decimal(38,18))), {plain})"
+                digits = f"string(try_cast({plain} AS decimal(38,18)))"
+                plain = f"if({found_type}({digits}) = {value}, {digits}, {plain})"
             value = f"regexp_replace({plain}, '(?:[.]|([.][0-9]*[1-9]))0+$', '$1')"
     return f"cast({value} AS {field.dataType.simpleString()}) AS {field.name}"

@@ -1,23 +1,24 @@
 """Publishing several Parquet tables at once.
 
 Overwriting a Parquet folder is not atomic, and Spark cannot overwrite one that the same job reads. So every
-write goes to a new folder, and a numbered release file says which folders make up which table:
+write goes to a new folder, and a numbered release file says where each table, or each of its partitions, lies:
 
-    <root>/_releases/0000000002.json       the highest number is the published state
-    <root>/_drafts/<release>-<run id>/     the tables that a restartable run has finished
-    <root>/_databases/<name>               a catalog database whose views follow the releases
-    <root>/<table>/<unique name>/          Parquet files, for some tables in one subfolder per year
+    <root>/_releases/0000000002.json            the highest number is the published state
+    <root>/_drafts/<release>-<run id>/          the tables that a restartable run has finished
+    <root>/_databases/<name>                    a catalog database whose tables follow the releases
+    <root>/<table>/version=<id>/refused=false/  Parquet files or partitions; `refused=true` holds its quarantine
 
-Readers see one release or the next, never a mixture. Output of a failed run is named by no release and is
-never read. Nothing is deleted here, so a running report keeps its files; `unused_folders` lists what a
-retention job may remove. A store expects one writer at a time.
+A table is always a plain Parquet scan, which Spark prunes; changing some rows exchanges their partitions. Readers see
+one release or the next, never a mixture. Output of a failed run is named by no release and is never read. Nothing is
+deleted here, so a running report keeps its files; `unused_folders` lists what a retention job may remove. A store
+expects one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, replace
 from functools import partial
 
@@ -26,20 +27,16 @@ from pyspark.sql import functions as F
 
 from starmart.operators.rows import literal_rows
 from starmart.operators.screening import REASON
-from starmart.operators.upsert import overlay
 from starmart.parallel import run_together
-from starmart.sources import views
+from starmart.sources import metastore
 from starmart.sources.files import Folder
-from starmart.sources.layouts import Layout, Part
+from starmart.sources.layouts import Arrangement, Layout
 from starmart.sources.scratch import scratch_path
 
 QUARANTINE_PREFIX = "quarantine_"
-# Rows that are written with this column are partitioned by it. It does not become a column of the table.
-YEAR = "order_year"
+# Rows that are written with one of these columns are partitioned by it. Only `table` and the catalog show them.
+YEAR, RELEASE = "order_year", "added_in_release"
 
-# This many additions are folded into one folder, this many of those into one again, and so on. A table that a
-# stream adds to then has few folders, and no batch has to rewrite all of it.
-_FOLD_AT = 8
 # It is the release that says a folder is complete, so a marker file in it would only cost another write.
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
@@ -49,16 +46,19 @@ def quarantine_of(table: str) -> str:
     return QUARANTINE_PREFIX + table
 
 
-class _StoredTables(Mapping[str, DataFrame]):
-    def __init__(self, spark: SparkSession, folder: Folder, layouts: Mapping[str, Layout]) -> None:
+class StoredTables(Mapping[str, DataFrame]):
+    """The tables of one release, published or not, by name."""
+
+    def __init__(self, spark: SparkSession, folder: Folder, layouts: Mapping[str, Layout], release: int) -> None:
         self.spark = spark
         self.folder = folder
         self.layouts = dict(layouts)
+        self.release = release
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self.layouts:
             raise KeyError(f"{self.folder.path} has no table {name}")
-        return self._read(self.layouts[name])
+        return self._read(self.layouts[name], YEAR, RELEASE)
 
     def __contains__(self, name: object) -> bool:
         return name in self.layouts
@@ -69,42 +69,36 @@ class _StoredTables(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self.layouts)
 
+    def table(self, name: str) -> DataFrame:
+        """The table with all its partition columns."""
+        return self._read(self.layouts[name])
+
     def of_year(self, name: str, year: int) -> DataFrame:
-        """One year of a table that is partitioned by `YEAR`. No file of another year is opened."""
-        layout = self.layouts[name]
-        return self._read(replace(layout, parts=tuple(_with_years(part, year.__eq__) for part in layout.parts)))
+        """One year of a table that is partitioned by `YEAR`."""
+        return self.table(name).where(F.col(YEAR) == year).drop(YEAR)
 
     def last_serial(self, name: str) -> int:
         """The highest number that the table's serial column has ever held, or 0. This reads no row."""
         return self.layouts[name].last_serial
 
-    def _read(self, layout: Layout, dated: bool = False) -> DataFrame:
-        def scan(*parts: Part) -> DataFrame:
-            folders = [folder for part in parts for folder in part.folders]
-            year = f"regexp_extract(_metadata.file_path, '{YEAR}=([0-9]+)/[^/]*$')" if folders else "NULL"
-            rows = self._scan(layout.types, folders)
-            return rows.selectExpr("*", f"int({year}) AS {YEAR}") if dated else rows
-
-        replaced = {i: self._keys(layout, [part]) for i, part in enumerate(layout.parts) if i and part.replaces}
-        return overlay(list(map(scan, layout.parts)), replaced) if replaced else scan(*layout.parts)
-
-    def _keys(self, layout: Layout, patches: Sequence[Part]) -> DataFrame:
-        folders = [folder for part in patches for folder in part.replaces]
-        return self._scan({name: layout.types[name] for name in layout.key}, folders)
-
-    def _scan(self, types: Mapping[str, str], folders: Sequence[str]) -> DataFrame:
-        if not folders:
+    def _read(self, layout: Layout, *hidden: str) -> DataFrame:
+        types = {column: data_type for column, data_type in layout.types.items() if column not in hidden}
+        paths = [f"{self.folder.path}/{folder}" for folder in layout.folders.values()]
+        if not paths:
             return literal_rows(self.spark, types, [])
-        schema = ", ".join(f"`{column}` {data_type}" for column, data_type in types.items())
-        return self.spark.read.schema(schema).parquet(*(f"{self.folder.path}/{name}" for name in folders))
+        if layout.arrangement.buckets:
+            return metastore.read_bucketed(self.spark, self.folder, layout).selectExpr(*types)
+        if not layout.arrangement.partition_by:
+            return self.spark.read.schema(layout.schema).parquet(*paths)
+        reader = self.spark.read.schema(layout.schema).option("basePath", paths[0].rpartition("/version=")[0])
+        return reader.parquet(*paths).selectExpr(*types)
 
 
-class TableStore(_StoredTables):
+class TableStore(StoredTables):
     """The published tables under `root`, by name, as of the release that was current when it was opened."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, Folder(spark, root), {})
-        self.release = 0
+        super().__init__(spark, Folder(spark, root), {}, release=0)
         if releases := self.folder.list("_releases"):
             tables = json.loads(self.folder.read_text(f"_releases/{releases[-1]}"))
             self.layouts = {name: Layout.from_dict(layout) for name, layout in tables.items()}
@@ -137,35 +131,50 @@ class TableStore(_StoredTables):
 
     def create_views(self, prefix: str = "") -> None:
         """Make the tables available to `spark.sql` in this session."""
-        for name, rows in self.items():
-            rows.createOrReplaceTempView(prefix + name)
+        for name in self:
+            self.table(name).createOrReplaceTempView(prefix + name)
 
-    def register(self, database: str) -> None:
-        """Show the tables as views in a catalog `database`, such as `dw.fato_vendas`, now and after every release.
+    def register(self, database: str, only: Sequence[str] = ()) -> None:
+        """Enter the tables in a catalog `database`, such as `dw.fato_vendas`, now and after every release.
 
-        Views are replaced one by one; a reader who needs all tables from one release should open the store instead.
+        `only` names the tables to enter, each with its quarantine; the first call for a database fixes them. Entries
+        are replaced one by one, so a reader who needs all tables from one release should open the store instead.
         """
-        views.show(self.spark, database, self.folder.path, self.layouts)
         if not self.folder.exists(f"_databases/{database}"):
-            self.folder.create_text(f"_databases/{database}", "")
+            self._enter(database, only, self.layouts)
+            self.folder.create_text(f"_databases/{database}", "\n".join(only))
+        self._update_catalog(self.layouts)
 
     def unused_folders(self) -> list[str]:
         """The tables' folders that this release does not read: older versions, and unpublished output."""
-        parts = [part for layout in self.layouts.values() for part in layout.parts]
-        read = (name for part in parts for name in (*part.folders, *part.replaces))
-        used = {"/".join(name.split("/")[:2]) for name in read}
-        written = (f"{table}/{name}" for table in self for name in self.folder.list(table))
+        used = {"/".join(name.split("/")[:2]) for layout in self.layouts.values() for name in layout.folders.values()}
+        tables = sorted({name.removeprefix(QUARANTINE_PREFIX) for name in self})
+        written = (f"{table}/{name}" for table in tables for name in self.folder.list(table))
         return [f"{self.folder.path}/{name}" for name in written if name not in used]
 
+    def _advance(self, layouts: Mapping[str, Layout], release: int) -> None:
+        tables = {name: asdict(layout) for name, layout in sorted(layouts.items())}
+        self.folder.create_text(f"_releases/{release:010d}.json", json.dumps(tables, indent=1))
+        before, self.layouts, self.release = self.layouts, dict(layouts), release
+        self._update_catalog(dict.fromkeys(before) | self.layouts)
 
-class Draft(_StoredTables):
-    """The next release of a store. It changes each table at most once and reads its own changes."""
+    def _update_catalog(self, layouts: Mapping[str, Layout | None]) -> None:
+        for database in self.folder.list("_databases"):
+            self._enter(database, self.folder.read_text(f"_databases/{database}").split(), layouts)
+
+    def _enter(self, database: str, only: Sequence[str], layouts: Mapping[str, Layout | None]) -> None:
+        wanted = {name: x for name, x in layouts.items() if not only or name.removeprefix(QUARANTINE_PREFIX) in only}
+        metastore.publish(self.spark, database, self.folder, wanted)
+
+
+class Draft(StoredTables):
+    """The next release of the store that is `published`. It changes each table at most once and reads its changes."""
 
     def __init__(self, store: TableStore, layouts: Mapping[str, Layout], run_id: str | None) -> None:
-        super().__init__(store.spark, store.folder, layouts)
-        self._store = store
-        self._release = store.release + 1
-        self._journal = f"_drafts/{self._release:010d}-{run_id}" if run_id else None
+        super().__init__(store.spark, store.folder, layouts, store.release + 1)
+        self.published = store
+        self._inherited = {folder for layout in layouts.values() for folder in layout.folders.values()}
+        self._journal = f"_drafts/{self.release:010d}-{run_id}" if run_id else None
         self._taken_over = self._read_journal()
         self._written: set[str] = set()
         self.layouts.update(self._taken_over)
@@ -175,80 +184,75 @@ class Draft(_StoredTables):
         """The tables that this run has written, before or since a restart."""
         return {*self._taken_over, *self._written}
 
-    def replace(self, name: str, rows: DataFrame, serial: str | None = None) -> None:
-        """Make `rows` the whole table. The highest value of the column `serial` is recorded as its `last_serial`."""
-        rows, highest = _watched(rows, serial)
-        self._change(name, lambda: Layout(_types(rows), (Part(self._write(name, rows)),), last_serial=highest()))
-
-    def replace_year(self, name: str, rows: DataFrame, year: int) -> None:
-        """Swap the folder of one `year` for `rows`, which have that `YEAR`, and leave the others as they are."""
-        layout = self.layouts.get(name, Layout(_types(rows)))
-        others = [rest for part in layout.parts if (rest := _with_years(part, year.__ne__)).folders]
-        self._change(name, lambda: replace(layout, parts=(*others, Part(self._write(name, rows)))))
+    def replace(self, name: str, rows: DataFrame, arrangement: Arrangement | None = None) -> None:
+        """Make `rows` the whole table."""
+        self._change(name, lambda: self._filled(name, _empty_layout(rows, arrangement), rows))
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """`replace` several tables side by side."""
         run_together(self.spark, [partial(self.replace, name, rows) for name, rows in tables.items()])
 
-    def replace_screened(self, name: str, rows: DataFrame, columns: Sequence[str]) -> None:
+    def replace_screened(
+        self,
+        name: str,
+        rows: DataFrame,
+        columns: Sequence[str],
+        arrangement: Arrangement | None = None,
+        serial: str | None = None,
+    ) -> None:
         """Replace a table and its quarantine in a single pass over `rows`.
 
-        Rows without a reason become the table, with `columns`. The others become its quarantine.
+        Rows without a reason become the table, with `columns`. The others become its quarantine. The highest value
+        of the column `serial` is recorded as the table's `last_serial`.
         """
         if {name, quarantine_of(name)} <= self._taken_over.keys():
             return
-        types = _types(rows)
-        folders = self._write(name, rows.withColumn("accepted", F.isnull(REASON)), "accepted")
-
-        def half(subfolder: str, kept: Iterable[str]) -> Layout:
-            own = tuple(folder for folder in folders if subfolder in folder.split("/"))
-            return Layout({column: types[column] for column in kept}, (Part(own),))
-
-        self._change(quarantine_of(name), lambda: half("accepted=false", types))
-        self._change(name, lambda: half("accepted=true", columns))
-
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add `rows` to the table, creating it if need be."""
-        self._change(name, lambda: self._extended(name, rows, (), lambda: Part(self._write(name, rows), additions=1)))
-
-    def patch(
-        self, name: str, rows: DataFrame, key: Sequence[str], keys: DataFrame | None = None, serial: str | None = None
+        whole, version = _empty_layout(rows, arrangement), _new_version(name)
+        rows, highest = _watched(rows.withColumn("refused", F.isnotnull(REASON)), serial)
+        levels = whole.arrangement.partition_by
+        self._write(rows, version, replace(whole.arrangement, partition_by=("refused", *levels)))
+        kept = {column: whole.types[column] for column in (*columns, *levels)}
+        self._change(quarantine_of(name), lambda: self._with_folders(whole, f"{version}/refused=true"))
+        accepted = replace(whole, types=kept, last_serial=highest())
+        self._change(name, lambda: self._with_folders(accepted, f"{version}/refused=false"))
+
+    def exchange(
+        self, name: str, rows: DataFrame, arrangement: Arrangement | None = None, serial: str | None = None
     ) -> None:
-        """Make `rows` the only rows for their values of `key`, without rewriting the rest of the table.
-
-        Where a key can also lose all its rows, `keys` lists every key that is restated. Reading a patched table
-        costs a join with the restated keys until the table is next replaced.
-        """
-        rows, highest = _watched(rows, serial)
+        """Make `rows` the whole content of the partitions that they fall in. `arrangement` is for a new table."""
+        layout = self.layouts.get(name) or _empty_layout(rows, arrangement)
+        if layout.types != dict(rows.dtypes) or not layout.arrangement.partition_by:
+            raise ValueError(f"{name} has the columns {layout.types}, and takes no partitions of {dict(rows.dtypes)}")
+        self._change(name, lambda: self._filled(name, layout, rows, serial))
 
-        def write() -> Part:
-            both = [rows] if keys is None else [rows, keys]
-            folders = run_together(self.spark, [partial(self._write, name, table) for table in both])
-            return Part(folders[0], replaces=folders[-1], additions=1)
-
-        def patched() -> Layout:
-            layout = self._extended(name, rows, tuple(key), write)
-            return replace(layout, last_serial=max(layout.last_serial, highest()))
+    def replace_year(self, name: str, rows: DataFrame, year: int) -> None:
+        """`exchange` the partition of one `year`, even for no rows."""
+        layout = self.layouts.get(name) or _empty_layout(rows)
+        others = {partition: folder for partition, folder in layout.folders.items() if partition != f"{YEAR}={year}"}
+        self._change(name, lambda: self._filled(name, replace(layout, folders=others), rows))
 
-        self._change(name, patched)
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add `rows` as one more partition. A table that is absent is created, and a plain one partitioned once."""
+        added, layout = rows.withColumn(RELEASE, F.lit(self.release)), self.layouts.get(name)
+        if layout and not layout.arrangement.partition_by and layout.types == dict(rows.dtypes):
+            self.replace(name, self[name].withColumn(RELEASE, F.lit(0)).unionByName(added))
+            self._inherited.add(self.layouts[name].folders.get(f"{RELEASE}=0"))
+        else:
+            self.exchange(name, added)
 
     def empty(self, name: str) -> None:
         """Leave the table with its columns and no rows."""
-        self._change(name, lambda: Layout(self.layouts[name].types))
+        self._change(name, lambda: replace(self.layouts[name], folders={}))
 
     def added(self, name: str) -> DataFrame:
         """The rows that this draft wrote to the table."""
         layout = self.layouts[name]
-        return self._scan(layout.types, layout.parts[-1].folders if layout.parts and name in self.finished else ())
+        own = {partition: folder for partition, folder in layout.folders.items() if folder not in self._inherited}
+        return self._read(replace(layout, folders=own), YEAR, RELEASE)
 
     def publish(self) -> None:
         """Make all changes visible at once. Fails if another writer has published since the draft began."""
-        tables = {name: asdict(layout) for name, layout in sorted(self.layouts.items())}
-        self.folder.create_text(f"_releases/{self._release:010d}.json", json.dumps(tables, indent=1))
-        dropped = self._store.layouts.keys() - self.layouts.keys()
-        self._store.layouts, self._store.release = dict(self.layouts), self._release
-        for database in self.folder.list("_databases"):
-            views.show(self.spark, database, self.folder.path, self.layouts, dropped)
+        self.published._advance(self.layouts, self.release)
 
     def _change(self, name: str, write: Callable[[], Layout]) -> None:
         if name in self._written:
@@ -265,41 +269,35 @@ class Draft(_StoredTables):
         entries = {name: self.folder.read_text(f"{self._journal}/{name}") for name in names}
         return {name: Layout.from_dict(json.loads(entry)) for name, entry in entries.items()}
 
-    def _extended(self, name: str, rows: DataFrame, key: tuple[str, ...], write: Callable[[], Part]) -> Layout:
-        types = _types(rows)
-        layout = self.layouts.get(name, Layout(types))
-        if layout.types != types:
-            raise ValueError(f"{name} has the columns {layout.types}, not {types}")
-        if key and layout.key and key != layout.key:
-            raise ValueError(f"{name} is patched by {layout.key}, not by {key}")
-        earlier = self._folded(name, layout, dated=YEAR in rows.columns)
-        return replace(layout, parts=(*earlier, write()), key=key or layout.key)
-
-    def _folded(self, name: str, layout: Layout, dated: bool) -> tuple[Part, ...]:
-        parts = layout.parts
-        while len(last := parts[-_FOLD_AT:]) == _FOLD_AT and len({part.additions for part in last}) == 1:
-            patches = [part for part in last if part.replaces]
-            replaces = self._write(name, self._keys(layout, patches).distinct()) if patches else ()
-            folders = self._write(name, self._read(replace(layout, parts=last), dated))
-            parts = (*parts[:-_FOLD_AT], Part(folders, replaces, sum(part.additions for part in last)))
-        return parts
-
-    def _write(self, name: str, rows: DataFrame, *partition_by: str) -> tuple[str, ...]:
-        """Write a new folder, and return the folders in it that hold the files."""
-        levels = [*partition_by, *({YEAR} & set(rows.columns))]
-        folders = [f"{name}/{uuid.uuid4().hex}"]
-        rows.write.options(**_WRITE_OPTIONS).parquet(f"{self.folder.path}/{folders[0]}", partitionBy=levels)
-        for _ in levels:
+    def _filled(self, name: str, layout: Layout, rows: DataFrame, serial: str | None = None) -> Layout:
+        folder = f"{_new_version(name)}/refused={str(name.startswith(QUARANTINE_PREFIX)).lower()}"
+        rows, highest = _watched(rows, serial)
+        self._write(rows, folder, layout.arrangement)
+        return self._with_folders(replace(layout, last_serial=max(layout.last_serial, highest())), folder)
+
+    def _write(self, rows: DataFrame, folder: str, arrangement: Arrangement) -> None:
+        writer, key = rows.write.options(**_WRITE_OPTIONS).partitionBy(*arrangement.partition_by), arrangement.bucket_by
+        if arrangement.buckets:
+            filtered = {f"parquet.bloom.filter.enabled#{key}": True, "parquet.bloom.filter.adaptive.enabled": True}
+            writer = writer.options(**filtered).bucketBy(arrangement.buckets, key).sortBy(key)
+            metastore.write_bucketed(self.spark, writer, self.folder.address(folder))
+        else:
+            writer.parquet(f"{self.folder.path}/{folder}")
+
+    def _with_folders(self, layout: Layout, written: str) -> Layout:
+        folders = [written] if self.folder.exists(written) else []
+        for _ in layout.arrangement.partition_by:
             folders = [f"{parent}/{child}" for parent in folders for child in self.folder.list(parent)]
-        return tuple(folders)
+        return replace(layout, folders=layout.folders | {folder[len(written) + 1 :]: folder for folder in folders})
 
 
-def _types(rows: DataFrame) -> dict[str, str]:
-    return {column: data_type for column, data_type in rows.dtypes if column != YEAR}
+def _empty_layout(rows: DataFrame, arrangement: Arrangement | None = None) -> Layout:
+    types = dict(rows.dtypes)
+    return Layout(types, arrangement or Arrangement(tuple(name for name in (YEAR, RELEASE) if name in types)), {})
 
 
-def _with_years(part: Part, wanted: Callable[[int], bool]) -> Part:
-    return replace(part, folders=tuple(name for name in part.folders if wanted(int(name.rpartition(f"{YEAR}=")[2]))))
+def _new_version(name: str) -> str:
+    return f"{name.removeprefix(QUARANTINE_PREFIX)}/version=v{uuid.uuid4().hex}"
 
 
 def _watched(rows: DataFrame, serial: str | None) -> tuple[DataFrame, Callable[[], int]]:

@@ -10,17 +10,18 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starmart.parallel import run_together
 from starmart.plans.presentation import masters, tables
-from starmart.plans.staging import intake
+from starmart.plans.staging import by_order, intake
 from starmart.plans.warehouse import sales
 from starmart.sources.feeds import EXTRACT_ORDER
 from starmart.sources.raw import Tables
-from starmart.sources.scratch import materialize, materialize_all
+from starmart.sources.scratch import materialize
 from starmart.sources.store import Draft, TableStore, quarantine_of
+from starmart.streaming.live import LiveTable
 from starmart.streaming.sink import publish_each_batch, stored_batch
 
-SALES_LINES = "sales_lines"
-CUSTOMERS = tables.CUSTOMER.name
-REFUSED_EXTRACTS = quarantine_of(f"{CUSTOMERS}_later")
+SALES_LINES = LiveTable("sales_lines", ("id_pedido",))
+CUSTOMERS = LiveTable(tables.CUSTOMER.name, (tables.CUSTOMER.key,))
+REFUSED_EXTRACTS = LiveTable(quarantine_of(f"{CUSTOMERS.name}_later"), ("id_recarga",))
 
 
 def file_intake(file_drops: DataFrame, staging: TableStore) -> DataStreamWriter:
@@ -32,16 +33,17 @@ def sales_lines(file_drops: DataFrame, store: TableStore) -> DataStreamWriter:
     """Keep priced sales lines current while the parts of an order arrive in separate files.
 
     Every received line stays staged, so it is there when its header comes. After each batch the orders that it
-    mentions are computed again from all their rows, for which only the pages near them are read.
+    mentions are computed again from all their rows, for which only the blocks that hold them are read.
     """
 
     def restate(draft: Draft, batch: DataFrame) -> None:
-        affected = materialize(intake.order_ids(intake.take_in(draft, batch)), "orders")
-        restated = sales.sales_lines(materialize_all(intake.of_orders(intake.all_received(draft), affected)))
+        new = intake.take_in(draft, batch)
+        steps = [partial(materialize, intake.order_ids(new), "orders"), partial(by_order.add, draft, new)]
+        affected, _ = run_together(store.spark, steps)
         # Rows are only ever added to the feeds, so an order that had sales lines still has some.
-        draft.patch(SALES_LINES, restated, ["id_pedido"])
+        SALES_LINES.record(draft, sales.sales_lines(by_order.of_orders(draft, affected)))
 
-    return publish_each_batch(file_drops, store, SALES_LINES, restate)
+    return publish_each_batch(file_drops, store, SALES_LINES.name, restate)
 
 
 def seed_customers(raw: Tables, store: TableStore) -> None:
@@ -49,7 +51,7 @@ def seed_customers(raw: Tables, store: TableStore) -> None:
     records = masters.CUSTOMERS.snapshot(raw)
     undated = ("cast(NULL AS timestamp) AS extraido_em", "cast(NULL AS bigint) AS id_recarga")
     members = masters.CUSTOMERS.members(records.accepted).selectExpr(*tables.CUSTOMER.columns, *undated)
-    store.replace({CUSTOMERS: members, quarantine_of(CUSTOMERS): records.quarantined()})
+    store.replace({CUSTOMERS.name: members, quarantine_of(CUSTOMERS.name): records.quarantined()})
 
 
 def customer_upserts(extracts: DataFrame, store: TableStore) -> DataStreamWriter:
@@ -58,10 +60,10 @@ def customer_upserts(extracts: DataFrame, store: TableStore) -> DataStreamWriter
     The latest extract of each customer is kept in Spark's state store, so an older one that comes later changes
     nothing, and a batch writes the customers that it mentions without reading the dimension.
     """
-    store.require(CUSTOMERS)
+    store.require(CUSTOMERS.name)
     key = tables.CUSTOMER.key
     screened = masters.CUSTOMERS.valid(extracts)
-    member = F.struct(*store[CUSTOMERS].columns).alias("member")
+    member = F.struct(*store[CUSTOMERS.name].columns).alias("member")
     offered = masters.CUSTOMERS.members(screened.accepted).select(key, member)
     # A refused extract passes through the same aggregate under its serial number, which also folds its copies.
     refused = screened.quarantined().select("id_recarga", F.struct("*").alias("refused"))
@@ -72,12 +74,7 @@ def customer_upserts(extracts: DataFrame, store: TableStore) -> DataStreamWriter
     def upsert(draft: Draft, batch: DataFrame) -> None:
         changed = stored_batch(batch, store)
         members, refusals = (changed.dropna(subset=name).select(f"{name}.*") for name in ("member", "refused"))
-        run_together(
-            store.spark,
-            [
-                partial(draft.patch, CUSTOMERS, members, [key]),
-                partial(draft.patch, REFUSED_EXTRACTS, refusals, ["id_recarga"]),
-            ],
-        )
-
-    return publish_each_batch(current, store, CUSTOMERS, upsert)
+        writes = [partial(CUSTOMERS.record, draft, members), partial(REFUSED_EXTRACTS.record, draft, refusals)]
+        run_together(store.spark, writes)
+
+    return publish_each_batch(current, store, CUSTOMERS.name, upsert)

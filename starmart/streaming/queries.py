@@ -29,7 +29,7 @@ def stream_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(spark, query_input(spark, data_dir), [FILE_DROPS])
     store = TableStore.temporary(spark, "sales")
     replay.through(loads.sales_lines(replay.streams[FILE_DROPS], store))
-    return store[loads.SALES_LINES]
+    return loads.SALES_LINES.settle(store)
 
 
 def stream_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def stream_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore.temporary(spark, "customers")
     loads.seed_customers(raw, store)
     replay.through(loads.customer_upserts(replay.streams[CUSTOMER_EXTRACTS], store))
-    return store[loads.CUSTOMERS]
+    return loads.CUSTOMERS.settle(store)
 
 
 def stream_product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def stream_product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(spark, feeds, ["itens_pedidos"])
     store = TableStore.temporary(spark, "totals")
     replay.through(totals.product_totals(replay.streams["itens_pedidos"], DerivedStar(feeds).products, store))
-    return store[totals.PRODUCT_TOTALS]
+    return totals.PRODUCT_TOTALS.settle(store)
 
 
 def stream_store_daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def stream_store_daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(spark, feeds, ["pedidos"])
     store = TableStore.temporary(spark, "totals")
     replay.through(totals.store_daily_orders(replay.streams["pedidos"], DerivedStar(feeds).sellers, store))
-    return store[totals.STORE_DAILY_ORDERS]
+    return totals.STORE_DAILY_ORDERS.settle(store)
 
 
 def stream_order_delivery_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,4 +65,4 @@ def stream_order_delivery_status(spark: SparkSession, data_dir: str) -> DataFram
     replay = Replay(spark, query_input(spark, data_dir), ["pedidos", "entregas"])
     store = TableStore.temporary(spark, "status")
     replay.through(totals.delivery_status(replay.streams["pedidos"], replay.streams["entregas"], store))
-    return store[totals.DELIVERY_STATUS]
+    return totals.DELIVERY_STATUS.settle(store)

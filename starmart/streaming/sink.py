@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from starmart.operators.rows import literal_rows
 from starmart.sources.scratch import scratch_path
 from starmart.sources.store import Draft, TableStore
+from starmart.streaming.live import LiveTable
 
 
 def publish_each_batch(
@@ -47,13 +48,13 @@ def publish_each_batch_once(
     return _writer(stream, store, job, publish)
 
 
-def keep_current(totals: DataFrame, store: TableStore, table: str, key: Sequence[str]) -> DataStreamWriter:
+def keep_current(totals: DataFrame, store: TableStore, table: LiveTable) -> DataStreamWriter:
     """A writer that keeps `table` equal to a streaming aggregate.
 
     Each batch brings the whole new value of the keys that changed, so only those are written, and writing them
     twice does no harm.
     """
-    return publish_each_batch(totals, store, table, lambda draft, changed: draft.patch(table, changed, key))
+    return publish_each_batch(totals, store, table.name, table.record)
 
 
 def stored_batch(batch: DataFrame, store: TableStore) -> DataFrame:

@@ -8,38 +8,39 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starmart.functions.amounts import total, total_or_zero
 from starmart.operators.joins import lookup
-from starmart.operators.ranges import covering_ranges, in_ranges
 from starmart.operators.rows import keep_present
 from starmart.plans.staging import typed
 from starmart.sources.scratch import materialize
 from starmart.sources.store import Draft, TableStore
-from starmart.streaming.sink import keep_current, publish_each_batch, publish_each_batch_once, stored_batch
+from starmart.streaming.live import LiveTable
+from starmart.streaming.sink import keep_current, publish_each_batch_once
 
-PRODUCT_TOTALS = "product_totals"
-STORE_DAILY_ORDERS = "store_daily_orders"
-DELIVERY_STATUS = "order_delivery_status"
+PRODUCT_TOTALS = LiveTable("product_totals", ("id_produto",))
+STORE_DAILY_ORDERS = LiveTable("store_daily_orders", ("data_pedido", "id_loja"))
+DELIVERY_STATUS = LiveTable("order_delivery_status", ("id_pedido",))
+KNOWN_PRODUCTS = "known_products"
 
 
 def product_totals(lines: DataFrame, products: DataFrame, store: TableStore) -> DataStreamWriter:
     """Lines, units sold, units returned and net per known product. Lines have no key, so repeats all count.
 
-    A batch reads only the stretches of the catalog near the products that it changed.
+    The `products` of the job's first start enter its state as a second stream, so no later batch reads the catalog.
     """
+    if KNOWN_PRODUCTS not in store:
+        store.replace({KNOWN_PRODUCTS: products.select("id_produto", "categoria")})
+    [folder] = store.layouts[KNOWN_PRODUCTS].folders.values()
+    catalog = store.spark.readStream.schema(store[KNOWN_PRODUCTS].schema).parquet(store.folder.address(folder))
     priced = keep_present(typed.order_lines(lines), "valor_liquido")
-    totals = priced.groupBy("id_produto").agg(
-        F.count("*").alias("line_count"),
+    both = priced.unionByName(catalog.withColumn("known", F.lit(True)), allowMissingColumns=True)
+    totals = both.groupBy("id_produto").agg(
+        F.max("categoria").alias("categoria"),
+        F.count("valor_liquido").alias("line_count"),
         F.expr("sum(greatest(quantidade, 0)) AS units_sold"),
         F.expr("-sum(least(quantidade, 0)) AS units_returned"),
         total("valor_liquido").alias("net"),
+        F.max("known").alias("known"),
     )
-    catalog = materialize(products.select("id_produto", "categoria").orderBy("id_produto"), "catalog")
-
-    def write_changes(draft: Draft, batch: DataFrame) -> None:
-        changed = stored_batch(batch, store)
-        near = catalog.where(in_ranges("id_produto", covering_ranges(changed.select("id_produto"))))
-        draft.patch(PRODUCT_TOTALS, near.join(changed, "id_produto"), ["id_produto"])
-
-    return publish_each_batch(totals, store, PRODUCT_TOTALS, write_changes)
+    return keep_current(totals.where("known AND line_count > 0").drop("known"), store, PRODUCT_TOTALS)
 
 
 def store_daily_orders(orders: DataFrame, sellers: DataFrame, store: TableStore) -> DataStreamWriter:
@@ -48,7 +49,6 @@ def store_daily_orders(orders: DataFrame, sellers: DataFrame, store: TableStore)
     The only state is the set of headers. New ones are summed per seller before they meet the sellers, so the web
     shop is one row per day in that join, and are then added to the stored totals.
     """
-    key = ["data_pedido", "id_loja"]
     workplaces = materialize(sellers.select("id_vendedor", "id_loja"), "sellers")
 
     def summed(parts: DataFrame, *by: str) -> DataFrame:
@@ -62,12 +62,13 @@ def store_daily_orders(orders: DataFrame, sellers: DataFrame, store: TableStore)
         single = new.selectExpr("*", "1L AS headers", "valor_total AS order_value", "valor_total AS largest_order")
         by_seller = summed(single, "data_pedido", "id_vendedor")
         parts = lookup(by_seller, workplaces, "id_vendedor", "left").drop("id_vendedor")
-        if STORE_DAILY_ORDERS in draft:
+        if STORE_DAILY_ORDERS.changes in draft:
             days = new.select("data_pedido").distinct()
-            parts = parts.unionByName(draft[STORE_DAILY_ORDERS].join(days, "data_pedido", "left_semi"))
-        draft.patch(STORE_DAILY_ORDERS, summed(parts, *key), key)
+            parts = parts.unionByName(STORE_DAILY_ORDERS.current(draft).join(days, "data_pedido", "left_semi"))
+        STORE_DAILY_ORDERS.record(draft, summed(parts, *STORE_DAILY_ORDERS.key))
 
-    return publish_each_batch_once(_first_copies(typed.orders(orders, "data_pedido")), store, STORE_DAILY_ORDERS, add)
+    headers = _first_copies(typed.orders(orders, "data_pedido"))
+    return publish_each_batch_once(headers, store, STORE_DAILY_ORDERS.name, add)
 
 
 def delivery_status(orders: DataFrame, deliveries: DataFrame, store: TableStore) -> DataStreamWriter:
@@ -94,7 +95,7 @@ def delivery_status(orders: DataFrame, deliveries: DataFrame, store: TableStore)
                 WHEN data_entrega IS NULL THEN 'undated'
                 ELSE 'delivered' END AS status""",
     )
-    return keep_current(status, store, DELIVERY_STATUS, ["id_pedido"])
+    return keep_current(status, store, DELIVERY_STATUS)
 
 
 def _first_copies(stream: DataFrame) -> DataFrame:

@@ -112,6 +112,28 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def scanned(result: DataFrame, column: str) -> tuple[int, ...]:
+    """Run the result and return the numbers of files and of rows that its scans of `column` read."""
+    scans = [step for step in _steps(result) if step.metrics().contains("numFiles") and column in str(step.output())]
+    return tuple(sum(scan.metrics().apply(name).value() for scan in scans) for name in ("numFiles", "numOutputRows"))
+
+
+def shuffled(result: DataFrame) -> int:
+    """Run the result and return the number of rows that it wrote to shuffles."""
+    exchanges = (step for step in _steps(result) if step.nodeName() == "Exchange")
+    return sum(step.metrics().apply("shuffleRecordsWritten").value() for step in exchanges)
+
+
+def _steps(result: DataFrame) -> list:
+    with settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        planned = result.select("*")
+        planned.collect()
+    steps = [planned._jdf.queryExecution().executedPlan()]
+    for step in steps:
+        steps += [step.children().apply(place) for place in range(step.children().size())]
+    return steps
+
+
 def sql_database(folder: Path, *statements: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with the folder's tables, and a table for each of the library's SQL `statements`."""
     database = duckdb.connect()

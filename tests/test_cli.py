@@ -28,6 +28,22 @@ def test_load_add_files_and_ask_in_sql(spark, store, tmp_path, capsys):
     assert "|24/4.00 " in capsys.readouterr().out
 
 
+def test_load_other_encodings_by_day_reband_and_list_the_dictionary(spark, store, tmp_path):
+    target, report = ["--store", store.folder.path], str(tmp_path / "report")
+    files = write_feed_files(tmp_path, ONE_ORDER)
+    (tmp_path / "clientes.csv").write_text("header\n1;João;01/07/2000;M;", "windows-1252")
+    (tmp_path / "bands.csv").write_text("sk_faixa_etaria;descricao;idade_min;idade_max\n9;adultos;18;")
+    options = ["--encoding", "windows-1252", "--fact-by", "day", "--register", "star", "--register-staging", "feeds"]
+    assert main(["load-warehouse", *target, "--files", files, *options]) == 0
+    assert main(["reband", *target, "--bands", str(tmp_path / "bands.csv")]) == 0
+    assert lines(spark.table("star.dim_cliente"), "nome_cliente", "sk_faixa_etaria") == ["JOÃO;9"]
+    assert lines(spark.sql("SHOW PARTITIONS star.fato_vendas")) == ["order_year=2025/sk_data_pedido=1"]
+    assert main(["query", "sales_kpis", *target, "--period", "mes = 2", "--output", report]) == 0
+    assert lines(spark.read.parquet(report)) == [";;;;"]
+    assert main(["dictionary", *target, "feeds", "--output", str(tmp_path / "columns")]) == 0
+    assert "clientes;id_cidade;string;1;1;0" in lines(spark.read.parquet(str(tmp_path / "columns")))
+
+
 def test_strict_load_fails_on_a_violation(store, tmp_path):
     files = write_feed_files(tmp_path, ONE_ORDER | {"produtos": ["1;;;;"]})
     assert main(["load-warehouse", "--strict", "--store", store.folder.path, "--files", files]) == 1

@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators import graphs
-from starmart.operators.constraints import ConstraintError, enforce, find_violations
+from starmart.operators.bands import MAX_BANDS, band_faults, lookup_band
+from starmart.operators.bloom import KeyFilter
+from starmart.operators.constraints import ConstraintError, enforce, find_violations, violating_rows
 from starmart.operators.declared import Attribute, Table, key, link, text
 from starmart.operators.history import validity_periods
 from starmart.operators.itemsets import Baskets
@@ -23,7 +25,7 @@ from starmart.operators.screening import missing, screen, too_long
 from starmart.operators.upsert import upsert, with_action
 from starmart.operators.versions import agreed_versions, latest_versions
 from starmart.sources.scratch import materialize
-from tests.support import lines, rows
+from tests.support import final_plan, lines, rows, settings
 
 TEAM = Table("team", (key("code", "string", width=2),))
 PLAYER = Table(
@@ -91,6 +93,48 @@ def test_row_keys_tell_identical_rows_apart(spark):
     assert rows(with_row_keys(stored, "sk", after=2**40)) == [(2**40 + n, 1) for n in range(1, 101)]
 
 
+def test_row_keys_skip_uncounted_rows_and_compute_their_input_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    given = spark.range(0, 3000, numPartitions=5).mapInArrow(counting, "id long").selectExpr("least(id % 9, 3) AS day")
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100"}):
+        numbered = rows(with_row_keys(given.hint("rebalance", "day"), "sk", counted="day > 0"), "sk")
+    assert numbered == [(None,)] * 334 + [(n,) for n in range(1, 2667)] and computed.value == 3000
+
+
+@pytest.mark.parametrize(("word_bits", "most_others"), [(21, 10), (4, 20_000)])
+def test_a_key_filter_loses_no_row_however_full_it_is(spark, word_bits, most_others):
+    given = spark.range(21_000).selectExpr("nullif(id, 0) AS k")
+    listed = KeyFilter(given.where("coalesce(k, 0) % 21 = 0"), word_bits)
+    possible, others = ({key for key, in rows(side(given, "k"))} for side in (listed.possible, listed.ruled_out))
+    assert {None, *range(21, 21_000, 21)} <= possible and len(possible) <= 1000 + most_others
+    assert len(possible) + len(others) == len(possible | others) == 21_000
+
+
+@pytest.mark.parametrize("broadcast_limit", ["32m", "-1"])
+def test_bands_may_be_open_leave_gaps_and_share_a_bin(spark, table, broadcast_limit):
+    bands = [("a", None, -7), ("b", -2, 0), ("c", 1, 1), ("d", 2, 4000), ("e", 4500, None)]
+    domain = range(-5000, 5000)
+    values = [None, *range(-30, 30), *range(-6001, 6001, 250), 4000, 4001, 4500]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        found = lookup_band(table("v int", zip(values)), "v", table("k string, a int, b int", bands), domain)
+        assert ("Broadcast" in final_plan(found)) == (broadcast_limit != "-1")
+    held = {v: name for name, low, high in bands for v in domain if (low or v) <= v <= (v if high is None else high)}
+    assert len(rows(found)) == len(values) and dict(rows(found)) == {value: held.get(value) for value in values}
+
+
+def test_overlapping_reversed_and_too_many_bands_are_told(spark, table):
+    bands = [(1, None, 9), (2, 10, 50), (3, 20, 30), (4, 50, 60), (5, 80, 70), (6, 90, None), (7, 95, 95)]
+    assert band_faults(table("k int, a int, b int", bands)) == {"overlapping band": 3, "reversed band": 1}
+    assert band_faults(table("k int, a int, b int", bands[:2])) == {}
+    assert "too many bands" in band_faults(spark.range(MAX_BANDS + 1).select("id", "id", "id"))
+
+
 def test_running_totals_cross_block_boundaries(table):
     values = [(n, 5 if n % 3 == 0 else n % 17 - 3) for n in range(400)]
     result = running_totals(table("id int, v int", values), [F.desc("v"), "id"], {"place": "1", "so_far": "v"})
@@ -188,6 +232,12 @@ def test_every_kind_of_violation_is_counted(table):
     ]
     with pytest.raises(ConstraintError, match="team: repeated code on 3 rows"):
         enforce(stored, [TEAM])
+    assert lines(violating_rows(stored, PLAYER, find_violations(stored, [PLAYER])), "name", "reason") == [
+        ";missing name; repeated id",
+        "Ana;repeated id",
+        "Bruno;over-long name; unknown code",
+        "Caio;missing id; over-long name; unknown code",
+    ]
 
 
 @pytest.mark.parametrize(("parent_keys", "unknown"), [([1, 2, 3], 2), ([1, 3], 3), ([], 5)])
@@ -195,4 +245,5 @@ def test_numbered_parents_with_and_without_gaps(table, parent_keys, unknown):
     parent = Table("parent", (key("sk", "int"),))
     child = Table("child", (link("sk", parent),))
     stored = {"parent": table("sk int", zip(parent_keys)), "child": table("sk int", zip([None, 0, 1, 2, 3, 4]))}
-    assert find_violations(stored, [parent, child]) == [("child", "unknown sk", unknown)]
+    for checked in ([parent, child], [child]):
+        assert find_violations(stored, checked) == [("child", "unknown sk", unknown)]

@@ -7,9 +7,7 @@ import re
 import pytest
 
 from starmart.operators.joins import left_join_many, lookup
-from starmart.operators.ranges import covering_ranges
 from starmart.plans.presentation.star import derived_star
-from starmart.plans.staging import intake
 from starmart.plans.warehouse.build import WarehouseBuild
 from starmart.plans.warehouse.fact import keyed_sales
 from starmart.plans.warehouse.sales import sales_lines
@@ -82,26 +80,6 @@ def test_both_facts_split_a_hot_product_and_a_hot_order(order_lines, feeds, stor
         assert sum(split_joins(fact)) == joins and fact.count() == 20_000
 
 
-def test_one_order_is_found_without_reading_the_pages_of_the_others(spark, feeds, store, table):
-    fields = ("string(id * 7919 % 200000) AS id_pedido", "'1' AS id_produto", "'1' AS quantidade")
-    scattered = spark.range(400_000, numPartitions=1).selectExpr(*fields, "'5' AS preco_unitario", "'0' AS desconto")
-    store.replace({"itens_pedidos": intake.by_order(scattered)})
-    found = intake.of_orders({**feeds(), **store}, table("id_pedido bigint", [[123_456]]))["itens_pedidos"]
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        assert [row.id_pedido for row in found.collect()] == ["123456"] * 2
-    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert 0 < scan.metrics().apply("numOutputRows").value() <= 25_000
-
-
-def test_covering_ranges_hold_every_key_and_leave_out_the_widest_gaps(spark, table):
-    assert covering_ranges(table("k bigint", [])) == []
-    low, high = -(2**63), 2**40
-    assert covering_ranges(table("k bigint", [[5], [low], [9], [high]])) == [(low, low), (5, 9), (high, high)]
-    keys = spark.range(20_000).selectExpr("xxhash64(id) AS k")
-    ranges = covering_ranges(keys)
-    assert len(ranges) == 64 and all(any(low <= key <= high for low, high in ranges) for key, in keys.collect())
-
-
 @pytest.fixture(scope="module")
 def report_plan(spark, test_data) -> str:
     with settings(spark, {"spark.sql.debug.maxToStringFields": "500", "spark.sql.maxMetadataStringLength": "5000"}):

@@ -5,6 +5,8 @@ from __future__ import annotations
 from datetime import date
 from decimal import Decimal
 
+import pytest
+
 from starmart.plans.staging import intake
 from starmart.plans.staging.cleansing import cleanse
 from starmart.plans.staging.load import arrival_report, stage_files
@@ -12,7 +14,7 @@ from starmart.sources import drops
 from starmart.sources.delimited import read_feed, write_feed
 from starmart.sources.feeds import CITIES, DELIVERIES, FILE_DROPS, ORDERS
 from starmart.sources.raw import open_database
-from tests.support import at, lines, received_file, rows, write_feed_files
+from tests.support import at, final_plan, lines, received_file, rows, write_feed_files
 
 
 def test_files_are_staged_by_position_and_bad_lines_are_quarantined(store, tmp_path):
@@ -40,11 +42,34 @@ def test_lines_of_only_white_space_are_quarantined(store, tmp_path):
     assert lines(draft["quarantine_cidades"], "bad_line", "reason") == ["\t;wrong field count", "  ;wrong field count"]
 
 
+def test_bytes_foreign_to_the_declared_encoding_are_quarantined_and_can_be_had_back(spark, store, tmp_path):
+    folder, line = write_feed_files(tmp_path, {}), "1;São Paulo – € 5;SP".encode("windows-1252")
+    (tmp_path / "cidades.csv").write_bytes(b"\r\n".join([b"c\xf3digo;nome;uf", line, b"2;\x81;RJ", b"3;Rio;RJ"]))
+    draft = store.draft()
+    stage_files(folder, draft)
+    refused = [(text.encode("latin-1"), why) for text, why in rows(draft["quarantine_cidades"], "bad_line", "reason")]
+    assert lines(draft["cidades"]) == ["3;Rio;RJ"] and refused == [(line, "not utf-8"), (b"2;\x81;RJ", "not utf-8")]
+    decoded = read_feed(spark, CITIES, folder, "windows-1252")
+    assert lines(decoded, "nome_cidade", "reason") == [";not cp1252", "Rio;", "São Paulo – € 5;"]
+    for encoding in ("utf-16", "shift_jis", "cp037"):
+        with pytest.raises(ValueError, match="one byte per character"):
+            read_feed(spark, CITIES, folder, encoding)
+
+
+def test_each_file_is_read_once_and_loses_just_its_first_line_however_it_is_split(spark, tmp_path):
+    (tmp_path / "cidades.csv").mkdir()
+    for number, count in enumerate([0, 1, 600_000, *[3] * 20]):
+        (tmp_path / "cidades.csv" / f"{number}.csv").write_text("id;\N{REPLACEMENT CHARACTER};uf\n" * count)
+    counted = read_feed(spark, CITIES, str(tmp_path)).groupBy("reason").count()
+    assert counted.sparkSession is spark and final_plan(counted).count("FileScan") == 1
+    assert rows(counted) == [(None, 599_999 + 2 * 20)]
+
+
 def test_values_survive_a_round_trip_through_files(spark, feeds, tmp_path):
     kept = [("#1", ' "a" ', "\\"), ("\0a\0", "\t", '""'), (None, None, None), (" ", " 😀", "﻿")]
     write_feed(feeds(cidades=[*kept, ("a;b", "c\r\nd", "")])["cidades"], CITIES, str(tmp_path))
     expected = feeds(cidades=[*kept, ("a b", "c  d", None)])["cidades"]
-    assert rows(read_feed(spark, CITIES, str(tmp_path))) == rows(expected, "*", "NULL")
+    assert rows(read_feed(spark, CITIES, str(tmp_path))) == rows(expected, "*", "NULL", "NULL")
 
 
 def test_cleansing_leaves_ids_alone_and_is_idempotent(feeds):
@@ -88,6 +113,9 @@ def test_typed_catalog_tables_read_as_feed_text(spark, table):
 def test_catalog_numbers_without_plain_digits_stay_unreadable(spark, table):
     spark.sql("CREATE DATABASE odd_raw")
     columns = "id_pedido double, id_produto double, quantidade float, preco_unitario decimal(38,30), desconto double"
-    given = table(columns, [(float("nan"), 1e20, 100.0, Decimal("2e-25"), None)])
+    given = table(columns, [(float("nan"), 1e20, 100.0, Decimal("2e-25"), None), (0.0, 0.1, 0.1, None, 1e-19)])
     given.write.saveAsTable("odd_raw.itens_pedidos")
-    assert lines(open_database(spark, "odd_raw")["itens_pedidos"]) == [f"NaN;1.0E20;100;0.{'0' * 24}2;"]
+    assert lines(open_database(spark, "odd_raw")["itens_pedidos"]) == [
+        "0;0.1;0.1;;1.0E-19",
+        f"NaN;1.0E20;100;0.{'0' * 24}2;",
+    ]

@@ -8,18 +8,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from starmart.operators.upsert import restated_partitions
 from starmart.session import prepare, size_shuffles
 from starmart.sources import store as store_module
-from starmart.sources.raw import open_folder
+from starmart.sources.raw import open_folder, query_input
 from starmart.sources.scratch import scratch_path, shared_folder
 from starmart.sources.store import YEAR
-from tests.support import failing, lines, reopened, settings
-
-
-def patch(store, *arguments) -> None:
-    draft = store.draft()
-    draft.patch("t", *arguments)
-    draft.publish()
+from tests.support import failing, lines, reopened, scanned, settings
 
 
 def test_readers_see_nothing_of_a_draft_until_it_is_published(store, table):
@@ -57,21 +52,6 @@ def test_only_the_same_unpublished_run_takes_over_finished_tables(store, table):
     assert not store.draft(run_id="night").finished
 
 
-def test_patches_replace_all_rows_of_their_keys_and_are_folded_in_time(store, table, monkeypatch):
-    monkeypatch.setattr(store_module, "_FOLD_AT", 2)
-    schema = "k int, v string"
-    store.replace({"t": table(schema, [(1, "a"), (1, "a"), (2, "a"), (3, "a"), (None, "a")])})
-    [first_part] = store.layouts["t"].parts
-    patch(store, table(schema, [(1, "b"), (None, "b"), (4, "b")]), ["k"])
-    patch(store, table(schema, [(1, "c"), (1, "c")]), ["k"], table("k int", [[1], [2]]))
-    assert lines(reopened(store)["t"]) == [";b", "1;c", "1;c", "3;a", "4;b"]
-    for value in "def":
-        patch(store, table(schema, [(4, value)]), ["k"])
-    assert lines(reopened(store)["t"]) == [";b", "1;c", "1;c", "3;a", "4;f"]
-    assert [part.additions for part in store.layouts["t"].parts] == [0, 4, 1]
-    assert store.layouts["t"].parts[0] == first_part
-
-
 def test_appended_rows_must_fit_and_can_be_read_on_their_own(store, table):
     store.replace({"t": table("n int", [[1]])})
     draft = store.draft()
@@ -83,28 +63,19 @@ def test_appended_rows_must_fit_and_can_be_read_on_their_own(store, table):
         draft.append("t", table("n int", [[3]]))
 
 
-def test_catalog_views_show_what_the_store_does(spark, store, table):
-    store.replace({name: table("k int, v string", [(1, "a"), (2, "a"), (None, "a")]) for name in ("t", "purged")})
-    patch(store, table("k int, v string", [(1, "b"), (None, "b")]), ["k"])
-    draft = store.draft()
-    draft.empty("purged")
-    draft.replace_screened("screened", table("k int, reason string", [(1, None), (2, "bad")]), ["k"])
-    draft.publish()
-    for _ in range(2):
-        store.register("published")
-    patch(reopened(store), table("k int, v string", [(2, "c")]), ["k"])
-    for name, rows in reopened(store).items():
-        view = spark.table(f"published.{name}")
-        assert (view.dtypes, lines(view)) == (rows.dtypes, lines(rows))
-
-
-def test_years_and_the_last_serial_survive_patching_and_folding(store, table, monkeypatch):
-    monkeypatch.setattr(store_module, "_FOLD_AT", 2)
-    for given in ([(1, 1, 2023), (2, 9, 2024)], [(2, 3, 2023)], [], [(3, 4, 2024)]):
-        patch(store, table(f"k int, serial int, {YEAR} int", given), ["k"], None, "serial")
+def test_restating_keys_rewrites_only_their_partitions_and_keeps_the_last_serial(store, table):
+    schema = f"k int, serial int, {YEAR} int"
+    first = [(1, 1, 2022), (2, 9, 2023), (2, 2, 2023), (3, 3, 2023), (None, 4, 2023)]
+    for given in (first, [(2, 5, 2023)], [], [(4, 6, 2024)] * 2):
+        draft, changes = store.draft(), table(schema, given)
+        content = restated_partitions(draft.table("t"), changes, "k", [YEAR]) if store else changes
+        draft.exchange("t", content, serial="serial")
+        assert not store or "1;1" not in lines(draft.added("t"))
+        draft.publish()
     stored = reopened(store)
-    assert [lines(stored.of_year("t", year)) for year in (2022, 2023, 2024)] == [[], ["1;1", "2;3"], ["3;4"]]
-    assert stored.last_serial("t") == 9
+    by_year = [lines(stored.of_year("t", year)) for year in (2021, 2022, 2023, 2024)]
+    assert by_year == [[], ["1;1"], [";4", "2;5", "3;3"], ["4;6"] * 2]
+    assert stored.last_serial("t") == 9 and scanned(stored.of_year("t", 2022), "serial") == (1, 1)
 
 
 def test_scratch_paths_are_new_and_in_the_shared_folder(spark):
@@ -140,3 +111,12 @@ def test_shuffles_start_with_partitions_for_the_size_of_the_input(spark, tmp_pat
         file.truncate(1 << 30)
     size_shuffles(session, str(tmp_path))
     assert session.conf.get(setting) == "16"
+
+
+def test_a_named_query_is_sized_only_by_the_tables_that_it_reads(spark, tmp_path):
+    session, setting = spark.newSession(), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    for name, size in (("cidades", 1), ("pedidos", 1 << 33)):
+        with (tmp_path / f"{name}.parquet").open("wb") as file:
+            file.truncate(size)
+    tables = query_input(session, str(tmp_path))
+    assert [tables[name] and session.conf.get(setting) for name in ("cidades", "pedidos")] == ["2m", "128m"]

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from starmart.sources.feeds import CUSTOMER_EXTRACTS, FILE_DROPS, SCHEMAS
 from starmart.sources.store import Draft
-from starmart.streaming import loads, totals
+from starmart.streaming import live, loads, totals
 from starmart.streaming.replay import read_stream
 from tests.support import arrow_table, at, feed_rows, lines, received_file, reopened, settings
 
@@ -56,6 +56,19 @@ def run(store, tmp_path, monkeypatch):
     return deliver
 
 
+def test_a_batch_replaces_all_rows_of_its_keys_before_and_after_settling(store, table, monkeypatch):
+    monkeypatch.setattr(live, "_SETTLE_AFTER_BATCHES", 2)
+    kept = live.LiveTable("t", ("k",))
+    first = [(1, "a"), (1, "a"), (2, "a"), (None, "a")]
+    for batch in (first, [(1, "b"), (None, "b"), (4, "b")], [(1, "c"), (1, "c")], [], [(4, "d")], [(4, "e")]):
+        draft = store.draft()
+        kept.record(draft, table("k int, v string", batch))
+        draft.publish()
+    assert lines(kept.current(reopened(store))) == [";b", "1;c", "1;c", "2;a", "4;e"]
+    assert lines(store[kept.changes]) == ["4;e"] and "4;d" in lines(store["t"])
+    assert lines(kept.settle(store)) == lines(kept.current(store)) == [";b", "1;c", "1;c", "2;a", "4;e"]
+
+
 def test_a_repeated_batch_counts_no_line_twice(run, stream, table):
     products = table("id_produto bigint, categoria string", [(1, "Cozinha"), (2, None)])
 
@@ -64,7 +77,7 @@ def test_a_repeated_batch_counts_no_line_twice(run, stream, table):
 
     run(job, "itens_pedidos", ["1;1;2;5;", "1;2;1;1;", "1;9;1;1;", "1;1;1;x;"])
     stored = run(job, "itens_pedidos", ["1;1;2;5;", "2;1;-1;5;"], crash=True)
-    assert lines(stored[totals.PRODUCT_TOTALS]) == ["1;Cozinha;3;4;1;15.00", "2;;1;1;0;1.00"]
+    assert lines(totals.PRODUCT_TOTALS.current(stored)) == ["1;Cozinha;3;4;1;15.00", "2;;1;1;0;1.00"]
 
 
 def test_a_header_copied_in_a_later_batch_counts_once(run, stream, table):
@@ -76,17 +89,17 @@ def test_a_header_copied_in_a_later_batch_counts_once(run, stream, table):
     run(job, "pedidos", ["1;;1;2/1/2024;10", "2;;9;2/1/2024;"])
     stored = run(job, "pedidos", ["01;;1;02/01/2024;10,00", "2;;9;2/1/2024;3", "3;;1;1/1/2000;"], crash=True)
     expected = ["2000-01-01;5;1;0.00;", "2024-01-02;;2;3.00;3.00", "2024-01-02;5;1;10.00;10.00"]
-    assert lines(stored[totals.STORE_DAILY_ORDERS]) == expected
-    assert lines(run(job, "pedidos", ["3;;1;1/1/2000;"])[totals.STORE_DAILY_ORDERS]) == expected
-    assert stored.folder.list(f"_progress/{totals.STORE_DAILY_ORDERS}/state") == ["0"]
+    assert lines(totals.STORE_DAILY_ORDERS.current(stored)) == expected
+    assert lines(totals.STORE_DAILY_ORDERS.current(run(job, "pedidos", ["3;;1;1/1/2000;"]))) == expected
+    assert stored.folder.list(f"_progress/{totals.STORE_DAILY_ORDERS.name}/state") == ["0"]
 
 
 def test_a_delivery_waits_for_its_order(run, stream):
     def job(store):
         return totals.delivery_status(stream("pedidos"), stream("entregas"), store)
 
-    assert lines(run(job, "entregas", [";1;5/1/2024;;"])[totals.DELIVERY_STATUS], "status") == ["no_order"]
-    status = run(job, "pedidos", ["1;;;2/1/2024;", "2;;;;"])[totals.DELIVERY_STATUS]
+    assert lines(totals.DELIVERY_STATUS.current(run(job, "entregas", [";1;5/1/2024;;"])), "status") == ["no_order"]
+    status = totals.DELIVERY_STATUS.current(run(job, "pedidos", ["1;;;2/1/2024;", "2;;;;"]))
     assert lines(status, "id_pedido", "lead_days", "status") == ["1;3;delivered", "2;;waiting"]
 
 
@@ -95,7 +108,7 @@ def test_sales_lines_are_restated_as_an_orders_parts_arrive(run, stream):
         return loads.sales_lines(stream(FILE_DROPS), store)
 
     def after(*files, crash=False):
-        return lines(run(job, FILE_DROPS, files, crash)[loads.SALES_LINES], "id_produto", "valor_frete")
+        return lines(loads.SALES_LINES.current(run(job, FILE_DROPS, files, crash)), "id_produto", "valor_frete")
 
     line = received_file(1, "itens_pedidos.csv", "7;1;1;10;")
     assert after(line) == []
@@ -116,5 +129,6 @@ def test_an_older_extract_never_overwrites_a_newer_one(run, stream, store, feeds
     run(job, CUSTOMER_EXTRACTS, [extract(5, 9, "1", "Newest"), extract(6, 9, "x", "Refused")])
     later = [extract(7, 2, "1", "Older"), extract(6, 9, "x", "Refused"), extract(8, 1, "3", None)]
     stored = run(job, CUSTOMER_EXTRACTS, later, crash=True)
-    assert lines(stored[loads.CUSTOMERS], "id_cliente", "nome", "id_recarga") == ["1;Newest;5", "2;Untouched;", "3;;8"]
-    assert lines(stored[loads.REFUSED_EXTRACTS], "id_recarga", "reason") == ["6;unreadable id_cliente"]
+    customers = loads.CUSTOMERS.current(stored)
+    assert lines(customers, "id_cliente", "nome", "id_recarga") == ["1;Newest;5", "2;Untouched;", "3;;8"]
+    assert lines(loads.REFUSED_EXTRACTS.current(stored), "id_recarga", "reason") == ["6;unreadable id_cliente"]
