@@ -15,22 +15,39 @@ import pandas as pd
 from starmart.llm.arrays import SpanHasher, offsets_of, ranges
 
 _PART_BYTES = 1 << 19
+_LONGEST_WORD_BYTES = 1 << 16
 _SPACE = re.compile(rb"\s")
+_CHARACTER_START = re.compile(rb"[^\x80-\xbf]|\Z")
+# The Unicode blocks of scripts that are written without spaces: Thai and Lao, Myanmar, Khmer, kana and ideographs.
+_UNSPACED_BLOCKS = (
+    (0x0E00, 0x0EFF),
+    (0x1000, 0x109F),
+    (0x1780, 0x17FF),
+    (0x3040, 0x30FF),
+    (0x3400, 0x9FFF),
+    (0xF900, 0xFAFF),
+    (0xFF66, 0xFF9F),
+    (0x20000, 0x323AF),
+)
 
 
 class Words:
     """The words of some UTF-8 texts, in order: each has a `hash` and the number of its `text`.
 
     A word is a run of letters and marks, and of digits if asked for, after NFC normalization and case folding.
-    `counts` holds the number of words of each text, and `offsets` where they start.
+    `counts` holds the number of words of each text, and `offsets` where they start. With `by_character`, each character
+    of a script without spaces is a word of its own, and is marked in `single`.
     """
 
-    def __init__(self, texts: Sequence[bytes], digits: bool = False) -> None:
+    def __init__(self, texts: Sequence[bytes], digits: bool = False, by_character: bool = False) -> None:
         folded = [unicodedata.normalize("NFC", text.decode(errors="replace")).casefold() for text in texts]
-        characters = np.frombuffer(f" {' '.join(folded)} ".encode("utf-32-le"), np.uint32)
+        self._written = f" {' '.join(folded)} "
+        characters = np.frombuffer(self._written.encode("utf-32-le"), np.uint32)
         inside = _word_characters(digits).take(characters)
-        edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-        self._starts, self._ends = edges[0::2], edges[1::2]
+        joining = inside & _spaced_characters().take(characters) if by_character else inside
+        edges = np.flatnonzero((inside[1:] | inside[:-1]) & ~(joining[1:] & joining[:-1])) + 1
+        self._starts, self._ends = edges[inside[edges]], edges[inside[edges - 1]]
+        self.single = ~joining[self._starts]
         self._hasher = SpanHasher(np.where(inside, characters, np.uint32(ord(" "))))
         self.hash = self._hasher(self._starts, self._ends)
         self.offsets = np.searchsorted(self._starts, offsets_of([len(text) + 1 for text in folded]))
@@ -38,9 +55,12 @@ class Words:
         self.text = np.repeat(np.arange(len(texts)), self.counts)
 
     @classmethod
-    def in_parts(cls, texts: Sequence[bytes], digits: bool = False) -> Iterator[Words]:
-        """The words of the first half megabyte of each text, then of the second, and so on. No word is cut."""
-        return (cls(parts, digits) for parts in zip_longest(*map(_parts, texts), fillvalue=b""))
+    def in_parts(cls, texts: Sequence[bytes], digits: bool = False, by_character: bool = False) -> Iterator[Words]:
+        """The words of the first half megabyte of each text, then of the second, and so on.
+
+        Parts end at white space, or between two characters where 64 kilobytes pass without any.
+        """
+        return (cls(parts, digits, by_character) for parts in zip_longest(*map(_parts, texts), fillvalue=b""))
 
     def distinct(self) -> tuple[np.ndarray, np.ndarray]:
         """Number the different words. Returns each word's number, and one place at which each number occurs."""
@@ -49,6 +69,10 @@ class Words:
         places[numbers] = np.arange(len(numbers))
         return numbers, places
 
+    def spellings(self, places: np.ndarray) -> list[str]:
+        """The words at `places`, normalized and case folded."""
+        return [self._written[start:end] for start, end in zip(self._starts[places], self._ends[places])]
+
     def ngrams(self, places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         """The n-grams of the words at `places`: the index into `places` of each, and its hash.
 
@@ -65,9 +89,11 @@ class Words:
 
 def _parts(text: bytes) -> Iterator[bytes]:
     start = 0
-    while space := _SPACE.search(text, start + _PART_BYTES):
-        yield text[start : space.start()]
-        start = space.start()
+    while (end := start + _PART_BYTES) < len(text):
+        latest = end + _LONGEST_WORD_BYTES
+        cut = _SPACE.search(text, end, latest) or _CHARACTER_START.search(text, latest)
+        yield text[start : cut.start()]
+        start = cut.start()
     yield text[start:]
 
 
@@ -75,3 +101,11 @@ def _parts(text: bytes) -> Iterator[bytes]:
 def _word_characters(digits: bool) -> np.ndarray:
     kinds = "LMN" if digits else "LM"
     return np.fromiter((unicodedata.category(chr(point))[0] in kinds for point in range(sys.maxunicode + 1)), bool)
+
+
+@cache
+def _spaced_characters() -> np.ndarray:
+    spaced = np.ones(sys.maxunicode + 1, bool)
+    for first, last in _UNSPACED_BLOCKS:
+        spaced[first : last + 1] = False
+    return spaced
