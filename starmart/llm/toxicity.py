@@ -8,7 +8,8 @@ its examples by heart, so it is kept non-negative (Kiryo, Niu, du Plessis and Su
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -35,7 +36,14 @@ _TYPICAL_WORDS, _ADDED_WORDS = 400, 100
 _MIN_SURPRISE = 3
 # The penalty on large weights is this over the number of confirmed texts, so it fades as the evidence grows.
 _PENALTY = 0.1
-_STEPS, _STEP_SIZE = 600, 0.05
+# The corner at which the risk on clean text is held at zero is rounded off over this share of the prior.
+_CORNER = 0.004
+# The fit ends after this many passes over the examples, or once a step gains less than this share of the risk.
+_PASSES, _LEAST_GAIN = 60, 1e-4
+_REMEMBERED_STEPS = 20
+# No set of more features than this is ever broadcast.
+_BROADCAST_FEATURES = 4_000_000
+_ENTRY = np.dtype([("column", "<i4"), ("value", "<f4")])
 
 
 class Sparse(NamedTuple):
@@ -63,100 +71,155 @@ class ToxicityModel:
         return [(score, int(score >= 0.5)) for score in scores.tolist()]
 
 
+@dataclass(frozen=True)
+class Mixture:
+    """The numbers of `confirmed` and `unlabelled` examples, and the share of the latter that is toxic."""
+
+    confirmed: int
+    unlabelled: int
+    prior: float
+
+    def risks(self, examples: Sparse, positive: np.ndarray, parameters: np.ndarray) -> np.ndarray:
+        """What some of the examples add to the logistic risks on toxic and on clean text.
+
+        Each of the two rows has the gradient by the weights and by the bias, and then the risk itself.
+        """
+        as_toxic = self.prior * positive / self.confirmed
+        as_clean = ~positive / self.unlabelled - as_toxic
+        margins, terms = examples.times(parameters) + parameters[-1], []
+        for shares, sign in ((as_toxic, -1), (as_clean, 1)):
+            slopes = sign * shares * _sigmoid(sign * margins)
+            by_feature = np.bincount(examples.columns, examples.values * slopes[examples.rows], len(parameters) - 1)
+            terms.append(np.append(by_feature, [slopes.sum(), np.sum(shares * np.logaddexp(0, sign * margins))]))
+        return np.array(terms)
+
+
 def train_toxicity_model(
     confirmed: DataFrame,
     unlabelled: DataFrame,
     prior: float,
     max_confirmed: int = MAX_CONFIRMED,
-    max_unlabelled: int = 12_000,
-    max_features: int = 2000,
     text_col: str = "text",
 ) -> ToxicityModel:
-    """Fit on a repeatable sample of up to about `max_confirmed` and `max_unlabelled` different texts.
+    """Fit on all different unlabelled texts, and a repeatable sample of up to about `max_confirmed` confirmed ones.
 
-    `prior` is the share of toxic texts among the unlabelled. Spark picks the `max_features` words and n-grams that
-    stand out most in the confirmed texts against all different unlabelled ones, and only the sample's rates of those
-    are gathered for the fit. Null texts count as empty. Without texts of either kind, or with a prior of 0 or 1, every
-    text scores the prior.
+    `prior` is the share of toxic texts among the unlabelled. The model has every word and n-gram that stands out in the
+    confirmed texts. Each text's rates of those are stored once, and every step of the fit sums the risk and its
+    gradient over that table. Null texts count as empty. Without texts of either kind or without any telling feature, or
+    with a prior of 0 or 1, every text scores the prior. A model too large to broadcast is refused.
     """
     if not 0 <= prior <= 1:
         raise ValueError("The prior is a share, from 0 to 1")
-    toxic = _sample(confirmed, text_col, max_confirmed).withColumn("toxic", F.lit(True))
-    examples = settle(toxic.union(_sample(unlabelled, text_col, max_unlabelled).selectExpr("*", "false")), "examples")
-    sizes = examples.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
-    if not all(sizes) or prior in (0, 1):
-        return ToxicityModel(np.empty(0, np.int64), np.empty(0), _logit(prior))
-
-    corpus = unlabelled.select(as_bytes(text_col).alias("data")).distinct()
-    features = _telling_features(examples.where("toxic").select("data"), corpus, prior, max_features)
-    encode = per_text(examples.sparkSession, partial(_encode, features), "columns array<int>, values array<float>")
-    encoded = with_fields(examples, encode("data")).withColumn("data", F.xxhash64("data")).toArrow()
-    encoded = encoded.sort_by([("toxic", "ascending"), ("data", "ascending")])
-    columns, values = (encoded[name].combine_chunks() for name in ("columns", "values"))
-    entries = (array.to_numpy() for array in (pc.list_parent_indices(columns), columns.flatten(), values.flatten()))
-    fitted = fit_non_negative_risk(Sparse(*entries, len(encoded)), len(features), encoded["toxic"].to_numpy(), prior)
+    toxic, corpus = (rows.select(as_bytes(text_col).alias("data")) for rows in (confirmed, unlabelled))
+    toxic = settle(toxic.distinct(), "confirmed")
+    toxic = toxic.where(draw("data") * toxic.count() < max_confirmed)
+    untaught = prior in (0, 1) or toxic.isEmpty() or corpus.isEmpty()
+    features = np.empty(0, np.int64) if untaught else _telling_features(toxic, corpus.distinct(), prior)
+    if not len(features):
+        return ToxicityModel(features, np.empty(0), _logit(prior))
+
+    encode = per_text(toxic.sparkSession, partial(_encode, features), "entries binary")
+    texts = toxic.withColumn("toxic", F.lit(True)).union(corpus.withColumn("toxic", F.lit(False)))
+    encoded = texts.select("toxic", F.xxhash64("data").alias("hash"), encode("data")["entries"].alias("entries"))
+    examples = settle(encoded.distinct().drop("hash"), "examples")
+    mixture = Mixture(*examples.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first(), prior)
+    fitted = fit_non_negative_risk(partial(_summed_risks, examples, mixture), len(features), mixture)
     return ToxicityModel(features, *fitted)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
-    """Add `score`, from 0 to 1 and from the whole text alone, and `predicted`, which is 1 from a score of 0.5 on.
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "score"
+) -> DataFrame:
+    """Add `score_col`, from 0 to 1 and from the whole text alone, and `predicted`, which is 1 from a score of 0.5 on.
 
-    Null and empty texts get the score of a text without any telling word. Rows are judged one by one, so repeats
-    get equal results and an empty table an empty one.
+    Null and empty texts get the score of a text without any telling word, and texts may have any length. Rows are
+    judged one by one, so repeats get equal results and an empty table an empty one. Input columns named like the two
+    added ones are replaced.
     """
-    predict = per_text(docs.sparkSession, model.predict, "score double, predicted int")
+    predict = per_text(docs.sparkSession, model.predict, f"`{score_col}` double, predicted int")
     return with_fields(docs, predict(as_bytes(text_col)))
 
 
-def fit_non_negative_risk(examples: Sparse, width: int, positive: np.ndarray, prior: float) -> tuple[np.ndarray, float]:
-    """The weights and bias that minimize the non-negative risk under the logistic loss, by Adam.
+def fit_non_negative_risk(
+    risks: Callable[[np.ndarray], np.ndarray], width: int, mixture: Mixture
+) -> tuple[np.ndarray, float]:
+    """The weights and bias that minimize the non-negative risk, given `Mixture.risks` over all examples.
 
-    The rows that are not `positive` are unlabelled. While the estimated risk on negatives is below zero, a step
-    raises it again instead of lowering the total.
+    Under the logistic loss that risk is convex, so limited-memory BFGS needs few evaluations of it.
     """
-    as_positive = prior * positive / positive.sum()
-    as_negative = ~positive / (~positive).sum() - as_positive
-    parameters = np.append(np.zeros(width), _logit(prior))
-    decay = _PENALTY / positive.sum()
-    mean, spread = np.zeros(width + 1), np.zeros(width + 1)
-    for step in range(1, _STEPS + 1):
-        margins = examples.times(parameters) + parameters[-1]
-        scores = _sigmoid(margins)
-        if as_negative @ np.logaddexp(0, margins) >= 0:
-            slopes = as_negative * scores - as_positive * (1 - scores)
-        else:
-            slopes = -as_negative * scores
-        by_feature = np.bincount(examples.columns, examples.values * slopes[examples.rows], width)
-        gradient = np.append(by_feature + decay * parameters[:-1], slopes.sum())
-        mean += 0.1 * (gradient - mean)
-        spread += 0.01 * (gradient**2 - spread)
-        direction = mean / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-12)
-        parameters -= _STEP_SIZE * (1 - step / _STEPS) * direction
+    corner, decay = _CORNER * mixture.prior, np.append(np.full(width, _PENALTY / mixture.confirmed), 0)
+
+    def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
+        toxic, clean = risks(parameters)
+        value = toxic[-1] + corner * np.logaddexp(0, clean[-1] / corner) + decay @ parameters**2 / 2
+        return value, (toxic + _sigmoid(clean[-1] / corner) * clean)[:-1] + decay * parameters
+
+    parameters, steps = np.append(np.zeros(width), _logit(mixture.prior)), deque(maxlen=_REMEMBERED_STEPS)
+    value, gradient = objective(parameters)
+    step = -gradient
+    for _ in range(_PASSES - 1):
+        reached, slope = objective(parameters + step)
+        if reached > value + 1e-4 * (gradient @ step):
+            step = step / 4
+            continue
+        gain, turn = value - reached, slope - gradient
+        parameters, value, gradient = parameters + step, reached, slope
+        if gain < _LEAST_GAIN * value or step @ turn <= 0:
+            break
+        steps.append((step, turn))
+        step = _newton_step(gradient, steps)
     return parameters[:-1], float(parameters[-1])
 
 
-def _sample(rows: DataFrame, text_col: str, size: int) -> DataFrame:
-    return rows.select(as_bytes(text_col).alias("data")).where(draw("data") * rows.count() < size).distinct()
+def _newton_step(gradient: np.ndarray, steps: deque[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The step to the minimum under the curvature that earlier steps, each with its change of gradient, have shown."""
+    direction, amounts = -gradient, []
+    for step, turn in reversed(steps):
+        amounts.append(step @ direction / (step @ turn))
+        direction = direction - amounts[-1] * turn
+    step, turn = steps[-1]
+    direction = direction * (step @ turn) / (turn @ turn)
+    for step, turn in steps:
+        direction = direction + (amounts.pop() - turn @ direction / (step @ turn)) * step
+    return direction
+
+
+def _summed_risks(examples: DataFrame, mixture: Mixture, parameters: np.ndarray) -> np.ndarray:
+    parts = map_batches(examples, partial(_sum_risks, mixture, parameters), "place int, toxic double, clean double")
+    sums = parts.groupBy("place").sum("toxic", "clean").toArrow().sort_by("place")
+    return np.array([column.to_numpy() for column in sums.columns[1:]])
+
+
+def _sum_risks(mixture: Mixture, parameters: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    sums = np.zeros((2, len(parameters) + 1))
+    for batch in batches:
+        entries = np.frombuffer(b"".join(batch["entries"].to_numpy(zero_copy_only=False)), _ENTRY)
+        rows = np.repeat(np.arange(len(batch)), pc.binary_length(batch["entries"]).to_numpy() // _ENTRY.itemsize)
+        examples = Sparse(rows, entries["column"].astype(np.intp), entries["value"], len(batch))
+        sums += mixture.risks(examples, batch["toxic"].to_numpy(zero_copy_only=False), parameters)
+    yield [np.arange(sums.shape[1]), *sums]
 
 
-def _telling_features(confirmed: DataFrame, unlabelled: DataFrame, prior: float, limit: int) -> np.ndarray:
+def _telling_features(confirmed: DataFrame, unlabelled: DataFrame, prior: float) -> np.ndarray:
     """The features that more confirmed texts hold than chance explains, given how many unlabelled ones do."""
-    held = map_batches(confirmed, _count_holders, "feature long, found long")
+    held = map_batches(confirmed, _count_holders, "feature long, found long").dropna()
     # Even a feature of toxic texts alone is in a share `prior` as many unlabelled texts. Fewer is luck.
     fewest = F.col("found") * prior
     candidates = held.groupBy("feature").agg(F.sum("found").alias("found")).where(_surprise(fewest) > _MIN_SURPRISE)
-    candidates = settle(candidates, "candidates")
-    hashes = pd.Index(candidates.select("feature").toArrow()["feature"].to_numpy())
-    count = partial(_count_candidates, confirmed.sparkSession.sparkContext.broadcast(hashes))
+    candidates, count = settle(candidates, "candidates"), _count_holders
+    if candidates.count() <= _BROADCAST_FEATURES:
+        hashes = pd.Index(candidates.select("feature").toArrow()["feature"].to_numpy())
+        count = partial(_count_candidates, confirmed.sparkSession.sparkContext.broadcast(hashes))
     counts = map_batches(unlabelled, count, "feature long, elsewhere long")
     totals = settle(counts.groupBy("feature").agg(F.sum("elsewhere").alias("elsewhere")), "holders")
     scale = confirmed.count() / totals.where("feature IS NULL").first().elsewhere
     expected = F.greatest(F.col("elsewhere") * scale, fewest)
     doubles_the_odds = F.col("found") * (1 + prior) > 2 * expected
-    rated = candidates.join(totals, "feature", "left").where(doubles_the_odds)
-    rated = rated.select("feature", _surprise(expected).alias("surprise"))
-    best = rated.where(F.col("surprise") > _MIN_SURPRISE).orderBy(F.desc("surprise"), "feature").limit(limit)
-    return np.array([row.feature for row in best.collect()], np.int64)
+    telling = candidates.join(totals, "feature", "left").where(doubles_the_odds & (_surprise(expected) > _MIN_SURPRISE))
+    telling = settle(telling.select("feature"), "features")
+    if telling.count() > _BROADCAST_FEATURES:
+        raise ValueError("The confirmed texts have too many telling features for one model; lower max_confirmed")
+    return np.sort(telling.toArrow()["feature"].to_numpy())
 
 
 def _surprise(expected: Column) -> Column:
@@ -165,15 +228,17 @@ def _surprise(expected: Column) -> Column:
 
 
 def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """How many texts hold each feature. The null feature gets the number of all texts."""
     for batch in sliced(batches, "data"):
         texts = batch["data"].to_pylist()
+        yield [[None], [len(texts)]]
         occurring = [pd.unique(_features_of(words)[2]) for words in Words.in_parts(texts, digits=True)]
         features = pd.unique(np.concatenate(occurring))
         yield [features, np.bincount(_rates(pd.Index(features), texts).columns, minlength=len(features))]
 
 
 def _count_candidates(candidates: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    """How many texts hold each of the `candidates`. The null feature gets the number of all texts."""
+    """`_count_holders` for the `candidates` alone."""
     features = candidates.value
     holders, texts = np.zeros(len(features), np.int64), 0
     for batch in sliced(batches, "data"):
@@ -209,9 +274,9 @@ def _rates(features: pd.Index, texts: list[bytes]) -> Sparse:
 
 def _encode(features: np.ndarray, texts: list[bytes]) -> list[tuple]:
     rates = _rates(pd.Index(features), texts)
-    bounds = np.searchsorted(rates.rows, np.arange(1, len(texts)))
-    columns, values = rates.columns.astype(np.int32), rates.values.astype(np.float32)
-    return list(zip(np.split(columns, bounds), np.split(values, bounds)))
+    entries = np.empty(len(rates.rows), _ENTRY)
+    entries["column"], entries["value"] = rates.columns, rates.values
+    return [(own.tobytes(),) for own in np.split(entries, np.searchsorted(rates.rows, np.arange(1, len(texts))))]
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import random
+from functools import partial
 
 import numpy as np
+import pytest
 
-from starmart.llm.toxicity import Sparse, fit_non_negative_risk, score_toxicity, train_toxicity_model
+from starmart.llm import toxicity
+from starmart.llm.toxicity import Mixture, Sparse, fit_non_negative_risk, score_toxicity, train_toxicity_model
+from starmart.llm.words import Words
 from tests.llm.corpus import DOCUMENTS, keeps_extras, prose, with_extras
 from tests.support import rows
 
@@ -28,20 +32,52 @@ def test_toxic_texts_hidden_among_the_unlabelled_are_not_learned_as_clean(table)
     assert rows(score_toxicity(table(DOCUMENTS, unseen), model), "count_if(doc_id = predicted) >= 196") == [(True,)]
     long = prose(rng, 200_000)
     odd = [(0, None), (0, ""), (0, "?!"), (0, long), (1, long + " GRUMBLEX snarflax" * 3000), unseen[1], unseen[1]]
+    odd.append((0, "水" * 400_000))
     scored = score_toxicity(with_extras(table(DOCUMENTS, odd), "score"), model)
     assert rows(scored, "doc_id = predicted AND score BETWEEN 0 AND 1") == [(True,)] * len(odd)
     assert keeps_extras(scored)
     assert rows(score_toxicity(table(DOCUMENTS, []), model)) == []
 
 
-def test_features_are_chosen_on_all_different_unlabelled_texts_whatever_the_sample(table):
+def dense_rates(texts, features):
+    matrix = []
+    for text in texts:
+        words = Words([text.encode()], digits=True)
+        hashes = np.concatenate([words.ngrams(np.arange(len(words.hash)), length)[1] for length in (0, 5, 7)])
+        matrix.append([*np.log1p((hashes[:, None] == features).sum(axis=0) * 400 / (len(words.hash) + 100)), 1])
+    return np.array(matrix)
+
+
+def test_the_fit_reaches_the_risk_of_plain_gradient_descent_on_all_different_texts(table):
     rng = random.Random(2)
-    confirmed = table(DOCUMENTS, [(1, some_text(rng, True)) for _ in range(60)])
-    unlabelled = [(n, some_text(rng, n % 10 == 0)) for n in range(600)]
-    whole = train_toxicity_model(confirmed, table(DOCUMENTS, unlabelled), prior=0.1)
-    with_copies = table(DOCUMENTS, unlabelled + unlabelled[:1] * 600)
-    sampled = train_toxicity_model(confirmed, with_copies, prior=0.1, max_unlabelled=40)
-    assert len(whole.features) and sampled.features.tolist() == whole.features.tolist()
+    confirmed = [some_text(rng, n % 10 > 0) for n in range(60)]
+    unlabelled = [some_text(rng, n % 10 == 0) for n in range(600)]
+    with_copies = table(DOCUMENTS, enumerate(unlabelled + unlabelled[:1] * 20_000)).repartition(3)
+    model = train_toxicity_model(table(DOCUMENTS, enumerate(confirmed)), with_copies, prior=0.1)
+    toxic, mixed = (dense_rates(texts, model.features) for texts in (confirmed, unlabelled))
+
+    def risk(weights):
+        on_clean = np.logaddexp(0, mixed @ weights).mean() - 0.1 * np.logaddexp(0, toxic @ weights).mean()
+        return 0.1 * np.logaddexp(0, -toxic @ weights).mean() + max(on_clean, 0) + weights[:-1] @ weights[:-1] / 1200
+
+    weights, lowest = np.zeros(toxic.shape[1]), np.inf
+    for _ in range(20_000):
+        on_toxic, on_mixed = (1 / (1 + np.exp(-examples @ weights)) for examples in (toxic, mixed))
+        counts = 0.1 * np.log1p(-on_toxic * (1 - 1e-15)).mean() > np.log1p(-on_mixed * (1 - 1e-15)).mean()
+        slope = 0.1 * (on_toxic - 1 - counts * on_toxic) @ toxic / 60 + counts * on_mixed @ mixed / 600
+        weights = weights - 0.1 * (slope + np.append(weights[:-1], 0) / 600)
+        lowest = min(lowest, risk(weights))
+    assert risk(np.append(model.weights, model.bias)) == pytest.approx(lowest, rel=0.03)
+
+
+def test_candidates_that_are_too_many_to_broadcast_are_joined_instead(table, monkeypatch):
+    rng = random.Random(3)
+    confirmed = table(DOCUMENTS, [(1, some_text(rng, True)) for _ in range(40)])
+    unlabelled = table(DOCUMENTS, [(n, some_text(rng, n % 10 == 0)) for n in range(200)])
+    monkeypatch.setattr(toxicity, "_PASSES", 2)
+    features = train_toxicity_model(confirmed, unlabelled, prior=0.1).features.tolist()
+    monkeypatch.setattr(toxicity, "_BROADCAST_FEATURES", len(features))
+    assert train_toxicity_model(confirmed, unlabelled, prior=0.1).features.tolist() == features != []
 
 
 def test_without_any_telling_feature_every_text_scores_the_prior(table):
@@ -52,7 +88,8 @@ def test_without_any_telling_feature_every_text_scores_the_prior(table):
 
 def test_the_risk_on_negatives_stays_non_negative_where_examples_can_be_learned_by_heart():
     positive, each = np.arange(200) < 50, np.arange(200)
-    weights, bias = fit_non_negative_risk(Sparse(each, each, np.full(200, 5.0), 200), 200, positive, 0.4)
+    mixture, examples = Mixture(50, 150, 0.4), Sparse(each, each, np.full(200, 5.0), 200)
+    weights, bias = fit_non_negative_risk(partial(mixture.risks, examples, positive), 200, mixture)
     losses = np.logaddexp(0, 5 * weights + bias)
     assert losses[~positive].mean() - 0.4 * losses[positive].mean() > -0.01
 
