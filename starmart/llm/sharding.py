@@ -27,7 +27,8 @@ class Ring:
     """A ring of `2 ** cell_bits` cells, with `virtual_nodes` for each of the `shards`.
 
     A shard takes at most `1 + slack` times the mean load, rounded up. Without slack, loads are at most one apart.
-    Either way, one more shard moves little more than the rows that it takes; the more slack, the less.
+    One more shard moves the rows that it takes, and some overflow. Without slack that is 1.3 times the new shard at 24
+    shards and 4.3 times at 1,024; the more slack, the less.
     """
 
     shards: int
@@ -74,8 +75,9 @@ def assign_shards(rows: DataFrame, ring: Ring, key: str = "doc_id", lane_rows: i
 
     Only `key` places a row, so other columns may hold anything, of any size. Null is a key like any other. Rows of
     one key start at one node and overflow like others, in the order of a hash of their contents; equal rows each get
-    a slot. A cell with over `lane_rows` rows, and far more than the usual cell, is ranked in several lanes. An empty
-    table gives an empty result. `rows` is read twice and must hold the same rows each time.
+    a slot. A cell with over `lane_rows` rows, and far more than the usual cell, is ranked in several lanes. Input
+    columns named `shard` or `slot` are replaced, and an empty table gives an empty result. `rows` is read twice and
+    must hold the same rows each time.
     """
     cell, lane, rank = (free_name(rows, name) for name in ("cell", "lane", "rank"))
     placed = rows.withColumns({cell: F.shiftrightunsigned(F.xxhash64(key), 64 - ring.cell_bits), lane: F.lit(0)})

@@ -33,7 +33,8 @@ def near_duplicates(
     Documents link if their fingerprints differ in at most `max_distance` bits. Every link is found; `crowd` only
     chooses how, see `close_pairs`. Null, empty and blank texts have fingerprint zero and link like any other.
     Texts are read whole. Repeated rows and ids are each judged by their own text. Null ids name no component, so
-    one with no other id has a null `component_id`. An empty table gives an empty result.
+    one with no other id has a null `component_id`. Input columns named like the two added ones are replaced, and an
+    empty table gives an empty result.
     """
     groups = _groups(docs, shingle_words, max_distance, crowd, id_col, text_col)
     named = groups.select(*ROW_KEY, "fingerprint", F.col("leader.id").alias("component_id"))

@@ -44,6 +44,7 @@ def remove_repeated_substrings(
 
     Null texts count as empty, and texts below `min_bytes` are kept whole. Repeated rows are repeats of each other,
     and ids may be null or repeated. A text of any length is read whole. An empty table gives an empty result.
+    Input columns named like the two added ones are replaced.
     """
     if not 1 <= min_bytes <= _MAX_MIN_BYTES:
         raise ValueError(f"min_bytes must be from 1 to {_MAX_MIN_BYTES}")

@@ -41,6 +41,7 @@ def judge_urls(
 
     A URL that is null or has no `://` has an empty host and path, and no aliases. Repeated rows each get the same
     result. Rules and links with nulls are ignored. URLs may have any length, and any of the tables may be empty.
+    Input columns named like the added ones are replaced.
     """
     ends = links.select(_address(F.col("source")).alias("one"), _address(F.col("target")).alias("other")).dropna()
     roots = connected_components(ends.selectExpr("least(one, other) AS low", "greatest(one, other) AS high"))

@@ -73,6 +73,26 @@ def test_sequences_give_every_document_back_with_little_padding(table):
         assert len(row.token_ids) == 4 * (row.n_tokens if row.n_tokens.bit_count() == 1 else 2048)
 
 
+def test_full_sequences_are_those_of_a_plain_harmonic_packer(table):
+    rng = random.Random(2)
+    lengths = [rng.randint(1, 64) for _ in range(300)]
+    bins = {size_class: [[]] for size_class in range(1, 7)}
+    for doc_id, length in enumerate(lengths):
+        size_class = next((k for k in range(1, 6) if length > 64 / (k + 1)), 6)
+        last = bins[size_class][-1]
+        if size_class == 6 and sum(lengths[other] for other in last) + length > 64:
+            bins[size_class].append(last := [])
+        last.append(doc_id)
+        if len(last) == size_class < 6:
+            bins[size_class].append([])
+    docs = table(DOCUMENTS, [(doc_id, " a" * (length - 1)) for doc_id, length in enumerate(lengths)]).coalesce(1)
+    packed = pack_sequences(docs, vocabulary(), end_id=1, harmonic=Harmonic(64, classes=6, slack=1))
+    full = sorted((size_class, own) for size_class, filled in bins.items() for own in filled[:-1])
+    assert rows(packed.dropna(subset="size_class"), "size_class", "pieces.doc_id") == full
+    left = sorted((doc_id,) for filled in bins.values() for doc_id in filled[-1])
+    assert rows(packed.where("size_class IS NULL"), "explode(pieces.doc_id)") == left
+
+
 def test_repeated_rows_and_null_ids_are_documents_of_their_own(table):
     docs = table(DOCUMENTS, [(1, "a"), (1, "a"), (None, "a"), (None, None), (2, "")]).coalesce(1)
     sequences = pack_sequences(docs, vocabulary(), end_id=1)

@@ -3,6 +3,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from starmart.llm.sharding import Ring, assign_shards, write_shards
 from tests.llm.corpus import DOCUMENTS, in_order, keeps_extras, with_extras
@@ -23,6 +24,21 @@ def test_overflow_walks_on_to_a_shard_with_room():
     assert sorted(upto + shift + 1 for upto, _, shift in stops) == [2, 2, 3]
 
 
+def test_shards_and_slots_are_those_of_walking_every_row_round_the_ring(spark):
+    nodes = sorted((xxh64_intdigest(f"{shard}/{n}".encode()), shard) for shard in range(7) for n in range(3))
+    cells = sorted((xxh64_intdigest(key.to_bytes(8, "little"), 42) >> 58 << 58, key) for key in range(1000))
+    walking = [(key, sum(point < cell for point, _ in nodes)) for cell, key in cells]
+    loads, expected = Counter(), []
+    for key, node in walking:
+        _, shard = nodes[node % len(nodes)]
+        if loads[shard] < 1000 // 7 + (shard < 1000 % 7):
+            expected.append((key, shard, loads[shard]))
+            loads[shard] += 1
+        else:
+            walking.append((key, node + 1))
+    assert rows(assign_shards(spark.range(1000), Ring(7, virtual_nodes=3, cell_bits=6), "id")) == sorted(expected)
+
+
 def test_loads_are_one_apart_even_if_one_key_has_a_third_of_the_rows(table):
     documents = [(n, "text") for n in range(600)] + [(7, "same")] * 300 + [(None, str(n)) for n in range(90)]
     documents += [(1000, None), (1001, ""), (1002, "long " * 200_000)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from urllib.parse import urljoin
 
@@ -39,6 +40,26 @@ def test_the_longest_rule_decides(table):
     assert keeps_extras(judged)
 
 
+def test_verdicts_are_those_of_a_union_find_on_a_random_graph(table):
+    rng = random.Random(1)
+    urls = [f"http://h{n}.{rng.choice(['net/'] * 12 + ['com/de/', 'com/fr/'])}" for n in range(500)]
+    links, parents = [rng.sample(urls, 2) for _ in range(260)], {}
+
+    def root(url):
+        return root(parents[url]) if url in parents else url
+
+    for one, other in links:
+        if root(one) != root(other):
+            parents[root(one)] = root(other)
+    expected = []
+    for url in urls[:400]:
+        causes = [other[7:] for other in urls if other.endswith("/de/") and root(other) == root(url)]
+        alias = min(causes) if causes and url.endswith("net/") else None
+        expected.append((url, "block" if alias or url.endswith("/de/") else "allow", alias))
+    judged = judge_urls(table("url string", zip(urls[:400])), table(RULES, URL_RULES), table(LINKS, links))
+    assert rows(judged, "url", "verdict", "blocked_alias") == in_order(expected)
+
+
 def test_a_block_reaches_every_alias_that_is_not_explicitly_allowed(table):
     links = [(f"http://hop.net/{n}", f"https://HOP.net/{n + 1}#top") for n in range(6)]
     links += [("http://hop.net/6", "http://a.com/fr/"), ("http://a.com/fr/", "http://uncrawled.com/de/")]
