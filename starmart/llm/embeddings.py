@@ -7,7 +7,7 @@ link counts and a spanning forest, so the pairs of a large group are never writt
 
 from __future__ import annotations
 
-import warnings
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -28,18 +28,19 @@ from starmart.operators.joins import lookup
 # The search goes a little beyond the threshold: it runs in single precision, and near misses lead on to hits.
 _SEARCH_MARGIN = 0.02
 _AUDITED_ROWS_AT_ONCE = 2048
-# Every task holds the nodes that are audited in one pass over the table. A larger audit takes more passes.
-_AUDITED_PER_PASS = 16_384
+# A probe lies this much inside the threshold, so that it still links after being rounded to single precision.
+_PROBE_MARGIN = 1e-5
 
 
 @dataclass(frozen=True)
 class GraphIndex:
     """The shards, their graphs, and the audit.
 
-    The audit compares nodes with all others by brute force: `audit_size` of those whose links are counted in bulk,
-    and as many of the rest. Each sample grows until `min_linked` of its nodes truly have links, or none is left. While
-    either has found less than `min_recall` of its links on average, the index is built again with more overlap and a
-    wider beam, `attempts` times in all. The rarer links are, the nearer the audit comes to comparing all pairs.
+    Beside `audit_size` nodes a probe is planted, just close enough to link. Probes are routed and searched like other
+    nodes but count for no row, so they measure recall however rare real links are. The audit compares them with all
+    nodes by brute force, and also `audit_size` nodes whose links are counted in bulk and as many of the rest. While
+    either kind has found less than `min_recall` of its links on average, the index is built again with more overlap and
+    a wider beam. If all `attempts` fall short, the run fails.
     """
 
     shard_size: int = 1024
@@ -51,7 +52,6 @@ class GraphIndex:
     audit_size: int = 1000
     min_recall: float = 0.95
     attempts: int = 4
-    min_linked: int = 200
 
 
 def near_duplicate_vectors(
@@ -67,8 +67,9 @@ def near_duplicate_vectors(
     Rows link if they have the same label and length and are found to have a cosine of `min_cosine` or more. A row
     links with nothing if its label is null or its vector is null, empty, zero, or holds a null or non-finite number.
     Repeated rows link with each other. A row is `kept` if its id is its component's; null ids name a component only
-    where it has no other. An empty table gives an empty result. `audited_recall` is the lower of the audit's two
-    recalls, and null if no two different vectors link.
+    where it has no other. Vectors may have any length, input columns named like the added ones are replaced, and an
+    empty table gives an empty result. `audited_recall` is the lower of the audit's two recalls, and null if no vector
+    can link. A `RuntimeError` says that the search has not reached `index.min_recall`.
 
     The links within the tight core of a very large group are counted without being searched for. Only for the
     members around that core does the work grow with the square of their number, spread over many tasks.
@@ -81,17 +82,21 @@ def near_duplicate_vectors(
     rows = vectors.select(*key.values(), vector, id_col).toDF(*key, "vector", "id").where("family IS NOT NULL")
     folded = rows.groupBy(*key, "vector").agg(F.count("*").alias("copies"), F.min("id").alias("id"))
     nodes = settle(folded.withColumn("node", F.monotonically_increasing_id()), "vectors")
+    fields = "family long, hash long, node long, copies long, vector array<float>"
+    probes = settle(map_batches(_some(nodes, index.audit_size), partial(_plant_probes, min_cosine), fields), "probes")
+    searched = nodes.select(*probes.columns).union(probes)
 
     for _ in range(index.attempts):
-        members = settle(overlapping_shards(nodes, min_cosine, index.overlap, index.shard_size, index.fanout), "shards")
-        found = _find_links(nodes, members, min_cosine, index)
+        members = overlapping_shards(searched, min_cosine, index.overlap, index.shard_size, index.fanout)
+        members = settle(members, "shards")
+        found = _find_links(searched, members, min_cosine, index)
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
-        recall = _audit(nodes, members, links, min_cosine, index)
+        recall = _audit(nodes.select(*probes.columns), probes, members, links, min_cosine, index.audit_size)
         if recall is None or recall >= index.min_recall:
             break
         index = replace(index, overlap=2 * index.overlap, beam=2 * index.beam)
     else:
-        warnings.warn(f"The search found only {recall:.0%} of the audited links", stacklevel=2)
+        raise RuntimeError(f"The search found only {recall:.0%} of the audited links")
 
     roots = connected_components(found.selectExpr("least(node, joined) AS low", "greatest(node, joined) AS high"))
     rooted = nodes.drop("vector").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -157,9 +162,10 @@ def _search_shard(min_cosine: float, index: GraphIndex, rows: pa.Table) -> list:
     ones, others = ones[new], others[new]
     verified = flat_graph.dots(exact, ones, exact, others) >= min_cosine
     ones, others = np.r_[ones[verified], others[verified]], np.r_[others[verified], ones[verified]]
-    links = np.bincount(ones, rows["copies"].to_numpy()[others], len(rows)).astype(np.int64)
-    nodes, linked = rows["node"].to_numpy(), links > 0
-    return [nodes[linked], links[linked], nodes[_lowest_reachable(len(rows), ones, others)][linked]]
+    nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
+    links = np.bincount(ones, copies[others], len(rows)).astype(np.int64)
+    real, linked = np.minimum(copies[ones], copies[others]) > 0, links > 0
+    return [nodes[linked], links[linked], nodes[_lowest_reachable(len(rows), ones[real], others[real])][linked]]
 
 
 def _adjacency(shard: pa.Table) -> np.ndarray:
@@ -189,32 +195,35 @@ def _lowest_reachable(count: int, sources: np.ndarray, targets: np.ndarray) -> n
     return lowest
 
 
+def _some(nodes: DataFrame, count: int) -> DataFrame:
+    return nodes.orderBy("hash", "family").limit(count)
+
+
+def _plant_probes(min_cosine: float, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """For each node a neighbor at the threshold, in a repeatable random direction, with no copies."""
+    cosine = min(min_cosine + _PROBE_MARGIN, 1.0)
+    for batch in batches:
+        planted = []
+        for row, seed in enumerate(batch["hash"].to_pylist()):
+            [point] = unit_vectors(batch["vector"][row : row + 1])
+            aside = np.random.default_rng(abs(seed)).normal(size=len(point))
+            aside -= (aside @ point) * point
+            planted.append((cosine * point + math.sqrt(1 - cosine**2) * aside / (np.linalg.norm(aside) or 1)).tolist())
+        yield [batch["family"], ~batch["hash"].to_numpy(), ~batch["node"].to_numpy(), [0] * len(batch), planted]
+
+
 def _audit(
-    nodes: DataFrame, members: DataFrame, links: DataFrame, min_cosine: float, index: GraphIndex
+    nodes: DataFrame, probes: DataFrame, members: DataFrame, links: DataFrame, min_cosine: float, size: int
 ) -> float | None:
     """The mean share of their true links that audited nodes found, in cliques or outside them, whichever is lower."""
-    compared, in_cliques = nodes.select("node", "family", "copies", "vector"), members.where("clique IS NOT NULL")
-    recalls = []
-    for side in ("left_semi", "left_anti"):
-        if counts := _true_links(nodes.join(in_cliques, "node", side), compared, min_cosine, index):
-            audited = nodes.sparkSession.createDataFrame(pa.concat_tables(counts)).join(links, "node", "left")
-            recalls.append(audited.selectExpr("avg(coalesce(links, 0) / expected)").first()[0])
-    return min(recalls, default=None)
-
-
-def _true_links(eligible: DataFrame, compared: DataFrame, min_cosine: float, index: GraphIndex) -> list[pa.Table]:
-    """Go through `eligible` by hash until enough nodes have links. Lists each such `node` with its `expected` links."""
-    order = ["hash", "family", "node"]
-    left, size, counts = eligible.select("hash", *compared.columns), index.audit_size, []
-    while len(sample := left.orderBy(*order).limit(size).toArrow()):
-        parts = map_batches(compared, partial(_count_exactly, sample, min_cosine), "node long, expected long")
-        if len(linked := parts.groupBy("node").agg(F.sum("expected").alias("expected")).toArrow()):
-            counts.append(linked)
-        if len(sample) < size or sum(map(len, counts)) >= index.min_linked:
-            break
-        last = F.struct(*(F.lit(sample[name][-1].as_py()).cast("long").alias(name) for name in order))
-        left, size = eligible.select(*left.columns).where(F.struct(*order) > last), min(4 * size, _AUDITED_PER_PASS)
-    return counts
+    in_cliques = members.where("cell = clique").selectExpr("node", "true AS in_clique")
+    inside, outside = (_some(nodes.join(in_cliques, "node", side), size) for side in ("left_semi", "left_anti"))
+    sample = probes.unionByName(inside).unionByName(outside).toArrow().combine_chunks()
+    parts = map_batches(nodes, partial(_count_exactly, sample, min_cosine), "node long, expected long")
+    expected = parts.groupBy("node").agg(F.sum("expected").alias("expected"))
+    audited = expected.join(links, "node", "left").join(in_cliques, "node", "left")
+    recalls = audited.groupBy("in_clique").agg(F.expr("avg(coalesce(links, 0) / expected) AS recall"))
+    return min((row.recall for row in recalls.collect()), default=None)
 
 
 def _count_exactly(sample: pa.Table, min_cosine: float, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:

@@ -29,6 +29,7 @@ def overlapping_shards(nodes: DataFrame, min_cosine: float, overlap: int, shard_
     A family that fits into a shard is one `cell`. Larger ones are split into `fanout` cells at most, level by level,
     but never between centers that would link. A dense clump therefore stays whole, and its cell is cut by hash into
     `parts`, each `part` being a shard. A clump's core is a `clique`, in the parts from `first_part` to `last_part`.
+    Nodes without `copies` are routed like the others, but move no center.
     """
     members = nodes.selectExpr("node", "family AS cell", "-1D AS closeness")
     largest = members.groupBy("cell").count().agg(F.max("count")).first()[0] or 0
@@ -76,7 +77,7 @@ def _split(members: DataFrame, min_cosine: float, overlap: int) -> DataFrame:
     rows_per_block = f"least(greatest(count / {partitions}, {_MIN_BLOCK_ROWS}), {_MAX_BLOCK_ROWS})"
     members = members.withColumn("blocks", F.expr(f"ceil(count / {rows_per_block})"))
     sample = members.withColumn("draw", draw("vector")).where(f"draw * count < centers * {_SAMPLE_PER_CENTER}")
-    sample = sample.select("cell", "centers", "blocks", "draw", "vector")
+    sample = sample.where("copies > 0").select("cell", "centers", "blocks", "draw", "vector")
     fit = partial(_fit_centers, min_cosine)
     fitted = map_groups(fit, "cell long, blocks long, child int, center array<double>", ["cell"], sample)
     offered = fitted.selectExpr("cell", "explode(sequence(0, blocks - 1)) AS block", "child", "center")
@@ -95,6 +96,8 @@ def _fit_centers(min_cosine: float, sample: pa.Table) -> list:
 def _route(overlap: int, members: pa.Table, children: pa.Table) -> list:
     if not len(members):
         return [[]] * 4
+    if not len(children):
+        return [members["node"].to_numpy(), members["cell"].to_numpy(), [0] * len(members), [-1.0] * len(members)]
     closeness = unit_vectors(members["vector"]) @ unit_vectors(children.sort_by("child")["center"]).T
     nearest = np.argsort(-closeness, axis=1, kind="stable")[:, :overlap]
     keys = (np.repeat(members[name].to_numpy(), nearest.shape[1]) for name in ("node", "cell"))

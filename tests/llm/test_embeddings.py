@@ -3,7 +3,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from starmart.llm import flat_graph
+from starmart.llm import embeddings, flat_graph
 from starmart.llm.embeddings import GraphIndex, near_duplicate_vectors
 from tests.llm.corpus import keeps_extras, with_extras
 from tests.support import rows
@@ -50,7 +50,7 @@ def test_links_agree_with_comparing_all_across_many_shards(table):
         lowest = np.where(close, lowest, 1200).min(axis=1)
     expected = close.sum(axis=1) - 1
     recall = (links[expected > 0] / expected[expected > 0]).mean()
-    assert (links <= expected).all() and recall >= 0.95 and audited[0] == pytest.approx(recall, abs=0.02)
+    assert (links <= expected).all() and recall >= 0.95 and 0.95 <= audited[0] <= recall + 0.02
     assert (lowest[components] == lowest).all() and (components == lowest).mean() >= 0.95
     assert (kept == (components == np.arange(1200))).all()
 
@@ -66,12 +66,26 @@ def test_a_tight_clump_of_many_shards_has_all_its_links_at_the_first_attempt(tab
     assert (links <= expected).all() and links[20:].min() >= 2979
 
 
-def test_the_audit_grows_until_it_meets_rare_links_and_is_null_without_any(table):
-    points = np.random.default_rng(4).normal(size=(200, 24))
-    lone = [(n, point.tolist(), 0) for n, point in enumerate(points)]
-    for given, recall in ((lone, None), ([*lone, (200, (points[0] + 0.01).tolist(), 0)], 1.0)):
-        result = near_duplicate_vectors(table(VECTORS, given), index=GraphIndex(audit_size=5))
-        assert set(rows(result, "audited_recall")) == {(recall,)}
+def test_without_any_link_the_audit_has_one_size_and_still_measures_recall(table, monkeypatch):
+    audited, map_batches = [], embeddings.map_batches
+
+    def watched(nodes, function, fields):
+        audited.extend(len(sample) for sample in function.args[:-1])
+        return map_batches(nodes, function, fields)
+
+    monkeypatch.setattr(embeddings, "map_batches", watched)
+    for count in (600, 2400):
+        lone = [(n, point.tolist(), 0) for n, point in enumerate(np.random.default_rng(4).normal(size=(count, 32)))]
+        result = near_duplicate_vectors(table(VECTORS, lone), index=GraphIndex(audit_size=100))
+        assert set(rows(result, "n_links", "kept", "audited_recall >= 0.95")) == {(0, True, True)}
+    assert audited == [200, 200]
+
+
+def test_a_cosine_of_exactly_the_threshold_links_long_vectors_and_probes_join_nothing(table):
+    halves = [[1.0, 0.0, 0.0, 0.0] * 4096, [1.0] * 16_384]
+    apart = [[np.cos(angle), np.sin(angle)] for angle in np.radians([0, 70, 140, 210, 280])]
+    result = near_duplicate_vectors(table(VECTORS, [(n, vector, 0) for n, vector in enumerate(halves + apart)]), 0.5)
+    assert rows(result, *RESULT) == [(0, 1, 0, True), (1, 1, 0, False), *((n, 0, n, True) for n in range(2, 7))]
 
 
 def test_a_clump_does_not_hide_pairs_that_are_lost_at_cell_borders(table):
@@ -80,10 +94,9 @@ def test_a_clump_does_not_hide_pairs_that_are_lost_at_cell_borders(table):
     points[:40] = points[40:80] + 0.33 * points[:40]
     points[1200:] = points[1200] + 0.03 * points[1200:]
     vectors = table(VECTORS, [(n, point.tolist(), 0) for n, point in enumerate(points)])
-    with pytest.warns(UserWarning, match="audited links"):
-        result = near_duplicate_vectors(vectors, index=GraphIndex(shard_size=100, overlap=1, fanout=3, attempts=1))
-    [(found, audited)] = rows(result.where("vec_id < 80"), "avg(n_links)", "max(audited_recall)")
-    assert found < 0.9 and audited == pytest.approx(found)
+    narrow = GraphIndex(shard_size=100, overlap=1, fanout=3, attempts=1)
+    with pytest.raises(RuntimeError, match="only [1-8].% of the audited links"):
+        near_duplicate_vectors(vectors, index=narrow)
 
 
 def test_odd_vectors(table):
