@@ -48,7 +48,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def load_warehouse(options: Namespace) -> int:
     """Load the warehouse from the eight feed files."""
     if options.register_staging:
-        register_layers(_store(options), options.register or "dw", options.register_staging)
+        register_layers(_store(options), options.register or "dw", options.register_staging, options.analyze)
     warehouse, arrangement = _target(options), _FACT_PARTITIONS.get(options.fact_by)
     star = {"as_of": options.as_of, "loaded_at": options.loaded_at, "arrangement": arrangement}
     if not options.strict:
@@ -168,6 +168,7 @@ def _parser() -> ArgumentParser:
     store.add_argument("--store", required=True, help="the folder of the published tables")
     target = ArgumentParser(add_help=False, parents=[store])
     target.add_argument("--register", metavar="DATABASE", help="keep the tables in this catalog database")
+    target.add_argument("--analyze", action="store_true", help="with --register, keep the statistics current too")
     stamped.add_argument("--loaded-at", type=datetime.fromisoformat, help="the load time in UTC, instead of the clock")
     origin = source.add_mutually_exclusive_group(required=True)
     origin.add_argument("--tables", help="read the input from a folder of <name>.parquet")
@@ -238,7 +239,7 @@ def _store(options: Namespace) -> TableStore:
 def _target(options: Namespace) -> TableStore:
     store = _store(options)
     if options.register:
-        store.register(options.register)
+        store.register(options.register, analyzed=options.analyze)
     return store
 
 

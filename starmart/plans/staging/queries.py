@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.rows import union_all
 from starmart.operators.screening import REASON
-from starmart.plans.staging import intake, typed
+from starmart.plans.staging import by_order, intake, typed
 from starmart.plans.staging.load import cleanse_in_place, stage_tables
+from starmart.plans.staging.preview import preview_increment
 from starmart.sources import drops
 from starmart.sources.feeds import FILE_DROPS, TRANSACTION_FEEDS, WAREHOUSE_FEEDS
 from starmart.sources.raw import query_input
@@ -65,3 +66,10 @@ def dedupe_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = typed.screened_orders(query_input(spark, data_dir)["pedidos"])
     TableStore.temporary(spark, "staging").replace({quarantine_of("pedidos"): orders.quarantined()})
     return orders.accepted
+
+
+def increment_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the transactions by order, and show what the received files would do to each order that they mention."""
+    feeds, staged = query_input(spark, data_dir), TableStore.temporary(spark, "staging").draft()
+    by_order.stage(staged, feeds)
+    return preview_increment(staged, intake.take_in(staged, feeds[FILE_DROPS]))

@@ -15,15 +15,15 @@ from starmart.operators.constraints import ConstraintError
 from starmart.operators.keys import highest_key
 from starmart.operators.rows import literal_rows, row_counts, union_all
 from starmart.plans.quarantine import quarantine_counts
-from starmart.plans.staging import typed
+from starmart.plans.staging import by_order, intake, typed
 from starmart.plans.warehouse import members, orders, sales, tables
 from starmart.plans.warehouse.build import WarehouseBuild
 from starmart.plans.warehouse.increment import add_transaction_files
 from starmart.plans.warehouse.load import load
 from starmart.plans.warehouse.rebanding import band_moves, reband
-from starmart.plans.warehouse.star import DerivedStar, PublishedStar
+from starmart.plans.warehouse.star import DerivedStar, PublishedStar, of_period
 from starmart.plans.warehouse.strict import load_strictly
-from starmart.plans.warehouse.summary import rows_by_load, sales_by_month, sales_indicators
+from starmart.plans.warehouse.summary import rows_by_load, sales_by_day, sales_by_month, sales_indicators
 from starmart.plans.warehouse.updates import update_customers, update_masters
 from starmart.sources.feeds import CUSTOMER_EXTRACTS, FILE_DROPS
 from starmart.sources.raw import query_input
@@ -95,6 +95,18 @@ def sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.sales_lines(query_input(spark, data_dir))
 
 
+def staged_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the transactions by order, add the received files, and join the sales lines of both bucket by bucket."""
+    feeds, staging = query_input(spark, data_dir), TableStore.temporary(spark, "staging")
+    first = staging.draft()
+    by_order.stage(first, feeds)
+    first.publish()
+    later = staging.draft()
+    by_order.add(later, intake.take_in(later, feeds[FILE_DROPS]))
+    later.publish()
+    return sales.sales_lines(staging)
+
+
 def fact_sales(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Publish the whole star, and show the fact with the natural value of each key."""
     return PublishedStar(_loaded(spark, data_dir, as_of)).fact_by_id()
@@ -203,6 +215,12 @@ def sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_indicators(DerivedStar(query_input(spark, data_dir)).sales)
 
 
+def quarter_close(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Publish the star, and total each day of the closing quarter from the partitions that the calendar selects."""
+    quarter = f"ano = {as_of.year} AND trimestre = {(as_of.month + 2) // 3}"
+    return sales_by_day(of_period(_loaded(spark, data_dir, as_of), quarter))
+
+
 def _loaded(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> TableStore:
     warehouse = TableStore.temporary(spark, "warehouse")
     load(query_input(spark, data_dir), warehouse, as_of)

@@ -134,15 +134,16 @@ class TableStore(StoredTables):
         for name in self:
             self.table(name).createOrReplaceTempView(prefix + name)
 
-    def register(self, database: str, only: Sequence[str] = ()) -> None:
+    def register(self, database: str, only: Sequence[str] = (), analyzed: bool = False) -> None:
         """Enter the tables in a catalog `database`, such as `dw.fato_vendas`, now and after every release.
 
-        `only` names the tables to enter, each with its quarantine; the first call for a database fixes them. Entries
+        `only` names the tables to enter, each with its quarantine. If `analyzed`, every release also renews the
+        statistics of the tables that it changed, which reads them. The first call for a database fixes both. Entries
         are replaced one by one, so a reader who needs all tables from one release should open the store instead.
         """
         if not self.folder.exists(f"_databases/{database}"):
-            self._enter(database, only, self.layouts)
-            self.folder.create_text(f"_databases/{database}", "\n".join(only))
+            self._enter(self.layouts, database, only, analyzed)
+            self.folder.create_text(f"_databases/{database}", json.dumps({"only": list(only), "analyzed": analyzed}))
         self._update_catalog(self.layouts)
 
     def unused_folders(self) -> list[str]:
@@ -160,11 +161,13 @@ class TableStore(StoredTables):
 
     def _update_catalog(self, layouts: Mapping[str, Layout | None]) -> None:
         for database in self.folder.list("_databases"):
-            self._enter(database, self.folder.read_text(f"_databases/{database}").split(), layouts)
+            self._enter(layouts, database, **json.loads(self.folder.read_text(f"_databases/{database}")))
 
-    def _enter(self, database: str, only: Sequence[str], layouts: Mapping[str, Layout | None]) -> None:
+    def _enter(self, layouts: Mapping[str, Layout | None], database: str, only: Sequence[str], analyzed: bool) -> None:
         wanted = {name: x for name, x in layouts.items() if not only or name.removeprefix(QUARANTINE_PREFIX) in only}
         metastore.publish(self.spark, database, self.folder, wanted)
+        if analyzed:
+            metastore.analyze(self.spark, database, filter(wanted.get, wanted))
 
 
 class Draft(StoredTables):

@@ -76,6 +76,13 @@ def test_statistics_last_until_a_table_changes_and_are_listed_without_reading_it
     assert listed()[2:] == ["t;k;int;3;1;1", "t;v;string;3;2;1"]
 
 
+def test_statistics_can_follow_every_release(spark, store, table, database):
+    store.register(database, analyzed=True)
+    for year in (2023, 2024):
+        exchange(reopened(store), table(DATED, [(1, None, year)]))
+    assert "t;v;string;2;2;0" in lines(metastore.data_dictionary(spark, database, ["t"]))
+
+
 def test_a_database_takes_only_its_tables_and_loses_those_that_a_rebuild_drops(spark, store, table, database):
     store.replace({name: table("n int", [[1]]) for name in ("a", "quarantine_a", "b")})
     store.register(database, ["a"])
