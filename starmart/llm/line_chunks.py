@@ -8,12 +8,22 @@ from functools import partial
 from itertools import compress, pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from starmart.llm.arrays import HASH_BASE
-from starmart.llm.frames import ROW_KEY, as_bytes, map_batches, per_text, row_key, settle, sliced, with_match
+from starmart.llm.frames import (
+    ROW_KEY,
+    as_bytes,
+    map_batches,
+    per_text,
+    row_key,
+    settle,
+    sliced,
+    texts_of,
+    with_rare_match,
+)
 from starmart.operators.joins import lookup
 
 _HASHES = 1 << 64
@@ -58,87 +68,101 @@ def remove_repeated_chunks(
 ) -> DataFrame:
     """Take every repeated block of lines out of the texts, except at its first occurrence.
 
-    Adds `n_lines`, `n_lines_removed` and `n_chunks_removed`. Lines end at line feeds. Only blocks with two or more
-    lines that are not blank count, and only if their bytes are equal; hashes merely pick the candidates. The first
-    occurrence is the one with the lowest id, nulls last, and then the earliest. The text's hash breaks a tie of ids.
-    An occurrence that overlaps the first is no repeat.
+    The texts are cut into chunks, and a chunk that came before goes whole. A repeated block rarely begins or ends at a
+    cut, so what is left is then trimmed of its edges: the pairs of neighboring lines that came before. Adds `n_lines`,
+    `n_lines_removed`, `n_chunks_removed`, and `n_edge_lines_removed` for the lines that went outside those chunks.
 
-    A repeated chunk goes whole. Other chunks are cut again where repeated pairs of lines begin and end, so a block
-    goes however short it is and wherever the cuts fall. Each piece so removed counts as a chunk.
+    Lines end at line feeds. Only blocks with two or more lines that are not blank count, and only if their bytes are
+    equal; hashes merely pick the candidates. The first occurrence is the one with the lowest id, nulls last, and then
+    the earliest. The text's hash breaks a tie of ids. An occurrence that overlaps the first is no repeat.
 
     Null and empty texts stay as they are, with no lines. Rows that are equal in id and text are one document, and
-    each gets its result. A text of any length is read whole, and an empty table gives an empty result.
+    each gets its result. A text of any length is read whole, input columns named like the added ones are replaced, and
+    an empty table gives an empty result.
     """
-    key = row_key(id_col, text_col)
-    texts = docs.select(*key.values(), id_col, as_bytes(text_col)).toDF(*ROW_KEY, "id", "data")
-    place = f"id_hash long, text_hash long, id {texts.schema['id'].dataType.simpleString()}, first int, end int"
-
-    hashed = map_batches(texts, partial(_hash_chunks, chunking), f"{place}, hash long").drop("id")
-    hashed = settle(hashed, "chunks")
-    repeated = hashed.groupBy("hash").count().where("count > 1")
-    wanted = _spans_by_document(lookup(hashed, repeated, "hash"))
-    candidates = map_batches(lookup(texts, wanted, ROW_KEY), _read_chunks, f"{place}, chunk binary")
-    candidates = settle(candidates, "candidates")
-    start, end = (F.expr(f"struct(id IS NULL, id, text_hash, {edge} AS line)") for edge in ("first", "end"))
-    firsts = candidates.groupBy("chunk").agg(F.min(end).alias("first_end"))
-    repeats = lookup(candidates, firsts, "chunk").where(start >= F.col("first_end"))
-    removals = settle(_spans_by_document(repeats), "removals")
+    return remove_lines(docs, repeated_blocks(docs, chunking, id_col, text_col), id_col, text_col)
+
+
+def repeated_blocks(
+    docs: DataFrame, chunking: Chunking = Chunking(), id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """What `remove_repeated_chunks` removes: `ROW_KEY`, lines `first` up to `end`, and whether that is a `chunk`."""
+    texts = docs.select(*row_key(id_col, text_col).values(), id_col, as_bytes(text_col)).toDF(*ROW_KEY, "id", "data")
+    fields = "id_hash long, text_hash long, first int, end int, chunk boolean, hash long"
+    hashed = settle(map_batches(texts.drop("id"), partial(_hash_blocks, chunking), fields), "blocks")
+    repeated = lookup(hashed, hashed.groupBy("hash", "chunk").count().where("count > 1"), ["hash", "chunk"])
+    suspects = settle(texts_of(texts, settle(_by_document(repeated), "repeated")), "suspects")
 
-    fields = "data binary, lines long, removed long, chunks long"
-    remove = per_text(docs.sparkSession, partial(_remove_lines, chunking), fields)
+    nothing = F.lit(None).cast("array<array<int>>").alias("gone")
+    chunks = _repeats(suspects.select(*texts.columns, "chunks", nothing)).withColumn("chunk", F.lit(True))
+    rest = lookup(suspects, _by_document(chunks).selectExpr(*ROW_KEY, "chunks AS gone"), ROW_KEY, "left")
+    return chunks.union(_repeats(rest.select(*texts.columns, "pairs", "gone")).withColumn("chunk", F.lit(False)))
 
-    def cleaned(match):
-        result = remove(as_bytes(text_col), match["spans"])
-        return F.struct(
-            F.coalesce(result["data"].cast("string"), F.col(text_col)).alias(text_col),
-            result["lines"].alias("n_lines"),
-            result["removed"].alias("n_lines_removed"),
-            result["chunks"].alias("n_chunks_removed"),
-        )
 
-    return with_match(docs, key, removals, cleaned)
+def remove_lines(docs: DataFrame, blocks: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Take `blocks`, listed as by `repeated_blocks`, out of the texts. A block may reach beyond the last line."""
+    counts = ("n_lines", "n_lines_removed", "n_chunks_removed", "n_edge_lines_removed")
+    remove = per_text(docs.sparkSession, _remove_lines, ", ".join(["data binary", *(f"{n} long" for n in counts)]))
 
+    def cleaned(match: Column) -> Column:
+        result = remove(as_bytes(text_col), match["chunks"], match["pairs"])
+        text = F.coalesce(result["data"].cast("string"), F.col(text_col)).alias(text_col)
+        return F.struct(text, *(result[name].alias(name) for name in counts))
 
-def _spans_by_document(chunks: DataFrame) -> DataFrame:
-    return chunks.groupBy(*ROW_KEY).agg(F.collect_set(F.array("first", "end")).alias("spans"))
+    return with_rare_match(docs, row_key(id_col, text_col), settle(_by_document(blocks), "removals"), cleaned)
 
 
-def _compared_spans(chunking: Chunking, lines: list[bytes]) -> set[tuple[int, int]]:
-    """The chunks, and each line that is not blank up to the next such. These pairs cover any repeated block."""
-    filled = [bool(line.strip()) for line in lines]
-    pairs = {(first, last + 1) for first, last in pairwise(compress(range(len(lines)), filled))}
-    return pairs | {(first, end) for first, end in chunking.chunks(lines) if sum(filled[first:end]) > 1}
+def _by_document(blocks: DataFrame) -> DataFrame:
+    return blocks.groupBy(*ROW_KEY).agg(
+        F.expr("collect_set(array(first, end)) FILTER (WHERE chunk) AS chunks"),
+        F.expr("collect_set(array(first, end)) FILTER (WHERE NOT chunk) AS pairs"),
+    )
 
 
-def _hash_chunks(chunking: Chunking, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+def _repeats(listed: DataFrame) -> DataFrame:
+    """Of the blocks that are listed beside each text, those whose bytes an earlier one has."""
+    place = f"id_hash long, text_hash long, id {listed.schema['id'].dataType.simpleString()}, first int, end int"
+    candidates = settle(map_batches(listed, _read_blocks, f"{place}, bytes binary"), "candidates")
+    start, end = (F.expr(f"struct(id IS NULL, id, text_hash, {edge} AS line)") for edge in ("first", "end"))
+    firsts = candidates.groupBy("bytes").agg(F.min(end).alias("first_end"))
+    later = lookup(candidates, firsts, "bytes").where(start >= F.col("first_end"))
+    return settle(later.select(*ROW_KEY, "first", "end"), "repeats")
+
+
+def _hash_blocks(chunking: Chunking, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """The chunks of each text, and its pairs: each line that is not blank up to the next such."""
     for batch in sliced(batches, "data"):
         found = []
         for *document, data in zip(*batch.to_pydict().values()):
             lines = data.split(b"\n")
-            for first, end in _compared_spans(chunking, lines):
-                found.append((*document, first, end, xxh3_64_intdigest(b"\n".join(lines[first:end])) >> 1))
+            filled = [bool(line.strip()) for line in lines]
+            blocks = [(first, end, True) for first, end in chunking.chunks(lines) if sum(filled[first:end]) > 1]
+            blocks += [(first, last + 1, False) for first, last in pairwise(compress(range(len(lines)), filled))]
+            for first, end, chunk in blocks:
+                found.append((*document, first, end, chunk, xxh3_64_intdigest(b"\n".join(lines[first:end])) >> 1))
         yield list(zip(*found))
 
 
-def _read_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """The bytes of the listed blocks, except of those inside a chunk that is gone already."""
     for batch in sliced(batches, "data"):
         found = []
-        for *document, data, spans in zip(*batch.to_pydict().values()):
+        for *document, data, blocks, gone in zip(*batch.to_pydict().values()):
             lines = data.split(b"\n")
-            found += [(*document, first, end, b"\n".join(lines[first:end])) for first, end in spans]
+            gone_until = {line: end for first, end in gone or () for line in range(first, end)}
+            left = ((first, end) for first, end in blocks if end > gone_until.get(first, 0))
+            found += [(*document, first, end, b"\n".join(lines[first:end])) for first, end in left]
         yield list(zip(*found))
 
 
-def _remove_lines(chunking: Chunking, texts: list[bytes], removals: list[list | None]) -> list[tuple]:
+def _remove_lines(texts: list[bytes], chunks: list[list | None], pairs: list[list | None]) -> list[tuple]:
     """Untouched texts are not sent back."""
     results = []
-    for data, spans in zip(texts, removals):
-        removed = {line for first, end in spans or () for line in range(first, end)}
-        kept, pieces = None, 0
+    for data, *kinds in zip(texts, chunks, pairs):
+        numbers = range(data.count(b"\n") + bool(data))
+        whole, edges = ({line for first, end in blocks or () for line in numbers[first:end]} for blocks in kinds)
+        kept, removed = None, whole | edges
         if removed:
-            lines = data.split(b"\n")
-            kept = b"\n".join(x for line, x in enumerate(lines) if line not in removed)
-            cuts = {first for first, _ in chunking.chunks(lines)}
-            pieces = sum(line in cuts or line - 1 not in removed for line in removed)
-        results.append((kept, data.count(b"\n") + bool(data), len(removed), pieces))
+            kept = b"\n".join(line for number, line in enumerate(data.split(b"\n")) if number not in removed)
+        results.append((kept, len(numbers), len(removed), len(kinds[0] or ()), len(edges - whole)))
     return results

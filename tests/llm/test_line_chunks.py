@@ -1,38 +1,53 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations, groupby, pairwise
+from itertools import combinations, pairwise
 
 from starmart.llm.line_chunks import Chunking, remove_repeated_chunks
 from tests.llm.corpus import DOCUMENTS, in_order, keeps_extras, prose, with_extras
 from tests.support import rows
 
-RESULT = ("doc_id", "text", "n_lines", "n_lines_removed", "n_chunks_removed")
+RESULT = ("doc_id", "text", "n_lines", "n_lines_removed", "n_chunks_removed", "n_edge_lines_removed")
 
 
 def some_lines(rng, count):
     return [prose(rng, 6) for _ in range(count)]
 
 
+def repeats_among(blocks, lines, seen):
+    """Those blocks whose lines were `seen` in an earlier document or end further up in this one."""
+    ends, repeats = {}, []
+    for first, end in blocks:
+        content = tuple(lines[first:end])
+        if (ends.setdefault(content, end) <= first or content in seen) and sum(bool(x.strip()) for x in content) > 1:
+            repeats.append(range(first, end))
+    seen.update(ends)
+    return repeats
+
+
 def one_by_one(documents):
     """Go through the documents in order and remember every chunk and every pair of lines."""
-    seen, results = set(), {}
+    seen_chunks, seen_pairs, results = set(), set(), {}
     for doc_id, text in sorted(set(documents), key=lambda row: (row[0] is None, row[0] or 0)):
         lines = text.encode().split(b"\n") if text else []
-        cut, filled = list(Chunking().chunks(lines)), [n for n, line in enumerate(lines) if line.strip()]
-        gone, ends = [False] * len(lines), {}
-        for first, end in sorted(cut + [(one, other + 1) for one, other in pairwise(filled)]):
-            chunk = tuple(lines[first:end])
-            repeated = ends.setdefault(chunk, end) <= first or chunk in seen
-            if repeated and sum(bool(line.strip()) for line in chunk) > 1:
-                gone[first:end] = [True] * len(chunk)
-        seen.update(ends)
-        kept = [line for line, out in zip(lines, gone) if not out]
-        chunks = sum(out for first, end in cut for out, _ in groupby(gone[first:end]))
-        results[doc_id, text] = (doc_id, text and b"\n".join(kept).decode(), len(lines), len(lines) - len(kept), chunks)
+        filled = [n for n, line in enumerate(lines) if line.strip()]
+        chunks = repeats_among(Chunking().chunks(lines), lines, seen_chunks)
+        pairs = repeats_among([(one, other + 1) for one, other in pairwise(filled)], lines, seen_pairs)
+        gone = set().union(*chunks, *pairs)
+        kept = text and b"\n".join(line for n, line in enumerate(lines) if n not in gone).decode()
+        results[doc_id, text] = (doc_id, kept, len(lines), len(gone), len(chunks), len(gone.difference(*chunks)))
     return in_order(results[document] for document in documents)
 
 
+def test_a_shifted_block_goes_in_whole_chunks_and_only_its_edges_in_pairs(table):
+    rng = random.Random(5)
+    block = some_lines(rng, 200)
+    documents = [(shift, "\n".join(some_lines(rng, shift) + block + some_lines(rng, 2))) for shift in range(10)]
+    later = remove_repeated_chunks(table(DOCUMENTS, documents)).where("doc_id > 0")
+    counts = rows(later, "n_lines_removed", "n_chunks_removed > 50", "n_edge_lines_removed <= 12")
+    assert counts == [(200, True, True)] * 9
+
+
 def test_chunks_cover_the_lines_and_survive_a_shift():
     rng = random.Random(1)
     block = [line.encode() for line in some_lines(rng, 300)]
