@@ -18,8 +18,18 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import Postings
-from starmart.llm.frames import SLICE_BYTES, as_bytes, draw, map_batches, per_text, settle, sliced, with_fields
+from starmart.llm.arrays import Postings, distinct_pairs
+from starmart.llm.frames import (
+    SLICE_BYTES,
+    as_bytes,
+    draw,
+    map_batches,
+    per_text,
+    settle,
+    sliced,
+    with_fields,
+    with_match,
+)
 from starmart.llm.words import Words
 from starmart.operators.joins import lookup
 
@@ -61,7 +71,7 @@ class LanguageModel:
         width = len(self.languages)
         gains = np.zeros((len(places), width))
         unscored = np.arange(len(places))
-        for length in (0, *range(self.longest_ngram, 0, -1)):
+        for length in _backoff(self.longest_ngram):
             owners, hashes = words.ngrams(places[unscored], length)
             rows = self.gains.rows(hashes)
             owners, rows = owners[rows >= 0], rows[rows >= 0]
@@ -73,65 +83,128 @@ class LanguageModel:
         return gains
 
 
+@dataclass(frozen=True)
+class StoredLanguageModel:
+    """A model that is too large to broadcast. `gains` has `feature`, the number of the `language`, and `gain`."""
+
+    languages: list[str]
+    longest_ngram: int
+    gains: DataFrame
+
+
 def train_language_model(
     labelled: DataFrame,
     texts_per_language: int = 4000,
-    max_features: int = 1_000_000,
+    broadcast_entries: int = 4_000_000,
     longest_ngram: int = 5,
     label_col: str = "lang",
     text_col: str = "text",
-) -> LanguageModel:
+) -> LanguageModel | StoredLanguageModel:
     """Count words and n-grams in a repeatable sample of about `texts_per_language` different texts of each label.
 
-    The model holds at most `max_features` entries, which bounds its broadcast: an equal number for each language and
-    n-gram length, the most frequent first. Rows with a null label or without a letter teach nothing.
+    Every count is kept. A model of more than `broadcast_entries` entries stays a table, which texts are joined with;
+    the results are the same. Rows with a null label or without a letter teach nothing.
     """
     texts = labelled.where(has_letter(text_col)).select(F.col(label_col).cast("string"), as_bytes(text_col))
     texts = texts.toDF("language", "data").dropna()
     sizes = settle(texts.groupBy("language").agg(F.count_distinct(F.xxhash64("data")).alias("texts")), "languages")
-    languages = sizes.count()
-    quota = max_features // (max(languages, 1) * (longest_ngram + 1))
-    if not quota:
-        raise ValueError(f"{max_features} features are too few for {languages} languages")
-    sample = texts.join(F.broadcast(sizes), "language").where(draw("data") * F.col("texts") < texts_per_language)
+    names = sorted(row.language for row in sizes.collect())
+    sample = lookup(texts, sizes, "language").where(draw("data") * F.col("texts") < texts_per_language)
     sample = sample.select("language", "data").distinct().sortWithinPartitions("language")
     fields = "language string, length int, feature long, n long"
     counts = map_batches(sample, partial(_count_features, longest_ngram), fields)
     counts = settle(counts.groupBy("language", "length", "feature").agg(F.sum("n").alias("n")), "counts")
 
-    levels = counts.groupBy("language", "length", "n").count().selectExpr(
-        "*",
-        "sum(count) OVER (PARTITION BY language, length ORDER BY n DESC) AS at_least",
-        "sum(count * n) OVER (PARTITION BY language, length) AS total",
+    totals = counts.groupBy("language", "length").agg(F.sum("n").alias("total"))
+    number = F.array_position(F.lit(names).cast("array<string>"), F.col("language")) - 1
+    totals = totals.withColumns({"most": F.expr("max(total) OVER (PARTITION BY length)"), "number": number})
+    gains = lookup(counts, totals, ["language", "length"]).selectExpr(
+        "feature", "int(number) AS language", f"float(ln(n / total * most / {_UNSEEN_COUNT}D)) AS gain"
     )
-    gain = f"ln(n / total * max(total) OVER (PARTITION BY length) / {_UNSEEN_COUNT}D)"
-    kept = levels.withColumn("gain", F.expr(gain)).where(F.col("at_least") <= quota)
-    entries = lookup(counts, kept, ["language", "length", "n"]).select("feature", "language", "gain").toArrow()
-    names = pc.unique(entries["language"]).sort()
-    numbers = pc.index_in(entries["language"], names).to_numpy()
-    gains = Postings(entries["feature"].to_numpy(), numbers, entries["gain"].to_numpy().astype(np.float32))
-    return LanguageModel(names.to_pylist(), longest_ngram, gains)
+    if counts.count() > broadcast_entries:
+        return StoredLanguageModel(names, longest_ngram, settle(gains, "gains"))
+    return LanguageModel(names, longest_ngram, Postings(*(column.to_numpy() for column in gains.toArrow().columns)))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """Add `lang_pred`, from the whole text alone, and the confidence `score`, from 0 to 1.
+def identify_languages(
+    docs: DataFrame, model: LanguageModel | StoredLanguageModel, text_col: str = "text", score_col: str = "score"
+) -> DataFrame:
+    """Add `lang_pred`, from the whole text alone, however long, and the confidence in `score_col`, from 0 to 1.
 
     The score is the language's probability among those learned, times the share of words that could be scored, so
     an unknown script scores 0. A tie goes to the first language by name. A text that is null or has no letter is
     `und` with score 0, as is every text if no language was learned. Rows are judged one by one, so repeats get equal
-    results and an empty table an empty one.
+    results and an empty table an empty one. Input columns named like the two added ones are replaced.
     """
-    spark = docs.sparkSession
+    spark, data, letters = docs.sparkSession, as_bytes(text_col), has_letter(text_col)
+    if isinstance(model, StoredLanguageModel):
+        digest = F.unhex(F.sha2(data, 256))
+        verdicts = _joined_verdicts(docs.where(letters).select(digest, data).toDF("digest", "data").distinct(), model)
+
+        def named(match: Column) -> Column:
+            language = F.when(letters, F.lit(model.languages)[F.nvl(match["language"], F.lit(0))])
+            score = F.nvl(match["score"], F.lit(0.0))
+            return F.struct(language.otherwise(UNDETERMINED).alias("lang_pred"), score.alias(score_col))
+
+        return with_match(docs, {"digest": digest}, verdicts, named)
     slice_bytes = SLICE_BYTES // (1 + len(model.languages) // _LANGUAGES_PER_SLICE)
     shared = spark.sparkContext.broadcast(model)
-    predict = per_text(spark, partial(_predict, shared), "lang_pred string, score double", slice_bytes)
-    return with_fields(docs, predict(as_bytes(text_col), has_letter(text_col)))
+    predict = per_text(spark, partial(_predict, shared), f"lang_pred string, `{score_col}` double", slice_bytes)
+    return with_fields(docs, predict(data, letters))
 
 
 def has_letter(text_col: str) -> Column:
     return F.col(text_col).rlike(r"\p{L}")
 
 
+def _backoff(longest_ngram: int) -> tuple[int, ...]:
+    """The n-gram lengths in the order in which they are tried. Length 0 is the whole word."""
+    return 0, *range(longest_ngram, 0, -1)
+
+
+def _joined_verdicts(texts: DataFrame, model: StoredLanguageModel) -> DataFrame:
+    """`LanguageModel.predict` by joins. Each different word of the corpus meets the model once."""
+    words = settle(map_batches(texts, _count_words, "digest binary, spelling binary, n long"), "words")
+    words = words.withColumn("word", F.xxhash64("spelling"))
+    listed = partial(_list_features, model.longest_ngram)
+    features = map_batches(words.select("word", "spelling").distinct(), listed, "word long, step int, feature long")
+    entries = F.collect_list(F.struct("language", "gain")).alias("gains")
+    known = lookup(features, model.gains.groupBy("feature").agg(entries), "feature").selectExpr(
+        "*", "min(step) OVER (PARTITION BY word) AS first", "count(*) OVER (PARTITION BY word, step) AS known"
+    )
+    shares = known.where("step = first").selectExpr("word", "known", "inline(gains)")
+    by_word = shares.groupBy("word", "language").agg(F.expr("sum(double(gain) / known) AS gain"))
+    scored = lookup(words, by_word.groupBy("word").agg(entries), "word", "left")
+    totals = scored.selectExpr("digest", "n", "posexplode_outer(gains)").groupBy("digest", "col.language").agg(
+        F.expr("sum(n * col.gain) AS total"), F.expr("sum(if(pos > 0, 0, n)) AS words")
+    )
+    by_text = totals.groupBy("digest").agg(
+        F.expr("max_by(language, struct(total, -language)) AS language"),
+        F.expr("sort_array(collect_list(total), false) AS totals"),
+        F.expr("sum(words) AS words"),
+        F.expr("sum(words) FILTER (WHERE total IS NOT NULL) AS scored"),
+    )
+    every = f"concat(totals, array_repeat(0D, {len(model.languages)} - size(totals)))"
+    odds = f"aggregate({every}, 0D, (odds, total) -> odds + exp((total - get(totals, 0)) / sqrt(words)))"
+    return by_text.selectExpr("digest", "language", f"scored / words / {odds} AS score")
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    for batch in sliced(batches, "data"):
+        for words in Words.in_parts(batch["data"].to_pylist()):
+            numbers, places = words.distinct()
+            texts, numbers, counts = distinct_pairs(words.text, numbers)
+            yield [batch["digest"].take(texts), pa.array(words.spellings(places), pa.binary()).take(numbers), counts]
+
+
+def _list_features(longest_ngram: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    for batch in sliced(batches, "spelling"):
+        words = Words(batch["spelling"].to_pylist())
+        for step, length in enumerate(_backoff(longest_ngram)):
+            owners, features = words.ngrams(np.arange(len(words.hash)), length)
+            yield [batch["word"].take(words.text[owners]), np.full(len(owners), step), features]
+
+
 def _count_features(longest_ngram: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     for batch in sliced(batches, "data"):
         for language in pc.unique(batch["language"]):

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -17,12 +19,17 @@ OWN_SYLLABLES = {"aa": "nu pe ra", "bb": "si tö vu", "cc": "да не бо"}
 LANGUAGES = {name: ["ka", "lo", "mi", *own.split()] for name, own in OWN_SYLLABLES.items()}
 
 
+@pytest.fixture(scope="module", params=[10**6, 0], ids=["broadcast", "joined"])
+def broadcast_entries(request):
+    return request.param
+
+
 @pytest.fixture(scope="module")
-def model(table):
+def model(table, broadcast_entries):
     rng = random.Random(1)
     examples = [(name, prose(rng, 60, syllables)) for name, syllables in LANGUAGES.items() for _ in range(60)]
     examples += [examples[0]] * 100 + [(None, "ka lo"), ("dd", None), ("ee", "123")]
-    return train_language_model(with_extras(table(LABELLED, examples)), texts_per_language=30, max_features=3000)
+    return train_language_model(with_extras(table(LABELLED, examples)), 30, broadcast_entries)
 
 
 def test_a_known_word_outranks_its_ngrams_and_an_unknown_one_backs_off_step_by_step():
@@ -34,18 +41,57 @@ def test_a_known_word_outranks_its_ngrams_and_an_unknown_one_backs_off_step_by_s
     assert [name for name, _ in model.predict([b"ABC", b"abx", b"ax", b"xa"])] == ["word", "three", "two", "one"]
 
 
-def test_unseen_texts_are_identified_by_a_bounded_model(table, model):
+def test_unseen_texts_are_identified_and_only_a_small_model_is_broadcast(table, model, broadcast_entries):
     rng = random.Random(2)
     unseen = [(name, prose(rng, 10, syllables)) for name, syllables in LANGUAGES.items() for _ in range(50)]
-    assert model.languages == list(LANGUAGES) and len(model.gains.weights) <= 3000
+    assert model.languages == list(LANGUAGES) and isinstance(model, LanguageModel) == (broadcast_entries > 0)
     identified = identify_languages(table(LABELLED, unseen), model)
     assert set(rows(identified, "lang = lang_pred", "score > 0.5")) == {(True, True)}
 
 
+def features_of(word, length):
+    padded = f" {word} " if length > 1 else word
+    return [padded[start : start + length] for start in range(len(padded) - length + 1)] if length else [word]
+
+
+def by_plain_counts(examples, text):
+    names, totals, scored = sorted({name for name, _ in examples}), Counter(), 0
+    counts = {(name, length): Counter() for name in names for length in range(6)}
+    for name, example in set(examples):
+        for length in range(6):
+            counts[name, length].update(feature for word in example.split() for feature in features_of(word, length))
+    for word in text.split():
+        for length in (0, 5, 4, 3, 2, 1):
+            own = {name: counts[name, length] for name in names}
+            if known := [feature for feature in features_of(word, length) if any(feature in n for n in own.values())]:
+                unseen = 0.2 / max(n.total() for n in own.values())
+                for name, n in own.items():
+                    totals[name] += sum(math.log(n[feature] / n.total() or unseen) for feature in known) / len(known)
+                scored += 1
+                break
+    best, words = max(names, key=totals.__getitem__), len(text.split())
+    return best, scored / words / sum(math.exp((totals[name] - totals[best]) / math.sqrt(words)) for name in names)
+
+
+def test_every_count_is_kept_and_used_as_by_plain_dictionaries(table, broadcast_entries):
+    rng = random.Random(4)
+    examples = [(name, prose(rng, 5 + 20 * n, syllables)) for n, (name, syllables) in enumerate(LANGUAGES.items())] * 2
+    texts = [prose(rng, rng.randint(1, 6), ["ka", "lo", "nu", "tö", "не", "q"]) for _ in range(60)] + ["q qq"]
+    model = train_language_model(table(LABELLED, examples), broadcast_entries=broadcast_entries)
+    found = rows(identify_languages(table(DOCUMENTS, enumerate(texts)), model, score_col="sure").drop("text"))
+    expected = [by_plain_counts(examples, text) for text in texts]
+    assert found == [(n, name, pytest.approx(score, rel=1e-5)) for n, (name, score) in enumerate(expected)]
+
+
+def test_a_tie_goes_to_the_first_language_by_name(table, broadcast_entries):
+    model = train_language_model(table(LABELLED, [("bb", "ka lo"), ("aa", "lo ka")]), 10, broadcast_entries)
+    assert rows(identify_languages(table(DOCUMENTS, [(1, "ka")]), model)) == [(1, "ka", "aa", 0.5)]
+
+
 def test_odd_texts(table, model):
     rng = random.Random(3)
     long = f"{prose(rng, 60_000, LANGUAGES['aa'])} {prose(rng, 140_000, LANGUAGES['bb'])}"
-    documents = [*enumerate([None, "", "12 ?! ́", "中文", "ДАНЕБОДАНЕБО", long]), (None, "nu"), (None, "nu")]
+    documents = [*enumerate([None, "", "12 ?! ́", "中文", "ДАНЕБО" * 100_000, long]), (None, "nu"), (None, "nu")]
     result = identify_languages(with_extras(table(DOCUMENTS, documents), "score"), model)
     expected = [("aa", 1), ("aa", 1), ("und", 0), ("und", 0), ("und", 0), ("aa", 0), ("cc", 1), ("bb", 1)]
     assert [row[1:] for row in rows(result, "doc_id", "lang_pred", "round(score)")] == expected
