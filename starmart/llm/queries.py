@@ -122,10 +122,15 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return packing_manifest(read_table(spark, folder, "documents"))
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack `docs` and list the pieces with a checksum of their ids. The folder defaults to `TOKENIZER_DIR`."""
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack `docs` into sequences of token ids. The vocabulary's folder defaults to `TOKENIZER_DIR`."""
     vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
-    return pieces_of(pack_sequences(docs, vocabulary, END_OF_DOCUMENT)).selectExpr(
+    return pack_sequences(docs, vocabulary, END_OF_DOCUMENT)
+
+
+def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of `training_sequences`, each with a checksum of its ids."""
+    return pieces_of(training_sequences(docs, tokenizer_dir)).selectExpr(
         "doc_id",
         "start",
         "length",
@@ -139,16 +144,10 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
 
 def ring_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shard and slot. The shards' numbers of rows are at most one apart."""
-    assigned = assign_shards(read_table(spark, folder, "documents").select("doc_id", "text"), Ring(SHARDS))
-    return assigned.select(
-        "doc_id",
-        (F.length(as_bytes("text")).cast("long") + 8).alias("size"),
-        F.crc32(as_bytes("text")).alias("text_crc32"),
-        F.lit("rows").alias("law"),
-        "shard",
-        "slot",
-        F.lit(None).cast("int").alias("grown_shard"),
-    )
+    size, checksum = F.length(as_bytes("text")).cast("long") + 8, F.crc32(as_bytes("text"))
+    measured = read_table(spark, folder, "documents").select("doc_id", size.alias("size"), checksum.alias("text_crc32"))
+    assigned = assign_shards(measured, Ring(SHARDS))
+    return assigned.selectExpr(*measured.columns, "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
