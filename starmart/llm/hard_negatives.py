@@ -9,6 +9,7 @@ such search finds the positives within each label, and a second the negatives in
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -25,6 +26,7 @@ from starmart.operators.joins import lookup
 # No score reaches this, since no vector's squared length does.
 _SCORE_LIMIT = 1 << 62
 _BLOCKS = ("anchor_block", "candidate_block")
+_BLOCKS_PER_CORE = 4
 
 
 @dataclass(frozen=True)
@@ -112,21 +114,20 @@ class _Search:
 
     def __init__(self, rows: DataFrame, tiling: Tiling) -> None:
         self._rows, self._tiling = rows, tiling
-        count, self._width = rows.selectExpr("count(*)", "greatest(max(size(vector)), 1)").first()
-        per_core = math.ceil(count / rows.sparkSession.sparkContext.defaultParallelism)
-        self._block_rows = max(min(tiling.block_numbers // self._width, max(per_core, tiling.candidates)), 1)
+        self._count, self._anchors, self._width = rows.selectExpr(
+            "count(*)", "count_if(anchor)", "greatest(max(size(vector)), 1)"
+        ).first()
+        spread = math.ceil(self._count / (_BLOCKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism))
+        self._block_rows = max(min(tiling.block_numbers // self._width, max(spread, tiling.candidates)), 1)
 
     def best(self, anchors: DataFrame, size: int, same_label: bool) -> DataFrame:
         """Per anchor `row` and window `slot`, the `id`, `score` and `rank` of up to `size` candidates."""
-        family = F.xxhash64("label") if same_label else F.lit(0)
-        counted = (F.count_if("anchor"), F.count("*"))
-        grid = self._rows.groupBy(family.alias("family")).agg(*(F.ceil(n / self._block_rows) for n in counted))
-        grid = settle(grid.toDF("family", *_BLOCKS).where("anchor_block > 0"), "grid")
+        with_grid = self._grid_by_label() if same_label else self._one_grid
 
         def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
             blocks = f"pmod(xxhash64(row), {own})", f"explode(sequence(0, {other} - 1))"
-            placed = lookup(side.withColumn("family", family), grid, "family")
-            return placed.selectExpr(*side.columns, "family", *blocks).toDF(*side.columns, "family", own, other)
+            placed = with_grid(side).selectExpr(*side.columns, "family", *blocks)
+            return placed.toDF(*side.columns, "family", own, other)
 
         sides = dealt(anchors, *_BLOCKS), dealt(self._rows.drop("anchor"), *reversed(_BLOCKS))
         fields = f"row long, slot int, id {self._rows.schema['id'].dataType.simpleString()}, score long"
@@ -135,6 +136,16 @@ class _Search:
         ranked = entries.selectExpr("*", "row_number() OVER (PARTITION BY row, slot ORDER BY score DESC, id) AS rank")
         return ranked.where(F.col("rank") <= size)
 
+    def _one_grid(self, side: DataFrame) -> DataFrame:
+        """Add the `family` within which rows meet, and into how many blocks its anchors and its candidates are cut."""
+        blocks = (F.lit(math.ceil(n / self._block_rows) or 1).cast("long") for n in (self._anchors, self._count))
+        return side.withColumns({"family": F.lit(0), **dict(zip(_BLOCKS, blocks))})
+
+    def _grid_by_label(self) -> Callable[[DataFrame], DataFrame]:
+        blocks = (F.ceil(count / self._block_rows) for count in (F.count_if("anchor"), F.count("*")))
+        grid = self._rows.groupBy("label").agg(F.xxhash64("label"), *blocks).toDF("label", "family", *_BLOCKS)
+        return partial(lookup, table=settle(grid.where("anchor_block > 0"), "grid"), on="label")
+
 
 class _Heaps:
     """For each window, the `size` best candidates so far, as flat arrays. Candidates come in rising order."""
