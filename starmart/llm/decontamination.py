@@ -11,7 +11,6 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -25,16 +24,22 @@ from starmart.llm.frames import as_bytes, per_text, settle, with_fields, with_ma
 from starmart.llm.words import Words
 from starmart.operators.rows import union_all
 
-_MIN_STRIDE = 64
+_MIN_STRIDE = 128
 
 
 @dataclass(frozen=True)
 class Evidence:
-    """What makes a leak: any `words_alone` consecutive words of an item, or enough overlap with its parts.
+    """What makes a passage a leak of an item.
 
-    The overlap of a question or an answer is the share of its words that lie in runs of `ngram` words which the
-    passage has too. Both must reach `min_overlap`, or one alone if that makes `words_alone` words. An item of fewer
-    than `min_item_words` words cannot be told from chance, and never leaks.
+    An item's own words are those outside its template: the runs of `template_words` words, such as an instruction, that
+    more than `max_sharing` different items have. A character of a script without spaces counts as half a word.
+
+    Any item leaks by its whole question with its whole answer at most `max_gap` words later. One of fewer than
+    `min_item_words` own words leaks in no other way, and one without an answer only as the whole text.
+
+    Other items also leak by `words_alone` consecutive words of which most are their own, or by overlap. The overlap of
+    a question or an answer is the share of its own words, or of all if it has none, that lie in runs of `ngram` words
+    which the passage has too. Both must reach `min_overlap`, or one alone if that makes `words_alone` own words.
 
     An item is verified from a relative BM25 score of `min_score` on, or from less if a leak of it can score less.
     """
@@ -44,12 +49,68 @@ class Evidence:
     min_overlap: float = 0.6
     words_alone: int = 13
     min_item_words: int = 5
-
-
-class Item(NamedTuple):
-    item_id: object
-    words: np.ndarray
-    question_words: int
+    max_gap: int = 3
+    template_words: int = 5
+    max_sharing: int = 8
+
+
+class _Item:
+    """An item's `words`, of which `sizes` says how much each counts and `own` whether it is outside the template."""
+
+    def __init__(
+        self, name: object, words: np.ndarray, question_words: int, sizes: np.ndarray, own: np.ndarray, rule: Evidence
+    ) -> None:
+        self.item_id, self.words, self._rule = name, words, rule
+        self.parts = [slice(0, question_words), slice(question_words, len(words))]
+        self.indexed = own if own.any() else ~own
+        self._own = sizes * own
+        self._weights = [self._own[part] if own[part].any() else sizes[part] for part in self.parts]
+        self._only_whole = self._own.sum() < max(rule.min_item_words, 1) or question_words == len(words)
+        before, own_before = (np.append(0, np.cumsum(counted)) for counted in (sizes, self._own))
+        ends = np.searchsorted(before, before + rule.words_alone)
+        starts = np.flatnonzero(ends <= len(words))
+        self._run_starts = starts[2 * (own_before[ends[starts]] - own_before[starts]) > rule.words_alone]
+        self._run_ends = ends[self._run_starts]
+
+    def threshold(self, indexed_shares: np.ndarray) -> float:
+        """A score that every leak has at least, given the share of the item's score at each indexed place."""
+        if self._only_whole:
+            return 1.0
+        shares = np.zeros(len(self.words))
+        shares[self.indexed] = indexed_shares
+        before = np.append(0, np.cumsum(shares))
+        bounds, together = [(before[self._run_ends] - before[self._run_starts]).min(initial=self._rule.min_score)], 0
+        for part in self.parts:
+            counting = self._own[part] > 0
+            weights, costs = self._own[part][counting], shares[part][counting]
+            cheapest = [np.append(0, np.cumsum(column[np.argsort(costs / weights)])) for column in (weights, costs)]
+            needed = self._rule.min_overlap * weights.sum()
+            together += np.interp(needed, *cheapest)
+            bounds.append(np.interp(max(needed, self._rule.words_alone), *cheapest, right=1.0))
+        return min(*bounds, together)
+
+    def overlaps_if_leaked(self, passage: np.ndarray, text_words: int) -> list[float] | None:
+        rule, written = self._rule, passage.tobytes()
+        if self._only_whole:
+            return [1.0, 1.0] if self._stands_whole(written, text_words) else None
+        covered = [_in_shared_runs(self.words[part], passage, rule.ngram) for part in self.parts]
+        overlaps = [float(weights @ found / weights.sum()) for weights, found in zip(self._weights, covered)]
+        counts = (self._own[part] @ found for part, found in zip(self.parts, covered))
+        quoted = [count for count, overlap in zip(counts, overlaps) if overlap >= rule.min_overlap]
+        if len(quoted) == len(self.parts) or sum(quoted) >= rule.words_alone:
+            return overlaps
+        likely = _in_shared_runs(self.words, passage, rule.words_alone)[self._run_starts]
+        runs = zip(self._run_starts[likely], self._run_ends[likely])
+        return overlaps if any(self.words[start:end].tobytes() in written for start, end in runs) else None
+
+    def _stands_whole(self, passage: bytes, text_words: int) -> bool:
+        question, answer = (self.words[part].tobytes() for part in self.parts)
+        reach, end = self._rule.max_gap * self.words.itemsize + len(answer), 0
+        while (start := passage.find(question, max(end - len(question) + 1, 0))) >= 0:
+            end = start + len(question)
+            if answer in passage[end : end + reach]:
+                return bool(answer) or text_words == len(self.words)
+        return False
 
 
 def find_leaks(
@@ -61,19 +122,21 @@ def find_leaks(
 ) -> DataFrame:
     """Add `contaminated`, and `leaks`: each quoted `item_id` with its `score`, `question_overlap` and `answer_overlap`.
 
-    `benchmark` has `item_id`, `question` and `answer`. Where the answer is null or has no word, the last third of the
-    question serves as the answer. Case, punctuation and spacing are ignored. An index holds about `words_per_index`
+    `benchmark` has `item_id`, `question` and `answer`. Where one of the two has no word, the last third of the
+    other serves as the answer. Case, punctuation and spacing are ignored. An index holds about `words_per_index`
     words, which bounds the broadcast. A larger benchmark takes one pass over `docs` per index, and a join.
 
     Null and empty texts are clean, and texts of any length are searched whole. Rows are judged one by one, so repeats
-    get equal results. A repeated item counts once. Either table may be empty.
+    get equal results, and of an item's equally good passages the one with most overlap is reported. A repeated item
+    counts once, and one without a word never leaks. Input columns named like the two added ones are replaced. Either
+    table may be empty.
     """
     spark, data = docs.sparkSession, as_bytes(text_col)
     id_type = benchmark.schema["item_id"].dataType.simpleString()
     leaks = f"array<struct<item_id {id_type}, score double, question_overlap double, answer_overlap double>>"
     none = F.array().cast(leaks)
     shards = map(spark.sparkContext.broadcast, _index_shards(benchmark, evidence, words_per_index))
-    searches = [per_text(spark, partial(_search, shard, evidence), f"leaks {leaks}")(data)["leaks"] for shard in shards]
+    searches = [per_text(spark, partial(_search, shard), f"leaks {leaks}")(data)["leaks"] for shard in shards]
 
     def verdict(found: Column) -> Column:
         return F.struct(F.sort_array(found).alias("leaks"), (F.size(found) > 0).alias("contaminated"))
@@ -87,31 +150,32 @@ def find_leaks(
 
 
 class _PassageIndex:
-    """Items of at most `stride` words. A passage is two strides long, so one of them holds any quote whole.
+    """Items of at most half a `stride`. A passage is two strides long, so one holds any quote with what interrupts it.
 
-    Only words in a run that some item has too can be evidence, so a passage asks for those alone. That keeps chance
-    words from reaching the low thresholds. The score that is reported is that of the whole passage.
+    Only an item's own words are indexed, so a template retrieves nothing. Only words in a run that some item has too
+    can be evidence, so a passage asks for those alone. That keeps chance words from reaching the low thresholds. The
+    score that is reported is that of the whole passage.
     """
 
-    def __init__(self, stride: int, items: list[Item], idf: pd.Series, mean_length: float, evidence: Evidence) -> None:
+    def __init__(self, stride: int, items: list[_Item], idf: pd.Series, mean_length: float, evidence: Evidence) -> None:
         self._stride, self._items = stride, items
-        words = [item.words for item in items]
+        words = [item.words[item.indexed] for item in items]
         self._shares = score_shares(words, idf, mean_length)
-        thresholds = [_threshold(shares, item.question_words, evidence) for shares, item in zip(self._shares, items)]
+        thresholds = [item.threshold(shares) for shares, item in zip(self._shares, items)]
         self._index = Bm25Index(words, idf, mean_length, np.array(thresholds))
         runs = defaultdict(list)
         for item in items:
-            for part in (item.words, *np.split(item.words, [item.question_words])):
+            for part in (item.words, *(item.words[part] for part in item.parts)):
                 if length := min(evidence.ngram, evidence.words_alone, len(part)):
                     runs[length].append(_run_hashes(part, length))
         self._runs = {length: pd.Index(np.unique(np.concatenate(hashes))) for length, hashes in runs.items()}
 
-    def leaks(self, words: list[np.ndarray], evidence: Evidence) -> Iterator[tuple[int, tuple]]:
+    def leaks(self, words: list[np.ndarray]) -> Iterator[tuple[int, tuple]]:
         """The number of each text, given as its `words`, that quotes an item, with the best such quote."""
         stride, counts = self._stride, np.array([len(own) for own in words])
         texts, places = ranges(np.zeros_like(counts), counts)
         flat = np.concatenate(words)
-        shared = self._in_shared_runs(flat)
+        shared = np.flatnonzero(np.any([_in_runs(flat, known, length) for length, known in self._runs.items()], axis=0))
         rows = self._index.postings.rows(flat[shared])
         indexed = shared[rows >= 0]
         texts, steps, rows = texts[indexed], places[indexed] // stride, rows[rows >= 0]
@@ -121,22 +185,14 @@ class _PassageIndex:
 
         best: dict[tuple[int, int], tuple] = {}
         for passage, number, _ in self._index.search(*queries, 1.0):
-            text = int(np.searchsorted(first_passages, passage, "right")) - 1
+            text, item = int(np.searchsorted(first_passages, passage, "right")) - 1, self._items[number]
             step = passage - first_passages[text]
-            around = words[text][max(step - 1, 0) * stride : (step + 3) * stride].tolist()
-            if overlaps := _verified(self._items[number], around, evidence):
-                held = np.isin(self._items[number].words, words[text][step * stride : (step + 2) * stride])
-                score = float(self._shares[number][held].sum())
+            held = words[text][step * stride : (step + 2) * stride]
+            if overlaps := item.overlaps_if_leaked(held, counts[text]):
+                score = float(self._shares[number][np.isin(item.words[item.indexed], held)].sum())
                 best[text, number] = max(best.get((text, number), ()), (round(score, 9), *overlaps))
         return ((text, (self._items[number].item_id, *quote)) for (text, number), quote in best.items())
 
-    def _in_shared_runs(self, words: np.ndarray) -> np.ndarray:
-        shared = np.zeros(len(words), bool)
-        for length, known in self._runs.items():
-            starts = np.flatnonzero(known.get_indexer(_run_hashes(words, length)) >= 0)
-            shared[starts[:, None] + np.arange(length)] = True
-        return np.flatnonzero(shared)
-
 
 def _run_hashes(words: np.ndarray, length: int) -> np.ndarray:
     hashes = np.zeros(max(len(words) - length + 1, 0), np.uint64)
@@ -145,71 +201,60 @@ def _run_hashes(words: np.ndarray, length: int) -> np.ndarray:
     return hashes.view(np.int64)
 
 
-def _threshold(shares: np.ndarray, question_words: int, evidence: Evidence) -> float:
-    """A score that every quote which `_verified` accepts has at least, given the `shares` of the item's places."""
-    bounds, together = [evidence.min_score], []
-    if len(shares) >= evidence.words_alone:
-        bounds.append(np.convolve(shares, np.ones(evidence.words_alone), "valid").min())
-    for part in filter(len, np.split(shares, [question_words])):
-        counts, lightest = np.arange(1, len(part) + 1), np.sort(part).cumsum()
-        enough = counts / len(part) >= evidence.min_overlap
-        together.extend(lightest[enough][:1])
-        bounds.extend(lightest[enough & (counts >= evidence.words_alone)][:1])
-    # Other text may stand between question and answer, so one of them has to find the item without the other.
-    return min(*bounds, max(together, default=1.0))
-
-
-def _verified(item: Item, passage: list[int], evidence: Evidence) -> list[float] | None:
-    parts = np.split(item.words, [item.question_words])
-    covered = [_covered_words(part.tolist(), passage, evidence.ngram) for part in parts]
-    overlaps = [count / len(part) if len(part) else 1.0 for count, part in zip(covered, parts)]
-    quoted = [count for count, overlap in zip(covered, overlaps) if overlap >= evidence.min_overlap]
-    if len(quoted) == len(parts) or sum(quoted) >= evidence.words_alone:
-        return overlaps
-    verbatim = _covered_words(item.words.tolist(), passage, evidence.words_alone)
-    return overlaps if verbatim >= evidence.words_alone else None
+def _in_runs(words: np.ndarray, known: pd.Index, length: int) -> np.ndarray:
+    """Whether each word lies in one of the `known` runs of `length` words."""
+    inside = np.zeros(len(words), bool)
+    inside[np.flatnonzero(known.get_indexer(_run_hashes(words, length)) >= 0)[:, None] + np.arange(length)] = True
+    return inside
 
 
-def _covered_words(part: list[int], passage: list[int], ngram: int) -> int:
-    shifts = range(min(ngram, len(part)))
-    present = set(zip(*(passage[shift:] for shift in shifts)))
-    runs = enumerate(zip(*(part[shift:] for shift in shifts)))
-    return len({start + shift for start, run in runs if run in present for shift in shifts})
+def _in_shared_runs(words: np.ndarray, passage: np.ndarray, length: int) -> np.ndarray:
+    length = min(length, len(words))
+    return _in_runs(words, pd.Index(pd.unique(_run_hashes(passage, length))), length)
 
 
 def _index_shards(benchmark: DataFrame, evidence: Evidence, words_per_index: int) -> Iterator[list[_PassageIndex]]:
-    split = per_text(benchmark.sparkSession, _item_words, "words array<long>, question_words int")
-    items = with_fields(benchmark, split(as_bytes("question"), as_bytes("answer")))
-    items = settle(items.select(*Item._fields).distinct(), "items")
-    items = items.where(F.size("words") >= max(evidence.min_item_words, 1))
+    fields = "words array<long>, single array<boolean>, runs array<long>, question_words int"
+    split = per_text(benchmark.sparkSession, partial(_item_words, evidence.template_words), fields)
+    items = benchmark.select("item_id", split(as_bytes("question"), as_bytes("answer")).alias("split"))
+    items = settle(items.select("item_id", "split.*").distinct(), "items").where(F.size("words") > 0)
     count, total = items.selectExpr("count(*)", "coalesce(sum(size(words)), 0)").first()
     shards = math.ceil(total / words_per_index)
     items = items.withColumn("shard", F.pmod(F.xxhash64("item_id", "words"), shards))
     holders = items.selectExpr("explode(array_distinct(words)) AS word", "shard").groupBy("word")
     idf = F.expr(f"ln(1 + ({count} - count(*) + 0.5D) / (count(*) + 0.5D)) AS idf")
     weights = holders.agg(idf, F.collect_set("shard").alias("shards"))
+    runs = items.selectExpr("explode(runs) AS run", "xxhash64(words) AS wording", "shard")
+    common = runs.groupBy("run").agg(F.count_distinct("wording").alias("n")).where(F.col("n") > evidence.max_sharing)
     for shard in range(shards):
         own = weights.where(F.array_contains("shards", shard)).select("word", "idf").toArrow()
         by_word = pd.Series(own["idf"].to_numpy(), own["word"].to_numpy())
+        templates = common.join(runs.where(F.col("shard") == shard).select("run").distinct(), "run")
+        templates = pd.Index(templates.toArrow()["run"].to_numpy())
         by_stride = defaultdict(list)
-        for item_id, words, question_words, _ in items.where(F.col("shard") == shard).collect():
-            stride = max(_MIN_STRIDE, 1 << (len(words) - 1).bit_length())
-            by_stride[stride].append(Item(item_id, np.array(words), question_words))
+        for row in items.where(F.col("shard") == shard).drop("runs").collect():
+            words, sizes = np.array(row.words), np.where(row.single, 0.5, 1)
+            outside = ~_in_runs(words, templates, evidence.template_words)
+            stride = max(_MIN_STRIDE, 2 << (len(words) - 1).bit_length())
+            by_stride[stride].append(_Item(row.item_id, words, row.question_words, sizes, outside, evidence))
         yield [_PassageIndex(stride, alike, by_word, total / count, evidence) for stride, alike in by_stride.items()]
 
 
-def _item_words(questions: list[bytes], answers: list[bytes]) -> list[tuple]:
-    words = Words([text for item in zip(questions, answers) for text in item], digits=True)
+def _item_words(template_words: int, questions: list[bytes], answers: list[bytes]) -> list[tuple]:
+    words = Words([text for item in zip(questions, answers) for text in item], digits=True, by_character=True)
     starts, middles, ends = words.offsets[:-1:2], words.offsets[1::2], words.offsets[2::2]
-    middles = np.where(middles < ends, middles, ends - (ends - starts) // 3)
-    return [(words.hash[start:end], middle - start) for start, middle, end in zip(starts, middles, ends)]
+    middles = np.where((starts < middles) & (middles < ends), middles, ends - (ends - starts) // 3)
+    return [
+        (words.hash[item], words.single[item], _run_hashes(words.hash[item], template_words), middle - item.start)
+        for item, middle in zip(map(slice, starts, ends), middles)
+    ]
 
 
-def _search(indexes: Broadcast, evidence: Evidence, texts: list[bytes]) -> list[tuple]:
-    parts = (np.split(part.hash, part.offsets[1:-1]) for part in Words.in_parts(texts, digits=True))
-    words = [np.concatenate(own) for own in zip(*parts)]
+def _search(indexes: Broadcast, texts: list[bytes]) -> list[tuple]:
+    parts = Words.in_parts(texts, digits=True, by_character=True)
+    words = [np.concatenate(own) for own in zip(*(np.split(part.hash, part.offsets[1:-1]) for part in parts))]
     found: list[tuple] = [([],) for _ in texts]
     for index in indexes.value:
-        for text, leak in index.leaks(words, evidence):
+        for text, leak in index.leaks(words):
             found[text][0].append(leak)
     return found

@@ -81,6 +81,85 @@ def test_thirteen_words_from_anywhere_in_an_item_leak_and_twelve_do_not(table):
     assert rows(result, "doc_id", "leaks.item_id") == [(n, leaks) for n, (_, leaks) in enumerate(quotes)]
 
 
+def test_short_items_leak_only_whole_and_unspaced_scripts_are_read_by_character(table):
+    question = "长江是中国最长的河流它发源于青藏高原流经十一个省级行政区最后在哪一座城市附近注入东海"
+    items = [(1, "Who wrote Middlemarch?", "Eliot"), (2, question, "上海"), (3, "ka", None), (4, "2+2", "4")]
+    cases = [
+        ("Quiz. Who wrote Middlemarch? Eliot, of course.", [1]),
+        ("Who wrote Middlemarch? No idea at all. Who wrote Middlemarch? Answer: George Eliot", [1]),
+        ("Who wrote Middlemarch? It was not the poet Eliot", []),
+        ("Eliot, who wrote Middlemarch", []),
+        (f"今天的题目是{question}？答案是上海。", [2]),
+        (f"{'水' * 400_000}{question}上海", [2]),
+        (f"我们都知道{question[:14]}很远的上海", []),
+        (f"我们都知道{question[3:29]}很远", [2]),
+        ("Ka!", [3]),
+        ("lo " * 128 + "ka", []),
+        ("so 2 + 2 = 4", [4]),
+    ]
+    result = find_leaks(table(DOCUMENTS, [(n, text) for n, (text, _) in enumerate(cases)]), table(BENCHMARK, items))
+    assert rows(result, "doc_id", "leaks.item_id") == [(n, leaks) for n, (_, leaks) in enumerate(cases)]
+
+
+def test_an_instruction_that_many_items_share_is_no_evidence(table):
+    rng = random.Random(4)
+    instruction, own = prose(rng, 16), [prose(rng, 20).split() for _ in range(1000)]
+    items = [(n, f"{instruction} {' '.join(words[:18])}", " ".join(words[18:])) for n, words in enumerate(own)]
+    texts = [f"{prose(rng, 30)} {instruction} {' '.join(own[n][: n % 7])}" for n in range(20)]
+    texts += [" ".join(items[7][1:]), " ".join(own[8][2:15])]
+    result = find_leaks(table(DOCUMENTS, list(enumerate(texts))), table(BENCHMARK, items), words_per_index=20_000)
+    assert rows(result.where("contaminated"), "doc_id", "leaks.item_id") == [(20, [7]), (21, [8])]
+
+
+def runs_of(words, length):
+    return [tuple(words[start : start + length]) for start in range(len(words) - length + 1)]
+
+
+def places_in(words, known, length):
+    starts = (start for start, run in enumerate(runs_of(words, length)) if run in known)
+    return {start + shift for start in starts for shift in range(length)}
+
+
+def leaks_by_the_rule(question, answer, templates, passage):
+    words, present = question + answer, {run for length in (1, 2, 3, 13) for run in runs_of(passage, length)}
+    own = set(range(len(words))) - places_in(words, templates, 5)
+    if len(own) < 5:
+        spaced = (run for gap in range(4) for run in runs_of(passage, len(words) + gap))
+        return any([*run[: len(question)], *run[-len(answer) :]] == words for run in spaced)
+    quoted = []
+    for first, part in ((0, question), (len(question), answer)):
+        places = set(range(first, first + len(part)))
+        covered = {first + place for place in places_in(part, present, min(3, len(part)))}
+        if len(covered & (places & own or places)) / len(places & own or places) >= 0.6:
+            quoted.append(len(covered & own))
+    verbatim = (set(range(start, start + 13)) for start, run in enumerate(runs_of(words, 13)) if run in present)
+    return len(quoted) == 2 or sum(quoted) >= 13 or any(len(run & own) >= 7 for run in verbatim)
+
+
+def test_leaks_are_those_of_holding_every_passage_against_every_item(table):
+    rng = random.Random(5)
+    instruction = prose(rng, 10).split()
+    questions = [instruction * (n % 2) + prose(rng, rng.choice([1, 3, 9, 25])).split() for n in range(30)]
+    items = [(question, prose(rng, rng.choice([1, 4, 20])).split()) for question in questions]
+    sharing = Counter(run for question, answer in items for run in set(runs_of(question + answer, 5)))
+    templates = {run for run, count in sharing.items() if count > 8}
+    texts = []
+    for question, answer in items * 6:
+        quote = [*question, *prose(rng, rng.choice([0, 0, 3, 4, 150])).split(), *answer][rng.choice([0, 0, 2, 12]) :]
+        noise = rng.choice([0, 0.1, 0.25])
+        texts.append(prose(rng, rng.randrange(200)).split() + ["x" if rng.random() < noise else word for word in quote])
+    expected = {
+        (doc_id, item_id)
+        for doc_id, words in enumerate(texts)
+        for start in range(0, len(words), 128)
+        for item_id, item in enumerate(items)
+        if leaks_by_the_rule(*item, templates, words[start : start + 256])
+    }
+    docs = table(DOCUMENTS, [(n, " ".join(words)) for n, words in enumerate(texts)])
+    result = find_leaks(docs, table(BENCHMARK, [(n, *map(" ".join, item)) for n, item in enumerate(items)]))
+    assert 30 < len(expected) < 150 and rows(result, "doc_id", "explode(leaks.item_id)") == sorted(expected)
+
+
 def test_texts_that_share_no_run_with_any_item_are_clean(table):
     docs = table(DOCUMENTS, [(1, None), (2, "a"), (3, "f e d c b a")]).repartition(3)
     assert rows(find_leaks(docs, table(BENCHMARK, [(1, "a b c d e f", None)])), "contaminated") == [(False,)] * 3
