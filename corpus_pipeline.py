@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: the operators of `starmart.llm`, one after another.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables, and can be run on
-its own. All but the last return the columns that they were given. None fails on nulls, repeated rows or an empty table.
+its own. All but the last return the columns that they were given, unchanged whatever their names. Every stage reads
+texts of any length whole, and gives an empty table for an empty one.
 """
 
 from __future__ import annotations
@@ -12,19 +13,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.decontamination import find_leaks
-from starmart.llm.frames import settle
+from starmart.llm.frames import ROW_KEY, row_key, settle
 from starmart.llm.language import has_letter, identify_languages, train_language_model
-from starmart.llm.line_chunks import remove_repeated_chunks
-from starmart.llm.queries import held_out_of_language_model, packing_manifest, read_benchmark, read_table
-from starmart.llm.simhash import drop_near_duplicates
+from starmart.llm.line_chunks import remove_lines, repeated_blocks
+from starmart.llm.queries import (
+    held_out_of_language_model,
+    packing_manifest,
+    read_benchmark,
+    read_table,
+    training_sequences,
+)
+from starmart.llm.simhash import drop_near_duplicates, near_duplicates
+from starmart.operators.joins import lookup
 from starmart.operators.rows import computed_once
 from starmart.session import prepare
 
 MIN_LANGUAGE_SCORE = 0.35
 
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
+
+_ALL_LINES = 2**31 - 1
+
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without a letter or a clear language. If none is labelled, only the former can be told."""
+    """Drop the documents without a letter or a clear language. If none is labelled, only the former can be told.
+
+    So null and empty texts go. Rows are judged by their text alone, so repeats and rows of one id each stay or go on
+    their own. A tie of two languages is clear enough; one of three is not.
+    """
     prepare(spark)
     model = train_language_model(docs.where(~held_out_of_language_model()))
     if not model.languages:
@@ -33,9 +49,16 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated blocks of lines, count `n_chars` anew where that happened, and drop documents cut to nothing."""
+    """Cut repeated blocks of lines, count `n_chars` anew where that happened, and drop what is cut to scraps.
+
+    A scrap is a blank rest, or the rest of a near copy. Cutting leaves a near copy only its changed lines, in which the
+    next stage could not recognize it. So where any of a group of near copies is cut, all but the lowest id go here.
+
+    Null and empty texts stay. Rows that are equal in id and text get one result. The text's hash breaks a tie of ids.
+    """
     prepare(spark)
-    cleaned = remove_repeated_chunks(_masked(docs))
+    blocks = repeated_blocks(docs)
+    cleaned = remove_lines(_masked(docs), blocks.union(_scraps(docs, blocks)))
     cut = F.col("n_lines_removed") > 0
     if "n_chars" in docs.columns:
         counted = F.length("text").cast(docs.schema["n_chars"].dataType)
@@ -45,23 +68,32 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each SimHash group."""
+    """Keep the document with the lowest id of each SimHash group, nulls last.
+
+    Null and empty texts make one group. Of repeated rows one stays, and the text's hash breaks a tie of ids.
+    """
     prepare(spark)
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote an item of the benchmark."""
+    """Drop the documents that quote an item of the benchmark.
+
+    Null and empty texts stay. Rows are judged by their text alone, also if they are repeated or share an id.
+    """
     return _unmasked(find_leaks(_masked(docs), read_benchmark(spark, sf_dir)).where("NOT contaminated"), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences, and list where each piece lies."""
+    """Pack the documents into sequences, and list where each piece lies.
+
+    Every row is a document, also with a null or repeated id. A null or empty text has only the id that ends it.
+    """
     prepare(spark)
     return packing_manifest(docs)
 
 
-STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
+STAGES: list[Stage] = [
     ("language_id", keep_identified_languages),
     ("line_dedup", remove_repeated_lines),
     ("simhash_near_dedup", keep_one_of_near_duplicates),
@@ -72,12 +104,30 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written to the shared folder and read back."""
+    return _through(spark, sf_dir, STAGES)
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Like `run`, but write the sequences themselves, with their token ids and pieces, to the new folder `output`."""
+    training_sequences(_through(spark, sf_dir, STAGES[:-1])).write.parquet(output)
+
+
+def _through(spark: SparkSession, sf_dir: str, stages: list[Stage]) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = settle(stage(spark, docs, sf_dir), name)
     return docs
 
 
+def _scraps(docs: DataFrame, blocks: DataFrame) -> DataFrame:
+    """As blocks of all their lines, the later members of the groups of near copies in which any is about to be cut."""
+    keyed = docs.select("doc_id", "text").withColumns(row_key("doc_id", "text"))
+    groups = settle(near_duplicates(keyed).drop("text").distinct(), "groups")
+    torn = groups.join(blocks.select(*ROW_KEY).distinct(), ROW_KEY).select("component_id").distinct()
+    later = lookup(groups.where("doc_id IS DISTINCT FROM component_id"), torn, "component_id")
+    return later.selectExpr(*ROW_KEY, "0 AS first", f"{_ALL_LINES} AS end", "false AS chunk")
+
+
 def _masked(docs: DataFrame) -> DataFrame:
     """Number the columns that no stage reads, so that those which an operator adds cannot replace any."""
     read = ("doc_id", "text", "n_chars")
