@@ -6,8 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from starmart.llm.simhash import drop_near_duplicates
 from starmart.sources.scratch import materialize
-from tests.llm.corpus import prose, with_extras
+from tests.llm.corpus import keeps_extras, prose, with_extras
 from tests.support import arrow_table, rows
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -42,6 +43,49 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, table, folder)
     assert [doc_id for doc_id, in rows(pieces.where("start = 0"), "doc_id")] == left
 
 
+def test_near_copies_do_not_survive_as_scraps_and_pages_under_a_long_footer_stay(spark, table, folder):
+    rng = random.Random(2)
+    pages = ["\n".join(prose(rng, 60) for _ in range(3 + n % 9)) for n in range(40)]
+    footer = "\n".join(prose(rng, 10) for _ in range(6))
+    texts = [*pages, *(f"changed {page}" for page in pages), *(f"{prose(rng, 40)}\n{footer}" for _ in range(5))]
+    docs = table("doc_id long, text string", enumerate(texts))
+    cut = materialize(corpus_pipeline.remove_repeated_lines(spark, docs, folder), "cut")
+    left = rows(corpus_pipeline.keep_one_of_near_duplicates(spark, cut, folder), "doc_id")
+    assert left == rows(drop_near_duplicates(docs), "doc_id")
+    assert len(left) < 52 and {(n,) for n in (*range(40), *range(80, 85))} <= set(left)
+
+
+@pytest.mark.parametrize(
+    ("name", "left"),
+    [
+        ("language_id", [None, 3, 4, 4, 5, 5]),
+        ("line_dedup", [None, 1, 2, 3, 4, 4, 5, 5]),
+        ("simhash_near_dedup", [None, 1, 3, 4, 5, 5]),
+        ("decontamination", [None, 1, 2, 4, 4, 5, 5]),
+        ("packing", [None, 1, 2, 3, 4, 4, 5, 5]),
+    ],
+)
+def test_a_stage_on_its_own_takes_odd_rows_and_an_empty_table(spark, table, folder, name, left):
+    rng, stage = random.Random(3), dict(corpus_pipeline.STAGES)[name]
+    texts = [(1, None), (2, ""), (3, f"{prose(rng, 120_000)} {ITEM}"), *[(4, prose(rng, 50))] * 2]
+    texts += [(doc_id, prose(rng, 50)) for doc_id in (5, 5, None)]
+    docs = table(COLUMNS, [(*text, "aa" if text[0] == 4 else None, None, None) for text in texts])
+    result = stage(spark, with_extras(docs, "score", "n_lines", "component_id", "leaks", "length"), folder)
+    if name == "packing":
+        result = result.where("start = 0")
+    else:
+        result = materialize(result, name)
+        assert keeps_extras(result) and set(rows(result, "score", "n_lines", "leaks")) == {("extra",) * 3}
+    assert [doc_id for doc_id, in rows(result, "doc_id")] == left
+    assert rows(stage(spark, table(COLUMNS, []), folder)) == []
+
+
+def test_the_sequences_can_be_written_with_their_token_ids(spark, folder):
+    pq.write_table(arrow_table(COLUMNS, [(1, "a a a", None, None, 5)]), f"{folder}/documents.parquet")
+    corpus_pipeline.write_sequences(spark, folder, f"{folder}/sequences")
+    assert rows(spark.read.parquet(f"{folder}/sequences"), "pieces.doc_id", "length(token_ids)") == [([1], 16)]
+
+
 def test_without_any_language_label_texts_with_letters_stay(spark, table, folder):
     docs = table(COLUMNS, [(1, "ka", None, None, None), (None, "lo", None, None, None), (3, "7", None, None, None)])
     assert rows(corpus_pipeline.keep_identified_languages(spark, docs, folder), "text") == [("ka",), ("lo",)]
