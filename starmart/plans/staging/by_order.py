@@ -35,8 +35,8 @@ _LINES_PER_ORDER = 4
 _FEWEST_BUCKET_LINES, _MOST_BUCKET_LINES, _MOST_BUCKETS = 50_000, 100_000_000, 65_536
 _LINES_PER_FILE = 1_500_000
 # Up to this many orders are named in the scan's filter. Spark then opens only their buckets, and Parquet's Bloom
-# filters and statistics skip the rest of those.
-_LISTED_ORDERS = 10_000
+# filters and statistics skip the rest of those. A long list slows down every file, so it pays only over many blocks.
+_LISTED_ORDERS, _LISTED_PER_BLOCK = 10_000, 500
 # A stretch with this many rows in one block holds an order that would hold up the task of its bucket. Only so many of
 # the largest are joined apart; any others each have a small share of all rows.
 _CROWDED_ROWS, _MOST_CROWDED = 16 << _STRETCH_BITS, 128
@@ -108,17 +108,18 @@ def near_orders(feeds: Tables, orders: DataFrame) -> dict[str, DataFrame]:
 
     No row is shuffled. Of staged feeds, only the blocks that hold stretches of those orders are read.
     """
-    listed = [key for key, in orders.take(_LISTED_ORDERS + 1)]
-    blocks = "true"
+    in_blocks, limit = "true", _LISTED_PER_BLOCK
     if is_staged(feeds):
         stretches = orders.select(F.shiftright(orders.columns[0], _STRETCH_BITS).alias("stretch")).distinct()
         holding = feeds[ORDER_INDEX].join(stretches, "stretch").select(ORDER_BLOCK).distinct()
         # Named outright, the other blocks are not even listed; dynamic pruning would list their files first.
-        blocks = among(ORDER_BLOCK, (block for block, in holding.collect()))
+        blocks = [block for block, in holding.collect()]
+        in_blocks, limit = among(ORDER_BLOCK, blocks), min(limit * len(blocks), _LISTED_ORDERS)
+    listed = [key for key, in orders.take(limit + 1)]
 
     def rows(feed: Feed) -> DataFrame:
-        candidates = _with_order_key(feeds[feed.name]).where(blocks)
-        if len(listed) <= _LISTED_ORDERS:
+        candidates = _with_order_key(feeds[feed.name]).where(in_blocks)
+        if len(listed) <= limit:
             return candidates.where(among(ORDER_KEY, listed))
         return KeyFilter(orders).possible(candidates, ORDER_KEY)
 
@@ -128,8 +129,6 @@ def near_orders(feeds: Tables, orders: DataFrame) -> dict[str, DataFrame]:
 def of_orders(feeds: Tables, orders: DataFrame) -> dict[str, DataFrame]:
     """Exactly the rows of the stored `orders`, still as text. The feeds are read once, here."""
     near = materialize_all(near_orders(feeds, orders))
-    if orders.count() <= _LISTED_ORDERS:
-        return near
     return {name: lookup(rows, orders.toDF(ORDER_KEY), ORDER_KEY, "left_semi") for name, rows in near.items()}
 
 
