@@ -60,7 +60,7 @@ class ReferenceShards:
     An anchor that stands in more than `crowd` different segments has its windows dealt out one by one.
     """
 
-    shard_bytes: int = 1 << 19
+    shard_bytes: int = 1 << 17
     broadcast_bytes: int = 4 << 20
     lane_bytes: int = 4 << 20
     crowd: int = 16
@@ -118,8 +118,8 @@ def _by_document(rows: DataFrame, *numbers: str) -> DataFrame:
 def _routed(segments: DataFrame, crowd: int) -> DataFrame:
     """Each segment that could take part in a match, with a `home` where it is `streamed` (1) or indexed (0).
 
-    A segment with the content of an earlier one need only meet that. The first of each content meets those of all other
-    contents under its anchor. So a home indexes no more for there being more copies.
+    A segment with the content of an earlier one need only meet that. The first of each content meets those of all
+    earlier contents under its anchor. So a home indexes no more for there being more copies.
     """
 
     def home(place: str) -> str:
@@ -130,12 +130,13 @@ def _routed(segments: DataFrame, crowd: int) -> DataFrame:
     shared = settle(shared, "shared")
     contents = shared.groupBy("anchor", "content").agg(F.min("place").alias("own"), F.count("*").alias("n"))
     contents = settle(contents, "contents")
-    anchors = contents.groupBy("anchor").agg(F.min("own").alias("origin"), F.count("*").alias("variants"))
+    anchors = contents.groupBy("anchor").agg(F.min("own"), F.max("own"), F.count("*"))
+    anchors = anchors.toDF("anchor", "origin", "last", "variants")
     copies = lookup(shared, contents.where("n > 1"), ["anchor", "content"]).selectExpr(
         "place.*", "0 AS crowded", home("own"), "int(place != own) AS streamed"
     )
     variants = lookup(contents, anchors.where("variants > 1"), "anchor").selectExpr(
-        "own.*", f"int(variants > {crowd})", home("origin"), "explode(sequence(0, int(own != origin)))"
+        "own.*", f"int(variants > {crowd})", home("origin"), "explode(sequence(int(own = last), int(own != origin)))"
     )
     return copies.union(variants)
 
