@@ -35,16 +35,24 @@ class WarehouseBuild:
 
     def dimensions(self) -> None:
         """Write all eight dimensions. Those that do not point at each other are written side by side."""
+        run_together(self._draft.spark, [self.masters, self.carriers, self.calendar])
+
+    def masters(self) -> None:
+        """Write the six dimensions that need no transactions."""
 
         def staff() -> None:
             self.stores()
             self.sellers()
 
         def located() -> None:
-            run_together(self._draft.spark, [self.cities, self.age_bands])
+            self.customer_parents()
             run_together(self._draft.spark, [staff, self.customers])
 
-        run_together(self._draft.spark, [located, self.products, self.carriers, self.calendar])
+        run_together(self._draft.spark, [located, self.products])
+
+    def customer_parents(self) -> None:
+        """Write the cities and the age bands."""
+        run_together(self._draft.spark, [self.cities, self.age_bands])
 
     def age_bands(self) -> None:
         """Write the age bands: those that the store has published, or else the seven usual ones."""

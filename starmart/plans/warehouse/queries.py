@@ -77,7 +77,8 @@ def dim_seller(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the customer dimension, and show it with the id of each customer's city."""
-    return PublishedStar(_published(spark, data_dir, WarehouseBuild.cities, WarehouseBuild.customers)).customers
+    steps = (WarehouseBuild.customer_parents, WarehouseBuild.customers)
+    return PublishedStar(_published(spark, data_dir, *steps)).customers
 
 
 def dim_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,7 +185,7 @@ def warehouse_reband(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extend_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the customers, update them from later extracts, and show each one's key before and after."""
-    warehouse = _published(spark, data_dir, WarehouseBuild.cities, WarehouseBuild.customers)
+    warehouse = _published(spark, data_dir, WarehouseBuild.customer_parents, WarehouseBuild.customers)
     before = warehouse[tables.CUSTOMER.name].selectExpr("id_cliente", "sk_cliente AS sk_before")
     update_customers(query_input(spark, data_dir)[CUSTOMER_EXTRACTS], warehouse)
     keys = ("id_cliente", "sk_before", "sk_cliente")

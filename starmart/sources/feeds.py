@@ -127,7 +127,8 @@ DELIVERIES = Feed(
 MANAGERS = Feed("gerentes", "gerentes.csv", (Field("id_gerente"), Field("nome_gerente")))
 
 TRANSACTION_FEEDS = (ORDERS, ORDER_LINES, DELIVERIES)
-WAREHOUSE_FEEDS = (CUSTOMERS, CITIES, PRODUCTS, STORES, SELLERS, *TRANSACTION_FEEDS)
+MASTER_FEEDS = (CUSTOMERS, CITIES, PRODUCTS, STORES, SELLERS)
+WAREHOUSE_FEEDS = (*MASTER_FEEDS, *TRANSACTION_FEEDS)
 ALL_FEEDS = (*WAREHOUSE_FEEDS, MANAGERS)
 
 # Input that comes after the feeds were cut: whole transaction files, and master records extracted again.
