@@ -85,7 +85,9 @@ def of_period(warehouse: TableStore, period: str) -> Tables:
 
     Spark prunes the fact's partitions by those days while the query runs, so no other partition's file is opened.
     """
-    days = warehouse[tables.CALENDAR.name].where(period).selectExpr(f"ano AS {YEAR}", "sk_data AS sk_data_pedido")
+    # Spark prunes only by a filter that holds a comparison, which a bare flag does not. This one is true of every day.
+    calendar = warehouse[tables.CALENDAR.name].where("sk_data > 0")
+    days = calendar.where(period).selectExpr(f"ano AS {YEAR}", "sk_data AS sk_data_pedido")
     # Ten thousand years hold fewer than four million days.
     sales = warehouse.table(tables.FACT.name).join(F.broadcast(days), days.columns, "left_semi")
     return ChainMap({tables.FACT.name: sales.select(*tables.FACT.columns)}, warehouse)
