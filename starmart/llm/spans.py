@@ -6,7 +6,8 @@ The corpus is its own reference. Streaming all of it past every shard would be q
    anchors. A segment is a stretch of windows with the same anchor, and only those of a repeated anchor go on.
 2. Segments that could match get the same home, named after the place where the earliest of them stands. Neighbors
    with one home join up to passages again, so a copied page travels in one piece.
-3. Homes are dealt to reference shards of bounded size, and tasks build each shard's automaton.
+3. Homes are dealt to reference shards of bounded size, and tasks build each shard's automaton. The busiest homes have
+   shards of their own, whose automata are broadcast, so the passages that most documents share are never shuffled.
 4. Passages are streamed through the automaton of their home. Its matching statistics alone decide what is removed.
 """
 
@@ -19,7 +20,7 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
-from itertools import chain, pairwise
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,7 @@ from starmart.llm.frames import (
 )
 from starmart.llm.suffix_automaton import SuffixAutomaton
 from starmart.operators.joins import lookup
+from starmart.operators.rows import among
 
 _HOME_WORDS = 1024
 _PLACE = "id IS NULL AS unnamed, id, text_hash, first"
@@ -54,9 +56,10 @@ _IS_SPACE = np.array([bytes([code]).isspace() for code in range(256)])
 class ReferenceShards:
     """How the work is divided. None of this changes the result.
 
-    A shard indexes about `shard_bytes` of text. An automaton has at most two states and three moves per word, so all
-    are broadcast if together they index at most `broadcast_bytes`. Beyond that a shard is sent only to the tasks that
-    stream its passages, `lane_bytes` of them each, and as its text, which is several times smaller than its automaton.
+    A shard indexes about `shard_bytes` of text. An automaton has at most two states and three moves per word, and
+    those that are broadcast index at most `broadcast_bytes` together: the most copied text, or all of a small corpus.
+    Any other shard is sent only to the tasks that stream its passages, `lane_bytes` of them each, and as its text,
+    which is several times smaller than its automaton.
     An anchor that stands in more than `crowd` different segments has its windows dealt out one by one.
     """
 
@@ -145,19 +148,51 @@ def _matches(passages: DataFrame, min_words: int, shards: ReferenceShards, field
     """Build the automata of the indexed passages, and list the long matches of the streamed ones."""
     indexed = passages.where("streamed = 0").groupBy("home", "words")
     reference = settle(indexed.agg(F.expr(f"min(struct({_PLACE})) AS at")).select("home", "at.*", "words"), "reference")
-    size = reference.selectExpr("coalesce(sum(length(words)), 1)").first()[0]
-    shard = F.pmod("home", math.ceil(size / shards.shard_bytes))
-    reference = reference.withColumn("shard", shard).drop("home")
-    streamed = passages.where("streamed = 1").withColumn("shard", shard).drop("home", "streamed")
-
-    if size <= shards.broadcast_bytes:
-        automata = map_groups(_build_automaton, "shard long, automaton binary", ["shard"], reference)
-        shared = passages.sparkSession.sparkContext.broadcast(dict(automata.collect()))
-        return map_batches(streamed.sortWithinPartitions("shard"), partial(_stream_in_place, shared, min_words), fields)
-    needed = F.ceil(F.sum(F.length("words")) / shards.lane_bytes).alias("lanes")
+    lane = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    streamed = passages.where("streamed = 1").withColumn("lane", lane).drop("streamed")
+    busy, busy_bytes, other_bytes = _busiest_homes(reference, streamed, shards.broadcast_bytes)
+
+    def sharded(how: str, size: int) -> Iterator[DataFrame]:
+        shard = F.pmod("home", math.ceil(size / shards.shard_bytes) or 1)
+        for side in (reference, streamed):
+            yield side.join(F.broadcast(busy), "home", how).withColumn("shard", shard).drop("home")
+
+    found = _past_broadcast_automata(*sharded("left_semi", busy_bytes), min_words, fields)
+    if not other_bytes:
+        return found
+    return found.union(_in_lanes(*sharded("left_anti", other_bytes), min_words, shards.lane_bytes, fields))
+
+
+def _busiest_homes(reference: DataFrame, streamed: DataFrame, most_bytes: int) -> tuple[DataFrame, int, int]:
+    """The homes that stream the most per indexed byte, what they index in all, and what the others do.
+
+    They index at most `most_bytes`, and each at least a window, which bounds their number too. Homes are taken by
+    levels, four to a doubling of that ratio, so only some hundred totals are collected and nothing is sorted.
+    """
+    sizes = reference.selectExpr("home", "length(words) AS size", "0 AS load")
+    homes = sizes.union(streamed.selectExpr("home", "0", "length(words)")).groupBy("home")
+    level = F.expr("floor(4 * (log2(sum(load) + 1) - log2(sum(size)))) AS level")
+    homes = settle(homes.agg(F.sum("size").alias("size"), level).where("size > 0"), "homes")
+    levels = sorted(homes.groupBy("level").sum("size").collect(), reverse=True)
+    totals = [0, *accumulate(size for _, size in levels)]
+    taken = bisect_right(totals, most_bytes) - 1
+    busy = homes.where(among("level", [row.level for row in levels[:taken]])).select("home")
+    return busy, totals[taken], totals[-1] - totals[taken]
+
+
+def _past_broadcast_automata(reference: DataFrame, streamed: DataFrame, min_words: int, fields: str) -> DataFrame:
+    """The passages stay where they are, and the automata come to them."""
+    automata = map_groups(_build_automaton, "shard long, automaton binary", ["shard"], reference)
+    shared = reference.sparkSession.sparkContext.broadcast(dict(automata.collect()))
+    by_shard = streamed.drop("lane").sortWithinPartitions("shard")
+    return map_batches(by_shard, partial(_stream_in_place, shared, min_words), fields)
+
+
+def _in_lanes(reference: DataFrame, streamed: DataFrame, min_words: int, lane_bytes: int, fields: str) -> DataFrame:
+    """A shard and its passages meet in as many tasks as those fill."""
+    needed = F.ceil(F.sum(F.length("words")) / lane_bytes).alias("lanes")
     lanes = settle(streamed.groupBy("shard").agg(needed), "lanes")
-    placed = streamed.withColumn("lane", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
-    dealt = lookup(placed, lanes, "shard").withColumn("lane", F.pmod("lane", "lanes"))
+    dealt = lookup(streamed, lanes, "shard").withColumn("lane", F.pmod("lane", "lanes"))
     offered = reference.join(lanes, "shard").selectExpr(*reference.columns, "explode(sequence(0, lanes - 1)) AS lane")
     return map_groups(partial(_stream_lane, min_words), fields, ["shard", "lane"], dealt, offered)
 

@@ -14,6 +14,7 @@ from tests.llm.corpus import DOCUMENTS, in_order, keeps_extras, prose, with_extr
 from tests.support import rows
 
 BY_SHUFFLE = ReferenceShards(shard_bytes=4000, broadcast_bytes=0, lane_bytes=3000, crowd=3)
+BOTH_WAYS = ReferenceShards(shard_bytes=300, broadcast_bytes=6000, crowd=3)
 WORDS = st.lists(st.sampled_from([b"a", b"b", b"ab"]), max_size=14)
 
 
@@ -56,7 +57,7 @@ def test_matching_statistics_are_the_longest_matches_that_end_earlier(passages,
     assert list(automaton.matching_statistics(words, start)) == expected
 
 
-@pytest.mark.parametrize("shards", [ReferenceShards(shard_bytes=20_000), BY_SHUFFLE])
+@pytest.mark.parametrize("shards", [ReferenceShards(shard_bytes=20_000), BY_SHUFFLE, BOTH_WAYS])
 def test_spans_go_as_if_every_earlier_window_were_remembered(table, shards):
     rng = random.Random(1)
     passage, page, long = prose(rng, 60).split(), prose(rng, 300).split(), prose(rng, 120_000)
@@ -97,5 +98,20 @@ def test_no_shard_grows_with_the_copies_or_the_contexts_of_a_passage(table, monk
     assert max(size for _, size in rows(homes)) < 20_000
 
 
+def test_the_most_copied_page_is_broadcast_where_the_whole_reference_is_too_large(table, monkeypatch):
+    rng, shuffled, in_lanes = random.Random(3), [], spans._in_lanes
+    page, rare = prose(rng, 100), [prose(rng, 100) for _ in range(20)]
+    documents = list(enumerate([*rare, *[page] * 200, *rare]))
+
+    def watched(reference, streamed, *others):
+        shuffled.extend(rows(streamed, "id"))
+        return in_lanes(reference, streamed, *others)
+
+    monkeypatch.setattr(spans, "_in_lanes", watched)
+    result = remove_repeated_spans(table(DOCUMENTS, documents), shards=ReferenceShards(broadcast_bytes=2 * len(page)))
+    assert found(result) == by_remembering_windows(documents, 20)
+    assert set(shuffled) == {(doc_id,) for doc_id in range(220, 240)}
+
+
 def test_empty_table(table):
     assert found(remove_repeated_spans(table(DOCUMENTS, []))) == []
