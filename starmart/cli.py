@@ -17,7 +17,8 @@ from starmart.functions.dates import MONTH_NAMES
 from starmart.operators.constraints import ConstraintError
 from starmart.plans.presentation import load as presentation
 from starmart.plans.quarantine import require_empty_quarantines
-from starmart.plans.staging.load import stage_files, stage_tables
+from starmart.plans.staging import by_order
+from starmart.plans.staging.load import stage_files, stage_tables, stage_tables_by_order
 from starmart.plans.warehouse import fact, increment, rebanding, updates
 from starmart.plans.warehouse.load import closing_report, load_from_files, register_layers
 from starmart.plans.warehouse.star import PublishedStar, of_period
@@ -97,7 +98,13 @@ def rebuild_mart(options: Namespace) -> None:
 
 def stage(options: Namespace) -> None:
     """Copy the nine raw tables into a staging store."""
-    stage_tables(_input(options), ALL_FEEDS, _target(options))
+    copy = stage_tables_by_order if options.by_order else stage_tables
+    copy(_input(options), ALL_FEEDS, _target(options))
+
+
+def restage(options: Namespace) -> None:
+    """Lay out staged transactions anew, after many increments or stream batches have added small files."""
+    by_order.restage(_target(options))
 
 
 def load_presentation(options: Namespace) -> None:
@@ -200,7 +207,9 @@ def _parser() -> ArgumentParser:
     summarizing = command(rebuild_mart, store)
     summarizing.add_argument("--marts", required=True, help="the folder of the summary tables")
     summarizing.add_argument("--year", type=int, help="rebuild only this year")
-    command(stage, target, source)
+    staging = command(stage, target, source)
+    staging.add_argument("--by-order", action="store_true", help="bucket the transactions, for joins without a shuffle")
+    command(restage, target)
     presenting = command(load_presentation, target, source, dated, restartable, labelled)
     presenting.add_argument("--keep-members", action="store_true", help="upsert into the published dimensions")
     presenting.add_argument("--purge", action="store_true", help="empty the --staging tables after publishing")

@@ -21,7 +21,7 @@ from starmart.plans.presentation.build import Upserts, write_age_buckets
 from starmart.plans.presentation.load import closing_counts, load, refresh, upsert_later_input
 from starmart.plans.presentation.star import derived_star
 from starmart.plans.staging import intake
-from starmart.plans.staging.load import stage_tables
+from starmart.plans.staging.load import stage_tables, stage_tables_by_order
 from starmart.sources.feeds import ALL_FEEDS
 from starmart.sources.raw import query_input
 from starmart.sources.store import TableStore
@@ -103,6 +103,14 @@ def presentation_load(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_
     )
 
 
+def staged_presentation_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the raw tables by order, publish the star from their buckets, and total it per store and month."""
+    staging, star = TableStore.temporary(spark, "staging"), TableStore.temporary(spark, "presentation")
+    stage_tables_by_order(query_input(spark, data_dir), ALL_FEEDS, staging)
+    load(staging, star)
+    return fact.control_totals(star[tables.FACT.name])
+
+
 def presentation_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the star, abandon a refresh after its upserts, start it again, and show the new fact."""
     raw, run_id = query_input(spark, data_dir), "rehearsal"

@@ -2,8 +2,8 @@
 
 Each row has its order id a second time, as the number `order_key`. The tables are bucketed alike by that, sorted by it,
 and partitioned into blocks of neighboring ids. A load has a fixed number of blocks, which ids wrap around, so a stray
-id makes no folder of its own. Rows that come later add blocks. The table `order_index` counts the rows that each
-stretch of 1,024 ids has in each block.
+id makes no folder of its own. Rows that come later add blocks, until `restage` lays all of them out anew. The table
+`order_index` counts the rows that each stretch of 1,024 ids has in each block.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.parsing import ID
 from starmart.operators.bloom import KeyFilter
-from starmart.operators.joins import lookup
+from starmart.operators.joins import left_join_many, lookup
 from starmart.operators.rows import among, computed_once, union_all
 from starmart.parallel import run_together
 from starmart.plans.staging.cleansing import cleanse
@@ -26,7 +26,7 @@ from starmart.sources.feeds import ORDER_BLOCK, ORDER_KEY, ORDER_LINES, TRANSACT
 from starmart.sources.layouts import Arrangement
 from starmart.sources.raw import Tables
 from starmart.sources.scratch import materialize_all
-from starmart.sources.store import RELEASE, Draft
+from starmart.sources.store import RELEASE, Draft, TableStore
 
 ORDER_INDEX = "order_index"
 
@@ -77,10 +77,25 @@ def is_staged(feeds: Tables) -> bool:
     return ORDER_INDEX in feeds and all(ORDER_BLOCK in feeds[feed.name].columns for feed in TRANSACTION_FEEDS)
 
 
-def stage(draft: Draft, feeds: Tables, layout: OrderLayout | None = None) -> None:
-    """Replace the draft's transaction feeds by cleansed copies of `feeds`, laid out for their size or by `layout`."""
+def stage(draft: Draft, feeds: Tables, layout: OrderLayout | None = None, cleansed: bool = True) -> None:
+    """Replace the draft's transaction feeds by copies of `feeds`, laid out for their size or by `layout`.
+
+    Unless they are `cleansed`, the copies keep their text as it is.
+    """
     layout = layout or OrderLayout.for_lines(draft.spark, feeds[ORDER_LINES.name].count())
-    _write(draft, draft.replace, feeds, layout, first_block=0)
+    _write(draft, draft.replace, _cleansed(feeds) if cleansed else feeds, layout, first_block=0)
+
+
+def restage(store: TableStore, layout: OrderLayout | None = None) -> None:
+    """Lay out a store's staged feeds anew, for the size that they have grown to or by `layout`. No row changes.
+
+    Every increment and every stream batch adds small files, and spreads the rows of an order over more blocks. After
+    this each order lies in one block again, and feeds that a stream began have buckets. No stream may be running.
+    """
+    store.require(ORDER_INDEX)
+    draft = store.draft()
+    stage(draft, store, layout, cleansed=False)
+    draft.publish()
 
 
 def add(draft: Draft, new: Tables) -> None:
@@ -92,7 +107,7 @@ def add(draft: Draft, new: Tables) -> None:
     taken = (int(partition.removeprefix(f"{ORDER_BLOCK}=")) for layout in staged for partition in layout.folders)
     buckets = staged[0].arrangement.buckets if staged else 0
     layout = OrderLayout.for_lines(draft.spark, new[ORDER_LINES.name].count(), buckets)
-    _write(draft, draft.exchange, new, layout, first_block=max(taken, default=-1) + 1)
+    _write(draft, draft.exchange, _cleansed(new), layout, first_block=max(taken, default=-1) + 1)
 
 
 def index_blocks(draft: Draft, keep: Callable[[str, DataFrame], None]) -> None:
@@ -132,7 +147,23 @@ def of_orders(feeds: Tables, orders: DataFrame) -> dict[str, DataFrame]:
     return {name: lookup(rows, orders.toDF(ORDER_KEY), ORDER_KEY, "left_semi") for name, rows in near.items()}
 
 
-def without_crowds(staged: Tables) -> tuple[Tables, Tables | None]:
+def joined(feeds: Tables, join: Callable[[Tables, bool], DataFrame]) -> DataFrame:
+    """All rows that `join` makes of the feeds. It is told whether the part that it gets can be joined in its buckets.
+
+    That holds for staged feeds, except for their crowded orders, which must be shuffled so that they can be split.
+    """
+    parts = _without_crowds(feeds) if is_staged(feeds) else (None, feeds)
+    return union_all(join(part, in_buckets) for part, in_buckets in zip(parts, (True, False)) if part is not None)
+
+
+def with_deliveries(headers: DataFrame, deliveries: DataFrame, in_buckets: bool) -> DataFrame:
+    """Each header once per delivery of its order, or once with nulls."""
+    if in_buckets:
+        return headers.join(deliveries.hint("merge"), "id_pedido", "left")
+    return left_join_many(headers, deliveries, "id_pedido")
+
+
+def _without_crowds(staged: Tables) -> tuple[Tables, Tables | None]:
     """The staged feeds less their crowded stretches, whose row groups are skipped, and those stretches if any."""
     counted = staged[ORDER_INDEX].where(f"row_count > {_CROWDED_ROWS} AND stretch IS NOT NULL")
     firsts = {row.stretch << _STRETCH_BITS for row in counted.orderBy(F.desc("row_count")).take(_MOST_CROWDED)}
@@ -146,10 +177,13 @@ def without_crowds(staged: Tables) -> tuple[Tables, Tables | None]:
     return {name: rows.where(~crowded) for name, rows in feeds.items()}, crowds
 
 
+def _cleansed(feeds: Tables) -> Tables:
+    return {feed.name: cleanse(feeds[feed.name].select(*feed.columns), feed) for feed in TRANSACTION_FEEDS}
+
+
 def _write(draft: Draft, keep: Callable[..., None], feeds: Tables, layout: OrderLayout, first_block: int) -> None:
     def write(feed: Feed) -> None:
-        cleansed = cleanse(feeds[feed.name].select(*feed.columns), feed)
-        keep(feed.name, layout.arranged(cleansed, first_block), layout.arrangement)
+        keep(feed.name, layout.arranged(feeds[feed.name].select(*feed.columns), first_block), layout.arrangement)
 
     run_together(draft.spark, [partial(write, feed) for feed in TRANSACTION_FEEDS])
     index_blocks(draft, keep)

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.amounts import discount_amount, freight_share, gross_amount, net_amount
-from starmart.operators.joins import join_large, left_join_many, lookup
-from starmart.operators.rows import keep_present, union_all
+from starmart.operators.joins import join_large, lookup
+from starmart.operators.rows import keep_present
 from starmart.plans.staging import by_order, typed
 from starmart.sources.delimited import BAD_LINE, written_line
 from starmart.sources.feeds import ORDER_LINES
@@ -107,9 +107,7 @@ def _with_unpriced_text(rows: DataFrame) -> DataFrame:
 
 
 def _joined(feeds: Tables, join: Callable[[Tables, bool], DataFrame]) -> DataFrame:
-    parts = by_order.without_crowds(feeds) if by_order.is_staged(feeds) else (None, feeds)
-    sales = union_all(join(part, in_buckets) for part, in_buckets in zip(parts, (True, False)) if part is not None)
-    return sales.withColumns(
+    return by_order.joined(feeds, join).withColumns(
         {
             "valor_frete": freight_share("custo_frete", "quantidade", "order_quantity"),
             "prazo_entrega_dias": F.datediff("data_entrega", "data_pedido"),
@@ -119,9 +117,7 @@ def _joined(feeds: Tables, join: Callable[[Tables, bool], DataFrame]) -> DataFra
 
 def _shipments(orders: DataFrame, delivery_rows: DataFrame, in_buckets: bool) -> DataFrame:
     headers, deliveries = orders.withColumnRenamed("valor_total", "valor_total_pedido"), typed.deliveries(delivery_rows)
-    if in_buckets:
-        return headers.join(deliveries.hint("merge"), "id_pedido", "left")
-    return left_join_many(headers, deliveries, "id_pedido")
+    return by_order.with_deliveries(headers, deliveries, in_buckets)
 
 
 def _sold(lines: DataFrame, shipments: DataFrame, quantities: DataFrame) -> DataFrame:

@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import pytest
 
+from starmart.functions.ages import DEFAULT_AS_OF
+from starmart.plans.presentation import load as presentation
+from starmart.plans.presentation.fact import joined_sales, judged_sales
 from starmart.plans.staging import by_order
 from starmart.plans.staging.by_order import OrderLayout
+from starmart.plans.staging.load import purge, stage_tables_by_order
 from starmart.plans.warehouse.sales import sales_lines
+from starmart.sources.feeds import ALL_FEEDS, TRANSACTION_FEEDS
 from starmart.sources.metastore import open_tables
 from starmart.sources.raw import open_folder
 from starmart.sources.store import TableStore
 from tests.awkward import write_awkward_copy
-from tests.support import final_plan, lines, rows, scanned, settings
+from tests.support import final_plan, lines, rows, scanned, settings, shuffled
 from tests.test_scale import AS_IF_LARGE, HOT, split_joins
 
 LINES = "itens_pedidos"
@@ -78,6 +83,35 @@ def test_sales_lines_over_catalog_tables_are_the_same_and_shuffle_nothing(spark,
     assert rows(result) == rows(sales_lines(given))
 
 
+def test_restaging_gathers_each_order_in_one_block_and_changes_no_row(spark, store, feeds, table):
+    for batch in (["7;1;1;1,5;", "x;1;1;2;"], ["8;1;1;2;"], [" 007;2;1;3;"]):
+        draft = store.draft()
+        by_order.add(draft, feeds(itens_pedidos=batch, pedidos=["7;1;1;1/1/2024;"], entregas=["1;7;;X;3"]))
+        draft.publish()
+    before = {feed: rows(store[feed.name], *feed.columns) for feed in TRANSACTION_FEEDS}
+    order, sales = table("id_pedido bigint", [[7]]), rows(sales_lines(store))
+    assert scanned(by_order.near_orders(store, order)[LINES], "id_produto")[0] == 3
+
+    by_order.restage(store, OrderLayout(buckets=2, blocks=2, block_orders=8))
+    assert {feed: rows(store[feed.name], *feed.columns) for feed in TRANSACTION_FEEDS} == before
+    assert len(set(rows(store[LINES].where("order_key = 7"), "input_file_name()"))) == 1
+    assert rows(store[by_order.ORDER_INDEX], "sum(row_count)") == [(10,)]
+    assert rows(sales_lines(store)) == sales and shuffled(sales_lines(store)) == 0
+
+
+def test_the_presentation_fact_from_buckets_is_the_same_and_shuffles_nothing(spark, store, test_data, tmp_path):
+    write_awkward_copy(test_data / "sf0.001", tmp_path)
+    given, star = open_folder(spark, str(tmp_path)), TableStore(spark, str(tmp_path / "star"))
+    stage_tables_by_order(given, ALL_FEEDS, store, OrderLayout(buckets=3, blocks=2, block_orders=500))
+    presentation.load(store, star)
+    from_buckets, from_raw = (judged_sales(joined_sales(raw, star, DEFAULT_AS_OF)) for raw in (store, given))
+    assert rows(from_buckets) == rows(from_raw)
+    assert shuffled(from_buckets) == 0 < shuffled(from_raw) and final_plan(from_buckets).count("Bucketed: true") == 3
+    purge(store, ALL_FEEDS)
+    assert all(stored.isEmpty() for stored in store.values())
+    assert joined_sales(store, star, DEFAULT_AS_OF).isEmpty()
+
+
 def test_an_order_with_a_third_of_all_lines_is_written_and_joined_in_pieces(spark, store, feeds):
     given = feeds(pedidos=["0;1;1;1/1/2024;", "5000;1;1;1/1/2024;"], entregas=["1;0;2/1/2024;X;200", "2;5000;;X;7"])
     with settings(spark, AS_IF_LARGE):

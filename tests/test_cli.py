@@ -56,6 +56,13 @@ def test_staged_tables_are_kept_unless_a_purge_is_asked_for(store, tmp_path):
     assert lines(reopened(store)["pedidos"]) == ONE_ORDER["pedidos"]
 
 
+def test_tables_staged_by_order_keep_their_text_through_a_restaging(store, tmp_path):
+    target = ["--store", store.folder.path]
+    assert main(["stage", "--by-order", *target, "--tables", write_tables(tmp_path, ONE_ORDER)]) == 0
+    assert main(["restage", *target]) == 0
+    assert lines(reopened(store)["itens_pedidos"], "order_key", "preco_unitario") == ["7;10,50"]
+
+
 def test_named_query_writes_its_result(spark, tmp_path):
     output = str(tmp_path / "result")
     assert main(["query", "sales_kpis", "--tables", write_tables(tmp_path, ONE_ORDER), "--output", output]) == 0
