@@ -7,6 +7,9 @@ others are shuffled by anchor and indexed in blocks, where matching statistics d
 
 An anchor with too many segments for one block is split: its equal segments are folded, and the different ones are
 dealt out again as texts of their own, under longer anchors.
+
+No table is broadcast. Spark goes by file sizes, and repeated text takes hundreds of times its file size in memory once
+it is unpacked and cut into windows.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 from starmart.llm.arrays import SpanHasher, bounded_slices, offsets_of, ranges, run_starts
 from starmart.llm.frames import ROW_KEY, as_bytes, map_batches, per_text, row_key, settle, sliced, with_match
 from starmart.llm.run_index import MAX_SYMBOLS, RunIndex
-from starmart.operators.joins import lookup
+from starmart.operators.joins import join_large
 
 # Arrays over this many bytes stay in the processor's cache.
 _BLOCK_BYTES = 1 << 16
@@ -55,7 +58,7 @@ def remove_repeated_substrings(
     spans = _repeated_spans(texts, min_bytes, anchor_lengths, min(crowd, MAX_SYMBOLS // (3 * min_bytes)))
     by_text = settle(spans.groupBy(*ROW_KEY).agg(F.collect_set(F.array("start", "end")).alias("spans")), "spans")
     cut = per_text(docs.sparkSession, _cut_out, "removed_spans array<struct<start long, end long>>, kept binary")
-    return with_match(docs, key, by_text, lambda match: cut(as_bytes(text_col), match["spans"]))
+    return with_match(docs, key, by_text.hint("merge"), lambda match: cut(as_bytes(text_col), match["spans"]))
 
 
 def _repeated_spans(texts: DataFrame, window: int, anchor_lengths: Sequence[int], crowd: int) -> DataFrame:
@@ -66,8 +69,8 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_lengths: Sequence[int]
     segments = settle(map_batches(texts, partial(_find_segments, window, anchor_lengths[0]), fields), "segments")
     shared = segments.groupBy("anchor").agg(F.sum("weight").alias("total")).where("total > 1")
     segment = F.expr(f"struct(start, end, anchor, total > {crowd} AS crowded)")
-    wanted = lookup(segments, shared, "anchor").groupBy(*ROW_KEY).agg(F.collect_set(segment).alias("segments"))
-    touched = settle(lookup(texts, settle(wanted, "wanted"), ROW_KEY), "touched")
+    wanted = join_large(segments, shared, "anchor").groupBy(*ROW_KEY).agg(F.collect_set(segment).alias("segments"))
+    touched = settle(join_large(texts, settle(wanted, "wanted"), ROW_KEY), "touched")
 
     def read(rows: DataFrame, crowded: bool) -> DataFrame:
         return map_batches(rows, partial(_read_segments, crowded), f"{_KEY}, start int, anchor long, data binary")
@@ -84,7 +87,7 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_lengths: Sequence[int]
     folded = crowded.groupBy("one", "other", "data").agg(F.expr("int(least(count(*), 2)) AS copies"))
     copied = folded.withColumn("copies", F.expr("explode(sequence(1, copies))")).drop("copies")
     inner = _repeated_spans(settle(copied.toDF(*texts.columns), "folded"), window, anchor_lengths[1:], crowd)
-    shifted = lookup(crowded, inner.toDF("one", "other", "low", "high").distinct(), ["one", "other"])
+    shifted = join_large(crowded, inner.toDF("one", "other", "low", "high").distinct(), ["one", "other"])
     return spans.union(shifted.selectExpr(*ROW_KEY, "start + low", "start + high"))
 
 
@@ -93,7 +96,7 @@ def _repeated_single_windows(texts: DataFrame, window: int) -> DataFrame:
     starts = texts.selectExpr("*", f"explode(sequence(0, length(data) - {window})) AS start")
     windows = starts.withColumn("data", F.expr(f"substring(data, start + 1, {window})"))
     repeated = windows.groupBy("data").count().where("count > 1")
-    return lookup(windows, repeated, "data").selectExpr(*ROW_KEY, "start", f"start + {window} AS end")
+    return join_large(windows, repeated, "data").selectExpr(*ROW_KEY, "start", f"start + {window} AS end")
 
 
 def _find_segments(window: int, anchor_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:

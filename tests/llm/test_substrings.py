@@ -10,10 +10,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from starmart.llm import substrings
+from starmart.llm.frames import settle
 from starmart.llm.run_index import RunIndex
 from starmart.llm.substrings import remove_repeated_substrings
 from tests.llm.corpus import DOCUMENTS, in_order, keeps_extras, prose, with_extras
-from tests.support import rows
+from tests.support import final_plan, rows
 
 STRINGS = st.lists(st.lists(st.sampled_from([0, 1, 255]), max_size=30).map(bytes), min_size=1, max_size=5)
 
@@ -80,3 +82,18 @@ def test_removed_bytes_are_those_of_counting_every_window(table, length, crowd):
 
 def test_empty_table(table):
     assert rows(remove_repeated_substrings(table(DOCUMENTS, []))) == []
+
+
+def test_no_segment_or_window_of_a_common_passage_is_broadcast(table, monkeypatch):
+    rng, plans = random.Random(5), []
+
+    def watched(result, label):
+        plans.append(final_plan(result))
+        return settle(result, label)
+
+    monkeypatch.setattr(substrings, "settle", watched)
+    passage = prose(rng, 90)[:199]
+    documents = [(number, f"{prose(rng, 5)}{passage}{prose(rng, 5)}") for number in range(20)]
+    result = remove_repeated_substrings(table(DOCUMENTS, documents), crowd=3)
+    assert not any("Broadcast" in plan for plan in [*plans, final_plan(result)])
+    assert rows(result, "doc_id", "removed_spans", "kept") == by_counting_windows(documents, 200)
