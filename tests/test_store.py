@@ -120,3 +120,8 @@ def test_a_named_query_is_sized_only_by_the_tables_that_it_reads(spark, tmp_path
             file.truncate(size)
     tables = query_input(session, str(tmp_path))
     assert [tables[name] and session.conf.get(setting) for name in ("cidades", "pedidos")] == ["2m", "128m"]
+
+
+def test_stored_serial_numbers_take_under_two_bytes_each(spark, store):
+    store.replace({"t": spark.range(0, 200_000, numPartitions=1)})
+    assert store.folder.size() < 400_000 and store["t"].count() == 200_000
