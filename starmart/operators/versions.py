@@ -11,8 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.bloom import KeyFilter
 from starmart.operators.joins import lookup
 from starmart.operators.screening import REASON, Screened
+from starmart.sources.scratch import materialize
 
 CONFLICT = "conflicting rows for one key"
 
@@ -33,6 +35,17 @@ def agreed_versions(rows: DataFrame, key: str) -> Screened:
     return Screened(keys.where("_agreed").drop("_agreed"), conflicting)
 
 
+def stored_agreed_versions(rows: DataFrame, key: str) -> Screened:
+    """`agreed_versions` for a large table in which most keys occur once. The `rows` are computed once, here.
+
+    Only the keys are shuffled to find those that repeat. Nearly all other rows are accepted where they lie.
+    """
+    rows = materialize(rows, "versions")
+    repeated = KeyFilter(rows.groupBy(key).count().where("count > 1").select(key)).stored()
+    judged = agreed_versions(repeated.possible(rows, key), key)
+    return judged.map(lambda agreed: agreed.unionByName(repeated.ruled_out(rows, key)))
+
+
 def latest_versions(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Each key's last row by the `order` columns, in which null comes first."""
     values = ", ".join(name for name in rows.columns if name != key)

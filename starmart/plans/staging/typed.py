@@ -12,7 +12,7 @@ from starmart.functions.amounts import net_amount
 from starmart.functions.text import code_or_null, upper_trimmed
 from starmart.operators.rows import keep_present
 from starmart.operators.screening import Screened
-from starmart.operators.versions import agreed_versions
+from starmart.operators.versions import stored_agreed_versions
 from starmart.sources.feeds import CUSTOMERS, DELIVERIES, ORDER_BLOCK, ORDER_KEY, ORDER_LINES, ORDERS, Feed
 
 
@@ -54,7 +54,7 @@ def deliveries(rows: DataFrame, *required: str) -> DataFrame:
 
 def screened_orders(rows: DataFrame) -> Screened:
     """One typed header per order. Copies count once; an order whose headers disagree is refused."""
-    return agreed_versions(orders(rows), "id_pedido")
+    return stored_agreed_versions(orders(rows), "id_pedido")
 
 
 def single_orders(rows: DataFrame, *required: str) -> DataFrame:
