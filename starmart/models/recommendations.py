@@ -27,6 +27,7 @@ _NO_TASTE = -1
 # A group's ranking starts as if it had this many members who buy like the chain as a whole.
 _PRIOR_MEMBERS = 30
 _RANKS_PER_ROW = 4096
+_PRODUCTS_PER_ROW = 4096
 
 
 def history(feeds: Tables, cutoff: date) -> DataFrame:
@@ -59,34 +60,50 @@ def _taste_groups(bought: DataFrame) -> DataFrame:
     seeds = F.lit([row.id_produto for row in best_sellers]).cast("array<bigint>")
     rarest_seed = (F.max(F.array_position(seeds, F.col("id_produto"))) - 1).cast("int").alias("taste")
     customers = materialize(bought.groupBy("id_cliente").agg(F.count("*").alias("products"), rarest_seed), "tastes")
+    part = F.expr(f"pmod(hash(id_produto), products div {_PRODUCTS_PER_ROW} + 1) AS part")
+    parts = lookup(bought, customers, "id_cliente").groupBy("id_cliente", part)
+    baskets = materialize(parts.agg(F.sort_array(F.collect_list("id_produto")).alias("basket")), "baskets")
     for _ in range(_GROUPING_PASSES):
-        customers = materialize(_regrouped(bought, customers), "tastes")
+        customers = materialize(_regrouped(baskets, customers), "tastes")
     return customers
 
 
-def _regrouped(bought: DataFrame, customers: DataFrame) -> DataFrame:
+def _regrouped(baskets: DataFrame, customers: DataFrame) -> DataFrame:
     """Move each customer to the group that is most over-represented among the other buyers of their products.
 
     The groups' centers are a table with a row per product, so they are as fine as the catalog, whatever its size.
+    A purchase takes its center back to the customer as counts, mostly of a byte each. The lifts that they give would
+    take eight bytes each and not compress.
     """
     volumes = dict(customers.where(f"taste != {_NO_TASTE}").groupBy("taste").sum("products").collect())
     if not volumes:
         return customers
     tastes = range(TASTE_GROUPS)
-    owned = lookup(bought, customers.drop("products"), "id_cliente")
+    owned = lookup(baskets, customers, "id_cliente").withColumn("id_produto", F.explode("basket"))
     buyers = F.expr(f"array({', '.join(f'count_if(taste = {taste})' for taste in tastes)}) AS buyers")
-    centers = owned.groupBy("id_produto").agg(buyers, F.expr(f"count_if(taste != {_NO_TASTE}) AS grouped"))
+    centers = owned.groupBy("id_produto").agg(buyers).selectExpr(
+        "id_produto",
+        "if(array_max(buyers) < 128, cast(buyers AS array<tinyint>), NULL) AS few",
+        "if(array_max(buyers) < 128, NULL, buyers) AS many",
+    )
+    counts = {f"buyers_{taste}": F.expr(f"coalesce(few[{taste}], many[{taste}])") for taste in tastes}
     others = f"(grouped - int(taste != {_NO_TASTE}))"
     shares = (volumes.get(taste, 0) / sum(volumes.values()) for taste in tastes)
     # Rounding makes equal sums equal, in whatever order their terms were added.
     lifts = ", ".join(
-        f"round(sum(ln((buyers[{taste}] - int(taste = {taste}) + 1) / ({others} * {share}D + 1))), 9)"
+        f"round(sum(ln((buyers_{taste} - int(taste = {taste}) + 1) / ({others} * {share}D + 1))), 9)"
         for taste, share in enumerate(shares)
     )
-    by_customer = lookup(owned, centers, "id_produto").groupBy("id_cliente")
-    return by_customer.agg(F.count("*").alias("products"), F.expr(f"array(0D, {lifts}) AS lifts")).selectExpr(
-        "id_cliente", "products", f"int(array_position(lifts, array_max(lifts))) - 1 + {_NO_TASTE} AS taste"
-    )
+
+    def moved(rows: DataFrame) -> DataFrame:
+        by_customer = rows.withColumns(counts).withColumn("grouped", F.expr(" + ".join(counts))).groupBy("id_cliente")
+        return by_customer.agg(F.count("*").alias("products"), F.expr(f"array(0D, {lifts}) AS lifts")).selectExpr(
+            "id_cliente", "products", f"int(array_position(lifts, array_max(lifts))) - 1 + {_NO_TASTE} AS taste"
+        )
+
+    # The purchases of a customer who has very many are summed up where they lie.
+    centered, many = lookup(owned, centers, "id_produto"), F.col("products") >= _PRODUCTS_PER_ROW
+    return moved(centered.where(~many).repartition("id_cliente")).union(moved(centered.where(many)))
 
 
 def _rankings(owned: DataFrame, customers: DataFrame) -> DataFrame:
