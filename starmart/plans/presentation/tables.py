@@ -8,6 +8,7 @@ AMOUNT = "decimal(14,2)"
 CUSTOMER = Table(
     "DIM_CLIENTE",
     (key("id_cliente", "bigint"), text("nome", 100), text("sexo", 1), text("id_cidade_cli", 50)),
+    large=True,
 )
 AGE_BUCKET = Table("DIM_FX_ETARIA", (key("id_fx_etaria", "int"), text("faixa", 30, required=True)))
 CITY = Table("DIM_CIDADE", (key("id_cidade", "string", width=50), text("nome_cidade", 100), text("uf", 2)))
@@ -20,6 +21,7 @@ SELLER = Table(
 PRODUCT = Table(
     "DIM_PRODUTO",
     (key("id_produto", "bigint"), text("nome_produto", 150), text("marca", 60), text("categoria", 100)),
+    large=True,
 )
 CARRIER = Table("DIM_TRANSPORTE", (key("id_transportadora", "int"), text("nome_transportadora", 120)))
 CALENDAR = Table(

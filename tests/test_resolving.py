@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from starmart.plans.presentation import tables as presentation
 from starmart.plans.warehouse import tables as warehouse
 from tests.support import final_plan, lines, settings
 
@@ -28,3 +29,8 @@ def resolved(spark):
 def test_warehouse_sales_get_the_text_of_small_dimensions_after_their_shuffles(resolved):
     joins, result = resolved(warehouse.FACT, "sk_faixa_etaria", "sk_produto")
     assert joins == ["BroadcastHashJoin", "SortMergeJoin"] and result == [";", "0;0", "1;1"]
+
+
+def test_presentation_sales_get_the_text_of_small_dimensions_after_their_shuffles(resolved):
+    joins, result = resolved(presentation.FACT, "id_fx_etaria", "id_cliente")
+    assert joins == ["BroadcastHashJoin", "SortMergeJoin"] and result == [";", "0;0", "1;1"]
