@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,10 +15,14 @@ from starmart.parallel import run_together
 from starmart.plans.warehouse import members, tables
 from starmart.plans.warehouse.audit import require_sound
 from starmart.sources.raw import Tables
+from starmart.sources.scratch import materialize
 from starmart.sources.store import Draft, TableStore, quarantine_of
 
 _BAND = tables.AGE_BAND.key
 _BANDED_SALE = Table(tables.FACT.name, tuple(x for x in tables.FACT.attributes if x.name in (_BAND, "numero_pedido")))
+# Surrogate keys leave no gaps, so a row can hold the bands of a block of customers in a byte each. Up to 32 MB of
+# such rows are broadcast.
+_BLOCK_BITS, _MOST_BLOCKS, _MOST_BANDS = 7, 1 << 18, 127
 
 
 def reband(bands: DataFrame, warehouse: TableStore) -> None:
@@ -37,7 +42,8 @@ def reband(bands: DataFrame, warehouse: TableStore) -> None:
     customers = tables.CUSTOMER
     draft.replace(customers.name, customers.conform(members.with_age_band(draft[customers.name], bands)))
     facts = (tables.FACT.name, quarantine_of(tables.FACT.name))
-    run_together(draft.spark, [partial(_follow_customers, draft, name) for name in facts])
+    banded = _band_lookup(draft)
+    run_together(draft.spark, [partial(draft.exchange, name, banded(name)) for name in facts])
     sales = draft[tables.FACT.name].select(*_BANDED_SALE.columns)
     require_sound(draft, {customers: draft[customers.name], _BANDED_SALE: sales})
     draft.publish()
@@ -65,7 +71,29 @@ def band_moves(before: Tables, after: Tables) -> DataFrame:
     )
 
 
-def _follow_customers(draft: Draft, name: str) -> None:
+def _band_lookup(draft: Draft) -> Callable[[str], DataFrame]:
+    """A way to give a table's sales the bands of their customers, without moving them if those can be broadcast."""
+    keys = [key for key, in draft[tables.AGE_BAND.name].select(_BAND).collect()]
+    if len(keys) > _MOST_BANDS:
+        return partial(_joined_with_customers, draft)
+    bands, customer, last = F.lit(keys).cast("array<int>"), F.col(tables.CUSTOMER.key), (1 << _BLOCK_BITS) - 1
+    block, place = F.shiftright(customer, _BLOCK_BITS), customer.bitwiseAND(last)
+    entries = F.collect_list(F.struct(place, (F.array_position(bands, F.col(_BAND)) - 1).cast("tinyint")))
+    listed = draft[tables.CUSTOMER.name].groupBy(block.alias("_block")).agg(F.map_from_entries(entries).alias("own"))
+    packed = f"transform(sequence(0, {last}), place -> try_element_at(own, place)) AS _bands"
+    blocks = materialize(listed.selectExpr("_block", packed), "bands")
+    if blocks.count() > _MOST_BLOCKS:
+        return partial(_joined_with_customers, draft)
+
+    def in_place(name: str) -> DataFrame:
+        sales = draft.table(name)
+        found = sales.join(F.broadcast(blocks), block == F.col("_block"), "left")
+        return found.withColumn(_BAND, F.get(bands, F.get("_bands", place))).select(*sales.columns)
+
+    return in_place
+
+
+def _joined_with_customers(draft: Draft, name: str) -> DataFrame:
     sales, customers = draft.table(name), draft[tables.CUSTOMER.name].select(tables.CUSTOMER.key, _BAND)
     banded = lookup(sales.drop(_BAND), customers, tables.CUSTOMER.key, "left").select(*sales.columns)
-    draft.exchange(name, banded.hint("rebalance", *draft.layouts[name].arrangement.partition_by))
+    return banded.hint("rebalance", *draft.layouts[name].arrangement.partition_by)
