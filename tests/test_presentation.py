@@ -133,3 +133,10 @@ def test_there_is_no_refresh_before_a_load(store, feeds):
 def test_tables_outside_a_store_are_never_purged(store, feeds):
     with pytest.raises(TypeError):
         jobs.load(feeds(**CHAIN), store, purge_raw=True)
+
+
+def test_a_line_is_judged_without_carrying_its_price_and_discount_through_the_joins(first_load, feeds):
+    joined = fact.joined_sales(feeds(**CHAIN), first_load[0], date(2024, 12, 31))
+    judged = fact.judged_sales(joined.select(*set(joined.columns) - {"preco_unitario", "desconto"}))
+    assert lines(judged.where("reason IS NULL"), *SHOWN) == FACT_LINES
+    assert "unreadable quantidade" in lines(judged, "reason")
