@@ -32,7 +32,8 @@ ORDER_INDEX = "order_index"
 
 _STRETCH_BITS = 10
 _LINES_PER_ORDER = 4
-_FEWEST_BUCKET_LINES, _MOST_BUCKET_LINES, _MOST_BUCKETS = 50_000, 100_000_000, 65_536
+# One task sorts and joins a whole bucket, which takes some 150 bytes of memory for each line.
+_FEWEST_BUCKET_LINES, _MOST_BUCKET_LINES, _MOST_BUCKETS = 50_000, 1_500_000, 65_536
 _LINES_PER_FILE = 1_500_000
 # Up to this many orders are named in the scan's filter. Spark then opens only their buckets, and Parquet's Bloom
 # filters and statistics skip the rest of those. A long list slows down every file, so it pays only over many blocks.
@@ -52,7 +53,7 @@ class OrderLayout:
 
     @classmethod
     def for_lines(cls, spark: SparkSession, lines: int, buckets: int | None = None) -> OrderLayout:
-        """Enough buckets for all cores to join that many order lines, and as many blocks as still fill their files."""
+        """Enough buckets for all cores to join that many order lines in memory, and as many blocks as fill files."""
         if buckets is None:
             busy = max(spark.sparkContext.defaultParallelism, lines // _MOST_BUCKET_LINES)
             buckets = min(lines // _FEWEST_BUCKET_LINES + 1, busy, _MOST_BUCKETS)

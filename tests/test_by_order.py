@@ -128,3 +128,8 @@ def test_the_default_layout_keeps_files_worth_opening_and_buckets_of_bounded_siz
     assert count / layout.buckets < 2 * 10**8 and layout.blocks < 200
     assert layout.buckets * layout.blocks <= count / 50_000 + 1
     assert layout.blocks * layout.block_orders == pytest.approx(count / 4, abs=layout.blocks)
+
+
+@pytest.mark.parametrize("count", [55 * 10**6, 330 * 10**6, 10**10])
+def test_a_bucket_fits_the_memory_of_a_task_as_the_lines_grow(spark, count):
+    assert count / OrderLayout.for_lines(spark, count).buckets < 2 * 10**6
