@@ -213,13 +213,17 @@ class _Reference:
         return pickle.loads(zlib.decompress(packed))
 
     def matches(self, passages: pa.Table | pa.RecordBatch, min_words: int) -> list:
-        """The document, start and end of each match that is long enough and that the next word does not extend."""
+        """The document, start and end of each run of words that matches of at least `min_words` cover."""
         found = []
-        for document, first, text in _passage_rows(passages):
+        for document, first, text in sorted(_passage_rows(passages)):
             statistics = self._automaton.matching_statistics(text.split(), self._place(document, first))
             for end, (length, following) in enumerate(pairwise(chain(statistics, [0])), first + 1):
                 if following <= length >= min_words:
-                    found.append((*document[1:], end - length, end))
+                    low, high = end - length, end
+                    while found and found[-1][:2] == document[1:] and low <= found[-1][3] and found[-1][2] <= high:
+                        *_, start, stop = found.pop()
+                        low, high = min(low, start), max(high, stop)
+                    found.append((*document[1:], low, high))
         return list(zip(*found)) or [[]] * 4
 
     def _place(self, document: tuple, word: int) -> int:

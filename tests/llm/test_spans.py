@@ -11,7 +11,7 @@ from starmart.llm import spans
 from starmart.llm.spans import ReferenceShards, remove_repeated_spans
 from starmart.llm.suffix_automaton import SuffixAutomaton
 from tests.llm.corpus import DOCUMENTS, in_order, keeps_extras, prose, with_extras
-from tests.support import rows
+from tests.support import arrow_table, rows
 
 BY_SHUFFLE = ReferenceShards(shard_bytes=4000, broadcast_bytes=0, lane_bytes=3000, crowd=3)
 BOTH_WAYS = ReferenceShards(shard_bytes=300, broadcast_bytes=6000, crowd=3)
@@ -115,3 +115,10 @@ def test_the_most_copied_page_is_broadcast_where_the_whole_reference_is_too_larg
 
 def test_empty_table(table):
     assert found(remove_repeated_spans(table(DOCUMENTS, []))) == []
+
+
+def test_a_passage_gives_one_row_however_many_earlier_texts_match_parts_of_it():
+    schema, words = "id long, text_hash long, first int, words binary", [b"w%d" % number for number in range(40)]
+    earlier = arrow_table(schema, [(start, 0, 0, b" ".join(words[start : start + 5])) for start in range(36)])
+    later = arrow_table(schema, [(99, 0, 50, b" ".join(words[:5])), (99, 0, 2, b" ".join(words))])
+    assert list(zip(*spans._Reference(earlier).matches(later, 5))) == [(99, 0, 2, 42), (99, 0, 50, 55)]
