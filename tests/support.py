@@ -118,10 +118,10 @@ def scanned(result: DataFrame, column: str) -> tuple[int, ...]:
     return tuple(sum(scan.metrics().apply(name).value() for scan in scans) for name in ("numFiles", "numOutputRows"))
 
 
-def shuffled(result: DataFrame) -> int:
-    """Run the result and return the number of rows that it wrote to shuffles."""
+def shuffled(result: DataFrame, metric: str = "shuffleRecordsWritten") -> int:
+    """Run the result and return the number of rows that it wrote to shuffles, or another `metric` of those."""
     exchanges = (step for step in _steps(result) if step.nodeName() == "Exchange")
-    return sum(step.metrics().apply("shuffleRecordsWritten").value() for step in exchanges)
+    return sum(step.metrics().apply(metric).value() for step in exchanges)
 
 
 def _steps(result: DataFrame) -> list:
