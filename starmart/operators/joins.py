@@ -2,7 +2,7 @@
 
 Adaptive execution splits an oversized join partition, but only if both sides come straight out of a shuffle
 and the oversized side is not the optional side of an outer join. These functions give a join that shape. They
-force no broadcast: Spark still chooses one for a side that it finds small enough.
+force no broadcast of unbounded size: Spark still chooses one for a side that it finds small enough.
 """
 
 from __future__ import annotations
@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
+# In arrays, a key with an int takes some 15 bytes, a quarter of what a join needs for it: at most 150 MB in all.
+_COMPACTED_KEYS = range(100_000, 10_000_000)
+_KEYS_PER_PAGE = 32
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
@@ -23,6 +26,25 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str] | Column, how:
     return rows.join(table.coalesce(_ANY_NUMBER_OF_PARTITIONS), on, how)
 
 
+def lookup_member(rows: DataFrame, members: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An `inner` or `left` `lookup` in `members`, which have a unique whole number `key` and a number or flag each.
+
+    Members that are too many to broadcast row by row may still fit as pages of arrays, and then `rows` stay where they
+    are. The `members` are counted here.
+    """
+    may_broadcast = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    if not may_broadcast or (count := members.count()) not in _COMPACTED_KEYS:
+        return lookup(rows, members, key, how)
+    page = F.expr(f"pmod(xxhash64(bigint({key})), {count // _KEYS_PER_PAGE + 1})")
+    listed = members.groupBy(page.alias("_page")).agg(F.collect_list(F.struct(*members.columns)).alias("_members"))
+    pages = listed.selectExpr("_page", *(f"_members.{name} AS _each_{name}" for name in members.columns))
+    place = F.expr(f"int(array_position(_each_{key}, {key})) - 1")
+    placed = rows.join(F.broadcast(pages), page == F.col("_page"), "left").withColumn("_place", place)
+    values = (f"get(_each_{name}, _place) AS {name}" for name in members.columns if name != key)
+    found = {"inner": placed.where("_place >= 0"), "left": placed}[how]
+    return found.selectExpr(key, *(name for name in rows.columns if name != key), *values)
+
+
 def join_large(rows: DataFrame, others: DataFrame, key: str | list[str]) -> DataFrame:
     """An inner join of two tables that both grow with the data. Neither is broadcast, and either can be split."""
     return lookup(rows, others.hint("merge"), key)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starmart.operators.bloom import KeyFilter
 from starmart.operators.declared import Table
 from starmart.operators.gathering import gathered
+from starmart.operators.joins import lookup_member
 from starmart.operators.keys import with_row_keys
 from starmart.operators.screening import REASON, with_reasons
 from starmart.plans.staging import typed
@@ -86,7 +87,9 @@ def keyed_sales(feeds: Tables, dimensions: Tables) -> DataFrame:
         calendar.selectExpr("data AS data_entrega", "sk_data AS sk_data_entrega"),
     )
     customers, products = customer_keys(dimensions), product_keys(dimensions)
-    sales = attributed_sales(feeds, customers, products, keep_unpriced=True, per_shipment=optional)
+    sales = attributed_sales(
+        feeds, customers, products, keep_unpriced=True, per_shipment=optional, find_product=lookup_member
+    )
     return sales.withColumns(
         {
             "numero_pedido": F.col("id_pedido"),

@@ -80,13 +80,15 @@ def attributed_sales(
     products: DataFrame,
     keep_unpriced: bool = False,
     per_shipment: Sequence[DataFrame] = (),
+    find_product: Callable[[DataFrame, DataFrame, str], DataFrame] = lookup,
 ) -> DataFrame:
     """The sales lines that have an order date, one of `customers` and one of `products`.
 
     They carry all columns of their customer and product, and their lead time. Each table of `per_shipment` is looked
     up by its first column, once per header and delivery. Lines without one of the `REQUIRED_MEASURES` are left out,
     unless the caller wants to quarantine them; then they have their text in `bad_line`. Freight is spread before any
-    line is left out, so the share of a line that is dropped is not passed on to the others.
+    line is left out, so the share of a line that is dropped is not passed on to the others. `find_product` is the join
+    of lines and `products`.
     """
 
     def priced(lines: DataFrame) -> DataFrame:
@@ -103,8 +105,8 @@ def attributed_sales(
         for table in per_shipment:
             shipments = lookup(shipments, table, table.columns[0], "left")
         if in_buckets:
-            return lookup(priced(_sold_in_buckets(lines, shipments)), products, "id_produto")
-        return _sold(lookup(priced(lines), products, "id_produto"), shipments, order_quantities(lines))
+            return find_product(priced(_sold_in_buckets(lines, shipments)), products, "id_produto")
+        return _sold(find_product(priced(lines), products, "id_produto"), shipments, order_quantities(lines))
 
     return _joined(feeds, join)
 
