@@ -6,7 +6,7 @@ with a billion copies arrives as one row per task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,10 @@ from starmart.operators.screening import REASON, Screened
 from starmart.sources.scratch import materialize
 
 CONFLICT = "conflicting rows for one key"
+# Fewer rows than this are shuffled sooner than they are stored.
+_FEWEST_STORED_ROWS = 100_000
+
+Agreement = Callable[[DataFrame, str], Screened]
 
 
 def agreed_versions(rows: DataFrame, key: str) -> Screened:
@@ -46,6 +50,11 @@ def stored_agreed_versions(rows: DataFrame, key: str) -> Screened:
     return judged.map(lambda agreed: agreed.unionByName(repeated.ruled_out(rows, key)))
 
 
+def agreement_for(rows: DataFrame) -> Agreement:
+    """Whichever form of `agreed_versions` suits a job that writes both the accepted and the refused of so many rows."""
+    return stored_agreed_versions if rows.count() >= _FEWEST_STORED_ROWS else agreed_versions
+
+
 def latest_versions(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Each key's last row by the `order` columns, in which null comes first."""
     values = ", ".join(name for name in rows.columns if name != key)

@@ -14,6 +14,7 @@ from starmart.operators.declared import Table
 from starmart.operators.joins import lookup
 from starmart.operators.keys import with_member_keys
 from starmart.operators.screening import REASON, Screened
+from starmart.operators.versions import Agreement, agreed_versions, agreement_for
 from starmart.parallel import run_together
 from starmart.plans.warehouse import members, tables
 from starmart.plans.warehouse.fact import arrangement_for, fact_rows
@@ -66,7 +67,8 @@ class WarehouseBuild:
 
     def products(self) -> None:
         """Write the products."""
-        self._write_members(tables.PRODUCT, members.products(self._feeds["produtos"]))
+        rows = self._feeds["produtos"]
+        self._write_members(tables.PRODUCT, members.products(rows, self._agreement(tables.PRODUCT, rows)))
 
     def stores(self) -> None:
         """Write the stores, after the cities."""
@@ -82,7 +84,8 @@ class WarehouseBuild:
         """Write the customers, after the cities, and before them the age bands if there are none yet."""
         if tables.AGE_BAND.name not in self._draft:
             self.age_bands()
-        customers = members.customers(self._feeds["clientes"], self._as_of, self._draft[tables.AGE_BAND.name])
+        rows, bands = self._feeds["clientes"], self._draft[tables.AGE_BAND.name]
+        customers = members.customers(rows, self._as_of, bands, self._agreement(tables.CUSTOMER, rows))
         self._write_members(tables.CUSTOMER, customers, parent=tables.CITY)
 
     def carriers(self) -> None:
@@ -117,6 +120,10 @@ class WarehouseBuild:
         if taken_over or seen.get["rows"]:
             enforce(draft, tables.STAR)
 
+    def _agreement(self, dimension: Table, rows: DataFrame) -> Agreement:
+        """The feed of a dimension that was taken over is not read again."""
+        return agreed_versions if dimension.name in self._draft.finished else agreement_for(rows)
+
     def _write_members(self, dimension: Table, screened: Screened, parent: Table | None = None) -> None:
         def keyed(accepted: DataFrame) -> DataFrame:
             rows = with_member_keys(accepted, tables.natural_key(dimension), dimension.key)

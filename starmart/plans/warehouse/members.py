@@ -23,7 +23,7 @@ from starmart.operators.declared import Table
 from starmart.operators.joins import lookup
 from starmart.operators.rows import computed_once, keep_present, literal_rows
 from starmart.operators.screening import Screened, screen
-from starmart.operators.versions import agreed_versions, latest_versions
+from starmart.operators.versions import Agreement, agreed_versions, latest_versions
 from starmart.plans.staging import typed
 from starmart.plans.warehouse import tables
 from starmart.sources.feeds import CITIES, EXTRACT_ORDER, ORDER_BLOCK, ORDER_KEY, PRODUCTS, SELLERS, STORES
@@ -62,7 +62,7 @@ def cities(rows: DataFrame) -> Screened:
     return _members(candidates, tables.CITY).map(lambda city: city.withColumn("regiao", state_region("uf")))
 
 
-def products(rows: DataFrame) -> Screened:
+def products(rows: DataFrame, agree: Agreement = agreed_versions) -> Screened:
     """Products with their brand in upper case. An unreadable list price is null."""
     candidates = typed.typed(rows, PRODUCTS, "id_produto").selectExpr(
         "id_produto",
@@ -72,7 +72,7 @@ def products(rows: DataFrame) -> Screened:
         "preco_unitario AS preco_lista",
         *_dating(rows),
     )
-    return _members(candidates, tables.PRODUCT)
+    return _members(candidates, tables.PRODUCT, agree)
 
 
 def stores(rows: DataFrame, known_cities: DataFrame) -> Screened:
@@ -95,9 +95,11 @@ def valid_customer_rows(rows: DataFrame) -> Screened:
     return _valid(typed.customers(rows), tables.CUSTOMER)
 
 
-def customers(rows: DataFrame, as_of: date, bands: DataFrame | None = None) -> Screened:
+def customers(
+    rows: DataFrame, as_of: date, bands: DataFrame | None = None, agree: Agreement = agreed_versions
+) -> Screened:
     """Customers with their age on `as_of`, and its band in `bands` or the seven usual ones. Cities may be unknown."""
-    return _members(typed.customers(rows), tables.CUSTOMER).map(lambda people: _with_age(people, as_of, bands))
+    return _members(typed.customers(rows), tables.CUSTOMER, agree).map(lambda people: _with_age(people, as_of, bands))
 
 
 def unknown_carrier(spark: SparkSession) -> DataFrame:
@@ -148,11 +150,11 @@ def _valid(candidates: DataFrame, dimension: Table) -> Screened:
     return screen(computed_once(candidates, *candidates.columns), dimension.faults(candidates.columns))
 
 
-def _members(candidates: DataFrame, dimension: Table) -> Screened:
+def _members(candidates: DataFrame, dimension: Table, agree: Agreement = agreed_versions) -> Screened:
     valid, key = _valid(candidates, dimension), tables.natural_key(dimension)
     if _dating(candidates):
         return valid.map(lambda rows: latest_versions(rows, key, EXTRACT_ORDER).drop(*EXTRACT_ORDER))
-    return valid.then(lambda rows: agreed_versions(rows, key))
+    return valid.then(lambda rows: agree(rows, key))
 
 
 def _dating(rows: DataFrame) -> list[str]:
