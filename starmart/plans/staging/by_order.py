@@ -9,6 +9,7 @@ id makes no folder of its own. Rows that come later add blocks, until `restage`
 from __future__ import annotations
 
 import math
+from collections import ChainMap
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -42,6 +43,8 @@ _LISTED_ORDERS, _LISTED_PER_BLOCK = 10_000, 500
 # A stretch with this many rows in one block holds an order that would hold up the task of its bucket. Only so many of
 # the largest are joined apart; any others each have a small share of all rows.
 _CROWDED_ROWS, _MOST_CROWDED = 16 << _STRETCH_BITS, 128
+# With fewer order lines than this, looking for crowded orders takes longer than the shuffles that it saves.
+_FEWEST_INDEXED_LINES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -118,12 +121,21 @@ def add(draft: Draft, new: Tables) -> None:
 
 def index_blocks(draft: Draft, keep: Callable[[str, DataFrame], None]) -> None:
     """Index the blocks that the draft has written. `keep` is the draft's method that stores the entries."""
-    stretch = f"shiftright({ORDER_KEY}, {_STRETCH_BITS}) AS stretch"
-    written = (draft.added(f.name).selectExpr(f"'{f.name}' AS tabela", stretch, ORDER_BLOCK) for f in TRANSACTION_FEEDS)
-    entries = union_all(written).groupBy("tabela", "stretch", ORDER_BLOCK).agg(F.count("*").alias("row_count"))
+    entries = _index({feed.name: draft.added(feed.name) for feed in TRANSACTION_FEEDS})
     keep(ORDER_INDEX, entries.withColumn(RELEASE, F.lit(draft.release)))
 
 
+def indexed(feeds: Tables) -> Tables:
+    """Large raw feeds as one block with its index, and any others as they are. Nothing is stored.
+
+    `joined` can then tell their crowded orders apart, and all other rows meet in a single shuffle by order.
+    """
+    if is_staged(feeds) or feeds[ORDER_LINES.name].count() < _FEWEST_INDEXED_LINES:
+        return feeds
+    block = {f.name: _with_order_key(feeds[f.name]).withColumn(ORDER_BLOCK, F.lit(0)) for f in TRANSACTION_FEEDS}
+    return ChainMap(block | {ORDER_INDEX: _index(block)}, feeds)
+
+
 def near_orders(feeds: Tables, orders: DataFrame) -> dict[str, DataFrame]:
     """The rows of the three transaction feeds that belong to one of the stored `orders`, and perhaps a few others.
 
@@ -169,6 +181,12 @@ def with_deliveries(headers: DataFrame, deliveries: DataFrame, in_buckets: bool)
     return left_join_many(headers, deliveries, "id_pedido")
 
 
+def _index(feeds: Tables) -> DataFrame:
+    stretch = f"shiftright({ORDER_KEY}, {_STRETCH_BITS}) AS stretch"
+    placed = (rows.selectExpr(f"'{name}' AS tabela", stretch, ORDER_BLOCK) for name, rows in feeds.items())
+    return union_all(placed).groupBy("tabela", "stretch", ORDER_BLOCK).agg(F.count("*").alias("row_count"))
+
+
 def _without_crowds(staged: Tables) -> tuple[Tables, Tables | None]:
     """The staged feeds less their crowded stretches, whose row groups are skipped, and those stretches if any."""
     counted = staged[ORDER_INDEX].where(f"row_count > {_CROWDED_ROWS} AND stretch IS NOT NULL")

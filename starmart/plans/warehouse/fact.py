@@ -14,7 +14,7 @@ from starmart.operators.gathering import gathered
 from starmart.operators.joins import lookup_member
 from starmart.operators.keys import with_row_keys
 from starmart.operators.screening import REASON, with_reasons
-from starmart.plans.staging import typed
+from starmart.plans.staging import by_order, typed
 from starmart.plans.warehouse import tables
 from starmart.plans.warehouse.members import UNKNOWN_CARRIER_KEY
 from starmart.plans.warehouse.sales import AMOUNT_INPUTS, REQUIRED_MEASURES, attributed_sales, sale_amounts
@@ -53,7 +53,8 @@ def fact_rows(
     amounts = sale_amounts()
     others = (name for name in tables.FACT.columns if name not in (*_ASSIGNED_ON_LOAD, *_LINE_FIRST, *amounts))
     columns = [*_LINE_FIRST, *others]
-    keyed = keyed_sales(feeds, dimensions).selectExpr(*columns, f"year(data_pedido) AS {YEAR}", BAD_LINE)
+    sales = keyed_sales(by_order.indexed(feeds), dimensions)
+    keyed = sales.selectExpr(*columns, f"year(data_pedido) AS {YEAR}", BAD_LINE)
     by_partition = gathered(keyed, arrangement.partition_by, feeds[ORDER_LINES.name].count())
     numbered = with_row_keys(by_partition, tables.FACT.key, after, counted=f"{BAD_LINE} IS NULL")
     stamp = loaded_at or datetime.now(UTC)
