@@ -3,6 +3,9 @@
 A shuffle moves rows one by one, which takes about three times the bytes of the Parquet files that they end in. So each
 task sends the rows that are bound for one file as a parcel of compressed columns. Spark still partitions the parcels,
 and splits or merges the partitions by their size.
+
+The more files there are, the fewer rows a task has for each. The footer and page headers of a parcel outweigh a
+hundred compressed rows, so a parcel is compressed as a whole and not column by column.
 """
 
 from __future__ import annotations
@@ -16,8 +19,9 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 # Fewer rows than this do not repay starting Python workers.
 _FEWEST_PACKED_ROWS = 1_000_000
-# Fewer rows than this do not repay the footer of a parcel.
-_FEWEST_PARCEL_ROWS = 100
+# Fewer rows than this do not repay the footer of a parcel, and more compress no better but take memory to open.
+_FEWEST_PARCEL_ROWS, _MOST_PARCEL_ROWS = 32, 100_000
+_COMPRESSION_LEVEL, _SIZE_BYTES = 6, 8
 # A task holds this much of its input at a time.
 _HELD_BYTES = 64 << 20
 _PARCEL = "_parcel"
@@ -27,21 +31,24 @@ def gathered(rows: DataFrame, by: Sequence[str], expected_rows: int) -> DataFram
     """The same rows, rebalanced by the whole numbers `by`. `expected_rows` decides only how they travel."""
     if expected_rows < _FEWEST_PACKED_ROWS or not by:
         return rows.hint("rebalance", *by)
-    order = [(name, "ascending") for name in by]
+    order, most = [(name, "ascending") for name in by], _MOST_PARCEL_ROWS
 
     def parcels(held: pa.Table) -> list[pa.RecordBatch]:
-        """The first row of a group carries all others, unless they are so few that each goes by itself."""
+        """The first row of a parcel carries all others, unless they are so few that each goes by itself."""
         ordered, carriers, contents, start = held.sort_by(order), [], [], 0
-        for size in held.group_by([*by]).aggregate([([], "count_all")]).sort_by(order)["count_all"].to_pylist():
+        groups = held.group_by([*by]).aggregate([([], "count_all")]).sort_by(order)["count_all"].to_pylist()
+        for size in (min(left, most) for group in groups for left in range(group, 0, -most)):
             if size < _FEWEST_PARCEL_ROWS:
                 carriers += range(start, start + size)
                 contents += [None] * size
             else:
                 others, content = ordered.slice(start + 1, size - 1), pa.BufferOutputStream()
                 bare = {"use_dictionary": False, "write_statistics": False, "store_schema": False}
-                pq.write_table(others, content, compression="zstd", **bare)
+                pq.write_table(others, content, compression="none", **bare)
+                plain = content.getvalue()
+                compressed = pa.Codec("zstd", _COMPRESSION_LEVEL).compress(plain, asbytes=True)
                 carriers.append(start)
-                contents.append(content.getvalue().to_pybytes())
+                contents.append(plain.size.to_bytes(_SIZE_BYTES) + compressed)
             start += size
         return ordered.take(carriers).append_column(_PARCEL, pa.array(contents, pa.binary())).to_batches()
 
@@ -58,8 +65,10 @@ def gathered(rows: DataFrame, by: Sequence[str], expected_rows: int) -> DataFram
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield (carriers := batch.drop_columns(_PARCEL))
-            for content in batch[_PARCEL].drop_null():
-                others = pq.ParquetFile(pa.BufferReader(content.as_buffer())).iter_batches(10_000, use_threads=False)
+            for parcel in batch[_PARCEL].drop_null():
+                content = parcel.as_buffer()
+                plain = pa.decompress(content[_SIZE_BYTES:], int.from_bytes(content[:_SIZE_BYTES]), "zstd")
+                others = pq.ParquetFile(pa.BufferReader(plain)).iter_batches(10_000, use_threads=False)
                 yield from (part.cast(carriers.schema) for part in others)
 
     fields = rows.schema.toNullable().fields

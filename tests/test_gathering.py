@@ -37,6 +37,25 @@ def test_parcels_keep_every_value_and_each_group_in_one_task(spark, monkeypatch,
     assert len(set(rows(packed, "year", "day", "spark_partition_id()"))) == len(set(rows(given, "year", "day")))
 
 
+@pytest.mark.parametrize("rows_per_day", [80, 100])
+def test_each_further_day_adds_little_to_the_shuffle_of_the_same_rows(spark, rows_per_day):
+    def shuffled_bytes(days):
+        keys = (f"pmod(hash(id, {n}), 1000) AS dimension_key_{n}" for n in range(16))
+        given = spark.range(0, 16_000, numPartitions=1).selectExpr(f"id % {days} AS day", *keys)
+        return shuffled(gathering.gathered(given, ["day"], expected_rows=10**9), "shuffleBytesWritten")
+
+    days = 16_000 // rows_per_day
+    assert (shuffled_bytes(days) - shuffled_bytes(1)) / days < 1_500
+
+
+@pytest.mark.parametrize("count, sent", [(300, 3), (301, 4), (350, 4)])
+def test_a_large_group_is_sent_whole_in_several_parcels(spark, monkeypatch, count, sent):
+    monkeypatch.setattr(gathering, "_MOST_PARCEL_ROWS", 100)
+    given = spark.range(0, count, numPartitions=1).selectExpr("1 AS day", "id")
+    packed = gathering.gathered(given, ["day"], expected_rows=10**9)
+    assert rows(packed) == rows(given) and shuffled(packed) == sent
+
+
 def test_compressed_feed_files_get_buckets_for_their_lines_and_not_their_size(spark, store, feeds, tmp_path):
     given = feeds(itens_pedidos=["7;1;1;2;"], pedidos=["7;1;1;1/1/2024;"], entregas=["1;7;;X;3"])
     given = {**given, LINES: spark.range(60_000).crossJoin(given[LINES]).select(*ORDER_LINES.columns)}
